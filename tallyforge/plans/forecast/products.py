@@ -1,0 +1,48 @@
+"""The seasonal-trend forecast at the grain of single products."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyforge.plans.forecast.monthly import HORIZON, order_month
+from tallyforge.series.trend import TREND_TERMS, SeasonalTrend
+from tallyforge.sources.tables import read_table
+from tallyforge.sources.workspace import materialize
+
+PRODUCT = ["prod_id", "market"]
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next six months' units of each product in each market.
+
+    All series share one calendar, in which a month without orders counts as zero. A series needs
+    orders in as many months as the trend has terms.
+    """
+    lines = read_table(spark, data_dir, "store_orders").select(
+        "row_id", *PRODUCT, order_month().alias("month"), "quantity"
+    )
+    monthly = materialize(
+        lines.dropna().distinct().groupBy(*PRODUCT, "month").agg(F.sum("quantity").alias("units"))
+    )
+    months_spanned = F.months_between(F.max("month"), F.min("month")).cast("int") + 1
+    first_month, months = monthly.agg(F.min("month").cast("string"), months_spanned).first()
+    start = F.lit(first_month).cast("date")
+    trend = SeasonalTrend(max(months or 0, TREND_TERMS))
+
+    numbered = monthly.withColumn("t", F.months_between("month", start).cast("int") + 1)
+    fits = (
+        trend.with_weights(numbered)
+        .groupBy(*PRODUCT)
+        .agg(
+            F.count("*").cast("int").alias("active_months"),
+            F.array(*trend.coefficients("units")).alias("coefficients"),
+        )
+        .where(F.col("active_months") >= TREND_TERMS)
+    )
+    t = trend.length + F.col("months_ahead")
+    return fits.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON)))).select(
+        *PRODUCT,
+        "months_ahead",
+        F.add_months(start, t - 1).alias("month_start"),
+        "active_months",
+        trend.value_at(F.col("coefficients"), t).alias("forecast"),
+    )
