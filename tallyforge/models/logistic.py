@@ -8,7 +8,7 @@ where the curvature of the previous fit predicts its optimum.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -52,53 +52,112 @@ def logistic_regression(
         yield LogisticRegression(blocks, tuple(terms), penalty)
 
 
-@dataclass
-class _Trial:
-    """One choice of terms on its way to its optimum, in standardised coordinates."""
+@dataclass(frozen=True)
+class Approximation:
+    """The likelihood to second order around one `point`, in standardised coordinates.
+
+    It is itself a regression whose fits cost no pass over the rows (Lawless and Singhal, 1978).
+    They are close for models that differ from the point by weak terms only.
+    """
 
     terms: Terms
-    at: list[int]  # its coordinates, the intercept's included
-    start: np.ndarray
-    step: np.ndarray
-    deviance: float  # at start
-    gain: float = math.inf  # by how much the step is expected to lower it
-    slope: np.ndarray | None = None  # of the log-likelihood at start
-    curvature: np.ndarray | None = None  # at start, if it was computed there
+    rows: int
+    to_raw_scale: np.ndarray
+    point: np.ndarray
+    deviance: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+    def optimum(self, terms: Terms) -> np.ndarray:
+        """The best point that uses only the intercept and these terms."""
+        at = self._at(terms)
+        point = np.zeros_like(self.point)
+        point[at] = self.point[at]
+        slope = self.slope - self.curvature @ (point - self.point)
+        # The slight damping keeps the step finite where the likelihood has gone flat.
+        damping = (1e-13 * self.curvature.trace() + 1e-100) * np.eye(len(at))
+        point[at] += np.linalg.solve(self.curvature[np.ix_(at, at)] + damping, slope[at])
+        return point
+
+    def gain(self, terms: Terms) -> float:
+        """How much lower the deviance is at that optimum."""
+        move = self.optimum(terms) - self.point
+        return float(move @ (2 * self.slope - self.curvature @ move))
+
+    def aic(self, terms: Terms) -> float:
+        """The AIC at that optimum."""
+        return self.deviance - self.gain(terms) + 2 * (len(terms) + 1)
 
-    @property
-    def next_point(self) -> np.ndarray:
-        return self.start + self.step
+    def fit(self, terms: Terms | None = None) -> Fit:
+        """The fit with the given terms, or with all."""
+        terms = self.terms if terms is None else terms
+        at = self._at(terms)
+        covariance = np.linalg.pinv(self.curvature[np.ix_(at, at)], hermitian=True)
+        precision = np.linalg.pinv(covariance[1:, 1:], hermitian=True)
+        to_raw_scale = self.to_raw_scale[np.ix_(at, at)]
+        return Fit(
+            terms=terms,
+            estimates=to_raw_scale @ self.optimum(terms)[at],
+            covariance=to_raw_scale @ covariance @ to_raw_scale.T,
+            inflation=covariance.diagonal()[1:] * precision.diagonal(),
+            aic=self.aic(terms),
+            rows=self.rows,
+            degrees_of_freedom=math.inf,
+        )
+
+    def best_of(self, choices: Sequence[Terms]) -> Fit:
+        """The fit with the lowest AIC; of equal ones the first."""
+        return self.fit(min(choices, key=self.aic))
+
+    def _at(self, terms: Terms) -> list[int]:
+        return [0, *(self.terms.index(term) + 1 for term in terms)]
+
+
+@dataclass(eq=False)
+class _Trial:
+    """One choice of terms on its way to its optimum."""
+
+    terms: Terms
+    reached: Approximation  # around the best point so far
+    target: np.ndarray  # the point to try next
+    gain: float = math.inf  # the fall in deviance expected there
+    own_curvature: bool = False
 
     @property
     def aic(self) -> float:
-        return self.deviance + 2 * len(self.at)
+        return self.reached.deviance + 2 * (len(self.terms) + 1)
 
 
 class LogisticRegression:
-    """See `logistic_regression`."""
+    """See `logistic_regression`. `nearby` approximates the models around the latest fit."""
 
     def __init__(self, blocks: Blocks, terms: Terms, penalty: float):
         moments = moments_of(blocks, len(terms) + 1)
         correlations, scales = correlation_form(moments.products)
         kept = independent_columns(correlations[:-1, :-1])
-        self.rows = int(moments.count[0, 0])
         self.terms = tuple(terms[i] for i in kept)
 
-        rows = max(self.rows, 1)
-        means, deviations = moments.mean.diagonal()[kept], scales[kept] / math.sqrt(rows)
+        rows = int(moments.count[0, 0])
+        means, deviations = moments.mean.diagonal()[kept], scales[kept] / math.sqrt(max(rows, 1))
         self._blocks = blocks.map(lambda values: _standardised(values, kept, means, deviations))
-        self._to_raw_scale = np.diag([1.0, *(1 / deviations)])
-        self._to_raw_scale[0, 1:] = -means / deviations
         self._penalties = np.array([0.0] + [penalty] * len(kept))
-
-        # Near the latest fit, the deviance at b is taken to be b'(curvature b - 2 pull) plus a
-        # constant. At first the moments give this for the model that has only the intercept.
-        rate = (moments.mean[-1, -1] * self.rows + 0.5) / (self.rows + 1)
-        self._curvature = np.eye(len(kept) + 1)
-        self._curvature[1:, 1:] = correlations[np.ix_(kept, kept)]
-        self._curvature *= rows * max(rate * (1 - rate), _LEAST_FIRST_WEIGHT)
-        intercept_pull = self._curvature[0, 0] * math.log(rate / (1 - rate))
-        self._pull = np.array([intercept_pull, *(moments.products[kept, -1] / deviations)])
+        to_raw_scale = np.diag([1.0, *(1 / deviations)])
+        to_raw_scale[0, 1:] = -means / deviations
+
+        # The moments already describe the likelihood around the model with only an intercept.
+        positives = moments.mean[-1, -1] * rows
+        rate = (positives + 0.5) / (rows + 1)
+        curvature = np.eye(len(kept) + 1)
+        curvature[1:, 1:] = correlations[np.ix_(kept, kept)]
+        self.nearby = self._baseline = Approximation(
+            self.terms,
+            rows,
+            to_raw_scale,
+            point=np.array([math.log(rate / (1 - rate))] + [0.0] * len(kept)),
+            deviance=-2 * (positives * math.log(rate) + (rows - positives) * math.log1p(-rate)),
+            slope=np.array([positives - rate * rows, *(moments.products[kept, -1] / deviations)]),
+            curvature=curvature * rows * max(rate * (1 - rate), _LEAST_FIRST_WEIGHT),
+        )
 
     def fit(self, terms: Terms | None = None) -> Fit:
         """The fit with the given terms, or with all."""
@@ -110,74 +169,43 @@ class LogisticRegression:
 
     def _race(self, choices: Sequence[Terms], tolerance: float) -> Fit:
         """Improve all choices together, letting go of those that can no longer win."""
-        trials = [self._new_trial(terms) for terms in choices]
+        trials = [_Trial(terms, self._baseline, self.nearby.optimum(terms)) for terms in choices]
         # The curvature is the costly part, so at first all borrow that of the likely winner.
-        curved = [min(trials, key=self._predicted_aic)]
-        for _ in range(MAX_PASSES):
-            self._advance(trials, curved)
+        curved = [min(trials, key=lambda trial: self.nearby.aic(trial.terms))]
+        for _ in range(MAX_PASSES if self.nearby.rows else 0):
+            self._advance(trials, [trials.index(trial) for trial in curved])
             best = min(trial.aic for trial in trials)
-            trials = curved = [t for t in trials if t.aic - _SAFETY * t.gain <= best]
-            if all(t.gain <= tolerance * self.rows and t.curvature is not None for t in trials):
+            trials = curved = [trial for trial in trials if trial.aic - _SAFETY * trial.gain <= best]
+            if all(t.own_curvature and t.gain <= tolerance * self.nearby.rows for t in trials):
                 break
-        winner = min(trials, key=lambda trial: trial.aic - trial.gain)
-        if winner.curvature is not None:
-            self._curvature = winner.curvature
-            self._pull = winner.curvature @ winner.start + winner.slope
-        return self._as_fit(winner)
-
-    def _new_trial(self, terms: Terms) -> _Trial:
-        at = [0, *(self.terms.index(term) + 1 for term in terms)]
-        step = np.zeros_like(self._pull)
-        step[at] = _solve(self._curvature[np.ix_(at, at)], self._pull[at])
-        # It sets out from all zeros, whose deviance is known, so a wild prediction is reined in.
-        return _Trial(terms, at, np.zeros_like(step), step, 2 * math.log(2) * self.rows)
-
-    def _predicted_aic(self, trial: _Trial) -> float:
-        point = trial.next_point
-        return point @ (self._curvature @ point - 2 * self._pull) + 2 * len(trial.at)
-
-    def _advance(self, trials: list[_Trial], curved: list[_Trial]) -> None:
-        """One pass: try every trial's step, and plan its next one."""
-        points = np.column_stack([trial.next_point for trial in trials])
-        wanted = [i for i, trial in enumerate(trials) if any(trial is one for one in curved)]
-        sums = self._blocks.reduce(lambda x, y: _likelihood_sums(x, y, points, wanted))
-        deviances, slopes, curvatures = sums or _likelihood_sums(
-            np.empty((0, len(points))), np.empty(0), points, wanted
+        winner = min(trials, key=lambda trial: trial.reached.aic(trial.terms))
+        self.nearby = winner.reached
+        return winner.reached.fit(winner.terms)
+
+    def _advance(self, trials: list[_Trial], curved: list[int]) -> None:
+        """One pass: every trial tries its target, then aims further or falls back half-way."""
+        points = np.column_stack([trial.target for trial in trials])
+        deviances, slopes, curvatures = self._blocks.reduce(
+            lambda x, y: _likelihood_sums(x, y, points, curved)
         )
         deviances = deviances + self._penalties @ points**2
         slopes = slopes - self._penalties[:, None] * points
-        curvatures = dict(zip(wanted, curvatures + np.diag(self._penalties)))
+        curvatures = dict(zip(curved, curvatures + np.diag(self._penalties)))
 
         for i, trial in enumerate(trials):
-            if deviances[i] > trial.deviance * (1 + 1e-12):
-                trial.step /= 2
+            if deviances[i] > trial.reached.deviance * (1 + 1e-12):
+                trial.target = (trial.target + trial.reached.point) / 2
                 continue
-            trial.start, trial.deviance = points[:, i], float(deviances[i])
-            trial.slope, trial.curvature = slopes[:, i], curvatures.get(i)
-            curvature = curvatures.get(i, curvatures[wanted[0]])
-            trial.step[trial.at] = _solve(curvature[np.ix_(trial.at, trial.at)], slopes[trial.at, i])
-            trial.gain = max(float(slopes[:, i] @ trial.step), 0.0)
-
-    def _as_fit(self, trial: _Trial) -> Fit:
-        own = np.ix_(trial.at, trial.at)
-        covariance = np.linalg.pinv(self._curvature[own], hermitian=True)
-        precision = np.linalg.pinv(covariance[1:, 1:], hermitian=True)
-        to_raw_scale = self._to_raw_scale[own]
-        return Fit(
-            terms=trial.terms,
-            estimates=to_raw_scale @ trial.next_point[trial.at],
-            covariance=to_raw_scale @ covariance @ to_raw_scale.T,
-            inflation=covariance.diagonal()[1:] * precision.diagonal(),
-            aic=trial.aic - trial.gain,
-            rows=self.rows,
-            degrees_of_freedom=math.inf,
-        )
-
-
-def _solve(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
-    """A Newton step; the slight damping keeps it finite where the likelihood has gone flat."""
-    damping = 1e-13 * curvature.trace() + 1e-100
-    return np.linalg.solve(curvature + damping * np.eye(len(slope)), slope)
+            trial.reached = replace(
+                trial.reached,
+                point=trial.target,
+                deviance=float(deviances[i]),
+                slope=slopes[:, i],
+                curvature=curvatures.get(i, curvatures[curved[0]]),
+            )
+            trial.own_curvature = i in curvatures
+            trial.target = trial.reached.optimum(trial.terms)
+            trial.gain = max(trial.reached.gain(trial.terms), 0.0)
 
 
 def _standardised(
@@ -193,6 +221,6 @@ def _likelihood_sums(x: np.ndarray, y: np.ndarray, points: np.ndarray, curved: l
     log_odds = x @ points
     odds = np.exp(-np.abs(log_odds))  # of the less likely class
     chances = np.where(log_odds >= 0, 1.0, odds) / (1 + odds)
-    deviances = 2 * (np.log1p(odds) + np.maximum(log_odds, 0) - y[:, None] * log_odds).sum(axis=0)
+    deviances = 2 * (np.log1p(odds) + (np.maximum(log_odds, 0) - y[:, None] * log_odds)).sum(axis=0)
     weighted = (x * (np.sqrt(odds[:, i]) / (1 + odds[:, i]))[:, None] for i in curved)
     return deviances, x.T @ (y[:, None] - chances), np.stack([w.T @ w for w in weighted])

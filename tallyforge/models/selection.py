@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.models.fit import Fit, Regression, first_highest
+from tallyforge.models.fit import Fit, Regression, Terms, first_highest
 from tallyforge.sources.tables import small_table
 
 
@@ -36,9 +36,9 @@ class Verdict(NamedTuple):
 Rule = Callable[[Fit], tuple[int, str] | None]
 
 
-def stepwise_aic(regression: Regression) -> list[Step]:
-    """From all terms, make the removal or re-addition that lowers AIC most until none does."""
-    steps = [Step("start", None, regression.fit())]
+def stepwise_aic(regression: Regression, terms: Terms | None = None) -> list[Step]:
+    """Make the removal or addition that lowers AIC most until none does; by default from all."""
+    steps = [Step("start", None, regression.fit(terms))]
     while regression.terms:
         current = steps[-1].fit
         best = regression.best_of(
@@ -65,7 +65,7 @@ def steps_table(spark: SparkSession, steps: list[Step]) -> DataFrame:
 
 
 def eliminate(
-    regression: Regression, rule: Rule, terms: tuple[str, ...] | None = None
+    regression: Regression, rule: Rule, terms: Terms | None = None
 ) -> tuple[Fit, list[Verdict]]:
     """Refit and drop one term at a time until `rule` is content; all terms start by default."""
     fit, verdicts = regression.fit(terms), []

@@ -5,8 +5,7 @@ cost and fold is one column of a single weight matrix, so a whole grid search re
 fifteen times, where fitting its classifiers one by one would read them tens of thousands of times.
 """
 
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,16 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.models.kernels import FeatureMap
+from tallyforge.models.lbfgs import minimise_columns
 from tallyforge.operators.blocks import Arrays, Blocks, as_numpy
 
-MAX_PASSES = 100
 # Training ends when no classifier expects to lower its objective by more than this share.
-TOLERANCE = 1e-3
+# Accuracy has settled well before that.
+TOLERANCE = 0.005
 
-_HISTORY = 10
 # Roughly the share of rows that end up inside the margin; it only steers the preconditioner.
 _SUPPORT_SHARE = 0.1
-_NO_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,7 @@ class Classifier:
 
         @F.arrow_udf("int")
         def best_class(rows: pa.Array) -> pa.Array:
-            scores = _with_bias(features(as_numpy(rows))) @ weights
+            scores = features(as_numpy(rows)) @ weights[:-1] + weights[-1]
             return pa.array(scores.argmax(axis=1), pa.int32())
 
         return best_class(inputs)
@@ -66,108 +64,101 @@ def train_classifiers(
     With `fold`, a number below `folds` per row, each also gets its mean accuracy on a fold when
     trained on the others.
     """
-    # Problems are laid out by cost, then by the fold left out (first: none), then by class.
-    layout = (len(costs), folds + 1, classes)
-    cost_of, left_out, class_of = (axis.ravel() for axis in np.indices(layout))
-    cost, left_out = np.asarray(costs, float)[cost_of], left_out + _NO_FOLD
+    grid = _Grid(classes, tuple(costs), folds)
 
-    def encode(rows: np.ndarray, labels: np.ndarray, row_folds: np.ndarray) -> Arrays:
-        signs = np.where(labels[:, None] == class_of, 1, -1) * (row_folds[:, None] != left_out)
-        return _with_bias(features(rows)).astype(np.float32), signs.astype(np.int8), labels, row_folds
+    def encode(rows: np.ndarray, *labels_and_folds: np.ndarray) -> Arrays:
+        # Half precision is ample for features, and it halves what every pass has to read.
+        with_bias = np.column_stack([features(rows), np.ones(len(rows))])
+        return with_bias.astype(np.float16), *labels_and_folds
 
     rows = df.select(inputs, label, F.lit(0) if fold is None else fold)
-    with Blocks.of(rows).map(encode).cached() as stored:
-        blocks = stored.map(lambda x, *rest: (x.astype(float), *rest))
-        weights = _fit_weights(blocks, cost, classes)
-        if weights is None:
-            return [Classifier(features, np.empty(0), one, 0, np.nan) for one in costs]
-        hits, sizes = blocks.reduce(lambda x, _, *rest: _held_out_hits(x @ weights, layout, *rest))
-
-    occupied = np.flatnonzero(sizes[:folds])
-    accuracies = [(row[occupied] / sizes[occupied]).mean() if folds else np.nan for row in hits]
-    on_all_rows = weights.reshape(-1, *layout)[:, :, 0]
+    with Blocks.of(rows).map(encode).cached() as blocks:
+        sums = blocks.reduce(grid.least_squares_sums)
+        if sums is None:
+            return [Classifier(features, np.empty(0), cost, 0, np.nan) for cost in costs]
+        gram, pull, fold_sizes = sums
+        weights = _fit_weights(blocks, grid, gram, pull)
+        accuracies = np.full(len(costs), np.nan)
+        if folds:
+            (hits,) = blocks.reduce(lambda *block: grid.held_out_hits(weights, *block))
+            accuracies = (hits[:, fold_sizes > 0] / fold_sizes[fold_sizes > 0]).mean(axis=1)
+
+    on_all_rows = weights.reshape(-1, *grid.shape)[..., -1]
     return [
-        Classifier(features, on_all_rows[:, i], one, int(sizes.sum()), float(accuracies[i]))
-        for i, one in enumerate(costs)
+        Classifier(features, on_all_rows[..., i], cost, int(fold_sizes.sum()), float(accuracies[i]))
+        for i, cost in enumerate(costs)
     ]
 
 
-def _fit_weights(blocks: Blocks, cost: np.ndarray, classes: int) -> np.ndarray | None:
-    """The weights of all problems, or None without rows.
-
-    The first pass gives the least-squares classifiers to start from, and the features' Gram matrix,
-    which preconditions the search and so keeps the number of passes independent of its condition.
+@dataclass(frozen=True)
+class _Grid:
+    """The two-class problems, laid out by class, cost and the fold left out; last comes none."""
+
+    classes: int
+    costs: tuple[float, ...]
+    folds: int
+
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        return self.classes, len(self.costs), self.folds + 1
+
+    def least_squares_sums(self, x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> Arrays:
+        """The Gram matrix, each problem's features summed with their signs, and the fold sizes."""
+        x = x.astype(float)
+        signs = np.where(labels[:, None] == np.arange(self.classes), 1.0, -1.0)
+        signs = signs[:, :, None, None] * self._trains(fold)[:, None]
+        pull = np.tensordot(x, signs, axes=(0, 0)).repeat(len(self.costs), axis=2)
+        return x.T @ x, pull.reshape(len(pull), -1), np.bincount(fold, minlength=self.folds)
+
+    def squared_hinge(
+        self, weights: np.ndarray, x: np.ndarray, labels: np.ndarray, fold: np.ndarray
+    ) -> Arrays:
+        """Each problem's loss and the direction that lowers it, from the rows inside its margin.
+
+        Sums over rows are taken in double precision, so their order cannot change a prediction.
+        """
+        scores, losses, pulls = self._scores(weights, x), [], []
+        for own in range(self.classes):
+            signs = np.where(labels == own, 1, -1).astype(np.float32)[:, None, None]
+            shortfall = 1 - signs * scores[:, own]
+            inside = np.flatnonzero(shortfall.max(axis=(1, 2)) > 0)
+            push = np.maximum(shortfall[inside], 0) * signs[inside] * self._trains(fold[inside])
+            push = push.reshape(len(inside), scores[0, 0].size).astype(float)
+            losses.append((push**2).sum(axis=0))
+            pulls.append(x[inside].astype(float).T @ push)
+        return np.concatenate(losses), np.hstack(pulls)
+
+    def held_out_hits(
+        self, weights: np.ndarray, x: np.ndarray, labels: np.ndarray, fold: np.ndarray
+    ) -> Arrays:
+        """Per cost and fold, the rows that the classifier trained without them gets right."""
+        unseen = self._scores(weights, x)[np.arange(len(x)), :, :, fold]
+        right = unseen.argmax(axis=1) == labels[:, None]
+        return (right.T.astype(int) @ (fold[:, None] == np.arange(self.folds)),)
+
+    def _scores(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return (x.astype(np.float32) @ weights.astype(np.float32)).reshape(len(x), *self.shape)
+
+    def _trains(self, fold: np.ndarray) -> np.ndarray:
+        return fold[:, None, None] != np.arange(self.folds + 1)
+
+
+def _fit_weights(blocks: Blocks, grid: _Grid, gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """The weights of all problems.
+
+    The search starts from the least-squares classifiers and runs along the axes of the Gram matrix,
+    so the number of passes does not depend on how correlated the features are.
     """
-    sums = blocks.reduce(lambda x, signs, *_: (x.T @ x, x.T @ signs))
-    if sums is None:
-        return None
-    variances, axes = np.linalg.eigh(sums[0])
+    _, cost_no, fold_no = (axis.ravel() for axis in np.indices(grid.shape))
+    cost, classifier_no = np.array(grid.costs)[cost_no], cost_no * grid.shape[2] + fold_no
+    variances, axes = np.linalg.eigh(gram)
     stiffness = 2 * cost * np.maximum(variances, 0)[:, None]
-    start = 2 * cost * (axes.T @ sums[1]) / (1 + stiffness)
-
-    def objective(rotated: np.ndarray) -> Arrays:
-        weights = axes @ rotated
-        loss, pull = blocks.reduce(lambda x, signs, *_: _squared_hinge(x, signs, weights))
-        return (rotated**2).sum(axis=0) / 2 + cost * loss, rotated - 2 * cost * (axes.T @ pull)
-
-    return axes @ _minimise_columns(objective, start, 1 / (1 + _SUPPORT_SHARE * stiffness), classes)
 
+    def objective(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (axes @ rotated).astype(np.float32)
+        loss, push = blocks.reduce(lambda *block: grid.squared_hinge(weights, *block))
+        return (rotated**2).sum(axis=0) / 2 + cost * loss, rotated - 2 * cost * (axes.T @ push)
 
-def _minimise_columns(
-    objective: Callable[[np.ndarray], Arrays], point: np.ndarray, scaling: np.ndarray, group: int
-) -> np.ndarray:
-    """L-BFGS on independent convex problems, one per column, that share each evaluation.
-
-    `scaling` is the diagonal preconditioner. Convergence is judged per `group` adjacent columns.
-    """
-
-    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->j", a, b)
-
-    value, slope = objective(point)
-    history: deque[Arrays] = deque(maxlen=_HISTORY)
-    length, boost = np.ones_like(value), np.full_like(value, _SUPPORT_SHARE)
-    for _ in range(MAX_PASSES):
-        direction, shares = slope.copy(), []
-        for move, change, weight in reversed(history):
-            shares.append(weight * dot(move, direction))
-            direction -= shares[-1] * change
-        direction *= scaling * boost
-        for move, change, weight in history:
-            direction += move * (shares.pop() - weight * dot(change, direction))
-
-        excess = dot(slope, direction) / 2 - TOLERANCE * value
-        if history and (excess.reshape(-1, group).sum(axis=1) <= 0).all():
-            break
-
-        move = -length * direction
-        new_value, new_slope = objective(point + move)
-        change = new_slope - slope
-        bend = np.maximum(dot(move, change), 1e-100)
-        history.append((move, change, 1 / bend))
-        boost = bend / np.maximum(dot(change * scaling, change), 1e-100)
-
-        better = new_value <= value
-        point, length = point + better * move, np.where(better, 1.0, length / 2)
-        value, slope = np.where(better, new_value, value), np.where(better, new_slope, slope)
-    return point
-
-
-def _with_bias(features: np.ndarray) -> np.ndarray:
-    return np.column_stack([features, np.ones(len(features))])
-
-
-def _squared_hinge(x: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> Arrays:
-    """Each problem's loss and the direction that lowers it; a sign of 0 leaves the row out."""
-    shortfall = np.maximum(np.abs(signs) - signs * (x @ weights), 0)
-    return np.einsum("ij,ij->j", shortfall, shortfall), x.T @ (signs * shortfall)
-
-
-def _held_out_hits(
-    scores: np.ndarray, layout: tuple[int, int, int], labels: np.ndarray, row_folds: np.ndarray
-) -> Arrays:
-    """Per cost and fold, the rows that the classifier trained without them gets right; and sizes."""
-    folds = layout[1] - 1
-    right = scores.reshape(-1, *layout)[:, :, 1:].argmax(axis=3) == labels[:, None, None]
-    in_fold = row_folds[:, None] == np.arange(folds)
-    return (right & in_fold[:, None]).sum(axis=0), np.bincount(row_folds, minlength=max(folds, 1))
+    start = 2 * cost * (axes.T @ pull) / (1 + stiffness)
+    scaling = _SUPPORT_SHARE / (1 + _SUPPORT_SHARE * stiffness)
+    return axes @ minimise_columns(objective, start, scaling, classifier_no, TOLERANCE)

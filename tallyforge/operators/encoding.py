@@ -6,10 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyforge.functions.statistics import varies
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import top_rows_per_group, with_rank
+from tallyforge.operators.reshape import unpivot_text
 from tallyforge.sources.workspace import materialize
 
 # Levels become part of a schema, so a column with more of them is refused as not categorical.
@@ -37,7 +39,7 @@ def two_level_flag(value: Column, one: str, zero: str) -> Column:
 
 
 def find_levels(df: DataFrame, columns: Sequence[str]) -> Levels:
-    """All non-null values of each column: numbers by value, text by code point."""
+    """All non-null values of each column: integers by value, text by code point."""
     levels = _commonest_levels(df, columns, min_rows=1, most=MAX_LEVELS + 1)
     for column, values in levels.items():
         if len(values) > MAX_LEVELS:
@@ -63,13 +65,14 @@ def _commonest_levels(df: DataFrame, columns: Sequence[str], min_rows: int, most
         raise ValueError(f"Cannot encode columns that the table lacks: {', '.join(absent)}")
     if not columns:
         return {}
-    counts = df.groupingSets([[column] for column in columns], *columns).agg(
-        F.grouping_id().alias("_column"), F.count("*").alias("_rows")
-    )
-    seen = counts.dropna("all", subset=list(columns)).where(F.col("_rows") >= min_rows)
-    commonest = top_rows_per_group(seen, ["_column"], [F.desc("_rows"), *columns], most, "_place")
-    rows = sorted(commonest.collect(), key=lambda row: row["_place"])
-    return {name: [row[name] for row in rows if row[name] is not None] for name in columns}
+    cells = unpivot_text(df, columns, name="column").dropna()
+    seen = cells.groupBy("column", "value").count().where(F.col("count") >= min_rows)
+    commonest = top_rows_per_group(seen, ["column"], [F.desc("count"), "value"], most, "place")
+    levels: dict[str, list] = {name: [] for name in columns}
+    for row in sorted(commonest.collect(), key=lambda row: row.place):
+        is_number = isinstance(df.schema[row.column].dataType, IntegralType)
+        levels[row.column].append(int(row.value) if is_number else row.value)
+    return levels
 
 
 def one_hot(levels: Levels) -> list[Indicator]:

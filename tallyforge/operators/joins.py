@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyforge.operators.sizing import fits_broadcast, task_count
 from tallyforge.sources.workspace import materialize
 
+# The share of the keys that is looked at to spot the hot ones. All rows are joined regardless.
+_PROBED_SHARE = 0.01
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -34,7 +37,7 @@ def salted_join(
     tasks = task_count(rows.sparkSession)
     # Hashed as text, so that keys of different numeric types agree on which of them are hot.
     key = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    counts = rows.groupBy(key.alias("key")).count()
+    counts = rows.select(*on).sample(_PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()
     fair_share = counts.agg(F.sum("count") / tasks).scalar()
     hot = [row.key for row in counts.where(F.col("count") > fair_share).collect()]
     if not hot:
@@ -49,6 +52,9 @@ def salted_join(
 
 def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach one row of `per_group` to each row of its group; null is a group like any other."""
+    if not fits_broadcast(per_group):
+        # The estimate of an aggregate is that of its input. Stored, it shows its true size.
+        per_group = materialize(per_group)
     group = F.struct(*by).alias("_group")
     lookup = per_group.select(group, "*").drop(*by)
     return lookup_join(rows.select(group, "*"), lookup, ["_group"]).drop("_group")
@@ -59,4 +65,4 @@ def with_group_totals(df: DataFrame, by: Sequence[str], *totals: Column) -> Data
 
     A window would move each group into one task; here only partial aggregates are shuffled.
     """
-    return join_groups(df, materialize(df.groupBy(*by).agg(*totals)), by)
+    return join_groups(df, df.groupBy(*by).agg(*totals), by)

@@ -114,4 +114,4 @@ def _with_other_slices(
     )
     if not by:
         return slices.join(F.broadcast(others), _SLICE)
-    return join_groups(slices, materialize(others), [_SLICE, *by])
+    return join_groups(slices, others, [_SLICE, *by])

@@ -1,20 +1,18 @@
 """Checks to run on a table before trusting it: size, gaps, repeats, keys and constant columns."""
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.sql import quoted
 from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.operators.ordering import top_rows_per_group
-from tallyforge.operators.reshape import stack_tables
+from tallyforge.operators.reshape import stack_tables, unpivot_text
 from tallyforge.sources.tables import small_table
 
-
-def table_size(df: DataFrame) -> DataFrame:
-    """One row with the table's row_count and column_count."""
-    return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
+_GLIMPSE_ROWS = 100
 
 
 def null_counts(df: DataFrame, by: Sequence[str] = (), total_name: str = "*") -> DataFrame:
@@ -40,14 +38,24 @@ def null_counts(df: DataFrame, by: Sequence[str] = (), total_name: str = "*") ->
 def varying_columns(df: DataFrame) -> list[str]:
     """The columns with at least two different values, null counting as a value.
 
-    Extremes and counts decide this in one pass; no distinct values are shuffled.
+    Most columns give themselves away within a few rows. Only the others are then read in full, and
+    their extremes and counts decide; no distinct values are shuffled.
     """
-    tests = (
-        f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1"
-        for name in map(quoted, df.columns)
-    )
-    varies = df.selectExpr(*tests).first()
-    return [name for name, kept in zip(df.columns, varies) if kept]
+    glimpse = df.head(_GLIMPSE_ROWS)
+    varying = {name for name, cells in zip(df.columns, zip(*glimpse)) if _differ(cells)}
+    if undecided := [name for name in df.columns if name not in varying]:
+        tests = (
+            f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1"
+            for name in map(quoted, undecided)
+        )
+        varying.update(compress(undecided, df.selectExpr(*tests).first()))
+    return [name for name in df.columns if name in varying]
+
+
+def _differ(cells: Sequence) -> bool:
+    """Whether values surely differ. NaN is unequal even to itself, so it proves nothing."""
+    comparable = [cell for cell in cells if cell == cell]
+    return any(cell != comparable[0] for cell in comparable)
 
 
 def repeated_rows(df: DataFrame, identifier: str) -> DataFrame:
@@ -85,15 +93,16 @@ def repeated_keys(df: DataFrame, columns: Sequence[str], line: str) -> DataFrame
 
 def candidate_keys(df: DataFrame) -> DataFrame:
     """Per column, whether it is free of nulls and repeats, as stored and ignoring case."""
-    as_text = df.select(*(F.col(quoted(name)).cast("string") for name in df.columns))
-    values = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value")
     folded = (
-        values.count()
+        unpivot_text(df, df.columns, name="column_name")
+        .groupBy("column_name", "value")
+        .count()
         .groupBy("column_name", F.lower("value").alias("folded"))
         .agg(F.sum("count").alias("rows"), F.count("value").alias("spellings"))
     )
     every_column = small_table(df.sparkSession, zip(df.columns), "column_name string")
-    rows, distinct, distinct_folded = sum_or_zero("rows"), sum_or_zero("spellings"), F.count("folded")
+    rows = sum_or_zero("rows")
+    distinct, distinct_folded = sum_or_zero("spellings"), F.count("folded")
     return (
         folded.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
@@ -120,7 +129,7 @@ def reconcile_keys(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
     has_key = F.col(key).isNotNull()
     unmatched = has_key & (F.least(*sides) == 0)
 
-    def totals(side: str):
+    def totals(side: str) -> Column:
         rows = F.col(side)
         return F.struct(
             F.lit(side).alias("side"),

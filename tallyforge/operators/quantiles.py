@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyforge.functions.bins import edges_passed
 from tallyforge.operators.joins import join_groups
 from tallyforge.operators.ordering import with_running_sums
-from tallyforge.sources.workspace import materialize
 
 # Tukey's rule: outliers lie more than this many box lengths outside the box.
 FENCE_LENGTH = 1.5
@@ -98,7 +97,7 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFra
     )
     inside = F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     return (
-        join_groups(ranked, materialize(boxes), by)
+        join_groups(ranked, boxes, by)
         .groupBy(*boxes.columns)
         .agg(
             F.sum("copies").alias("value_count"),

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.sql import quoted
+
 
 def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -16,8 +18,21 @@ def unpivot_measures(
     df: DataFrame, measures: Sequence[str], keep: Sequence[str] = (), name: str = "measure"
 ) -> DataFrame:
     """One row per input row and numeric column: the column's name and its `value` as a double."""
-    doubles = df.select(*keep, *(F.col(column).cast("double") for column in measures))
-    return doubles.unpivot(list(keep), list(measures), name, "value")
+    return _unpivot_as("double", df, measures, keep, name)
+
+
+def unpivot_text(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "attribute"
+) -> DataFrame:
+    """One row per input row and column: the column's name and its `value` as text."""
+    return _unpivot_as("string", df, columns, keep, name)
+
+
+def _unpivot_as(
+    kind: str, df: DataFrame, columns: Sequence[str], keep: Sequence[str], name: str
+) -> DataFrame:
+    alike = (f"cast({column} AS {kind}) AS {column}" for column in map(quoted, columns))
+    return df.selectExpr(*map(quoted, keep), *alike).unpivot(list(keep), None, name, "value")
 
 
 def unpivot_flags(df: DataFrame, keep: Sequence[str], name: str) -> DataFrame:

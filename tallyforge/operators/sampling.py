@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import join_groups
-from tallyforge.sources.workspace import materialize
 
 # A sample sorts each group in 2 ** 12 separate ranges of lots.
 _RANGE_BITS = 12
@@ -54,7 +53,7 @@ def exact_sample(
 
     place = F.row_number().over(Window.partitionBy(*by, "_range").orderBy("_lot", identifier))
     return (
-        join_groups(drawn, materialize(quotas), [*by, "_range"])
+        join_groups(drawn, quotas, [*by, "_range"])
         .withColumn("_place", place)
         .where("_place <= _quota")
         .select(*df.columns)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators.components import connected_components
-from tallyforge.operators.joins import lookup_join, with_group_totals
+from tallyforge.operators.joins import join_groups, lookup_join, with_group_totals
+from tallyforge.operators.sizing import spread
 from tallyforge.sources.workspace import materialize
 
 # Up to this length a word is known by what remains after deletions, which is very selective.
@@ -30,15 +31,12 @@ def similar_pairs(words: DataFrame, max_edits: int, close_share: Fraction) -> Da
     A pair is_close if its distance is at most `close_share` of the longer spelling, which keeps
     short words that merely have few letters apart.
     """
-    spelling = F.col("spelling")
-    word = F.struct(spelling, "frequency")
-    is_short = F.length(spelling) <= SHORT_WORD
-    remains = F.when(is_short, F.transform(_remains(spelling, max_edits), lambda s: F.xxhash64(s)))
-    known_by = F.coalesce(remains, _pieces(spelling, F.length(spelling), max_edits, 0))
-    looks_for = F.concat(F.coalesce(remains, F.array()), _pieces_of_longer(spelling, max_edits))
+    word = F.struct("spelling", "frequency").alias("word")
+    signatures = F.inline(_signatures(F.col("spelling"), max_edits))
+    filed = materialize(spread(words, "spelling").select(word, signatures))
     candidates = lookup_join(
-        words.select(word.alias("shorter"), F.explode(looks_for).alias("signature")),
-        materialize(words.select(word.alias("longer"), F.explode(known_by).alias("signature"))),
+        filed.selectExpr("signature", "word AS shorter"),
+        filed.where("as_longer").selectExpr("signature", "word AS longer"),
         ["signature"],
     )
 
@@ -65,6 +63,17 @@ def close_links(pairs: DataFrame) -> DataFrame:
     return pairs.where("is_close").select(*ends)
 
 
+def likeliest_corrections(pairs: DataFrame) -> DataFrame:
+    """For each spelling that is close to a more frequent one, the most frequent as `correction`.
+
+    Unlike a chain of links, a single step cannot drift from one word to another.
+    """
+    links = close_links(pairs)
+    return links.groupBy(F.greatest("a", "b")["spelling"].alias("spelling")).agg(
+        F.min(F.least("a", "b"))["spelling"].alias("correction")
+    )
+
+
 def one_slip_links(words: DataFrame) -> DataFrame:
     """Links for `spelling_groups` that connect all spellings one edit apart.
 
@@ -128,10 +137,8 @@ def with_diameter(groups: DataFrame) -> DataFrame:
     compared = lookup_join(outer, members, ["canonical", "radius"]).select(
         "canonical", F.levenshtein("outer", spelling).alias("bound")
     )
-    diameters = bounds.unionByName(compared).groupBy("canonical").agg(F.max(bound).alias("diameter"))
-    return lookup_join(members, materialize(diameters), ["canonical"]).select(
-        *groups.columns, "diameter"
-    )
+    widest = bounds.unionByName(compared).groupBy("canonical").agg(F.max(bound).alias("diameter"))
+    return join_groups(members, widest, ["canonical"]).select(*groups.columns, "diameter")
 
 
 def _node(spelling: str, frequency: str) -> Column:
@@ -143,8 +150,28 @@ def _without(word: Column, position: Column) -> Column:
     return F.overlay(word, F.lit(""), position, F.lit(1))
 
 
+def _signatures(word: Column, edits: int) -> Column:
+    """A word's signatures. Any word within `edits` that is no longer has one marked as_longer."""
+    length = F.length(word)
+
+    def remain(text: Column) -> Column:
+        return _signature(F.xxhash64(text), F.length(text) == F.greatest(length - edits, F.lit(0)))
+
+    remains = F.when(length <= SHORT_WORD, F.transform(_remains(word, edits), remain))
+    long_partners = F.filter(F.sequence(length, length + edits), lambda n: n > SHORT_WORD)
+    pieces = F.flatten(F.transform(long_partners, lambda n: _pieces(word, n, edits)))
+    return F.concat(remains.otherwise(F.array()), pieces)
+
+
+def _signature(signature: Column, as_longer: Column) -> Column:
+    return F.struct(signature.alias("signature"), as_longer.alias("as_longer"))
+
+
 def _remains(word: Column, deletions: int) -> Column:
-    """Everything left of a word by up to so many deletions; words that close share one."""
+    """Everything that up to so many deletions leave of a word.
+
+    Each edit costs the longer word at most one character of what both have in common.
+    """
 
     def one_fewer(text: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda i: _without(text, i))
@@ -155,25 +182,20 @@ def _remains(word: Column, deletions: int) -> Column:
     return remains
 
 
-def _pieces(word: Column, length: Column, edits: int, drift: int) -> Column:
-    """Signatures of the `edits` + 1 pieces of a word of `length`, read up to `drift` places off.
+def _pieces(word: Column, partner_length: Column, edits: int) -> Column:
+    """The parts of a word that could be one of the `edits` + 1 pieces of a partner so long.
 
     So many edits leave at least one piece intact, and move it by at most their number.
     """
 
-    def signatures(piece: Column) -> Column:
-        start, end = ((length * cut / (edits + 1)).cast("int") for cut in (piece, piece + 1))
+    def readings(piece: Column) -> Column:
+        start, end = ((partner_length * k / (edits + 1)).cast("int") for k in (piece, piece + 1))
         return F.transform(
-            F.sequence(F.greatest(start - drift, F.lit(0)), start + drift),
-            lambda offset: F.xxhash64(length, piece, word.substr(offset + 1, end - start)),
+            F.sequence(F.greatest(start - edits, F.lit(0)), start + edits),
+            lambda offset: _signature(
+                F.xxhash64(partner_length, piece, word.substr(offset + 1, end - start)),
+                (offset == start) & (partner_length == F.length(word)),
+            ),
         )
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(edits)), signatures))
-
-
-def _pieces_of_longer(word: Column, edits: int) -> Column:
-    """The signatures under which long words within `edits`, and no shorter, must be known."""
-    lengths = F.filter(F.sequence(F.length(word), F.length(word) + edits), lambda n: n > SHORT_WORD)
-    return F.array_distinct(
-        F.flatten(F.transform(lengths, lambda length: _pieces(word, length, edits, edits)))
-    )
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(edits)), readings))

@@ -22,7 +22,7 @@ ARRIVALS, DEPARTURES = "in", "out"
 class Timesheet:
     """The hours of everyone who is on both sheets."""
 
-    rows: DataFrame  # employee_id, and `hundredths` of an hour per day column, null if absent
+    rows: DataFrame  # per employee: hundredths of an hour per day column, their count and total
     dates: Column  # the date of each day column
     working_days: list[int]  # the day columns, from 0, in which anyone has hours
 
@@ -38,7 +38,11 @@ class Timesheet:
         )
         hundredths = F.zip_with(ARRIVALS, DEPARTURES, hundredths_of_hours).alias("hundredths")
         paired = times.groupBy("employee_id").agg(arrivals, departures).dropna()
-        rows = materialize(paired.select("employee_id", hundredths))
+        present = F.array_compact("hundredths")
+        total = F.aggregate(present, F.lit(0).cast("long"), lambda so_far, day: so_far + day)
+        totals = {"total_present": F.size(present), "total_hundredths": total}
+        rows = materialize(paired.select("employee_id", hundredths).withColumns(totals))
+
         worked = rows.select(F.posexplode("hundredths")).dropna().select("pos").distinct()
         return cls(rows, _dates(sheets), sorted(row.pos for row in worked.collect()))
 
@@ -53,17 +57,12 @@ class Timesheet:
 
     def presence(self) -> DataFrame:
         """Per employee who was ever present: working days present and on leave, and mean hours."""
-        worked = F.col("worked")
-        total = F.aggregate(worked, F.lit(0).cast("long"), lambda so_far, day: so_far + day)
-        return (
-            self.rows.select("employee_id", F.array_compact("hundredths").alias("worked"))
-            .where(F.size(worked) > 0)
-            .select(
-                "employee_id",
-                F.size(worked).alias("total_present"),
-                (len(self.working_days) - F.size(worked)).alias("total_leave"),
-                (total / (100 * F.size(worked))).alias("average_hours"),
-            )
+        present = F.col("total_present")
+        return self.rows.where(present > 0).select(
+            "employee_id",
+            present,
+            (len(self.working_days) - present).alias("total_leave"),
+            (F.col("total_hundredths") / (100 * present)).alias("average_hours"),
         )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.charts import centred_histograms
 from tallyforge.operators.moments import correlations
 from tallyforge.operators.quantiles import box_stats, outlier_rows
-from tallyforge.operators.reshape import unpivot_measures
+from tallyforge.operators.reshape import unpivot_measures, unpivot_text
 from tallyforge.plans.attrition.attendance import Timesheet
 from tallyforge.plans.attrition.staff import (
     BADGE_MEASURES,
@@ -35,12 +35,10 @@ BOX_COLUMNS = ("lower_whisker", "lower_hinge", "median_value", "upper_hinge", "u
 
 def attrition_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of leavers at each level of every category, beside the overall share."""
-    employees = complete_employees(spark, data_dir).select(
-        has_left().alias("left"), *(F.col(name).cast("string") for name in CATEGORIES)
-    )
+    employees = complete_employees(spark, data_dir).withColumn("left", has_left())
     levels = (
-        employees.unpivot("left", None, "attribute", "attribute_value")
-        .groupBy("attribute", "attribute_value")
+        unpivot_text(employees, CATEGORIES, ["left"])
+        .groupBy("attribute", F.col("value").alias("attribute_value"))
         .agg(F.count("*").alias("headcount"), F.sum("left").alias("leavers"))
     )
     # Every attribute covers all employees once, so the totals over all levels give the same rate.

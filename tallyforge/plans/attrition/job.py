@@ -59,10 +59,18 @@ def _candidate_terms(attributes: DataFrame) -> dict[str, Column]:
 
 
 def _select_model(report: Report, train: DataFrame, terms: dict[str, Column]) -> Fit:
-    """Choose terms by AIC, then prune them by variance inflation and p-value."""
+    """Choose terms by AIC, then prune them by variance inflation and p-value.
+
+    Each search first runs on the approximation around the latest fit, which reads no rows, and
+    then goes on with exact fits until these agree that it is done.
+    """
     with logistic_regression(spread(train), terms, F.col("actual"), PENALTY) as regression:
-        steps = stepwise_aic(regression)
-        fit, _ = eliminate(regression, PRUNING_RULE, steps[-1].fit.terms)
+        regression.fit()
+        screening = stepwise_aic(regression.nearby)
+        steps = stepwise_aic(regression, screening[-1].fit.terms)
+        pruned, _ = eliminate(regression.nearby, PRUNING_RULE, steps[-1].fit.terms)
+        fit, _ = eliminate(regression, PRUNING_RULE, pruned.terms)
+    report.add("aic_screening", steps_table, train.sparkSession, screening)
     report.add("aic_steps", steps_table, train.sparkSession, steps)
     report.add("coefficients", fit.coefficients, train.sparkSession)
     return fit

@@ -10,6 +10,7 @@ from tallyforge.operators.encoding import contrasts
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.profiling import repeated_rows
 from tallyforge.operators.sampling import train_or_test
+from tallyforge.operators.spelling import likeliest_corrections
 from tallyforge.plans.cars import makes
 from tallyforge.plans.cars.features import CATEGORIES, MEASURES, two_level_flags
 from tallyforge.plans.cars.regression import PRUNING_RULE
@@ -44,13 +45,13 @@ def car_price_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _make_corrections(report: Report, raw: DataFrame) -> DataFrame:
-    """The `make` meant by each `spelling`: the approved correction, else its group's commonest."""
+    """The `make` meant by each `spelling`: the approved correction, else the likeliest one."""
     vocabulary = makes.make_vocabulary(raw)
     pairs = report.write("similar_makes", makes.similar_makes(vocabulary))
-    approved = F.col("spelling").isin(*makes.CORRECTIONS)
-    make = makes.approved_make(F.when(approved, F.col("spelling")).otherwise(F.col("canonical")))
-    groups = makes.make_groups(vocabulary, pairs).withColumn("make", make)
-    return report.write("make_corrections", groups.select("spelling", "frequency", "make"))
+    guess = F.when(~F.col("spelling").isin(*makes.CORRECTIONS), F.col("correction"))
+    make = makes.approved_make(F.coalesce(guess, "spelling")).alias("make")
+    guessed = vocabulary.join(likeliest_corrections(pairs), "spelling", "left")
+    return report.write("make_corrections", guessed.select("spelling", "frequency", make))
 
 
 def _prepare(raw: DataFrame, corrections: DataFrame) -> DataFrame:

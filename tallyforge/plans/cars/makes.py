@@ -45,11 +45,6 @@ def similar_makes(makes: DataFrame) -> DataFrame:
     return spelling.similar_pairs(makes, MAX_EDITS, CLOSE_SHARE)
 
 
-def make_groups(makes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every written make with the most frequent spelling that close pairs lead to."""
-    return spelling.spelling_groups(makes, spelling.close_links(pairs))
-
-
 def car_make_spelling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of makes within three edits, with their frequencies, for a person to check."""
     pairs = similar_makes(make_vocabulary(read_table(spark, data_dir, "cars")))
@@ -59,5 +54,6 @@ def car_make_spelling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_make_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each make with its group's most frequent spelling, and the size and spread of that group."""
     makes = make_vocabulary(read_table(spark, data_dir, "cars"))
-    groups = spelling.with_diameter(make_groups(makes, similar_makes(makes)))
+    links = spelling.close_links(similar_makes(makes))
+    groups = spelling.with_diameter(spelling.spelling_groups(makes, links))
     return groups.toDF("make", "car_count", "canonical_make", "group_spellings", "group_diameter")

@@ -46,7 +46,7 @@ def load_images(
 ) -> DataFrame:
     """Load headerless files, named by the keys of `paths`, as features scaled from 0 to 1.
 
-    Publishes the valid `images`, and in `files` each file's rejected lines and range of pixels.
+    Publishes the `images`, marked as valid or not, and each file's rejected lines and pixel range.
     """
 
     def from_each_file(read: Callable[[str], DataFrame]) -> DataFrame:
@@ -55,24 +55,20 @@ def load_images(
         )
 
     parsed = from_each_file(lambda path: read_pixel_file(spark, path, PIXELS))
+    extremes = {"min_pixel": F.array_min("pixels"), "max_pixel": F.array_max("pixels")}
     with publish_report(spark, "load_images", output_dir) as report:
-        stored = report.write("images", parsed.withColumn("is_valid", is_valid()))
-        valid = stored.where("is_valid").select(
-            "source_file",
-            "label",
-            F.array_min("pixels").alias("min_pixel"),
-            F.array_max("pixels").alias("max_pixel"),
-            F.transform("pixels", lambda pixel: pixel / FULL_INK).alias("features"),
-        )
+        stored = report.write("images", parsed.withColumns({"is_valid": is_valid(), **extremes}))
+        valid = stored.where("is_valid")
         # Lines are counted as plain text because the CSV reader passes over blank ones.
         report.write("files", _load_summary(from_each_file(spark.read.text), valid))
-    return valid
+    features = F.transform("pixels", lambda pixel: pixel / FULL_INK).alias("features")
+    return valid.select("source_file", "label", *extremes, features)
 
 
 def _load_summary(lines: DataFrame, valid: DataFrame) -> DataFrame:
     counted = lines.select("source_file", F.lit(1).alias("line"))
     return (
-        counted.unionByName(valid.drop("features"), allowMissingColumns=True)
+        counted.unionByName(valid, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
             F.count("label").alias("valid_lines"),

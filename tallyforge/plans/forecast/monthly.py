@@ -1,5 +1,7 @@
 """From order lines to the monthly series of every market segment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +20,34 @@ AMOUNTS = ("sales_amount", "quantity", "profit")
 _NO_PROFIT = 1e-9
 
 
-def order_month() -> Column:
-    """The first day of the month of the order; null if its date is not real."""
-    return F.trunc(parse_day_first_date(F.col("order_date")), "month")
+def monthly_lines(orders: DataFrame, *columns: str) -> DataFrame:
+    """The lines that have all `columns`, with row_id and month_start. Copies remain.
+
+    A line without a real order date has a null month. It is cheaper to drop after the lines are
+    summed, since a filter here would parse every date a second time.
+    """
+    month = F.trunc(parse_day_first_date(F.col("order_date")), "month").alias("month_start")
+    complete = orders.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    return complete.select("row_id", month, *columns)
+
+
+def sum_by_month(lines: DataFrame, by: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
+    """The number of `monthly_lines` and their amounts per group and real month."""
+    sums = lines.groupBy(*by, "month_start").agg(
+        F.count("month_start").alias("line_count"), *(F.sum(name).alias(name) for name in amounts)
+    )
+    return sums.where("line_count > 0")
 
 
 def segment_lines(orders: DataFrame) -> DataFrame:
-    """The order lines that have a segment, a market, a month and all amounts. Copies remain."""
-    segment = F.concat("segment", F.lit("_"), "market").alias("market_segment")
-    return orders.select("row_id", segment, order_month().alias("month_start"), *AMOUNTS).dropna()
+    """The order lines that have a segment, a market and all amounts."""
+    return monthly_lines(orders, "segment", "market", *AMOUNTS)
 
 
 def monthly_sums(lines: DataFrame) -> DataFrame:
-    """The number of lines and their amounts per market segment and month."""
-    return lines.groupBy("market_segment", "month_start").agg(
-        F.count("*").alias("line_count"), *(F.sum(name).alias(name) for name in AMOUNTS)
-    )
+    """The number of `segment_lines` and their amounts per market segment and month."""
+    market_segment = F.concat_ws("_", "segment", "market").alias("market_segment")
+    return sum_by_month(lines, [market_segment], AMOUNTS)
 
 
 def read_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

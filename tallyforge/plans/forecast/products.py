@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.plans.forecast.monthly import HORIZON, order_month
+from tallyforge.plans.forecast.monthly import HORIZON, monthly_lines, sum_by_month
 from tallyforge.series.trend import TREND_TERMS, SeasonalTrend
 from tallyforge.sources.tables import read_table
 from tallyforge.sources.workspace import materialize
@@ -17,24 +17,21 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     All series share one calendar, in which a month without orders counts as zero. A series needs
     orders in as many months as the trend has terms.
     """
-    lines = read_table(spark, data_dir, "store_orders").select(
-        "row_id", *PRODUCT, order_month().alias("month"), "quantity"
-    )
-    monthly = materialize(
-        lines.dropna().distinct().groupBy(*PRODUCT, "month").agg(F.sum("quantity").alias("units"))
-    )
-    months_spanned = F.months_between(F.max("month"), F.min("month")).cast("int") + 1
-    first_month, months = monthly.agg(F.min("month").cast("string"), months_spanned).first()
+    lines = monthly_lines(read_table(spark, data_dir, "store_orders"), *PRODUCT, "quantity")
+    monthly = materialize(sum_by_month(lines.distinct(), PRODUCT, ["quantity"]))
+    first, last = F.min("month_start"), F.max("month_start")
+    calendar = monthly.agg(first.cast("string"), F.months_between(last, first).cast("int") + 1)
+    first_month, months = calendar.first()
     start = F.lit(first_month).cast("date")
     trend = SeasonalTrend(max(months or 0, TREND_TERMS))
 
-    numbered = monthly.withColumn("t", F.months_between("month", start).cast("int") + 1)
+    numbered = monthly.withColumn("t", F.months_between("month_start", start).cast("int") + 1)
     fits = (
         trend.with_weights(numbered)
         .groupBy(*PRODUCT)
         .agg(
             F.count("*").cast("int").alias("active_months"),
-            F.array(*trend.coefficients("units")).alias("coefficients"),
+            F.array(*trend.coefficients("quantity")).alias("coefficients"),
         )
         .where(F.col("active_months") >= TREND_TERMS)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.charts import bar_counts
 from tallyforge.operators.encoding import with_first_seen_codes
 from tallyforge.operators.moments import correlations
+from tallyforge.operators.reshape import unpivot_text
 from tallyforge.plans.loans.cleaning import read_loans, typed_fields, years_employed
 
 CODED = ("grade", "home_ownership", "verification_status", "loan_status")
@@ -33,10 +34,9 @@ def status_by_attribute(loans: DataFrame) -> DataFrame:
         "credit_year": F.year(fields["credit_date"]),
     }
     attributes = ["term", "grade", "sub_grade", "addr_state", "purpose", *derived]
-    values = loans.withColumns({name: value.cast("string") for name, value in derived.items()})
-    bars = ["attribute", "attribute_value"]
-    counts = bar_counts(values.unpivot("loan_status", attributes, *bars), bars, "loan_status")
-    return counts.withColumnsRenamed({"count": "loan_count", "share": "status_share"})
+    values = unpivot_text(loans.withColumns(derived), attributes, ["loan_status"])
+    counts = bar_counts(values, ["attribute", "value"], "loan_status")
+    return counts.toDF("attribute", "attribute_value", "loan_status", "loan_count", "status_share")
 
 
 def loan_grade_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,25 @@ from tallyforge.functions.dates import parse_day_first_date
 from tallyforge.sources.delimited import read_delimited
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.schemas import SCHEMAS
-from tallyforge.sources.workspace import materialize
+
+DATES = ("order_date", "ship_date")
 
 
 def load_orders(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the export as the typed table `orders`, and return that.
+    """Publish the export as the typed table `orders`, and return its accepted lines.
 
-    Lines without a real order date cannot be placed in time. They go, unchanged, to `rejected`.
+    Lines without a real order date cannot be placed in time. The same pass sets them aside in the
+    partition status=rejected, with their dates as written.
     """
-    # Parsing text is the costly part, so it happens once for both outputs.
-    lines = materialize(read_delimited(spark, csv_path, SCHEMAS["store_orders"]))
-    dates = {name: parse_day_first_date(F.col(name)) for name in ("order_date", "ship_date")}
-    accepted = dates["order_date"].isNotNull()
+    lines = read_delimited(spark, csv_path, SCHEMAS["store_orders"])
+    typed = lines.withColumn("written_dates", F.struct(*DATES)).withColumns(
+        {name: parse_day_first_date(F.col(name)) for name in DATES}
+    )
+    rejected = F.isnull("order_date")
+    sorted_out = {
+        "written_dates": F.when(rejected, F.col("written_dates")),
+        "status": F.when(rejected, "rejected").otherwise("accepted"),
+    }
     with publish_report(spark, "load_orders", output_dir) as report:
-        report.add("rejected", lines.where, ~accepted)
-        return report.write("orders", lines.where(accepted).withColumns(dates))
+        stored = report.write("orders", typed.withColumns(sorted_out), "status")
+    return stored.where(F.col("status") == "accepted").select(*lines.columns)

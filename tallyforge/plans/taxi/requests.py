@@ -56,8 +56,10 @@ def outcomes(counts: DataFrame, *by: Column | str) -> DataFrame:
 
 def hourly_status(counts: DataFrame) -> DataFrame:
     """Outcomes for each of the 24 hours of the day, and the share of requests left unmet."""
-    hours = counts.sparkSession.range(24, numPartitions=1).selectExpr("int(id) AS request_hour")
-    return outcomes(hours.join(counts, "request_hour", "left"), "request_hour").select(
+    hours = counts.sparkSession.range(24, numPartitions=1).selectExpr("int(id) AS hour")
+    # A plain equality would add a null filter to the scan, which parses every time twice.
+    by_hour = hours.join(counts, F.col("hour").eqNullSafe(F.col("request_hour")), "left")
+    return outcomes(by_hour, F.col("hour").alias("request_hour")).select(
         "request_hour",
         *OUTCOMES,
         (F.col("requests") - F.col("completed") - F.col("gap")).alias("other_status"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyforge.sources.delimited import DIALECT, strict_reader
+from tallyforge.sources.delimited import DIALECT, MISSING, strict_reader
 from tallyforge.sources.schemas import ATTENDANCE_KEY
 
 
@@ -24,7 +24,8 @@ def sheet_days(sheets: DataFrame) -> dict[str, datetime.date]:
 def read_badge_sheet(spark: SparkSession, path: str) -> DataFrame:
     """One sheet: employee_id, then the cells as text under their verbatim date headers."""
     days = spark.read.options(**DIALECT).csv(path).columns[1:]
-    fields = [StructField("", LongType()), *(StructField(day, StringType()) for day in days)]
+    # Every file's header is checked against the schema, and an empty name reads as missing.
+    fields = [StructField(MISSING, LongType()), *(StructField(day, StringType()) for day in days)]
     return strict_reader(spark, StructType(fields)).csv(path).toDF("employee_id", *days)
 
 

@@ -16,6 +16,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The reader turns every empty field into this marker, and the marker into null.
+MISSING = "NA"
+
 # A file with quoted line breaks cannot be split, so its size bounds the work of one reading task.
 ROWS_PER_FILE = 1_000_000
 
@@ -34,8 +37,8 @@ def strict_reader(spark: SparkSession, schema: StructType | str) -> DataFrameRea
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
-        nullValue="NA",
-        emptyValue="NA",
+        nullValue=MISSING,
+        emptyValue=MISSING,
     )
 
 

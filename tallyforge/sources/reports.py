@@ -22,9 +22,9 @@ class Report:
     path: str
     start: Start
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table now and return the stored rows, for later steps to build on."""
-        return store(table, f"{self.path}/{name}")
+        return store(table, f"{self.path}/{name}", *partition_by)
 
     def add(self, name: str, build: Callable[..., DataFrame], *inputs) -> Future:
         """Write the table `build(*inputs)` in the background; the future holds the stored rows."""

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nobody looks for a scratch table before its write has returned.
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may leave it unnamed."""
@@ -43,9 +46,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path, partitionBy=partition_by or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -54,4 +57,4 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives the optimizer a measured size instead of a guessed one.
     """
-    return store(df, scratch_path(df.sparkSession, "table"))
+    return store(df, scratch_path(df.sparkSession, "table"), **_NO_SUCCESS_MARKER)

@@ -8,6 +8,8 @@ summed and merged into the table under the batch's number, which makes replaying
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +22,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,7 +42,7 @@ class RunningTotals:
         folder: str,
     ):
         self._spark = arrivals.sparkSession
-        self._new_rows = arrivals.dropDuplicates([identifier])
+        self._new_rows = _thin_copies(arrivals, identifier).dropDuplicates([identifier])
         self._summarise = summarise
         self._keys = list(keys)
         self._checkpoint = f"{folder}/checkpoint"
@@ -77,6 +80,21 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _thin_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """Drop the copies that lie close together, before any shuffle.
+
+    A stream's dropDuplicates has no such map-side step, and would send a flood of copies of one row
+    to a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(identifier)
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Lend the session the settings it has no opinion on; a stream copies them as it starts."""
