@@ -13,7 +13,11 @@ Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def minimise_columns(
-    objective: Objective, point: np.ndarray, scaling: np.ndarray, groups: np.ndarray, tolerance: float
+    objective: Objective,
+    point: np.ndarray,
+    scaling: np.ndarray,
+    groups: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
     """Improve every column of `point`, with `scaling` as the diagonal preconditioner.
 
@@ -40,9 +44,10 @@ def minimise_columns(
         move = -length * direction
         new_value, new_slope = objective(point + move)
         change = new_slope - slope
-        bend = np.maximum(_dot(move, change), 1e-100)
-        history.append((move, change, bend))
-        boost = bend / np.maximum(_dot(change * scaling, change), 1e-100)
+        # A column that has converged shows no curvature, only noise, and learns nothing.
+        bend = _dot(move, change)
+        history.append((move, change, np.where(bend > 0, bend, np.inf)))
+        np.divide(bend, _dot(change * scaling, change), out=boost, where=bend > 0)
 
         better = new_value <= value
         point, length = point + better * move, np.where(better, 1.0, length / 2)

@@ -140,7 +140,8 @@ class _Grid:
         return (x.astype(np.float32) @ weights.astype(np.float32)).reshape(len(x), *self.shape)
 
     def _trains(self, fold: np.ndarray) -> np.ndarray:
-        return fold[:, None, None] != np.arange(self.folds + 1)
+        left_out = np.array([*range(self.folds), -1])
+        return fold[:, None, None] != left_out
 
 
 def _fit_weights(blocks: Blocks, grid: _Grid, gram: np.ndarray, pull: np.ndarray) -> np.ndarray:

@@ -41,7 +41,7 @@ def moments_of(blocks: Blocks, variables: int) -> Moments:
     so a large mean costs no precision.
     """
     merged = blocks.reduce(_block_moments, _merge_moments)
-    count, mean, squares, products = merged or np.zeros((4, variables, variables))
+    count, mean, squares, products = merged or _no_moments(variables)
     deviation = np.sqrt(squares.diagonal() / np.maximum(count.diagonal(), 1))
     magnitude = (np.abs(mean.diagonal()) + deviation)[:, None]
     varying = squares > count * (_NOISE * magnitude) ** 2
@@ -67,7 +67,13 @@ def correlations(df: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def _no_moments(variables: int) -> Arrays:
+    return tuple(np.zeros((4, variables, variables)))
+
+
 def _block_moments(values: np.ndarray) -> Arrays:
+    if not len(values):
+        return _no_moments(values.shape[1])
     present = ~np.isnan(values)
     middle = np.maximum(present.sum(axis=0) - 1, 0) // 2
     origin = np.nan_to_num(np.sort(values, axis=0)[middle, np.arange(len(middle))])

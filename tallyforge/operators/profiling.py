@@ -35,6 +35,23 @@ def null_counts(df: DataFrame, by: Sequence[str] = (), total_name: str = "*") ->
     )
 
 
+def structure(df: DataFrame) -> DataFrame:
+    """Per column: its position from 1, its type, the table's rows, and its null cells."""
+    names, kinds = (F.lit(list(side)) for side in zip(*df.dtypes))
+    position = F.array_position(names, F.col("column_name")).cast("int")
+    return (
+        null_counts(df)
+        .where(position > 0)
+        .select(
+            position.alias("position"),
+            "column_name",
+            F.element_at(kinds, position).alias("data_type"),
+            F.col("cells").alias("row_count"),
+            "null_cells",
+        )
+    )
+
+
 def varying_columns(df: DataFrame) -> list[str]:
     """The columns with at least two different values, null counting as a value.
 

@@ -19,20 +19,20 @@ from tallyforge.operators.ordering import with_running_sums
 FENCE_LENGTH = 1.5
 
 
-def ranked_values(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
+def ranked_values(
+    df: DataFrame, by: Sequence[str], value: str = "value", groups: DataFrame | None = None
+) -> DataFrame:
     """One row per group and different value, for the aggregates of this module.
 
     Columns: `by`; value; copies, its number of rows; last_rank, the number of the group's values
-    up to it; value_count, the group's non-null values. Null is listed too, but holds no rank.
+    up to it; value_count, the group's non-null values. Null is listed too, but holds no rank. Any
+    `groups` given are listed even if they have no rows.
     """
     counts = df.groupBy(*by, F.col(value).cast("double").alias("value")).agg(
         F.count("*").alias("copies")
     )
-    return rank_counts(counts, by)
-
-
-def rank_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`ranked_values` for values that are already counted in `value` and `copies`."""
+    if groups is not None:
+        counts = counts.unionByName(groups.withColumn("copies", F.lit(0)), allowMissingColumns=True)
     ranks = F.when(F.col("value").isNotNull(), F.col("copies")).otherwise(0)
     summed = with_running_sums(counts.withColumn("ranks", ranks), ["value"], ["ranks"], by)
     names = {"running_ranks": "last_rank", "total_ranks": "value_count"}

@@ -11,12 +11,10 @@ from tallyforge.functions.text import null_if_missing
 from tallyforge.operators.ordering import with_position
 from tallyforge.operators.profiling import key_occurrences
 from tallyforge.operators.sizing import spread
-from tallyforge.sources.badge_sheets import sheet_days
+from tallyforge.sources.badge_sheets import ARRIVALS, DEPARTURES, sheet_days
 from tallyforge.sources.tables import read_attendance, read_table
 from tallyforge.sources.workspace import materialize
 
-ARRIVALS, DEPARTURES = "in", "out"
-
 
 @dataclass(frozen=True)
 class Timesheet:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.models.fit import Fit
 from tallyforge.models.logistic import logistic_regression, probability
-from tallyforge.models.selection import eliminate, steps_table, stepwise_aic
+from tallyforge.models.selection import eliminate, inflated_first, steps_table, stepwise_aic
 from tallyforge.operators import evaluation
 from tallyforge.operators.encoding import contrasts, z_scores
 from tallyforge.operators.profiling import varying_columns
@@ -21,6 +21,10 @@ from tallyforge.sources.tables import read_attendance, read_table
 MIN_LEVEL_ROWS = 10
 # Keeps the fit finite when everyone in some small group has stayed.
 PENALTY = 1.0
+# With fewer training rows than this even real effects are seldom highly significant, and pruning
+# would leave nothing. The usual 5% level applies then.
+SMALL_STAFF = 2000
+SMALL_STAFF_RULE = inflated_first(max_p_value=0.05, max_inflation=2)
 
 
 def attrition_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,11 +69,11 @@ def _select_model(report: Report, train: DataFrame, terms: dict[str, Column]) ->
     then goes on with exact fits until these agree that it is done.
     """
     with logistic_regression(spread(train), terms, F.col("actual"), PENALTY) as regression:
-        regression.fit()
+        rule = PRUNING_RULE if regression.fit().rows >= SMALL_STAFF else SMALL_STAFF_RULE
         screening = stepwise_aic(regression.nearby)
         steps = stepwise_aic(regression, screening[-1].fit.terms)
-        pruned, _ = eliminate(regression.nearby, PRUNING_RULE, steps[-1].fit.terms)
-        fit, _ = eliminate(regression, PRUNING_RULE, pruned.terms)
+        pruned, _ = eliminate(regression.nearby, rule, steps[-1].fit.terms)
+        fit, _ = eliminate(regression, rule, pruned.terms)
     report.add("aic_screening", steps_table, train.sparkSession, screening)
     report.add("aic_steps", steps_table, train.sparkSession, steps)
     report.add("coefficients", fit.coefficients, train.sparkSession)

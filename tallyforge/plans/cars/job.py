@@ -63,8 +63,10 @@ def _prepare(raw: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def _candidate_terms(train: DataFrame) -> dict[str, Column]:
+    """Measures and indicators. An unknown level sets none of them, so every car gets a price."""
+    flags = {name: F.coalesce(flag, F.lit(0)) for name, flag in two_level_flags().items()}
     indicators = contrasts(train, ["make", *CATEGORIES], MIN_LEVEL_CARS)
-    return {name: F.col(name) for name in MEASURES} | two_level_flags() | indicators
+    return {name: F.col(name) for name in MEASURES} | flags | indicators
 
 
 def _select_model(report: Report, train: DataFrame, terms: dict[str, Column]) -> LinearFit:

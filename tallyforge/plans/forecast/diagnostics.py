@@ -1,21 +1,29 @@
 """What structure the training months hold, before and after modelling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.reshape import stack_tables
-from tallyforge.plans.forecast.models import SERIES, as_series, series_decomposition
+from tallyforge.plans.forecast.models import (
+    SERIES,
+    as_series,
+    series_auto_arima,
+    series_decomposition,
+)
 from tallyforge.plans.forecast.monthly import TRAINING_MONTHS, read_monthly
 from tallyforge.series.correlation import autocorrelations, ljung_box, with_standardised
 from tallyforge.series.stationarity import adf_test, kpss_test
 from tallyforge.sources.reports import publish_report
+from tallyforge.sources.workspace import materialize
 
 CORRELOGRAM_LAGS = 16
 WHITE_NOISE_LAGS = 10
 # Residuals that are all smaller than this come from an exact fit and have nothing to test.
 NEGLIGIBLE_RESIDUAL = 1e-6
 
-MODEL_SERIES = [*SERIES, "model"]
+MODEL_SERIES = (*SERIES, "model")
 
 
 def training_residuals(forecasts: DataFrame) -> DataFrame:
@@ -31,13 +39,23 @@ def residual_autocorrelations(residuals: DataFrame) -> DataFrame:
     return autocorrelations(residuals, MODEL_SERIES, "residual", CORRELOGRAM_LAGS)
 
 
-def residual_stationarity(residuals: DataFrame) -> DataFrame:
-    """Both tests on each model's residuals. Noise has a low 'adf' and a high 'kpss' p-value."""
+def residual_tests(residuals: DataFrame, keys: Sequence[str] = MODEL_SERIES) -> DataFrame:
+    """Three tests per series of residuals.
+
+    Noise, which a model should leave, has a low p-value for 'adf' and a high one for 'kpss' and
+    'ljung_box'.
+    """
+    by_lag = ljung_box(residuals, keys, "residual", WHITE_NOISE_LAGS, NEGLIGIBLE_RESIDUAL)
+    tests = {
+        "adf": adf_test(residuals, keys, "residual", TRAINING_MONTHS),
+        "kpss": kpss_test(residuals, keys, "residual", TRAINING_MONTHS),
+        "ljung_box": by_lag.where(F.col("lag_no") == WHITE_NOISE_LAGS).withColumnRenamed(
+            "q_statistic", "statistic"
+        ),
+    }
     return stack_tables(
-        test(residuals, MODEL_SERIES, "residual", TRAINING_MONTHS).select(
-            *MODEL_SERIES, F.lit(name).alias("test"), "statistic", "p_value"
-        )
-        for name, test in (("adf", adf_test), ("kpss", kpss_test))
+        result.select(*keys, F.lit(name).alias("test"), "statistic", "p_value")
+        for name, result in tests.items()
     )
 
 
@@ -69,6 +87,13 @@ def series_residual_diagnostics(
     return ljung_box(stored, SERIES, "residual", WHITE_NOISE_LAGS, NEGLIGIBLE_RESIDUAL)
 
 
+def series_arima_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ARIMA model of each series, and of its trend's residuals, leaves only noise."""
+    keys = [*SERIES, "component"]
+    fits = series_auto_arima(spark, data_dir).selectExpr(*keys, "t", "actual - fitted AS residual")
+    return residual_tests(materialize(fits.dropna()), keys)
+
+
 def _training(series: DataFrame) -> DataFrame:
     return series.where(F.col("t") <= TRAINING_MONTHS)
 

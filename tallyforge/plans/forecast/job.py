@@ -37,7 +37,7 @@ def segment_forecast(
         )
 
         residuals = diagnostics.training_residuals(forecasts)
-        report.add("residual_stationarity", diagnostics.residual_stationarity, residuals)
+        report.add("residual_tests", diagnostics.residual_tests, residuals)
         report.add("residual_autocorrelations", diagnostics.residual_autocorrelations, residuals)
         report.add("holdout_accuracy", holdout_accuracy, forecasts)
     return forecasts

@@ -1,4 +1,4 @@
-"""The seasonal-trend forecast at the grain of single products."""
+"""The seasonal trend through all months of orders, extended into the months to come."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +8,15 @@ from tallyforge.series.trend import TREND_TERMS, SeasonalTrend
 from tallyforge.sources.tables import read_table
 from tallyforge.sources.workspace import materialize
 
-PRODUCT = ["prod_id", "market"]
 
-
-def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next six months' units of each product in each market.
+def outlook(orders: DataFrame, keys: list[str], amount: str) -> DataFrame:
+    """Per series of monthly sums and month ahead: the `forecast` of the amount.
 
     All series share one calendar, in which a month without orders counts as zero. A series needs
-    orders in as many months as the trend has terms.
+    orders in as many months as the trend has terms. Copies of a line count once.
     """
-    lines = monthly_lines(read_table(spark, data_dir, "store_orders"), *PRODUCT, "quantity")
-    monthly = materialize(sum_by_month(lines.distinct(), PRODUCT, ["quantity"]))
+    lines = monthly_lines(orders, *keys, amount).distinct()
+    monthly = materialize(sum_by_month(lines, keys, [amount]))
     first, last = F.min("month_start"), F.max("month_start")
     calendar = monthly.agg(first.cast("string"), F.months_between(last, first).cast("int") + 1)
     first_month, months = calendar.first()
@@ -28,18 +26,29 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = monthly.withColumn("t", F.months_between("month_start", start).cast("int") + 1)
     fits = (
         trend.with_weights(numbered)
-        .groupBy(*PRODUCT)
+        .groupBy(*keys)
         .agg(
             F.count("*").cast("int").alias("active_months"),
-            F.array(*trend.coefficients("quantity")).alias("coefficients"),
+            F.array(*trend.coefficients(amount)).alias("coefficients"),
         )
         .where(F.col("active_months") >= TREND_TERMS)
     )
     t = trend.length + F.col("months_ahead")
     return fits.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON)))).select(
-        *PRODUCT,
+        *keys,
         "months_ahead",
         F.add_months(start, t - 1).alias("month_start"),
         "active_months",
         trend.value_at(F.col("coefficients"), t).alias("forecast"),
     )
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next six months' units of each product in each market."""
+    return outlook(read_table(spark, data_dir, "store_orders"), ["prod_id", "market"], "quantity")
+
+
+def segment_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next six months' sales of each segment in each market."""
+    orders = read_table(spark, data_dir, "store_orders")
+    return outlook(orders, ["segment", "market"], "sales_amount")

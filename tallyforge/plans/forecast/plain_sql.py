@@ -2,7 +2,8 @@
 
 _DATED_LINES = r"""
 SELECT DISTINCT *, date_trunc('month', try_strptime(order_date, '%d-%m-%Y'))::DATE AS month_start
-FROM store_orders WHERE regexp_full_match(order_date, '\d\d-\d\d-\d{4}') AND month_start IS NOT NULL
+FROM store_orders
+WHERE regexp_full_match(order_date, '\d\d-\d\d-\d\d\d\d') AND month_start IS NOT NULL
 """
 
 MONTHLY_SUMS = f"""
@@ -96,22 +97,24 @@ SELECT series[1] AS market_segment, series[2] AS measure, t, y AS actual, smooth
 FROM trends LEFT JOIN months USING (series, t) LEFT JOIN smoothed USING (series, t)
 """
 
-PRODUCT_DEMAND_FORECAST = f"""
+_OUTLOOK = f"""
 WITH sold AS (
-    SELECT [prod_id, market] AS series, min(month_start) OVER () AS first_month,
-           date_diff('month', first_month, month_start) + 1 AS t, sum(quantity) AS units
-    FROM ({_DATED_LINES}) WHERE COLUMNS(['prod_id', 'market', 'quantity']) IS NOT NULL
+    SELECT [{{0}}, market] AS series, min(month_start) OVER () AS first_month,
+           date_diff('month', first_month, month_start) + 1 AS t, sum({{1}}) AS amount
+    FROM ({_DATED_LINES}) WHERE COLUMNS(['{{0}}', 'market', '{{1}}']) IS NOT NULL
     GROUP BY series, month_start),
 active AS (
     SELECT series, first_month, count(*) AS active_months, (SELECT max(t) FROM sold) AS n
     FROM sold GROUP BY series, first_month HAVING count(*) >= 9),
 training AS (
-    SELECT series, t, coalesce(units, 0)::DOUBLE AS y
+    SELECT series, t, coalesce(amount, 0)::DOUBLE AS y
     FROM (SELECT series, unnest(range(1, n + 1)) AS t FROM active)
     LEFT JOIN sold USING (series, t)),
 {_TRENDS}
-SELECT series[1] AS prod_id, series[2] AS market, t - n AS months_ahead,
+SELECT series[1] AS {{0}}, series[2] AS market, t - n AS months_ahead,
        (first_month + to_months((t - 1)::INT))::DATE AS month_start, active_months,
        trend AS forecast
 FROM trends JOIN active USING (series) WHERE t > n
 """
+PRODUCT_DEMAND_FORECAST = _OUTLOOK.format("prod_id", "quantity")
+SEGMENT_SALES_OUTLOOK = _OUTLOOK.format("segment", "sales_amount")

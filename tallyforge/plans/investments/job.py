@@ -1,5 +1,7 @@
 """The whole investment job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyforge.plans.investments.master import (
     read_funding,
 )
 from tallyforge.plans.investments.sectors import leading_sectors, sector_mapping_long
+from tallyforge.sources.lookups import ENGLISH_SPEAKING
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.workspace import materialize
 
@@ -20,7 +23,10 @@ COMPANY_DETAILS = ("permalink", "company_name", "country_code", "category_list")
 
 
 def investment_sector_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    english_speaking: Sequence[str] = ENGLISH_SPEAKING,
 ) -> DataFrame:
     """Narrow the market down to one funding type, three countries and their leading sectors.
 
@@ -39,7 +45,7 @@ def investment_sector_report(
         # At most one type and three countries are chosen, so both choices can be broadcast.
         chosen_type = report.write("funding_types", choose_type(totals)).where("chosen")
         of_type = totals.join(F.broadcast(chosen_type), "funding_round_type", "semi")
-        countries = report.write("countries", choose_countries(of_type))
+        countries = report.write("countries", choose_countries(of_type, english_speaking))
         short_list = countries.dropna(subset="english_rank")
         shortlisted = of_type.join(F.broadcast(short_list), "country_code", "semi")
         return report.write("leading_sectors", leading_sectors(shortlisted, mapping))

@@ -1,5 +1,7 @@
 """Choosing the funding type and the countries to invest in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +56,9 @@ def choose_type(totals: DataFrame) -> DataFrame:
     )
 
 
-def choose_countries(totals: DataFrame) -> DataFrame:
+def choose_countries(
+    totals: DataFrame, english_speaking: Sequence[str] = ENGLISH_SPEAKING
+) -> DataFrame:
     """The best-funded countries; english_rank numbers the short list of English-speaking ones."""
     countries = (
         totals.dropna(subset="country_code")
@@ -62,7 +66,7 @@ def choose_countries(totals: DataFrame) -> DataFrame:
         .agg(F.sum("total_usd").alias("total_usd"))
     )
     best = top_rows(countries, [F.desc("total_usd"), "country_code"], LONG_LIST, "country_rank")
-    english = F.col("country_code").isin(*ENGLISH_SPEAKING)
+    english = F.col("country_code").isin(*english_speaking)
     place = F.sum(english.cast("int")).over(Window.orderBy("country_rank")).cast("int")
     return best.withColumn("english_rank", F.when(english & (place <= SHORT_LIST), place))
 

@@ -20,6 +20,7 @@ from tallyforge.operators.quantiles import (
 from tallyforge.operators.reshape import counts_of, unpivot_measures
 from tallyforge.plans.loans.cleaning import DEFAULTED, REPAID, read_loans
 from tallyforge.sources.lookups import us_states
+from tallyforge.sources.tables import small_table
 
 MEASURES = (
     "loan_amnt",
@@ -43,7 +44,8 @@ SKETCH_ACCURACY = 10_000
 def loan_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, extremes, exact quartiles and mean of every numeric measure."""
     values = unpivot_measures(read_loans(spark, data_dir), MEASURES, name="column_name")
-    return summarise(ranked_values(values, ["column_name"]), ["column_name"])
+    measures = small_table(spark, zip(MEASURES), "column_name string")
+    return summarise(ranked_values(values, ["column_name"], groups=measures), ["column_name"])
 
 
 def loan_break_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

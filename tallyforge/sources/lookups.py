@@ -1,6 +1,9 @@
-"""Fixed geographic code tables."""
+"""Geographic code tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyforge.sources.tables import small_table
 
@@ -66,3 +69,16 @@ def us_states(spark: SparkSession) -> DataFrame:
     """The states as a table of exactly 50 rows."""
     schema = "state_code string, state_name string, longitude double, latitude double"
     return small_table(spark, US_STATES, schema)
+
+
+def listed_countries(spark: SparkSession, text_path: str, codes: Mapping[str, str]) -> list[str]:
+    """The codes of the countries in a printed list, given the `codes` of all country names.
+
+    Names are separated by line breaks, commas or several spaces. Case does not matter, and text
+    that names no country, such as a heading, is passed over.
+    """
+    entries = F.explode(F.split(F.lower("value"), ",| {2,}")).alias("entry")
+    listed = spark.read.text(text_path).select(entries)
+    known = small_table(spark, codes.items(), "name string, code string")
+    found = listed.join(F.broadcast(known), F.trim("entry") == F.lower("name"))
+    return sorted(row.code for row in found.select("code").distinct().collect())

@@ -1,4 +1,4 @@
-"""Input tables: one Parquet file or folder per table, named after it, in one data folder."""
+"""Input tables: one file or folder per table, named after it, in one data folder."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -11,17 +11,36 @@ from pyspark.sql.types import StructType
 
 from tallyforge.functions.sql import quoted
 from tallyforge.functions.text import null_if_missing
+from tallyforge.sources.badge_sheets import ARRIVALS, DEPARTURES, read_badge_sheets
+from tallyforge.sources.delimited import read_delimited
 from tallyforge.sources.schemas import ATTENDANCE_KEY, SCHEMAS, attendance_schema
+from tallyforge.sources.workspace import exists
+
+SEPARATORS = {".csv": ",", ".tsv": "\t"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table under its declared schema, from name.parquet or else name.csv or name.tsv.
+
+    Text is parsed anew by every pass over it, so large tables are better kept as Parquet.
+    """
+    stem = f"{data_dir}/{name}"
+    if not exists(spark, f"{stem}.parquet"):
+        for suffix, separator in SEPARATORS.items():
+            if exists(spark, stem + suffix):
+                return read_delimited(spark, stem + suffix, SCHEMAS[name], separator)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
 
 
 def read_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stacked badge sheets. The files name the days; the types are declared."""
+    """The stacked badge sheets, from attendance.parquet or else attendance_in.csv and _out.csv.
+
+    The files name the days; the types are declared.
+    """
     path = f"{data_dir}/attendance.parquet"
+    if not exists(spark, path):
+        files = {sheet: f"{data_dir}/attendance_{sheet}.csv" for sheet in (ARRIVALS, DEPARTURES)}
+        return read_badge_sheets(spark, files)
     days = [name for name in spark.read.parquet(path).columns if name not in ATTENDANCE_KEY]
     return spark.read.schema(attendance_schema(days)).parquet(path)
 

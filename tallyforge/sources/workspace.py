@@ -31,6 +31,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 @functools.cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     """A newly made folder that belongs to this run alone and goes away when the run ends."""

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyforge.plans.investments.markets import funding_totals
 from tallyforge.plans.investments.master import KEY, clean_funding, read_companies
 from tallyforge.sources.tables import stream_table
-from tallyforge.sources.workspace import materialize, scratch_path
-from tallyforge.streaming.totals import RunningTotals
+from tallyforge.sources.workspace import materialize
+from tallyforge.streaming.totals import RunningTotals, stream_folder
 
 KEYS = ("country_code", "funding_round_type")
 
@@ -30,16 +30,16 @@ def country_totals(funding: DataFrame, companies: DataFrame, folder: str) -> Run
 
 
 def country_funding_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Catch up with the funding table and return the count, total and mean per country and type.
 
-    Called again with the same `folder`, it reads only the files that are new.
+    Called again with the same `output_dir`, it reads only the files that are new.
     """
     totals = country_totals(
         stream_table(spark, data_dir, "funding_rounds"),
         read_companies(spark, data_dir),
-        folder or scratch_path(spark, "country_funding"),
+        stream_folder(spark, "country_funding_stream", output_dir),
     )
     totals.start().awaitTermination()
     mean = F.try_divide("total_usd", "rounds_with_amount")

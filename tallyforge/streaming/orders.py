@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.forecast.monthly import monthly_sums, segment_lines
 from tallyforge.sources.tables import stream_table
-from tallyforge.sources.workspace import scratch_path
-from tallyforge.streaming.totals import RunningTotals
+from tallyforge.streaming.totals import RunningTotals, stream_folder
 
 KEYS = ("market_segment", "month_start")
 
@@ -16,13 +15,13 @@ def monthly_totals(orders: DataFrame, folder: str) -> RunningTotals:
 
 
 def segment_monthly_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Catch up with the order table and return the monthly sums.
 
-    Called again with the same `folder`, it reads only the files that are new.
+    Called again with the same `output_dir`, it reads only the files that are new.
     """
     orders = stream_table(spark, data_dir, "store_orders")
-    totals = monthly_totals(orders, folder or scratch_path(spark, "segment_monthly"))
+    totals = monthly_totals(orders, stream_folder(spark, "segment_monthly_stream", output_dir))
     totals.start().awaitTermination()
     return totals.read()

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyforge.functions.dates import parse_day_first_time, start_of_hour
 from tallyforge.plans.taxi.requests import outcomes
 from tallyforge.sources.tables import stream_table
-from tallyforge.sources.workspace import scratch_path
-from tallyforge.streaming.totals import RunningTotals, start_stream
+from tallyforge.streaming.totals import RunningTotals, start_stream, stream_folder
 
 KEYS = ("hour_start", "pickup_point")
 
@@ -29,12 +28,12 @@ def keep_unreadable(requests: DataFrame, folder: str, every: str | None = None)
     return start_stream(writer, f"{folder}/unreadable_checkpoint", every)
 
 
-def taxi_gap_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def taxi_gap_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catch up with the request table and return the hourly counts.
 
-    Called again with the same `folder`, it reads only the files that are new.
+    Called again with the same `output_dir`, it reads only the files that are new.
     """
-    folder = folder or scratch_path(spark, "taxi_gap")
+    folder = stream_folder(spark, "taxi_gap_stream", output_dir)
     requests = stream_table(spark, data_dir, "taxi_requests")
     totals = hourly_gap(requests, folder)
     for query in (totals.start(), keep_unreadable(requests, folder)):

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyforge.sources.tables import small_table
 from tallyforge.sources.versions import VersionedFolder
+from tallyforge.sources.workspace import scratch_path
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,6 +75,11 @@ class RunningTotals:
             rows.groupBy(*self._keys).agg(*amounts).write.parquet(f"{path}/totals")
 
 
+def stream_folder(spark: SparkSession, name: str, output_dir: str | None) -> str:
+    """Where a stream keeps table and progress. Without `output_dir` it starts afresh in scratch."""
+    return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
+
+
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs at an interval or, without one, stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
