@@ -1,4 +1,10 @@
-"""Pieces of SQL text, for expressions too wide to assemble one Column call at a time."""
+"""Helpers for expressions that are too wide to assemble one Column call at a time."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
@@ -9,3 +15,8 @@ def quoted(name: str) -> str:
 def double(value: float) -> str:
     """A finite number as a double literal that reads back to the same bits."""
     return f"({float(value)!r}D)"
+
+
+def constant_array(values: Iterable[str | float], kind: str) -> Column:
+    """An array literal of the given element type, passed to the JVM in a single call."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -20,7 +20,9 @@ def linear_features(unit: float = 1.0) -> FeatureMap:
     return lambda rows: rows / unit
 
 
-def draw_landmarks(df: DataFrame, inputs: str, identifier: str, count: int, seed: int) -> np.ndarray:
+def draw_landmarks(
+    df: DataFrame, inputs: str, identifier: str, count: int, seed: int
+) -> np.ndarray:
     """The inputs of `count` rows drawn at random, as a matrix."""
     drawn = df.orderBy(lot(identifier, seed), identifier).limit(count).select(inputs).toArrow()
     return as_numpy(drawn.column(0).combine_chunks()) if drawn.num_rows else np.empty((0, 0))

@@ -110,11 +110,11 @@ def density_curves(df: DataFrame, by: Sequence[str], column: str, points: int) -
     first = F.greatest(F.floor((value - KERNEL_REACH * bandwidth - low) / step), F.lit(0))
     last = F.least(F.ceil((value + KERNEL_REACH * bandwidth - low) / step), F.lit(points - 1))
     values = ranked.select(*by, value, copies).repartition(task_count(df.sparkSession), value)
+    kernel = copies * F.exp(-0.5 * ((position - value) / bandwidth) ** 2)
     masses = (
         join_groups(values, grids, by)
         .withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-        .groupBy(*by, "point_no")
-        .agg(F.sum(copies * F.exp(-0.5 * ((position - value) / bandwidth) ** 2)).alias("mass"))
+        .select(*by, "point_no", kernel.alias("mass"))
     )
 
     every_point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyforge.functions.sql import constant_array
 from tallyforge.functions.statistics import varies
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import top_rows_per_group, with_rank
@@ -17,6 +18,8 @@ from tallyforge.sources.workspace import materialize
 # Levels become part of a schema, so a column with more of them is refused as not categorical.
 MAX_LEVELS = 10_000
 
+_FEW_VALUES = 200
+
 Levels = Mapping[str, Sequence]
 
 
@@ -116,13 +119,23 @@ def flag_columns(indicators: Sequence[Indicator]) -> list[Column]:
 
 
 def with_first_seen_codes(df: DataFrame, columns: Sequence[str], line: str) -> DataFrame:
-    """Add x_code for each text column x: its values numbered from 1 by their first `line`."""
+    """Add x_code for each text column x: its values numbered from 1 by their first `line`.
+
+    A few values are looked up in place. Any number beyond that is ranked and joined instead.
+    """
     first_seen = (
-        df.unpivot(line, list(columns), "column", "value")
-        .where(F.col("value").isNotNull())
+        unpivot_text(df, columns, [line], "column")
         .groupBy("column", "value")
         .agg(F.min(line).alias("first_line"))
+        .dropna()
     )
+    if len(few := first_seen.orderBy("first_line").head(_FEW_VALUES + 1)) <= _FEW_VALUES:
+        for column in columns:
+            values = constant_array((row.value for row in few if row.column == column), "string")
+            code = F.array_position(values, F.col(column)).cast("int")
+            df = df.withColumn(f"{column}_code", code)
+        return df
+
     codes = materialize(with_rank(first_seen, ["first_line"], "code", by=["column"]))
     for column in columns:
         lookup = codes.where(F.col("column") == column).select(

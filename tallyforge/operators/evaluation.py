@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.bins import edges_passed
+from tallyforge.functions.sql import constant_array
 from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.operators.ordering import with_running_sums, with_tile
 
@@ -32,8 +33,9 @@ def confusion_at(
     nobody = spark.range(1, numPartitions=1).select(F.lit(0).alias("reached"))
     counts = _class_counts(scored, score, reached).unionByName(nobody, allowMissingColumns=True)
     flagged = F.col("reached") > F.col("cutoff_no")
+    every_cutoff = F.posexplode(constant_array(cutoffs, "double")).alias("cutoff_no", "cutoff")
     outcomes = (
-        counts.select("*", F.posexplode(F.lit(list(cutoffs))).alias("cutoff_no", "cutoff"))
+        counts.select("*", every_cutoff)
         .groupBy("cutoff_no", "cutoff")
         .agg(
             sum_or_zero(F.when(flagged, F.col("positives"))).alias("true_positives"),

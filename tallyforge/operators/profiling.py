@@ -6,7 +6,7 @@ from itertools import compress
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.sql import quoted
+from tallyforge.functions.sql import constant_array, quoted
 from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.operators.ordering import top_rows_per_group
 from tallyforge.operators.reshape import stack_tables, unpivot_text
@@ -21,7 +21,8 @@ def null_counts(df: DataFrame, by: Sequence[str] = (), total_name: str = "*") ->
     counted = df.groupBy(*by).agg(
         F.count("*").alias("_rows"), F.expr(f"array({per_column})").alias("_nulls")
     )
-    column = F.posexplode(F.lit([*df.columns, total_name])).alias("_index", "column_name")
+    names = constant_array([*df.columns, total_name], "string")
+    column = F.posexplode(names).alias("_index", "column_name")
     is_total = F.col("_index") == len(df.columns)
     cells = F.col("_rows") * F.when(is_total, len(df.columns)).otherwise(1)
     all_nulls = F.aggregate("_nulls", F.lit(0).cast("long"), lambda total, nulls: total + nulls)
@@ -37,7 +38,7 @@ def null_counts(df: DataFrame, by: Sequence[str] = (), total_name: str = "*") ->
 
 def structure(df: DataFrame) -> DataFrame:
     """Per column: its position from 1, its type, the table's rows, and its null cells."""
-    names, kinds = (F.lit(list(side)) for side in zip(*df.dtypes))
+    names, kinds = (constant_array(side, "string") for side in zip(*df.dtypes))
     position = F.array_position(names, F.col("column_name")).cast("int")
     return (
         null_counts(df)

@@ -83,14 +83,16 @@ def one_slip_links(words: DataFrame) -> DataFrame:
     holds at most one spelling per position and character of the alphabet.
     """
     spelling, gap = F.col("spelling"), F.col("gap")
-    gaps = words.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(spelling))))
+    every_gap = F.explode(F.sequence(F.lit(0), F.length(spelling)))
+    gaps = spread(words, "spelling").withColumn("gap", every_gap)
     filed = gaps.select(
         _node("spelling", "frequency").alias("node"),
         gap,
         F.when(gap == 0, spelling).otherwise(_without(spelling, gap)).alias("file"),
     )
-    whole_word = F.min(F.when(gap == 0, F.col("node"))).over(Window.partitionBy("file"))
-    same_gap = F.min("node").over(Window.partitionBy("file", "gap"))
+    file = Window.partitionBy("file").orderBy(gap)
+    whole_word = F.when(F.first(gap).over(file) == 0, F.first("node").over(file))
+    same_gap = F.min("node").over(file.rangeBetween(Window.currentRow, Window.currentRow))
     return filed.select("node", F.coalesce(whole_word, same_gap).alias("hub"))
 
 

@@ -160,7 +160,8 @@ SELECT cutoffs.*,
 FROM cutoffs LEFT JOIN ({_SCORED}) ON true GROUP BY ALL
 """
 ATTRITION_CONFUSION_METRICS = f"""
-WITH cutoffs AS (SELECT *, cutoff_percent / 100 AS cutoff FROM unnest([17, 50]) AS t (cutoff_percent))
+WITH cutoffs AS (
+    SELECT *, cutoff_percent / 100 AS cutoff FROM unnest([17, 50]) AS t (cutoff_percent))
 SELECT * EXCLUDE cutoff FROM ({_OUTCOMES})
 """
 ATTRITION_CUTOFF_SWEEP = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.sql import constant_array
 from tallyforge.operators.encoding import dummies, find_levels, flag_array, flag_columns, z_scores
 from tallyforge.operators.profiling import varying_columns
 from tallyforge.operators.sampling import train_or_test
@@ -107,7 +108,7 @@ def employee_dummies(
     indicators = dummies(find_levels(employees, [*CATEGORIES, "over18"]))
     with publish_report(spark, "employee_dummies", output_dir) as report:
         report.add("indicators", lambda: employees.select("employee_id", *flag_columns(indicators)))
-        names = F.lit([indicator.name for indicator in indicators]).cast("array<string>")
+        names = constant_array((indicator.name for indicator in indicators), "string")
         flags = F.posexplode(flag_array(indicators)).alias("position", "flag")
         return employees.select("employee_id", flags).select(
             "employee_id", F.get(names, "position").alias("feature"), "flag"

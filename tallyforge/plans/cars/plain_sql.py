@@ -3,7 +3,8 @@
 CARS_CLEAN = """
 SELECT DISTINCT car_id,
        CASE WHEN word = 'torvela' THEN 'torvella' WHEN word = 'qindaro' THEN 'quindaro'
-            WHEN word = 'mesbrook' THEN 'mezbrook' WHEN word IN ('wr', 'wokenritt') THEN 'wolkenritt'
+            WHEN word = 'mesbrook' THEN 'mezbrook'
+            WHEN word IN ('wr', 'wokenritt') THEN 'wolkenritt'
             ELSE nullif(word, '') END AS make,
        (symboling <= 0)::INT AS is_safe,
        CASE fueltype WHEN 'diesel' THEN 1 WHEN 'gas' THEN 0 END AS is_diesel,
@@ -11,7 +12,8 @@ SELECT DISTINCT car_id,
        CASE doornumber WHEN 'four' THEN 1 WHEN 'two' THEN 0 END AS is_four_door,
        CASE enginelocation WHEN 'front' THEN 1 WHEN 'rear' THEN 0 END AS is_front_engine,
        price
-FROM (SELECT *, split_part(ltrim(replace(lower(car_name), '-', ' '), ' '), ' ', 1) AS word FROM cars)
+FROM (SELECT *, split_part(ltrim(replace(lower(car_name), '-', ' '), ' '), ' ', 1) AS word
+      FROM cars)
 """
 
 _LEVELS = "list_sort(list_distinct(list({0}))) AS {0}_levels"

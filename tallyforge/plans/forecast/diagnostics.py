@@ -39,24 +39,22 @@ def residual_autocorrelations(residuals: DataFrame) -> DataFrame:
     return autocorrelations(residuals, MODEL_SERIES, "residual", CORRELOGRAM_LAGS)
 
 
-def residual_tests(residuals: DataFrame, keys: Sequence[str] = MODEL_SERIES) -> DataFrame:
-    """Three tests per series of residuals.
+def _unit_root(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return adf_test(residuals, keys, "residual", TRAINING_MONTHS)
 
-    Noise, which a model should leave, has a low p-value for 'adf' and a high one for 'kpss' and
-    'ljung_box'.
-    """
+
+def _level(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return kpss_test(residuals, keys, "residual", TRAINING_MONTHS)
+
+
+def _white_noise(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_lag = ljung_box(residuals, keys, "residual", WHITE_NOISE_LAGS, NEGLIGIBLE_RESIDUAL)
-    tests = {
-        "adf": adf_test(residuals, keys, "residual", TRAINING_MONTHS),
-        "kpss": kpss_test(residuals, keys, "residual", TRAINING_MONTHS),
-        "ljung_box": by_lag.where(F.col("lag_no") == WHITE_NOISE_LAGS).withColumnRenamed(
-            "q_statistic", "statistic"
-        ),
-    }
-    return stack_tables(
-        result.select(*keys, F.lit(name).alias("test"), "statistic", "p_value")
-        for name, result in tests.items()
-    )
+    all_lags = by_lag.where(F.col("lag_no") == WHITE_NOISE_LAGS)
+    return all_lags.selectExpr(*keys, "q_statistic AS statistic", "p_value")
+
+
+# Noise, which a model should leave, has a low p-value in the first and high ones in the others.
+RESIDUAL_TESTS = {"adf": _unit_root, "kpss": _level, "ljung_box": _white_noise}
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +89,11 @@ def series_arima_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ARIMA model of each series, and of its trend's residuals, leaves only noise."""
     keys = [*SERIES, "component"]
     fits = series_auto_arima(spark, data_dir).selectExpr(*keys, "t", "actual - fitted AS residual")
-    return residual_tests(materialize(fits.dropna()), keys)
+    residuals = materialize(fits.dropna())
+    return stack_tables(
+        test(residuals, keys).select(*keys, F.lit(name).alias("test"), "statistic", "p_value")
+        for name, test in RESIDUAL_TESTS.items()
+    )
 
 
 def _training(series: DataFrame) -> DataFrame:

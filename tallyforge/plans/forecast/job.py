@@ -37,7 +37,8 @@ def segment_forecast(
         )
 
         residuals = diagnostics.training_residuals(forecasts)
-        report.add("residual_tests", diagnostics.residual_tests, residuals)
+        for name, test in diagnostics.RESIDUAL_TESTS.items():
+            report.add(f"residual_{name}", test, residuals, diagnostics.MODEL_SERIES)
         report.add("residual_autocorrelations", diagnostics.residual_autocorrelations, residuals)
         report.add("holdout_accuracy", holdout_accuracy, forecasts)
     return forecasts

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyforge.plans.forecast.monthly import HORIZON, TRAINING_MONTHS, read_monthly
 from tallyforge.series.accuracy import error_measures
 from tallyforge.series.arima import auto_arima
-from tallyforge.series.autoregression import ar_forecast
-from tallyforge.series.periods import at_least
+from tallyforge.series.autoregression import with_autoregression
+from tallyforge.series.periods import at_least, exactly
 from tallyforge.series.trend import SeasonalTrend, decompose
 from tallyforge.sources.workspace import materialize
 
@@ -28,14 +28,10 @@ def seasonal_trends(series: DataFrame) -> DataFrame:
     return decompose(series, SERIES, "actual", SeasonalTrend(TRAINING_MONTHS), HORIZON)
 
 
-def autoregressions(series: DataFrame) -> DataFrame:
-    """Each series' automatic autoregression over the training and hold-out months."""
-    return ar_forecast(series, SERIES, "actual", TRAINING_MONTHS, HORIZON)
-
-
 def both_forecasts(series: DataFrame) -> DataFrame:
     """Per series and month: the actual value, the `decomposition` and the `automatic` model."""
-    both = seasonal_trends(series).join(autoregressions(series), [*SERIES, "t"])
+    trends = seasonal_trends(series).drop("smoothed", "residual")
+    both = with_autoregression(trends, SERIES, "actual", TRAINING_MONTHS)
     return both.selectExpr(
         *SERIES, "t", "actual", "trend AS decomposition", "predicted AS automatic"
     )
@@ -65,14 +61,18 @@ def series_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six months of every series as its autoregression forecasts them, beside what happened."""
-    series = as_series(materialize(read_monthly(spark, data_dir)))
-    forecasts = autoregressions(series).where(F.col("t") > TRAINING_MONTHS)
-    return forecasts.withColumnRenamed("predicted", "forecast").join(series, [*SERIES, "t"], "left")
+    series = as_series(read_monthly(spark, data_dir))
+    months = exactly(series, SERIES, "actual", TRAINING_MONTHS + HORIZON)
+    return (
+        with_autoregression(months, SERIES, "actual", TRAINING_MONTHS)
+        .where(F.col("t") > TRAINING_MONTHS)
+        .selectExpr(*SERIES, "t", "differences", "ar_order", "predicted AS forecast", "actual")
+    )
 
 
 def series_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out errors of every series' seasonal trend, and whether autoregression beats it."""
-    return holdout_accuracy(both_forecasts(as_series(materialize(read_monthly(spark, data_dir)))))
+    return holdout_accuracy(both_forecasts(as_series(read_monthly(spark, data_dir))))
 
 
 def series_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:

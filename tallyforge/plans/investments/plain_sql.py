@@ -39,8 +39,9 @@ _SIDE = """
 SELECT '{0}' AS side, count(*) AS total_rows, count(*) - count(company) AS null_key_rows,
        count(DISTINCT company) AS distinct_keys, count(DISTINCT stray) AS unmatched_keys,
        count(stray) AS unmatched_rows
-FROM (SELECT company, CASE WHEN NOT EXISTS (FROM {1}_keys AS other WHERE other.company = own.company)
-                           THEN company END AS stray
+FROM (SELECT company,
+             CASE WHEN NOT EXISTS (FROM {1}_keys AS other WHERE other.company = own.company)
+                  THEN company END AS stray
       FROM {0}_keys AS own)
 """
 COMPANY_KEY_RECONCILIATION = f"""

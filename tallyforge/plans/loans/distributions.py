@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.bins import round_down
+from tallyforge.functions.sql import constant_array
 from tallyforge.functions.text import percent_points
 from tallyforge.operators.charts import break_histograms, density_curves, fitted_histogram
 from tallyforge.operators.quantiles import (
@@ -89,7 +90,7 @@ def loan_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its exact income decile and that decile's range in dollars."""
     loans = read_loans(spark, data_dir).select("line_no", "annual_inc")
     edges = quantile_edges(loans, "annual_inc", INCOME_BANDS)
-    labels = F.lit(_dollar_ranges(edges)).cast("array<string>")
+    labels = constant_array(_dollar_ranges(edges), "string")
     banded = loans.withColumn("band", band_of("annual_inc", edges))
     return banded.withColumn("band_label", F.try_element_at(labels, "band"))
 

@@ -129,8 +129,8 @@ WITH ratios AS (
 points AS (
     SELECT band, point_no, low + (high - low) * point_no / 511 AS dti, bandwidth
     FROM (SELECT band, min(x) AS low, max(x) AS high,
-                 0.9 * least(stddev_samp(x), (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) / 1.34)
-                     * pow(count(*), -0.2) AS bandwidth
+                 least(stddev_samp(x), (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) / 1.34)
+                     * 0.9 * pow(count(*), -0.2) AS bandwidth
           FROM ratios GROUP BY band HAVING bandwidth > 0),
          range(512) AS numbers (point_no))
 SELECT * REPLACE (if(density < 1e-12, 0, density) AS density)

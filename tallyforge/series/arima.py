@@ -89,7 +89,7 @@ def auto_arima(
 
 
 def _made_stationary(series: DataFrame, keys: Sequence[str], value: str, length: int) -> DataFrame:
-    """One row per series: its `values`, the fewest `differences` that pass KPSS, and those as `x`."""
+    """Per series: its `values`, the fewest `differences` that pass KPSS, and those as `x`."""
     now, before, earlier = (F.lag(value, lag).over(in_time(keys)) for lag in range(3))
     forms = series.select(
         *keys, "t", F.array(now, now - before, now - 2 * before + earlier).alias("forms")

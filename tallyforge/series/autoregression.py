@@ -5,72 +5,81 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.series.correlation import autocovariances, dot, with_deviations, yule_walker
+from tallyforge.series.correlation import (
+    autocovariances,
+    dot,
+    series_varies,
+    with_deviations,
+    yule_walker,
+)
 from tallyforge.series.periods import in_time, whole_series
 
 
-def ar_forecast(
-    series: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    length: int,
-    horizon: int,
-    max_order: int = 5,
+def with_autoregression(
+    series: DataFrame, keys: Sequence[str], value: str, length: int, max_order: int = 5
 ) -> DataFrame:
-    """Fit periods 1 to `length`, which every series must have, and continue by `horizon`.
+    """Fit periods 1 to `length`, which every series must have, and predict all its periods.
 
     The changes are modelled instead of the values (`differences` is 1) if they vary less. The
-    Yule-Walker fit with the lowest AIC gives `ar_order`. Per period, `predicted` is the one-step
-    prediction, null while too few periods precede it, and after `length` the forecast.
+    Yule-Walker fit with the lowest AIC gives `ar_order`. `predicted` is the one-step prediction,
+    null while too few periods precede it, and after `length` the forecast.
     """
-    t, y = F.col("t"), F.col(value)
-    training = with_deviations(series.where(t <= length), keys, value).withColumn(
-        "change", y - F.lag(y).over(in_time(keys))
-    )
-    calmer = F.var_pop("change").over(whole_series(keys)) < F.var_pop("deviation").over(
-        whole_series(keys)
-    )
-    differences = F.col("differences")
-    modelled = training.withColumn("differences", calmer.cast("int")).withColumn(
-        "x", F.when(differences == 1, F.col("change")).otherwise(y)
-    )
+    t, differences, order = F.col("t"), F.col("differences"), F.size("weights")
+    row = F.struct(t, "deviation", *series.drop("t", *keys).columns)
     summary = autocovariances(
-        with_deviations(modelled, keys, "x"),
+        with_deviations(_with_modelled_value(series, keys, value, length), keys, "x"),
         keys,
         max_order,
         F.max(differences).alias("differences"),
         F.avg("x").alias("mean"),
-        F.sort_array(F.collect_list(F.struct(t, y.alias("y"), "deviation"))).alias("history"),
+        F.sort_array(F.collect_list(row)).alias("history"),
     )
-
-    def scored(model: Column, order: Column) -> Column:
-        aic = F.col("length") * F.log(model["variance"]) + 2 * order
-        worst = F.lit(float("inf"))
-        return F.struct(F.coalesce(aic, worst), order, model["weights"].alias("weights"))
-
-    models = yule_walker(F.col("autocovariance"), max_order)
-    chosen = summary.withColumn("weights", F.array_min(F.transform(models, scored))["weights"])
-
-    order = F.size("weights")
+    chosen = summary.withColumn("weights", _weights_by_aic(max_order))
 
     def expected(deviations: Column, period: Column) -> Column:
         return dot(F.reverse("weights"), F.slice(deviations, period - order, order))
 
     continued = F.aggregate(
-        F.sequence(F.lit(length + 1), F.lit(length + horizon)),
-        F.col("history.deviation"),
+        F.slice("history.t", length + 1, F.size("history")),
+        F.slice("history.deviation", 1, length),
         lambda known, period: F.array_append(known, expected(known, period)),
     )
-    periods = chosen.withColumn("deviations", continued).withColumn(
-        "t", F.explode(F.sequence(F.lit(1), F.lit(length + horizon)))
+    periods = chosen.withColumn("deviations", continued).select("*", F.inline("history"))
+    steps = periods.withColumns(
+        {
+            "x": F.when(t > order + differences, F.col("mean") + expected(F.col("deviations"), t)),
+            "last_known": F.get(F.col("history")[value], F.least(t - 1, F.lit(length)) - 1),
+        }
+    )
+
+    x = F.col("x")
+    since_known = F.when(t <= length, x).otherwise(F.sum(F.when(t > length, x)).over(in_time(keys)))
+    predicted = F.when(differences == 1, F.col("last_known") + since_known).otherwise(x)
+    return steps.select(
+        *series.columns, differences, order.alias("ar_order"), predicted.alias("predicted")
     )
 
-    x = F.when(t > order + differences, F.col("mean") + expected(F.col("deviations"), t))
-    last_known = F.get("history.y", F.least(t - 1, F.lit(length)) - 1)
-    since_known = F.when(t <= length, F.col("x")).otherwise(
-        F.sum(F.when(t > length, F.col("x"))).over(in_time(keys))
+
+def _with_modelled_value(
+    series: DataFrame, keys: Sequence[str], value: str, length: int
+) -> DataFrame:
+    """Add `differences`, and as `x` the training values or their changes."""
+    y, everything = F.when(F.col("t") <= length, F.col(value)), whole_series(keys)
+    calmer = F.var_pop("change").over(everything) < F.var_pop(y).over(everything)
+    return (
+        series.withColumn("change", y - F.lag(value).over(in_time(keys)))
+        .withColumn("differences", (calmer & series_varies(y, keys)).cast("int"))
+        .withColumn("x", F.when(F.col("differences") == 1, F.col("change")).otherwise(y))
     )
-    predicted = F.when(differences == 1, F.col("last_known") + since_known).otherwise(F.col("x"))
-    return periods.select(
-        *keys, t, differences, order.alias("ar_order"), x.alias("x"), last_known.alias("last_known")
-    ).select(*keys, t, differences, "ar_order", predicted.alias("predicted"))
+
+
+def _weights_by_aic(max_order: int) -> Column:
+    """The weights of the best order; equal or undefined AICs favour the lower one."""
+
+    def scored(model: Column, order: Column) -> Column:
+        aic = F.col("length") * F.log(model["variance"]) + 2 * order
+        worst = F.lit(float("inf"))
+        return F.struct(F.coalesce(aic, worst), order, model["weights"].alias("weights"))
+
+    models = yule_walker(F.col("autocovariance"), max_order)
+    return F.array_min(F.transform(models, scored))["weights"]

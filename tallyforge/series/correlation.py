@@ -12,15 +12,20 @@ from tallyforge.series.periods import in_time, whole_series
 _NOISE = 1e-12
 
 
+def series_varies(value: Column, keys: Sequence[str], negligible: float = 0.0) -> Column:
+    """Whether any value of the row's series is more than negligibly far from their mean."""
+    low, mean, high = (of(value).over(whole_series(keys)) for of in (F.min, F.avg, F.max))
+    floor = F.greatest(_NOISE * F.abs(mean), F.lit(negligible))
+    return F.greatest(high - mean, mean - low) >= floor
+
+
 def with_deviations(
     series: DataFrame, keys: Sequence[str], value: str, negligible: float = 0.0
 ) -> DataFrame:
     """Add `deviation` from the series' mean; it is 0 throughout if all are `negligible`."""
-    everything = whole_series(keys)
-    centred = series.withColumn("deviation", F.col(value) - F.avg(value).over(everything))
-    floor = F.greatest(_NOISE * F.max(F.abs(value)).over(everything), F.lit(negligible))
-    varies = F.max(F.abs("deviation")).over(everything) >= floor
-    return centred.withColumn("deviation", F.col("deviation") * varies.cast("int"))
+    deviation = F.col(value) - F.avg(value).over(whole_series(keys))
+    varies = series_varies(F.col(value), keys, negligible)
+    return series.withColumn("deviation", deviation * varies.cast("int"))
 
 
 def autocovariances(
@@ -73,15 +78,12 @@ def autocorrelations(series: DataFrame, keys: Sequence[str], value: str, max_lag
     """Per series and lag_no from 1: `acf` and `pacf`; both are null for a constant series."""
     summary = autocovariances(with_deviations(series, keys, value), keys, max_lag)
     models = yule_walker(F.col("autocovariance"), max_lag)
+    acf = F.try_divide(F.get("autocovariance", "lag_no"), F.get("autocovariance", 0))
+    pacf = F.element_at("autoregression.weights", -1)
     return (
         summary.select("*", F.posexplode(models).alias("lag_no", "autoregression"))
         .where("lag_no > 0")
-        .select(
-            *keys,
-            "lag_no",
-            F.try_divide(F.get("autocovariance", "lag_no"), F.get("autocovariance", 0)).alias("acf"),
-            F.element_at("autoregression.weights", -1).alias("pacf"),
-        )
+        .select(*keys, "lag_no", acf.alias("acf"), pacf.alias("pacf"))
     )
 
 

@@ -66,8 +66,8 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, length: int) ->
     degrees = F.col("periods") - len(variables)
     statistic = F.when(residual > _REDUNDANT_BELOW, shared * F.sqrt(degrees / (level * residual)))
 
-    sizes = list(DICKEY_FULLER_CRITICAL)
-    critical = [float(np.interp(length - 1, sizes, v)) for v in zip(*DICKEY_FULLER_CRITICAL.values())]
+    sizes, by_size = list(DICKEY_FULLER_CRITICAL), zip(*DICKEY_FULLER_CRITICAL.values())
+    critical = [float(np.interp(length - 1, sizes, values)) for values in by_size]
     p_value = interpolate(F.col("statistic"), list(zip(critical, DICKEY_FULLER_PROBABILITIES)))
     tested = moments.withColumn("rest", rest).select(*keys, statistic.alias("statistic"))
     return tested.withColumn("p_value", p_value)

@@ -5,12 +5,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.sql import quoted
-from tallyforge.functions.text import null_if_missing
+from tallyforge.functions.text import MISSING_MARKERS
 from tallyforge.sources.badge_sheets import ARRIVALS, DEPARTURES, read_badge_sheets
 from tallyforge.sources.delimited import read_delimited
 from tallyforge.sources.schemas import ATTENDANCE_KEY, SCHEMAS, attendance_schema
@@ -65,8 +64,11 @@ def stream_table(
 
 def with_missing_as_null(df: DataFrame) -> DataFrame:
     """Read the missing markers in every text column as null."""
-    text_columns = (name for name, kind in df.dtypes if kind == "string")
-    return df.withColumns({name: null_if_missing(F.col(quoted(name))) for name in text_columns})
+    cleaned = (
+        f"if({name} IN {MISSING_MARKERS}, NULL, {name}) AS {name}" if kind == "string" else name
+        for name, kind in zip(map(quoted, df.columns), dict(df.dtypes).values())
+    )
+    return df.selectExpr(*cleaned)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -188,4 +188,5 @@ def spelling_groups(frequencies: Mapping[str, int], linked: Callable[[str, str],
 
 def area_under_roc(actual: pd.Series, score: pd.Series) -> float:
     positives, negatives = actual.sum(), (1 - actual).sum()
-    return (score.rank()[actual == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    outranked = score.rank()[actual == 1].sum() - positives * (positives + 1) / 2
+    return outranked / positives / negatives

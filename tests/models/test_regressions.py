@@ -24,7 +24,8 @@ def frame() -> pd.DataFrame:
     x = random.normal(size=(400, 1)) + 0.3 * random.normal(size=(400, 6))
     signal = x @ [1.0, -0.8, 0.5, 0, 0, 0]
     outcome = (signal + random.logistic(size=400) > 1).astype(float)
-    return pd.DataFrame(x, columns=NAMES).assign(amount=signal + random.normal(size=400), hit=outcome)
+    amount = signal + random.normal(size=400)
+    return pd.DataFrame(x, columns=NAMES).assign(amount=amount, hit=outcome)
 
 
 @pytest.fixture
@@ -51,7 +52,8 @@ def test_student_tail_is_continuous_where_its_method_changes(t):
 def test_redundant_terms_are_left_out_and_have_no_inflation(spark, rows, frame):
     terms = columns("a", "b", both="a - 2 * b + 1", constant="0.1", shifted="c + 1e6")
     regression = LinearRegression(rows, terms, F.col("amount"))
-    fit, expected = regression.fit(), brute_force.least_squares(frame[["a", "b", "c"]], frame.amount)
+    fit = regression.fit()
+    expected = brute_force.least_squares(frame[["a", "b", "c"]], frame.amount)
 
     assert fit.terms == ("a", "b", "shifted")
     assert fit.statistics[1:] == pytest.approx(expected.statistics[1:])

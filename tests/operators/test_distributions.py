@@ -15,8 +15,8 @@ def grouped(spark, groups):
 
 
 def test_summaries_are_exact_across_slices(spark, as_on_a_cluster):
-    random = np.random.default_rng(1)
-    groups = {None: [*random.normal(size=700), *[0.25] * 350, None], "pair": [1.0, 2.0], "one": [5.0]}
+    tied = [*np.random.default_rng(1).normal(size=700), *[0.25] * 350, None]
+    groups = {None: tied, "pair": [1.0, 2.0], "one": [5.0]}
     expected = [("nothing", 0, 2, *[None] * 6)]
     for name, values in groups.items():
         present = [value for value in values if value is not None]

@@ -25,9 +25,10 @@ def test_the_lowest_of_equally_close_cutoffs_is_marked(scored):
 
 def test_rates_are_null_when_a_class_is_missing(scored):
     stayers = scored.where("actual = 0")
-    sweep = evaluation.cutoff_sweep(stayers, [0.5]).select("sensitivity", "is_balanced", "is_closest")
-    assert_same_rows(sweep, [(None, False, False)])
-    assert_same_rows(evaluation.separation(evaluation.roc_curve(stayers)), [(0, 6, None, None, None)])
+    sweep = evaluation.cutoff_sweep(stayers, [0.5]).first()
+    assert (sweep.sensitivity, sweep.is_balanced, sweep.is_closest) == (None, False, False)
+    summary = evaluation.separation(evaluation.roc_curve(stayers))
+    assert_same_rows(summary, [(0, 6, None, None, None)])
 
 
 def test_separation_of_a_small_example(scored, as_on_a_cluster):

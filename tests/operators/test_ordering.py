@@ -41,7 +41,7 @@ def test_ranks_share_ties_and_restart_per_group(rows, by):
 @pytest.mark.parametrize("by", [[], ["team"]])
 def test_running_sums_match_a_window(rows, by):
     group = Window.partitionBy(*by)
-    expected = rows.select("*", F.sum("weight").over(group.orderBy("id")), F.sum("weight").over(group))
+    expected = rows.select("*", *(F.sum("weight").over(w) for w in (group.orderBy("id"), group)))
     assert_same_rows(ordering.with_running_sums(rows, ["id"], ["weight"], by), expected.collect())
 
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,8 +49,11 @@ def test_contrasts_pool_rare_levels_with_the_commonest(spark):
     assert list(encoding.contrasts(table, ["x"], min_rows=2)) == ["x=a", "x=b"]
 
 
-def test_first_seen_codes_follow_the_line_not_the_row_order(spark, as_on_a_cluster):
-    table = small_table(spark, [(9, "a"), (1, None), (5, "c"), (2, "b"), (7, "b")], "n int, x string")
+@pytest.mark.parametrize("few", [2, 3])
+def test_first_seen_codes_follow_the_line_numbers(spark, as_on_a_cluster, monkeypatch, few):
+    monkeypatch.setattr(encoding, "_FEW_VALUES", few)
+    lines = [(9, "a"), (1, None), (5, "c"), (2, "b"), (7, "b")]
+    table = small_table(spark, lines, "n int, x string")
     coded = encoding.with_first_seen_codes(table, ["x"], "n").select("n", "x_code")
     assert_same_rows(coded, [(9, 3), (1, None), (5, 2), (2, 1), (7, 1)])
 
@@ -68,4 +73,4 @@ def test_samples_are_exact_and_ignore_the_layout(spark, as_on_a_cluster):
         for layout in (rows, rows.repartition(3))
     )
     assert set(first) == set(second)
-    assert [sum(row.kind == kind for row in first) for kind in ("tiny", "small", None)] == [0, 1, 3000]
+    assert Counter(row.kind for row in first) == {"small": 1, None: 3000}

@@ -135,15 +135,17 @@ def test_job_forecasts_the_two_steadiest_segments_both_ways(spark, rough, series
     expected = []
     for (segment, measure), y in series.items():
         if segment in set(steadiest.market_segment):
-            both = zip(brute_force.seasonal_trend(y[:42], 6), brute_force.autoregression(y[:42], 6)[2])
-            for t, values in enumerate(both, start=1):
+            trend = brute_force.seasonal_trend(y[:42], 6)
+            automatic = brute_force.autoregression(y[:42], 6)[2]
+            for t, values in enumerate(zip(trend, automatic), start=1):
                 month = months.get((segment, t))
                 expected.append((segment, measure, t, month, actual_at(y, t), *values))
     assert len(expected) == 4 * 48
     assert_same_rows(forecasts, expected)
 
     tables = published(spark, segment_forecast, tmp_path)
-    assert tables["residual_tests"].p_value.count() == 4 * 2 * 3
+    for test in ("adf", "kpss", "ljung_box"):
+        assert tables[f"residual_{test}"].p_value.count() == 4 * 2
     assert tables["residual_autocorrelations"].acf.count() == 4 * 2 * 16
     assert tables["holdout_accuracy"].automatic_mape.count() == 4
     assert {"repeated_rows", "missing_values", "segments"} <= set(tables)

@@ -79,7 +79,8 @@ def test_state_bubbles_cover_the_fifty_states_only(spark, rough):
         SELECT addr_state, median(annual_inc), count(*) FILTER (loan_status = 'Charged Off') AS bad,
                count(*) FILTER (loan_status = 'Fully Paid') AS good, sqrt(bad), sqrt(good)
         FROM loans
-        WHERE addr_state ~ '[A-Z]{2}' AND addr_state NOT IN ('DC', 'PR', 'NA') GROUP BY addr_state""")
+        WHERE addr_state ~ '[A-Z]{2}' AND addr_state NOT IN ('DC', 'PR', 'NA')
+        GROUP BY addr_state""")
     assert_same_rows(bubbles.drop(columns=["state_name", "longitude", "latitude"]).values, expected)
 
     new_york = bubbles.set_index("addr_state").loc["NY"]

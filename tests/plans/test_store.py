@@ -68,7 +68,8 @@ def test_loading_keeps_all_text_and_sets_bad_dates_aside(spark, rough, tmp_path)
     real = "coalesce(strftime(day, '%d-%m-%Y') = order_date, false)"
     assert_same_rows(
         accepted.select("row_id", "order_date", "product_name", "postal_code", "profit"),
-        rough.rows(f"SELECT row_id, day, product_name, postal_code, profit FROM ({dated}) WHERE {real}"),
+        rough.rows(f"""
+            SELECT row_id, day, product_name, postal_code, profit FROM ({dated}) WHERE {real}"""),
     )
     rejected = published(spark, load_orders, tmp_path)["orders"].query("status == 'rejected'")
     assert_same_rows(

@@ -63,12 +63,13 @@ ODD_ROWS = {
         {"permalink": "/Org/Twin", "country_code": None, "category_list": "Nautical Kites"},
         {"permalink": "/org/twin", "country_code": "USA", "category_list": "NAUTICAL KITES|x"},
         {"permalink": "NA", "category_list": "|| Dyes |dyes|NA|"},
-        *({"company_name": name} for name in ("a", "b", "ab", "abc", "abé", "ABÉ ", "xbé", "xyé")),
+        *({"company_name": name} for name in ("a", "b", "ab", "abc")),
+        *({"company_name": name} for name in ("abé", "ABÉ ", "xbé", "xyé")),
     ],
     "funding_rounds": [
         *(
-            {"company_permalink": company, "funding_round_type": "venture", "raised_amount_usd": usd}
-            for company in ("/ORG/TWIN", " /org/twin", "NA", "na")
+            {"company_permalink": key, "funding_round_type": "venture", "raised_amount_usd": usd}
+            for key in ("/ORG/TWIN", " /org/twin", "NA", "na")
             for usd in (5e6, 5e6 + 1, 15e6, None)
         ),
         {"funding_round_permalink": "NA", "funding_round_type": "Venture"},
@@ -97,7 +98,8 @@ ODD_ROWS = {
         )
     ],
     "loans": [
-        *({"int_rate": rate} for rate in ("%1%2.5 %", "-.5%", "+7.", "1e1", "NaN", "5d", "1 2", ".")),
+        *({"int_rate": rate} for rate in ("%1%2.5 %", "-.5%", "+7.")),
+        *({"int_rate": rate} for rate in ("1e1", "NaN", "5d", "1 2", ".")),
         *({"earliest_cr_line": month} for month in ("jan-17", "JAN-18", "June-11", "Jan-2011")),
         *({"emp_length": years} for years in ("1 <", "<\n1", "007", "123 years", "<2")),
         {"emp_title": " ", "term": "months", "addr_state": "ny", "grade": "a "},

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from tallyforge.series.accuracy import error_measures
 from tallyforge.series.arima import auto_arima
 from tallyforge.series.arma import fit_arma
-from tallyforge.series.autoregression import ar_forecast
+from tallyforge.series.autoregression import with_autoregression
 from tallyforge.series.correlation import autocorrelations, ljung_box
+from tallyforge.series.periods import exactly
 from tallyforge.series.stationarity import adf_test, kpss_test
 from tallyforge.series.trend import SeasonalTrend, decompose
 from tallyforge.sources.tables import small_table
@@ -21,6 +22,11 @@ def as_series(spark, **series):
     return small_table(spark, rows, "name string, t int, y double")
 
 
+def ar_forecast(series, keys, value, length, horizon):
+    periods = exactly(series, keys, value, length + horizon)
+    return with_autoregression(periods, keys, value, length).drop(value)
+
+
 @pytest.fixture
 def degenerate(spark):
     """A series that is constant up to rounding noise, one of zeros, and a straight line."""

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows
 def test_any_text_survives_writing_and_reading(spark, tmp_path, separator):
     texts = [*AWKWARD_TEXT, "007", "x" * 100_000, None, "", "NA"]
     schema = "first string, number double, last string"
-    rows = small_table(spark, [(text, text and len(text) / 3 or None, text) for text in texts], schema)
+    numbers = [len(text) / 3 if text else None for text in texts]
+    rows = small_table(spark, zip(texts, numbers, texts), schema)
     write_delimited(rows, str(tmp_path / "out"), separator)
 
     expected = [[None if cell in ("", "NA") else cell for cell in row] for row in rows.collect()]

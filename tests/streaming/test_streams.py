@@ -44,7 +44,7 @@ def test_restarts_and_late_copies_leave_the_batch_result(spark, rough, tmp_path,
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
-def test_a_batch_that_crashed_counts_exactly_once(spark, rough, tmp_path, monkeypatch, after_writing):
+def test_a_crashed_batch_counts_exactly_once(spark, rough, tmp_path, monkeypatch, after_writing):
     list(deliveries(rough, "store_orders", tmp_path))
     orders = stream_table(spark, str(tmp_path), "store_orders", files_per_batch=1)
     totals, merge = monthly_totals(orders, str(tmp_path / "out")), RunningTotals._merge

@@ -30,7 +30,7 @@ class Tables:
         return self.duckdb.sql(sql).df()
 
     def check(self, result: DataFrame, sql: str) -> int:
-        """Assert that a result has the columns and rows that the SQL gives; returns their number."""
+        """Assert that a result has the columns and rows of the SQL; returns its row count."""
         expected = self.duckdb.sql(sql)
         assert result.columns == expected.columns
         rows = result.collect()
