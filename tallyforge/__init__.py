@@ -1,3 +1,10 @@
 """Tallyforge: cleaning, profiling, modelling and forecasting jobs for business tables on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with its task, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,10 +6,6 @@ An exact kernel solver needs all pairs of rows. With a feature map, the work per
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from tallyforge.operators.blocks import as_numpy
-from tallyforge.operators.sampling import lot
 
 # Maps a block of input rows to a block of features.
 FeatureMap = Callable[[np.ndarray], np.ndarray]
@@ -20,14 +16,6 @@ def linear_features(unit: float = 1.0) -> FeatureMap:
     return lambda rows: rows / unit
 
 
-def draw_landmarks(
-    df: DataFrame, inputs: str, identifier: str, count: int, seed: int
-) -> np.ndarray:
-    """The inputs of `count` rows drawn at random, as a matrix."""
-    drawn = df.orderBy(lot(identifier, seed), identifier).limit(count).select(inputs).toArrow()
-    return as_numpy(drawn.column(0).combine_chunks()) if drawn.num_rows else np.empty((0, 0))
-
-
 def gaussian_features(landmarks: np.ndarray, sigma: float, unit: float = 1.0) -> FeatureMap:
     """The kernel exp(-sigma * squared distance) on inputs divided by `unit`.
 

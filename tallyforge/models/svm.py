@@ -5,7 +5,8 @@ cost and fold is one column of a single weight matrix, so a whole grid search re
 fifteen times, where fitting its classifiers one by one would read them tens of thousands of times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyforge.models.kernels import FeatureMap
 from tallyforge.models.lbfgs import minimise_columns
 from tallyforge.operators.blocks import Arrays, Blocks, as_numpy
+from tallyforge.operators.sampling import lot
 
 # Training ends when no classifier expects to lower its objective by more than this share.
 # Accuracy has settled well before that.
@@ -49,45 +51,74 @@ class Classifier:
         return best_class(inputs)
 
 
-def train_classifiers(
-    df: DataFrame,
-    inputs: str,
-    label: str,
-    classes: int,
-    features: FeatureMap,
-    costs: Sequence[float],
-    fold: Column | None = None,
-    folds: int = 0,
-) -> list[Classifier]:
-    """One classifier per cost for labels 0 to `classes` - 1.
-
-    With `fold`, a number below `folds` per row, each also gets its mean accuracy on a fold when
-    trained on the others.
+@contextmanager
+def training_set(
+    df: DataFrame, inputs: str, label: str, classes: int, identifier: str, seed: int = 1
+) -> Iterator["TrainingSet"]:
+    """Rows with an array of `inputs` and a `label` from 0 to `classes` - 1, read once for all fits.
+
+    Each row draws a lot from its identifier, which decides its fold and whether it is a landmark.
     """
-    grid = _Grid(classes, tuple(costs), folds)
-
-    def encode(rows: np.ndarray, *labels_and_folds: np.ndarray) -> Arrays:
-        # Half precision is ample for features, and it halves what every pass has to read.
-        with_bias = np.column_stack([features(rows), np.ones(len(rows))])
-        return with_bias.astype(np.float16), *labels_and_folds
-
-    rows = df.select(inputs, label, F.lit(0) if fold is None else fold)
-    with Blocks.of(rows).map(encode).cached() as blocks:
-        sums = blocks.reduce(grid.least_squares_sums)
-        if sums is None:
-            return [Classifier(features, np.empty(0), cost, 0, np.nan) for cost in costs]
-        gram, pull, fold_sizes = sums
-        weights = _fit_weights(blocks, grid, gram, pull)
-        accuracies = np.full(len(costs), np.nan)
-        if folds:
-            (hits,) = blocks.reduce(lambda *block: grid.held_out_hits(weights, *block))
-            accuracies = (hits[:, fold_sizes > 0] / fold_sizes[fold_sizes > 0]).mean(axis=1)
-
-    on_all_rows = weights.reshape(-1, *grid.shape)[..., -1]
-    return [
-        Classifier(features, on_all_rows[..., i], cost, int(fold_sizes.sum()), float(accuracies[i]))
-        for i, cost in enumerate(costs)
-    ]
+    rows = df.select(inputs, label, lot(identifier, seed))
+    with Blocks.of(rows).map(lambda x, *rest: (_compact(x), *rest)).cached() as blocks:
+        yield TrainingSet(blocks, classes)
+
+
+class TrainingSet:
+    """See `training_set`."""
+
+    def __init__(self, blocks: Blocks, classes: int):
+        self._blocks, self._classes = blocks, classes
+
+    def landmarks(self, count: int) -> np.ndarray:
+        """The inputs of the `count` rows with the lowest lots."""
+
+        def lowest(x: np.ndarray, lots: np.ndarray) -> Arrays:
+            drawn = lots.argsort()[:count]
+            return x[drawn], lots[drawn]
+
+        drawn = self._blocks.reduce(
+            lambda x, _, lots: lowest(x, lots), lambda a, b: lowest(*map(np.concatenate, zip(a, b)))
+        )
+        return drawn[0] if drawn else np.empty((0, 0))
+
+    def train(
+        self, features: FeatureMap, costs: Sequence[float], folds: int = 0
+    ) -> list[Classifier]:
+        """One classifier per cost.
+
+        With `folds`, each also gets its mean accuracy on one fold when trained on the others.
+        """
+        grid = _Grid(self._classes, tuple(costs), folds)
+
+        def encode(x: np.ndarray, labels: np.ndarray, lots: np.ndarray) -> Arrays:
+            # Half precision is ample for features, and it halves what every pass has to read.
+            with_bias = np.column_stack([features(x), np.ones(len(x))]).astype(np.float16)
+            return with_bias, labels, lots % max(folds, 1)
+
+        with self._blocks.map(encode).cached() as blocks:
+            sums = blocks.reduce(grid.least_squares_sums)
+            if sums is None:
+                return [Classifier(features, np.empty(0), cost, 0, np.nan) for cost in costs]
+            gram, pull, sizes = sums
+            weights = _fit_weights(blocks, grid, gram, pull)
+            accuracies = np.full(len(costs), np.nan)
+            if folds:
+                (hits,) = blocks.reduce(lambda *block: grid.held_out_hits(weights, *block))
+                accuracies = (hits[:, sizes > 0] / sizes[sizes > 0]).mean(axis=1)
+
+        on_all_rows = weights.reshape(-1, *grid.shape)[..., -1]
+        return [
+            Classifier(features, on_all_rows[..., i], cost, int(sizes.sum()), float(accuracies[i]))
+            for i, cost in enumerate(costs)
+        ]
+
+
+def _compact(x: np.ndarray) -> np.ndarray:
+    """Whole numbers in the narrowest type that holds them: one byte for a grey value."""
+    if x.dtype.kind != "i":
+        return x
+    return x.astype(np.result_type(np.min_scalar_type(x.min()), np.min_scalar_type(x.max())))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from tallyforge.functions.bins import nearest_centre, upper_break
 from tallyforge.operators.joins import join_groups
 from tallyforge.operators.quantiles import quantile, ranked_values
 from tallyforge.operators.reshape import unpivot_measures
-from tallyforge.operators.sizing import task_count
+from tallyforge.operators.sizing import spread
 from tallyforge.sources.workspace import materialize
 
 # A value this close to a fitted bin edge counts as lying on it.
@@ -109,7 +109,7 @@ def density_curves(df: DataFrame, by: Sequence[str], column: str, points: int) -
     position = low + F.col("point_no") * step
     first = F.greatest(F.floor((value - KERNEL_REACH * bandwidth - low) / step), F.lit(0))
     last = F.least(F.ceil((value + KERNEL_REACH * bandwidth - low) / step), F.lit(points - 1))
-    values = ranked.select(*by, value, copies).repartition(task_count(df.sparkSession), value)
+    values = spread(ranked.select(*by, value, copies), "value")
     kernel = copies * F.exp(-0.5 * ((position - value) / bandwidth) ** 2)
     masses = (
         join_groups(values, grids, by)

@@ -27,11 +27,6 @@ def train_or_test(identifier: str, train_share: float, seed: int) -> Column:
     return F.when(uniform < train_share, "train").otherwise("test")
 
 
-def fold_of(identifier: str, folds: int, seed: int) -> Column:
-    """One of the equally likely folds 0 to `folds` - 1."""
-    return F.pmod(lot(identifier, seed), F.lit(folds)).cast("int")
-
-
 def exact_sample(
     df: DataFrame, by: Sequence[str], identifier: str, share: float, seed: int
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """A first look at the staff: who leaves, how measures are spread, and how they move together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators.charts import centred_histograms
@@ -41,8 +41,9 @@ def attrition_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("attribute", F.col("value").alias("attribute_value"))
         .agg(F.count("*").alias("headcount"), F.sum("left").alias("leavers"))
     )
-    # Every attribute covers all employees once, so the totals over all levels give the same rate.
-    overall = levels.agg(F.sum("leavers") / F.sum("headcount")).scalar()
+    # The levels of any one attribute cover all employees once.
+    attribute = Window.partitionBy("attribute")
+    overall = F.sum("leavers").over(attribute) / F.sum("headcount").over(attribute)
     return levels.withColumns(
         {"attrition_rate": F.col("leavers") / F.col("headcount"), "overall_rate": overall}
     )

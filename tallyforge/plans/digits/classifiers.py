@@ -1,19 +1,17 @@
 """Linear and Gaussian-kernel support vector classifiers of the valid training images."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.background import background
 from tallyforge.models.fit import first_highest
-from tallyforge.models.kernels import FeatureMap, draw_landmarks, gaussian_features, linear_features
-from tallyforge.models.svm import Classifier, train_classifiers
+from tallyforge.models.kernels import gaussian_features, linear_features
+from tallyforge.models.svm import Classifier, TrainingSet, training_set
 from tallyforge.operators.evaluation import class_rates, confusion_matrix
-from tallyforge.operators.sampling import fold_of
 from tallyforge.operators.sizing import spread
 from tallyforge.plans.digits.images import DIGITS, FULL_INK, is_valid
 from tallyforge.sources.tables import read_table, small_table
@@ -23,14 +21,11 @@ SIGMAS = (0.025, 0.05)
 COSTS = (0.1, 0.5, 1.0, 2.0)
 FOLDS = 5
 
-# The Gaussian classifier's setting when it is not tuned.
-DEFAULT_SIGMA, DEFAULT_COST = 0.025, 2.0
 # An image's squared length is near 70, where a kernel feature's is 1, so its cost must be lower.
 LINEAR_COST = 0.03
 
 # More landmarks approximate the kernel better, at a proportional cost per image.
 LANDMARKS = 512
-LANDMARK_SEED, FOLD_SEED = 1, 7
 
 
 class Setting(NamedTuple):
@@ -40,46 +35,38 @@ class Setting(NamedTuple):
     classifier: Classifier
 
 
-class DigitData:
-    """The valid images, and the classifiers that their training file gives."""
+def valid_images(images: DataFrame, source_file: str) -> DataFrame:
+    """The valid images of the 'train' or the 'test' file."""
+    return spread(images.where((F.col("source_file") == source_file) & is_valid()), "image_id")
 
-    def __init__(self, images: DataFrame):
-        self.train, self.test = (
-            spread(images.where((F.col("source_file") == name) & is_valid()), "image_id")
-            for name in ("train", "test")
-        )
 
-    @cached_property
-    def landmarks(self) -> np.ndarray:
-        """The training images by which the Gaussian kernel is approximated."""
-        return draw_landmarks(self.train, "pixels", "image_id", LANDMARKS, LANDMARK_SEED)
+def training_images(images: DataFrame) -> AbstractContextManager[TrainingSet]:
+    """All valid training images, ready for any number of fits."""
+    return training_set(valid_images(images, "train"), "pixels", "label", DIGITS, "image_id")
 
-    def linear(self) -> Classifier:
-        """The linear classifier."""
-        return self._train(linear_features(FULL_INK), [LINEAR_COST])[0]
 
-    def gaussian(self, sigma: float = DEFAULT_SIGMA, cost: float = DEFAULT_COST) -> Classifier:
-        """The Gaussian-kernel classifier of one setting."""
-        return self._train(gaussian_features(self.landmarks, sigma, FULL_INK), [cost])[0]
+def train_linear(training: TrainingSet) -> Classifier:
+    """The linear classifier."""
+    return training.train(linear_features(FULL_INK), [LINEAR_COST])[0]
 
-    def grid(self) -> list[Setting]:
-        """Every setting of the grid, all cross-validated on the same folds."""
-        fold = fold_of("image_id", FOLDS, FOLD_SEED)
-        kernels = {sigma: gaussian_features(self.landmarks, sigma, FULL_INK) for sigma in SIGMAS}
-        with background(self.train.sparkSession) as start:
-            runs = {
-                sigma: start(self._train, kernel, COSTS, fold, FOLDS)
-                for sigma, kernel in kernels.items()
-            }
-        return [Setting(sigma, one) for sigma, run in runs.items() for one in run.result()]
 
-    def confusion(self, classifier: Classifier) -> DataFrame:
-        """The confusion matrix of a classifier on the test file."""
-        predicted = self.test.withColumn("predicted_digit", classifier.predict("pixels"))
-        return confusion_matrix(predicted, "label", "predicted_digit", DIGITS)
+def train_gaussian(training: TrainingSet, sigma: float = 0.025, cost: float = 2.0) -> Classifier:
+    """The Gaussian-kernel classifier of one setting."""
+    features = gaussian_features(training.landmarks(LANDMARKS), sigma, FULL_INK)
+    return training.train(features, [cost])[0]
 
-    def _train(self, features: FeatureMap, costs: Sequence[float], *folding) -> list[Classifier]:
-        return train_classifiers(self.train, "pixels", "label", DIGITS, features, costs, *folding)
+
+def search_grid(spark: SparkSession, training: TrainingSet) -> list[Setting]:
+    """Every setting of the grid, all cross-validated on the same folds."""
+    landmarks = training.landmarks(LANDMARKS)
+
+    def of_width(sigma: float) -> list[Setting]:
+        features = gaussian_features(landmarks, sigma, FULL_INK)
+        return [Setting(sigma, classifier) for classifier in training.train(features, COSTS, FOLDS)]
+
+    with background(spark) as start:
+        widths = [start(of_width, sigma) for sigma in SIGMAS]
+    return [setting for width in widths for setting in width.result()]
 
 
 def best_setting(grid: list[Setting]) -> Setting:
@@ -103,20 +90,27 @@ def grid_table(spark: SparkSession, grid: list[Setting]) -> DataFrame:
 
 def digits_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear classifier's confusion matrix on the test file."""
-    digits = DigitData(read_table(spark, data_dir, "digit_images"))
-    matrix = digits.confusion(digits.linear()).withColumnRenamed("count", "images")
-    return matrix.withColumn("label_images", F.sum("images").over(Window.partitionBy("label")))
+    matrix = _test_confusion(read_table(spark, data_dir, "digit_images"), train_linear)
+    label_images = F.sum("images").over(Window.partitionBy("label"))
+    return matrix.withColumnRenamed("count", "images").withColumn("label_images", label_images)
 
 
 def digits_rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gaussian-kernel classifier's sensitivity and specificity per digit on the test file."""
-    digits = DigitData(read_table(spark, data_dir, "digit_images"))
-    rates = class_rates(digits.confusion(digits.gaussian()), "label", "predicted_digit")
-    return rates.withColumnsRenamed(
+    matrix = _test_confusion(read_table(spark, data_dir, "digit_images"), train_gaussian)
+    return class_rates(matrix, "label", "predicted_digit").withColumnsRenamed(
         {"labelled": "label_images", "predicted": "predicted_images", "correct": "correct_images"}
     )
 
 
 def digits_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold cross-validated accuracy of each kernel width and cost."""
-    return grid_table(spark, DigitData(read_table(spark, data_dir, "digit_images")).grid())
+    with training_images(read_table(spark, data_dir, "digit_images")) as training:
+        return grid_table(spark, search_grid(spark, training))
+
+
+def _test_confusion(images: DataFrame, train: Callable[[TrainingSet], Classifier]) -> DataFrame:
+    with training_images(images) as training:
+        predicted = train(training).predict("pixels")
+    readings = valid_images(images, "test").withColumn("predicted_digit", predicted)
+    return confusion_matrix(readings, "label", "predicted_digit", DIGITS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.evaluation import confusion_matrix
-from tallyforge.plans.digits.classifiers import DigitData, best_setting, grid_table
+from tallyforge.plans.digits import classifiers
 from tallyforge.plans.digits.images import DIGITS, file_overview, is_valid
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.tables import read_table
@@ -19,19 +19,20 @@ def digit_recognition(
     matrices. Returns the two predictions for every valid test image.
     """
     images = read_table(spark, data_dir, "digit_images")
-    digits = DigitData(images)
     with publish_report(spark, "digit_recognition", output_dir) as report:
-        linear = report.start(digits.linear)
-        report.add("files", file_overview, images)
-        report.add("invalid_images", images.where, ~is_valid())
-        grid = digits.grid()
-        report.add("grid_search", grid_table, spark, grid)
+        with classifiers.training_images(images) as training:
+            linear_run = report.start(classifiers.train_linear, training)
+            report.add("files", file_overview, images)
+            report.add("invalid_images", images.where, ~is_valid())
+            grid = classifiers.search_grid(spark, training)
+            linear = linear_run.result()
+        report.add("grid_search", classifiers.grid_table, spark, grid)
 
-        sigma, tuned = best_setting(grid)
-        readings = digits.test.select(
+        sigma, tuned = classifiers.best_setting(grid)
+        readings = classifiers.valid_images(images, "test").select(
             "image_id",
             "label",
-            linear.result().predict("pixels").alias("linear_digit"),
+            linear.predict("pixels").alias("linear_digit"),
             tuned.predict("pixels").alias("rbf_digit"),
             F.lit(sigma).alias("sigma"),
             F.lit(tuned.cost).alias("cost"),

@@ -73,10 +73,11 @@ def choose_countries(
 
 def funding_type_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean amount of four funding types, and the one that suits the budget."""
-    return choose_type(funding_totals(read_funding(spark, data_dir), "funding_round_type"))
+    funding = read_funding(spark, data_dir, *FUNDING_TYPES)
+    return choose_type(funding_totals(funding, "funding_round_type"))
 
 
 def top_funded_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine countries with the most venture funding, and the best English-speaking three."""
-    venture = read_funding(spark, data_dir).where(F.col("funding_round_type") == "venture")
+    venture = read_funding(spark, data_dir, "venture")
     return choose_countries(funding_totals(venture, KEY).join(read_companies(spark, data_dir), KEY))

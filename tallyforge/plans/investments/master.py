@@ -36,9 +36,12 @@ def clean_funding(funding: DataFrame) -> DataFrame:
     return with_missing_as_null(funding).withColumn(KEY, F.lower(KEY))
 
 
-def read_funding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funding table, cleaned."""
-    return clean_funding(read_table(spark, data_dir, "funding_rounds"))
+def read_funding(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
+    """The funding table, cleaned. Any `types` are picked first, so the filter reaches the scan."""
+    funding = read_table(spark, data_dir, "funding_rounds")
+    if types:
+        funding = funding.where(F.col("funding_round_type").isin(*types))
+    return clean_funding(funding)
 
 
 def one_sided_companies(companies: DataFrame, funding: DataFrame) -> DataFrame:

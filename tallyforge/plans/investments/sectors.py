@@ -10,6 +10,7 @@ from tallyforge.operators.reshape import unpivot_flags
 from tallyforge.plans.investments.markets import funding_totals, within_budget
 from tallyforge.plans.investments.master import KEY, read_companies, read_funding
 from tallyforge.sources.tables import read_table, with_missing_as_null
+from tallyforge.sources.workspace import materialize
 
 # Per country, so many sectors are reported, and so many of them with their best-funded company.
 LEADING_SECTORS = 3
@@ -76,15 +77,15 @@ def rounds_with_sector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venture investment within the budget, beside the totals of its country and sector."""
     amount = F.col("raised_amount_usd")
     investments = (
-        read_funding(spark, data_dir)
-        .where((F.col("funding_round_type") == "venture") & within_budget(amount))
+        read_funding(spark, data_dir, "venture")
+        .where(within_budget(amount))
         .select(KEY, "funding_round_permalink", amount)
     )
     companies = read_companies(spark, data_dir).select(KEY, "country_code", "category_list")
     placed = lookup_join(investments, companies.dropna(), [KEY])
     tagged = with_sectors(placed, sector_mapping_long(spark, data_dir))
     return with_group_totals(
-        tagged.select("funding_round_permalink", "country_code", "sector", amount),
+        materialize(tagged.select("funding_round_permalink", "country_code", "sector", amount)),
         ["country_code", "sector"],
         F.count("*").alias("sector_rounds"),
         F.sum(amount).alias("sector_usd"),

@@ -16,10 +16,13 @@ def store_star_report(
     """
     register_tables(spark, data_dir, *sales.TABLES)
     with publish_report(spark, "store_star_report", output_dir) as report:
-        weakest = report.add("least_profitable_by_region", sales.least_profitable_by_region, spark)
-        report.add("sales_totals", sales.sales_totals, spark)
+        summed = report.add("sub_category_totals", sales.sub_category_totals, spark)
         report.add("customers_per_region", sales.customers_per_region, spark)
         report.add("units_per_product", sales.units_per_product, spark)
         report.add("atlantic_table_buyers", sales.buyers, spark)
-        report.add("profit_by_category", sales.profit_by_category, spark)
-    return weakest.result()
+
+        totals = summed.result()
+        report.add("sales_totals", sales.sales_totals, totals)
+        report.add("profit_by_category", sales.profit_by_category, totals)
+        weakest = sales.least_profitable_by_region(spark, totals)
+        return report.write("least_profitable_by_region", weakest)

@@ -1,6 +1,6 @@
 """The sales questions, in SQL over the tables named store_orders and store_customers.
 
-The functions that take only a session work on views or catalog tables of those names. Regions and
+The functions without a data folder work on views or catalog tables of those names. Regions and
 product categories are typed by hand, so they are compared upper-cased and without outer spaces.
 """
 
@@ -13,20 +13,24 @@ from tallyforge.sources.tables import register_tables
 
 TABLES = ("store_orders", "store_customers")
 
-# Grouping by the stored text first leaves only a few rows to normalise.
-SUB_CATEGORY_TOTALS = """
-    SELECT upper(trim(category)) AS category, upper(trim(sub_category)) AS sub_category,
-           count(*) AS lines, count(sales_amount) AS priced_lines,
-           sum(sales_amount) AS sales, sum(profit) AS profit
-    FROM store_orders
-    GROUP BY store_orders.category, store_orders.sub_category"""
 
+def sub_category_totals(spark: SparkSession) -> DataFrame:
+    """Lines, sales and profit per spelling of a sub-category; the profit questions start here.
 
-def sales_totals(spark: SparkSession) -> DataFrame:
+    Grouping by the stored text first leaves only a few rows to normalise.
+    """
+    return spark.sql("""
+        SELECT upper(trim(category)) AS category, upper(trim(sub_category)) AS sub_category,
+               count(*) AS lines, count(sales_amount) AS priced_lines,
+               sum(sales_amount) AS sales, sum(profit) AS profit
+        FROM store_orders
+        GROUP BY store_orders.category, store_orders.sub_category""")
+
+
+def sales_totals(totals: DataFrame) -> DataFrame:
     """Total sales, and average sales per order line."""
-    return spark.sql(
-        "SELECT sum(sales_amount) AS total_sales, avg(sales_amount) AS average_sales"
-        " FROM store_orders"
+    return totals.selectExpr(
+        "sum(sales) AS total_sales", "try_divide(sum(sales), sum(priced_lines)) AS average_sales"
     )
 
 
@@ -65,31 +69,36 @@ def buyers(spark: SparkSession, region: str = "ATLANTIC", goods: str = "TABLES")
     return with_position(purchases, order, "buyer_rank")
 
 
-def profit_by_category(spark: SparkSession) -> DataFrame:
+def profit_by_category(totals: DataFrame) -> DataFrame:
     """Sales and profit of the store, each category and each sub-category, ranked within grain."""
     measures = """coalesce(sum(lines), 0) AS line_count, sum(sales) AS total_sales,
         try_divide(sum(sales), sum(priced_lines)) AS average_sales, sum(profit) AS total_profit"""
-    totals = spark.sql(f"""
-        WITH totals AS ({SUB_CATEGORY_TOTALS})
-        SELECT 'all' AS grain, NULL AS category, NULL AS sub_category, {measures} FROM totals
+    grains = totals.sparkSession.sql(
+        f"""
+        SELECT 'all' AS grain, NULL AS category, NULL AS sub_category, {measures} FROM {{totals}}
         UNION ALL
         SELECT if(grouping(sub_category) = 1, 'category', 'sub_category'), category, sub_category,
                {measures}
-        FROM totals GROUP BY GROUPING SETS ((category), (category, sub_category))""")
-    ranked = with_rank(totals, [_cents("total_profit").desc()], "profit_rank", by=["grain"])
+        FROM {{totals}} GROUP BY GROUPING SETS ((category), (category, sub_category))""",
+        totals=totals,
+    )
+    ranked = with_rank(grains, [_cents("total_profit").desc()], "profit_rank", by=["grain"])
     rank = F.when(F.isnotnull("total_profit"), F.col("profit_rank").cast("int"))
     return ranked.withColumn("profit_rank", rank)
 
 
-def least_profitable_by_region(spark: SparkSession) -> DataFrame:
+def least_profitable_by_region(spark: SparkSession, totals: DataFrame) -> DataFrame:
     """Lines, shipments and profit per customer region of the least profitable sub-category."""
-    lines = spark.sql(f"""
+    lines = spark.sql(
+        """
         SELECT cust_id, order_id, upper(trim(sub_category)) AS sub_category, profit
         FROM store_orders
         WHERE upper(trim(sub_category)) = (
-            SELECT sub_category FROM ({SUB_CATEGORY_TOTALS})
+            SELECT sub_category FROM {totals}
             WHERE sub_category IS NOT NULL AND profit IS NOT NULL
-            GROUP BY sub_category ORDER BY round(sum(profit), 2), sub_category LIMIT 1)""")
+            GROUP BY sub_category ORDER BY round(sum(profit), 2), sub_category LIMIT 1)""",
+        totals=totals,
+    )
     regions = spark.sql(
         "SELECT cust_id, upper(trim(customer_region)) AS customer_region FROM store_customers"
     )
@@ -133,7 +142,7 @@ def atlantic_table_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_profit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit at three grains: whole store, category and sub-category."""
     register_tables(spark, data_dir, "store_orders")
-    return profit_by_category(spark)
+    return profit_by_category(sub_category_totals(spark))
 
 
 def profit_line_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.sizing import task_count
 from tallyforge.series.arma import fit_arma
 from tallyforge.series.periods import in_time
 from tallyforge.series.stationarity import kpss_test
@@ -47,11 +46,12 @@ def auto_arima(
         for constant in (False, True)
     )
     order = ["ar_order", "ma_order", "has_constant"]
-    tasks = task_count(series.sparkSession)
+    # Fits of one order stay together as far as the number of cores allows.
+    cores = series.sparkSession.sparkContext.defaultParallelism
     candidates = (
         stationary.selectExpr("*", f"inline(array({orders}))")
         .where(~F.col("has_constant") | (F.col("differences") < 2))
-        .repartition(tasks, *order, F.pmod(F.hash(*keys), F.lit(max(tasks // 8, 1))))
+        .repartition(cores, *order, F.pmod(F.hash(*keys), F.lit(max(cores // 8, 1))))
     )
 
     def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.models import svm
-from tallyforge.models.kernels import draw_landmarks, gaussian_features, linear_features
+from tallyforge.models.kernels import gaussian_features, linear_features
 from tallyforge.sources.tables import small_table
 
 SCHEMA = "id int, point array<double>, ring int"
@@ -35,7 +35,8 @@ def test_training_minimises_the_squared_hinge_objective(spark, rings, monkeypatc
     points = rings[0].astype(np.float16).astype(float)
     labels = (points @ [1, 2] + rings[1] > 1).astype(int)
     table = as_table(spark, points, labels)
-    [classifier] = svm.train_classifiers(table, "point", "ring", 2, linear_features(), [0.5])
+    with svm.training_set(table, "point", "ring", 2, "id") as training:
+        [classifier] = training.train(linear_features(), [0.5])
 
     x, signs, weights = np.column_stack([points, np.ones(450)]), 2.0 * labels - 1, np.zeros(3)
     for _ in range(50):
@@ -47,11 +48,12 @@ def test_training_minimises_the_squared_hinge_objective(spark, rings, monkeypatc
 def test_gaussian_kernel_separates_rings_whatever_the_layout(spark, rings):
     table = as_table(spark, *rings)
     train, test = table.where("id < 300"), table.where("id >= 300")
-    features = gaussian_features(draw_landmarks(train, "point", "id", 60, seed=1), sigma=0.5)
-    one, other = (
-        svm.train_classifiers(layout, "point", "ring", 3, features, [1.0])[0]
-        for layout in (train.coalesce(1), train.repartition(5))
-    )
+
+    def trained_on(layout):
+        with svm.training_set(layout, "point", "ring", 3, "id") as training:
+            return training.train(gaussian_features(training.landmarks(60), sigma=0.5), [1.0])[0]
+
+    one, other = trained_on(train.coalesce(1)), trained_on(train.repartition(5))
     assert one.weights == pytest.approx(other.weights, abs=1e-5)
     assert test.where(one.predict("point") == F.col("ring")).count() >= 145
 
@@ -60,8 +62,7 @@ def test_cross_validation_does_not_see_the_held_out_labels(spark):
     random = np.random.default_rng(8)
     points, noise = random.normal(size=(120, 150)), random.integers(2, size=120)
     table = as_table(spark, points, noise)
-    [classifier] = svm.train_classifiers(
-        table, "point", "ring", 2, linear_features(), [1.0], F.col("id") % 4, 4
-    )
+    with svm.training_set(table, "point", "ring", 2, "id") as training:
+        [classifier] = training.train(linear_features(), [1.0], folds=4)
     assert table.where(classifier.predict("point") == F.col("ring")).count() == 120
     assert 0.3 < classifier.accuracy < 0.7

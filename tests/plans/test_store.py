@@ -32,6 +32,7 @@ def test_job_publishes_every_answer(spark, rough, tmp_path):
     tables = published(spark, store_star_report, tmp_path)
     assert set(tables) == {
         "least_profitable_by_region",
+        "sub_category_totals",
         "sales_totals",
         "customers_per_region",
         "units_per_product",
