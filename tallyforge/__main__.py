@@ -16,6 +16,7 @@ from tallyforge.plans.store.job import store_star_report
 from tallyforge.plans.taxi.job import taxi_supply_gap
 from tallyforge.session import build_session
 from tallyforge.streaming.funding import country_funding_stream
+from tallyforge.streaming.loan_book import merge_delivery
 from tallyforge.streaming.orders import segment_monthly_stream
 from tallyforge.streaming.taxi import taxi_gap_stream
 
@@ -33,6 +34,7 @@ JOBS = {
     "taxi-stream": taxi_gap_stream,
     "order-stream": segment_monthly_stream,
     "funding-stream": country_funding_stream,
+    "loan-book": merge_delivery,
 }
 
 

@@ -97,7 +97,7 @@ def independent_columns(correlations: np.ndarray) -> list[int]:
 def first_highest(values: Sequence[float]) -> int:
     """The position of the highest value; values equal up to rounding go to the earliest."""
     values = np.nan_to_num(values, nan=-np.inf, posinf=np.inf, neginf=-np.inf)
-    return int(np.isclose(values, values.max(), rtol=1e-12, atol=0).argmax())
+    return int(np.isclose(values, values.max(), rtol=1e-10, atol=0).argmax())
 
 
 def two_sided_tail(t: float, degrees: float) -> float:

@@ -39,7 +39,10 @@ def add(a: Arrays, b: Arrays) -> Arrays:
 
 
 class Blocks:
-    """A table seen as blocks: one numpy array per column, for a few thousand rows at a time."""
+    """A table seen as blocks: one numpy array per column, for a few thousand rows at a time.
+
+    `read` turns a task's rows into its blocks, and at most `tasks` tasks have any.
+    """
 
     def __init__(self, df: DataFrame, read: Callable[[Batches], Iterator[Arrays]], tasks: int):
         self._df, self._read, self._tasks = df, read, tasks
@@ -61,7 +64,7 @@ class Blocks:
         read = self._read
         packed = self._df.mapInArrow(lambda rows: map(_pack, read(rows)), _PACKED).persist()
         try:
-            yield Blocks(packed, _unpack, packed.rdd.getNumPartitions())
+            yield Blocks(packed, _unpack, min(self._tasks, packed.count()))
         finally:
             packed.unpersist()
 

@@ -4,6 +4,11 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 never adds to the number of edges, and a chain of length n takes about log n passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +19,10 @@ from tallyforge.sources.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: `node` and `root`, the least node of its component.
 
-    Nodes may be of any ordered type. Roots themselves are not listed.
+    Nodes are numbers or text. Roots themselves are not listed.
     """
-    links = _store_links(edges, *map(F.col, edges.columns))
+    links = _links(edges, *map(F.col, edges.columns))
+    links = materialize(links.mapInArrow(_stars_within_batches, links.schema).distinct())
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     while True:
         both_ways = links.unionByName(links.select(root.alias("node"), node.alias("root")))
@@ -24,22 +30,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.min("root").alias("least"), F.count("*").alias("degree")
         )
         # In a forest of stars, a node with a lesser neighbour has no other neighbour.
-        unsettled = materialize(neighbours.where((least < node) & (F.col("degree") > 1)))
+        unsettled = neighbours.where((least < node) & (F.col("degree") > 1))
         if unsettled.isEmpty():
             return links
 
         # Each unsettled node hands its greater neighbours over to its least one ...
-        handovers = unsettled.select(node.alias("root"), least)
+        handovers = materialize(unsettled.select(node.alias("root"), least))
         handed = lookup_join(links, handovers, ["root"], "left")
-        links = _store_links(handed, node, F.coalesce(least, root))
+        links = materialize(_links(handed, node, F.coalesce(least, root)))
 
         # ... and every node then ties its lesser neighbours to the least of them.
         lessers = links.groupBy("node").agg(F.min("root").alias("least"))
         tied = lookup_join(links, lessers, ["node"])
-        links = _store_links(tied, F.when(root == least, node).otherwise(root), least)
+        links = materialize(_links(tied, F.when(root == least, node).otherwise(root), least))
 
 
-def _store_links(df: DataFrame, a: Column, b: Column) -> DataFrame:
+def _links(df: DataFrame, a: Column, b: Column) -> DataFrame:
     """The different links between `a` and `b`, each pointing from the greater to the lesser."""
     links = df.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    return materialize(links.distinct())
+    return links.distinct()
+
+
+def _stars_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract whatever a batch of links already connects, which thins dense clusters at once."""
+    for batch in batches:
+        both_ends = pa.concat_arrays(batch.columns)
+        nodes = both_ends.unique().sort()
+        ends = pc.index_in(both_ends, value_set=nodes).to_numpy().reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            roots = roots[roots]
+        members = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(members), nodes.take(roots[members])], batch.schema)

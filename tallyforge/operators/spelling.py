@@ -59,8 +59,7 @@ def similar_pairs(words: DataFrame, max_edits: int, close_share: Fraction) -> Da
 
 def close_links(pairs: DataFrame) -> DataFrame:
     """The close ones among `similar_pairs`, as links for `spelling_groups`."""
-    ends = (_node(f"spelling_{end}", f"frequency_{end}").alias(end) for end in "ab")
-    return pairs.where("is_close").select(*ends)
+    return pairs.where("is_close").select("spelling_a", "spelling_b")
 
 
 def likeliest_corrections(pairs: DataFrame) -> DataFrame:
@@ -68,9 +67,11 @@ def likeliest_corrections(pairs: DataFrame) -> DataFrame:
 
     Unlike a chain of links, a single step cannot drift from one word to another.
     """
-    links = close_links(pairs)
-    return links.groupBy(F.greatest("a", "b")["spelling"].alias("spelling")).agg(
-        F.min(F.least("a", "b"))["spelling"].alias("correction")
+    ends = [_commonest_first(f"spelling_{end}", f"frequency_{end}") for end in "ab"]
+    return (
+        pairs.where("is_close")
+        .groupBy(F.greatest(*ends)["spelling"].alias("spelling"))
+        .agg(F.min(F.least(*ends))["spelling"].alias("correction"))
     )
 
 
@@ -85,15 +86,12 @@ def one_slip_links(words: DataFrame) -> DataFrame:
     spelling, gap = F.col("spelling"), F.col("gap")
     every_gap = F.explode(F.sequence(F.lit(0), F.length(spelling)))
     gaps = spread(words, "spelling").withColumn("gap", every_gap)
-    filed = gaps.select(
-        _node("spelling", "frequency").alias("node"),
-        gap,
-        F.when(gap == 0, spelling).otherwise(_without(spelling, gap)).alias("file"),
-    )
+    remainder = F.when(gap == 0, spelling).otherwise(_without(spelling, gap))
     file = Window.partitionBy("file").orderBy(gap)
-    whole_word = F.when(F.first(gap).over(file) == 0, F.first("node").over(file))
-    same_gap = F.min("node").over(file.rangeBetween(Window.currentRow, Window.currentRow))
-    return filed.select("node", F.coalesce(whole_word, same_gap).alias("hub"))
+    whole_word = F.when(F.first(gap).over(file) == 0, F.col("file"))
+    same_gap = F.min(spelling).over(file.rangeBetween(Window.currentRow, Window.currentRow))
+    hub = F.coalesce(whole_word, same_gap).alias("hub")
+    return gaps.withColumn("file", remainder).select(spelling, hub)
 
 
 def spelling_groups(words: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,16 +99,19 @@ def spelling_groups(words: DataFrame, links: DataFrame) -> DataFrame:
 
     The canonical spelling is the group's most frequent; of several, the first by code point.
     """
-    variants = connected_components(links).select(
-        F.col("node.spelling").alias("spelling"), F.col("root.spelling").alias("canonical")
-    )
-    sizes = variants.groupBy("canonical").agg(F.count("*").alias("variants"))
-    named = words.join(variants, "spelling", "left").withColumn(
-        "canonical", F.coalesce("canonical", "spelling")
+    roots = connected_components(links).withColumnRenamed("node", "spelling")
+    linked = roots.unionByName(roots.select(F.col("root").alias("spelling"), "root").distinct())
+    groups = with_group_totals(
+        materialize(words.join(linked, "spelling")),
+        ["root"],
+        F.min(_commonest_first("spelling", "frequency"))["spelling"].alias("canonical"),
+        F.count("*").alias("group_size"),
     )
-    group_size = F.coalesce("variants", F.lit(0)) + 1
-    return lookup_join(named, sizes, ["canonical"], "left").select(
-        "spelling", "frequency", "canonical", group_size.alias("group_size")
+    return words.join(groups.drop("frequency"), "spelling", "left").select(
+        "spelling",
+        "frequency",
+        F.coalesce("canonical", "spelling").alias("canonical"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -143,8 +144,8 @@ def with_diameter(groups: DataFrame) -> DataFrame:
     return join_groups(members, widest, ["canonical"]).select(*groups.columns, "diameter")
 
 
-def _node(spelling: str, frequency: str) -> Column:
-    """A spelling as a graph node that sorts the more frequent first."""
+def _commonest_first(spelling: str, frequency: str) -> Column:
+    """A spelling in a form that sorts by falling frequency, then by code point."""
     return F.struct((-F.col(frequency)).alias("rarity"), F.col(spelling).alias("spelling"))
 
 

@@ -20,8 +20,8 @@ from tallyforge.operators.quantiles import (
 )
 from tallyforge.operators.reshape import counts_of, unpivot_measures
 from tallyforge.plans.loans.cleaning import DEFAULTED, REPAID, read_loans
-from tallyforge.sources.lookups import us_states
-from tallyforge.sources.tables import small_table
+from tallyforge.sources.lookups import US_STATES, us_states
+from tallyforge.sources.tables import read_table, small_table
 
 MEASURES = (
     "loan_amnt",
@@ -123,7 +123,8 @@ def loan_income_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def loan_state_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per US state: its centre, median income, and bubbles whose area counts loans by outcome."""
-    loans = read_loans(spark, data_dir)
+    codes = [code for code, *_ in US_STATES]
+    loans = read_table(spark, data_dir, "loans").where(F.col("addr_state").isin(codes))
     states = us_states(spark).withColumnRenamed("state_code", "addr_state")
     medians = (
         ranked_values(loans, ["addr_state"], "annual_inc")

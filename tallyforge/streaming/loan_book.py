@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.sources.tables import with_missing_as_null
+from tallyforge.sources.tables import read_table, with_missing_as_null
 from tallyforge.sources.versions import VersionedFolder
 
 _HISTORY = ("first_line", "versions")
@@ -46,6 +46,13 @@ class LoanBook:
         return self._spark.read.schema(like.schema).parquet(f"{version_path}/{name}")
 
 
+def merge_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
+    """Merge the loans table of a data folder into the stored book, and return the book."""
+    book = LoanBook(spark, f"{output_dir}/loan_book")
+    book.merge(read_table(spark, delivery_dir, "loans"))
+    return book.read()
+
+
 def _one_row_per_loan(rows: DataFrame) -> DataFrame:
     line = F.struct(*rows.drop("loan_id", *_HISTORY).columns)
     loans = rows.groupBy("loan_id").agg(

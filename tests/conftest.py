@@ -53,6 +53,12 @@ def rough(data_root, tmp_path_factory) -> Tables:
     return Tables(write_rough_copy(data_root / "sf0.01", tmp_path_factory.mktemp("rough")))
 
 
+@pytest.fixture(params=["rough", "large"])
+def tables(request) -> Tables:
+    """For approximate and random results: first odd rows, then enough rows for errors to show."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty(data_root, tmp_path_factory) -> Tables:
     """All tables without a single row."""

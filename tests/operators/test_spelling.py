@@ -9,7 +9,7 @@ from tallyforge.operators.components import connected_components
 from tallyforge.sources.tables import small_table
 from tests import brute_force
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +54,11 @@ def test_a_correction_takes_one_step_towards_the_more_frequent(spark):
     assert_same_rows(corrections, [("torvela", "torvella"), ("toela", "torvela")])
 
 
-def test_components_follow_long_chains_and_large_stars(spark, as_on_a_cluster):
+@pytest.mark.parametrize("links_per_batch", ["3", "10000"])
+def test_components_follow_long_chains_and_large_stars(spark, links_per_batch):
     chain = random.Random(6).sample(range(150), 150)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(200, 500)), (7, 7), (600, 600)]
     groups = brute_force.components({node for link in links for node in link}, links)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert_same_rows(connected_components(small_table(spark, links, "a int, b int")), expected)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        assert_same_rows(connected_components(small_table(spark, links, "a int, b int")), expected)

@@ -82,8 +82,8 @@ def test_staff_files_are_joined_on_the_employee(spark, rough, tmp_path):
     rough.check(load.load_staff(spark, *paths), "FROM employees WHERE employee_id > 3")
 
 
-def test_split_is_near_seventy_percent_within_each_part_of_the_staff(spark, large):
-    split = staff.employee_train_test_split(spark, large.dir).toPandas()
+def test_split_is_near_seventy_percent_within_each_part_of_the_staff(spark, tables):
+    split = staff.employee_train_test_split(spark, tables.dir).toPandas()
     lower_ids = split.employee_id <= split.employee_id.median()
     for part in (split, split[lower_ids], split[~lower_ids], split[split.attrition == "Yes"]):
         allowed = 2 * math.sqrt(len(part)) + 1

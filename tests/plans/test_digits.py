@@ -46,9 +46,9 @@ def test_loading_rejects_damaged_lines_instead_of_mending_them(spark, tmp_path):
     assert_same_rows(summary.values, [("train", 1, len(damaged), 0, 255)])
 
 
-def test_sample_is_an_exact_and_even_tenth(spark, large):
-    sample = images.digits_sample(spark, large.dir).toPandas()
-    everything = large.frame("SELECT image_id, source_file, label FROM digit_images")
+def test_sample_is_an_exact_and_even_tenth(spark, tables):
+    sample = images.digits_sample(spark, tables.dir).toPandas()
+    everything = tables.frame("SELECT image_id, source_file, label FROM digit_images")
     everything["drawn"] = everything.image_id.isin(sample.image_id)
     assert sample.image_id.is_unique
     for _, file in everything.groupby("source_file"):

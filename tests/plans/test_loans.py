@@ -55,14 +55,14 @@ def test_job_publishes_the_cleaned_book_and_all_chart_tables(spark, rough, tmp_p
     assert book.emp_title.notna().all() and book.int_rate.max() < 1 and "dti_joint" not in book
 
 
-def test_sketched_quantiles_are_values_of_nearly_the_right_rank(spark, large):
-    incomes = large.frame("""
+def test_sketched_quantiles_are_values_of_nearly_the_right_rank(spark, tables):
+    incomes = tables.frame("""
         SELECT coalesce(nullif(addr_state, 'NA'), '') AS state, annual_inc FROM loans
         WHERE annual_inc IS NOT NULL ORDER BY annual_inc""")
     groups = {("state", state): list(x) for state, x in incomes.groupby("state").annual_inc}
     groups["all", ""] = list(incomes.annual_inc)
 
-    rows = distributions.loan_income_quantiles_approx(spark, large.dir).collect()
+    rows = distributions.loan_income_quantiles_approx(spark, tables.dir).collect()
     assert len(rows) == 16 * len(groups)
     for row in rows:
         values = groups[row.grain, row.addr_state or ""]

@@ -49,12 +49,12 @@ def test_empty_tables_have_no_repeats_and_one_grand_total(spark, empty):
     assert empty.check(totals, plain_sql.CATEGORY_PROFIT_TOTALS) == 1
 
 
-def test_distinct_estimates_are_within_five_percent(spark, large):
-    exact = large.rows("""
+def test_distinct_estimates_are_within_five_percent(spark, tables):
+    exact = tables.rows("""
         SELECT segment, market, count(*), count(DISTINCT cust_id), count(DISTINCT order_id),
                count(DISTINCT prod_id)
         FROM store_orders GROUP BY ALL""")
-    estimates = {row[:2]: row for row in audit.segment_customers_approx(spark, large.dir).collect()}
+    estimates = {row[:2]: row for row in audit.segment_customers_approx(spark, tables.dir).collect()}
     assert len(estimates) == len(exact)
     for row in exact:
         assert estimates[row[:2]].line_count == row[2]

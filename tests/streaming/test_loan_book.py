@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyforge.sources.tables import small_table
-from tallyforge.streaming.loan_book import LoanBook
+from tallyforge.streaming.loan_book import LoanBook, merge_delivery
 from tests.support import assert_same_rows
 
 EARLY = [(1, 10, "Current"), (2, 11, "Current"), (3, 10, "Late")]
@@ -22,6 +22,15 @@ def test_order_overlap_and_repetition_of_deliveries_do_not_matter(spark, tmp_pat
     assert_same_rows(LoanBook(spark, str(tmp_path)).read(), BOOK)
 
 
+def test_a_whole_table_merges_with_all_its_columns(spark, rough, tmp_path):
+    book = merge_delivery(spark, rough.dir, str(tmp_path))
+    expected = rough.rows("""
+        SELECT loan_id, max(line_no), last(annual_inc ORDER BY line_no), min(line_no), count(*)
+        FROM loans GROUP BY loan_id""")
+    columns = ("loan_id", "line_no", "annual_inc", "first_line", "versions")
+    assert_same_rows(book.select(*columns), expected)
+
+
 def test_a_merge_that_stopped_leaves_the_book_intact_and_can_be_repeated(spark, tmp_path):
     book = LoanBook(spark, str(tmp_path))
     book.merge(delivery(spark, EARLY))
