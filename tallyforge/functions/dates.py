@@ -43,7 +43,7 @@ def parse_month_year(text: Column) -> Column:
 
 def no_later_than(day: Column, last_year: int) -> Column:
     """Move a date back a century if its two-digit year was read as lying after `last_year`."""
-    return F.when(F.year(day) > last_year, F.add_months(day, -1200)).otherwise(day)
+    return F.add_months(day, F.when(F.year(day) > last_year, -1200).otherwise(0))
 
 
 def start_of_hour(time: Column) -> Column:

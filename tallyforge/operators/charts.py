@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.bins import nearest_centre, upper_break
@@ -22,10 +22,16 @@ SMALLEST_DENSITY = 1e-12
 KERNEL_REACH = 12
 
 
-def bar_counts(df: DataFrame, bars: Sequence[str], fill: str) -> DataFrame:
-    """Stacked bars: `count` per bar and value of `fill`, and its `share` of the bar."""
+def bar_counts(
+    df: DataFrame, bars: Sequence[str], fill: str, weight: Column | int = 1
+) -> DataFrame:
+    """Stacked bars: `count` per bar and value of `fill`, and its `share` of the bar.
+
+    Pass the count column as `weight` when the rows are already counted.
+    """
     share = F.col("count") / F.sum("count").over(Window.partitionBy(*bars))
-    return df.groupBy(*bars, fill).count().withColumn("share", share)
+    counts = df.groupBy(*bars, fill).agg(F.sum(F.lit(weight)).alias("count"))
+    return counts.withColumn("share", share)
 
 
 def break_histograms(
@@ -92,19 +98,9 @@ def density_curves(df: DataFrame, by: Sequence[str], column: str, points: int) -
     only the points within its reach.
     """
     ranked = ranked_values(df.where(F.col(column).isNotNull()), by, column)
-    value, copies, count = F.col("value"), F.col("copies"), F.max("value_count")
-    quartiles = ranked.groupBy(*by).agg(
-        count.alias("size"),
-        F.min(value).alias("low"),
-        ((F.max(value) - F.min(value)) / (points - 1)).alias("step"),
-        (quantile(0.75) - quantile(0.25)).alias("iqr"),
-    )
-    deviations = df.groupBy(*by).agg(F.stddev_samp(column).alias("deviation"))
-    rule = 0.9 * F.least("deviation", F.col("iqr") / 1.34) * F.pow("size", -0.2)
-    grids = materialize(
-        join_groups(quartiles.where("iqr > 0"), deviations, by).withColumn("bandwidth", rule)
-    )
+    grids = materialize(_density_grids(df, ranked, by, column, points))
 
+    value, copies = F.col("value"), F.col("copies")
     low, step, bandwidth = F.col("low"), F.col("step"), F.col("bandwidth")
     position = low + F.col("point_no") * step
     first = F.greatest(F.floor((value - KERNEL_REACH * bandwidth - low) / step), F.lit(0))
@@ -131,3 +127,18 @@ def density_curves(df: DataFrame, by: Sequence[str], column: str, points: int) -
         bandwidth,
         F.when(density >= SMALLEST_DENSITY, density).otherwise(0.0).alias("density"),
     )
+
+
+def _density_grids(
+    df: DataFrame, ranked: DataFrame, by: Sequence[str], column: str, points: int
+) -> DataFrame:
+    """Per group that has a `bandwidth`: its `size`, and the `low` end and `step` of its points."""
+    ranges = ranked.groupBy(*by).agg(
+        F.max("value_count").alias("size"),
+        F.min("value").alias("low"),
+        ((F.max("value") - F.min("value")) / (points - 1)).alias("step"),
+        (quantile(0.75) - quantile(0.25)).alias("iqr"),
+    )
+    deviations = df.groupBy(*by).agg(F.stddev_samp(column).alias("deviation"))
+    rule = 0.9 * F.least("deviation", F.col("iqr") / 1.34) * F.pow("size", -0.2)
+    return join_groups(ranges.where("iqr > 0"), deviations, by).withColumn("bandwidth", rule)

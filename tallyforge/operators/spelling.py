@@ -154,7 +154,7 @@ def _without(word: Column, position: Column) -> Column:
 
 
 def _signatures(word: Column, edits: int) -> Column:
-    """A word's signatures. Any word within `edits` that is no longer has one marked as_longer."""
+    """A word's signatures. Two words within `edits` share one that the longer marks as_longer."""
     length = F.length(word)
 
     def remain(text: Column) -> Column:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.dates import parse_month_year
 from tallyforge.operators.charts import bar_counts
 from tallyforge.operators.encoding import with_first_seen_codes
 from tallyforge.operators.moments import correlations
 from tallyforge.operators.reshape import unpivot_text
-from tallyforge.plans.loans.cleaning import read_loans, typed_fields, years_employed
+from tallyforge.plans.loans.cleaning import credit_opened, read_loans, typed_fields, years_employed
 
+AS_STORED = ("term", "grade", "sub_grade", "addr_state", "purpose")
 CODED = ("grade", "home_ownership", "verification_status", "loan_status")
 CORRELATED = (
     "loan_amnt",
@@ -25,17 +27,25 @@ CORRELATED = (
 
 
 def status_by_attribute(loans: DataFrame) -> DataFrame:
-    """For each value of nine attributes, the loans per status and their share of that value."""
-    fields = typed_fields()
+    """For each value of nine attributes, the loans per status and their share of that value.
+
+    The stored texts are counted first, so that only the different ones need parsing.
+    """
+    text = F.col("value")
     derived = {
-        "emp_length": F.coalesce(years_employed(), "emp_length"),
-        "issue_month": F.month(fields["issue_date"]),
-        "issue_year": F.year(fields["issue_date"]),
-        "credit_year": F.year(fields["credit_date"]),
+        "emp_length": ("emp_length", F.coalesce(years_employed(text), text)),
+        "issue_month": ("issue_d", F.month(parse_month_year(text))),
+        "issue_year": ("issue_d", F.year(parse_month_year(text))),
+        "credit_year": ("earliest_cr_line", F.year(credit_opened(text))),
     }
-    attributes = ["term", "grade", "sub_grade", "addr_state", "purpose", *derived]
-    values = unpivot_text(loans.withColumns(derived), attributes, ["loan_status"])
-    counts = bar_counts(values, ["attribute", "value"], "loan_status")
+    sources = loans.withColumns({name: F.col(source) for name, (source, _) in derived.items()})
+    texts = unpivot_text(sources, [*AS_STORED, *derived], ["loan_status"])
+
+    value = F.when(F.col("attribute").isin(*AS_STORED), text)
+    for name, (_, reading) in derived.items():
+        value = value.when(F.col("attribute") == name, reading.cast("string"))
+    values = texts.groupBy(*texts.columns).count().withColumn("value", value)
+    counts = bar_counts(values, ["attribute", "value"], "loan_status", weight=F.col("count"))
     return counts.toDF("attribute", "attribute_value", "loan_status", "loan_count", "status_share")
 
 

@@ -21,19 +21,23 @@ def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_missing_as_null(read_table(spark, data_dir, "loans"))
 
 
-def years_employed() -> Column:
-    """The whole years in emp_length, as digits: '< 1 year' gives '0' and '10+ years' '10'."""
-    length = F.col("emp_length")
+def years_employed(length: Column) -> Column:
+    """The whole years of an employment, as digits: '< 1 year' gives '0' and '10+ years' '10'."""
     return F.when(length.like("%<%1%"), "0").otherwise(first_digits(length))
 
 
+def credit_opened(month: Column) -> Column:
+    """The first day of the month in which a credit line was opened."""
+    return no_later_than(parse_month_year(month), LAST_CREDIT_YEAR)
+
+
 def typed_fields() -> dict[str, Column]:
     """The cleaned form of each text field. Percentages become fractions."""
-    credit_date = no_later_than(parse_month_year(F.col("earliest_cr_line")), LAST_CREDIT_YEAR)
+    credit_date = credit_opened(F.col("earliest_cr_line"))
     return {
         "emp_title": F.coalesce("emp_title", F.lit(DEFAULT_TITLE)),
         "term_months": first_digits(F.col("term")).cast("int"),
-        "emp_years": years_employed().cast("int"),
+        "emp_years": years_employed(F.col("emp_length")).cast("int"),
         "int_rate": percent_points(F.col("int_rate")) / 100,
         "revol_util": percent_points(F.col("revol_util")) / 100,
         "issue_date": parse_month_year(F.col("issue_d")),

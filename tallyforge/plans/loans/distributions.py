@@ -71,18 +71,19 @@ def loan_rate_amount_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     rate, amount = F.col("rate"), F.col("loan_amnt")
     return (
         read_loans(spark, data_dir)
+        .where(amount.isNotNull())
         .withColumn("rate", percent_points(F.col("int_rate")))
-        .dropna(subset=["rate", "loan_amnt"])
         .groupBy(
             F.floor(rate).alias("rate_percent"),
             round_down(amount, 1000).alias("amount_low"),
             "loan_status",
         )
         .agg(
-            F.count("*").alias("loan_count"),
+            F.count(rate).alias("loan_count"),
             (F.avg(rate) / 100).alias("mean_rate"),
             F.avg(amount).alias("mean_amount"),
         )
+        .where("loan_count > 0")
     )
 
 
@@ -97,7 +98,7 @@ def loan_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_dti_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth distribution of the debt-to-income ratio within each income decile."""
-    loans = read_loans(spark, data_dir).select("annual_inc", "dti").dropna(subset="annual_inc")
+    loans = read_loans(spark, data_dir).select("annual_inc", "dti").where("annual_inc IS NOT NULL")
     band = band_of("annual_inc", quantile_edges(loans, "annual_inc", INCOME_BANDS))
     return density_curves(loans.withColumn("band", band), ["band"], "dti", points=512)
 
@@ -107,7 +108,7 @@ def loan_income_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
     shares = [percent / 100 for percent in PERCENT_POINTS]
     sketches = (
         read_loans(spark, data_dir)
-        .dropna(subset="annual_inc")
+        .where("annual_inc IS NOT NULL")
         .rollup("addr_state")
         .agg(
             F.when(F.grouping("addr_state") == 1, "all").otherwise("state").alias("grain"),

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.background import background
 from tallyforge.sources.tables import read_table, with_missing_as_null
 from tallyforge.sources.versions import VersionedFolder
+from tallyforge.sources.workspace import materialize
 
 _HISTORY = ("first_line", "versions")
 
@@ -23,25 +25,30 @@ class LoanBook:
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new loans and update the known ones of a delivery of different lines."""
         previous = self._versions.current()
-        merged_lines = delivery.select("line_no")
-        if previous:
-            known_lines = self._stored(previous.path, "lines", like=merged_lines)
-            delivery = delivery.join(known_lines, "line_no", "anti")
-            merged_lines = delivery.select("line_no").unionByName(known_lines)
-
-        rows = with_missing_as_null(delivery).withColumns(
-            {"first_line": F.col("line_no"), "versions": F.lit(1).cast("long")}
+        if previous is None:
+            self._publish(_one_row_per_loan(_as_book_rows(delivery)), delivery.select("line_no"))
+            return
+
+        known_lines = self._stored(previous.path, "lines", like=delivery.select("line_no"))
+        fresh = materialize(_as_book_rows(delivery).join(known_lines, "line_no", "anti"))
+        # Only the loans that the delivery touches are regrouped; the others are just copied.
+        book = self._stored(previous.path, "book", like=fresh)
+        touched = fresh.select("loan_id").distinct()
+        changed = _one_row_per_loan(book.join(touched, "loan_id", "semi").unionByName(fresh))
+        self._publish(
+            changed.unionByName(book.join(touched, "loan_id", "anti")),
+            known_lines.unionByName(fresh.select("line_no")),
         )
-        if previous:
-            rows = rows.unionByName(self._stored(previous.path, "book", like=rows))
-        with self._versions.publish() as path:
-            _one_row_per_loan(rows).write.parquet(f"{path}/book")
-            merged_lines.write.parquet(f"{path}/lines")
 
     def read(self) -> DataFrame:
         """The current line of every loan, with the loan's first_line and its number of versions."""
         return self._versions.read("book")
 
+    def _publish(self, book: DataFrame, lines: DataFrame) -> None:
+        with self._versions.publish() as path, background(self._spark) as start:
+            start(lines.write.parquet, f"{path}/lines")
+            book.write.parquet(f"{path}/book")
+
     def _stored(self, version_path: str, name: str, like: DataFrame) -> DataFrame:
         return self._spark.read.schema(like.schema).parquet(f"{version_path}/{name}")
 
@@ -53,6 +60,11 @@ def merge_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> D
     return book.read()
 
 
+def _as_book_rows(lines: DataFrame) -> DataFrame:
+    history = {"first_line": F.col("line_no"), "versions": F.lit(1).cast("long")}
+    return with_missing_as_null(lines).withColumns(history)
+
+
 def _one_row_per_loan(rows: DataFrame) -> DataFrame:
     line = F.struct(*rows.drop("loan_id", *_HISTORY).columns)
     loans = rows.groupBy("loan_id").agg(

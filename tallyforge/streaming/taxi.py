@@ -14,11 +14,9 @@ KEYS = ("hour_start", "pickup_point")
 
 def hourly_gap(requests: DataFrame, folder: str) -> RunningTotals:
     """Requests, met requests and the gap per hour and pickup point, for a stream of requests."""
-    timed = requests.withColumn("requested_at", parse_day_first_time(F.col("request_timestamp")))
-    readable = timed.dropna(subset="requested_at").select(
-        "request_id", "requested_at", "pickup_point", "request_status"
-    )
-    return RunningTotals(readable, "request_id", _count_outcomes, KEYS, folder)
+    time = parse_day_first_time(F.col("request_timestamp")).alias("requested_at")
+    timed = requests.select("request_id", time, "pickup_point", "request_status")
+    return RunningTotals(timed, "request_id", _count_outcomes, KEYS, folder)
 
 
 def keep_unreadable(requests: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -42,7 +40,7 @@ def taxi_gap_stream(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _count_outcomes(requests: DataFrame) -> DataFrame:
-    hourly = requests.withColumns(
+    hourly = requests.dropna(subset="requested_at").withColumns(
         {"hour_start": start_of_hour(F.col("requested_at")), "count": F.lit(1)}
     )
     return outcomes(hourly, *KEYS).selectExpr(*KEYS, "requests", "completed AS met", "gap")

@@ -54,7 +54,8 @@ def test_distinct_estimates_are_within_five_percent(spark, tables):
         SELECT segment, market, count(*), count(DISTINCT cust_id), count(DISTINCT order_id),
                count(DISTINCT prod_id)
         FROM store_orders GROUP BY ALL""")
-    estimates = {row[:2]: row for row in audit.segment_customers_approx(spark, tables.dir).collect()}
+    result = audit.segment_customers_approx(spark, tables.dir)
+    estimates = {row[:2]: row for row in result.collect()}
     assert len(estimates) == len(exact)
     for row in exact:
         assert estimates[row[:2]].line_count == row[2]

@@ -1,6 +1,5 @@
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
 from tallyforge.sources.tables import small_table
 from tallyforge.streaming.loan_book import LoanBook, merge_delivery
@@ -31,14 +30,20 @@ def test_a_whole_table_merges_with_all_its_columns(spark, rough, tmp_path):
     assert_same_rows(book.select(*columns), expected)
 
 
-def test_a_merge_that_stopped_leaves_the_book_intact_and_can_be_repeated(spark, tmp_path):
-    book = LoanBook(spark, str(tmp_path))
+def test_a_merge_that_stopped_half_way_can_be_repeated(spark, tmp_path, monkeypatch):
+    book, write = LoanBook(spark, str(tmp_path)), DataFrameWriter.parquet
     book.merge(delivery(spark, EARLY))
     before = book.read().collect()
 
-    failing = F.raise_error(F.lit("a made-up failure")).cast("string")
-    with pytest.raises(PySparkException, match="made-up"):
-        book.merge(delivery(spark, LATE).repartition(2).withColumn("loan_status", failing))
+    def write_only_the_lines(writer, path, **options):
+        if path.endswith("/book"):
+            raise InterruptedError("a made-up stop")
+        write(writer, path, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", write_only_the_lines)
+        book.merge(delivery(spark, LATE))
+    assert len(list(tmp_path.glob("*/lines"))) == 2
     assert_same_rows(book.read(), before)
 
     book.merge(delivery(spark, LATE))
