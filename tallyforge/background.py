@@ -16,15 +16,19 @@ Start = Callable[..., Future]
 def background(spark: SparkSession) -> Iterator[Start]:
     """Yield `start(step, *inputs)`. Leaving the block waits for all steps and raises a failure.
 
-    Steps inherit the caller's job group and scheduler pool.
+    Steps inherit the caller's job group and scheduler pool. After a failure no further one begins.
     """
+    pool = ThreadPoolExecutor(CONCURRENT_STEPS)
     futures: list[Future] = []
-    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
 
-        def start(step: Callable, *inputs) -> Future:
-            futures.append(pool.submit(inheritable_thread_target(spark)(step), *inputs))
-            return futures[-1]
+    def start(step: Callable, *inputs) -> Future:
+        future = pool.submit(inheritable_thread_target(spark)(step), *inputs)
+        futures.append(future)
+        return future
 
+    try:
         yield start
         for future in futures:
             future.result()
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -95,11 +95,8 @@ def _with_other_slices(
     slices: DataFrame, by: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add _before_x and _after_x: amount x summed over the group's earlier and later slices."""
-    in_order = Window.partitionBy(*by).orderBy(_SLICE)
-    sides = {
-        "_before": in_order.rowsBetween(Window.unboundedPreceding, -1),
-        "_after": in_order.rowsBetween(1, Window.unboundedFollowing),
-    }
+    passed = Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    sides = {"_before": passed.orderBy(_SLICE), "_after": passed.orderBy(F.desc(_SLICE))}
     nothing = F.lit(0).cast("long")
     if len(slices.inputFiles()) <= 1:
         return slices.withColumns({f"{side}_{name}": nothing for side in sides for name in amounts})

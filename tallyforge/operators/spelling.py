@@ -5,18 +5,32 @@ signature, and the signatures are chosen so that no pair within the edit limit c
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions.edits import edit_signatures, without_character
 from tallyforge.operators.components import connected_components
 from tallyforge.operators.joins import join_groups, lookup_join, with_group_totals
 from tallyforge.operators.sizing import spread
 from tallyforge.sources.workspace import materialize
 
-# Up to this length a word is known by what remains after deletions, which is very selective.
-# Longer words would have too many such remains, and are known by their pieces instead.
-SHORT_WORD = 16
+
+class Closeness(NamedTuple):
+    """When two spellings count as one word.
+
+    They must be within `max_edits`, and these must be at most `share` of the longer one, since
+    short words are always few edits apart.
+    """
+
+    max_edits: int
+    share: Fraction
+
+    def holds(self, a: Column | str, b: Column | str) -> Column:
+        """Whether two spellings are close."""
+        allowed = F.greatest(F.length(a), F.length(b)) * self.share.numerator
+        return (F.levenshtein(a, b, self.max_edits) * self.share.denominator).between(0, allowed)
 
 
 def vocabulary(df: DataFrame, spelling: Column) -> DataFrame:
@@ -25,54 +39,78 @@ def vocabulary(df: DataFrame, spelling: Column) -> DataFrame:
     return materialize(words.groupBy("spelling").agg(F.count("*").alias("frequency")))
 
 
-def similar_pairs(words: DataFrame, max_edits: int, close_share: Fraction) -> DataFrame:
-    """Every pair of spellings within `max_edits`, the first before the second by code point.
-
-    A pair is_close if its distance is at most `close_share` of the longer spelling, which keeps
-    short words that merely have few letters apart.
-    """
-    word = F.struct("spelling", "frequency").alias("word")
-    signatures = F.inline(_signatures(F.col("spelling"), max_edits))
-    filed = materialize(spread(words, "spelling").select(word, signatures))
+def similar_pairs(words: DataFrame, closeness: Closeness) -> DataFrame:
+    """Every pair of spellings within the edit limit, in code point order, and if it is close."""
+    filed = _filed(words, closeness.max_edits)
     candidates = lookup_join(
         filed.selectExpr("signature", "word AS shorter"),
         filed.where("as_longer").selectExpr("signature", "word AS longer"),
         ["signature"],
     )
-
     shorter, longer = F.col("shorter.spelling"), F.col("longer.spelling")
     same_length = F.length(shorter) == F.length(longer)
     once = (F.length(shorter) < F.length(longer)) | (same_length & (shorter < longer))
-    pairs = candidates.where(once).select("shorter", "longer").distinct()
-    first, second = F.least("shorter", "longer"), F.greatest("shorter", "longer")
-    distance = F.levenshtein(shorter, longer, max_edits)
-    is_close = distance * close_share.denominator <= F.length(longer) * close_share.numerator
-    return pairs.where(distance >= 0).select(
-        first["spelling"].alias("spelling_a"),
-        second["spelling"].alias("spelling_b"),
-        distance.alias("edit_distance"),
-        first["frequency"].alias("frequency_a"),
-        second["frequency"].alias("frequency_b"),
-        is_close.alias("is_close"),
+    pairs = candidates.where(once).selectExpr(
+        "if(shorter.spelling < longer.spelling, shorter, longer) AS a",
+        "if(shorter.spelling < longer.spelling, longer, shorter) AS b",
     )
 
+    distance = F.levenshtein("a.spelling", "b.spelling", closeness.max_edits)
+    return (
+        pairs.distinct()
+        .where(distance >= 0)
+        .select(
+            F.col("a.spelling").alias("spelling_a"),
+            F.col("b.spelling").alias("spelling_b"),
+            distance.alias("edit_distance"),
+            (-F.col("a.rarity")).alias("frequency_a"),
+            (-F.col("b.rarity")).alias("frequency_b"),
+            closeness.holds("a.spelling", "b.spelling").alias("is_close"),
+        )
+    )
 
-def close_links(pairs: DataFrame) -> DataFrame:
-    """The close ones among `similar_pairs`, as links for `spelling_groups`."""
-    return pairs.where("is_close").select("spelling_a", "spelling_b")
 
+def close_links(words: DataFrame, closeness: Closeness) -> DataFrame:
+    """Links for `spelling_groups` that connect all close spellings."""
+    return _close_partners(words, closeness).selectExpr("word.spelling", "partner.spelling AS hub")
 
-def likeliest_corrections(pairs: DataFrame) -> DataFrame:
-    """For each spelling that is close to a more frequent one, the most frequent as `correction`.
+
+def likeliest_corrections(words: DataFrame, closeness: Closeness) -> DataFrame:
+    """The vocabulary with the commonest spelling close to each, perhaps itself, as `correction`.
 
     Unlike a chain of links, a single step cannot drift from one word to another.
     """
-    ends = [_commonest_first(f"spelling_{end}", f"frequency_{end}") for end in "ab"]
-    return (
-        pairs.where("is_close")
-        .groupBy(F.greatest(*ends)["spelling"].alias("spelling"))
-        .agg(F.min(F.least(*ends))["spelling"].alias("correction"))
+    best = _close_partners(words, closeness).groupBy("word").agg(F.min("partner").alias("partner"))
+    return best.selectExpr(
+        "word.spelling",
+        "-word.rarity AS frequency",
+        "partner.spelling AS correction",
+        "-partner.rarity AS correction_frequency",
+    )
+
+
+def _close_partners(words: DataFrame, closeness: Closeness) -> DataFrame:
+    """For each `word`, enough close `partner` words to reach all others, the commonest among them.
+
+    Misspellings crowd around a common word, so a word first meets only the commonest one under each
+    of its signatures. Those that are close to it are connected through it. Only a word that is not
+    goes on to meet the others under that signature.
+    """
+    filed = _filed(words, closeness.max_edits).drop("as_longer")
+    is_close = closeness.holds("word.spelling", "partner.spelling")
+    with_commonest = with_group_totals(filed, ["signature"], F.min("word").alias("partner"))
+    with_others = lookup_join(
+        with_commonest.where(~is_close).drop("partner"),
+        filed.withColumnRenamed("word", "partner"),
+        ["signature"],
     )
+    return with_commonest.unionByName(with_others).where(is_close).drop("signature")
+
+
+def _filed(words: DataFrame, max_edits: int) -> DataFrame:
+    """Every `word` under each of its signatures."""
+    signatures = F.inline(edit_signatures(F.col("spelling"), max_edits))
+    return materialize(spread(words, "spelling").select(_commonest_first(), signatures))
 
 
 def one_slip_links(words: DataFrame) -> DataFrame:
@@ -86,7 +124,7 @@ def one_slip_links(words: DataFrame) -> DataFrame:
     spelling, gap = F.col("spelling"), F.col("gap")
     every_gap = F.explode(F.sequence(F.lit(0), F.length(spelling)))
     gaps = spread(words, "spelling").withColumn("gap", every_gap)
-    remainder = F.when(gap == 0, spelling).otherwise(_without(spelling, gap))
+    remainder = F.when(gap == 0, spelling).otherwise(without_character(spelling, gap))
     file = Window.partitionBy("file").orderBy(gap)
     whole_word = F.when(F.first(gap).over(file) == 0, F.col("file"))
     same_gap = F.min(spelling).over(file.rangeBetween(Window.currentRow, Window.currentRow))
@@ -104,7 +142,7 @@ def spelling_groups(words: DataFrame, links: DataFrame) -> DataFrame:
     groups = with_group_totals(
         materialize(words.join(linked, "spelling")),
         ["root"],
-        F.min(_commonest_first("spelling", "frequency"))["spelling"].alias("canonical"),
+        F.min(_commonest_first())["spelling"].alias("canonical"),
         F.count("*").alias("group_size"),
     )
     return words.join(groups.drop("frequency"), "spelling", "left").select(
@@ -144,61 +182,6 @@ def with_diameter(groups: DataFrame) -> DataFrame:
     return join_groups(members, widest, ["canonical"]).select(*groups.columns, "diameter")
 
 
-def _commonest_first(spelling: str, frequency: str) -> Column:
-    """A spelling in a form that sorts by falling frequency, then by code point."""
-    return F.struct((-F.col(frequency)).alias("rarity"), F.col(spelling).alias("spelling"))
-
-
-def _without(word: Column, position: Column) -> Column:
-    return F.overlay(word, F.lit(""), position, F.lit(1))
-
-
-def _signatures(word: Column, edits: int) -> Column:
-    """A word's signatures. Two words within `edits` share one that the longer marks as_longer."""
-    length = F.length(word)
-
-    def remain(text: Column) -> Column:
-        return _signature(F.xxhash64(text), F.length(text) == F.greatest(length - edits, F.lit(0)))
-
-    remains = F.when(length <= SHORT_WORD, F.transform(_remains(word, edits), remain))
-    long_partners = F.filter(F.sequence(length, length + edits), lambda n: n > SHORT_WORD)
-    pieces = F.flatten(F.transform(long_partners, lambda n: _pieces(word, n, edits)))
-    return F.concat(remains.otherwise(F.array()), pieces)
-
-
-def _signature(signature: Column, as_longer: Column) -> Column:
-    return F.struct(signature.alias("signature"), as_longer.alias("as_longer"))
-
-
-def _remains(word: Column, deletions: int) -> Column:
-    """Everything that up to so many deletions leave of a word.
-
-    Each edit costs the longer word at most one character of what both have in common.
-    """
-
-    def one_fewer(text: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda i: _without(text, i))
-
-    remains = F.array(word)
-    for _ in range(deletions):
-        remains = F.array_distinct(F.flatten(F.transform(remains, one_fewer)))
-    return remains
-
-
-def _pieces(word: Column, partner_length: Column, edits: int) -> Column:
-    """The parts of a word that could be one of the `edits` + 1 pieces of a partner so long.
-
-    So many edits leave at least one piece intact, and move it by at most their number.
-    """
-
-    def readings(piece: Column) -> Column:
-        start, end = ((partner_length * k / (edits + 1)).cast("int") for k in (piece, piece + 1))
-        return F.transform(
-            F.sequence(F.greatest(start - edits, F.lit(0)), start + edits),
-            lambda offset: _signature(
-                F.xxhash64(partner_length, piece, word.substr(offset + 1, end - start)),
-                (offset == start) & (partner_length == F.length(word)),
-            ),
-        )
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(edits)), readings))
+def _commonest_first() -> Column:
+    """A spelling as a `word` that sorts by falling frequency, then by code point."""
+    return F.struct((-F.col("frequency")).alias("rarity"), "spelling").alias("word")

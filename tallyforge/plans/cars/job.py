@@ -46,18 +46,16 @@ def car_price_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _make_corrections(report: Report, raw: DataFrame) -> DataFrame:
     """The `make` meant by each `spelling`: the approved correction, else the likeliest one."""
-    vocabulary = makes.make_vocabulary(raw)
-    pairs = report.write("similar_makes", makes.similar_makes(vocabulary))
-    guess = F.when(~F.col("spelling").isin(*makes.CORRECTIONS), F.col("correction"))
-    make = makes.approved_make(F.coalesce(guess, "spelling")).alias("make")
-    guessed = vocabulary.join(likeliest_corrections(pairs), "spelling", "left")
-    return report.write("make_corrections", guessed.select("spelling", "frequency", make))
+    guessed = likeliest_corrections(makes.make_vocabulary(raw), makes.SAME_MAKE)
+    approved = F.col("spelling").isin(*makes.CORRECTIONS)
+    make = makes.approved_make(F.when(approved, F.col("spelling")).otherwise(F.col("correction")))
+    return report.write("similar_makes", guessed.withColumn("make", make))
 
 
 def _prepare(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Each complete, named car once, with its make and its side of the split."""
     cars = raw.dropna().where(F.col("car_name") != "").withColumn("spelling", makes.written_make())
-    named = lookup_join(cars, corrections.drop("frequency"), ["spelling"], "left")
+    named = lookup_join(cars, corrections.select("spelling", "make"), ["spelling"], "left")
     split = train_or_test("car_id", TRAIN_SHARE, SEED)
     return named.drop("spelling", "car_name").distinct().withColumn("split", split)
 

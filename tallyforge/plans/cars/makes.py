@@ -18,10 +18,9 @@ CORRECTIONS = {
     "wokenritt": "wolkenritt",
 }
 
-# Spellings within so many edits are worth a look. They are taken for the same make if the edits
-# also are at most this share of the longer one, since short makes are always few edits apart.
-MAX_EDITS = 3
-CLOSE_SHARE = Fraction(2, 5)
+# Makes within three edits are worth a look. They are taken for the same make if at most two fifths
+# of the longer one differ.
+SAME_MAKE = spelling.Closeness(max_edits=3, share=Fraction(2, 5))
 
 
 def written_make() -> Column:
@@ -40,20 +39,15 @@ def make_vocabulary(cars: DataFrame) -> DataFrame:
     return spelling.vocabulary(makes, F.col("make"))
 
 
-def similar_makes(makes: DataFrame) -> DataFrame:
-    """The pairs of a make vocabulary that are worth a look."""
-    return spelling.similar_pairs(makes, MAX_EDITS, CLOSE_SHARE)
-
-
 def car_make_spelling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of makes within three edits, with their frequencies, for a person to check."""
-    pairs = similar_makes(make_vocabulary(read_table(spark, data_dir, "cars")))
+    pairs = spelling.similar_pairs(make_vocabulary(read_table(spark, data_dir, "cars")), SAME_MAKE)
     return pairs.toDF("make_a", "make_b", "edit_distance", "cars_a", "cars_b", "is_close")
 
 
 def car_make_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each make with its group's most frequent spelling, and the size and spread of that group."""
     makes = make_vocabulary(read_table(spark, data_dir, "cars"))
-    links = spelling.close_links(similar_makes(makes))
+    links = spelling.close_links(makes, SAME_MAKE)
     groups = spelling.with_diameter(spelling.spelling_groups(makes, links))
     return groups.toDF("make", "car_count", "canonical_make", "group_spellings", "group_diameter")

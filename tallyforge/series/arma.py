@@ -19,7 +19,8 @@ def fit_arma(
     """Each series' maximal log-likelihood, NaN if unusable, and its predictions and forecasts."""
     count, length = values.shape
     scale = np.abs(values).max(axis=1, keepdims=True).clip(1e-100)
-    x = values / scale
+    # Without the noise in their last digits, sums taken in any order lead to the same search.
+    x = (values / scale).round(9)
     parameters = _minimise_squares(
         lambda trial, rows: _evened_innovations(trial, x[rows], p, constant), count, p + q
     )

@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations, pairwise
+from string import ascii_lowercase
 
 import pytest
 
@@ -34,7 +35,7 @@ def words(spark, frequencies):
 @pytest.mark.parametrize("max_edits", [1, 3])
 def test_no_similar_pair_is_missed(words, frequencies, max_edits):
     distances = ((a, b, edit_distance(a, b)) for a, b in combinations(frequencies, 2))
-    pairs = spelling.similar_pairs(words, max_edits, Fraction(2, 5))
+    pairs = spelling.similar_pairs(words, spelling.Closeness(max_edits, Fraction(2, 5)))
     assert_same_rows(
         pairs.select("spelling_a", "spelling_b", "edit_distance"),
         [pair for pair in distances if pair[2] <= max_edits],
@@ -47,11 +48,26 @@ def test_groups_and_diameters_match_a_comparison_of_all_pairs(words, frequencies
     assert_same_rows(groups, expected)
 
 
-def test_a_correction_takes_one_step_towards_the_more_frequent(spark):
-    counts = [("torvella", 90), ("torvela", 9), ("toela", 1), ("ab", 5), ("ac", 1)]
-    words = small_table(spark, counts, "spelling string, frequency bigint")
-    corrections = spelling.likeliest_corrections(spelling.similar_pairs(words, 2, Fraction(2, 5)))
-    assert_same_rows(corrections, [("torvela", "torvella"), ("toela", "torvela")])
+def test_meeting_the_commonest_first_loses_no_link_and_no_correction(words, frequencies):
+    closeness = spelling.Closeness(3, Fraction(2, 5))
+    close = {
+        a: [b for b in frequencies if edit_distance(a, b) <= min(3, 2 * max(len(a), len(b)) / 5)]
+        for a in frequencies
+    }
+    groups = spelling.spelling_groups(words, spelling.close_links(words, closeness))
+    expected = brute_force.spelling_groups(frequencies, lambda a, b: b in close[a])
+    assert_same_rows(groups, [row[:4] for row in expected])
+
+    corrections = spelling.likeliest_corrections(words, closeness).select("spelling", "correction")
+    assert_same_rows(corrections, [(a, max(close[a], key=frequencies.get)) for a in frequencies])
+
+
+def test_a_crowd_of_misspellings_is_linked_without_its_pairs(spark):
+    slips = {"torvella"[:i] + c + "torvella"[i + 1 :]: 1 for i in range(8) for c in ascii_lowercase}
+    counts = slips | {"torvella": 1000}
+    words = small_table(spark, counts.items(), "spelling string, frequency bigint")
+    links = spelling.close_links(words, spelling.Closeness(3, Fraction(2, 5))).distinct()
+    assert len(counts) <= links.count() < 10 * len(counts)
 
 
 @pytest.mark.parametrize("links_per_batch", ["3", "10000"])

@@ -128,6 +128,6 @@ def test_job_prices_every_complete_car_and_holds_up_on_the_test_cars(spark, roug
     tables = published(spark, car_price_model, tmp_path)
     terms = tables["coefficients"].query("term != 'intercept'")
     assert (terms.p_value < 0.001).all() and (terms.vif <= 5).all()
-    corrections = dict(zip(tables["make_corrections"].spelling, tables["make_corrections"].make))
+    corrections = dict(zip(tables["similar_makes"].spelling, tables["similar_makes"].make))
     assert corrections["wr"] == "wolkenritt" and corrections["torvélla"] == "torvella"
     assert tables["repeated_rows"].distinct_rows.item() == len(cars)
