@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-# Maps a block of input rows to a block of features.
+# Maps a block of input rows to a block of features, which should be of the order of 1 or less.
 FeatureMap = Callable[[np.ndarray], np.ndarray]
 
 

@@ -127,6 +127,11 @@ class _Trial:
     def aic(self) -> float:
         return self.reached.deviance + 2 * (len(self.terms) + 1)
 
+    def accepts(self, deviance: float) -> bool:
+        """A step must not make things worse; a predicted start need only not be wild."""
+        allowance = 0.5 if self.gain == math.inf else 1e-12
+        return deviance <= self.reached.deviance * (1 + allowance)
+
 
 class LogisticRegression:
     """See `logistic_regression`. `nearby` approximates the models around the latest fit."""
@@ -193,7 +198,7 @@ class LogisticRegression:
         curvatures = dict(zip(curved, curvatures + np.diag(self._penalties)))
 
         for i, trial in enumerate(trials):
-            if deviances[i] > trial.reached.deviance * (1 + 1e-12):
+            if not trial.accepts(deviances[i]):
                 trial.target = (trial.target + trial.reached.point) / 2
                 continue
             trial.reached = replace(

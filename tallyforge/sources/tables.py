@@ -17,6 +17,9 @@ from tallyforge.sources.workspace import exists
 
 SEPARATORS = {".csv": ",", ".tsv": "\t"}
 
+# By default a stream ignores a new file whose modification time is over a week behind the others.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, from name.parquet or else name.csv or name.tsv.
@@ -57,7 +60,7 @@ def stream_table(
     # The braces make the path a pattern, which lets a stream read a single file as well.
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
 

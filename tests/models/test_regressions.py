@@ -98,6 +98,21 @@ def test_logistic_fit_agrees_with_sparks_own(rows):
     assert fit.aic == pytest.approx(theirs.summary.aic)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, rows, frame):
+    with logistic_regression(rows, columns(*NAMES), F.col("hit")) as regression:
+        spark.catalog.clearCache()
+        fit = regression.fit(("a", "b"))
+    expected = brute_force.logistic(frame[["a", "b"]], frame.hit)
+    assert fit.estimates == pytest.approx(expected.estimates)
+
+
+def test_without_terms_the_intercept_is_the_overall_log_odds(rows, frame):
+    with logistic_regression(rows, columns("a"), F.col("hit")) as regression:
+        regression.fit()
+        [intercept] = regression.fit(()).estimates
+    assert intercept == pytest.approx(math.log(frame.hit.mean() / (1 - frame.hit.mean())), rel=1e-9)
+
+
 def test_racing_the_neighbours_picks_what_fitting_them_all_would(spark, rows, frame):
     with logistic_regression(rows, columns(*NAMES), F.col("hit")) as regression:
         steps = stepwise_aic(regression)

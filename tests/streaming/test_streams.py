@@ -1,3 +1,4 @@
+import os
 from collections.abc import Iterator
 from pathlib import Path
 from shutil import copy
@@ -17,12 +18,16 @@ from tests.support import assert_same_rows, name_of
 
 
 def deliveries(tables, name: str, inbox: Path) -> Iterator[None]:
-    """Put a table into the inbox in three overlapping files, one per step."""
+    """Put a table into the inbox in three overlapping files, each dated months before the last."""
     table = pq.read_table(Path(tables.dir, f"{name}.parquet"))
     (inbox / f"{name}.parquet").mkdir(parents=True)
     third = len(table) // 3
     for number, part in enumerate([table[2 * third :], table[: third + 50], table[third:]]):
-        pq.write_table(part, inbox / f"{name}.parquet" / f"{number}.parquet")
+        path = inbox / f"{name}.parquet" / f"{number}.parquet"
+        unfinished = path.with_name("_unfinished")
+        pq.write_table(part, unfinished)
+        os.utime(unfinished, (0, 1e9 - number * 1e7))
+        unfinished.rename(path)
         yield
 
 
@@ -62,6 +67,23 @@ def test_a_crashed_batch_counts_exactly_once(spark, rough, tmp_path, monkeypatch
     rough.check(totals.read(), plain_sql.SEGMENT_MONTHLY_STREAM)
 
 
+def test_a_stream_can_run_at_intervals_and_be_stopped_at_any_time(spark, rough, tmp_path):
+    arrivals = deliveries(rough, "store_orders", tmp_path)
+    next(arrivals)
+    orders = stream_table(spark, str(tmp_path), "store_orders")
+    totals = monthly_totals(orders, str(tmp_path / "out"))
+    query = totals.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert not totals.read().isEmpty()
+        list(arrivals)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    totals.start().awaitTermination()
+    rough.check(totals.read(), plain_sql.SEGMENT_MONTHLY_STREAM)
+
+
 def test_unreadable_requests_are_kept_apart(spark, rough, tmp_path):
     taxi_gap_stream(spark, rough.dir, str(tmp_path))
     unreadable = spark.read.parquet(str(tmp_path / "taxi_gap_stream" / "unreadable"))
