@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.profiling import null_counts, varying_columns
+from tallyforge.operators.sizing import spread
 from tallyforge.plans.loans import attributes, cleaning, distributions
 from tallyforge.sources.reports import Report, publish_report
 
@@ -38,6 +39,7 @@ def _write_cleaned_book(report: Report, loans: DataFrame) -> None:
     """The book with its text fields typed and its single-valued columns dropped."""
     kept = varying_columns(loans)
     constant = [name for name in loans.columns if name not in kept]
-    book = report.write("loans", loans.withColumns(cleaning.typed_fields()).drop(*constant))
+    typed = spread(loans, "line_no").withColumns(cleaning.typed_fields())
+    book = report.write("loans", typed.drop(*constant))
     report.write("columns", cleaning.column_decisions(loans, kept))
     report.write("missing_values", null_counts(book))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.operators.sizing import spread
 from tallyforge.plans.taxi import requests
 from tallyforge.sources.reports import publish_report
+from tallyforge.sources.tables import read_table
 
 
 def taxi_supply_gap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -11,8 +13,9 @@ def taxi_supply_gap(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the time slots and pickup points, ranked by the requests that went unmet.
     """
+    raw = read_table(spark, data_dir, "taxi_requests")
     with publish_report(spark, "taxi_supply_gap", output_dir) as report:
-        cleaned = report.write("requests", requests.taxi_requests_clean(spark, data_dir))
+        cleaned = report.write("requests", requests.clean_requests(spread(raw)))
         counts = report.write("request_counts", requests.request_counts(cleaned))
         report.add("met_and_unmet", requests.outcomes, counts)
         report.add("hourly_status", requests.hourly_status, counts)
