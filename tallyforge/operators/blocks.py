@@ -64,7 +64,9 @@ class Blocks:
         read = self._read
         packed = self._df.mapInArrow(lambda rows: map(_pack, read(rows)), _PACKED).persist()
         try:
-            yield Blocks(packed, _unpack, min(self._tasks, packed.count()))
+            # Knowing that there are few blocks spares every pass its merging stage.
+            tasks = min(self._tasks, packed.count()) if self._tasks > FAN_IN else self._tasks
+            yield Blocks(packed, _unpack, tasks)
         finally:
             packed.unpersist()
 

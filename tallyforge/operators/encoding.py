@@ -151,7 +151,9 @@ def z_scores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     The statistics are those of `df`, so training rows can set the scale for all rows. A column
     that is constant there gives null.
     """
-    statistics = df.select(
+    if not columns:
+        return {}
+    statistics = df.agg(
         *(
             F.when(varies(F.col(column)), F.array(F.avg(column), F.stddev_samp(column)))
             for column in columns
@@ -159,5 +161,5 @@ def z_scores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     ).first()
     return {
         column: (F.col(column) - scale[0]) / scale[1] if scale else F.lit(None).cast("double")
-        for column, scale in zip(columns, statistics or ())
+        for column, scale in zip(columns, statistics)
     }

@@ -1,5 +1,7 @@
 """The whole box-office job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,12 @@ from tallyforge.sources.tables import read_table
 FEATURED_LEADS = ("Orvanel", "Teskil", "Brumadi")
 
 
-def film_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def film_board(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    leads: Sequence[str] = FEATURED_LEADS,
+) -> DataFrame:
     """Publish and return the box-office board, one row per section and item.
 
     Its sections are the last ten films listed, the top two, the record holders, the totals of the
@@ -25,7 +32,7 @@ def film_board(spark: SparkSession, data_dir: str, output_dir: str | None = None
             _section("last", last_listed(films, 10), "place", "tcollection"),
             _section("top", top_grossing(films, 2), "place", "tcollection"),
             _section("record", record_holders(films), "measure", "value"),
-            _section("lead", lead_totals(films, FEATURED_LEADS), "lead_actor", "total"),
+            _section("lead", lead_totals(films, leads), "lead_actor", "total"),
             _section("verdict", verdicts, "verdict", "count"),
             _section("missing", null_counts(films, total_name="all"), "column_name", "null_cells"),
         ]

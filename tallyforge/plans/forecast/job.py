@@ -29,6 +29,7 @@ def segment_forecast(
         segments = report.write("segments", profit_consistency(monthly))
 
         steadiest = segments.where(F.col("consistency_rank") <= FORECAST_SEGMENTS)
+        # Ranks are unique, so this broadcast has at most that many rows.
         chosen = monthly.join(F.broadcast(steadiest), "market_segment", "semi")
         dated = both_forecasts(as_series(chosen)).join(chosen, ["market_segment", "t"], "left")
         forecasts = report.write(

@@ -1,12 +1,16 @@
 """The whole investment job."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.profiling import candidate_keys
-from tallyforge.plans.investments.markets import choose_countries, choose_type, funding_totals
+from tallyforge.plans.investments.markets import (
+    USUAL_BRIEF,
+    Brief,
+    choose_countries,
+    choose_type,
+    funding_totals,
+)
 from tallyforge.plans.investments.master import (
     KEY,
     export_master,
@@ -15,7 +19,6 @@ from tallyforge.plans.investments.master import (
     read_funding,
 )
 from tallyforge.plans.investments.sectors import leading_sectors, sector_mapping_long
-from tallyforge.sources.lookups import ENGLISH_SPEAKING
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.workspace import materialize
 
@@ -23,10 +26,7 @@ COMPANY_DETAILS = ("permalink", "company_name", "country_code", "category_list")
 
 
 def investment_sector_report(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    english_speaking: Sequence[str] = ENGLISH_SPEAKING,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, brief: Brief = USUAL_BRIEF
 ) -> DataFrame:
     """Narrow the market down to one funding type, three countries and their leading sectors.
 
@@ -40,12 +40,12 @@ def investment_sector_report(
         report.add("permalink_check", candidate_keys, companies.select("permalink"))
         report.add("one_sided_companies", one_sided_companies, companies, funding)
 
-        per_company = funding_totals(funding, KEY, "funding_round_type")
+        per_company = funding_totals(funding, KEY, "funding_round_type", brief=brief)
         totals = materialize(per_company.join(companies.select(KEY, *COMPANY_DETAILS), KEY, "left"))
         # At most one type and three countries are chosen, so both choices can be broadcast.
-        chosen_type = report.write("funding_types", choose_type(totals)).where("chosen")
+        chosen_type = report.write("funding_types", choose_type(totals, brief)).where("chosen")
         of_type = totals.join(F.broadcast(chosen_type), "funding_round_type", "semi")
-        countries = report.write("countries", choose_countries(of_type, english_speaking))
+        countries = report.write("countries", choose_countries(of_type, brief))
         short_list = countries.dropna(subset="english_rank")
         shortlisted = of_type.join(F.broadcast(short_list), "country_code", "semi")
         return report.write("leading_sectors", leading_sectors(shortlisted, mapping))

@@ -1,6 +1,7 @@
 """Choosing the funding type and the countries to invest in."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,20 +11,28 @@ from tallyforge.operators.ordering import top_rows
 from tallyforge.plans.investments.master import KEY, read_companies, read_funding
 from tallyforge.sources.lookups import ENGLISH_SPEAKING
 
-# The investor's brief: the types it considers, the bounds of one investment in dollars, and how
-# many countries make the long list and the short list.
-FUNDING_TYPES = ("venture", "angel", "seed", "private_equity")
-BUDGET = (5_000_000, 15_000_000)
+# How many countries make the long list, and how many of those the short list.
 LONG_LIST = 9
 SHORT_LIST = 3
 
 
-def within_budget(amount: Column) -> Column:
-    """Whether an amount lies strictly between the bounds of the budget."""
-    return (amount > BUDGET[0]) & (amount < BUDGET[1])
+@dataclass(frozen=True)
+class Brief:
+    """What the investor considers: types, the bounds of one investment in dollars, countries."""
 
+    funding_types: Sequence[str] = ("venture", "angel", "seed", "private_equity")
+    budget: tuple[int, int] = (5_000_000, 15_000_000)
+    english_speaking: Sequence[str] = ENGLISH_SPEAKING
 
-def funding_totals(funding: DataFrame, *by: str) -> DataFrame:
+    def within_budget(self, amount: Column) -> Column:
+        """Whether an amount lies strictly between the bounds of the budget."""
+        return (amount > self.budget[0]) & (amount < self.budget[1])
+
+
+USUAL_BRIEF = Brief()
+
+
+def funding_totals(funding: DataFrame, *by: str, brief: Brief = USUAL_BRIEF) -> DataFrame:
     """Funding counted and summed per group, in a form that can be summed further.
 
     Joining these totals instead of the rows keeps a much-funded company from skewing the join.
@@ -33,19 +42,19 @@ def funding_totals(funding: DataFrame, *by: str) -> DataFrame:
         F.count("*").alias("rounds"),
         F.count(amount).alias("rounds_with_amount"),
         sum_or_zero(amount).alias("total_usd"),
-        F.count_if(within_budget(amount)).alias("budget_rounds"),
-        F.sum(F.when(within_budget(amount), amount)).alias("budget_usd"),
+        F.count_if(brief.within_budget(amount)).alias("budget_rounds"),
+        F.sum(F.when(brief.within_budget(amount), amount)).alias("budget_usd"),
     )
 
 
-def choose_type(totals: DataFrame) -> DataFrame:
+def choose_type(totals: DataFrame, brief: Brief = USUAL_BRIEF) -> DataFrame:
     """The mean amount per considered type; the highest mean within the budget is `chosen`."""
     mean = F.col("mean_usd")
-    in_range = F.coalesce(within_budget(mean), F.lit(False))
+    in_range = F.coalesce(brief.within_budget(mean), F.lit(False))
     # One row per considered type is all that this window sees.
     place = F.row_number().over(Window.orderBy(in_range.desc(), mean.desc(), "funding_round_type"))
     return (
-        totals.where(F.col("funding_round_type").isin(*FUNDING_TYPES))
+        totals.where(F.col("funding_round_type").isin(*brief.funding_types))
         .groupBy("funding_round_type")
         .agg(
             F.sum("rounds").alias("rounds"),
@@ -56,9 +65,7 @@ def choose_type(totals: DataFrame) -> DataFrame:
     )
 
 
-def choose_countries(
-    totals: DataFrame, english_speaking: Sequence[str] = ENGLISH_SPEAKING
-) -> DataFrame:
+def choose_countries(totals: DataFrame, brief: Brief = USUAL_BRIEF) -> DataFrame:
     """The best-funded countries; english_rank numbers the short list of English-speaking ones."""
     countries = (
         totals.dropna(subset="country_code")
@@ -66,14 +73,14 @@ def choose_countries(
         .agg(F.sum("total_usd").alias("total_usd"))
     )
     best = top_rows(countries, [F.desc("total_usd"), "country_code"], LONG_LIST, "country_rank")
-    english = F.col("country_code").isin(*english_speaking)
+    english = F.col("country_code").isin(*brief.english_speaking)
     place = F.sum(english.cast("int")).over(Window.orderBy("country_rank")).cast("int")
     return best.withColumn("english_rank", F.when(english & (place <= SHORT_LIST), place))
 
 
 def funding_type_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean amount of four funding types, and the one that suits the budget."""
-    funding = read_funding(spark, data_dir, *FUNDING_TYPES)
+    funding = read_funding(spark, data_dir, *USUAL_BRIEF.funding_types)
     return choose_type(funding_totals(funding, "funding_round_type"))
 
 

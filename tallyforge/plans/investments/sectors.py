@@ -7,7 +7,7 @@ from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.functions.text import distinct_items, first_item
 from tallyforge.operators.joins import lookup_join, with_group_totals
 from tallyforge.operators.reshape import unpivot_flags
-from tallyforge.plans.investments.markets import funding_totals, within_budget
+from tallyforge.plans.investments.markets import USUAL_BRIEF, funding_totals
 from tallyforge.plans.investments.master import KEY, read_companies, read_funding
 from tallyforge.sources.tables import read_table, with_missing_as_null
 from tallyforge.sources.workspace import materialize
@@ -78,7 +78,7 @@ def rounds_with_sector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     amount = F.col("raised_amount_usd")
     investments = (
         read_funding(spark, data_dir, "venture")
-        .where(within_budget(amount))
+        .where(USUAL_BRIEF.within_budget(amount))
         .select(KEY, "funding_round_permalink", amount)
     )
     companies = read_companies(spark, data_dir).select(KEY, "country_code", "category_list")

@@ -67,11 +67,12 @@ def stream_table(
 
 def with_missing_as_null(df: DataFrame) -> DataFrame:
     """Read the missing markers in every text column as null."""
-    cleaned = (
-        f"if({name} IN {MISSING_MARKERS}, NULL, {name}) AS {name}" if kind == "string" else name
-        for name, kind in zip(map(quoted, df.columns), dict(df.dtypes).values())
-    )
-    return df.selectExpr(*cleaned)
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+
+    def cleaned(name: str, kind: str) -> str:
+        return f"if({name} IN ({markers}), NULL, {name}) AS {name}" if kind == "string" else name
+
+    return df.selectExpr(*(cleaned(quoted(name), kind) for name, kind in df.dtypes))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -81,5 +82,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _defined(value):
+def _defined(value: object) -> object:
     return None if isinstance(value, float) and not math.isfinite(value) else value

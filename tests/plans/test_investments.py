@@ -1,4 +1,5 @@
 import csv
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -50,6 +51,15 @@ def test_job_publishes_its_checks_and_choices(spark, rough, tmp_path):
     assert_same_rows(tables["one_sided_companies"].values, sides)
 
 
+def test_another_brief_leads_to_other_markets(spark, rough, tmp_path):
+    brief = markets.Brief(budget=(500_000, 3_000_000), english_speaking=["GBR", "IND"])
+    sql = plain_sql.INVESTMENT_SECTOR_REPORT.replace("15e6", "3e6").replace("5e6", "5e5")
+    sql = re.sub(r"\('USA'.*'NGA'\)", "('GBR', 'IND')", sql)
+    result = investment_sector_report(spark, rough.dir, str(tmp_path), brief)
+    rough.check(result, sql)
+    assert {row.country_code for row in result.collect()} == {"GBR", "IND"}
+
+
 def test_export_is_plain_csv_and_a_rerun_replaces_it(spark, rough, empty, tmp_path):
     master.investment_master_export(spark, empty.dir, str(tmp_path))
     exported = master.investment_master_export(spark, rough.dir, str(tmp_path))
