@@ -79,7 +79,7 @@ class Blocks:
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             summaries = Blocks(summaries.repartition(tasks), _unpack, tasks)._merged_per_task(merge)
-        parts = [pickle.loads(row.block) for row in summaries.collect()]
+        parts = list(_unpack(summaries.toArrow().to_batches()))
         return functools.reduce(merge, parts) if parts else None
 
     def _merged_per_task(self, merge: Callable[[Arrays, Arrays], Arrays]) -> DataFrame:

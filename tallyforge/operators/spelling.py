@@ -16,6 +16,9 @@ from tallyforge.operators.joins import join_groups, lookup_join, with_group_tota
 from tallyforge.operators.sizing import spread
 from tallyforge.sources.workspace import materialize
 
+# Filing a spelling once per character takes the square of its length, too much beyond this.
+_VERY_LONG = 500
+
 
 class Closeness(NamedTuple):
     """When two spellings count as one word.
@@ -114,7 +117,17 @@ def _filed(words: DataFrame, max_edits: int) -> DataFrame:
 
 
 def one_slip_links(words: DataFrame) -> DataFrame:
-    """Links for `spelling_groups` that connect all spellings one edit apart.
+    """Links for `spelling_groups` that connect all spellings one edit apart."""
+    length = F.length("spelling")
+    links = _links_by_gap(words.where(length <= _VERY_LONG))
+    very_long = words.where(length >= _VERY_LONG)
+    if very_long.isEmpty():
+        return links
+    return links.unionByName(close_links(very_long, Closeness(max_edits=1, share=Fraction(1))))
+
+
+def _links_by_gap(words: DataFrame) -> DataFrame:
+    """At most one link per character of a spelling, however alike the spellings are.
 
     Each spelling is filed under itself and under what remains when one character is left out. Those
     in one file are a slip from the spelling that names it, and from each other if they lost the

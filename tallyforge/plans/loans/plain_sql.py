@@ -2,6 +2,8 @@
 
 from itertools import combinations
 
+from tallyforge.sources.lookups import US_STATES
+
 _NUMBERS = """line_no, loan_id, member_id, loan_amnt, installment, annual_inc, dti, pub_rec,
     policy_code, dti_joint, tax_liens"""
 _LOANS = f"SELECT {_NUMBERS}, nullif(nullif(COLUMNS(* EXCLUDE ({_NUMBERS})), ''), 'NA') FROM loans"
@@ -139,6 +141,17 @@ FROM (SELECT band, point_no, dti, bandwidth,
       FROM points JOIN ratios USING (band) GROUP BY ALL)
 """
 
+LOAN_STATE_BUBBLES = f"""
+SELECT addr_state, state_name, longitude::DOUBLE AS longitude, latitude::DOUBLE AS latitude,
+       median(annual_inc) AS median_income,
+       count(*) FILTER (loan_status = 'Charged Off') AS charged_off,
+       count(*) FILTER (loan_status = 'Fully Paid') AS fully_paid,
+       sqrt(charged_off) AS charged_off_size, sqrt(fully_paid) AS fully_paid_size
+FROM loans JOIN (VALUES {", ".join(map(str, US_STATES))})
+    AS states (addr_state, state_name, longitude, latitude) USING (addr_state)
+GROUP BY 1, 2, 3, 4
+"""
+
 _CODED = ("grade", "home_ownership", "verification_status", "loan_status")
 _CODE = "if({0} IS NULL, NULL, dense_rank() OVER (ORDER BY {0}_line)) AS {0}_code"
 _FIRST_LINE = "if({0} IS NULL, NULL, min(line_no) OVER (PARTITION BY {0})) AS {0}_line"

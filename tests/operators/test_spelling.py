@@ -48,6 +48,16 @@ def test_groups_and_diameters_match_a_comparison_of_all_pairs(words, frequencies
     assert_same_rows(groups, expected)
 
 
+def test_very_long_spellings_are_linked_too(spark):
+    text = "".join(random.Random(2).choices(ascii_lowercase, k=3000))
+    chain = [text[:length] for length in range(498, 503)]
+    spellings = [*chain, text, text[:700] + text[701:], text + "zz"]
+    words = small_table(spark, [(s, 1) for s in spellings], "spelling string, frequency bigint")
+    groups = spelling.spelling_groups(words, spelling.one_slip_links(words))
+    sizes = dict(groups.selectExpr("length(spelling)", "group_size").collect())
+    assert sizes == dict.fromkeys(range(498, 503), 5) | {2999: 2, 3000: 2, 3002: 1}
+
+
 def test_meeting_the_commonest_first_loses_no_link_and_no_correction(words, frequencies):
     closeness = spelling.Closeness(3, Fraction(2, 5))
     close = {

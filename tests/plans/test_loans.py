@@ -18,6 +18,7 @@ QUERIES = [
     (distributions.loan_rate_amount_grid, plain_sql.LOAN_RATE_AMOUNT_GRID),
     (distributions.loan_income_bands, plain_sql.LOAN_INCOME_BANDS),
     (distributions.loan_dti_density, plain_sql.LOAN_DTI_DENSITY),
+    (distributions.loan_state_bubbles, plain_sql.LOAN_STATE_BUBBLES),
     (attributes.loan_grade_breakdown, plain_sql.LOAN_GRADE_BREAKDOWN),
     (attributes.loan_first_seen_codes, plain_sql.LOAN_FIRST_SEEN_CODES),
     (attributes.loan_correlation_matrix, plain_sql.LOAN_CORRELATION_MATRIX),
