@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup_join
-from tallyforge.sources.workspace import materialize
+from tallyforge.sources.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,12 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Each unsettled node hands its greater neighbours over to its least one ...
         handovers = materialize(unsettled.select(node.alias("root"), least))
         handed = lookup_join(links, handovers, ["root"], "left")
-        links = materialize(_links(handed, node, F.coalesce(least, root)))
+        shortened = materialize(_links(handed, node, F.coalesce(least, root)))
+        release(links, handovers)
 
         # ... and every node then ties its lesser neighbours to the least of them.
-        lessers = links.groupBy("node").agg(F.min("root").alias("least"))
-        tied = lookup_join(links, lessers, ["node"])
+        lessers = shortened.groupBy("node").agg(F.min("root").alias("least"))
+        tied = lookup_join(shortened, lessers, ["node"])
         links = materialize(_links(tied, F.when(root == least, node).otherwise(root), least))
+        release(shortened)
 
 
 def _links(df: DataFrame, a: Column, b: Column) -> DataFrame:

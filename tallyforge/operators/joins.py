@@ -10,6 +10,8 @@ from tallyforge.sources.workspace import materialize
 
 # The share of the keys that is looked at to spot the hot ones. All rows are joined regardless.
 _PROBED_SHARE = 0.01
+# A key that the probe meets no more often than this is too small to hold up a task.
+_CHANCE_SIGHTINGS = 3
 
 
 def lookup_join(
@@ -38,7 +40,7 @@ def salted_join(
     # Hashed as text, so that keys of different numeric types agree on which of them are hot.
     key = F.xxhash64(*(F.col(name).cast("string") for name in on))
     counts = rows.select(*on).sample(_PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()
-    fair_share = counts.agg(F.sum("count") / tasks).scalar()
+    fair_share = counts.agg(F.greatest(F.sum("count") / tasks, F.lit(_CHANCE_SIGHTINGS))).scalar()
     hot = [row.key for row in counts.where(F.col("count") > fair_share).collect()]
     if not hot:
         return rows.join(lookup, list(on), how)

@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Nobody looks for a scratch table before its write has returned.
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may leave it unnamed."""
@@ -63,4 +66,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives the optimizer a measured size instead of a guessed one.
     """
-    return store(df, scratch_path(df.sparkSession, "table"), **_NO_SUCCESS_MARKER)
+    path = scratch_path(df.sparkSession, "table")
+    table = store(df, path, **_NO_SUCCESS_MARKER)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        file_system, location = locate(table.sparkSession, _scratch_tables.pop(table))
+        file_system.delete(location, True)
