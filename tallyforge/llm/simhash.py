@@ -5,13 +5,13 @@ of the search tree, as buckets of bounded size that share a masked bit pattern;
 continues below each. Tasks return spanning links, never all pairs.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -79,16 +79,20 @@ def hamming_links(
     """
     if bucket_size < 1 << max_bits:
         raise ValueError(f"Buckets must hold {1 << max_bits} codes to be divisible")
-    settled, masks = [], [0]
-    members = codes.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
-    while masks:
-        members = _divide(members, masks, max_bits + 1)
-        sizes = members.groupBy("mask", "pattern").count()
-        crowded = materialize(sizes.where(F.col("count") > bucket_size))
-        if masks := [row.mask for row in crowded.select("mask").distinct().collect()]:
-            marked = materialize(lookup_join(members, crowded, ["mask", "pattern"], "left"))
-            settled.append(marked.where("count IS NULL").drop("count"))
-            members = marked.where("count IS NOT NULL")
+    settled, parts = [], max_bits + 1
+    every_bit = codes.sparkSession.range(1).select(_finer_masks(F.lit(-1).cast("long"), parts))
+    members = _filed(codes.withColumn("finer", F.lit(every_bit.first()[0]).cast("array<long>")))
+    while True:
+        varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+        sizes = members.groupBy("mask", "pattern").agg(F.count("*").alias("size"), varying)
+        finer = _finer_masks(F.col("varying"), parts).alias("finer")
+        crowded = materialize(sizes.where(f"size > {bucket_size}").select("mask", "pattern", finer))
+        if crowded.isEmpty():
+            break
+        marked = materialize(lookup_join(members, crowded, ["mask", "pattern"], "left"))
+        settled.append(marked.where("finer IS NULL").drop("finer"))
+        # Different buckets can lead to the same finer one.
+        members = _filed(marked).distinct()
 
     def links(batches: Batches) -> Batches:
         for block in _whole_buckets(batches):
@@ -119,22 +123,23 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFra
     return lookup_join(hashed, led, ["fingerprint"])
 
 
-def _divide(members: DataFrame, masks: Iterable[int], parts: int) -> DataFrame:
-    """File every code under each of the masks that add one part of the free bits to its own."""
+def _finer_masks(varying: Column, parts: int) -> Column:
+    """The masks that add one part of the varying bits to those that a bucket shares already."""
+    free = F.filter(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda bit: F.getbit(varying, bit) == 1)
 
-    def finer(mask: int) -> list[int]:
-        free = [bit for bit in range(_BITS) if not mask >> bit & 1]
-        bits = np.left_shift(np.int64(1), free)
-        return [mask | int(np.bitwise_or.reduce(part)) for part in np.array_split(bits, parts)]
+    def with_bit(mask: Column, bit: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
-    table = F.create_map(
-        *(
-            entry
-            for mask in masks
-            for entry in (F.lit(mask).cast("long"), F.lit(finer(mask)).cast("array<long>"))
-        )
-    )
-    filed = members.select(F.explode(table[F.col("mask")]).alias("mask"), "fingerprint")
+    def with_part(part: Column) -> Column:
+        own = F.filter(free, lambda _, turn: turn % parts == part)
+        return F.aggregate(own, F.bitwise_not(varying), with_bit)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), with_part)
+
+
+def _filed(codes: DataFrame) -> DataFrame:
+    """Every code under each of its `finer` masks."""
+    filed = codes.select(F.explode("finer").alias("mask"), "fingerprint")
     return filed.selectExpr("mask", "fingerprint & mask AS pattern", "fingerprint")
 
 
