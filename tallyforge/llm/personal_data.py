@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.llm.corpus import document_key, edit_texts, let
 from tallyforge.llm.mentions import SEED_FORMS, find_mentions
 from tallyforge.operators.joins import lookup_join
@@ -27,6 +28,8 @@ _CUES = (
     ("before", r"(\p{L}+\P{L}{1,3}\p{L}+\P{L}{0,4})\z"),
     ("after", r"\A(\P{L}{0,4}\p{L}+)"),
 )
+# Confidences have settled when a pass raises them by no more than this on average.
+_SETTLED = 0.02
 
 
 @dataclass(frozen=True)
@@ -65,8 +68,8 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
     """The `pattern`, `kind` and `confidence` of what the seeds teach, directly or in steps.
 
     A seed is certain. Any other value is as sure as its best pattern, times the share of its
-    mentions that this pattern covers. Confidences never fall, so the rounds end, once one has
-    brought no new pattern. Copies of a value add no support.
+    mentions that this pattern covers. Confidences never fall, so they settle; scoring ends when a
+    pass has brought no new pattern and hardly any more confidence. Copies of a value add no support.
     """
     seen = mentions.select("value", F.explode(_patterns()).alias("pattern"))
     totals = mentions.groupBy("value").agg(F.count("*").alias("total"))
@@ -77,7 +80,7 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
     sizes = links.groupBy("pattern").agg((F.count("*") + bootstrap.doubt).alias("size"))
     certain = seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
 
-    values, patterns_before = certain, 0
+    values, patterns_before, total_before = certain, 0, 0.0
     while True:
         support = lookup_join(links, values, ["value"]).groupBy("pattern", "kind")
         trusted = materialize(
@@ -86,13 +89,14 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
             .selectExpr("pattern", "kind", "round(support / size, 9) AS confidence")
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
-        if (patterns := trusted.count()) == patterns_before:
+        patterns, total = trusted.agg(F.count("*"), sum_or_zero("confidence")).first()
+        if patterns == patterns_before and total - total_before <= _SETTLED * patterns:
             release(graph, links)
             return trusted
         implied = lookup_join(links, trusted, ["pattern"])
         both = certain.union(implied.selectExpr("value", "kind", "confidence * share"))
         best = both.groupBy("value", "kind").agg(F.max("confidence").alias("confidence"))
-        values, patterns_before = materialize(best), patterns
+        values, patterns_before, total_before = materialize(best), patterns, total
         release(trusted)
 
 
