@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in names)]))
+
+
 def double(value: float) -> str:
     """A finite number as a double literal that reads back to the same bits."""
     return f"({float(value)!r}D)"

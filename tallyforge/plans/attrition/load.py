@@ -1,6 +1,7 @@
 """Loading the staff records, which arrive as three CSV files with one row per employee each."""
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,18 +15,27 @@ MANAGER_ANSWERS = ("job_involvement", "performance_rating")
 
 
 def load_staff(
-    spark: SparkSession, personnel_path: str, employee_answers_path: str, manager_answers_path: str
+    spark: SparkSession,
+    personnel_path: str,
+    employee_answers_path: str,
+    manager_answers_path: str,
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """The employees table, made of those who are in all three files."""
+    """The employees table, made of those who are in all three files.
+
+    Each file is read by many tasks, unless its fields may hold `line_breaks`.
+    """
     schema = StructType.fromDDL(SCHEMAS["employees"])
     key, *attributes = schema.names
     personnel = [name for name in attributes if name not in EMPLOYEE_ANSWERS + MANAGER_ANSWERS]
+
+    def read(path: str, columns: Sequence[str]) -> DataFrame:
+        own = StructType([schema[name] for name in (key, *columns)])
+        return read_delimited(spark, path, own, line_breaks=line_breaks)
+
     files = (
-        read_delimited(spark, path, StructType([schema[name] for name in (key, *columns)]))
-        for path, columns in (
-            (personnel_path, personnel),
-            (employee_answers_path, EMPLOYEE_ANSWERS),
-            (manager_answers_path, MANAGER_ANSWERS),
-        )
+        read(personnel_path, personnel),
+        read(employee_answers_path, EMPLOYEE_ANSWERS),
+        read(manager_answers_path, MANAGER_ANSWERS),
     )
     return functools.reduce(lambda a, b: a.join(b, key), files).select(*schema.names)

@@ -1,15 +1,13 @@
 """Validating, loading, describing and sampling the images."""
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.quantiles import ranked_values, summarise
-from tallyforge.operators.reshape import stack_tables
 from tallyforge.operators.sampling import exact_sample
 from tallyforge.operators.sizing import spread
-from tallyforge.sources.pixel_files import read_pixel_file
+from tallyforge.sources.delimited import NamedFiles, read_named
+from tallyforge.sources.pixel_files import read_pixel_files
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.tables import read_table
 
@@ -18,49 +16,56 @@ PIXELS = 28 * 28
 FULL_INK = 255
 
 
-def is_valid() -> Column:
-    """Whether an image has a digit for a label and all its pixels, each within range."""
+def is_usable() -> Column:
+    """Whether an image has all its pixels, each within range."""
     pixels = F.col("pixels")
     # Looking for an impossible value gives null, not false, in an array that holds a null.
     no_gaps = ~F.array_contains(pixels, -1)
     in_range = (F.array_min(pixels) >= 0) & (F.array_max(pixels) <= FULL_INK)
-    valid = F.col("label").between(0, DIGITS - 1) & (F.size(pixels) == PIXELS) & no_gaps & in_range
-    return F.coalesce(valid, F.lit(False))
+    return F.coalesce((F.size(pixels) == PIXELS) & no_gaps & in_range, F.lit(False))
 
 
-def file_overview(images: DataFrame) -> DataFrame:
-    """Per source file: its size, what is missing or invalid in it, and its range of pixels."""
+def is_valid() -> Column:
+    """Whether an image is usable and has a digit for a label."""
+    return F.coalesce(F.col("label").between(0, DIGITS - 1), F.lit(False)) & is_usable()
+
+
+def inspected(images: DataFrame) -> DataFrame:
+    """The images with `is_valid`, `missing_pixels`, `min_pixel` and `max_pixel`."""
     present = F.coalesce(F.array_size(F.array_compact(F.slice("pixels", 1, PIXELS))), F.lit(0))
+    return images.withColumn("is_valid", is_valid()).select(
+        "*",
+        F.when(F.col("is_valid"), 0).otherwise(PIXELS - present).alias("missing_pixels"),
+        F.array_min("pixels").alias("min_pixel"),
+        F.array_max("pixels").alias("max_pixel"),
+    )
+
+
+def file_overview(images: DataFrame) -> DataFrame:
+    """Per source file of `inspected` images: its size, its damage and its range of pixels."""
     return images.groupBy("source_file").agg(
         F.count("*").alias("images"),
-        F.count_if(~is_valid()).alias("invalid_images"),
+        F.count_if(~F.col("is_valid")).alias("invalid_images"),
         F.count_if(F.isnull("label")).alias("missing_labels"),
-        F.sum(F.when(is_valid(), 0).otherwise(PIXELS - present)).alias("missing_pixels"),
-        F.min(F.array_min("pixels")).alias("min_pixel"),
-        F.max(F.array_max("pixels")).alias("max_pixel"),
+        F.sum("missing_pixels").alias("missing_pixels"),
+        F.min("min_pixel").alias("min_pixel"),
+        F.max("max_pixel").alias("max_pixel"),
     )
 
 
-def load_images(
-    spark: SparkSession, paths: Mapping[str, str], output_dir: str | None = None
-) -> DataFrame:
-    """Load headerless files, named by the keys of `paths`, as features scaled from 0 to 1.
+def load_images(spark: SparkSession, files: NamedFiles, output_dir: str | None = None) -> DataFrame:
+    """Load headerless files, each with its `source_file` name, as features scaled from 0 to 1.
 
     Publishes the `images`, marked as valid or not, and each file's rejected lines and pixel range.
     """
-
-    def from_each_file(read: Callable[[str], DataFrame]) -> DataFrame:
-        return stack_tables(
-            read(path).select(F.lit(name).alias("source_file"), "*") for name, path in paths.items()
-        )
-
-    parsed = from_each_file(lambda path: read_pixel_file(spark, path, PIXELS))
+    parsed = read_pixel_files(spark, files, PIXELS)
     extremes = {"min_pixel": F.array_min("pixels"), "max_pixel": F.array_max("pixels")}
     with publish_report(spark, "load_images", output_dir) as report:
         stored = report.write("images", parsed.withColumns({"is_valid": is_valid(), **extremes}))
         valid = stored.where("is_valid")
         # Lines are counted as plain text because the CSV reader passes over blank ones.
-        report.write("files", _load_summary(from_each_file(spark.read.text), valid))
+        lines = read_named(spark.read.format("text"), "value string", files, "source_file")
+        report.write("files", _load_summary(lines, valid))
     features = F.transform("pixels", lambda pixel: pixel / FULL_INK).alias("features")
     return valid.select("source_file", "label", *extremes, features)
 
@@ -103,7 +108,7 @@ def digit_pixel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digit_file_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, damage and pixel range of the training and the test file."""
-    return file_overview(read_table(spark, data_dir, "digit_images"))
+    return file_overview(inspected(read_table(spark, data_dir, "digit_images")))
 
 
 def digits_sample(spark: SparkSession, data_dir: str) -> DataFrame:

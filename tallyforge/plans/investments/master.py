@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.profiling import candidate_keys, reconcile_keys
-from tallyforge.sources.delimited import read_delimited, write_delimited
+from tallyforge.sources.delimited import line_bytes, read_delimited, write_delimited
 from tallyforge.sources.reports import Report, publish_report
 from tallyforge.sources.schemas import SCHEMAS
 from tallyforge.sources.tables import read_table, small_table, with_missing_as_null
@@ -56,8 +56,8 @@ def export_master(report: Report, companies: DataFrame, funding: DataFrame) -> D
     """
     spark, path = funding.sparkSession, f"{report.path}/master"
     master = lookup_join(funding, companies.drop("permalink"), [KEY], "left")
-    written = Observation()
-    write_delimited(master.observe(written, F.count("*").alias("rows")), path)
+    written, row_bytes = Observation(), line_bytes(funding) + line_bytes(companies)
+    write_delimited(master.observe(written, F.count("*").alias("rows")), path, row_bytes=row_bytes)
     size = (written.get["rows"], len(master.columns))
     log.info("Exported %d rows of %d columns to %s", *size, path)
     report.write("master_size", small_table(spark, [size], "row_count bigint, column_count int"))
@@ -77,6 +77,9 @@ def company_key_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def investment_master_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export funding with company details as CSV; once complete it replaces the earlier export."""
-    with publish_report(spark, "investment_master_export", output_dir) as report:
+    """Export funding with company details as CSV; once complete it replaces the earlier export.
+
+    The file CURRENT in the job's folder names the version whose `master` folder holds the files.
+    """
+    with publish_report(spark, "investment_master_export", output_dir, spare=0) as report:
         return export_master(report, read_companies(spark, data_dir), read_funding(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.store import sales
 from tallyforge.sources.reports import publish_report
-from tallyforge.sources.tables import register_tables
+from tallyforge.sources.tables import read_table
 
 
 def store_star_report(
@@ -14,15 +14,16 @@ def store_star_report(
 
     Returns where the least profitable sub-category is shipped, and what it earns there.
     """
-    register_tables(spark, data_dir, *sales.TABLES)
+    orders = read_table(spark, data_dir, "store_orders")
+    customers = read_table(spark, data_dir, "store_customers")
     with publish_report(spark, "store_star_report", output_dir) as report:
-        summed = report.add("sub_category_totals", sales.sub_category_totals, spark)
-        report.add("customers_per_region", sales.customers_per_region, spark)
-        report.add("units_per_product", sales.units_per_product, spark)
-        report.add("atlantic_table_buyers", sales.buyers, spark)
+        summed = report.add("sub_category_totals", sales.sub_category_totals, orders)
+        report.add("customers_per_region", sales.customers_per_region, customers)
+        report.add("units_per_product", sales.units_per_product, orders)
+        report.add("atlantic_table_buyers", sales.buyers, orders, customers)
 
         totals = summed.result()
         report.add("sales_totals", sales.sales_totals, totals)
         report.add("profit_by_category", sales.profit_by_category, totals)
-        weakest = sales.least_profitable_by_region(spark, totals)
+        weakest = sales.least_profitable_by_region(orders, customers, totals)
         return report.write("least_profitable_by_region", weakest)

@@ -12,20 +12,18 @@ DATES = ("order_date", "ship_date")
 
 
 def load_orders(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the export as the typed table `orders`, and return its accepted lines.
+    """Publish the export as the typed table `orders`, and return that table.
 
     Lines without a real order date cannot be placed in time. The same pass sets them aside in the
-    partition status=rejected, with their dates as written.
+    table `rejected`, where `written_dates` keeps their dates as written.
     """
     lines = read_delimited(spark, csv_path, SCHEMAS["store_orders"])
     typed = lines.withColumn("written_dates", F.struct(*DATES)).withColumns(
         {name: parse_day_first_date(F.col(name)) for name in DATES}
     )
-    rejected = F.isnull("order_date")
-    sorted_out = {
-        "written_dates": F.when(rejected, F.col("written_dates")),
-        "status": F.when(rejected, "rejected").otherwise("accepted"),
-    }
+    undated = F.isnull("order_date")
+    marked = typed.withColumn("written_dates", F.when(undated, F.col("written_dates")))
+    target = F.when(undated, "rejected").otherwise("orders")
     with publish_report(spark, "load_orders", output_dir) as report:
-        stored = report.write("orders", typed.withColumns(sorted_out), "status")
-    return stored.where(F.col("status") == "accepted").select(*lines.columns)
+        orders, _ = report.split(marked, target, ["orders", "rejected"])
+    return orders.select(*lines.columns)

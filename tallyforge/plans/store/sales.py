@@ -1,7 +1,7 @@
-"""The sales questions, in SQL over the tables named store_orders and store_customers.
+"""The sales questions, in SQL over the tables of order lines and customers.
 
-The functions without a data folder work on views or catalog tables of those names. Regions and
-product categories are typed by hand, so they are compared upper-cased and without outer spaces.
+Regions and product categories are typed by hand, so they are compared upper-cased and without
+outer spaces.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import with_position, with_rank
-from tallyforge.sources.tables import register_tables
+from tallyforge.sources.tables import read_table
 
-TABLES = ("store_orders", "store_customers")
 
-
-def sub_category_totals(spark: SparkSession) -> DataFrame:
+def sub_category_totals(orders: DataFrame) -> DataFrame:
     """Lines, sales and profit per spelling of a sub-category; the profit questions start here.
 
     Grouping by the stored text first leaves only a few rows to normalise.
     """
-    return spark.sql("""
+    return orders.sparkSession.sql(
+        """
         SELECT upper(trim(category)) AS category, upper(trim(sub_category)) AS sub_category,
                count(*) AS lines, count(sales_amount) AS priced_lines,
                sum(sales_amount) AS sales, sum(profit) AS profit
-        FROM store_orders
-        GROUP BY store_orders.category, store_orders.sub_category""")
+        FROM {orders} AS stored
+        GROUP BY stored.category, stored.sub_category""",
+        orders=orders,
+    )
 
 
 def sales_totals(totals: DataFrame) -> DataFrame:
@@ -34,11 +35,12 @@ def sales_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def customers_per_region(spark: SparkSession) -> DataFrame:
+def customers_per_region(customers: DataFrame) -> DataFrame:
     """Customers per region, largest region first and marked."""
-    counts = spark.sql(
+    counts = customers.sparkSession.sql(
         "SELECT upper(trim(customer_region)) AS customer_region, count(*) AS customers"
-        " FROM store_customers GROUP BY 1"
+        " FROM {customers} GROUP BY 1",
+        customers=customers,
     )
     order = [F.desc("customers"), F.asc_nulls_last("customer_region")]
     rank = F.col("region_rank")
@@ -47,23 +49,27 @@ def customers_per_region(spark: SparkSession) -> DataFrame:
     )
 
 
-def units_per_product(spark: SparkSession) -> DataFrame:
+def units_per_product(orders: DataFrame) -> DataFrame:
     """All products ranked by the units sold."""
-    units = spark.sql("SELECT prod_id, sum(quantity) AS units FROM store_orders GROUP BY prod_id")
+    units = orders.groupBy("prod_id").agg(F.sum("quantity").alias("units"))
     return with_position(units, [F.desc("units"), F.asc_nulls_last("prod_id")], "product_rank")
 
 
-def buyers(spark: SparkSession, region: str = "ATLANTIC", goods: str = "TABLES") -> DataFrame:
+def buyers(
+    orders: DataFrame, customers: DataFrame, region: str = "ATLANTIC", goods: str = "TABLES"
+) -> DataFrame:
     """A region's customers by name, ranked by their order lines for one sub-category."""
-    purchases = spark.sql(
+    purchases = orders.sparkSession.sql(
         """
         SELECT customer_name, sum(lines) AS purchases
-        FROM (SELECT cust_id, count(*) AS lines FROM store_orders
+        FROM (SELECT cust_id, count(*) AS lines FROM {orders}
               WHERE upper(trim(sub_category)) = :goods GROUP BY cust_id)
-        JOIN store_customers USING (cust_id)
+        JOIN {customers} USING (cust_id)
         WHERE upper(trim(customer_region)) = :region
         GROUP BY customer_name""",
         {"region": region, "goods": goods},
+        orders=orders,
+        customers=customers,
     )
     order = [F.desc("purchases"), F.asc_nulls_last("customer_name")]
     return with_position(purchases, order, "buyer_rank")
@@ -87,21 +93,22 @@ def profit_by_category(totals: DataFrame) -> DataFrame:
     return ranked.withColumn("profit_rank", rank)
 
 
-def least_profitable_by_region(spark: SparkSession, totals: DataFrame) -> DataFrame:
+def least_profitable_by_region(
+    orders: DataFrame, customers: DataFrame, totals: DataFrame
+) -> DataFrame:
     """Lines, shipments and profit per customer region of the least profitable sub-category."""
-    lines = spark.sql(
+    lines = orders.sparkSession.sql(
         """
         SELECT cust_id, order_id, upper(trim(sub_category)) AS sub_category, profit
-        FROM store_orders
+        FROM {orders}
         WHERE upper(trim(sub_category)) = (
             SELECT sub_category FROM {totals}
             WHERE sub_category IS NOT NULL AND profit IS NOT NULL
             GROUP BY sub_category ORDER BY round(sum(profit), 2), sub_category LIMIT 1)""",
+        orders=orders,
         totals=totals,
     )
-    regions = spark.sql(
-        "SELECT cust_id, upper(trim(customer_region)) AS customer_region FROM store_customers"
-    )
+    regions = customers.selectExpr("cust_id", "upper(trim(customer_region)) AS customer_region")
     per_region = (
         lookup_join(lines, regions, ["cust_id"])
         .groupBy("customer_region", "sub_category")
@@ -123,31 +130,27 @@ def _cents(column: str) -> Column:
 
 def region_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each region has, and which region is the largest."""
-    register_tables(spark, data_dir, "store_customers")
-    return customers_per_region(spark)
+    return customers_per_region(read_table(spark, data_dir, "store_customers"))
 
 
 def product_units_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its units sold and its place among all products."""
-    register_tables(spark, data_dir, "store_orders")
-    return units_per_product(spark)
+    return units_per_product(read_table(spark, data_dir, "store_orders"))
 
 
 def atlantic_table_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who in the Atlantic region has bought tables, and how often."""
-    register_tables(spark, data_dir, *TABLES)
-    return buyers(spark)
+    orders = read_table(spark, data_dir, "store_orders")
+    return buyers(orders, read_table(spark, data_dir, "store_customers"))
 
 
 def category_profit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit at three grains: whole store, category and sub-category."""
-    register_tables(spark, data_dir, "store_orders")
-    return profit_by_category(sub_category_totals(spark))
+    return profit_by_category(sub_category_totals(read_table(spark, data_dir, "store_orders")))
 
 
 def profit_line_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its category, numbered from the most to the least profitable."""
-    register_tables(spark, data_dir, "store_orders")
-    lines = spark.sql("SELECT row_id, category, profit FROM store_orders")
+    lines = read_table(spark, data_dir, "store_orders").select("row_id", "category", "profit")
     listing = with_position(lines, [F.desc("profit"), "row_id"], "list_position")
     return listing.select("list_position", *lines.columns)

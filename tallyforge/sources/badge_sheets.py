@@ -2,13 +2,11 @@
 
 import datetime
 import functools
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyforge.sources.delimited import DIALECT, MISSING, strict_reader
+from tallyforge.functions.sql import quoted
+from tallyforge.sources.delimited import DIALECT, MISSING, NamedFiles, read_named, strict_reader
 from tallyforge.sources.schemas import ATTENDANCE_KEY
 
 ARRIVALS, DEPARTURES = "in", "out"
@@ -23,18 +21,22 @@ def sheet_days(sheets: DataFrame) -> dict[str, datetime.date]:
     }
 
 
-def read_badge_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """One sheet: employee_id, then the cells as text under their verbatim date headers."""
-    days = spark.read.options(**DIALECT).csv(path).columns[1:]
-    # Every file's header is checked against the schema, and an empty name reads as missing.
-    fields = [StructField(MISSING, LongType()), *(StructField(day, StringType()) for day in days)]
-    return strict_reader(spark, StructType(fields)).csv(path).toDF("employee_id", *days)
+def read_badge_sheets(
+    spark: SparkSession, files: NamedFiles, line_breaks: bool = False
+) -> DataFrame:
+    """Sheets stacked: employee_id, the cells as text under their verbatim dates, and `sheet`.
 
+    Sheets that are given one by one may differ in their days; a day that one lacks is null on it.
+    """
 
-def read_badge_sheets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Several sheets stacked, each named in `sheet`. A day that a sheet lacks is null on it."""
-    sheets = (
-        read_badge_sheet(spark, path).withColumn("sheet", F.lit(name))
-        for name, path in paths.items()
-    )
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sheets)
+    def alike(some: NamedFiles, path: str) -> DataFrame:
+        header = spark.read.options(**DIALECT, recursiveFileLookup=True).csv(path).columns
+        # Every file's header is checked against the schema, and an empty name reads as missing.
+        schema = ", ".join([f"{MISSING} bigint", *(f"{quoted(day)} string" for day in header[1:])])
+        sheets = read_named(strict_reader(spark, line_breaks), schema, some, "sheet")
+        return sheets.withColumnRenamed(MISSING, "employee_id")
+
+    if isinstance(files, str):
+        return alike(files, files)
+    each = (alike({name: path}, path) for name, path in files.items())
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), each)

@@ -4,8 +4,12 @@ The dialect is that of RFC 4180: a header, UTF-8, and doubled quotes inside quot
 own defaults would trim outer spaces and take backslashes for escapes.
 """
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 DIALECT = {
     "header": True,
@@ -20,21 +24,43 @@ DIALECT = {
 MISSING = "NA"
 
 # A file with quoted line breaks cannot be split, so its size bounds the work of one reading task.
-ROWS_PER_FILE = 1_000_000
+FILE_BYTES = 128 << 20
+_MEASURED_ROWS = 1000
 
+# Files by name, or one folder with a subfolder `column=name` for each.
+NamedFiles = Mapping[str, str] | str
 
-def write_delimited(df: DataFrame, path: str, separator: str = ",") -> None:
-    """Write the rows to a new folder of files with a header and quoted fields."""
-    df.write.options(**DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(
-        path, sep=separator
-    )
 
+def line_bytes(df: DataFrame) -> float:
+    """About how long a row is as a line of text, judged by the first rows."""
+    lengths = df.limit(_MEASURED_ROWS).select(F.octet_length(F.to_csv(F.struct("*")))).toArrow()[0]
+    return sum(lengths.to_pylist()) / max(len(lengths), 1) + 2 * len(df.columns)
+
+
+def write_delimited(
+    df: DataFrame,
+    path: str,
+    separator: str = ",",
+    row_bytes: float | None = None,
+    folder_per: str | None = None,
+) -> None:
+    """Write the rows to a new folder of files of bounded size, with a header and quoted fields.
+
+    Pass `row_bytes` if it is known, or if computing the first rows twice would be costly.
+    """
+    rows_per_file = max(int(FILE_BYTES / (row_bytes or line_bytes(df))), 1)
+    writer = df.write.partitionBy(folder_per) if folder_per else df.write
+    writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path, sep=separator)
 
-def strict_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
-    """A reader that fails on a foreign header or a mistyped field instead of blanking data."""
-    return spark.read.schema(schema).options(
+
+def strict_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    """A reader that fails on a foreign header or a mistyped field instead of blanking data.
+
+    A file whose fields hold no `line_breaks` is read by many tasks, any other by one.
+    """
+    return spark.read.format("csv").options(
         **DIALECT,
-        multiLine=True,
+        multiLine=line_breaks,
         enforceSchema=False,
         mode="FAILFAST",
         nullValue=MISSING,
@@ -43,7 +69,20 @@ def strict_reader(spark: SparkSession, schema: StructType | str) -> DataFrameRea
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    separator: str = ",",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read files under a declared schema. Empty and NA fields are null, quoted or not."""
-    return strict_reader(spark, schema).csv(path, sep=separator)
+    return strict_reader(spark, line_breaks).csv(path, schema, sep=separator)
+
+
+def read_named(reader: DataFrameReader, schema: str, files: NamedFiles, column: str) -> DataFrame:
+    """Files of one schema stacked, with the name of each in `column`."""
+    if isinstance(files, str):
+        named = StructType([*StructType.fromDDL(schema), StructField(column, StringType())])
+        return reader.load(files, schema=named).fillna({column: ""})
+    each = (reader.load(files[name], schema=schema).withColumn(column, F.lit(name)) for name in files)
+    return functools.reduce(DataFrame.union, each)

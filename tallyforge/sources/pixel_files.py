@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.sources.delimited import NamedFiles, read_named
 
-def read_pixel_file(spark: SparkSession, path: str, pixel_count: int) -> DataFrame:
-    """label and pixels of every non-blank line.
+
+def read_pixel_files(spark: SparkSession, files: NamedFiles, pixel_count: int) -> DataFrame:
+    """source_file, label and pixels of every non-blank line.
 
     A line with too few or too many fields, or one that is no whole number, has null pixels: it is
     never padded or cut. An empty field is a null entry.
     """
     pixels = [f"pixel_{number}" for number in range(1, pixel_count + 1)]
     schema = ", ".join(f"{name} int" for name in ["label", *pixels])
-    lines = spark.read.csv(
-        path, schema=f"{schema}, misfit string", columnNameOfCorruptRecord="misfit"
+    reader = spark.read.format("csv").option("columnNameOfCorruptRecord", "misfit")
+    return read_named(reader, f"{schema}, misfit string", files, "source_file").selectExpr(
+        "source_file", "label", f"if(misfit IS NULL, array({', '.join(pixels)}), NULL) AS pixels"
     )
-    return lines.selectExpr("label", f"if(misfit IS NULL, array({', '.join(pixels)}), NULL) pixels")

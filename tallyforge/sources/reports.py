@@ -1,16 +1,16 @@
 """The output of a job: named tables that are published together or not at all."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyforge.background import Start, background
 from tallyforge.sources.versions import VersionedFolder
-from tallyforge.sources.workspace import shared_folder, store
+from tallyforge.sources.workspace import locate, scratch_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -19,26 +19,45 @@ log = logging.getLogger(__name__)
 class Report:
     """The tables of one run, in the folder `path`. `start` runs a step in the background."""
 
+    spark: SparkSession
     path: str
     start: Start
 
-    def write(self, name: str, table: DataFrame, *partition_by: str) -> DataFrame:
+    def write(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table now and return the stored rows, for later steps to build on."""
-        return store(table, f"{self.path}/{name}", *partition_by)
+        return store(table, f"{self.path}/{name}")
+
+    def split(self, table: DataFrame, target: Column, names: Sequence[str]) -> list[DataFrame]:
+        """In one pass, write each row to the table that `target` names; returns those tables."""
+        parts = f"{self.path}/_split"
+        table.withColumn("target", target).write.parquet(parts, partitionBy="target")
+        for name in names:
+            file_system, part = locate(self.spark, f"{parts}/target={name}")
+            if not file_system.exists(part):
+                self.write(name, table.limit(0))
+            elif not file_system.rename(part, locate(self.spark, f"{self.path}/{name}")[1]):
+                raise OSError(f"Could not put the table {name} in its place in {self.path}")
+        return [self.spark.read.schema(table.schema).parquet(f"{self.path}/{n}") for n in names]
 
     def add(self, name: str, build: Callable[..., DataFrame], *inputs) -> Future:
         """Write the table `build(*inputs)` in the background; the future holds the stored rows."""
         return self.start(lambda: self.write(name, build(*inputs)))
 
 
-def report_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> VersionedFolder:
-    """Where a job publishes: under `output_dir`, or under `reports` in the shared folder."""
-    return VersionedFolder(spark, f"{output_dir or shared_folder(spark) + '/reports'}/{job}")
+def report_folder(
+    spark: SparkSession, job: str, output_dir: str | None = None, spare: int = 1
+) -> VersionedFolder:
+    """Where a job publishes. Without `output_dir`, all its runs last until the application ends."""
+    if output_dir:
+        return VersionedFolder(spark, f"{output_dir}/{job}", spare)
+    return VersionedFolder(spark, f"{scratch_folder(spark)}/reports/{job}", spare=None)
 
 
 @contextmanager
-def publish_report(spark: SparkSession, job: str, output_dir: str | None) -> Iterator[Report]:
+def publish_report(
+    spark: SparkSession, job: str, output_dir: str | None, spare: int = 1
+) -> Iterator[Report]:
     """Collect a job's tables; once all are written they replace those of its previous run."""
-    with report_folder(spark, job, output_dir).publish() as path, background(spark) as start:
-        yield Report(path, start)
+    with report_folder(spark, job, output_dir, spare).publish() as path, background(spark) as start:
+        yield Report(spark, path, start)
     log.info("%s published to %s", job, path)

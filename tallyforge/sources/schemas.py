@@ -47,6 +47,18 @@ SCHEMAS = {
         years_at_company int, years_since_last_promotion int, years_with_curr_manager int,
         environment_satisfaction int, job_satisfaction int, work_life_balance int,
         job_involvement int, performance_rating int""",
+    "personnel": """
+        employee_id bigint, age int, attrition string, business_travel string, department string,
+        distance_from_home int, education int, education_field string, employee_count int,
+        gender string, job_level int, job_role string, marital_status string, monthly_income int,
+        num_companies_worked int, over18 string, percent_salary_hike int, standard_hours int,
+        stock_option_level int, total_working_years int, training_times_last_year int,
+        years_at_company int, years_since_last_promotion int, years_with_curr_manager int""",
+    "employee_survey": """
+        employee_id bigint, environment_satisfaction int, job_satisfaction int,
+        work_life_balance int""",
+    "manager_survey": "employee_id bigint, job_involvement int, performance_rating int",
+    "country_lists": "country_name string, country_code string, page_no bigint, page_text string",
     "cars": """
         car_id bigint, symboling int, car_name string, fueltype string, aspiration string,
         doornumber string, carbody string, drivewheel string, enginelocation string,
@@ -64,6 +76,9 @@ SCHEMAS = {
     "region": "r_regionkey int, r_name string",
 }
 
+# The tables with free text, whose exports may have line breaks inside quoted fields.
+WITH_FREE_TEXT = {"store_orders", "store_customers", "films", "companies", "loans", "country_lists"}
+
 ATTENDANCE_KEY = ("employee_id", "sheet")
 
 

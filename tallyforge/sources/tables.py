@@ -12,7 +12,7 @@ from tallyforge.functions.sql import quoted
 from tallyforge.functions.text import MISSING_MARKERS
 from tallyforge.sources.badge_sheets import ARRIVALS, DEPARTURES, read_badge_sheets
 from tallyforge.sources.delimited import read_delimited
-from tallyforge.sources.schemas import ATTENDANCE_KEY, SCHEMAS, attendance_schema
+from tallyforge.sources.schemas import ATTENDANCE_KEY, SCHEMAS, WITH_FREE_TEXT, attendance_schema
 from tallyforge.sources.workspace import exists
 
 SEPARATORS = {".csv": ",", ".tsv": "\t"}
@@ -26,11 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Text is parsed anew by every pass over it, so large tables are better kept as Parquet.
     """
-    stem = f"{data_dir}/{name}"
+    stem, line_breaks = f"{data_dir}/{name}", name in WITH_FREE_TEXT
     if not exists(spark, f"{stem}.parquet"):
         for suffix, separator in SEPARATORS.items():
             if exists(spark, stem + suffix):
-                return read_delimited(spark, stem + suffix, SCHEMAS[name], separator)
+                return read_delimited(spark, stem + suffix, SCHEMAS[name], separator, line_breaks)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
 
 
@@ -47,12 +47,6 @@ def read_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(attendance_schema(days)).parquet(path)
 
 
-def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Make tables available to SQL under their own names."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

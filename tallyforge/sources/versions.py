@@ -1,22 +1,29 @@
-"""Replacing output safely: write a new numbered version, then mark it complete.
+"""Replacing output safely: write a new numbered version, then point to it.
 
-Readers take the newest complete version, so a write that stops half-way harms nobody and can
-simply be repeated. Earlier versions are never touched; expire them with the storage's own
-retention rules. A folder has one writer at a time.
+The text file CURRENT names the folder of the version to read, for this library and any other tool.
+A write that stops half-way is never pointed to, and can simply be repeated. A folder has one writer
+at a time. Superseded versions are removed only by the application that wrote them; expire those of
+earlier runs with the storage's own retention rules.
 """
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.sources.workspace import locate
+from tallyforge.sources.workspace import exists, locate, read_text, write_text
 
+POINTER = "CURRENT"
 COMPLETE_MARKER = "_COMPLETE"
-_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]{12}")
+
+# Per folder, the versions that this application has published there and not yet removed.
+_published: dict[str, list[str]] = defaultdict(list)
 
 
 class Version(NamedTuple):
@@ -25,42 +32,56 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """A folder of versions, each holding one or more named tables."""
+    """A folder of versions, each holding one or more named tables.
+
+    `spare` superseded versions stay for readers that are still busy with them; None keeps all.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, spare: int | None = 1):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._spare = spare
 
     def current(self) -> Version | None:
-        """The newest complete version, if there is one."""
-        file_system, folder = locate(self.spark, self.path)
-        if not file_system.exists(folder):
-            return None
-        names = (entry.getPath().getName() for entry in file_system.listStatus(folder))
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-        for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
-            if file_system.exists(folder.suffix(f"/{name}/{COMPLETE_MARKER}")):
-                return Version(number, f"{self.path}/{name}")
-        return None
-
-    def table_path(self, name: str) -> str:
-        """Where the current version keeps the named table."""
+        """The version to read, if there is one."""
+        # A pointer can be caught while it is being rewritten; the markers then decide.
+        with suppress(Py4JJavaError):
+            pointed = read_text(self.spark, f"{self.path}/{POINTER}")
+            if name := _VERSION_NAME.fullmatch(pointed):
+                return Version(int(name[1]), f"{self.path}/{pointed}")
+        return self._newest_complete()
+
+    def current_path(self) -> str:
+        """The folder of the current version, which must exist."""
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"No complete version in {self.path}")
-        return f"{version.path}/{name}"
+        return version.path
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table of the current version."""
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.parquet(f"{self.current_path()}/{name}")
 
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[str]:
+    def publish(self) -> Iterator[str]:
         """Yield the path of a new version, which becomes current if the block ends normally."""
-        if number is None:
-            previous = self.current()
-            number = previous.number + 1 if previous else 1
-        path = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:12]}"
+        previous = self.current()
+        name = f"v{previous.number + 1 if previous else 1:06d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{name}"
         yield path
-        file_system, marker = locate(self.spark, f"{path}/{COMPLETE_MARKER}")
-        file_system.create(marker, False).close()
+        write_text(self.spark, f"{path}/{COMPLETE_MARKER}", "")
+        write_text(self.spark, f"{self.path}/{POINTER}", name)
+
+        own = _published[self.path]
+        own.append(path)
+        while self._spare is not None and len(own) > self._spare + 1:
+            file_system, superseded = locate(self.spark, own.pop(0))
+            file_system.delete(superseded, True)
+
+    def _newest_complete(self) -> Version | None:
+        file_system, folder = locate(self.spark, self.path)
+        entries = file_system.listStatus(folder) if file_system.exists(folder) else []
+        names = filter(None, (_VERSION_NAME.fullmatch(one.getPath().getName()) for one in entries))
+        versions = sorted((Version(int(n[1]), f"{self.path}/{n[0]}") for n in names), reverse=True)
+        complete = (one for one in versions if exists(self.spark, f"{one.path}/{COMPLETE_MARKER}"))
+        return next(complete, None)

@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from contextlib import closing
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -40,6 +41,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file this content."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 @functools.cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     """A newly made folder that belongs to this run alone and goes away when the run ends."""
@@ -50,14 +65,19 @@ def _own_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The application's own folder in the shared one, which lasts as long as it does."""
+    return _own_folder(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the scratch folder."""
+    return f"{scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+def store(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
-    df.write.options(**options).parquet(path, partitionBy=partition_by or None)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -41,6 +41,7 @@ def test_job_publishes_every_answer(spark, rough, tmp_path):
     }
     totals = rough.rows("SELECT sum(sales_amount), avg(sales_amount) FROM store_orders")
     assert_same_rows(tables["sales_totals"].values, totals)
+    assert not spark.catalog.tableExists("store_orders")
 
 
 def test_empty_tables_have_no_repeats_and_one_grand_total(spark, empty):
@@ -73,7 +74,9 @@ def test_loading_keeps_all_text_and_sets_bad_dates_aside(spark, rough, tmp_path)
         rough.rows(f"""
             SELECT row_id, day, product_name, postal_code, profit FROM ({dated}) WHERE {real}"""),
     )
-    rejected = published(spark, load_orders, tmp_path)["orders"].query("status == 'rejected'")
+    tables = published(spark, load_orders, tmp_path)
+    assert len(tables["orders"]) == accepted.count()
+    rejected = tables["rejected"]
     assert_same_rows(
         zip(rejected.row_id, (dates["order_date"] for dates in rejected.written_dates)),
         rough.rows(f"SELECT row_id, nullif(order_date, 'NA') FROM ({dated}) WHERE NOT {real}"),

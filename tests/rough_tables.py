@@ -19,6 +19,9 @@ WITH_COPIES = {
     "sector_mapping",
     "taxi_requests",
     "attendance",
+    "employee_survey",
+    "manager_survey",
+    "country_lists",
     "cars",
     "lineitem",
 }
@@ -79,6 +82,11 @@ ODD_ROWS = {
         {"category_list": "0utical Kites", "health": 1, "manufacturing": 2, "blanks": None},
         *({"category_list": name, "health": 1} for name in ("Ba00", "0 0a0", "é0", "NA", "")),
     ],
+    "country_lists": [
+        *({"country_name": f" É{code} ", "country_code": code} for code in ("USA", "GBR", "IND")),
+        {"country_name": "ÉUSA", "country_code": "CAN"},
+        {"country_name": None, "page_text": "éusa,éGbr\r éind   Éusa , \n\tno one"},
+    ],
     "taxi_requests": [
         {"request_timestamp": time, "drop_timestamp": time}
         for time in (

@@ -29,6 +29,13 @@ class Tables:
     def frame(self, sql: str) -> pd.DataFrame:
         return self.duckdb.sql(sql).df()
 
+    def variant(self, folder: Path, **tables: str) -> "Tables":
+        """Another data folder, whose tables are the results of SQL over these."""
+        folder.mkdir(exist_ok=True)
+        for name, sql in tables.items():
+            self.duckdb.sql(f"COPY ({sql}) TO '{folder / name}.parquet'")
+        return Tables(folder)
+
     def check(self, result: DataFrame, sql: str) -> int:
         """Assert that a result has the columns and rows of the SQL; returns its row count."""
         expected = self.duckdb.sql(sql)
@@ -70,9 +77,14 @@ def _same(a: object, b: object, tolerance: float) -> bool:
     return a == b
 
 
+def assert_seventy_percent_train(split: pd.Series) -> None:
+    """Assert that the training share is within four standard errors of 70%."""
+    assert abs((split == "train").sum() - 0.7 * len(split)) <= 4 * math.sqrt(0.21 * len(split))
+
+
 def published(spark: SparkSession, job: Callable, output_dir: Path) -> dict[str, pd.DataFrame]:
     """The Parquet tables of a job's current report, by name."""
-    version = Path(report_folder(spark, job.__name__, str(output_dir)).current().path)
+    version = Path(report_folder(spark, job.__name__, str(output_dir)).current_path())
     tables = (path for path in version.iterdir() if any(path.glob("**/*.parquet")))
     return {path.name: pd.read_parquet(path) for path in tables}
 
