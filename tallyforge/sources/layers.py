@@ -1,0 +1,85 @@
+"""Stored tables that are updated by writing only the rows that change.
+
+Each update is a new layer of Parquet files, and a manifest lists the layers that make up the
+tables. Reading combines the rows that the layers hold for one key. Layers of equal age are merged
+a few at a time, so their number, and how often a row is rewritten, grow only with the logarithm of
+the number of updates.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyforge.background import background
+from tallyforge.sources.versions import VersionedFolder
+from tallyforge.sources.workspace import locate, read_text, write_text
+
+MERGED_AT_ONCE = 8
+
+Combine = Callable[[DataFrame], DataFrame]
+
+
+class Manifest(NamedTuple):
+    """The layers, oldest first, with how many updates each holds; and the latest update's notes."""
+
+    layers: dict[str, int]
+    notes: dict[str, object]
+
+
+class LayeredTables:
+    """Tables in `folder` that change together or not at all.
+
+    For each table, `combine` turns rows of several layers into one row per key, in any order.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, combine: Mapping[str, Combine]):
+        self._spark, self._folder, self._combine = spark, folder, combine
+        self._manifests = VersionedFolder(spark, f"{folder}/manifests")
+        self._written: set[str] = set()
+
+    def manifest(self) -> Manifest:
+        """The state after the latest complete update."""
+        version = self._manifests.current()
+        if version is None:
+            return Manifest({}, {})
+        return Manifest(**json.loads(read_text(self._spark, f"{version.path}/manifest.json")))
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table that has had at least one update."""
+        if not (layers := list(self.manifest().layers)):
+            raise FileNotFoundError(f"Nothing has been stored in {self._folder}")
+        return self._combined(name, layers)
+
+    def update(self, changes: Mapping[str, DataFrame], **notes: object) -> None:
+        """Add rows to every table, at most one per key, and note what this update was."""
+        before = self.manifest().layers
+        layers, size = before | {self._write(changes): 1}, 1
+        while len(alike := [one for one in layers if layers[one] == size]) >= MERGED_AT_ONCE:
+            size = sum(layers.pop(one) for one in alike)
+            layers[self._write({name: self._combined(name, alike) for name in changes})] = size
+        with self._manifests.publish() as path:
+            manifest = Manifest(layers, notes)._asdict()
+            write_text(self._spark, f"{path}/manifest.json", json.dumps(manifest))
+
+        # Readers may still be busy with the previous state, so its layers go one update later.
+        for unused in self._written.difference(before, layers):
+            file_system, location = locate(self._spark, f"{self._folder}/{unused}")
+            file_system.delete(location, True)
+            self._written.remove(unused)
+
+    def _write(self, tables: Mapping[str, DataFrame]) -> str:
+        layer = f"layer-{uuid.uuid4().hex}"
+        self._written.add(layer)
+        (first, rows), *others = tables.items()
+        with background(self._spark) as start:
+            for name, table in others:
+                start(table.write.parquet, f"{self._folder}/{layer}/{name}")
+            rows.write.parquet(f"{self._folder}/{layer}/{first}")
+        return layer
+
+    def _combined(self, name: str, layers: list[str]) -> DataFrame:
+        rows = self._spark.read.parquet(*(f"{self._folder}/{layer}/{name}" for layer in layers))
+        return self._combine[name](rows) if len(layers) > 1 else rows

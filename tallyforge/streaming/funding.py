@@ -26,7 +26,8 @@ def country_totals(funding: DataFrame, companies: DataFrame, folder: str) -> Run
         placed = per_company.join(countries, KEY, "left")
         return placed.select(*KEYS, "rounds", "rounds_with_amount", "total_usd")
 
-    return RunningTotals(funding, "funding_round_permalink", by_country, KEYS, folder)
+    narrow = funding.drop("funding_round_code", "funded_at")
+    return RunningTotals(narrow, by_country, KEYS, folder)
 
 
 def country_funding_stream(

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.background import background
+from tallyforge.sources.layers import LayeredTables
 from tallyforge.sources.tables import read_table, with_missing_as_null
-from tallyforge.sources.versions import VersionedFolder
-from tallyforge.sources.workspace import materialize
+from tallyforge.sources.workspace import materialize, release
 
 _HISTORY = ("first_line", "versions")
 
@@ -14,43 +13,36 @@ _HISTORY = ("first_line", "versions")
 class LoanBook:
     """The book in `folder`: each loan's line with the highest line_no, whenever that arrived.
 
-    Beside the book lies the list of all line numbers merged so far, and both are replaced in one
-    step. A line that comes again is therefore ignored, and a merge that stopped can be repeated.
+    A merge writes only the loans that it changes. Beside the book lie all line numbers merged so far,
+    and both change in one step. A line that comes again is therefore ignored, a repeated delivery
+    writes nothing, and a merge that stopped can be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._versions = VersionedFolder(spark, folder)
+        combine = {"book": _one_row_per_loan, "lines": lambda lines: lines}
+        self._tables = LayeredTables(spark, folder, combine)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new loans and update the known ones of a delivery of different lines."""
-        previous = self._versions.current()
-        if previous is None:
-            self._publish(_one_row_per_loan(_as_book_rows(delivery)), delivery.select("line_no"))
+        rows = _as_book_rows(delivery)
+        if not self._tables.manifest().layers:
+            self._add(rows)
             return
 
-        known_lines = self._stored(previous.path, "lines", like=delivery.select("line_no"))
-        fresh = materialize(_as_book_rows(delivery).join(known_lines, "line_no", "anti"))
-        # Only the loans that the delivery touches are regrouped; the others are just copied.
-        book = self._stored(previous.path, "book", like=fresh)
-        touched = fresh.select("loan_id").distinct()
-        changed = _one_row_per_loan(book.join(touched, "loan_id", "semi").unionByName(fresh))
-        self._publish(
-            changed.unionByName(book.join(touched, "loan_id", "anti")),
-            known_lines.unionByName(fresh.select("line_no")),
-        )
+        # The range lets the scan pass over the files of deliveries that cannot overlap this one.
+        lowest, highest = delivery.agg(F.min("line_no"), F.max("line_no")).first()
+        known = self._tables.read("lines").where(F.col("line_no").between(lowest, highest))
+        fresh = materialize(rows.join(known, "line_no", "anti").select(rows.columns))
+        if not fresh.isEmpty():
+            self._add(fresh)
+        release(fresh)
 
     def read(self) -> DataFrame:
         """The current line of every loan, with the loan's first_line and its number of versions."""
-        return self._versions.read("book")
+        return self._tables.read("book")
 
-    def _publish(self, book: DataFrame, lines: DataFrame) -> None:
-        with self._versions.publish() as path, background(self._spark) as start:
-            start(lines.write.parquet, f"{path}/lines")
-            book.write.parquet(f"{path}/book")
-
-    def _stored(self, version_path: str, name: str, like: DataFrame) -> DataFrame:
-        return self._spark.read.schema(like.schema).parquet(f"{version_path}/{name}")
+    def _add(self, rows: DataFrame) -> None:
+        self._tables.update({"lines": rows.select("line_no"), "book": _one_row_per_loan(rows)})
 
 
 def merge_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:

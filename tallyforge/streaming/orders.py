@@ -11,7 +11,7 @@ KEYS = ("market_segment", "month_start")
 
 def monthly_totals(orders: DataFrame, folder: str) -> RunningTotals:
     """Lines and amounts per segment and month. A late line revises the month it was ordered in."""
-    return RunningTotals(segment_lines(orders), "row_id", monthly_sums, KEYS, folder)
+    return RunningTotals(segment_lines(orders), monthly_sums, KEYS, folder)
 
 
 def segment_monthly_stream(

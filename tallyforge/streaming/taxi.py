@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyforge.functions.dates import parse_day_first_time, start_of_hour
 from tallyforge.plans.taxi.requests import outcomes
 from tallyforge.sources.tables import stream_table
-from tallyforge.streaming.totals import RunningTotals, start_stream, stream_folder
+from tallyforge.streaming.totals import RunningTotals, append_stream, stream_folder
 
 KEYS = ("hour_start", "pickup_point")
 
@@ -16,14 +16,13 @@ def hourly_gap(requests: DataFrame, folder: str) -> RunningTotals:
     """Requests, met requests and the gap per hour and pickup point, for a stream of requests."""
     time = parse_day_first_time(F.col("request_timestamp")).alias("requested_at")
     timed = requests.select("request_id", time, "pickup_point", "request_status")
-    return RunningTotals(timed, "request_id", _count_outcomes, KEYS, folder)
+    return RunningTotals(timed, _count_outcomes, KEYS, folder)
 
 
 def keep_unreadable(requests: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the requests whose time cannot be read to the Parquet table `unreadable`."""
     unreadable = requests.where(parse_day_first_time(F.col("request_timestamp")).isNull())
-    writer = unreadable.writeStream.format("parquet").option("path", f"{folder}/unreadable")
-    return start_stream(writer, f"{folder}/unreadable_checkpoint", every)
+    return append_stream(unreadable, f"{folder}/unreadable", every)
 
 
 def taxi_gap_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,22 @@
 """A stored table of sums that a stream updates exactly once per distinct row.
 
-The stream remembers every id it has seen. There is no watermark, so no row is ever too late; the
-state grows with the ids, is spread by id, and lives on disk in RocksDB. Each batch of new rows is
-summed and merged into the table under the batch's number, which makes replaying a batch harmless.
+The stream remembers every row it has seen. There is no watermark, so no row is ever too late; the
+state grows with the rows, is spread evenly, and lives on disk in RocksDB. Each batch of new rows is
+summed, and only the keys it changes are written, under the batch's number. That makes replaying a
+batch harmless, and its cost independent of the batches before it.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyforge.sources.layers import LayeredTables
 from tallyforge.sources.tables import small_table
-from tallyforge.sources.versions import VersionedFolder
-from tallyforge.sources.workspace import scratch_path
+from tallyforge.sources.workspace import read_text, scratch_path
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,49 +30,54 @@ STATE_SETTINGS = {
 class RunningTotals:
     """The sums per `keys` of a stream of `arrivals`, kept with their progress in `folder`.
 
-    Rows with the same `identifier` are copies. `summarise` turns rows into the key columns and
-    amounts that can be added up.
+    Equal rows are copies, so the arrivals should have an id and no needless columns. `summarise`
+    turns rows into the key columns and amounts that can be added up.
     """
 
     def __init__(
         self,
         arrivals: DataFrame,
-        identifier: str,
         summarise: Callable[[DataFrame], DataFrame],
         keys: Sequence[str],
         folder: str,
     ):
         self._spark = arrivals.sparkSession
-        self._new_rows = _thin_copies(arrivals, identifier).dropDuplicates([identifier])
+        self._new_rows = _first_copies(arrivals)
         self._summarise = summarise
         self._keys = list(keys)
         self._checkpoint = f"{folder}/checkpoint"
-        self._versions = VersionedFolder(self._spark, f"{folder}/table")
+        self._table = LayeredTables(self._spark, f"{folder}/table", {"totals": self._added_up})
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Carry on from the last stop: until caught up, or at an interval such as '1 minute'."""
         with _defaults(self._spark, STATE_SETTINGS):
-            writer = self._new_rows.writeStream.foreachBatch(self._merge)
-            return start_stream(writer, self._checkpoint, every)
+            writer = self._new_rows.writeStream.outputMode("update").foreachBatch(self._merge)
+            return _start(writer, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The totals after the latest complete batch."""
-        if self._versions.current() is None:
+        if not self._table.manifest().layers:
             return self._summarise(small_table(self._spark, [], self._new_rows.schema.toDDL()))
-        return self._versions.read("totals")
+        return self._table.read("totals")
 
     def _merge(self, batch: DataFrame, batch_number: int) -> None:
-        previous = self._versions.current()
-        if previous and previous.number >= batch_number:
-            # Merged before a stop. It must still run, so that the state learns its ids.
+        stream = json.loads(read_text(self._spark, f"{self._checkpoint}/metadata"))["id"]
+        merged = {"stream": stream, "batch": -1} | self._table.manifest().notes
+        if merged["stream"] != stream or batch_number - merged["batch"] not in (0, 1):
+            raise RuntimeError(
+                f"The totals do not match the progress in {self._checkpoint}; one of them was lost."
+                " Restore it, or start afresh in a new folder."
+            )
+        if batch_number == merged["batch"]:
+            # Merged before a stop. It must still run, so that the state learns its rows.
             batch.write.format("noop").mode("append").save()
-            return
-        rows = self._summarise(batch)
-        if previous:
-            rows = rows.unionByName(batch.sparkSession.read.parquet(f"{previous.path}/totals"))
+        else:
+            changes = {"totals": self._added_up(self._summarise(batch))}
+            self._table.update(changes, stream=stream, batch=batch_number)
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
         amounts = (F.sum(name).alias(name) for name in rows.columns if name not in self._keys)
-        with self._versions.publish(batch_number) as path:
-            rows.groupBy(*self._keys).agg(*amounts).write.parquet(f"{path}/totals")
+        return rows.groupBy(*self._keys).agg(*amounts)
 
 
 def stream_folder(spark: SparkSession, name: str, output_dir: str | None) -> str:
@@ -80,25 +85,27 @@ def stream_folder(spark: SparkSession, name: str, output_dir: str | None) -> str
     return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
 
 
-def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def append_stream(rows: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table, exactly once however often it is restarted."""
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return _start(writer, f"{path}_checkpoint", every)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs at an interval or, without one, stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _thin_copies(rows: DataFrame, identifier: str) -> DataFrame:
-    """Drop the copies that lie close together, before any shuffle.
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Each different row once, in the batch that first brings it.
 
-    A stream's dropDuplicates has no such map-side step, and would send a flood of copies of one row
-    to a single task.
+    A stream's dropDuplicates would send a flood of copies to a single task. An aggregation merges
+    them before the shuffle. Its rows are new if they have only ever been seen at one batch's time.
     """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(identifier)
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
-
-    return rows.mapInArrow(first_copies, rows.schema)
+    seen = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return seen.agg(is_new).where("_is_new").drop("_is_new")
 
 
 @contextmanager

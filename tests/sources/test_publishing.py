@@ -2,10 +2,13 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyforge.sources import layers
 from tallyforge.sources.reports import publish_report, report_folder
 from tallyforge.sources.versions import VersionedFolder
-from tallyforge.sources.workspace import materialize, shared_folder
+from tallyforge.sources.workspace import materialize, release, shared_folder
+from tests.support import assert_same_rows
 
 
 def test_only_complete_versions_become_current(spark, tmp_path):
@@ -21,7 +24,46 @@ def test_only_complete_versions_become_current(spark, tmp_path):
         raise InterruptedError
 
     assert folder.current().number == 2 and folder.read("rows").count() == 2
-    assert len(list(Path(folder.path).iterdir())) == 3
+    assert len(list(Path(folder.path).glob("v*"))) == 3
+
+
+def test_only_versions_of_this_run_are_retired_and_a_torn_pointer_is_survived(spark, tmp_path):
+    earlier_run = tmp_path / "v000007-0123456789ab"
+    earlier_run.mkdir()
+    (earlier_run / "_COMPLETE").touch()
+    folder = VersionedFolder(spark, str(tmp_path))
+    for _ in range(4):
+        with folder.publish() as path:
+            pass
+    assert sorted(version.name[:7] for version in tmp_path.glob("v*")) == [
+        "v000007",
+        "v000010",
+        "v000011",
+    ]
+    assert tmp_path / (tmp_path / "CURRENT").read_text() == Path(path)
+
+    (tmp_path / "CURRENT").write_text("v0000")
+    assert folder.current() == (11, path)
+
+
+def test_layers_stay_few_and_always_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "MERGED_AT_ONCE", 2)
+    combine = {"sums": lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount"))}
+    table = layers.LayeredTables(spark, str(tmp_path), combine)
+    for number in range(7):
+        table.update({"sums": spark.sql(f"SELECT {number % 3} key, {number}L amount")}, last=number)
+    assert list(table.manifest().layers.values()) == [4, 2, 1]
+    assert table.manifest().notes == {"last": 6} and len(list(tmp_path.glob("layer-*"))) == 3
+    assert_same_rows(table.read("sums"), [(0, 9), (1, 5), (2, 7)])
+
+
+def test_only_scratch_tables_can_be_released(spark, rough):
+    table = materialize(spark.range(3))
+    stored = Path(table.inputFiles()[0].removeprefix("file:"))
+    release(table)
+    assert not stored.exists()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{rough.dir}/films.parquet"))
 
 
 def test_a_failed_background_step_keeps_the_previous_report(spark, tmp_path):

@@ -48,3 +48,19 @@ def test_a_merge_that_stopped_half_way_can_be_repeated(spark, tmp_path, monkeypa
 
     book.merge(delivery(spark, LATE))
     assert_same_rows(book.read(), BOOK)
+
+
+def test_a_delivery_writes_only_the_loans_that_it_changes(spark, tmp_path):
+    def files() -> set[tuple]:
+        return {(path, path.stat().st_mtime_ns) for path in tmp_path.rglob("*.parquet")}
+
+    book = LoanBook(spark, str(tmp_path))
+    book.merge(delivery(spark, EARLY))
+    first = files()
+    book.merge(delivery(spark, EARLY))
+    assert files() == first
+
+    book.merge(delivery(spark, [(9, 11, "Late")]))
+    added = [str(path) for path, _ in files() - first if path.parent.name == "book"]
+    assert files() > first and spark.read.parquet(*added).count() == 1
+    assert_same_rows(book.read(), [(10, 3, "Late", 1, 2), (11, 9, "Late", 2, 2)])
