@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.statistics import SMALLEST_P_VALUE
+from tallyforge.models.distributions import two_sided_tail
 from tallyforge.sources.tables import small_table
 
 # A term is redundant if other terms explain all but this share of its variance.
@@ -20,19 +21,20 @@ Terms = tuple[str, ...]
 
 @dataclass(frozen=True)
 class Fit:
-    """A regression with intercept. Estimates and covariance list the intercept first."""
+    """A regression with intercept. Estimates and their variances list the intercept first."""
 
     terms: Terms
     estimates: np.ndarray
-    covariance: np.ndarray
+    variances: np.ndarray
     inflation: np.ndarray  # the variance inflation factor of each term
     aic: float
     rows: int
     degrees_of_freedom: float  # of the test statistics; infinite if they are normal
+    converged: bool  # false if the search ran out of passes before it reached the optimum
 
     @property
     def std_errors(self) -> np.ndarray:
-        return np.sqrt(np.abs(self.covariance.diagonal()))
+        return np.sqrt(np.abs(self.variances))
 
     @property
     def statistics(self) -> np.ndarray:
@@ -41,8 +43,11 @@ class Fit:
 
     @property
     def p_values(self) -> np.ndarray:
-        tails = [two_sided_tail(value, self.degrees_of_freedom) for value in self.statistics]
-        return np.maximum(tails, SMALLEST_P_VALUE)
+        return np.array([self.p_value(statistic) for statistic in self.statistics])
+
+    def p_value(self, statistic: float) -> float:
+        """The two-sided p-value of one of the statistics."""
+        return np.maximum(two_sided_tail(statistic, self.degrees_of_freedom), SMALLEST_P_VALUE)
 
     def linear_predictor(self, columns: Mapping[str, Column]) -> Column:
         """The intercept plus each term's column times its estimate."""
@@ -73,8 +78,12 @@ class Regression(Protocol):
     def fit(self, terms: Terms | None = None) -> Fit:
         """The fit with the given terms, or with all."""
 
-    def best_of(self, choices: Sequence[Terms]) -> Fit:
-        """The fit with the lowest AIC; of equal ones the first."""
+    def best_neighbour(self, terms: Terms) -> Fit:
+        """The fit of lowest AIC that has one term more or less; of equal ones the first."""
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """An iterative fit reached its limit of steps and is returned unfinished."""
 
 
 def correlation_form(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,30 +107,3 @@ def first_highest(values: Sequence[float]) -> int:
     """The position of the highest value; values equal up to rounding go to the earliest."""
     values = np.nan_to_num(values, nan=-np.inf, posinf=np.inf, neginf=-np.inf)
     return int(np.isclose(values, values.max(), rtol=1e-10, atol=0).argmax())
-
-
-def two_sided_tail(t: float, degrees: float) -> float:
-    """The chance that Student's t lies farther from 0 than `t`; normal for infinite `degrees`."""
-    if math.isnan(t) or degrees <= 0:
-        return math.nan
-    if degrees > 1e6:
-        # Wallace's transformation to the normal scale; its error falls with 1 / degrees ** 2.
-        if math.isfinite(degrees):
-            t = math.sqrt((degrees - 0.5) * math.log1p(t * t / degrees))
-        return math.erfc(abs(t) / math.sqrt(2))
-    x, a = degrees / (degrees + t * t), degrees / 2
-    if x < (a + 1) / (a + 2.5):
-        return _incomplete_beta(x, a, 0.5)
-    return 1 - _incomplete_beta(t * t / (degrees + t * t), 0.5, a)
-
-
-def _incomplete_beta(x: float, a: float, b: float) -> float:
-    """The regularised incomplete beta function by its continued fraction, for x below the mean."""
-    if x == 0:
-        return 0.0
-    fraction = 1.0
-    for m in range(200, -1, -1):
-        fraction = 1 + (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)) / fraction
-        fraction = 1 - (a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)) / fraction
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / (a * fraction)

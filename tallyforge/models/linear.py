@@ -2,16 +2,23 @@
 
 The means and cross products of the terms and the target determine the fit of every choice of
 terms, so selecting among thousands of models reads the data no more often than fitting one.
+
+The category with the most levels never becomes columns. Giving a level a term is the same as
+measuring its rows from their own mean, so the levels' sums are all it takes, and memory and the
+time of a fit grow only in proportion to their number.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.models.design import Levels, coded_blocks, level_terms, with_indicators
 from tallyforge.models.fit import (
     REDUNDANT_BELOW,
     Fit,
@@ -19,8 +26,8 @@ from tallyforge.models.fit import (
     correlation_form,
     independent_columns,
 )
-from tallyforge.operators.blocks import Blocks
-from tallyforge.operators.moments import complete_rows, moments_of, numeric_row
+from tallyforge.operators.blocks import Arrays
+from tallyforge.operators.moments import grouped_moments
 
 # An unexplained share of the target's variance below this is rounding noise: the fit is exact.
 _EXACT_BELOW = 1e-14
@@ -42,71 +49,142 @@ class LinearFit(Fit):
         return {name: F.nanvl(F.lit(value), F.lit(None)) for name, value in measures.items()}
 
 
-class LinearRegression:
-    """The least-squares fits of `target` on any of `terms`, over the rows that have them all."""
+class _Solution(NamedTuple):
+    """A fit in units in which every variable has mean 0 and a sum of squares of 1.
+
+    The groups without a term form the pool, whose level is the intercept.
+    """
 
-    def __init__(self, df: DataFrame, terms: Mapping[str, Column], target: Column):
-        blocks = Blocks.of(df.select(numeric_row([*terms.values(), target]))).map(complete_rows)
-        moments = moments_of(blocks, len(terms) + 1)
-        self.rows = int(moments.count[0, 0])
-        self._positions = {name: position for position, name in enumerate(terms)}
+    used: np.ndarray  # per column and then per group but the baseline: whether it has a term
+    columns: np.ndarray
+    inverse: np.ndarray
+    slopes: np.ndarray
+    residuals: np.ndarray  # cross products of what the terms leave of all variables
+    pool_rows: float
+    pool_mean: np.ndarray
+    effects: np.ndarray  # per group: how far its target lies above the pool's line
+    leverages: np.ndarray  # per group: the variance that the slopes add to its effect
+
+
+class LinearRegression:
+    """The least-squares fits of `target` on any of `terms` and `levels`, over rows having all."""
+
+    def __init__(
+        self,
+        df: DataFrame,
+        terms: Mapping[str, Column],
+        target: Column,
+        levels: Levels | None = None,
+    ):
+        narrow = dict(levels or {})
+        widest = sorted(narrow, key=lambda name: -len(narrow[name]))[:1]
+        grouping = {name: narrow.pop(name) for name in widest}
+        sizes = [len(values) for values in narrow.values()]
+
+        def matrix_and_groups(values: np.ndarray, *codes: np.ndarray) -> Arrays:
+            groups = codes[-1] if codes else np.zeros(len(values), int)
+            return with_indicators(values, codes, sizes), groups
+
+        columns, groups = (*terms, *level_terms(narrow)), level_terms(grouping)
+        blocks = coded_blocks(df, [*terms.values(), target], narrow | grouping)
+        moments, self._sizes, sums = grouped_moments(
+            blocks.map(matrix_and_groups), len(columns) + 1, len(groups) + 1
+        )
+        self.rows, self._width = int(moments.count[0, 0]), len(columns)
+        self._positions = {name: position for position, name in enumerate(columns + groups)}
         self._means = moments.mean.diagonal()
         self._correlations, self._scales = correlation_form(moments.products)
-        self.terms = self.without_redundant(tuple(terms))
-
-    def without_redundant(self, terms: Terms) -> Terms:
-        """The terms that are no linear combination of the intercept and earlier terms."""
-        at = self._at(terms)
-        return tuple(terms[i] for i in independent_columns(self._correlations[np.ix_(at, at)]))
+        shifts = sums / np.maximum(self._sizes, 1)[:, None] - sums.sum(axis=0) / max(self.rows, 1)
+        self._group_means = shifts / self._scales * (self._correlations.diagonal() > 0)
+        self._usable = self._solve(np.ones(len(self._positions), bool)).used
+        self.terms = tuple(compress(self._positions, self._usable))
+        self.redundant = tuple(compress(self._positions, ~self._usable))
 
     def fit(self, terms: Terms | None = None) -> LinearFit:
         """The fit with the given terms, or with all; redundant ones are left out."""
-        terms = self.terms if terms is None else self.without_redundant(terms)
-        at = self._at(terms)
-        inverse = np.linalg.inv(self._correlations[np.ix_(at, at)])
-        slopes = inverse @ self._correlations[at, -1] * self._scales[-1] / self._scales[at]
-        intercept = self._means[-1] - slopes @ self._means[at] if self.rows else math.nan
-
-        unexplained = self._unexplained(-1, at)
-        degrees = self.rows - len(terms) - 1
-        variance = unexplained * self._scales[-1] ** 2 / degrees if degrees > 0 else math.nan
-        # The estimates are this linear map of the standardised slopes, plus the target's mean.
-        spread = np.vstack([-self._means[at], np.eye(len(at))]) / self._scales[at]
-        covariance = spread @ inverse @ spread.T
-        covariance[0, 0] += 1 / max(self.rows, 1)
-        return LinearFit(
-            terms=terms,
-            estimates=np.array([intercept, *slopes]),
-            covariance=variance * covariance,
-            inflation=inverse.diagonal(),
-            aic=self._aic(terms),
-            rows=self.rows,
-            degrees_of_freedom=degrees,
-            r_squared=1 - unexplained if self._correlations[-1, -1] else math.nan,
-        )
+        return self._summary(self._solve(self._usable if terms is None else self._mask(terms)))
+
+    def best_neighbour(self, terms: Terms) -> LinearFit:
+        """The fit of lowest AIC that has one term more or less; of equal ones the first."""
+        now = self._solve(self._mask(terms))
+        sizes, effects, leverages = self._sizes[1:], now.effects[1:], now.leverages[1:]
+
+        # A term's presence lowers the residual sum of squares by its signal squared over its noise.
+        signal, noise = now.residuals[:-1, -1].copy(), now.residuals.diagonal()[:-1].copy()
+        signal[now.columns], noise[now.columns] = now.slopes, now.inverse.diagonal()
+        sign = np.where(now.used, 1, -1)
+        group_noise = 1 / sizes + sign[self._width :] * (1 / now.pool_rows + leverages)
+        worth = np.append(signal, effects) ** 2 / np.append(noise, group_noise).clip(1e-100)
 
-    def best_of(self, choices: Sequence[Terms]) -> LinearFit:
-        """The fit with the lowest AIC; of equal ones the first."""
-        return self.fit(min(choices, key=self._aic))
+        aics = self._aic(now.residuals[-1, -1] + sign * worth, now.used.sum() - sign)
+        best = np.where(self._usable, aics, np.inf).argmin()
+        return self._summary(self._solve(now.used ^ (np.arange(len(aics)) == best)))
 
     def inflation(self, term: str) -> float | None:
-        """1 / (1 - R squared) of a term on all other candidates; None if they determine it."""
-        others = self.without_redundant(tuple(name for name in self._positions if name != term))
-        unexplained = self._unexplained(self._positions[term], self._at(others))
+        """1 / (1 - R squared) of a measure on all other candidates; None if they determine it."""
+        position = self._positions[term]
+        others = self._solve(np.arange(len(self._positions)) != position)
+        unexplained = others.residuals[position, position]
         return max(1 / unexplained, 1.0) if unexplained >= REDUNDANT_BELOW else None
 
-    def _at(self, terms: Terms) -> list[int]:
-        return [self._positions[term] for term in terms]
-
-    def _unexplained(self, target: int, at: list[int]) -> float:
-        """The share of one variable's variance that others leave unexplained."""
-        shared = self._correlations[at, target]
-        explained = shared @ np.linalg.solve(self._correlations[np.ix_(at, at)], shared)
-        unexplained = float(self._correlations[target, target] - explained)
-        return unexplained if unexplained >= _EXACT_BELOW else 0.0
-
-    def _aic(self, terms: Terms) -> float:
-        residual = self._unexplained(-1, self._at(terms)) * self._scales[-1] ** 2
-        if not residual:
-            return -math.inf
-        return self.rows * math.log(residual / self.rows) + 2 * (len(terms) + 1)
+    def _mask(self, terms: Terms) -> np.ndarray:
+        wanted = np.zeros(len(self._positions), bool)
+        wanted[[self._positions[term] for term in terms]] = True
+        return wanted
+
+    def _solve(self, wanted: np.ndarray) -> _Solution:
+        """Fit the wanted terms, less the columns that the groups and earlier columns determine."""
+        own = np.append(False, wanted[self._width :])
+        means, pool_rows = self._group_means, max(self._sizes[~own].sum(), 1)
+        pool_mean = (self._sizes * ~own) @ means / pool_rows
+        between = means[own].T * self._sizes[own] @ means[own]
+        within = self._correlations - between - pool_rows * np.outer(pool_mean, pool_mean)
+
+        columns = np.flatnonzero(wanted[: self._width])
+        columns = columns[independent_columns(within[np.ix_(columns, columns)])]
+        square = within[np.ix_(columns, columns)]
+        inverse, on_columns = np.linalg.inv(square), np.linalg.solve(square, within[columns])
+        gaps = means[:, columns] - pool_mean[columns]
+        return _Solution(
+            used=np.append(np.isin(np.arange(self._width), columns), own[1:]),
+            columns=columns,
+            inverse=inverse,
+            slopes=on_columns[:, -1],
+            residuals=within - within[:, columns] @ on_columns,
+            pool_rows=pool_rows,
+            pool_mean=pool_mean,
+            effects=means[:, -1] - pool_mean[-1] - gaps @ on_columns[:, -1],
+            leverages=np.vecdot(gaps @ inverse, gaps),
+        )
+
+    def _summary(self, found: _Solution) -> LinearFit:
+        scales, unit = self._scales[found.columns], self._scales[-1]
+        pool = self._means / self._scales + found.pool_mean
+        origin = pool[found.columns]
+        intercept = pool[-1] - origin @ found.slopes if self.rows else math.nan
+
+        own = np.append(False, found.used[self._width :])
+        sizes = self._sizes[own]
+        of_groups = 1 / sizes + 1 / found.pool_rows + found.leverages[own]
+        of_intercept = 1 / found.pool_rows + origin @ found.inverse @ origin
+        spreads = np.hstack([of_intercept, found.inverse.diagonal() / scales**2, of_groups])
+
+        unexplained = found.residuals[-1, -1] if found.residuals[-1, -1] >= _EXACT_BELOW else 0.0
+        degrees = self.rows - int(found.used.sum()) - 1
+        group_squares = sizes * (1 - sizes / max(self.rows, 1))
+        return LinearFit(
+            terms=tuple(compress(self._positions, found.used.tolist())),
+            estimates=unit * np.hstack([intercept, found.slopes / scales, found.effects[own]]),
+            variances=spreads * (unexplained * unit**2 / degrees if degrees > 0 else math.nan),
+            inflation=np.append(found.inverse.diagonal(), of_groups * group_squares),
+            aic=float(self._aic(unexplained, found.used.sum())),
+            rows=self.rows,
+            degrees_of_freedom=degrees,
+            converged=True,
+            r_squared=float(1 - unexplained) if self._correlations[-1, -1] else math.nan,
+        )
+
+    def _aic(self, unexplained: np.ndarray | float, terms: np.ndarray | int) -> np.ndarray:
+        variance = np.maximum(unexplained, _EXACT_BELOW) * self._scales[-1] ** 2 / max(self.rows, 1)
+        aic = self.rows * np.log(variance) + 2 * (terms + 1)
+        return np.where(unexplained >= _EXACT_BELOW, aic, -np.inf)

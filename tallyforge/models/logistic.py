@@ -6,20 +6,25 @@ where the curvature of the previous fit predicts its optimum.
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.models.fit import Fit, Terms, correlation_form, independent_columns
+from tallyforge.models.design import Levels, coded_blocks, level_terms, with_indicators
+from tallyforge.models.fit import (
+    ConvergenceWarning,
+    Fit,
+    Terms,
+    correlation_form,
+    independent_columns,
+)
 from tallyforge.operators.blocks import Arrays, Blocks
-from tallyforge.operators.moments import complete_rows, moments_of, numeric_row
-
-# Classes that can be separated perfectly have no finite fit; the search then stops here.
-MAX_PASSES = 30
+from tallyforge.operators.moments import moments_of
 
 # Newton's method has converged when it expects to lower the deviance by less than this per row.
 # Comparing AICs needs less: that expected gain is deducted, which leaves a far smaller error.
@@ -38,18 +43,41 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+@dataclass(frozen=True)
+class Fitting:
+    """How a model is fitted.
+
+    A small ridge `penalty` on the standardised slopes keeps the fit finite when a rare level holds
+    only one class; p-values and AIC are then those of the penalised likelihood. A fit that is not
+    done after `max_passes`, as when classes can be separated perfectly, is marked and warned of.
+    """
+
+    penalty: float = 0.0
+    max_passes: int = 30
+
+    def coefficients(self, spark: SparkSession, fit: Fit) -> DataFrame:
+        """The fit's summary table, saying with which `penalty` and whether it `converged`."""
+        facts = {"penalty": F.lit(self.penalty), "converged": F.lit(fit.converged)}
+        return fit.coefficients(spark).withColumns(facts)
+
+
 @contextmanager
 def logistic_regression(
-    df: DataFrame, terms: Mapping[str, Column], outcome: Column, penalty: float = 0.0
+    df: DataFrame,
+    terms: Mapping[str, Column],
+    outcome: Column,
+    levels: Levels | None = None,
+    fitting: Fitting = Fitting(),
 ) -> Iterator["LogisticRegression"]:
-    """The fits of a 0/1 `outcome` on any of `terms`, over the rows that have them all.
+    """The fits of a 0/1 `outcome` on any of `terms` and `levels`, over the rows that have them all.
 
-    The rows stay cached until the block ends. A small ridge `penalty` on the standardised slopes
-    keeps the fit finite when a rare level holds only one class.
+    The rows stay cached, with one number per category, until the block ends.
     """
-    rows = df.select(numeric_row([*terms.values(), outcome]))
-    with Blocks.of(rows).map(complete_rows).cached() as blocks:
-        yield LogisticRegression(blocks, tuple(terms), penalty)
+    levels = levels or {}
+    sizes = [len(values) for values in levels.values()]
+    with coded_blocks(df, [*terms.values(), outcome], levels).cached() as coded:
+        blocks = coded.map(lambda values, *codes: (with_indicators(values, codes, sizes),))
+        yield LogisticRegression(blocks, (*terms, *level_terms(levels)), fitting)
 
 
 @dataclass(frozen=True)
@@ -74,9 +102,7 @@ class Approximation:
         point = np.zeros_like(self.point)
         point[at] = self.point[at]
         slope = self.slope - self.curvature @ (point - self.point)
-        # The slight damping keeps the step finite where the likelihood has gone flat.
-        damping = (1e-13 * self.curvature.trace() + 1e-100) * np.eye(len(at))
-        point[at] += np.linalg.solve(self.curvature[np.ix_(at, at)] + damping, slope[at])
+        point[at] += np.linalg.solve(self._damped(at), slope[at])
         return point
 
     def gain(self, terms: Terms) -> float:
@@ -98,19 +124,32 @@ class Approximation:
         return Fit(
             terms=terms,
             estimates=to_raw_scale @ self.optimum(terms)[at],
-            covariance=to_raw_scale @ covariance @ to_raw_scale.T,
+            variances=np.vecdot(to_raw_scale @ covariance, to_raw_scale),
             inflation=covariance.diagonal()[1:] * precision.diagonal(),
             aic=self.aic(terms),
             rows=self.rows,
             degrees_of_freedom=math.inf,
+            converged=True,
         )
 
-    def best_of(self, choices: Sequence[Terms]) -> Fit:
-        """The fit with the lowest AIC; of equal ones the first."""
-        return self.fit(min(choices, key=self.aic))
+    def best_neighbour(self, terms: Terms) -> Fit:
+        """The fit of lowest AIC that has one term more or less; of equal ones the first."""
+        at, point = self._at(terms), self.optimum(terms)
+        inverse, shared = np.linalg.inv(self._damped(at)), self.curvature[:, at]
+        slope = self.slope - self.curvature @ (point - self.point)
+        unshared = self.curvature.diagonal() - np.vecdot(shared @ inverse, shared)
+        changes = 2 - slope**2 / unshared.clip(1e-100)
+        changes[at] = point[at] ** 2 / inverse.diagonal() - 2
+        return self.fit(_toggled(self.terms, terms, self.terms[changes[1:].argmin()]))
 
     def _at(self, terms: Terms) -> list[int]:
-        return [0, *(self.terms.index(term) + 1 for term in terms)]
+        positions = {term: position for position, term in enumerate(self.terms, start=1)}
+        return [0, *(positions[term] for term in terms)]
+
+    def _damped(self, at: list[int]) -> np.ndarray:
+        """Part of the curvature, raised slightly so that steps stay finite where it has gone flat."""
+        damping = 1e-13 * self.curvature.trace() + 1e-100
+        return self.curvature[np.ix_(at, at)] + damping * np.eye(len(at))
 
 
 @dataclass(eq=False)
@@ -136,7 +175,8 @@ class _Trial:
 class LogisticRegression:
     """See `logistic_regression`. `nearby` approximates the models around the latest fit."""
 
-    def __init__(self, blocks: Blocks, terms: Terms, penalty: float):
+    def __init__(self, blocks: Blocks, terms: Terms, fitting: Fitting):
+        self._max_passes = fitting.max_passes
         moments = moments_of(blocks, len(terms) + 1)
         correlations, scales = correlation_form(moments.products)
         kept = independent_columns(correlations[:-1, :-1])
@@ -145,7 +185,7 @@ class LogisticRegression:
         rows = int(moments.count[0, 0])
         means, deviations = moments.mean.diagonal()[kept], scales[kept] / math.sqrt(max(rows, 1))
         self._blocks = blocks.map(lambda values: _standardised(values, kept, means, deviations))
-        self._penalties = np.array([0.0] + [penalty] * len(kept))
+        self._penalties = np.array([0.0] + [fitting.penalty] * len(kept))
         to_raw_scale = np.diag([1.0, *(1 / deviations)])
         to_raw_scale[0, 1:] = -means / deviations
 
@@ -168,24 +208,26 @@ class LogisticRegression:
         """The fit with the given terms, or with all."""
         return self._race([self.terms if terms is None else terms], _FOR_ESTIMATES)
 
-    def best_of(self, choices: Sequence[Terms]) -> Fit:
-        """The fit with the lowest AIC; of equal ones the first."""
-        return self._race(choices, _FOR_AIC)
+    def best_neighbour(self, terms: Terms) -> Fit:
+        """The fit of lowest AIC that has one term more or less; of equal ones the first."""
+        return self._race([_toggled(self.terms, terms, term) for term in self.terms], _FOR_AIC)
 
     def _race(self, choices: Sequence[Terms], tolerance: float) -> Fit:
         """Improve all choices together, letting go of those that can no longer win."""
         trials = [_Trial(terms, self._baseline, self.nearby.optimum(terms)) for terms in choices]
         # The curvature is the costly part, so at first all borrow that of the likely winner.
         curved = [min(trials, key=lambda trial: self.nearby.aic(trial.terms))]
-        for _ in range(MAX_PASSES if self.nearby.rows else 0):
+        passes, converged, enough = 0, not self.nearby.rows, tolerance * self.nearby.rows
+        while not converged and passes < self._max_passes:
             self._advance(trials, [trials.index(trial) for trial in curved])
             best = min(trial.aic for trial in trials)
             trials = curved = [t for t in trials if t.aic - _SAFETY * t.gain <= best]
-            if all(t.own_curvature and t.gain <= tolerance * self.nearby.rows for t in trials):
-                break
+            passes, converged = passes + 1, all(t.own_curvature and t.gain <= enough for t in trials)
+        if not converged:
+            warnings.warn(f"A logistic fit is unfinished after {passes} passes", ConvergenceWarning)
         winner = min(trials, key=lambda trial: trial.reached.aic(trial.terms))
         self.nearby = winner.reached
-        return winner.reached.fit(winner.terms)
+        return replace(winner.reached.fit(winner.terms), converged=converged)
 
     def _advance(self, trials: list[_Trial], curved: list[int]) -> None:
         """One pass: every trial tries its target, then aims further or falls back half-way."""
@@ -213,6 +255,11 @@ class LogisticRegression:
             trial.gain = max(trial.reached.gain(trial.terms), 0.0)
 
 
+def _toggled(candidates: Terms, terms: Terms, one: str) -> Terms:
+    chosen = set(terms) ^ {one}
+    return tuple(term for term in candidates if term in chosen)
+
+
 def _standardised(
     values: np.ndarray, kept: list[int], means: np.ndarray, deviations: np.ndarray
 ) -> Arrays:

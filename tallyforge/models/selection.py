@@ -1,6 +1,6 @@
 """Choosing the terms of a regression: stepwise by AIC, and backward by significance."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +11,12 @@ from tallyforge.sources.tables import small_table
 
 
 class Step(NamedTuple):
-    """One move of a stepwise search and the fit it leads to."""
+    """One move of a stepwise search and the model it leads to."""
 
     action: str  # 'start', 'drop' or 'add'
     term: str | None
-    fit: Fit
+    term_count: int
+    aic: float
 
 
 class Verdict(NamedTuple):
@@ -36,54 +37,66 @@ class Verdict(NamedTuple):
 Rule = Callable[[Fit], tuple[int, str] | None]
 
 
-def stepwise_aic(regression: Regression, terms: Terms | None = None) -> list[Step]:
+def stepwise_aic(regression: Regression, terms: Terms | None = None) -> tuple[Fit, list[Step]]:
     """Make the removal or addition that lowers AIC most until none does; by default from all."""
-    steps = [Step("start", None, regression.fit(terms))]
+    fit = regression.fit(terms)
+    steps, visited = [Step("start", None, len(fit.terms), fit.aic)], {hash(fit.terms)}
     while regression.terms:
-        current = steps[-1].fit
-        best = regression.best_of(
-            [
-                tuple(term for term in regression.terms if (term in current.terms) != (term == one))
-                for one in regression.terms
-            ]
-        )
-        revisited = any(step.fit.terms == best.terms for step in steps)
-        if revisited or not best.aic < current.aic:
+        best = regression.best_neighbour(fit.terms)
+        if hash(best.terms) in visited or not best.aic < fit.aic:
             break
-        (term,) = set(best.terms) ^ set(current.terms)
-        steps.append(Step("drop" if term in current.terms else "add", term, best))
-    return steps
+        (term,) = set(best.terms) ^ set(fit.terms)
+        steps.append(Step("drop" if term in fit.terms else "add", term, len(best.terms), best.aic))
+        visited.add(hash(best.terms))
+        fit = best
+    return fit, steps
 
 
 def steps_table(spark: SparkSession, steps: list[Step]) -> DataFrame:
     """One row per step, with the number of terms and the AIC after it."""
     return small_table(
         spark,
-        ((i, action, term, len(fit.terms), fit.aic) for i, (action, term, fit) in enumerate(steps)),
+        ((number, *step) for number, step in enumerate(steps)),
         "step_no int, action string, term string, term_count int, aic double",
     )
 
 
-def eliminate(
-    regression: Regression, rule: Rule, terms: Terms | None = None
-) -> tuple[Fit, list[Verdict]]:
+def prune(regression: Regression, rule: Rule, terms: Terms | None = None) -> Fit:
     """Refit and drop one term at a time until `rule` is content; all terms start by default."""
-    fit, verdicts = regression.fit(terms), []
+    fit = regression.fit(terms)
     while fit.terms and (choice := rule(fit)):
-        position, reason = choice
-        verdicts.append(Verdict(fit.terms[position], len(verdicts) + 1, reason, fit))
-        fit = regression.fit(fit.terms[:position] + fit.terms[position + 1 :])
+        fit = regression.fit(fit.terms[: choice[0]] + fit.terms[choice[0] + 1 :])
+    return fit
+
+
+def eliminate(regression: Regression, rule: Rule) -> tuple[Fit, list[Verdict]]:
+    """`prune` all terms, and tell what became of each."""
+    verdicts = []
+
+    def noted(fit: Fit) -> tuple[int, str] | None:
+        if choice := rule(fit):
+            verdicts.append(Verdict(fit.terms[choice[0]], len(verdicts) + 1, choice[1], fit))
+        return choice
+
+    fit = prune(regression, noted)
     return fit, verdicts + [Verdict(term, None, None, fit) for term in fit.terms]
 
 
-def insignificant_first(max_p_value: float, max_inflation: float) -> Rule:
-    """Drop the least significant term while one is weak, and otherwise the most inflated."""
+def insignificant_first(
+    max_p_value: float, max_inflation: float, among: Collection[str] | None = None
+) -> Rule:
+    """Drop the least significant term while one is weak, and otherwise the most inflated.
+
+    Given `among`, all other terms stay whatever their figures.
+    """
 
     def rule(fit: Fit) -> tuple[int, str] | None:
-        if (fit.p_values[1:] >= max_p_value).any():
-            return first_highest(-np.abs(fit.statistics[1:])), "p_value"
-        if (fit.inflation > max_inflation).any():
-            return first_highest(fit.inflation), "vif"
+        liable = among is None or [term in among for term in fit.terms]
+        strengths = np.where(liable, np.abs(fit.statistics[1:]), np.nan)
+        if fit.p_value(strengths[weakest := first_highest(-strengths)]) >= max_p_value:
+            return weakest, "p_value"
+        if ((inflation := np.where(liable, fit.inflation, 0)) > max_inflation).any():
+            return first_highest(inflation), "vif"
         return None
 
     return rule

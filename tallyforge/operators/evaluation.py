@@ -4,6 +4,7 @@ Two-class functions take rows with `actual` (1 or 0) and a score; rows lacking e
 Many-class functions take rows with a label and a prediction.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.bins import edges_passed
 from tallyforge.functions.sql import constant_array
-from tallyforge.functions.statistics import sum_or_zero
+from tallyforge.functions.statistics import SMALLEST_P_VALUE, sum_or_zero
+from tallyforge.models.distributions import binomial_tail, exact_interval
 from tallyforge.operators.ordering import with_running_sums, with_tile
+from tallyforge.sources.tables import small_table
 
 # The cut-offs tried by default: 100 evenly spaced values from 0.01 to 0.80.
 CUTOFF_GRID = tuple(0.01 + 0.79 * step / 99 for step in range(100))
@@ -20,6 +23,10 @@ CUTOFF_GRID = tuple(0.01 + 0.79 * step / 99 for step in range(100))
 # Sensitivity and specificity balance when they differ by less than one in this many.
 BALANCE_PARTS = 100
 
+_AGAINST_CHANCE = """kappa double, positive_predictive_value double,
+    negative_predictive_value double, balanced_accuracy double, no_information_rate double,
+    accuracy_lower double, accuracy_upper double, accuracy_p_value double, mcnemar_p_value double"""
+
 
 def confusion_at(
     scored: DataFrame, cutoffs: Sequence[float], score: str = "probability"
@@ -55,6 +62,19 @@ def confusion_at(
     )
 
 
+def confusion_report(scored: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
+    """Per cut-off, how the predictions compare with chance; null where a figure is undefined.
+
+    Gives Cohen's kappa, both predictive values, balanced accuracy, the larger class's share, exact
+    95% limits of the accuracy, a test that it beats that share, and McNemar's test that the two
+    kinds of error are equally common.
+    """
+    outcomes = ("true_positives", "false_positives", "true_negatives", "false_negatives")
+    counts = confusion_at(scored, cutoffs).select("cutoff", *outcomes).collect()
+    rows = ((cutoff, *_against_chance(*cells)) for cutoff, *cells in counts)
+    return small_table(scored.sparkSession, rows, f"cutoff double, {_AGAINST_CHANCE}")
+
+
 def cutoff_sweep(scored: DataFrame, cutoffs: Sequence[float] = CUTOFF_GRID) -> DataFrame:
     """`confusion_at`, marking where sensitivity and specificity balance and where they are closest.
 
@@ -169,6 +189,54 @@ def class_rates(matrix: DataFrame, label: str, predicted: str) -> DataFrame:
     )
 
 
+def class_report(matrix: DataFrame, label: str, predicted: str) -> DataFrame:
+    """Per class: its row of the matrix, its rates against all others, and the overall agreement."""
+    row = F.sort_array(F.collect_list(F.struct(predicted, "count")))["count"].alias("predicted_as")
+    classes = class_rates(matrix, label, predicted).join(matrix.groupBy(label).agg(row), label)
+
+    def overall(value: Column) -> Column:
+        # One row per class is all that this window sees.
+        return F.sum(value.cast("double")).over(Window.partitionBy())
+
+    labelled, called, correct = F.col("labelled"), F.col("predicted"), F.col("correct")
+    total, by_chance = overall(labelled), overall(_exact_product(labelled, called))
+    rightly_rejected = total - labelled - called + correct
+    return classes.select(
+        label,
+        labelled,
+        "predicted_as",
+        "sensitivity",
+        "specificity",
+        ((F.col("sensitivity") + F.col("specificity")) / 2).alias("balanced_accuracy"),
+        F.try_divide(correct, called).alias("positive_predictive_value"),
+        F.try_divide(rightly_rejected, total - called).alias("negative_predictive_value"),
+        "accuracy",
+        F.try_divide(total * overall(correct) - by_chance, total**2 - by_chance).alias("kappa"),
+    )
+
+
+def _against_chance(hits: int, alarms: int, rejections: int, misses: int) -> tuple[float, ...]:
+    def ratio(part: float, whole: float) -> float:
+        return part / whole if whole else math.nan
+
+    positives, negatives, correct = hits + misses, rejections + alarms, hits + rejections
+    flagged, cleared, total = hits + alarms, rejections + misses, positives + negatives
+    if not total:
+        return (math.nan,) * 9
+    by_chance, majority = positives * flagged + negatives * cleared, max(positives, negatives) / total
+    imbalance = ratio(max(abs(alarms - misses) - 1, 0) ** 2, alarms + misses)
+    return (
+        ratio(total * correct - by_chance, total**2 - by_chance),
+        ratio(hits, flagged),
+        ratio(rejections, cleared),
+        (ratio(hits, positives) + ratio(rejections, negatives)) / 2,
+        majority,
+        *exact_interval(correct, total),
+        max(binomial_tail(correct, total, majority), SMALLEST_P_VALUE),
+        max(math.erfc(math.sqrt(imbalance / 2)), SMALLEST_P_VALUE),
+    )
+
+
 def _class_counts(scored: DataFrame, score: str, group: Column) -> DataFrame:
     return (
         scored.dropna(subset=[score, "actual"])

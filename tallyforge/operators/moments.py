@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.blocks import Arrays, Blocks
+from tallyforge.operators.blocks import Arrays, Blocks, add
 from tallyforge.sources.tables import small_table
 
 # Variation this small beside the values themselves is rounding noise.
@@ -29,23 +29,30 @@ def numeric_row(columns: Iterable[Column]) -> Column:
     return F.array(*(column.cast("double") for column in columns)).alias("values")
 
 
-def complete_rows(values: np.ndarray) -> Arrays:
-    """A block without the rows that lack a value."""
-    return (values[~np.isnan(values).any(axis=1)],)
-
-
 def moments_of(blocks: Blocks, variables: int) -> Moments:
     """The moments of blocks that hold one matrix each.
 
     Deviations are taken within each block and merged by the formulas of Chan, Golub and LeVeque,
     so a large mean costs no precision.
     """
-    merged = blocks.reduce(_block_moments, _merge_moments)
-    count, mean, squares, products = merged or _no_moments(variables)
-    deviation = np.sqrt(squares.diagonal() / np.maximum(count.diagonal(), 1))
-    magnitude = (np.abs(mean.diagonal()) + deviation)[:, None]
-    varying = squares > count * (_NOISE * magnitude) ** 2
-    return Moments(count, mean, squares * varying, products * (varying & varying.T))
+    return _without_noise(*blocks.reduce(_block_moments, _merge_moments) or _no_moments(variables))
+
+
+def grouped_moments(
+    blocks: Blocks, variables: int, groups: int
+) -> tuple[Moments, np.ndarray, np.ndarray]:
+    """For blocks of a matrix and its rows' group numbers: also each group's rows and sums."""
+
+    def summarise(values: np.ndarray, numbers: np.ndarray) -> Arrays:
+        sums = np.column_stack([np.bincount(numbers, column, groups) for column in values.T])
+        return np.bincount(numbers, minlength=groups), sums, *_block_moments(values)
+
+    def merge(a: Arrays, b: Arrays) -> Arrays:
+        return add(a[:2], b[:2]) + _merge_moments(a[2:], b[2:])
+
+    nothing = summarise(np.empty((0, variables)), np.empty(0, int))
+    sizes, sums, *moments = blocks.reduce(summarise, merge) or nothing
+    return _without_noise(*moments), sizes, sums
 
 
 def correlations(df: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
@@ -67,6 +74,15 @@ def correlations(df: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def _without_noise(
+    count: np.ndarray, mean: np.ndarray, squares: np.ndarray, products: np.ndarray
+) -> Moments:
+    deviation = np.sqrt(squares.diagonal() / np.maximum(count.diagonal(), 1))
+    magnitude = (np.abs(mean.diagonal()) + deviation)[:, None]
+    varying = squares > count * (_NOISE * magnitude) ** 2
+    return Moments(count, mean, squares * varying, products * (varying & varying.T))
+
+
 def _no_moments(variables: int) -> Arrays:
     return tuple(np.zeros((4, variables, variables)))
 

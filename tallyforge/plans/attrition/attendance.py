@@ -9,7 +9,6 @@ from tallyforge.functions.dates import hundredths_of_hours, parse_iso_time
 from tallyforge.functions.sql import quoted
 from tallyforge.functions.text import null_if_missing
 from tallyforge.operators.ordering import with_position
-from tallyforge.operators.profiling import key_occurrences
 from tallyforge.operators.sizing import spread
 from tallyforge.sources.badge_sheets import ARRIVALS, DEPARTURES, sheet_days
 from tallyforge.sources.tables import read_attendance, read_table
@@ -83,17 +82,16 @@ def sheet_contents(sheets: DataFrame) -> DataFrame:
 
 def irregular_ids(sheets: DataFrame, employees: DataFrame) -> DataFrame:
     """The ids that are not exactly once on each sheet and on the staff list."""
-    sheet = F.col("sheet")
-    sides = {
-        "in_rows": sheets.where(sheet == ARRIVALS),
-        "out_rows": sheets.where(sheet == DEPARTURES),
-        "stray_rows": sheets.where(~sheet.isin(ARRIVALS, DEPARTURES)),
-        "staff_rows": employees,
-    }
+    staff = employees.selectExpr("employee_id", "true AS listed")
     return (
-        key_occurrences(sides, "employee_id")
-        .where("in_rows != 1 OR out_rows != 1 OR staff_rows = 0")
-        .selectExpr("employee_id", "in_rows", "out_rows", "staff_rows > 0 AS on_staff_list")
+        staff.unionByName(sheets.select("employee_id", "sheet"), allowMissingColumns=True)
+        .groupBy("employee_id")
+        .agg(
+            F.count_if(F.col("sheet") == ARRIVALS).alias("in_rows"),
+            F.count_if(F.col("sheet") == DEPARTURES).alias("out_rows"),
+            (F.count("listed") > 0).alias("on_staff_list"),
+        )
+        .where("in_rows != 1 OR out_rows != 1 OR NOT on_staff_list")
     )
 
 

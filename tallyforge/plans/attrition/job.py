@@ -1,37 +1,40 @@
 """The whole attrition job."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.models.fit import Fit
-from tallyforge.models.logistic import logistic_regression, probability
-from tallyforge.models.selection import eliminate, inflated_first, steps_table, stepwise_aic
+from tallyforge.models.additive import AdditiveModel, Inputs
+from tallyforge.models.logistic import Fitting, logistic_regression, probability
+from tallyforge.models.selection import Rule, inflated_first, prune, steps_table, stepwise_aic
 from tallyforge.operators import evaluation
-from tallyforge.operators.encoding import contrasts, z_scores
 from tallyforge.operators.profiling import varying_columns
 from tallyforge.operators.sizing import spread
 from tallyforge.plans.attrition import staff
 from tallyforge.plans.attrition.attendance import Timesheet, irregular_ids
-from tallyforge.plans.attrition.regression import PRUNING_RULE
+from tallyforge.plans.attrition.regression import MAX_INFLATION, MAX_P_VALUE
 from tallyforge.plans.attrition.scorecard import EVEN_ODDS
 from tallyforge.sources.reports import Report, publish_report
 from tallyforge.sources.tables import read_attendance, read_table
+from tallyforge.sources.workspace import materialize, release
 
-# A level needs so many training rows to get a term of its own.
-MIN_LEVEL_ROWS = 10
-# Keeps the fit finite when everyone in some small group has stayed.
-PENALTY = 1.0
-# With fewer training rows than this even real effects are seldom highly significant, and pruning
-# would leave nothing. The usual 5% level applies then.
-SMALL_STAFF = 2000
-SMALL_STAFF_RULE = inflated_first(max_p_value=0.05, max_inflation=2)
+# The penalty keeps the fit finite when everyone in some small group has stayed.
+FITTING = Fitting(penalty=1.0)
 
 
-def attrition_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def attrition_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_p_value: float = MAX_P_VALUE,
+    fitting: Fitting = FITTING,
+) -> DataFrame:
     """Fit and prune a logistic model of who leaves, choose its cut-off and score everyone.
 
-    Publishes the input checks, the master table, the selection steps, the coefficients and the test
-    results. Returns each employee's probability and prediction.
+    Every training level is a candidate, and only terms below `max_p_value` stay; a small staff may
+    call for a looser limit. Publishes the input checks, the master table, the selection steps, the
+    coefficients, the model and the test results. Returns each employee's probability and prediction.
     """
     employees, sheets = read_table(spark, data_dir, "employees"), read_attendance(spark, data_dir)
     with publish_report(spark, "attrition_model", output_dir) as report:
@@ -39,45 +42,43 @@ def attrition_model(spark: SparkSession, data_dir: str, output_dir: str | None =
         presence = Timesheet.of(sheets).presence()
         report.add("losses", staff.master_losses, employees, presence)
         labels = {"actual": staff.has_left(), "split": staff.split()}
-        master = report.write("master", staff.staff_master(employees, presence).withColumns(labels))
+        master = materialize(staff.staff_master(employees, presence).withColumns(labels))
+        attributes = varying_columns(master.drop("employee_id", "attrition", *labels))
+        report.add("master", master.select, "employee_id", "attrition", *attributes, *labels)
 
-        train = master.where(F.col("split") == "train")
-        terms = _candidate_terms(train.drop("employee_id", "attrition", *labels))
-        fit = _select_model(report, train, terms)
-        chance = probability(fit.linear_predictor(terms)).alias("probability")
-        scored = master.select("employee_id", *labels, chance)
+        train = master.where(F.col("split") == "train").select("actual", *attributes)
+        model = _select_model(report, train, inflated_first(max_p_value, MAX_INFLATION), fitting)
+        chance = probability(F.col("score")).alias("probability")
+        scored = materialize(model.score(master).select("employee_id", *labels, chance))
 
         cutoff = _evaluate(report, scored.where(F.col("split") == "test"))
+        replace(model, cutoff=cutoff).store(report)
         predicted = (F.col("probability") >= cutoff).cast("int")
         decided = scored.withColumns({"cutoff": F.lit(cutoff), "predicted": predicted})
-        return report.write("scores", decided)
-
-
-def _candidate_terms(attributes: DataFrame) -> dict[str, Column]:
-    """The columns that vary: measures standardised, categories as indicators."""
-    kinds = dict(attributes.dtypes)
-    varying = varying_columns(attributes)
-    categories = [name for name in varying if name in staff.CATEGORIES or kinds[name] == "string"]
-    measures = z_scores(attributes, [name for name in varying if name not in categories])
-    return measures | contrasts(attributes, categories, MIN_LEVEL_ROWS)
+        scores = report.write("scores", decided)
+    release(master, scored)
+    return scores
 
 
-def _select_model(report: Report, train: DataFrame, terms: dict[str, Column]) -> Fit:
+def _select_model(report: Report, train: DataFrame, rule: Rule, fitting: Fitting) -> AdditiveModel:
     """Choose terms by AIC, then prune them by variance inflation and p-value.
 
     Each search first runs on the approximation around the latest fit, which reads no rows, and
     then goes on with exact fits until these agree that it is done.
     """
-    with logistic_regression(spread(train), terms, F.col("actual"), PENALTY) as regression:
-        rule = PRUNING_RULE if regression.fit().rows >= SMALL_STAFF else SMALL_STAFF_RULE
-        screening = stepwise_aic(regression.nearby)
-        steps = stepwise_aic(regression, screening[-1].fit.terms)
-        pruned, _ = eliminate(regression.nearby, rule, steps[-1].fit.terms)
-        fit, _ = eliminate(regression, rule, pruned.terms)
-    report.add("aic_screening", steps_table, train.sparkSession, screening)
-    report.add("aic_steps", steps_table, train.sparkSession, steps)
-    report.add("coefficients", fit.coefficients, train.sparkSession)
-    return fit
+    spark, kinds = train.sparkSession, dict(train.drop("actual").dtypes)
+    categories = [name for name in kinds if name in staff.CATEGORIES or kinds[name] == "string"]
+    inputs = Inputs.of(train, [name for name in kinds if name not in categories], categories)
+    design = spread(train), inputs.terms, F.col("actual"), inputs.levels
+    with logistic_regression(*design, fitting) as regression:
+        regression.fit()
+        screened, screening = stepwise_aic(regression.nearby)
+        chosen, steps = stepwise_aic(regression, screened.terms)
+        fit = prune(regression, rule, prune(regression.nearby, rule, chosen.terms).terms)
+    report.add("aic_screening", steps_table, spark, screening)
+    report.add("aic_steps", steps_table, spark, steps)
+    report.add("coefficients", fitting.coefficients, spark, fit)
+    return inputs.model(spark, fit)
 
 
 def _evaluate(report: Report, test: DataFrame) -> float:

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyforge.models.logistic import LogisticRegression, logistic_regression
 from tallyforge.models.selection import eliminate, inflated_first, steps_table, stepwise_aic
-from tallyforge.operators.encoding import Indicator
 from tallyforge.plans.attrition.staff import MEASURES, complete_employees, has_left
 from tallyforge.sources.tables import small_table
 
-FLAGS = (
-    Indicator("single", "marital_status", "Single"),
-    Indicator("frequent_travel", "business_travel", "Travel_Frequently"),
-    Indicator("female", "gender", "Female"),
-)
+FLAGS = {
+    "single": ("marital_status", "Single"),
+    "frequent_travel": ("business_travel", "Travel_Frequently"),
+    "female": ("gender", "Female"),
+}
 
 # Only highly significant terms stay; of the others, those that overlap with the rest go first.
-PRUNING_RULE = inflated_first(max_p_value=0.001, max_inflation=2)
+MAX_P_VALUE = 0.001
+MAX_INFLATION = 2
 
 
 def attrition_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +30,14 @@ def attrition_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def attrition_step_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of an AIC search in both directions, starting from the full model."""
     with _regression(spark, data_dir) as regression:
-        return steps_table(spark, stepwise_aic(regression))
+        _, steps = stepwise_aic(regression)
+    return steps_table(spark, steps)
 
 
 def attrition_backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term: when and why it was dropped, if at all, and its figures in its last fit."""
     with _regression(spark, data_dir) as regression:
-        _, verdicts = eliminate(regression, PRUNING_RULE)
+        _, verdicts = eliminate(regression, inflated_first(MAX_P_VALUE, MAX_INFLATION))
     rows = {one.term: (one.dropped_at, one.reason, *one.figures()) for one in verdicts}
     return small_table(
         spark,
@@ -47,7 +48,8 @@ def attrition_backward_elimination(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _terms() -> dict[str, Column]:
-    return {name: F.col(name) for name in MEASURES} | {one.name: one.flag for one in FLAGS}
+    flags = {name: F.col(column) == level for name, (column, level) in FLAGS.items()}
+    return {name: F.col(name) for name in MEASURES} | flags
 
 
 def _regression(spark: SparkSession, data_dir: str) -> AbstractContextManager[LogisticRegression]:

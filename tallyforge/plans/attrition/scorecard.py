@@ -42,9 +42,13 @@ def scored_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def attrition_confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's confusion counts and rates at the chosen cut-off and at even odds."""
     scored = scored_employees(spark, data_dir)
-    outcomes = evaluation.confusion_at(scored, [CHOSEN_CUTOFF, EVEN_ODDS])
-    percent = F.round(F.col("cutoff") * 100).cast("int").alias("cutoff_percent")
-    return outcomes.select(percent, "*").drop("cutoff_no", "cutoff")
+    return _by_percent(evaluation.confusion_at(scored, [CHOSEN_CUTOFF, EVEN_ODDS]))
+
+
+def attrition_confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the scorecard beats chance at those two cut-offs, and by how much."""
+    scored = scored_employees(spark, data_dir)
+    return _by_percent(evaluation.confusion_report(scored, [CHOSEN_CUTOFF, EVEN_ODDS]))
 
 
 def attrition_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +80,10 @@ def attrition_gain_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.toDF("decile", "headcount", "leavers", "cumulative_leavers", "gain", "lift")
 
 
+def _by_percent(per_cutoff: DataFrame) -> DataFrame:
+    percent = F.round(F.col("cutoff") * 100).cast("int").alias("cutoff_percent")
+    return per_cutoff.select(percent, "*").drop("cutoff_no", "cutoff")
+
+
 def _probability(points: str) -> Column:
     return probability(F.col(points) / 100)

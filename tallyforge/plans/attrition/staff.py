@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.sql import constant_array
-from tallyforge.operators.encoding import dummies, find_levels, flag_array, flag_columns, z_scores
+from tallyforge.functions.sql import all_present
+from tallyforge.operators.encoding import z_scores
+from tallyforge.operators.indicators import Indicators
 from tallyforge.operators.profiling import varying_columns
 from tallyforge.operators.sampling import train_or_test
 from tallyforge.plans.attrition.attendance import Timesheet
@@ -68,10 +69,8 @@ def staff_master(employees: DataFrame, presence: DataFrame) -> DataFrame:
 
 def master_losses(employees: DataFrame, presence: DataFrame) -> DataFrame:
     """One row that accounts for everybody who is not in the master table."""
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in employees.columns))
-    everyone = employees.select("employee_id", complete.alias("complete")).join(
-        presence, "employee_id", "full"
-    )
+    complete = all_present(employees.columns).alias("complete")
+    everyone = employees.select("employee_id", complete).join(presence, "employee_id", "full")
     listed, present = F.isnotnull("complete"), F.isnotnull("total_present")
     return everyone.agg(
         F.count_if(listed).alias("employees"),
@@ -103,16 +102,17 @@ def attrition_master(
 def employee_dummies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the categories as one 0/1 column per indicator; returns the same in long form."""
+    """Publish the categories as one 0/1 column per indicator; returns the same in long form.
+
+    Columns that do not fit the table `indicators` go on in `indicators_2` and so forth.
+    """
     employees = complete_employees(spark, data_dir)
-    indicators = dummies(find_levels(employees, [*CATEGORIES, "over18"]))
+    indicators = Indicators.dummies(employees, [*CATEGORIES, "over18"])
+    ones = materialize(indicators.ones(employees, "employee_id"))
     with publish_report(spark, "employee_dummies", output_dir) as report:
-        report.add("indicators", lambda: employees.select("employee_id", *flag_columns(indicators)))
-        names = constant_array((indicator.name for indicator in indicators), "string")
-        flags = F.posexplode(flag_array(indicators)).alias("position", "flag")
-        return employees.select("employee_id", flags).select(
-            "employee_id", F.get(names, "position").alias("feature"), "flag"
-        )
+        for number, table in enumerate(indicators.wide_form(ones), start=1):
+            report.start(report.write, "indicators" + (f"_{number}" if number > 1 else ""), table)
+    return indicators.long_form(ones)
 
 
 def employee_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

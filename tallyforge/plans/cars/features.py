@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators.encoding import find_levels, flag_array, one_hot, two_level_flag
+from tallyforge.operators.encoding import two_level_flag
+from tallyforge.operators.indicators import Indicators
 from tallyforge.plans.cars.makes import approved_make, written_make
 from tallyforge.sources.reports import publish_report
-from tallyforge.sources.tables import read_table, small_table
+from tallyforge.sources.tables import read_table
 
 MEASURES = (
     "wheelbase",
@@ -54,10 +55,8 @@ def car_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     Publishes which column and level each position, from 1, stands for.
     """
-    indicators = one_hot(find_levels(read_table(spark, data_dir, "cars"), CATEGORIES))
-    positions = [(i, one.column, one.level) for i, one in enumerate(indicators, start=1)]
+    cars = read_table(spark, data_dir, "cars")
+    indicators = Indicators.one_hot(cars, CATEGORIES)
     with publish_report(spark, "car_one_hot", output_dir) as report:
-        schema = "position int, column_name string, level string"
-        report.add("positions", small_table, spark, positions, schema)
-        cars = distinct_cars(spark, data_dir, *CATEGORIES)
-        return cars.select("car_id", flag_array(indicators).alias("indicators"))
+        report.write("positions", indicators.positions.drop("feature"))
+    return indicators.ones(cars, "car_id").select("car_id", indicators.flags().alias("indicators"))

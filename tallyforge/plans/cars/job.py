@@ -1,12 +1,13 @@
-"""The whole pricing job."""
+"""The whole pricing job, and quotes from the model that it stores."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.sql import all_present
 from tallyforge.functions.statistics import pearson
-from tallyforge.models.linear import LinearFit, LinearRegression
-from tallyforge.models.selection import eliminate, steps_table, stepwise_aic
-from tallyforge.operators.encoding import contrasts
+from tallyforge.models.additive import AdditiveModel, Inputs
+from tallyforge.models.linear import LinearRegression
+from tallyforge.models.selection import prune, steps_table, stepwise_aic
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.profiling import repeated_rows
 from tallyforge.operators.sampling import train_or_test
@@ -14,67 +15,96 @@ from tallyforge.operators.spelling import likeliest_corrections
 from tallyforge.plans.cars import makes
 from tallyforge.plans.cars.features import CATEGORIES, MEASURES, two_level_flags
 from tallyforge.plans.cars.regression import PRUNING_RULE
-from tallyforge.sources.reports import Report, publish_report
+from tallyforge.sources.reports import Report, publish_report, report_folder
 from tallyforge.sources.tables import read_table, small_table
+from tallyforge.sources.workspace import scratch_path
 
 TRAIN_SHARE = 0.7
 SEED = 100
-# A level needs so many training cars to get a term of its own.
-MIN_LEVEL_CARS = 3
+# The make of a car whose name has only separators. No word can be mistaken for it.
+NO_MAKE = "-"
 
 
 def car_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct the makes, select a linear price model on 70% of the cars and test it on the rest.
 
-    Publishes the input checks, the spelling corrections, the selection steps and the coefficients.
+    Every make and every other level of the training cars is a candidate. Publishes the input
+    checks, the spelling corrections, the selection steps, the coefficients and the model itself.
     Returns every complete car's actual and predicted price, with their squared test correlation.
     """
     raw = read_table(spark, data_dir, "cars")
     with publish_report(spark, "car_price_model", output_dir) as report:
         report.add("repeated_rows", repeated_rows, raw, "car_id")
-        cars = report.write("cars", _prepare(raw, _make_corrections(report, raw)))
+        complete = raw.dropna().where(F.col("car_name") != "")
+        prepared = _with_inputs(complete, _make_corrections(report, raw)).drop("car_name")
+        split = train_or_test("car_id", TRAIN_SHARE, SEED)
+        cars = report.write("cars", prepared.distinct().withColumn("split", split))
 
-        train = cars.where(F.col("split") == "train")
-        terms = _candidate_terms(train)
-        predicted = _select_model(report, train, terms).linear_predictor(terms)
-        priced = cars.select("car_id", "price", "split", predicted.alias("predicted_price"))
+        model = _select_model(report, cars.where(F.col("split") == "train"))
+        model.store(report)
+        priced = model.score(cars).selectExpr("car_id", "price", "split", "score predicted_price")
 
         test = priced.where(F.col("split") == "test")
         test_r2 = test.agg(pearson(F.col("price"), F.col("predicted_price")) ** 2).scalar()
         return report.write("prices", priced.withColumn("test_r2", test_r2))
 
 
+def quote_cars(cars: DataFrame, output_dir: str) -> DataFrame:
+    """Price any cars with the model that `car_price_model` last published under `output_dir`.
+
+    A car `is_new` if it has a gap that kept it out of that job. Missing measures stand at their
+    training mean, and missing or unknown levels at their category's mean effect.
+    """
+    spark = cars.sparkSession
+    stored = report_folder(spark, "car_price_model", output_dir).current_path()
+    flagged = cars.withColumn("is_new", ~all_present(cars.columns) | (F.col("car_name") == ""))
+    prepared = _with_inputs(flagged, spark.read.parquet(f"{stored}/make_corrections"))
+    quoted = AdditiveModel.load(spark, stored).score(prepared)
+    return quoted.selectExpr(
+        "car_id", "price", "is_new", "score AS quoted_price", "price - score AS price_gap"
+    ).distinct()
+
+
+def car_price_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the pricing job, then publish a quote for every car, also one with gaps or no price."""
+    output_dir = output_dir or scratch_path(spark, "quotes")
+    car_price_model(spark, data_dir, output_dir)
+    with publish_report(spark, "car_price_quotes", output_dir) as report:
+        return report.write("quotes", quote_cars(read_table(spark, data_dir, "cars"), output_dir))
+
+
 def _make_corrections(report: Report, raw: DataFrame) -> DataFrame:
-    """The `make` meant by each `spelling`: the approved correction, else the likeliest one."""
+    """The `make` meant by each wrong `spelling`: the approved correction, else the likeliest."""
     guessed = likeliest_corrections(makes.make_vocabulary(raw), makes.SAME_MAKE)
     approved = F.col("spelling").isin(*makes.CORRECTIONS)
     make = makes.approved_make(F.when(approved, F.col("spelling")).otherwise(F.col("correction")))
-    return report.write("similar_makes", guessed.withColumn("make", make))
-
+    similar = report.write("similar_makes", guessed.withColumn("make", make))
 
-def _prepare(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Each complete, named car once, with its make and its side of the split."""
-    cars = raw.dropna().where(F.col("car_name") != "").withColumn("spelling", makes.written_make())
-    named = lookup_join(cars, corrections.select("spelling", "make"), ["spelling"], "left")
-    split = train_or_test("car_id", TRAIN_SHARE, SEED)
-    return named.drop("spelling", "car_name").distinct().withColumn("split", split)
+    listed = small_table(raw.sparkSession, makes.CORRECTIONS.items(), "spelling string, make string")
+    corrections = listed.union(similar.select(listed.columns).where(~approved))
+    report.add("make_corrections", corrections.where, "spelling != make")
+    return corrections
 
 
-def _candidate_terms(train: DataFrame) -> dict[str, Column]:
-    """Measures and indicators. An unknown level sets none of them, so every car gets a price."""
-    flags = {name: F.coalesce(flag, F.lit(0)) for name, flag in two_level_flags().items()}
-    indicators = contrasts(train, ["make", *CATEGORIES], MIN_LEVEL_CARS)
-    return {name: F.col(name) for name in MEASURES} | flags | indicators
+def _with_inputs(cars: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The cars with their corrected `make` and their two-level attributes as flags."""
+    spelt = cars.withColumn("spelling", makes.written_make())
+    make = F.coalesce("make", "spelling", F.when(F.col("car_name") != "", NO_MAKE))
+    named = lookup_join(spelt, corrections, ["spelling"], "left")
+    return named.withColumns({"make": make} | two_level_flags()).drop("spelling")
 
 
-def _select_model(report: Report, train: DataFrame, terms: dict[str, Column]) -> LinearFit:
+def _select_model(report: Report, train: DataFrame) -> AdditiveModel:
     """Leave out redundant terms, choose by AIC, then prune by p-value and variance inflation."""
     spark = train.sparkSession
-    regression = LinearRegression(train, terms, F.col("price"))
-    redundant = [(term,) for term in terms if term not in regression.terms]
-    report.add("redundant_terms", small_table, spark, redundant, "term string")
-    steps = stepwise_aic(regression)
-    fit, _ = eliminate(regression, PRUNING_RULE, steps[-1].fit.terms)
+    measures, categories = [*MEASURES, *two_level_flags()], ["make", *CATEGORIES]
+    inputs = Inputs.of(train, measures, categories, standardise=False)
+    regression = LinearRegression(train, inputs.terms, F.col("price"), inputs.levels)
+    report.add("redundant_terms", small_table, spark, zip(regression.redundant), "term string")
+    chosen, steps = stepwise_aic(regression)
+    fit = prune(regression, PRUNING_RULE, chosen.terms)
     report.add("aic_steps", steps_table, spark, steps)
     report.add("coefficients", lambda: fit.coefficients(spark).withColumns(fit.quality()))
-    return fit
+    return inputs.model(spark, fit)

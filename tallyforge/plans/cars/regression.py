@@ -1,23 +1,35 @@
 """Least-squares models of price on a car's measures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.statistics import pearson
-from tallyforge.models.linear import LinearRegression
-from tallyforge.models.selection import eliminate, insignificant_first, steps_table, stepwise_aic
+from tallyforge.models.additive import Inputs
+from tallyforge.models.linear import LinearFit, LinearRegression
+from tallyforge.models.selection import (
+    eliminate,
+    insignificant_first,
+    prune,
+    steps_table,
+    stepwise_aic,
+)
 from tallyforge.plans.cars.features import MEASURES, distinct_cars
+from tallyforge.plans.cars.makes import approved_make, written_make
+from tallyforge.sources.reports import publish_report
 from tallyforge.sources.tables import small_table
+from tallyforge.sources.workspace import materialize
 
 # Only highly significant terms stay, and none whose variance is inflated more than fivefold.
-PRUNING_RULE = insignificant_first(max_p_value=0.001, max_inflation=5)
+MAX_P_VALUE = 0.001
+MAX_INFLATION = 5
+PRUNING_RULE = insignificant_first(MAX_P_VALUE, MAX_INFLATION)
 
 SHORTLISTED_MODELS = {
     "width_front": ("carwidth", "front"),
     "width_power": ("carwidth", "horsepower"),
     "width_power_front": ("carwidth", "horsepower", "front"),
 }
-# In that comparison, cars whose id ends in this digit or a higher one are held out.
+# When models are compared, cars whose id ends in this digit or a higher one are held out.
 FIRST_TEST_DIGIT = 7
 
 
@@ -45,7 +57,8 @@ def car_price_vif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_price_step_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of an AIC search in both directions, starting from all measures."""
-    return steps_table(spark, stepwise_aic(_regression(spark, data_dir)))
+    _, steps = stepwise_aic(_regression(spark, data_dir))
+    return steps_table(spark, steps)
 
 
 def car_price_backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +80,8 @@ def car_price_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFram
     """How closely three small models track the price of cars that they were not fitted on."""
     front = (F.col("enginelocation") == "front").cast("int").alias("front")
     cars = distinct_cars(spark, data_dir, "carwidth", "horsepower", front, "price").dropna()
-    held_out = F.pmod("car_id", F.lit(10)) >= FIRST_TEST_DIGIT
     columns = {name: F.col(name) for name in ("carwidth", "horsepower", "front")}
-    regression = LinearRegression(cars.where(~held_out), columns, F.col("price"))
+    regression = LinearRegression(cars.where(~_held_out()), columns, F.col("price"))
 
     fits = {name: regression.fit(terms) for name, terms in SHORTLISTED_MODELS.items()}
     results = (
@@ -82,10 +94,49 @@ def car_price_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFram
         )
         for name, fit in fits.items()
     )
-    tested = cars.where(held_out).agg(F.array(*results).alias("results"))
+    tested = cars.where(_held_out()).agg(F.array(*results).alias("results"))
     return tested.select(F.inline("results")).withColumn("test_r2", F.col("test_r") ** 2)
 
 
+def car_price_add_back(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whether any measure that pruning dropped would have helped on held-out cars.
+
+    Every make has an intercept of its own throughout. Publishes the pruned model's coefficients.
+    Returns one row for that model, with `added_term` 'none', and one per measure added back alone.
+    """
+    make = approved_make(written_make()).alias("make")
+    cars = materialize(distinct_cars(spark, data_dir, *MEASURES, make, "price").dropna())
+    train, test = cars.where(~_held_out()), cars.where(_held_out())
+    inputs = Inputs.of(train, MEASURES, ["make"], standardise=False)
+    regression = LinearRegression(train, inputs.terms, F.col("price"), inputs.levels)
+    selected = prune(regression, insignificant_first(MAX_P_VALUE, MAX_INFLATION, among=MEASURES))
+    dropped = (term for term in MEASURES if term not in selected.terms)
+    fits = {"none": selected} | {term: regression.fit((*selected.terms, term)) for term in dropped}
+
+    with publish_report(spark, "car_price_add_back", output_dir) as report:
+        report.add("coefficients", selected.coefficients, spark)
+        for term, fit in fits.items():
+            scored = inputs.model(spark, fit).score(test).drop("familiar")
+            test = scored.withColumnRenamed("score", f"with_{term}")
+        squares = test.agg(*(pearson(F.col("price"), F.col(f"with_{term}")) ** 2 for term in fits))
+        rows = [
+            (term, *_t_value_and_vif(fit, term), fit.adjusted_r_squared, test_r2)
+            for (term, fit), test_r2 in zip(fits.items(), squares.first())
+        ]
+    columns = "added_term string, t_value double, vif double, adjusted_r_squared double"
+    return small_table(spark, rows, f"{columns}, test_r2 double")
+
+
+def _t_value_and_vif(fit: LinearFit, term: str) -> tuple[float | None, float | None]:
+    return dict(zip(fit.terms, zip(fit.statistics[1:], fit.inflation))).get(term, (None, None))
+
+
+def _held_out() -> Column:
+    return F.pmod("car_id", F.lit(10)) >= FIRST_TEST_DIGIT
+
+
 def _regression(spark: SparkSession, data_dir: str) -> LinearRegression:
     cars = distinct_cars(spark, data_dir, *MEASURES, "price")
     return LinearRegression(cars, {name: F.col(name) for name in MEASURES}, F.col("price"))

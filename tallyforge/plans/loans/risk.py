@@ -1,10 +1,11 @@
 """Estimating default risk from closed loans, and scoring the open ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.models.logistic import logistic_regression, probability
-from tallyforge.operators.encoding import contrasts, two_level_flag, z_scores
+from tallyforge.models.additive import Inputs
+from tallyforge.models.logistic import Fitting, logistic_regression, probability
+from tallyforge.operators.encoding import two_level_flag
 from tallyforge.operators.evaluation import gain_and_lift, roc_curve, separation
 from tallyforge.operators.ordering import top_rows_per_group
 from tallyforge.operators.sampling import train_or_test
@@ -17,36 +18,39 @@ CATEGORIES = ("grade", "home_ownership", "verification_status")
 
 TRAIN_SHARE = 0.7
 SEED = 100
-# A level needs so many training loans to get a term of its own.
-MIN_LEVEL_LOANS = 20
-# Keeps the fit finite when every loan of some small group was repaid.
-PENALTY = 1.0
+# The penalty keeps the fit finite when every loan of some small group was repaid.
+FITTING = Fitting(penalty=1.0)
+# A missing category is a level like any other. As a missing marker, this name cannot be taken.
+NO_LEVEL = "NA"
 
 
 def loan_default_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fitting: Fitting = FITTING
 ) -> DataFrame:
     """Publish a logistic default model with its test results; returns every loan's probability.
 
-    Closed loans are split into 'train' and 'test'; the others are only scored.
+    Closed loans are split into 'train' and 'test'; the others are only scored. Every training
+    level has a term, and a missing measure stands at its training mean.
     """
-    loans = materialize(_model_inputs(read_loans(spark, data_dir)))
+    loans = materialize(model_inputs(read_loans(spark, data_dir)))
     train = loans.where(F.col("split") == "train")
-    terms = _terms(train)
-    with logistic_regression(train, terms, F.col("actual"), PENALTY) as regression:
-        fit = regression.fit()
-    risk = probability(fit.linear_predictor(terms)).alias("probability")
+    inputs = Inputs.of(train, MEASURES, CATEGORIES)
+    with logistic_regression(train, inputs.terms, F.col("actual"), inputs.levels, fitting) as fits:
+        fit = fits.fit()
+    model, risk = inputs.model(spark, fit), probability(F.col("score")).alias("probability")
 
     with publish_report(spark, "loan_default_model", output_dir) as report:
-        report.add("coefficients", fit.coefficients, spark)
-        scores = report.write("scores", loans.select("loan_id", "actual", "split", risk))
+        report.add("coefficients", fitting.coefficients, spark, fit)
+        model.store(report)
+        scored = model.score(loans).select("loan_id", "actual", "split", risk)
+        scores = report.write("scores", scored)
         test = scores.where(F.col("split") == "test")
         report.add("test_ks", lambda: separation(roc_curve(test)))
         report.add("test_gain_and_lift", gain_and_lift, test, "loan_id")
     return scores
 
 
-def _model_inputs(lines: DataFrame) -> DataFrame:
+def model_inputs(lines: DataFrame) -> DataFrame:
     """The latest line of each loan, as the model sees it."""
     fields = typed_fields()
     actual = two_level_flag(F.col("loan_status"), one=DEFAULTED, zero=REPAID)
@@ -58,12 +62,7 @@ def _model_inputs(lines: DataFrame) -> DataFrame:
         "int_rate": fields["int_rate"],
         # The logarithm keeps a few extreme incomes from deciding the slope.
         "log_income": F.log1p("annual_inc"),
+        **{name: F.coalesce(name, F.lit(NO_LEVEL)) for name in CATEGORIES},
     }
     latest = top_rows_per_group(lines, ["loan_id"], [F.desc("line_no")], 1, "recency")
     return latest.withColumns(derived).select("loan_id", "actual", "split", *MEASURES, *CATEGORIES)
-
-
-def _terms(train: DataFrame) -> dict[str, Column]:
-    """Standardised measures, a missing one standing at the training mean, and level indicators."""
-    measures = {name: F.coalesce(z, F.lit(0.0)) for name, z in z_scores(train, MEASURES).items()}
-    return measures | contrasts(train, CATEGORIES, MIN_LEVEL_LOANS)

@@ -7,10 +7,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
-from tallyforge.models.fit import two_sided_tail
+from tallyforge.models.additive import AdditiveModel, Inputs
+from tallyforge.models.distributions import binomial_tail, exact_interval, two_sided_tail
+from tallyforge.models.fit import ConvergenceWarning
 from tallyforge.models.linear import LinearRegression
-from tallyforge.models.logistic import logistic_regression
+from tallyforge.models.logistic import Fitting, logistic_regression
 from tallyforge.models.selection import eliminate, insignificant_first, steps_table, stepwise_aic
+from tallyforge.sources.reports import publish_report
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -83,9 +86,9 @@ def test_equal_inflation_drops_the_earlier_term(rows):
 
 def test_stepwise_search_can_add_terms(rows):
     regression = LinearRegression(rows, columns(*NAMES), F.col("amount"))
-    steps = stepwise_aic(regression, ("f",))
+    fit, steps = stepwise_aic(regression, ("f",))
     assert {step.action for step in steps} == {"start", "add", "drop"}
-    assert {"a", "b", "c"} <= set(steps[-1].fit.terms)
+    assert {"a", "b", "c"} <= set(fit.terms)
 
 
 def test_logistic_fit_agrees_with_sparks_own(rows):
@@ -115,9 +118,9 @@ def test_without_terms_the_intercept_is_the_overall_log_odds(rows, frame):
 
 def test_racing_the_neighbours_picks_what_fitting_them_all_would(spark, rows, frame):
     with logistic_regression(rows, columns(*NAMES), F.col("hit")) as regression:
-        steps = stepwise_aic(regression)
+        _, steps = stepwise_aic(regression)
         regression.fit()
-        screened = stepwise_aic(regression.nearby)
+        _, screened = stepwise_aic(regression.nearby)
     expected = brute_force.stepwise(brute_force.logistic, frame[list(NAMES)], frame.hit)
     assert_same_rows(steps_table(spark, steps), expected, tolerance=1e-9)
     assert_same_rows(steps_table(spark, screened), expected, tolerance=1e-3)
@@ -126,6 +129,79 @@ def test_racing_the_neighbours_picks_what_fitting_them_all_would(spark, rows, fr
 @pytest.mark.parametrize("outcome", ["a > 0", "false"])
 def test_classes_without_a_finite_fit_still_give_usable_numbers(rows, outcome):
     with logistic_regression(rows, columns("a", "b"), F.expr(outcome)) as regression:
-        fit = regression.fit()
+        with pytest.warns(ConvergenceWarning):
+            fit = regression.fit()
     wrong = rows.where((fit.linear_predictor(columns("a", "b")) > 0) != F.expr(outcome))
     assert np.isfinite(fit.estimates).all() and wrong.isEmpty()
+
+
+def test_a_logistic_fit_that_runs_out_of_passes_says_so(spark, rows):
+    hasty = Fitting(penalty=0.5, max_passes=1)
+    with logistic_regression(rows, columns(*NAMES), F.col("hit"), fitting=hasty) as regression:
+        with pytest.warns(ConvergenceWarning, match="after 1 passes"):
+            fit = regression.fit()
+    facts = hasty.coefficients(spark, fit).select("penalty", "converged").distinct()
+    assert_same_rows(facts, [(0.5, False)])
+
+
+@pytest.fixture(scope="module")
+def categorised(frame) -> pd.DataFrame:
+    """With a category of nine levels that follows one term, and a random one of three."""
+    kinds = np.random.default_rng(1).integers(3, size=len(frame))
+    return frame.assign(band=pd.qcut(frame.b, 9, labels=False).astype(str), kind=kinds)
+
+
+def spelt_out(categorised: pd.DataFrame, terms: tuple[str, ...]) -> pd.DataFrame:
+    return pd.get_dummies(categorised, columns=["band", "kind"], prefix_sep="=")[list(terms)]
+
+
+def test_levels_fit_and_are_selected_as_if_they_were_columns(spark, categorised):
+    table = spark.createDataFrame(categorised).repartition(3)
+    inputs = Inputs.of(table, ["a", "d"], ["band", "kind"], standardise=False)
+    regression = LinearRegression(table, inputs.terms, F.col("amount"), inputs.levels)
+    x, fit = spelt_out(categorised, regression.terms), regression.fit()
+    expected = brute_force.least_squares(x, categorised.amount)
+    assert x.shape[1] == 2 + 8 + 2
+    for figure in ("estimates", "std_errors", "inflation", "aic", "adjusted_r_squared"):
+        assert getattr(fit, figure) == pytest.approx(getattr(expected, figure))
+    steps = brute_force.stepwise(brute_force.least_squares, x, categorised.amount)
+    assert_same_rows(steps_table(spark, stepwise_aic(regression)[1]), steps)
+
+    start = ("a",)
+    added = {term: brute_force.least_squares(x[[*start, term]], categorised.amount) for term in x}
+    assert regression.best_neighbour(start).aic == pytest.approx(min(f.aic for f in added.values()))
+
+    with logistic_regression(table, inputs.terms, F.col("hit"), inputs.levels) as regression:
+        fit = regression.fit()
+    expected = brute_force.logistic(spelt_out(categorised, fit.terms), categorised.hit)
+    assert fit.converged and fit.estimates == pytest.approx(expected.estimates)
+
+
+def test_a_stored_model_scores_gaps_and_new_levels_at_the_training_means(spark, tmp_path):
+    table = spark.range(1200).selectExpr("id % 7 AS x", "id % 60 AS wide", "id div 600 AS narrow")
+    inputs = Inputs.of(table, ["x"], ["wide", "narrow"])
+    fit = LinearRegression(table, inputs.terms, F.expr("2 * x + wide - narrow"), inputs.levels).fit()
+    with publish_report(spark, "model", str(tmp_path)) as report:
+        inputs.model(spark, fit).store(report)
+
+    new = spark.sql("VALUES (1, 59, 1), (NULL, 3, 0), (0, 60, NULL)").toDF(*table.columns)
+    scored = AdditiveModel.load(spark, report.path).score(new).select("score", "familiar")
+    mean_x = np.mean(np.arange(1200) % 7)
+    assert_same_rows(scored, [(60, True), (2 * mean_x + 3, True), (29.5 - 0.5, False)])
+
+
+@pytest.mark.parametrize("successes, trials", [(0, 9), (3, 10), (10, 10), (700, 1000)])
+def test_binomial_figures_match_summing_the_outcomes(successes, trials):
+    def chance_of(outcomes: range, p: float) -> float:
+        return sum(math.comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in outcomes)
+
+    at_least, at_most = range(successes, trials + 1), range(successes + 1)
+    assert binomial_tail(successes, trials, 0.68) == pytest.approx(chance_of(at_least, 0.68))
+    low, high = exact_interval(successes, trials)
+    assert chance_of(at_least, low) == pytest.approx(0.025) if successes else low == 0
+    assert chance_of(at_most, high) == pytest.approx(0.025) if successes < trials else high == 1
+
+
+def test_the_exact_interval_of_billions_of_trials_is_the_normal_one():
+    low, high = exact_interval(4 * 10**9, 10**10)
+    assert [0.4 - low, high - 0.4] == pytest.approx([1.959964 * math.sqrt(0.24e-10)] * 2, rel=1e-3)

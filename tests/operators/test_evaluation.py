@@ -48,3 +48,26 @@ def test_class_rates_of_a_small_example(spark):
         evaluation.class_rates(matrix, "label", "guess"),
         [(0, 2, 1, 1, 0.5, 1.0, 0.75), (1, 2, 3, 2, 1.0, 0.5, 0.75), (2, 0, 0, 0, None, 1.0, 0.75)],
     )
+
+
+def test_class_report_of_a_small_example(spark):
+    rows = small_table(spark, [(0, 0), (0, 1), (1, 1), (1, 1)], "label int, guess int")
+    matrix = evaluation.confusion_matrix(rows, "label", "guess", classes=3)
+    assert_same_rows(
+        evaluation.class_report(matrix, "label", "guess"),
+        [
+            (0, 2, [1, 1, 0], 0.5, 1.0, 0.75, 1.0, 2 / 3, 0.75, 0.5),
+            (1, 2, [0, 2, 0], 1.0, 0.5, 0.75, 2 / 3, 1.0, 0.75, 0.5),
+            (2, 0, [0, 0, 0], None, 1.0, None, None, 1.0, 0.75, 0.5),
+        ],
+    )
+
+
+def test_confusion_report_of_a_small_example(scored):
+    # Either way 6 of 10 are right: the tabulated limits, and the binomial tail at a rate of 0.6.
+    accuracy = 0.6, 0.2623781, 0.8784477, 0.6331033
+    expected = [
+        (0.5, 3 / 13, 0.5, 0.75, 0.625, *accuracy, 0.6170751),
+        (0.95, 0.0, None, 0.6, 0.5, *accuracy, 0.1336144),
+    ]
+    assert_same_rows(evaluation.confusion_report(scored, [0.5, 0.95]), expected, tolerance=1e-6)

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyforge.plans.attrition import (
@@ -10,11 +11,13 @@ from tallyforge.plans.attrition import (
     plain_sql,
     regression,
     scorecard,
+    scoring,
     staff,
 )
 from tallyforge.plans.attrition.job import attrition_model
+from tallyforge.sources.reports import report_folder
 from tests import brute_force
-from tests.support import assert_same_rows, name_of, published
+from tests.support import assert_same_rows, assert_seventy_percent_train, name_of, published
 
 QUERIES = [
     (attendance.attendance_daily_hours, plain_sql.ATTENDANCE_DAILY_HOURS),
@@ -140,3 +143,47 @@ def test_job_predicts_held_out_leavers_at_a_balanced_cutoff(spark, large, tmp_pa
     assert len(tables["test_gain_and_lift"]) == 10 and len(tables["test_confusion"]) == 2
     gap = sensitivity[balanced] + specificity[balanced] - 1
     assert tables["test_ks"].ks_at_cutoff.item() == pytest.approx(gap)
+    assert not {"over18", "employee_count", "standard_hours"} & set(tables["master"].columns)
+    assert_seventy_percent_train(scores.split)
+
+    report = report_folder(spark, "attrition_model", str(tmp_path))
+    again = scoring.score_staff(report.read("master"), report.current_path()).drop("status")
+    assert_same_rows(again, scores[again.columns].values)
+
+
+def test_a_small_staff_is_pruned_alike_and_test_outcomes_do_not_shape_the_model(
+    spark, rough, tmp_path
+):
+    scores = attrition_model(spark, rough.dir, str(tmp_path)).toPandas()
+    terms = published(spark, attrition_model, tmp_path)["coefficients"].query("term != 'intercept'")
+    assert len(terms) and (terms.p_value < 0.001).all() and terms.converged.all()
+
+    held_out = scores.query("split == 'test'").employee_id.tolist()
+    outcome = f"if(employee_id IN {held_out}, if(attrition = 'Yes', 'No', 'Yes'), attrition)"
+    employees = f"SELECT * REPLACE ({outcome} AS attrition) FROM employees"
+    flipped = rough.variant(tmp_path / "data", employees=employees, attendance="FROM attendance")
+    refitted = attrition_model(spark, flipped.dir).select("employee_id", "probability")
+    assert_same_rows(refitted, scores[refitted.columns].values)
+
+
+def test_new_staff_get_the_probabilities_of_a_direct_fit(spark, large, tmp_path):
+    train = large.frame("FROM employees").replace(["", "NA"], None).dropna()
+    new = large.frame("""
+        SELECT DISTINCT * FROM personnel
+        LEFT JOIN employee_survey USING (employee_id) LEFT JOIN manager_survey USING (employee_id)""")
+    new = new.replace(["", "NA"], None).set_index("employee_id")[[*staff.MEASURES, *staff.CATEGORIES]]
+    familiar = np.all([new[name].isin(train[name]) for name in staff.CATEGORIES], axis=0)
+    status = np.select([new.isna().any(axis=1), ~familiar], ["incomplete", "unseen_level"], "scored")
+
+    both = pd.concat([train[new.columns], new[status == "scored"]])
+    x = pd.get_dummies(both, columns=list(staff.CATEGORIES), drop_first=True)
+    fit = brute_force.logistic(x[: len(train)], train.attrition == "Yes")
+    chances = iter(1 / (1 + np.exp(-brute_force.with_intercept(x[len(train) :]) @ fit.estimates)))
+    expected = [
+        (employee, why, *((p := next(chances), p >= 0.17) if why == "scored" else (None, None)))
+        for employee, why in zip(new.index, status)
+    ]
+    assert_same_rows(scoring.attrition_new_staff_scoring(spark, large.dir, str(tmp_path)), expected)
+    left_out = published(spark, scoring.attrition_new_staff_scoring, tmp_path)["not_scored"]
+    reasons = ("incomplete", "unseen_level")
+    assert_same_rows(left_out.values, [(why, (status == why).sum()) for why in reasons])

@@ -3,13 +3,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyforge.plans.cars import features, makes, plain_sql, regression
-from tallyforge.plans.cars.job import car_price_model
+from tallyforge.plans.cars.job import car_price_model, car_price_quotes
 from tests import brute_force
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, published
+from tests.support import assert_same_rows, assert_seventy_percent_train, published
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +132,60 @@ def test_job_prices_every_complete_car_and_holds_up_on_the_test_cars(spark, roug
     corrections = dict(zip(tables["similar_makes"].spelling, tables["similar_makes"].make))
     assert corrections["wr"] == "wolkenritt" and corrections["torvélla"] == "torvella"
     assert tables["repeated_rows"].distinct_rows.item() == len(cars)
+    assert_seventy_percent_train(prices.split)
+
+    dearer = f"if(car_id IN {test.car_id.tolist()}, 3 * price, price) AS price"
+    changed = rough.variant(tmp_path / "data", cars=f"SELECT * REPLACE ({dearer}) FROM cars")
+    refitted = car_price_model(spark, changed.dir).select("car_id", "predicted_price")
+    assert_same_rows(refitted, prices[refitted.columns].values)
+
+
+def test_hundreds_of_makes_are_all_candidates(spark, large, tmp_path):
+    # Made-up makes, each with its own surcharge.
+    cars = """SELECT * REPLACE (md5((car_id % 300)::TEXT)[:14] || ' gt' AS car_name,
+        price + 150 * (car_id % 300) AS price) FROM cars"""
+    prices = car_price_model(spark, large.variant(tmp_path / "data", cars=cars).dir, str(tmp_path))
+    effects = published(spark, car_price_model, tmp_path)["model_levels"].query("column_name == 'make'")
+    assert len(effects) == 300 and (effects.effect != 0).sum() > 250
+    assert prices.first().test_r2 >= 0.9
+
+
+def test_quotes_repeat_the_jobs_prices_and_hold_up_for_cars_with_gaps(spark, tables, tmp_path):
+    quotes = car_price_quotes(spark, tables.dir, str(tmp_path)).toPandas()
+    assert sorted(zip(quotes.car_id)) == tables.rows("SELECT DISTINCT car_id FROM cars ORDER BY 1")
+    assert np.isfinite(quotes.quoted_price).all()
+    assert quotes.price_gap.equals(quotes.price - quotes.quoted_price)
+
+    prices, new = published(spark, car_price_model, tmp_path)["prices"], quotes[quotes.is_new]
+    known = quotes[~quotes.is_new][["car_id", "quoted_price"]]
+    assert_same_rows(known.values, prices[["car_id", "predicted_price"]].values, tolerance=1e-12)
+    assert new.price.corr(new.quoted_price) ** 2 >= 0.8
+
+
+def test_adding_terms_back_matches_direct_fits_with_a_column_per_make(spark, rough, cars, tmp_path):
+    named = cars.merge(rough.frame(plain_sql.CARS_CLEAN)[["car_id", "make"]])
+    used = named[["car_id", "price", "make", *features.MEASURES]].dropna()
+    train, test = used[used.car_id % 10 < 7], used[used.car_id % 10 >= 7]
+    flags = pd.get_dummies(train.make, dtype=float)
+    test_flags = pd.get_dummies(test.make, dtype=float).reindex(columns=flags.columns, fill_value=0.0)
+    test_flags[~test.make.isin(train.make)] += flags.mean()
+
+    def fitted(terms: list[str]) -> tuple[brute_force.Regression, float]:
+        fit = brute_force.least_squares(train[terms].join(flags.iloc[:, 1:]), train.price)
+        predicted = brute_force.with_intercept(test[terms].join(test_flags.iloc[:, 1:])) @ fit.estimates
+        return fit, np.corrcoef(test.price, predicted)[0, 1] ** 2
+
+    terms = list(features.MEASURES)
+    while True:
+        fit, test_r2 = fitted(terms)
+        p_values, inflation = fit.p_values[1 : len(terms) + 1], fit.inflation[: len(terms)]
+        if p_values.max() < 0.001 and inflation.max() <= 5:
+            break
+        del terms[(p_values if p_values.max() >= 0.001 else inflation).argmax()]
+    expected = [("none", None, None, fit.adjusted_r_squared, test_r2)]
+    for term in set(features.MEASURES) - set(terms):
+        fit, test_r2 = fitted([term, *terms])
+        expected.append((term, fit.statistics[1], fit.inflation[0], fit.adjusted_r_squared, test_r2))
+    assert_same_rows(regression.car_price_add_back(spark, rough.dir, str(tmp_path)), expected)
+    listed = published(spark, regression.car_price_add_back, tmp_path)["coefficients"].term
+    assert set(listed) & set(features.MEASURES) == set(terms)
