@@ -1,38 +1,66 @@
 """Kernels as explicit feature maps, which turn a kernel machine into a linear one.
 
 An exact kernel solver needs all pairs of rows. With a feature map, the work per row is fixed.
+Features should be of the order of 1 or less.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 
-# Maps a block of input rows to a block of features, which should be of the order of 1 or less.
-FeatureMap = Callable[[np.ndarray], np.ndarray]
+# Repeated landmarks add no direction; one of less variance than this is rounding noise.
+_LEAST_VARIANCE = 1e-8
 
 
-def linear_features(unit: float = 1.0) -> FeatureMap:
+@dataclass(frozen=True)
+class LinearFeatures:
     """The linear kernel on inputs divided by `unit`."""
-    return lambda rows: rows / unit
 
+    unit: float = 1.0
 
-def gaussian_features(landmarks: np.ndarray, sigma: float, unit: float = 1.0) -> FeatureMap:
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        return rows / np.float32(self.unit)
+
+
+@dataclass(frozen=True)
+class GaussianFeatures:
     """The kernel exp(-sigma * squared distance) on inputs divided by `unit`.
 
     This is the Nystroem map (Williams and Seeger, 2001): a row is described by its similarity to
     the landmarks, whitened so that dot products of features approximate the kernel. The landmarks
     only span the space; the classifier is trained on all rows.
     """
-    if not len(landmarks):
-        return lambda rows: np.empty((len(rows), 0))
-    centres = landmarks / unit
-    lengths = (centres**2).sum(axis=1)
-
-    def similarity(points: np.ndarray) -> np.ndarray:
-        distances = (points**2).sum(axis=1)[:, None] + lengths - 2 * (points @ centres.T)
-        return np.exp(-sigma * distances)
-
-    variances, directions = np.linalg.eigh(similarity(centres))
-    distinct = variances > 1e-8  # repeated landmarks add no direction
-    whitening = directions[:, distinct] / np.sqrt(variances[distinct])
-    return lambda rows: similarity(rows / unit) @ whitening
+
+    unit: float
+    sigma: float
+    landmarks: np.ndarray
+    whitening: np.ndarray
+
+    @classmethod
+    def of(cls, landmarks: np.ndarray, sigma: float, unit: float = 1.0) -> "GaussianFeatures":
+        """The map that these input rows span."""
+        variances, directions = _principal_axes(_similarity(landmarks, landmarks, sigma, unit))
+        return cls(unit, sigma, landmarks, directions / np.sqrt(variances))
+
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        return _similarity(rows, self.landmarks, self.sigma, self.unit) @ self.whitening
+
+    def span(self, chosen: np.ndarray) -> np.ndarray:
+        """Orthonormal columns within which weights act as if only the chosen landmarks existed."""
+        features = self(self.landmarks[chosen])
+        variances, directions = _principal_axes(features @ features.T)
+        return features.T @ (directions / np.sqrt(variances))
+
+
+FeatureMap = LinearFeatures | GaussianFeatures
+
+
+def _similarity(rows: np.ndarray, landmarks: np.ndarray, sigma: float, unit: float) -> np.ndarray:
+    a, b = rows / unit, landmarks / unit
+    return np.exp(-sigma * (np.vecdot(a, a)[:, None] + np.vecdot(b, b) - 2 * (a @ b.T)))
+
+
+def _principal_axes(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    variances, directions = np.linalg.eigh(products)
+    distinct = variances > _LEAST_VARIANCE
+    return variances[distinct], directions[:, distinct]

@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 import numpy as np
 
-MAX_STEPS = 100
 _HISTORY = 10
 
 # Maps one point per column to each column's value and gradient.
@@ -18,17 +17,19 @@ def minimise_columns(
     scaling: np.ndarray,
     groups: np.ndarray,
     tolerance: float,
-) -> np.ndarray:
+    max_steps: int,
+) -> tuple[np.ndarray, np.ndarray]:
     """Improve every column of `point`, with `scaling` as the diagonal preconditioner.
 
-    The search ends when none of the `groups` of columns expects to lower its total by more than the
-    share `tolerance`. A column whose step fails stays put and tries half the step next time, so no
+    A group of columns has converged when it expects to lower its total by no more than the share
+    `tolerance`. Returns the point, and which `groups` had converged when all had or `max_steps`
+    were taken. A column whose step fails stays put and tries half the step next time, so no
     evaluation is spent on a line search alone.
     """
     value, slope = objective(point)
     history: deque[tuple[np.ndarray, ...]] = deque(maxlen=_HISTORY)
     length, boost = np.ones_like(value), np.ones_like(value)
-    for _ in range(MAX_STEPS):
+    for step in range(max_steps + 1):
         direction, shares = slope.copy(), []
         for move, change, bend in reversed(history):
             shares.append(_dot(move, direction) / bend)
@@ -38,7 +39,8 @@ def minimise_columns(
             direction += move * (shares.pop() - _dot(change, direction) / bend)
 
         excess = _dot(slope, direction) / 2 - tolerance * value
-        if history and (np.bincount(groups, excess) <= 0).all():
+        converged = (np.bincount(groups, excess) <= 0) & bool(history)
+        if converged.all() or step == max_steps:
             break
 
         move = -length * direction
@@ -52,7 +54,7 @@ def minimise_columns(
         better = new_value <= value
         point, length = point + better * move, np.where(better, 1.0, length / 2)
         value, slope = np.where(better, new_value, value), np.where(better, new_slope, slope)
-    return point
+    return point, converged
 
 
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -5,28 +5,46 @@ cost and fold is one column of a single weight matrix, so a whole grid search re
 fifteen times, where fitting its classifiers one by one would read them tens of thousands of times.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.models.kernels import FeatureMap
+from tallyforge.models.fit import ConvergenceWarning
+from tallyforge.models.kernels import FeatureMap, GaussianFeatures, LinearFeatures
 from tallyforge.models.lbfgs import minimise_columns
 from tallyforge.operators.blocks import Arrays, Blocks, as_numpy
 from tallyforge.operators.sampling import lot
 
-# Training ends when no classifier expects to lower its objective by more than this share.
-# Accuracy has settled well before that.
-TOLERANCE = 0.005
-
 # Roughly the share of rows that end up inside the margin; it only steers the preconditioner.
 _SUPPORT_SHARE = 0.1
 
 
+@dataclass(frozen=True)
+class Stopping:
+    """Training has converged when it expects to lower its objective by no more than `tolerance`.
+
+    Accuracy has settled well before the default. Whatever has not converged after `max_steps` is
+    marked and warned of.
+    """
+
+    tolerance: float = 0.005
+    max_steps: int = 100
+
+
+class Landmarks(NamedTuple):
+    """The inputs of some training rows, and the lots that decide those rows' folds."""
+
+    inputs: np.ndarray
+    lots: np.ndarray
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A classifier trained on all rows, with its cross-validated accuracy if folds were given."""
@@ -36,6 +54,27 @@ class Classifier:
     cost: float
     rows: int
     accuracy: float
+    converged: bool
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Classifier":
+        """The classifier that `as_table` described."""
+        parts = {
+            name.as_py(): np.asarray(values.values).reshape(shape.as_py())[()]
+            for name, shape, values in zip(*table.select("part", "shape", "values").toArrow())
+        }
+        kinds = {"weights": np.array, "cost": float, "rows": int, "accuracy": float}
+        own = {name: kind(parts.pop(name)) for name, kind in (kinds | {"converged": bool}).items()}
+        return cls((GaussianFeatures if "sigma" in parts else LinearFeatures)(**parts), **own)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """All that prediction needs: one row per number or matrix, with its shape and values."""
+        parts = vars(self.features) | vars(self)
+        del parts["features"]
+        shapes = pa.array(map(np.shape, parts.values()), pa.list_(pa.int32()))
+        values = [np.ravel(part).astype(float) for part in parts.values()]
+        table = pa.table({"part": list(parts), "shape": shapes, "values": values})
+        return spark.createDataFrame(table).coalesce(1)
 
     def predict(self, inputs: Column | str) -> Column:
         """The class of each row."""
@@ -53,7 +92,13 @@ class Classifier:
 
 @contextmanager
 def training_set(
-    df: DataFrame, inputs: str, label: str, classes: int, identifier: str, seed: int = 1
+    df: DataFrame,
+    inputs: str,
+    label: str,
+    classes: int,
+    identifier: str,
+    seed: int = 1,
+    stopping: Stopping = Stopping(),
 ) -> Iterator["TrainingSet"]:
     """Rows with an array of `inputs` and a `label` from 0 to `classes` - 1, read once for all fits.
 
@@ -61,17 +106,17 @@ def training_set(
     """
     rows = df.select(inputs, label, lot(identifier, seed))
     with Blocks.of(rows).map(lambda x, *rest: (_compact(x), *rest)).cached() as blocks:
-        yield TrainingSet(blocks, classes)
+        yield TrainingSet(blocks, classes, stopping)
 
 
 class TrainingSet:
     """See `training_set`."""
 
-    def __init__(self, blocks: Blocks, classes: int):
-        self._blocks, self._classes = blocks, classes
+    def __init__(self, blocks: Blocks, classes: int, stopping: Stopping):
+        self._blocks, self._classes, self._stopping = blocks, classes, stopping
 
-    def landmarks(self, count: int) -> np.ndarray:
-        """The inputs of the `count` rows with the lowest lots."""
+    def landmarks(self, count: int) -> Landmarks:
+        """The `count` rows with the lowest lots."""
 
         def lowest(x: np.ndarray, lots: np.ndarray) -> Arrays:
             drawn = lots.argsort()[:count]
@@ -80,37 +125,61 @@ class TrainingSet:
         drawn = self._blocks.reduce(
             lambda x, _, lots: lowest(x, lots), lambda a, b: lowest(*map(np.concatenate, zip(a, b)))
         )
-        return drawn[0] if drawn else np.empty((0, 0))
+        return Landmarks(*drawn or (np.empty((0, 0)), np.empty(0, int)))
 
-    def train(
-        self, features: FeatureMap, costs: Sequence[float], folds: int = 0
+    def train_linear(
+        self, costs: Sequence[float], unit: float = 1.0, folds: int = 0
     ) -> list[Classifier]:
-        """One classifier per cost.
+        """One linear classifier per cost. Each pass scales the inputs anew, so nothing is cached.
 
         With `folds`, each also gets its mean accuracy on one fold when trained on the others.
         """
-        grid = _Grid(self._classes, tuple(costs), folds)
-
+        features, grid = LinearFeatures(unit), _Grid(self._classes, tuple(costs), folds)
+        return self._train(self._encoded(features, folds, np.float32), features, grid, {})
+
+    def train_gaussian(
+        self,
+        landmarks: Landmarks,
+        sigma: float,
+        costs: Sequence[float],
+        unit: float = 1.0,
+        folds: int = 0,
+    ) -> list[Classifier]:
+        """The same with a Gaussian kernel. A fold is judged without its own landmarks."""
+        features = GaussianFeatures.of(landmarks.inputs, sigma, unit)
+        spans = {fold: features.span(landmarks.lots % folds != fold) for fold in range(folds)}
+        # Half precision is ample for features, and it halves what every pass has to read.
+        with self._encoded(features, folds, np.float16).cached() as blocks:
+            return self._train(blocks, features, _Grid(self._classes, tuple(costs), folds), spans)
+
+    def _encoded(self, features: FeatureMap, folds: int, precision: type) -> Blocks:
         def encode(x: np.ndarray, labels: np.ndarray, lots: np.ndarray) -> Arrays:
-            # Half precision is ample for features, and it halves what every pass has to read.
-            with_bias = np.column_stack([features(x), np.ones(len(x))]).astype(np.float16)
+            with_bias = np.hstack([features(x), np.ones((len(x), 1))], dtype=precision)
             return with_bias, labels, lots % max(folds, 1)
 
-        with self._blocks.map(encode).cached() as blocks:
-            sums = blocks.reduce(grid.least_squares_sums)
-            if sums is None:
-                return [Classifier(features, np.empty(0), cost, 0, np.nan) for cost in costs]
-            gram, pull, sizes = sums
-            weights = _fit_weights(blocks, grid, gram, pull)
-            accuracies = np.full(len(costs), np.nan)
-            if folds:
-                (hits,) = blocks.reduce(lambda *block: grid.held_out_hits(weights, *block))
-                accuracies = (hits[:, sizes > 0] / sizes[sizes > 0]).mean(axis=1)
-
-        on_all_rows = weights.reshape(-1, *grid.shape)[..., -1]
+        return self._blocks.map(encode)
+
+    def _train(
+        self, blocks: Blocks, features: FeatureMap, grid: "_Grid", spans: dict[int, np.ndarray]
+    ) -> list[Classifier]:
+        sums = blocks.reduce(grid.least_squares_sums)
+        if sums is None:
+            return [Classifier(features, np.empty(0), cost, 0, np.nan, True) for cost in grid.costs]
+        gram, pull, sizes = sums
+        weights, converged = _fit_weights(blocks, grid, gram, pull, spans, self._stopping)
+        if not converged.all():
+            steps = self._stopping.max_steps
+            warnings.warn(f"A classifier is unfinished after {steps} steps", ConvergenceWarning)
+        accuracies = np.full(len(grid.costs), np.nan)
+        if grid.folds:
+            (hits,) = blocks.reduce(lambda *block: grid.held_out_hits(weights, *block))
+            accuracies = (hits[:, sizes > 0] / sizes[sizes > 0]).mean(axis=1)
+
+        on_all_rows, rows = weights.reshape(-1, *grid.shape)[..., -1], int(sizes.sum())
+        outcomes = zip(accuracies.tolist(), converged.reshape(grid.shape[1:]).all(axis=1).tolist())
         return [
-            Classifier(features, on_all_rows[..., i], cost, int(sizes.sum()), float(accuracies[i]))
-            for i, cost in enumerate(costs)
+            Classifier(features, on_all_rows[..., i], cost, rows, *outcome)
+            for i, (cost, outcome) in enumerate(zip(grid.costs, outcomes))
         ]
 
 
@@ -168,29 +237,55 @@ class _Grid:
         return (right.T.astype(int) @ (fold[:, None] == np.arange(self.folds)),)
 
     def _scores(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
-        return (x.astype(np.float32) @ weights.astype(np.float32)).reshape(len(x), *self.shape)
+        return np.matmul(x, weights, dtype=np.float32).reshape(len(x), *self.shape)
 
     def _trains(self, fold: np.ndarray) -> np.ndarray:
         left_out = np.array([*range(self.folds), -1])
         return fold[:, None, None] != left_out
 
 
-def _fit_weights(blocks: Blocks, grid: _Grid, gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    """The weights of all problems.
+def _fit_weights(
+    blocks: Blocks,
+    grid: _Grid,
+    gram: np.ndarray,
+    pull: np.ndarray,
+    spans: dict[int, np.ndarray],
+    stopping: Stopping,
+) -> Arrays:
+    """The weights of all problems, and per cost and fold whether they converged.
 
     The search starts from the least-squares classifiers and runs along the axes of the Gram matrix,
-    so the number of passes does not depend on how correlated the features are.
+    so the number of passes does not depend on how correlated the features are. A fold that has a
+    span only gets axes within it.
     """
     _, cost_no, fold_no = (axis.ravel() for axis in np.indices(grid.shape))
     cost, classifier_no = np.array(grid.costs)[cost_no], cost_no * grid.shape[2] + fold_no
-    variances, axes = np.linalg.eigh(gram)
-    stiffness = 2 * cost * np.maximum(variances, 0)[:, None]
+    variances, axes = zip(*(_axes(gram, spans.get(fold)) for fold in range(grid.shape[2])))
+    stiffness = 2 * cost * np.maximum(variances, 0)[fold_no].T
+
+    def turned(columns: np.ndarray, back: bool = False) -> np.ndarray:
+        result = np.empty(columns.shape)
+        for fold, own in enumerate(axes):
+            result[:, fold_no == fold] = (own if back else own.T) @ columns[:, fold_no == fold]
+        return result
 
     def objective(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = (axes @ rotated).astype(np.float32)
+        weights = turned(rotated, back=True).astype(np.float32)
         loss, push = blocks.reduce(lambda *block: grid.squared_hinge(weights, *block))
-        return (rotated**2).sum(axis=0) / 2 + cost * loss, rotated - 2 * cost * (axes.T @ push)
+        return (rotated**2).sum(axis=0) / 2 + cost * loss, rotated - 2 * cost * turned(push)
 
-    start = 2 * cost * (axes.T @ pull) / (1 + stiffness)
+    start = 2 * cost * turned(pull) / (1 + stiffness)
     scaling = _SUPPORT_SHARE / (1 + _SUPPORT_SHARE * stiffness)
-    return axes @ minimise_columns(objective, start, scaling, classifier_no, TOLERANCE)
+    best, converged = minimise_columns(objective, start, scaling, classifier_no, **vars(stopping))
+    return turned(best, back=True), converged
+
+
+def _axes(gram: np.ndarray, span: np.ndarray | None) -> Arrays:
+    """The variances and axes within a span of the features and the bias, padded with zeros."""
+    if span is None:
+        return np.linalg.eigh(gram)
+    basis = np.pad(span, (0, 1))
+    basis[-1, -1] = 1
+    variances, axes = np.linalg.eigh(basis.T @ gram @ basis)
+    unused = 0, len(gram) - len(variances)
+    return np.pad(variances, unused), np.pad(basis @ axes, ((0, 0), unused))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyforge.operators.sizing import task_count
+from tallyforge.operators.sizing import input_splits, task_count
 
 BLOCK_ROWS = 4096
 # No task, and no collect, receives many more summaries than this.
@@ -50,7 +50,7 @@ class Blocks:
     @classmethod
     def of(cls, df: DataFrame) -> "Blocks":
         """The blocks of a table with numeric and numeric array columns, for a single pass."""
-        tasks = 4 * task_count(df.sparkSession)
+        tasks = max(4 * task_count(df.sparkSession), input_splits(df))
         return cls(df.coalesce(tasks), _from_columns, tasks)
 
     def map(self, change: Callable[..., Arrays]) -> "Blocks":

@@ -1,5 +1,7 @@
 """What is known about the size of a table and of the cluster, without running a job."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -8,6 +10,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_splits(df: DataFrame, split_bytes: int | None = None) -> int:
+    """How many splits, by default of the session's size, the inputs of the table would fill.
+
+    An input of unknown size counts as enough for the whole cluster.
+    """
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    known = [size for size in sizes if size < settings.defaultSizeInBytes()]
+    splits = math.ceil(sum(known) / (split_bytes or settings.filesMaxPartitionBytes()))
+    return max(splits, 1 if known == sizes else task_count(df.sparkSession))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table is within the session's spark.sql.autoBroadcastJoinThreshold."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()

@@ -1,20 +1,24 @@
 """Linear and Gaussian-kernel support vector classifiers of the valid training images."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.background import background
 from tallyforge.models.fit import first_highest
-from tallyforge.models.kernels import gaussian_features, linear_features
-from tallyforge.models.svm import Classifier, TrainingSet, training_set
-from tallyforge.operators.evaluation import class_rates, confusion_matrix
+from tallyforge.models.svm import Classifier, Stopping, TrainingSet, training_set
+from tallyforge.operators.evaluation import class_rates, class_report, confusion_matrix
+from tallyforge.operators.reshape import stack_tables
 from tallyforge.operators.sizing import spread
 from tallyforge.plans.digits.images import DIGITS, FULL_INK, is_valid
+from tallyforge.sources.reports import Report
 from tallyforge.sources.tables import read_table, small_table
+from tallyforge.sources.workspace import materialize
+
+KINDS = ("linear", "rbf")
 
 # The grid of kernel widths and costs that is tuned, and the number of folds.
 SIGMAS = (0.025, 0.05)
@@ -40,20 +44,46 @@ def valid_images(images: DataFrame, source_file: str) -> DataFrame:
     return spread(images.where((F.col("source_file") == source_file) & is_valid()), "image_id")
 
 
-def training_images(images: DataFrame) -> AbstractContextManager[TrainingSet]:
+def training_images(
+    images: DataFrame, stopping: Stopping = Stopping()
+) -> AbstractContextManager[TrainingSet]:
     """All valid training images, ready for any number of fits."""
-    return training_set(valid_images(images, "train"), "pixels", "label", DIGITS, "image_id")
+    valid = valid_images(images, "train")
+    return training_set(valid, "pixels", "label", DIGITS, "image_id", stopping=stopping)
 
 
 def train_linear(training: TrainingSet) -> Classifier:
     """The linear classifier."""
-    return training.train(linear_features(FULL_INK), [LINEAR_COST])[0]
+    return training.train_linear([LINEAR_COST], FULL_INK)[0]
 
 
 def train_gaussian(training: TrainingSet, sigma: float = 0.025, cost: float = 2.0) -> Classifier:
     """The Gaussian-kernel classifier of one setting."""
-    features = gaussian_features(training.landmarks(LANDMARKS), sigma, FULL_INK)
-    return training.train(features, [cost])[0]
+    return training.train_gaussian(training.landmarks(LANDMARKS), sigma, [cost], FULL_INK)[0]
+
+
+def train_both(images: DataFrame) -> dict[str, Classifier]:
+    """The linear classifier and the Gaussian-kernel one of the usual setting, by kind."""
+    with training_images(images) as training, background(images.sparkSession) as start:
+        runs = [start(train, training) for train in (train_linear, train_gaussian)]
+    return {kind: run.result() for kind, run in zip(KINDS, runs)}
+
+
+def store_classifiers(report: Report, classifiers: Mapping[str, Classifier]) -> None:
+    """Add one table per kind of classifier to a report."""
+    for kind, classifier in classifiers.items():
+        report.add(f"{kind}_classifier", classifier.as_table, report.spark)
+
+
+def load_classifiers(spark: SparkSession, report_path: str) -> dict[str, Classifier]:
+    """The classifiers stored in a report, by kind."""
+    tables = (spark.read.parquet(f"{report_path}/{kind}_classifier") for kind in KINDS)
+    return dict(zip(KINDS, map(Classifier.from_table, tables)))
+
+
+def readings(classifiers: Mapping[str, Classifier]) -> list[Column]:
+    """`linear_digit` and `rbf_digit`, for usable images."""
+    return [one.predict("pixels").alias(f"{kind}_digit") for kind, one in classifiers.items()]
 
 
 def search_grid(spark: SparkSession, training: TrainingSet) -> list[Setting]:
@@ -61,8 +91,8 @@ def search_grid(spark: SparkSession, training: TrainingSet) -> list[Setting]:
     landmarks = training.landmarks(LANDMARKS)
 
     def of_width(sigma: float) -> list[Setting]:
-        features = gaussian_features(landmarks, sigma, FULL_INK)
-        return [Setting(sigma, classifier) for classifier in training.train(features, COSTS, FOLDS)]
+        trained = training.train_gaussian(landmarks, sigma, COSTS, FULL_INK, FOLDS)
+        return [Setting(sigma, classifier) for classifier in trained]
 
     with background(spark) as start:
         widths = [start(of_width, sigma) for sigma in SIGMAS]
@@ -75,16 +105,16 @@ def best_setting(grid: list[Setting]) -> Setting:
 
 
 def grid_table(spark: SparkSession, grid: list[Setting]) -> DataFrame:
-    """One row per setting, with its cross-validated accuracy."""
+    """One row per setting, with its cross-validated accuracy and whether its fits converged."""
     best = best_setting(grid).classifier
     return small_table(
         spark,
         (
-            (number, sigma, one.cost, one.rows, one.accuracy, one is best)
+            (number, sigma, one.cost, one.rows, one.accuracy, one is best, one.converged)
             for number, (sigma, one) in enumerate(grid, start=1)
         ),
         "setting_no int, sigma double, cost double, images bigint, accuracy double,"
-        " is_best boolean",
+        " is_best boolean, converged boolean",
     )
 
 
@@ -106,7 +136,21 @@ def digits_rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def digits_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold cross-validated accuracy of each kernel width and cost."""
     with training_images(read_table(spark, data_dir, "digit_images")) as training:
-        return grid_table(spark, search_grid(spark, training))
+        return grid_table(spark, search_grid(spark, training)).drop("converged")
+
+
+def digits_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both classifiers' full confusion report on the test file, digit by digit."""
+    images = read_table(spark, data_dir, "digit_images")
+    read = valid_images(images, "test").select("label", *readings(train_both(images)))
+    read = materialize(read)
+
+    def report(kind: str) -> DataFrame:
+        matrix = confusion_matrix(read, "label", f"{kind}_digit", DIGITS)
+        per_digit = class_report(matrix, "label", f"{kind}_digit")
+        return per_digit.select(F.lit(kind).alias("model_name"), "*")
+
+    return stack_tables(map(report, KINDS)).withColumnRenamed("labelled", "label_images")
 
 
 def _test_confusion(images: DataFrame, train: Callable[[TrainingSet], Classifier]) -> DataFrame:

@@ -3,42 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.models.svm import Stopping
 from tallyforge.operators.evaluation import confusion_matrix
+from tallyforge.operators.sizing import spread
 from tallyforge.plans.digits import classifiers
-from tallyforge.plans.digits.images import DIGITS, file_overview, is_valid
-from tallyforge.sources.reports import publish_report
+from tallyforge.plans.digits.images import DIGITS, file_overview, inspected
+from tallyforge.sources.reports import Report, publish_report
 from tallyforge.sources.tables import read_table
+from tallyforge.sources.workspace import materialize
 
 
 def digit_recognition(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stopping: Stopping = Stopping(),
 ) -> DataFrame:
     """Train a linear and a tuned Gaussian-kernel classifier, and let both read the test images.
 
-    Publishes an overview of the files, the invalid images, the grid search and both confusion
-    matrices. Returns the two predictions for every valid test image.
+    Publishes an overview of the files, the invalid images, the grid search, both classifiers and
+    their confusion matrices. Returns the two predictions for every valid test image.
     """
     images = read_table(spark, data_dir, "digit_images")
     with publish_report(spark, "digit_recognition", output_dir) as report:
-        with classifiers.training_images(images) as training:
-            linear_run = report.start(classifiers.train_linear, training)
-            report.add("files", file_overview, images)
-            report.add("invalid_images", images.where, ~is_valid())
+        with classifiers.training_images(images, stopping) as training:
+            linear = report.start(classifiers.train_linear, training)
+            test_images = report.start(_sort_out, report, images)
             grid = classifiers.search_grid(spark, training)
-            linear = linear_run.result()
+            sigma, tuned = classifiers.best_setting(grid)
+            both = dict(zip(classifiers.KINDS, (linear.result(), tuned)))
         report.add("grid_search", classifiers.grid_table, spark, grid)
+        classifiers.store_classifiers(report, both)
 
-        sigma, tuned = classifiers.best_setting(grid)
-        readings = classifiers.valid_images(images, "test").select(
-            "image_id",
-            "label",
-            linear.predict("pixels").alias("linear_digit"),
-            tuned.predict("pixels").alias("rbf_digit"),
-            F.lit(sigma).alias("sigma"),
-            F.lit(tuned.cost).alias("cost"),
-        )
-        predictions = report.write("predictions", readings)
-        for kind in ("linear", "rbf"):
+        setting = F.lit(sigma).alias("sigma"), F.lit(tuned.cost).alias("cost")
+        columns = "image_id", "label", *classifiers.readings(both), *setting
+        predictions = report.write("predictions", test_images.result().select(*columns))
+        for kind in both:
             digit = f"{kind}_digit"
             report.add(f"{kind}_confusion", confusion_matrix, predictions, "label", digit, DIGITS)
     return predictions
+
+
+def _sort_out(report: Report, images: DataFrame) -> DataFrame:
+    """In one scan: describe the files, set the invalid images aside, and keep those to test on."""
+    invalid, to_test = ~F.col("is_valid"), F.col("source_file") == "test"
+    needed_again = F.when(invalid | to_test, F.col("pixels"))
+    findings = materialize(inspected(images).withColumn("pixels", needed_again))
+    report.write("files", file_overview(findings))
+    report.write("invalid_images", findings.where(invalid).select(images.columns))
+    return spread(findings.where(to_test & ~invalid), "image_id")

@@ -3,10 +3,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.models import svm
-from tallyforge.models.kernels import gaussian_features, linear_features
+from tallyforge.models.fit import ConvergenceWarning
+from tallyforge.models.kernels import GaussianFeatures
+from tallyforge.operators.sampling import lot
 from tallyforge.sources.tables import small_table
 
 SCHEMA = "id int, point array<double>, ring int"
+PRECISE = svm.Stopping(tolerance=1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -25,18 +28,17 @@ def as_table(spark, points, labels):
 
 def test_landmark_features_reproduce_the_kernel(rings):
     points = rings[0][:40]
-    features = gaussian_features(np.vstack([points, points[:5]]), sigma=2.0, unit=2.0)(points)
+    features = GaussianFeatures.of(np.vstack([points, points[:5]]), sigma=2.0, unit=2.0)(points)
     distances = ((points[:, None] - points) ** 2).sum(axis=2) / 4
     assert features @ features.T == pytest.approx(np.exp(-2.0 * distances), abs=1e-6)
 
 
-def test_training_minimises_the_squared_hinge_objective(spark, rings, monkeypatch):
-    monkeypatch.setattr(svm, "TOLERANCE", 1e-9)
+def test_training_minimises_the_squared_hinge_objective(spark, rings):
     points = rings[0].astype(np.float16).astype(float)
     labels = (points @ [1, 2] + rings[1] > 1).astype(int)
     table = as_table(spark, points, labels)
-    with svm.training_set(table, "point", "ring", 2, "id") as training:
-        [classifier] = training.train(linear_features(), [0.5])
+    with svm.training_set(table, "point", "ring", 2, "id", stopping=PRECISE) as training:
+        [classifier] = training.train_linear([0.5])
 
     x, signs, weights = np.column_stack([points, np.ones(450)]), 2.0 * labels - 1, np.zeros(3)
     for _ in range(50):
@@ -51,7 +53,7 @@ def test_gaussian_kernel_separates_rings_whatever_the_layout(spark, rings):
 
     def trained_on(layout):
         with svm.training_set(layout, "point", "ring", 3, "id") as training:
-            return training.train(gaussian_features(training.landmarks(60), sigma=0.5), [1.0])[0]
+            return training.train_gaussian(training.landmarks(60), 0.5, [1.0])[0]
 
     one, other = trained_on(train.coalesce(1)), trained_on(train.repartition(5))
     assert one.weights == pytest.approx(other.weights, abs=1e-5)
@@ -63,6 +65,32 @@ def test_cross_validation_does_not_see_the_held_out_labels(spark):
     points, noise = random.normal(size=(120, 150)), random.integers(2, size=120)
     table = as_table(spark, points, noise)
     with svm.training_set(table, "point", "ring", 2, "id") as training:
-        [classifier] = training.train(linear_features(), [1.0], folds=4)
+        [classifier] = training.train_linear([1.0], folds=4)
     assert table.where(classifier.predict("point") == F.col("ring")).count() == 120
     assert 0.3 < classifier.accuracy < 0.7
+
+
+def test_a_fold_is_judged_as_if_its_rows_had_never_been_landmarks(spark, rings):
+    table = as_table(spark, *rings).withColumn("fold", F.pmod(lot("id", 1), 2)).coalesce(1)
+    stopping, accuracies = svm.Stopping(tolerance=1e-6), []
+    with svm.training_set(table, "point", "ring", 3, "id", stopping=stopping) as training:
+        landmarks = training.landmarks(10)
+        [validated] = training.train_gaussian(landmarks, 0.5, [1.0], folds=2)
+    for fold in range(2):
+        rest, held_out = table.where(f"fold != {fold}"), table.where(f"fold = {fold}")
+        own = svm.Landmarks(*(part[landmarks.lots % 2 != fold] for part in landmarks))
+        with svm.training_set(rest, "point", "ring", 3, "id", stopping=stopping) as training:
+            [alone] = training.train_gaussian(own, 0.5, [1.0])
+        right = held_out.where(alone.predict("point") == F.col("ring"))
+        accuracies.append(right.count() / held_out.count())
+    assert validated.converged and validated.accuracy == pytest.approx(np.mean(accuracies), abs=0.005)
+
+
+def test_an_unfinished_classifier_says_so_also_after_being_stored(spark, rings):
+    table, hasty = as_table(spark, *rings), svm.Stopping(tolerance=1e-9, max_steps=1)
+    with svm.training_set(table, "point", "ring", 3, "id", stopping=hasty) as training:
+        with pytest.warns(ConvergenceWarning, match="after 1 steps"):
+            [classifier] = training.train_gaussian(training.landmarks(20), 0.5, [1.0])
+    restored = svm.Classifier.from_table(classifier.as_table(spark))
+    assert (restored.converged, restored.rows, restored.cost) == (False, 450, 1.0)
+    assert table.where(restored.predict("point") != classifier.predict("point")).isEmpty()

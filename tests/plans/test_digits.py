@@ -1,9 +1,12 @@
 import math
 
+import numpy as np
 import pytest
 
 from tallyforge.plans.digits import classifiers, images, plain_sql
 from tallyforge.plans.digits.job import digit_recognition
+from tallyforge.sources.reports import report_folder
+from tallyforge.sources.tables import read_table
 from tests.support import assert_same_rows, published
 
 VALID = """
@@ -91,3 +94,28 @@ def test_job_uses_the_winner_of_a_repeatable_grid_search(spark, rough, tmp_path)
     assert len(tables["invalid_images"]) == tables["files"].invalid_images.sum()
     for name in ("linear_confusion", "rbf_confusion"):
         assert tables[name]["count"].sum() == len(predictions)
+
+
+def test_job_and_grid_reach_their_accuracy_on_many_images(spark, large, tmp_path):
+    predictions = digit_recognition(spark, large.dir, str(tmp_path))
+    read = predictions.toPandas()
+    assert (read.linear_digit == read.label).mean() >= 0.92
+    assert (read.rbf_digit == read.label).mean() >= 0.95
+    grid = published(spark, digit_recognition, tmp_path)["grid_search"]
+    assert grid.accuracy.max() >= 0.94 and grid.converged.all()
+
+    path = report_folder(spark, "digit_recognition", str(tmp_path)).current_path()
+    again = classifiers.readings(classifiers.load_classifiers(spark, path))
+    test_images = classifiers.valid_images(read_table(spark, large.dir, "digit_images"), "test")
+    assert_same_rows(test_images.select("image_id", "label", *again), read.iloc[:, :4].values)
+
+
+def test_class_report_follows_from_its_own_matrices(spark, rough):
+    report = classifiers.digits_class_report(spark, rough.dir).toPandas().sort_values("label")
+    assert sorted(report.model_name) == ["linear"] * 10 + ["rbf"] * 10
+    for _, rows in report.groupby("model_name"):
+        assert dict(zip(rows.label, rows.predicted_as.map(sum))) == label_counts(rough)
+        shares = np.stack(rows.predicted_as) / rows.label_images.sum()
+        by_chance = shares.sum(axis=0) @ shares.sum(axis=1)
+        assert rows.kappa.unique() == pytest.approx([(shares.trace() - by_chance) / (1 - by_chance)])
+        assert rows.accuracy.unique() == pytest.approx([shares.trace()]) and shares.trace() >= 0.85

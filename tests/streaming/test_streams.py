@@ -1,7 +1,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
-from shutil import copy
+from shutil import copy, copytree
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyforge.plans.taxi.plain_sql import TAXI_REQUESTS_CLEAN
 from tallyforge.sources.tables import stream_table
 from tallyforge.streaming import plain_sql
+from tallyforge.streaming.digits import digit_labelling_stream
 from tallyforge.streaming.funding import country_funding_stream
 from tallyforge.streaming.orders import monthly_totals, segment_monthly_stream
 from tallyforge.streaming.taxi import taxi_gap_stream
@@ -95,3 +96,37 @@ def test_a_stream_without_files_has_an_empty_table(spark, tmp_path):
     (tmp_path / "store_orders.parquet").mkdir()
     result = segment_monthly_stream(spark, str(tmp_path))
     assert result.isEmpty() and "line_count" in result.columns
+
+
+def test_a_late_line_writes_its_month_alone_and_lost_progress_is_refused(spark, rough, tmp_path):
+    inbox, folder = tmp_path / "store_orders.parquet", tmp_path / "out" / "segment_monthly_stream"
+    late = "SELECT * REPLACE (-1::BIGINT AS row_id) FROM store_orders WHERE order_date = '15-03-2017'"
+    rough.variant(inbox, first="FROM store_orders")
+    months = segment_monthly_stream(spark, str(tmp_path), str(folder.parent)).count()
+    rough.variant(inbox, second=f"{late} UNION ALL FROM store_orders")
+    segment_monthly_stream(spark, str(tmp_path), str(folder.parent))
+    assert sorted(len(pq.read_table(path)) for path in folder.glob("table/*/totals")) == [1, months]
+
+    rough.variant(inbox, third=late)
+    for survivor in ("table", "checkpoint"):
+        copytree(folder / survivor, tmp_path / survivor / folder.name / survivor)
+        with pytest.raises(StreamingQueryException, match="one of them was lost"):
+            segment_monthly_stream(spark, str(tmp_path), str(tmp_path / survivor))
+
+
+def test_every_arriving_image_is_labelled_or_set_aside_once(spark, rough, tmp_path):
+    early = "source_file = 'train' OR image_id % 2 = 0"
+    for name, which in (("early", early), ("late", f"NOT ({early})")):
+        rough.variant(tmp_path / "digit_images.parquet", **{name: f"FROM digit_images WHERE {which}"})
+        labels = digit_labelling_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/*/models/v*"))) == 1
+
+    expected = rough.rows("""
+        SELECT image_id, label, usable, usable, usable FROM (
+            SELECT *, coalesce(len(pixels) = 784 AND list_count(pixels) = 784
+                               AND list_min(pixels) >= 0 AND list_max(pixels) <= 255, false) usable
+            FROM digit_images WHERE source_file = 'test')""")
+    read = (f"{kind}_digit IS NOT NULL" for kind in ("linear", "rbf"))
+    assert_same_rows(labels.selectExpr("image_id", "label", "is_usable", *read), expected)
+    known = labels.dropna().toPandas()
+    assert (known[["linear_digit", "rbf_digit"]].eq(known.label, axis=0).mean() >= 0.85).all()
