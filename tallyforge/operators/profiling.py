@@ -11,20 +11,27 @@ from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.operators.ordering import top_rows_per_group
 from tallyforge.operators.reshape import stack_tables, unpivot_text
 from tallyforge.sources.tables import small_table
+from tallyforge.sources.workspace import materialize
+
+ALL_COLUMNS = "*"
 
 _GLIMPSE_ROWS = 100
 
 
-def null_counts(df: DataFrame, by: Sequence[str] = (), total_name: str = "*") -> DataFrame:
-    """Cells and null cells per group and column, and under `total_name` for all columns."""
+def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Cells and null cells per group and column, and under '*' for all columns."""
     per_column = ", ".join(f"count(*) - count({quoted(name)})" for name in df.columns)
     counted = df.groupBy(*by).agg(
         F.count("*").alias("_rows"), F.expr(f"array({per_column})").alias("_nulls")
     )
-    names = constant_array([*df.columns, total_name], "string")
+    return _null_table(counted, df.columns, by)
+
+
+def _null_table(counted: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    names = constant_array([*columns, ALL_COLUMNS], "string")
     column = F.posexplode(names).alias("_index", "column_name")
-    is_total = F.col("_index") == len(df.columns)
-    cells = F.col("_rows") * F.when(is_total, len(df.columns)).otherwise(1)
+    is_total = F.col("_index") == len(columns)
+    cells = F.col("_rows") * F.when(is_total, len(columns)).otherwise(1)
     all_nulls = F.aggregate("_nulls", F.lit(0).cast("long"), lambda total, nulls: total + nulls)
     nulls = F.when(is_total, all_nulls).otherwise(F.get("_nulls", "_index"))
     return counted.select("*", column).select(
@@ -59,15 +66,20 @@ def varying_columns(df: DataFrame) -> list[str]:
     Most columns give themselves away within a few rows. Only the others are then read in full, and
     their extremes and counts decide; no distinct values are shuffled.
     """
-    glimpse = df.head(_GLIMPSE_ROWS)
-    varying = {name for name, cells in zip(df.columns, zip(*glimpse)) if _differ(cells)}
-    if undecided := [name for name in df.columns if name not in varying]:
+    constant = set()
+    if undecided := seemingly_constant(df):
         tests = (
             f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1"
             for name in map(quoted, undecided)
         )
-        varying.update(compress(undecided, df.selectExpr(*tests).first()))
-    return [name for name in df.columns if name in varying]
+        constant = set(undecided).difference(compress(undecided, df.selectExpr(*tests).first()))
+    return [name for name in df.columns if name not in constant]
+
+
+def seemingly_constant(df: DataFrame) -> list[str]:
+    """The columns that do not vary within the first few rows."""
+    glimpse = df.head(_GLIMPSE_ROWS)
+    return [name for i, name in enumerate(df.columns) if not _differ([row[i] for row in glimpse])]
 
 
 def _differ(cells: Sequence) -> bool:
@@ -82,14 +94,35 @@ def repeated_rows(df: DataFrame, identifier: str) -> DataFrame:
     Rows are compared by `identifier` and a 64-bit fingerprint of all columns, so the shuffle is
     narrow however wide they are, and only rows sharing an identifier could ever be confused.
     """
+    return _repeats(df.groupBy(identifier, _fingerprint(df)).agg(F.count("*").alias("copies")))
+
+
+def gaps_and_repeats(df: DataFrame, identifier: str) -> tuple[DataFrame, DataFrame]:
+    """`null_counts` and `repeated_rows` from a single scan."""
+    gaps = ", ".join(f"if({quoted(name)} IS NULL, '{i}', NULL)" for i, name in enumerate(df.columns))
+    rows = df.groupBy(identifier, _fingerprint(df), F.expr(f"concat_ws(',', {gaps}) AS gaps"))
+    nulls = ", ".join(
+        f"zeroifnull(sum(copies) FILTER (WHERE find_in_set('{i}', gaps) > 0))"
+        for i in range(len(df.columns))
+    )
+    copies = rows.agg(F.count("*").alias("copies"))
+    both = materialize(_repeats(copies, F.expr(f"array({nulls}) AS _nulls")))
+    return _null_table(both.withColumnRenamed("total_rows", "_rows"), df.columns), both.drop("_nulls")
+
+
+def _fingerprint(df: DataFrame) -> Column:
     cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, df.columns))
-    copies = df.groupBy(identifier, F.expr(f"xxhash64({cells})")).agg(F.count("*").alias("copies"))
+    return F.expr(f"xxhash64({cells})")
+
+
+def _repeats(copies: DataFrame, *more: Column) -> DataFrame:
     return copies.agg(
         sum_or_zero("copies").alias("total_rows"),
         F.count("*").alias("distinct_rows"),
         sum_or_zero(F.col("copies") - 1).alias("repeated_rows"),
         F.count_if(F.col("copies") > 1).alias("repeated_groups"),
         F.coalesce(F.max("copies"), F.lit(0)).alias("max_copies"),
+        *more,
     )
 
 

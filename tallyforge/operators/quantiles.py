@@ -20,16 +20,20 @@ FENCE_LENGTH = 1.5
 
 
 def ranked_values(
-    df: DataFrame, by: Sequence[str], value: str = "value", groups: DataFrame | None = None
+    df: DataFrame,
+    by: Sequence[str],
+    value: str = "value",
+    groups: DataFrame | None = None,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """One row per group and different value, for the aggregates of this module.
 
     Columns: `by`; value; copies, its number of rows; last_rank, the number of the group's values
     up to it; value_count, the group's non-null values. Null is listed too, but holds no rank. Any
-    `groups` given are listed even if they have no rows.
+    `groups` given are listed even if they have no rows. Rows already counted have a `weight`.
     """
     counts = df.groupBy(*by, F.col(value).cast("double").alias("value")).agg(
-        F.count("*").alias("copies")
+        F.sum(F.lit(weight)).alias("copies")
     )
     if groups is not None:
         counts = counts.unionByName(groups.withColumn("copies", F.lit(0)), allowMissingColumns=True)
@@ -58,10 +62,10 @@ def _value_at(steps: str, steps_per_rank: int) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, shares: Sequence[float | Fraction]
+    df: DataFrame, column: str, shares: Sequence[float | Fraction], weight: Column | int = 1
 ) -> list[float | None]:
     """The quantiles of a whole column; all None if it has no values."""
-    return list(ranked_values(df, (), column).agg(*map(quantile, shares)).first())
+    return list(ranked_values(df, (), column, weight=weight).agg(*map(quantile, shares)).first())
 
 
 def summarise(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -124,12 +128,6 @@ def outlier_rows(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def quantile_edges(df: DataFrame, column: str, bands: int) -> list[float]:
-    """The `bands + 1` edges of equally filled bands; none if the column has no values."""
-    edges = exact_quantiles(df, column, [Fraction(k, bands) for k in range(bands + 1)])
-    return [] if edges[0] is None else edges
-
-
 def band_of(column: str, edges: Sequence[float]) -> Column:
     """The first band, from 1, whose upper edge is at least the value."""
     return edges_passed(column, edges[1:-1]) + 1

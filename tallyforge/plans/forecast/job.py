@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators.profiling import null_counts, repeated_rows
+from tallyforge.operators.profiling import gaps_and_repeats
 from tallyforge.plans.forecast import diagnostics
 from tallyforge.plans.forecast.models import SERIES, as_series, both_forecasts, holdout_accuracy
 from tallyforge.plans.forecast.monthly import profit_consistency, read_monthly
-from tallyforge.sources.reports import publish_report
+from tallyforge.sources.reports import Report, publish_report
 from tallyforge.sources.tables import read_table
 
 FORECAST_SEGMENTS = 2
@@ -23,8 +23,7 @@ def segment_forecast(
     """
     orders = read_table(spark, data_dir, "store_orders")
     with publish_report(spark, "segment_forecast", output_dir) as report:
-        report.add("repeated_rows", repeated_rows, orders, "row_id")
-        report.add("missing_values", null_counts, orders)
+        report.start(_check_input, report, orders)
         monthly = report.write("monthly", read_monthly(spark, data_dir))
         segments = report.write("segments", profit_consistency(monthly))
 
@@ -43,3 +42,9 @@ def segment_forecast(
         report.add("residual_autocorrelations", diagnostics.residual_autocorrelations, residuals)
         report.add("holdout_accuracy", holdout_accuracy, forecasts)
     return forecasts
+
+
+def _check_input(report: Report, orders: DataFrame) -> None:
+    gaps, repeats = gaps_and_repeats(orders, "row_id")
+    report.write("missing_values", gaps)
+    report.write("repeated_rows", repeats)

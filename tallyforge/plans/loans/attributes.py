@@ -49,12 +49,26 @@ def status_by_attribute(loans: DataFrame) -> DataFrame:
     return counts.toDF("attribute", "attribute_value", "loan_status", "loan_count", "status_share")
 
 
-def loan_grade_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_breakdown(loans: DataFrame) -> DataFrame:
     """How the loans of each grade divide into its sub-grades."""
-    counts = bar_counts(read_loans(spark, data_dir), ["grade"], "sub_grade")
+    counts = bar_counts(loans, ["grade"], "sub_grade")
     return counts.withColumnsRenamed({"count": "loan_count", "share": "grade_share"})
 
 
+def correlation_matrix(loans: DataFrame) -> DataFrame:
+    """The correlation of each pair of ten attributes, over the loans that have both."""
+    fields = typed_fields()
+    numbers = {name: F.col(f"{name}_code") for name in CODED}
+    numbers |= {"term": fields["term_months"], "int_rate": fields["int_rate"]}
+    coded = with_first_seen_codes(loans.select("line_no", *CORRELATED), CODED, "line_no")
+    return correlations(coded, {name: numbers.get(name, F.col(name)) for name in CORRELATED})
+
+
+def loan_grade_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's loans per grade and sub-grade, with their share of the grade."""
+    return grade_breakdown(read_loans(spark, data_dir))
+
+
 def loan_first_seen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with four text attributes coded 1, 2, ... in order of first appearance."""
     loans = read_loans(spark, data_dir).select("line_no", *CODED)
@@ -62,10 +76,5 @@ def loan_first_seen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of each pair of ten attributes, over the loans that have both."""
-    fields = typed_fields()
-    numbers = {name: F.col(f"{name}_code") for name in CODED}
-    numbers |= {"term": fields["term_months"], "int_rate": fields["int_rate"]}
-    loans = read_loans(spark, data_dir).select("line_no", *CORRELATED)
-    coded = with_first_seen_codes(loans, CODED, "line_no")
-    return correlations(coded, {name: numbers.get(name, F.col(name)) for name in CORRELATED})
+    """The book's pairwise correlations of ten attributes, among them the status."""
+    return correlation_matrix(read_loans(spark, data_dir))

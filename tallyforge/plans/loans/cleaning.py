@@ -9,6 +9,7 @@ from tallyforge.operators.profiling import repeated_keys, varying_columns
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.tables import read_table, small_table, with_missing_as_null
 
+IDS = ("loan_id", "member_id")
 DEFAULT_TITLE = "NotGiven"
 # No credit line in the book was opened after this year, so later two-digit years mean 19yy.
 LAST_CREDIT_YEAR = 2017
@@ -78,4 +79,4 @@ def loans_drop_constant_columns(
 
 def loan_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan and member ids that occur on several lines, and where each first repeats."""
-    return repeated_keys(read_table(spark, data_dir, "loans"), ["loan_id", "member_id"], "line_no")
+    return repeated_keys(read_table(spark, data_dir, "loans"), IDS, "line_no")

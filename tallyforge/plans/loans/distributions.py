@@ -1,9 +1,11 @@
 """How amounts, rates, incomes and debt ratios are distributed. Repeated loans count."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.bins import round_down
@@ -14,7 +16,6 @@ from tallyforge.operators.quantiles import (
     band_of,
     exact_quantiles,
     quantile,
-    quantile_edges,
     ranked_values,
     summarise,
 )
@@ -33,6 +34,7 @@ MEASURES = (
     "dti_joint",
     "tax_liens",
 )
+OUTCOMES = {"charged_off": DEFAULTED, "fully_paid": REPAID}
 INCOME_BANDS = 10
 # The richest percent would squeeze everyone else into the first bin of a chart.
 CHARTED_INCOME_SHARE = 0.99
@@ -42,36 +44,44 @@ PERCENT_POINTS = (*range(0, 91, 10), *range(95, 101))
 SKETCH_ACCURACY = 10_000
 
 
-def loan_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, extremes, exact quartiles and mean of every numeric measure."""
-    values = unpivot_measures(read_loans(spark, data_dir), MEASURES, name="column_name")
-    measures = small_table(spark, zip(MEASURES), "column_name string")
-    return summarise(ranked_values(values, ["column_name"], groups=measures), ["column_name"])
+class IncomeScale(NamedTuple):
+    """The edges of the income deciles, none without incomes, and the highest income to chart."""
 
+    edges: list[float]
+    chart_limit: float | None
 
-def loan_break_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    @classmethod
+    def of(cls, loans: DataFrame, weight: Column | int = 1) -> "IncomeScale":
+        """From one ranking of the incomes, or of their counts given as `weight`."""
+        shares = [*(Fraction(k, INCOME_BANDS) for k in range(INCOME_BANDS + 1)), CHARTED_INCOME_SHARE]
+        *edges, limit = exact_quantiles(loans, "annual_inc", shares, weight)
+        return cls([] if limit is None else edges, limit)
+
+
+def income_counts(loans: DataFrame) -> DataFrame:
+    """Per state and income: the `loans`, and those of them that ended either way."""
+    outcomes = counts_of("loan_status", OUTCOMES)
+    return loans.groupBy("addr_state", "annual_inc").agg(F.count("*").alias("loans"), *outcomes)
+
+
+def amount_histograms(loans: DataFrame, incomes: IncomeScale) -> DataFrame:
     """Loans per status in bins of 5,000 dollars, by amount and by income."""
-    loans = read_loans(spark, data_dir)
-    limits = {
-        "loan_amnt": loans.agg(F.max("loan_amnt").cast("double")).first()[0],
-        "annual_inc": exact_quantiles(loans, "annual_inc", [CHARTED_INCOME_SHARE])[0],
-    }
+    highest_amount = loans.agg(F.max("loan_amnt").cast("double")).first()[0]
+    limits = {"loan_amnt": highest_amount, "annual_inc": incomes.chart_limit}
     counts = break_histograms(loans, limits, width=5000, fill="loan_status")
     return counts.withColumnRenamed("count", "loan_count")
 
 
-def loan_dti_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def dti_histogram(loans: DataFrame) -> DataFrame:
     """Loans in 30 equal bins across the range of the debt-to-income ratio."""
-    counts = fitted_histogram(read_loans(spark, data_dir), "dti", bins=30)
-    return counts.withColumnRenamed("count", "loan_count")
+    return fitted_histogram(loans, "dti", bins=30).withColumnRenamed("count", "loan_count")
 
 
-def loan_rate_amount_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_amount_grid(loans: DataFrame) -> DataFrame:
     """The scatter plot of rate against amount, as cells of one percent by 1,000 dollars."""
     rate, amount = F.col("rate"), F.col("loan_amnt")
     return (
-        read_loans(spark, data_dir)
-        .where(amount.isNotNull())
+        loans.where(amount.isNotNull())
         .withColumn("rate", percent_points(F.col("int_rate")))
         .groupBy(
             F.floor(rate).alias("rate_percent"),
@@ -87,20 +97,67 @@ def loan_rate_amount_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dti_density(loans: DataFrame, incomes: IncomeScale) -> DataFrame:
+    """The smooth distribution of the debt-to-income ratio within each income decile."""
+    band = band_of("annual_inc", incomes.edges).alias("band")
+    banded = loans.where("annual_inc IS NOT NULL").select(band, "dti")
+    return density_curves(banded, ["band"], "dti", points=512)
+
+
+def state_bubbles(counts: DataFrame) -> DataFrame:
+    """From `income_counts`, per US state: its centre, median income, and bubbles by outcome."""
+    states = us_states(counts.sparkSession).withColumnRenamed("state_code", "addr_state")
+    counts = counts.where(F.col("addr_state").isin([code for code, *_ in US_STATES]))
+    medians = (
+        ranked_values(counts, ["addr_state"], "annual_inc", weight=F.col("loans"))
+        .groupBy("addr_state")
+        .agg(quantile(0.5).alias("median_income"))
+    )
+    outcomes = counts.groupBy("addr_state").agg(*(F.sum(name).alias(name) for name in OUTCOMES))
+    return (
+        F.broadcast(states)
+        .join(medians, "addr_state")
+        .join(outcomes, "addr_state")
+        .withColumns({f"{name}_size": F.sqrt(name) for name in OUTCOMES})
+    )
+
+
+def loan_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, extremes, exact quartiles and mean of every numeric measure."""
+    values = unpivot_measures(read_loans(spark, data_dir), MEASURES, name="column_name")
+    measures = small_table(spark, zip(MEASURES), "column_name string")
+    return summarise(ranked_values(values, ["column_name"], groups=measures), ["column_name"])
+
+
+def loan_break_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's histograms of amount and income, without the extreme incomes."""
+    loans = read_loans(spark, data_dir)
+    return amount_histograms(loans, IncomeScale.of(loans))
+
+
+def loan_dti_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's histogram of the debt-to-income ratio."""
+    return dti_histogram(read_loans(spark, data_dir))
+
+
+def loan_rate_amount_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's loans counted by rate, amount and status."""
+    return rate_amount_grid(read_loans(spark, data_dir))
+
+
 def loan_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its exact income decile and that decile's range in dollars."""
     loans = read_loans(spark, data_dir).select("line_no", "annual_inc")
-    edges = quantile_edges(loans, "annual_inc", INCOME_BANDS)
+    edges = IncomeScale.of(loans).edges
     labels = constant_array(_dollar_ranges(edges), "string")
     banded = loans.withColumn("band", band_of("annual_inc", edges))
     return banded.withColumn("band_label", F.try_element_at(labels, "band"))
 
 
 def loan_dti_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smooth distribution of the debt-to-income ratio within each income decile."""
-    loans = read_loans(spark, data_dir).select("annual_inc", "dti").where("annual_inc IS NOT NULL")
-    band = band_of("annual_inc", quantile_edges(loans, "annual_inc", INCOME_BANDS))
-    return density_curves(loans.withColumn("band", band), ["band"], "dti", points=512)
+    """The book's density of the debt-to-income ratio per income decile."""
+    loans = read_loans(spark, data_dir)
+    return dti_density(loans, IncomeScale.of(loans))
 
 
 def loan_income_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,22 +181,7 @@ def loan_income_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def loan_state_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per US state: its centre, median income, and bubbles whose area counts loans by outcome."""
-    codes = [code for code, *_ in US_STATES]
-    loans = read_table(spark, data_dir, "loans").where(F.col("addr_state").isin(codes))
-    states = us_states(spark).withColumnRenamed("state_code", "addr_state")
-    medians = (
-        ranked_values(loans, ["addr_state"], "annual_inc")
-        .groupBy("addr_state")
-        .agg(quantile(0.5).alias("median_income"))
-    )
-    outcomes = {"charged_off": DEFAULTED, "fully_paid": REPAID}
-    counts = loans.groupBy("addr_state").agg(*counts_of("loan_status", outcomes))
-    return (
-        F.broadcast(states)
-        .join(medians, "addr_state")
-        .join(counts, "addr_state")
-        .withColumns({f"{name}_size": F.sqrt(name) for name in outcomes})
-    )
+    return state_bubbles(income_counts(read_table(spark, data_dir, "loans")))
 
 
 def _dollar_ranges(edges: Sequence[float]) -> list[str]:

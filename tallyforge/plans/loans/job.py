@@ -1,22 +1,20 @@
 """The whole loan job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyforge.operators.profiling import null_counts, varying_columns
+from tallyforge.operators import profiling
 from tallyforge.operators.sizing import spread
 from tallyforge.plans.loans import attributes, cleaning, distributions
 from tallyforge.sources.reports import Report, publish_report
-
-# The slowest come first, so that the others fill the gaps beside them.
-TABLES = {
-    "dti_density": distributions.loan_dti_density,
-    "correlations": attributes.loan_correlation_matrix,
-    "states": distributions.loan_state_bubbles,
-    "amount_and_income_histograms": distributions.loan_break_histograms,
-    "dti_histogram": distributions.loan_dti_histogram,
-    "rate_amount_grid": distributions.loan_rate_amount_grid,
-    "grades": attributes.loan_grade_breakdown,
-    "repeated_ids": cleaning.loan_repeated_keys,
+from tallyforge.sources.workspace import materialize, release
+
+# All that the charts read, which leaves out the free text that makes up most of the book.
+CHARTED = {
+    *("line_no", "emp_length", "issue_d", "earliest_cr_line"),
+    *cleaning.IDS,
+    *attributes.AS_STORED,
+    *attributes.CORRELATED,
 }
 
 
@@ -25,21 +23,35 @@ def loan_default_drivers(
 ) -> DataFrame:
     """Publish the cleaned loan book and the tables behind all of its charts.
 
-    Returns how loan status varies with each attribute of borrower and loan.
+    After a glimpse of its first rows, the book is read twice: once to be cleaned, and once for a
+    narrow table that all charts share. Returns how loan status varies with each attribute.
     """
     loans = cleaning.read_loans(spark, data_dir)
+    suspects = profiling.seemingly_constant(loans)
+    narrow = materialize(loans.select(sorted(CHARTED.union(suspects))))
     with publish_report(spark, "loan_default_drivers", output_dir) as report:
-        report.start(_write_cleaned_book, report, loans)
-        for name, query in TABLES.items():
-            report.add(name, query, spark, data_dir)
-        return report.write("status_by_attribute", attributes.status_by_attribute(loans))
-
-
-def _write_cleaned_book(report: Report, loans: DataFrame) -> None:
-    """The book with its text fields typed and its single-valued columns dropped."""
-    kept = varying_columns(loans)
-    constant = [name for name in loans.columns if name not in kept]
+        report.start(_write_cleaned_book, report, loans, narrow.select(suspects))
+        report.add("correlations", attributes.correlation_matrix, narrow)
+        report.add("repeated_ids", profiling.repeated_keys, narrow, cleaning.IDS, "line_no")
+        drivers = report.add("status_by_attribute", attributes.status_by_attribute, narrow)
+
+        counts = materialize(distributions.income_counts(narrow))
+        report.add("states", distributions.state_bubbles, counts)
+        incomes = distributions.IncomeScale.of(counts, weight=F.col("loans"))
+        report.add("amount_and_income_histograms", distributions.amount_histograms, narrow, incomes)
+        report.add("dti_histogram", distributions.dti_histogram, narrow)
+        report.add("rate_amount_grid", distributions.rate_amount_grid, narrow)
+        report.add("grades", attributes.grade_breakdown, narrow)
+        report.write("dti_density", distributions.dti_density(narrow, incomes))
+    release(narrow, counts)
+    return drivers.result()
+
+
+def _write_cleaned_book(report: Report, loans: DataFrame, suspects: DataFrame) -> None:
+    """The book with its text fields typed, and without those `suspects` that are indeed constant."""
+    constant = set(suspects.columns).difference(profiling.varying_columns(suspects))
+    kept = [name for name in loans.columns if name not in constant]
     typed = spread(loans, "line_no").withColumns(cleaning.typed_fields())
     book = report.write("loans", typed.drop(*constant))
     report.write("columns", cleaning.column_decisions(loans, kept))
-    report.write("missing_values", null_counts(book))
+    report.write("missing_values", profiling.null_counts(book))

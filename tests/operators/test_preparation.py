@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.operators import encoding, profiling, sampling
-from tallyforge.sources.tables import small_table
+from tallyforge.operators.indicators import Indicators
+from tallyforge.sources.tables import read_table, small_table
 from tests.support import assert_same_rows
 
 
@@ -30,23 +31,42 @@ def test_rows_are_repeats_only_if_all_cells_agree(spark):
 def test_dummies_depend_on_the_number_of_levels(spark):
     rows = [("Y", "m", 10), ("Y", "F", 2), ("Y", None, 1)]
     table = small_table(spark, rows, "adult string, sex string, level int")
-    indicators = encoding.dummies(encoding.find_levels(table, table.columns))
-    wide = table.select(*encoding.flag_columns(indicators))
-    assert wide.columns == ["sex", "level=2", "level=10"]
-    assert_same_rows(wide, [(0, 0, 1), (1, 1, 0), (0, 0, 0)])
+    indicators = Indicators.dummies(table, table.columns)
+    [wide] = indicators.wide_form(indicators.ones(table.withColumn("id", table.level), "id"))
+    assert wide.columns == ["id", "sex", "level=2", "level=10"]
+    assert_same_rows(wide, [(10, 0, 0, 1), (2, 1, 1, 0), (1, 0, 0, 0)])
 
 
-def test_encoding_refuses_absent_columns_and_endless_levels(spark, monkeypatch):
+def test_encoding_refuses_absent_columns(spark):
     with pytest.raises(ValueError, match="lacks: colour"):
-        encoding.find_levels(spark.range(3), ["id", "colour"])
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 2)
-    with pytest.raises(ValueError, match="over 2 levels"):
-        encoding.find_levels(spark.range(3), ["id"])
+        Indicators.one_hot(spark.range(3), ["id", "colour"])
 
 
-def test_contrasts_pool_rare_levels_with_the_commonest(spark):
-    table = small_table(spark, zip("zzzzaabbc"), "x string")
-    assert list(encoding.contrasts(table, ["x"], min_rows=2)) == ["x=a", "x=b"]
+def test_any_number_of_levels_is_ranked_in_many_tasks_and_encoded(spark, as_on_a_cluster):
+    table = spark.range(12_000).selectExpr("id", "id AS code", "id % 2 AS odd")
+    indicators = Indicators.dummies(table, ["code", "odd"])
+    assert indicators.width == 12_000 and len(indicators.positions.inputFiles()) > 1
+
+    ones = indicators.ones(table.where("id = 10500"), "id")
+    [flags] = ones.select(indicators.flags()).first()
+    assert flags == [int(position in (10_500, 12_000)) for position in range(1, 12_001)]
+    set_flags = indicators.long_form(ones).where("flag = 1").select("feature")
+    assert_same_rows(set_flags, [("code=10500",), ("odd",)])
+
+
+def test_columns_that_do_not_fit_one_table_go_on_in_the_next(spark, monkeypatch):
+    monkeypatch.setattr("tallyforge.operators.indicators.TABLE_WIDTH", 2)
+    table = small_table(spark, enumerate("aAb"), "id int, x string")
+    indicators = Indicators.one_hot(table, ["x"])
+    tables = indicators.wide_form(indicators.ones(table, "id"))
+    assert [one.columns for one in tables] == [["id", "x=A", "x=a#2"], ["id", "x=b"]]
+
+
+def test_one_scan_finds_the_same_gaps_and_repeats_as_two(spark, rough):
+    cars = read_table(spark, rough.dir, "cars")
+    gaps, repeats = profiling.gaps_and_repeats(cars, "car_id")
+    assert_same_rows(gaps, profiling.null_counts(cars).collect())
+    assert_same_rows(repeats, profiling.repeated_rows(cars, "car_id").collect())
 
 
 @pytest.mark.parametrize("few", [2, 3])

@@ -4,8 +4,9 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tallyforge.plans.loans import attributes, cleaning, distributions, plain_sql
-from tallyforge.plans.loans.job import TABLES, loan_default_drivers
+from tallyforge.plans.loans.job import loan_default_drivers
 from tallyforge.plans.loans.risk import loan_default_model
+from tallyforge.sources.reports import report_folder
 from tests import brute_force
 from tests.support import assert_same_rows, name_of, published
 
@@ -23,6 +24,16 @@ QUERIES = [
     (attributes.loan_first_seen_codes, plain_sql.LOAN_FIRST_SEEN_CODES),
     (attributes.loan_correlation_matrix, plain_sql.LOAN_CORRELATION_MATRIX),
 ]
+CHART_TABLES = {
+    "columns": plain_sql.LOANS_DROP_CONSTANT_COLUMNS,
+    "dti_density": plain_sql.LOAN_DTI_DENSITY,
+    "correlations": plain_sql.LOAN_CORRELATION_MATRIX,
+    "amount_and_income_histograms": plain_sql.LOAN_BREAK_HISTOGRAMS,
+    "dti_histogram": plain_sql.LOAN_DTI_HISTOGRAM,
+    "rate_amount_grid": plain_sql.LOAN_RATE_AMOUNT_GRID,
+    "grades": plain_sql.LOAN_GRADE_BREAKDOWN,
+    "repeated_ids": plain_sql.LOAN_REPEATED_KEYS,
+}
 
 
 @pytest.mark.parametrize("query, sql", QUERIES, ids=name_of)
@@ -51,7 +62,10 @@ def test_job_publishes_the_cleaned_book_and_all_chart_tables(spark, rough, tmp_p
     rough.check(result, plain_sql.LOAN_DEFAULT_DRIVERS)
 
     tables = published(spark, loan_default_drivers, tmp_path)
-    assert all(len(tables[name]) for name in (*TABLES, "status_by_attribute", "missing_values"))
+    assert all(len(tables[name]) for name in ("states", "status_by_attribute", "missing_values"))
+    report = report_folder(spark, "loan_default_drivers", str(tmp_path))
+    for name, sql in CHART_TABLES.items():
+        assert rough.check(report.read(name), sql) > 0
     book = tables["loans"]
     assert book.emp_title.notna().all() and book.int_rate.max() < 1 and "dti_joint" not in book
 
@@ -112,3 +126,12 @@ def test_default_model_scores_the_latest_line_of_every_loan(spark, rough, tmp_pa
         FROM loans ORDER BY line_no DESC""")
     facts = scores.selectExpr("loan_id", "actual", "split = 'score'", "probability BETWEEN 0 AND 1")
     assert_same_rows(facts, expected)
+
+
+def test_a_rare_bad_grade_has_its_own_term(spark, rough, tmp_path):
+    rare = """loan_id IN (SELECT loan_id FROM loans GROUP BY loan_id
+        HAVING list(loan_status) = ['Charged Off'] ORDER BY loan_id LIMIT 5)"""
+    loans = f"SELECT * REPLACE (if({rare}, 'Z', grade) AS grade) FROM loans"
+    loan_default_model(spark, rough.variant(tmp_path / "data", loans=loans).dir, str(tmp_path))
+    terms = published(spark, loan_default_model, tmp_path)["coefficients"].set_index("term")
+    assert terms.estimate["grade=Z"] > 1 and terms.converged.all() and (terms.penalty == 1).all()

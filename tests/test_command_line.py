@@ -1,3 +1,5 @@
+import json
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -14,15 +16,27 @@ def test_help_describes_every_job(capsys):
     assert all(f"  {name} " in listing for name in JOBS)
 
 
-def test_a_job_runs_in_its_own_process_and_publishes(data_root, tmp_path):
-    command = ["-m", "tallyforge", "films", data_root / "sf0.001", tmp_path, "--master", "local[2]"]
+def test_a_job_runs_in_its_own_process_and_scans_its_input_sparingly(data_root, tmp_path):
+    command = ["-m", "tallyforge", "loans", data_root / "sf0.001", tmp_path, "--master", "local[*]"]
+    log = {"enabled": "true", "dir": tmp_path, "compress": "false", "rolling.enabled": "false"}
+    options = [f"--conf spark.eventLog.{name}={value}" for name, value in log.items()]
+    options += ["--conf spark.sql.shuffle.partitions=4 --conf spark.sql.maxMetadataStringLength=999"]
     run = subprocess.run(
         [sys.executable, *command],
         cwd=Path(__file__).parents[1],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": " ".join([*options, "pyspark-shell"])},
         capture_output=True,
         text=True,
-        timeout=300,
+        timeout=600,
         check=True,
     )
-    assert "section" in run.stdout
-    assert list(tmp_path.glob("film_board/v000001-*/_COMPLETE"))
+    assert "status_share" in run.stdout
+    assert list(tmp_path.glob("loan_default_drivers/v000001-*/_COMPLETE"))
+
+    def scans(node: dict) -> int:
+        own = "loans.parquet" in node["metadata"].get("Location", "")
+        return own + sum(map(scans, node["children"]))
+
+    [events] = tmp_path.glob("local-*")
+    plans = (json.loads(line) for line in events.open() if "SQLExecutionStart" in line)
+    assert 0 < sum(scans(plan["sparkPlanInfo"]) for plan in plans) <= 3
