@@ -7,11 +7,13 @@ from tallyforge.plans.forecast.monthly import HORIZON, TRAINING_MONTHS, read_mon
 from tallyforge.series.accuracy import error_measures
 from tallyforge.series.arima import auto_arima
 from tallyforge.series.autoregression import with_autoregression
-from tallyforge.series.periods import at_least, exactly
+from tallyforge.series.periods import at_least, exactly, in_time_order, whole_series
 from tallyforge.series.trend import SeasonalTrend, decompose
 from tallyforge.sources.workspace import materialize
 
 SERIES = ["market_segment", "measure"]
+# Of equally accurate models the earlier, which is the simpler, is preferred.
+MODELS = ["decomposition", "autoregression", "arima"]
 
 
 def as_series(monthly: DataFrame) -> DataFrame:
@@ -93,3 +95,32 @@ def series_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     training, predicted = F.col("t") <= TRAINING_MONTHS, F.col("predicted")
     phases = {"fitted": F.when(training, predicted), "forecast": F.when(~training, predicted)}
     return models.join(components, [*keys, "t"]).withColumns(phases).drop("predicted")
+
+
+def series_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts and hold-out errors of trend, autoregression and ARIMA for every series.
+
+    `is_best` marks each series' lowest mean absolute percentage error.
+    """
+    tested = at_least(read_monthly(spark, data_dir), ["market_segment"], TRAINING_MONTHS + 1)
+    series = materialize(as_series(tested))
+    arima = auto_arima(series, SERIES, "actual", TRAINING_MONTHS, HORIZON)
+    side_by_side = (
+        both_forecasts(series)
+        .withColumnRenamed("automatic", "autoregression")
+        .join(arima.selectExpr(*SERIES, "t", "predicted AS arima"), [*SERIES, "t"])
+        .where(F.col("t") > TRAINING_MONTHS)
+    )
+    errors = error_measures(F.col("actual"), F.col("forecast"))
+    order = F.asc_nulls_last("mape"), F.array_position(F.lit(MODELS), F.col("model_name"))
+    is_best = (F.row_number().over(whole_series(SERIES).orderBy(*order)) == 1) & F.isnotnull("mape")
+    return (
+        side_by_side.unpivot([*SERIES, "t", "actual"], MODELS, "model_name", "forecast")
+        .groupBy(*SERIES, "model_name")
+        .agg(
+            F.count("actual").cast("int").alias("holdout_months"),
+            in_time_order("forecast").alias("forecasts"),
+            *(error.alias(name) for name, error in errors.items()),
+        )
+        .withColumn("is_best", is_best)
+    )

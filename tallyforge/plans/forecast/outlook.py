@@ -1,6 +1,6 @@
 """The seasonal trend through all months of orders, extended into the months to come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.plans.forecast.monthly import HORIZON, monthly_lines, sum_by_month
@@ -9,21 +9,28 @@ from tallyforge.sources.tables import read_table
 from tallyforge.sources.workspace import materialize
 
 
-def outlook(orders: DataFrame, keys: list[str], amount: str) -> DataFrame:
-    """Per series of monthly sums and month ahead: the `forecast` of the amount.
-
-    All series share one calendar, in which a month without orders counts as zero. A series needs
-    orders in as many months as the trend has terms. Copies of a line count once.
-    """
+def on_one_calendar(
+    orders: DataFrame, keys: list[str], amount: str
+) -> tuple[DataFrame, Column, int]:
+    """Monthly sums with `t` counting from the first month of all; that month; and the last `t`."""
     lines = monthly_lines(orders, *keys, amount).distinct()
     monthly = materialize(sum_by_month(lines, keys, [amount]))
     first, last = F.min("month_start"), F.max("month_start")
     calendar = monthly.agg(first.cast("string"), F.months_between(last, first).cast("int") + 1)
     first_month, months = calendar.first()
     start = F.lit(first_month).cast("date")
-    trend = SeasonalTrend(max(months or 0, TREND_TERMS))
-
     numbered = monthly.withColumn("t", F.months_between("month_start", start).cast("int") + 1)
+    return numbered, start, months or 0
+
+
+def outlook(orders: DataFrame, keys: list[str], amount: str) -> DataFrame:
+    """Per series of monthly sums and month ahead: the `forecast` of the amount.
+
+    All series share one calendar, in which a month without orders counts as zero. A series needs
+    orders in as many months as the trend has terms. Copies of a line count once.
+    """
+    numbered, start, months = on_one_calendar(orders, keys, amount)
+    trend = SeasonalTrend(max(months, TREND_TERMS))
     fits = (
         trend.with_weights(numbered)
         .groupBy(*keys)

@@ -5,6 +5,7 @@ candidate order then becomes a row, the rows are fitted by maximum likelihood al
 and each series keeps the order with the lowest corrected AIC.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,16 +13,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.series.arma import fit_arma
+from tallyforge.series.arma import MAX_STEPS, fit_arma
 from tallyforge.series.periods import in_time
 from tallyforge.series.stationarity import kpss_test
+from tallyforge.sources.workspace import materialize
 
 MAX_DIFFERENCES = 2
 # A series is differenced while the KPSS test rejects stationarity at this level.
 SIGNIFICANCE = 0.05
 
-# So many fits of one order share each array operation; more would only cost memory.
+MODEL_COLUMNS = "ar_order differences ma_order has_constant log_likelihood aicc converged".split()
+
+# Series are dealt into batches of about this size, whose fits of one order share each array
+# operation. The orders of a batch are dealt out in turn to a few tasks, which so get equal work.
 _BATCH = 128
+_TASKS_PER_BATCH = 8
 
 
 def auto_arima(
@@ -31,42 +37,31 @@ def auto_arima(
     length: int,
     horizon: int,
     max_order: int = 5,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Fit periods 1 to `length`, which every series must have, and continue by `horizon`.
 
     All orders with `ar_order` + `ma_order` up to `max_order` are tried, with and without a constant
     (a mean, or after one difference a drift). Per period, `predicted` is the one-step prediction,
-    null for the periods lost to differencing, and after `length` the forecast.
+    null for the periods lost to differencing, and after `length` the forecast. `converged` is false
+    if the search for the chosen model's weights was still moving after `max_steps`.
     """
     stationary = _made_stationary(series.where(F.col("t") <= length), keys, value, length)
-    orders = ", ".join(
-        f"struct({p} AS ar_order, {q} AS ma_order, {constant} AS has_constant)"
-        for p in range(max_order + 1)
-        for q in range(max_order + 1 - p)
-        for constant in (False, True)
-    )
+    candidates = _candidates(materialize(stationary), keys, max_order)
     order = ["ar_order", "ma_order", "has_constant"]
-    # Fits of one order stay together as far as the number of cores allows.
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    candidates = (
-        stationary.selectExpr("*", f"inline(array({orders}))")
-        .where(~F.col("has_constant") | (F.col("differences") < 2))
-        .repartition(cores, *order, F.pmod(F.hash(*keys), F.lit(max(cores // 8, 1))))
-    )
 
     def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (p, q, constant, _), alike in batch.groupby([*order, "differences"]):
-                for start in range(0, len(alike), _BATCH):
-                    rows = alike[start : start + _BATCH]
-                    likelihood, predicted = fit_arma(np.stack(rows["x"]), p, q, constant, horizon)
-                    yield rows.assign(x=list(predicted), log_likelihood=likelihood)
+            for (*model, _), rows in batch.groupby([*order, "differences"]):
+                likelihood, fitted, done = fit_arma(np.stack(rows["x"]), *model, horizon, max_steps)
+                yield rows.assign(x=list(fitted), log_likelihood=likelihood, converged=done)
 
-    schema = candidates.withColumn("log_likelihood", F.lit(None).cast("double")).schema
+    schema = candidates.selectExpr("*", "double(NULL) log_likelihood", "true converged").schema
     unknowns = F.col("ar_order") + F.col("ma_order") + F.col("has_constant").cast("int") + 1
     periods = length - F.col("differences")
     aicc = -2 * F.col("log_likelihood") + 2 * unknowns * periods / (periods - unknowns - 1)
-    model = F.struct(aicc.alias("aicc"), *order, "differences", "log_likelihood", "x", "values")
+    found = "differences", "log_likelihood", "converged", "x", "values"
+    model = F.struct(aicc.alias("aicc"), *order, *found)
     best = (
         candidates.mapInPandas(fit_batches, schema)
         .where(F.col("log_likelihood").isNotNull() & (periods > unknowns + 1))
@@ -76,15 +71,25 @@ def auto_arima(
     )
     predictions = _undifferenced(F.col("x"), F.col("values"), F.col("differences"), horizon)
     return best.select("*", F.posexplode(predictions).alias("position", "predicted")).select(
-        *keys,
-        (F.col("position") + 1).alias("t"),
-        "ar_order",
-        "differences",
-        "ma_order",
-        "has_constant",
-        "log_likelihood",
-        "aicc",
-        "predicted",
+        *keys, (F.col("position") + 1).alias("t"), *MODEL_COLUMNS, "predicted"
+    )
+
+
+def _candidates(stationary: DataFrame, keys: Sequence[str], max_order: int) -> DataFrame:
+    """Every series with every order, in a number of tasks that grows with that of the series."""
+    orders = ", ".join(
+        f"struct({p} AS ar_order, {size - p} AS ma_order, {constant} AS has_constant)"
+        for size in range(max_order + 1)
+        for constant in (False, True)
+        for p in range(size + 1)
+    )
+    batches = max(math.ceil(stationary.count() / _BATCH), 1)
+    task = F.pmod(F.hash(*keys), batches) * _TASKS_PER_BATCH + F.col("pos") % _TASKS_PER_BATCH
+    return (
+        stationary.selectExpr("*", f"posexplode(array({orders}))")
+        .where("NOT col.has_constant OR differences < 2")
+        .repartitionById(batches * _TASKS_PER_BATCH, task)
+        .select(*stationary.columns, "col.*")
     )
 
 

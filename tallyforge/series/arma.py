@@ -6,7 +6,8 @@ stationary and invertible (Jones, 1980). Arrays have one series per row.
 
 import numpy as np
 
-_MAX_STEPS = 40
+MAX_STEPS = 100
+
 _PARAMETER_LIMIT = 3.0
 _NUDGE = 1e-6
 # Models with a root this near the unit circle forecast erratically and are not offered.
@@ -14,15 +15,18 @@ _ROOT_MARGIN = 1.01
 
 
 def fit_arma(
-    values: np.ndarray, p: int, q: int, constant: bool, horizon: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each series' maximal log-likelihood, NaN if unusable, and its predictions and forecasts."""
+    values: np.ndarray, p: int, q: int, constant: bool, horizon: int, max_steps: int = MAX_STEPS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each series' log-likelihood, its predictions and forecasts, and whether its search converged.
+
+    The likelihood is NaN for a model that is not fit for forecasting.
+    """
     count, length = values.shape
     scale = np.abs(values).max(axis=1, keepdims=True).clip(1e-100)
     # Without the noise in their last digits, sums taken in any order lead to the same search.
     x = (values / scale).round(9)
-    parameters = _minimise_squares(
-        lambda trial, rows: _evened_innovations(trial, x[rows], p, constant), count, p + q
+    parameters, converged = _minimise_squares(
+        lambda trial, at: _evened_innovations(trial, x[at], p, constant), count, p + q, max_steps
     )
 
     factor = np.linalg.cholesky(_covariance(parameters, p, length + horizon))
@@ -33,7 +37,7 @@ def fit_arma(
     variance = (shocks**2).mean(axis=1).clip(1e-24) * scale[:, 0] ** 2
     likelihood = -length / 2 * (np.log(2 * np.pi * variance) + 1) - np.log(steps).sum(axis=1)
     usable = _clear_of_unit_circle(parameters[:, :p]) & _clear_of_unit_circle(parameters[:, p:])
-    return np.where(usable, likelihood, np.nan), predictions
+    return np.where(usable, likelihood, np.nan), predictions, converged
 
 
 def _autoregression(parameters: np.ndarray, lags: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,12 +92,12 @@ def _evened_innovations(parameters: np.ndarray, x: np.ndarray, p: int, constant:
     return shocks * np.exp(np.log(steps).mean(axis=1, keepdims=True))
 
 
-def _minimise_squares(residuals, count: int, size: int) -> np.ndarray:
+def _minimise_squares(residuals, count: int, size: int, max_steps: int) -> tuple[np.ndarray, ...]:
     """Levenberg-Marquardt from white noise; `residuals(parameters, rows)` is evaluated in bulk."""
     parameters, damping = np.zeros((count, size)), np.full(count, 0.1)
     rows = np.arange(count if size else 0)
     nudges = np.vstack([np.zeros(size), _NUDGE * np.eye(size)])
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if not len(rows):
             break
         probes = (parameters[rows, None] + nudges).reshape(-1, size)
@@ -108,7 +112,7 @@ def _minimise_squares(residuals, count: int, size: int) -> np.ndarray:
         parameters[rows[gain > 0]] = trial[gain > 0]
         damping[rows] = (damping[rows] * np.where(gain > 0, 0.4, 6.0)).clip(1e-8)
         rows = rows[np.abs(gain) > 1e-5]
-    return parameters
+    return parameters, ~np.isin(np.arange(count), rows)
 
 
 def _clear_of_unit_circle(parameters: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def in_time(keys: Sequence[str]) -> WindowSpec:
     return whole_series(keys).orderBy("t")
 
 
+def in_time_order(value: str) -> Column:
+    """Aggregate: a series' values as an array, oldest first."""
+    return F.sort_array(F.collect_list(F.struct("t", value)))[value]
+
+
 def number_periods(df: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """Add `t`, which numbers the periods that a series has; missing ones leave no gap."""
     return df.withColumn("t", F.row_number().over(whole_series(keys).orderBy(period)))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tallyforge.plans.forecast import diagnostics, models, monthly, outlook, plain_sql
+from tallyforge.plans.forecast import demand, diagnostics, models, monthly, outlook, plain_sql
 from tallyforge.plans.forecast.job import segment_forecast
 from tests import brute_force
 from tests.support import assert_same_rows, name_of, published
@@ -149,3 +149,54 @@ def test_job_forecasts_the_two_steadiest_segments_both_ways(spark, rough, series
     assert tables["residual_autocorrelations"].acf.count() == 4 * 2 * 16
     assert tables["holdout_accuracy"].automatic_mape.count() == 4
     assert {"repeated_rows", "missing_values", "segments"} <= set(tables)
+
+
+def test_scorecard_holds_all_three_models_to_the_held_out_months(spark, rough, series, arima):
+    ahead = arima.query("component == 'series' and t > 42").groupby(["market_segment", "measure"])
+    expected, naive = [], []
+    for name, y in series.items():
+        if len(held_out := y[42:48]):
+            forecasts = {
+                "decomposition": brute_force.seasonal_trend(y[:42], 6)[42:],
+                "autoregression": np.array(brute_force.autoregression(y[:42], 6)[2][42:]),
+                "arima": ahead.get_group(name).forecast.to_numpy(),
+            }
+            for model, values in forecasts.items():
+                error = held_out - values[: len(held_out)]
+                sizes = error.mean(), np.abs(error).mean(), np.sqrt((error**2).mean())
+                shares = 100 * (error / held_out).mean(), 100 * np.abs(error / held_out).mean()
+                expected.append((*name, model, len(error), list(values), *sizes, *shares))
+            naive.append(100 * np.abs(1 - y[41] / held_out).mean())
+    card = models.series_model_scorecard(spark, rough.dir).toPandas()
+    assert_same_rows(card.assign(forecasts=card.forecasts.map(list)).values[:, :-1], expected, 1e-5)
+    assert card.query("model_name == 'arima'").mape.median() <= 1.2 * np.median(naive)
+    listed = card.sort_values("model_name", key=lambda names: names.map(models.MODELS.index))
+    assert set(listed.groupby(models.SERIES).mape.idxmin()) == set(card.index[card.is_best])
+
+
+def test_every_product_is_forecast_by_the_model_that_won_its_trial(spark, rough, tmp_path):
+    chosen = demand.product_forecast_selection(spark, rough.dir, str(tmp_path)).collect()
+    sold = rough.frame(r"""
+        SELECT prod_id, market, year(day) * 12 + month(day) AS month, sum(quantity) AS quantity
+        FROM (SELECT DISTINCT *, try_strptime(order_date, '%d-%m-%Y') AS day FROM store_orders)
+        WHERE strftime(day, '%d-%m-%Y') = order_date GROUP BY ALL""").dropna()
+    table = sold.pivot(index=["prod_id", "market"], columns="month", values="quantity")
+    table = table.reindex(columns=range(sold.month.min(), sold.month.max() + 1))
+    table = table[table.count(axis=1) >= 9].fillna(0)
+    assert sorted(row[:2] for row in chosen) == list(table.index)
+
+    for row in chosen:
+        y = table.loc[row[:2]].to_numpy()
+        trial = brute_force.seasonal_trend(y[:-6], 6)[-6:]
+        assert row.decomposition_mae == pytest.approx(np.abs(y[-6:] - trial).mean())
+        assert row.arima_mae == pytest.approx(np.abs(y[-6:] - row.arima_holdout).mean())
+        assert (row.best_model == "arima") == (row.arima_mae < row.decomposition_mae)
+        by_trend = row.forecasts == pytest.approx(brute_force.seasonal_trend(y, 6)[-6:])
+        assert by_trend == (row.best_model == "decomposition") and np.isfinite(row.forecasts).all()
+    by_mean = np.abs(table.values[:, -6:] - table.values[:, :-6].mean(axis=1, keepdims=True)).mean()
+    assert np.mean([row.arima_mae for row in chosen]) <= 1.15 * by_mean
+
+    tables = published(spark, demand.product_forecast_selection, tmp_path)
+    refitted = sum(row.best_model == "arima" for row in chosen)
+    assert len(tables["arima_orders"]) == len(chosen) + refitted and 0 < refitted < len(chosen)
+    assert len(tables["forecasts"]) == 6 * len(chosen)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyforge.series import arima
 from tallyforge.series.accuracy import error_measures
 from tallyforge.series.arima import auto_arima
 from tallyforge.series.arma import fit_arma
@@ -104,8 +105,8 @@ def test_arma_fit_reaches_the_likelihood_of_a_grid_search():
 
     grid = np.arange(0.1, 0.9, 0.02)
     best = max(likelihood_and_forecast(ar, ma) for ar in grid for ma in grid)
-    [likelihood], [predictions] = fit_arma(y[None], 1, 1, constant=False, horizon=1)
-    assert best[0] - 1e-3 <= likelihood <= best[0] + 0.02
+    [likelihood], [predictions], [converged] = fit_arma(y[None], 1, 1, constant=False, horizon=1)
+    assert converged and best[0] - 1e-3 <= likelihood <= best[0] + 0.02
     assert predictions[-1] == pytest.approx(best[1], abs=0.05)
 
 
@@ -126,3 +127,19 @@ def test_arima_recovers_differencing_and_orders(spark):
     slope, curve = (shocks[2, 1:115] + 0.1).cumsum(), (shocks[1, 1:115] + 2).cumsum()
     assert last["curving"] == pytest.approx(slope.sum() + 6 * slope[-1])
     assert last["drifting"] == pytest.approx(curve[-1] + 6 * np.diff(curve).mean())
+
+
+def test_an_unfinished_arima_search_says_so(spark):
+    shocks = np.random.default_rng(11).normal(size=121)
+    series = as_series(spark, moving=shocks[1:] + 0.8 * shocks[:-1])
+    hasty = auto_arima(series, KEY, "y", 120, 1, max_order=1, max_steps=1)
+    assert_same_rows(hasty.select("converged").distinct(), [(False,)])
+
+
+def test_arima_tasks_grow_with_the_series_and_get_like_shares(spark):
+    def task_sizes(series: int) -> list[int]:
+        rows = arima._candidates(spark.range(series).withColumn("differences", F.lit(0)), ["id"], 5)
+        return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    few, many = task_sizes(100), task_sizes(1000)
+    assert len(many) == 8 * len(few) and max(many) < 2 * min(many)
