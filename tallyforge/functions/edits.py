@@ -13,17 +13,41 @@ def without_character(word: Column, position: Column) -> Column:
     return F.overlay(word, F.lit(""), position, F.lit(1))
 
 
-def edit_signatures(word: Column, edits: int) -> Column:
+def within_one_edit(a: Column, b: Column) -> Column:
+    """Whether two words are at most one edit apart, in nearly linear time.
+
+    They are if they agree again right after their common prefix, whose length bisection finds.
+    """
+    shorter = F.least(F.length(a), F.length(b))
+
+    def longer_prefix(known: Column, power: Column) -> Column:
+        tried = known + F.pow(2, power).cast("int")
+        shared = (tried <= shorter) & (F.left(a, tried) == F.left(b, tried))
+        return F.when(shared, tried).otherwise(known)
+
+    def rests_agree(prefix: Column) -> Column:
+        rest = F.greatest(F.length(a), F.length(b)) - prefix - 1
+        return (prefix + rest <= shorter) & (F.right(a, rest) == F.right(b, rest))
+
+    powers = F.sequence(F.ceil(F.log2(shorter + 1)), F.lit(0))
+    return F.aggregate(powers, F.lit(0), longer_prefix, rests_agree)
+
+
+def edit_signatures(word: Column, edits: int, own_edits: Column) -> Column:
     """An array of `signature` and `as_longer`, whose size is bounded whatever the word's length.
 
-    Two words within `edits` always share a signature that the longer one marks as_longer.
+    `own_edits` is how many of the `edits` a word of this length is allowed, at most one more per
+    character. Two words within the longer one's allowance always share a signature that the longer
+    one marks as_longer. A short word so keeps enough characters to meet few others.
     """
     length = F.length(word)
+    least_left = F.greatest(length - own_edits, F.lit(0))
 
     def remain(text: Column) -> Column:
-        return _signature(F.xxhash64(text), F.length(text) == F.greatest(length - edits, F.lit(0)))
+        return _signature(F.xxhash64(text), F.length(text) == least_left)
 
-    remains = F.when(length <= SHORT_WORD, F.transform(_remains(word, edits), remain))
+    allowed = F.filter(_remains(word, edits), lambda text: F.length(text) >= least_left)
+    remains = F.when(length <= SHORT_WORD, F.transform(allowed, remain))
     long_partners = F.filter(F.sequence(length, length + edits), lambda n: n > SHORT_WORD)
     pieces = F.flatten(F.transform(long_partners, lambda n: _pieces(word, n, edits)))
     return F.concat(remains.otherwise(F.array()), pieces)

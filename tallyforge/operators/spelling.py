@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.edits import edit_signatures, without_character
+from tallyforge.functions.edits import edit_signatures, within_one_edit, without_character
 from tallyforge.operators.components import connected_components
 from tallyforge.operators.joins import join_groups, lookup_join, with_group_totals
 from tallyforge.operators.sizing import spread
@@ -30,10 +30,18 @@ class Closeness(NamedTuple):
     max_edits: int
     share: Fraction
 
-    def holds(self, a: Column | str, b: Column | str) -> Column:
-        """Whether two spellings are close."""
-        allowed = F.greatest(F.length(a), F.length(b)) * self.share.numerator
-        return (F.levenshtein(a, b, self.max_edits) * self.share.denominator).between(0, allowed)
+    def allowance(self, length: Column) -> Column:
+        """The edits allowed when the longer spelling has this length."""
+        by_share = F.floor(length * self.share.numerator / self.share.denominator).cast("int")
+        return F.least(by_share, F.lit(self.max_edits))
+
+    def holds(self, first: str, second: str) -> Column:
+        """Whether the spellings in two columns are close."""
+        a, b = F.col(first), F.col(second)
+        allowed = self.allowance(F.greatest(F.length(a), F.length(b)))
+        if self.max_edits == 1:
+            return (a == b) | ((allowed > 0) & within_one_edit(a, b))
+        return (a == b) | F.levenshtein(a, b, self.max_edits).between(0, allowed)
 
 
 def vocabulary(df: DataFrame, spelling: Column) -> DataFrame:
@@ -44,7 +52,7 @@ def vocabulary(df: DataFrame, spelling: Column) -> DataFrame:
 
 def similar_pairs(words: DataFrame, closeness: Closeness) -> DataFrame:
     """Every pair of spellings within the edit limit, in code point order, and if it is close."""
-    filed = _filed(words, closeness.max_edits)
+    filed = filed_words(words, closeness._replace(share=Fraction(1)))
     candidates = lookup_join(
         filed.selectExpr("signature", "word AS shorter"),
         filed.where("as_longer").selectExpr("signature", "word AS longer"),
@@ -99,7 +107,7 @@ def _close_partners(words: DataFrame, closeness: Closeness) -> DataFrame:
     of its signatures. Those that are close to it are connected through it. Only a word that is not
     goes on to meet the others under that signature.
     """
-    filed = _filed(words, closeness.max_edits).drop("as_longer")
+    filed = filed_words(words, closeness).drop("as_longer")
     is_close = closeness.holds("word.spelling", "partner.spelling")
     with_commonest = with_group_totals(filed, ["signature"], F.min("word").alias("partner"))
     with_others = lookup_join(
@@ -110,9 +118,10 @@ def _close_partners(words: DataFrame, closeness: Closeness) -> DataFrame:
     return with_commonest.unionByName(with_others).where(is_close).drop("signature")
 
 
-def _filed(words: DataFrame, max_edits: int) -> DataFrame:
-    """Every `word` under each of its signatures."""
-    signatures = F.inline(edit_signatures(F.col("spelling"), max_edits))
+def filed_words(words: DataFrame, closeness: Closeness) -> DataFrame:
+    """Every `word` under each `signature` that it may share with a close one."""
+    allowance = closeness.allowance(F.length("spelling"))
+    signatures = F.inline(edit_signatures(F.col("spelling"), closeness.max_edits, allowance))
     return materialize(spread(words, "spelling").select(_commonest_first(), signatures))
 
 
@@ -132,17 +141,22 @@ def _links_by_gap(words: DataFrame) -> DataFrame:
     Each spelling is filed under itself and under what remains when one character is left out. Those
     in one file are a slip from the spelling that names it, and from each other if they lost the
     same position. One link each to a hub then connects them without listing their pairs. A file
-    holds at most one spelling per position and character of the alphabet.
+    holds at most one spelling per position and character of the alphabet. Only numbers and 128-bit
+    hashes are shuffled per character; the spellings are looked up for the links that remain.
     """
+    numbered = spread(words, "spelling").withColumn("word", F.monotonically_increasing_id())
+    numbered = materialize(numbered.select("word", "spelling"))
     spelling, gap = F.col("spelling"), F.col("gap")
-    every_gap = F.explode(F.sequence(F.lit(0), F.length(spelling)))
-    gaps = spread(words, "spelling").withColumn("gap", every_gap)
     remainder = F.when(gap == 0, spelling).otherwise(without_character(spelling, gap))
+    gaps = numbered.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(spelling))))
+    filed = gaps.select("word", gap, F.unhex(F.md5(remainder)).alias("file"))
+
     file = Window.partitionBy("file").orderBy(gap)
-    whole_word = F.when(F.first(gap).over(file) == 0, F.col("file"))
-    same_gap = F.min(spelling).over(file.rangeBetween(Window.currentRow, Window.currentRow))
-    hub = F.coalesce(whole_word, same_gap).alias("hub")
-    return gaps.withColumn("file", remainder).select(spelling, hub)
+    whole_word = F.first(F.when(gap == 0, F.col("word"))).over(file)
+    same_gap = F.min("word").over(file.rangeBetween(Window.currentRow, Window.currentRow))
+    links = filed.select("word", F.coalesce(whole_word, same_gap).alias("hub")).where("word != hub")
+    named = links.join(numbered, "word").join(numbered.toDF("hub", "hub_spelling"), "hub")
+    return named.selectExpr("spelling", "hub_spelling AS hub")
 
 
 def spelling_groups(words: DataFrame, links: DataFrame) -> DataFrame:

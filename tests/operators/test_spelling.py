@@ -1,10 +1,11 @@
 import random
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from string import ascii_lowercase
 
 import pytest
 
+from tallyforge.functions.edits import within_one_edit
 from tallyforge.operators import spelling
 from tallyforge.operators.components import connected_components
 from tallyforge.sources.tables import small_table
@@ -49,13 +50,29 @@ def test_groups_and_diameters_match_a_comparison_of_all_pairs(words, frequencies
 
 
 def test_very_long_spellings_are_linked_too(spark):
-    text = "".join(random.Random(2).choices(ascii_lowercase, k=3000))
+    text = "".join(random.Random(2).choices(ascii_lowercase, k=200_000))
     chain = [text[:length] for length in range(498, 503)]
     spellings = [*chain, text, text[:700] + text[701:], text + "zz"]
     words = small_table(spark, [(s, 1) for s in spellings], "spelling string, frequency bigint")
     groups = spelling.spelling_groups(words, spelling.one_slip_links(words))
     sizes = dict(groups.selectExpr("length(spelling)", "group_size").collect())
-    assert sizes == dict.fromkeys(range(498, 503), 5) | {2999: 2, 3000: 2, 3002: 1}
+    assert sizes == dict.fromkeys(range(498, 503), 5) | {199_999: 2, 200_000: 2, 200_002: 1}
+
+
+def test_one_edit_is_told_from_more_in_all_short_words(spark):
+    words = ["".join(letters) for size in range(6) for letters in product("a😀", repeat=size)]
+    pairs = small_table(spark, product(words, words), "a string, b string")
+    expected = [pair for pair in product(words, words) if edit_distance(*pair) <= 1]
+    assert_same_rows(pairs.where(within_one_edit(pairs.a, pairs.b)), expected)
+
+
+def test_short_words_do_not_all_meet_each_other(spark):
+    chance = random.Random(1)
+    made_up = {"".join(chance.choices(ascii_lowercase, k=4 + n % 3)): 1 for n in range(20_000)}
+    words = small_table(spark, made_up.items(), "spelling string, frequency bigint")
+    filed = spelling.filed_words(words, spelling.Closeness(3, Fraction(2, 5)))
+    [candidates] = filed.groupBy("signature").count().selectExpr("sum(count * count)").first()
+    assert candidates < 1_500_000
 
 
 def test_meeting_the_commonest_first_loses_no_link_and_no_correction(words, frequencies):
