@@ -5,16 +5,20 @@ import logging
 from collections.abc import Sequence
 
 from tallyforge.plans.attrition.job import attrition_model
-from tallyforge.plans.cars.job import car_price_model
+from tallyforge.plans.attrition.scoring import attrition_new_staff_scoring
+from tallyforge.plans.cars.job import car_price_model, car_price_quotes
 from tallyforge.plans.digits.job import digit_recognition
 from tallyforge.plans.films.job import film_board
+from tallyforge.plans.forecast.demand import product_forecast_selection
 from tallyforge.plans.forecast.job import segment_forecast
+from tallyforge.plans.investments.countries import eligible_countries_from_list
 from tallyforge.plans.investments.job import investment_sector_report
 from tallyforge.plans.loans.job import loan_default_drivers
 from tallyforge.plans.loans.risk import loan_default_model
 from tallyforge.plans.store.job import store_star_report
 from tallyforge.plans.taxi.job import taxi_supply_gap
 from tallyforge.session import build_session
+from tallyforge.streaming.digits import digit_labelling_stream
 from tallyforge.streaming.funding import country_funding_stream
 from tallyforge.streaming.loan_book import merge_delivery
 from tallyforge.streaming.orders import segment_monthly_stream
@@ -24,16 +28,21 @@ JOBS = {
     "sales": store_star_report,
     "films": film_board,
     "investments": investment_sector_report,
+    "countries": eligible_countries_from_list,
     "taxi": taxi_supply_gap,
     "loans": loan_default_drivers,
     "loan-risk": loan_default_model,
     "attrition": attrition_model,
+    "staff-scores": attrition_new_staff_scoring,
     "car-prices": car_price_model,
+    "car-quotes": car_price_quotes,
     "digits": digit_recognition,
     "forecast": segment_forecast,
+    "demand": product_forecast_selection,
     "taxi-stream": taxi_gap_stream,
     "order-stream": segment_monthly_stream,
     "funding-stream": country_funding_stream,
+    "digit-stream": digit_labelling_stream,
     "loan-book": merge_delivery,
 }
 

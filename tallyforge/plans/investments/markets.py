@@ -65,14 +65,22 @@ def choose_type(totals: DataFrame, brief: Brief = USUAL_BRIEF) -> DataFrame:
     )
 
 
+def country_totals(totals: DataFrame) -> DataFrame:
+    """The `total_usd` of every known country."""
+    placed = totals.dropna(subset="country_code")
+    return placed.groupBy("country_code").agg(F.sum("total_usd").alias("total_usd"))
+
+
+def venture_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company that has had venture funding, with its totals of that type."""
+    venture = read_funding(spark, data_dir, "venture")
+    return funding_totals(venture, KEY).join(read_companies(spark, data_dir), KEY)
+
+
 def choose_countries(totals: DataFrame, brief: Brief = USUAL_BRIEF) -> DataFrame:
     """The best-funded countries; english_rank numbers the short list of English-speaking ones."""
-    countries = (
-        totals.dropna(subset="country_code")
-        .groupBy("country_code")
-        .agg(F.sum("total_usd").alias("total_usd"))
-    )
-    best = top_rows(countries, [F.desc("total_usd"), "country_code"], LONG_LIST, "country_rank")
+    order = [F.desc("total_usd"), "country_code"]
+    best = top_rows(country_totals(totals), order, LONG_LIST, "country_rank")
     english = F.col("country_code").isin(*brief.english_speaking)
     place = F.sum(english.cast("int")).over(Window.orderBy("country_rank")).cast("int")
     return best.withColumn("english_rank", F.when(english & (place <= SHORT_LIST), place))
@@ -86,5 +94,4 @@ def funding_type_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_funded_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine countries with the most venture funding, and the best English-speaking three."""
-    venture = read_funding(spark, data_dir, "venture")
-    return choose_countries(funding_totals(venture, KEY).join(read_companies(spark, data_dir), KEY))
+    return choose_countries(venture_totals(spark, data_dir))

@@ -130,3 +130,22 @@ SELECT category, count(DISTINCT company) AS company_count, count(company_permali
 FROM listings LEFT JOIN ({FUNDING}) ON lower(company_permalink) = lower(permalink)
 WHERE category != '' GROUP BY category
 """
+
+ELIGIBLE_COUNTRIES_FROM_LIST = rf"""
+WITH entries AS (
+    SELECT trim(lower(piece), ' ') AS entry, count(*) AS mentions
+    FROM country_lists, unnest(regexp_split_to_array(page_text, '[,\r\n]|  +')) AS t (piece)
+    GROUP BY entry HAVING entry != ''),
+codes AS (
+    SELECT DISTINCT trim(lower(country_name), ' ') AS entry, country_code FROM country_lists
+    WHERE country_code IS NOT NULL),
+ranked AS (
+    SELECT country_code, sum(coalesce(raised_amount_usd, 0)) AS total_usd,
+           row_number() OVER (ORDER BY total_usd DESC, country_code)::INT AS country_rank
+    FROM ({_MASTER}) WHERE funding_round_type = 'venture' AND country_code IS NOT NULL
+    GROUP BY country_code)
+SELECT entry, country_code, mentions, total_usd, country_rank,
+       coalesce(country_rank <= 9, false) AND dense_rank() OVER (ORDER BY country_rank) <= 3
+           AS is_chosen
+FROM entries LEFT JOIN codes USING (entry) LEFT JOIN ranked USING (country_code)
+"""

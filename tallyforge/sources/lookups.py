@@ -1,7 +1,5 @@
 """Geographic code tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,14 +69,15 @@ def us_states(spark: SparkSession) -> DataFrame:
     return small_table(spark, US_STATES, schema)
 
 
-def listed_countries(spark: SparkSession, text_path: str, codes: Mapping[str, str]) -> list[str]:
-    """The codes of the countries in a printed list, given the `codes` of all country names.
+def listed_countries(pages: DataFrame, names: DataFrame) -> DataFrame:
+    """Each `entry` in the `page_text` of a printed list, its `country_code` and its `mentions`.
 
-    Names are separated by line breaks, commas or several spaces. Case does not matter, and text
-    that names no country, such as a heading, is passed over.
+    Entries are separated by line breaks, commas or several spaces, and are looked up among the
+    `country_name`s whatever their case. One that names no country, such as a heading, has no code,
+    and one that names several has a row for each.
     """
-    entries = F.explode(F.split(F.lower("value"), ",| {2,}")).alias("entry")
-    listed = spark.read.text(text_path).select(entries)
-    known = small_table(spark, codes.items(), "name string, code string")
-    found = listed.join(F.broadcast(known), F.trim("entry") == F.lower("name"))
-    return sorted(row.code for row in found.select("code").distinct().collect())
+    pieces = pages.select(F.explode(F.split("page_text", r"[,\r\n]| {2,}")).alias("piece"))
+    entries = pieces.groupBy(F.trim(F.lower("piece")).alias("entry")).count().where("entry != ''")
+    codes = names.select(F.trim(F.lower("country_name")).alias("entry"), "country_code")
+    coded = entries.join(codes.dropna().distinct(), "entry", "left")
+    return coded.selectExpr("entry", "country_code", "count AS mentions")

@@ -1,11 +1,10 @@
 import csv
 import re
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
-from tallyforge.plans.investments import markets, master, plain_sql, sectors
+from tallyforge.plans.investments import countries, markets, master, plain_sql, sectors
 from tallyforge.plans.investments.job import investment_sector_report
 from tallyforge.plans.investments.names import company_name_spelling_groups
 from tallyforge.sources.reports import report_folder
@@ -66,8 +65,10 @@ def test_export_is_plain_csv_and_a_rerun_replaces_it(spark, rough, empty, tmp_pa
     row_count = rough.check(exported, plain_sql.INVESTMENT_MASTER_EXPORT)
 
     folder = report_folder(spark, "investment_master_export", str(tmp_path))
+    [version] = tmp_path.glob("investment_master_export/v*")
+    assert version.with_name("CURRENT").read_text() == version.name
     names = []
-    for path in Path(folder.table_path("master")).glob("*.csv"):
+    for path in version.glob("master/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             names += [row["company_name"] or None for row in csv.DictReader(file)]
     assert Counter(names) == Counter(row.company_name for row in exported.collect())
@@ -93,3 +94,12 @@ def test_name_groups_match_a_comparison_of_all_pairs(spark, rough):
     expected = [row[:4] for row in brute_force.spelling_groups(names, one_slip)]
     assert max(size for *_, size in expected) >= 7
     assert_same_rows(company_name_spelling_groups(spark, rough.dir), expected)
+
+
+def test_the_printed_list_yields_the_eligible_codes_and_three_choices(spark, tables, tmp_path):
+    entries = countries.eligible_countries_from_list(spark, tables.dir, str(tmp_path))
+    tables.check(entries, plain_sql.ELIGIBLE_COUNTRIES_FROM_LIST)
+    listed = entries.toPandas()
+    assert listed[listed.is_chosen].country_code.nunique() == 3
+    codes = published(spark, countries.eligible_countries_from_list, tmp_path)["eligible_codes"]
+    assert sorted(codes.country_code) == sorted(set(listed.country_code.dropna()))

@@ -9,7 +9,7 @@ from tallyforge.sources.delimited import read_delimited, write_delimited
 from tallyforge.sources.lookups import US_STATES, listed_countries
 from tallyforge.sources.tables import read_attendance, read_table, small_table
 from tests.rough_tables import AWKWARD_TEXT
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])
@@ -64,10 +64,31 @@ def test_overview_of_the_inputs_matches_plain_sql(spark, rough):
     assert rough.check(input_table_overview(spark, rough.dir), INPUT_TABLE_OVERVIEW) > 0
 
 
-def test_countries_are_found_in_a_printed_list(spark, tmp_path):
-    (tmp_path / "list.txt").write_text("Asia     Oceania\r\n INDIA   New Zealand, India\r\n")
+def test_countries_are_found_in_a_printed_list(spark):
+    page = "Asia     Oceania\r\n INDIA   New Zealand, India\r\n"
     codes = {"India": "IND", "New Zealand": "NZL", "Zealand": "XXX", "France": "FRA"}
-    assert listed_countries(spark, str(tmp_path / "list.txt"), codes) == ["IND", "NZL"]
+    pages = small_table(spark, [(page,), (None,)], "page_text string")
+    names = small_table(spark, codes.items(), "country_name string, country_code string")
+    assert_same_rows(
+        listed_countries(pages, names),
+        [("asia", None, 1), ("oceania", None, 1), ("india", "IND", 2), ("new zealand", "NZL", 1)],
+    )
+
+
+def test_a_file_without_line_breaks_is_read_by_many_tasks(spark, rough, tmp_path):
+    rough.duckdb.sql(f"COPY employees TO '{tmp_path}/employees.csv'")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        employees = read_table(spark, str(tmp_path), "employees")
+        assert employees.rdd.getNumPartitions() > 3
+        rough.check(employees, "FROM employees")
+
+
+def test_exported_files_are_bounded_in_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyforge.sources.delimited.FILE_BYTES", 50_000)
+    rows = spark.range(500, numPartitions=1).selectExpr("id", "repeat('x', 1000) AS text")
+    write_delimited(rows, str(tmp_path / "out"))
+    sizes = [path.stat().st_size for path in tmp_path.glob("out/*.csv")]
+    assert 45_000 < max(sizes) < 51_000
 
 
 def test_the_state_table_lists_fifty_different_states():
