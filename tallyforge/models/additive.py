@@ -121,7 +121,7 @@ class Inputs:
         categories: Sequence[str],
         standardise: bool = True,
     ) -> "Inputs":
-        """Survey training rows whose categories are never null."""
+        """Learn them from training rows whose categories are never null."""
         with background(train.sparkSession) as start:
             counted = start(_level_rows, train, categories)
             return cls(_measures(train, measures, standardise), counted.result())

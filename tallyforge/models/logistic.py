@@ -147,7 +147,7 @@ class Approximation:
         return [0, *(positions[term] for term in terms)]
 
     def _damped(self, at: list[int]) -> np.ndarray:
-        """Part of the curvature, raised slightly so that steps stay finite where it has gone flat."""
+        """Part of the curvature, raised slightly so that steps stay finite where it is flat."""
         damping = 1e-13 * self.curvature.trace() + 1e-100
         return self.curvature[np.ix_(at, at)] + damping * np.eye(len(at))
 
@@ -222,7 +222,8 @@ class LogisticRegression:
             self._advance(trials, [trials.index(trial) for trial in curved])
             best = min(trial.aic for trial in trials)
             trials = curved = [t for t in trials if t.aic - _SAFETY * t.gain <= best]
-            passes, converged = passes + 1, all(t.own_curvature and t.gain <= enough for t in trials)
+            converged = all(t.own_curvature and t.gain <= enough for t in trials)
+            passes += 1
         if not converged:
             warnings.warn(f"A logistic fit is unfinished after {passes} passes", ConvergenceWarning)
         winner = min(trials, key=lambda trial: trial.reached.aic(trial.terms))

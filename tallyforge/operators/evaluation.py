@@ -223,7 +223,8 @@ def _against_chance(hits: int, alarms: int, rejections: int, misses: int) -> tup
     flagged, cleared, total = hits + alarms, rejections + misses, positives + negatives
     if not total:
         return (math.nan,) * 9
-    by_chance, majority = positives * flagged + negatives * cleared, max(positives, negatives) / total
+    by_chance = positives * flagged + negatives * cleared
+    majority = max(positives, negatives) / total
     imbalance = ratio(max(abs(alarms - misses) - 1, 0) ** 2, alarms + misses)
     return (
         ratio(total * correct - by_chance, total**2 - by_chance),

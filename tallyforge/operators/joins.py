@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.sql import quoted
 from tallyforge.operators.sizing import fits_broadcast, task_count
 from tallyforge.sources.workspace import materialize
 
@@ -47,7 +48,8 @@ def salted_join(
 
     salts = F.when(key.isin(hot), tasks).otherwise(1)
     # The input partition is part of the salt, so even exact copies of a row are dealt out.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 

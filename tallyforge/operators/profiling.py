@@ -99,15 +99,16 @@ def repeated_rows(df: DataFrame, identifier: str) -> DataFrame:
 
 def gaps_and_repeats(df: DataFrame, identifier: str) -> tuple[DataFrame, DataFrame]:
     """`null_counts` and `repeated_rows` from a single scan."""
-    gaps = ", ".join(f"if({quoted(name)} IS NULL, '{i}', NULL)" for i, name in enumerate(df.columns))
+    numbered = dict(enumerate(map(quoted, df.columns)))
+    gaps = ", ".join(f"if({name} IS NULL, '{i}', NULL)" for i, name in numbered.items())
     rows = df.groupBy(identifier, _fingerprint(df), F.expr(f"concat_ws(',', {gaps}) AS gaps"))
     nulls = ", ".join(
-        f"zeroifnull(sum(copies) FILTER (WHERE find_in_set('{i}', gaps) > 0))"
-        for i in range(len(df.columns))
+        f"zeroifnull(sum(copies) FILTER (WHERE find_in_set('{i}', gaps) > 0))" for i in numbered
     )
     copies = rows.agg(F.count("*").alias("copies"))
     both = materialize(_repeats(copies, F.expr(f"array({nulls}) AS _nulls")))
-    return _null_table(both.withColumnRenamed("total_rows", "_rows"), df.columns), both.drop("_nulls")
+    counted = both.withColumnRenamed("total_rows", "_rows")
+    return _null_table(counted, df.columns), both.drop("_nulls")
 
 
 def _fingerprint(df: DataFrame) -> Column:

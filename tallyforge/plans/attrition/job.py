@@ -34,7 +34,7 @@ def attrition_model(
 
     Every training level is a candidate, and only terms below `max_p_value` stay; a small staff may
     call for a looser limit. Publishes the input checks, the master table, the selection steps, the
-    coefficients, the model and the test results. Returns each employee's probability and prediction.
+    coefficients, the model and the test results. Returns everyone's probability and prediction.
     """
     employees, sheets = read_table(spark, data_dir, "employees"), read_attendance(spark, data_dir)
     with publish_report(spark, "attrition_model", output_dir) as report:

@@ -42,11 +42,12 @@ def score_staff(records: DataFrame, model_path: str) -> DataFrame:
     'unseen_level' if training never met one of its levels.
     """
     model = AdditiveModel.load(records.sparkSession, model_path)
-    status = F.when(~all_present(model.inputs), "incomplete").when(~F.col("familiar"), "unseen_level")
-    chance = F.when(status.isNull(), probability(F.col("score")))
+    complete, familiar = all_present(model.inputs), F.col("familiar")
+    status = F.when(~complete, "incomplete").when(~familiar, "unseen_level").otherwise("scored")
+    chance = F.when(complete & familiar, probability(F.col("score")))
     return model.score(records).select(
         "employee_id",
-        status.otherwise("scored").alias("status"),
+        status.alias("status"),
         chance.alias("probability"),
         (chance >= model.cutoff).cast("int").alias("predicted"),
     )

@@ -82,7 +82,7 @@ def _make_corrections(report: Report, raw: DataFrame) -> DataFrame:
     make = makes.approved_make(F.when(approved, F.col("spelling")).otherwise(F.col("correction")))
     similar = report.write("similar_makes", guessed.withColumn("make", make))
 
-    listed = small_table(raw.sparkSession, makes.CORRECTIONS.items(), "spelling string, make string")
+    listed = small_table(report.spark, makes.CORRECTIONS.items(), "spelling string, make string")
     corrections = listed.union(similar.select(listed.columns).where(~approved))
     report.add("make_corrections", corrections.where, "spelling != make")
     return corrections

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.ordering import with_position
-from tallyforge.plans.investments.markets import LONG_LIST, SHORT_LIST, country_totals, venture_totals
+from tallyforge.plans.investments import markets
 from tallyforge.sources.lookups import listed_countries
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.tables import read_table
@@ -23,13 +23,14 @@ def eligible_countries_from_list(
     lists = read_table(spark, data_dir, "country_lists")
     with publish_report(spark, "eligible_countries_from_list", output_dir) as report:
         reading = report.start(materialize, listed_countries(lists, lists))
-        funded = country_totals(venture_totals(spark, data_dir))
+        funded = markets.country_totals(markets.venture_totals(spark, data_dir))
         ranked = with_position(funded, [F.desc("total_usd"), "country_code"], "country_rank")
 
         entries, rank = reading.result(), F.col("country_rank")
-        eligible = report.write("eligible_codes", entries.select("country_code").dropna().distinct())
-        long_list = ranked.where(rank <= LONG_LIST).join(eligible, "country_code", "semi")
-        chosen = [row.country_rank for row in long_list.orderBy(rank).head(SHORT_LIST)]
+        codes = entries.select("country_code").dropna().distinct()
+        eligible = report.write("eligible_codes", codes)
+        long_list = ranked.where(rank <= markets.LONG_LIST).join(eligible, "country_code", "semi")
+        chosen = [row.country_rank for row in long_list.orderBy(rank).head(markets.SHORT_LIST)]
         result = entries.join(ranked, "country_code", "left").select(
             *entries.columns,
             "total_usd",

@@ -53,7 +53,8 @@ class IncomeScale(NamedTuple):
     @classmethod
     def of(cls, loans: DataFrame, weight: Column | int = 1) -> "IncomeScale":
         """From one ranking of the incomes, or of their counts given as `weight`."""
-        shares = [*(Fraction(k, INCOME_BANDS) for k in range(INCOME_BANDS + 1)), CHARTED_INCOME_SHARE]
+        shares = [Fraction(k, INCOME_BANDS) for k in range(INCOME_BANDS + 1)]
+        shares.append(CHARTED_INCOME_SHARE)
         *edges, limit = exact_quantiles(loans, "annual_inc", shares, weight)
         return cls([] if limit is None else edges, limit)
 

@@ -48,7 +48,7 @@ def loan_default_drivers(
 
 
 def _write_cleaned_book(report: Report, loans: DataFrame, suspects: DataFrame) -> None:
-    """The book with its text fields typed, and without those `suspects` that are indeed constant."""
+    """The book with its text fields typed, less those `suspects` that are indeed constant."""
     constant = set(suspects.columns).difference(profiling.varying_columns(suspects))
     kept = [name for name in loans.columns if name not in constant]
     typed = spread(loans, "line_no").withColumns(cleaning.typed_fields())

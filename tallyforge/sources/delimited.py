@@ -4,13 +4,14 @@ The dialect is that of RFC 4180: a header, UTF-8, and doubled quotes inside quot
 own defaults would trim outer spaces and take backslashes for escapes.
 """
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyforge.operators.reshape import stack_tables
+
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -50,7 +51,8 @@ def write_delimited(
     """
     rows_per_file = max(int(FILE_BYTES / (row_bytes or line_bytes(df))), 1)
     writer = df.write.partitionBy(folder_per) if folder_per else df.write
-    writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path, sep=separator)
+    writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file, sep=separator)
+    writer.csv(path)
 
 
 def strict_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
@@ -84,5 +86,5 @@ def read_named(reader: DataFrameReader, schema: str, files: NamedFiles, column:
     if isinstance(files, str):
         named = StructType([*StructType.fromDDL(schema), StructField(column, StringType())])
         return reader.load(files, schema=named).fillna({column: ""})
-    each = (reader.load(files[name], schema=schema).withColumn(column, F.lit(name)) for name in files)
-    return functools.reduce(DataFrame.union, each)
+    tables = {name: reader.load(path, schema=schema) for name, path in files.items()}
+    return stack_tables(table.withColumn(column, F.lit(name)) for name, table in tables.items())

@@ -13,9 +13,9 @@ _HISTORY = ("first_line", "versions")
 class LoanBook:
     """The book in `folder`: each loan's line with the highest line_no, whenever that arrived.
 
-    A merge writes only the loans that it changes. Beside the book lie all line numbers merged so far,
-    and both change in one step. A line that comes again is therefore ignored, a repeated delivery
-    writes nothing, and a merge that stopped can be repeated.
+    A merge writes only the loans that it changes. Beside the book lie all line numbers merged so
+    far, and both change in one step. A line that comes again is therefore ignored, a repeated
+    delivery writes nothing, and a merge that stopped can be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -180,7 +180,8 @@ def test_levels_fit_and_are_selected_as_if_they_were_columns(spark, categorised)
 def test_a_stored_model_scores_gaps_and_new_levels_at_the_training_means(spark, tmp_path):
     table = spark.range(1200).selectExpr("id % 7 AS x", "id % 60 AS wide", "id div 600 AS narrow")
     inputs = Inputs.of(table, ["x"], ["wide", "narrow"])
-    fit = LinearRegression(table, inputs.terms, F.expr("2 * x + wide - narrow"), inputs.levels).fit()
+    target = F.expr("2 * x + wide - narrow")
+    fit = LinearRegression(table, inputs.terms, target, inputs.levels).fit()
     with publish_report(spark, "model", str(tmp_path)) as report:
         inputs.model(spark, fit).store(report)
 

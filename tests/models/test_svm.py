@@ -83,7 +83,8 @@ def test_a_fold_is_judged_as_if_its_rows_had_never_been_landmarks(spark, rings):
             [alone] = training.train_gaussian(own, 0.5, [1.0])
         right = held_out.where(alone.predict("point") == F.col("ring"))
         accuracies.append(right.count() / held_out.count())
-    assert validated.converged and validated.accuracy == pytest.approx(np.mean(accuracies), abs=0.005)
+    assert validated.converged
+    assert validated.accuracy == pytest.approx(np.mean(accuracies), abs=0.005)
 
 
 def test_an_unfinished_classifier_says_so_also_after_being_stored(spark, rings):

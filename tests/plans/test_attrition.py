@@ -169,11 +169,12 @@ def test_a_small_staff_is_pruned_alike_and_test_outcomes_do_not_shape_the_model(
 def test_new_staff_get_the_probabilities_of_a_direct_fit(spark, large, tmp_path):
     train = large.frame("FROM employees").replace(["", "NA"], None).dropna()
     new = large.frame("""
-        SELECT DISTINCT * FROM personnel
-        LEFT JOIN employee_survey USING (employee_id) LEFT JOIN manager_survey USING (employee_id)""")
-    new = new.replace(["", "NA"], None).set_index("employee_id")[[*staff.MEASURES, *staff.CATEGORIES]]
+        SELECT DISTINCT * FROM personnel LEFT JOIN employee_survey USING (employee_id)
+        LEFT JOIN manager_survey USING (employee_id)""").replace(["", "NA"], None)
+    new = new.set_index("employee_id")[[*staff.MEASURES, *staff.CATEGORIES]]
     familiar = np.all([new[name].isin(train[name]) for name in staff.CATEGORIES], axis=0)
-    status = np.select([new.isna().any(axis=1), ~familiar], ["incomplete", "unseen_level"], "scored")
+    causes = ("incomplete", "unseen_level")
+    status = np.select([new.isna().any(axis=1), ~familiar], causes, "scored")
 
     both = pd.concat([train[new.columns], new[status == "scored"]])
     x = pd.get_dummies(both, columns=list(staff.CATEGORIES), drop_first=True)
@@ -185,5 +186,4 @@ def test_new_staff_get_the_probabilities_of_a_direct_fit(spark, large, tmp_path)
     ]
     assert_same_rows(scoring.attrition_new_staff_scoring(spark, large.dir, str(tmp_path)), expected)
     left_out = published(spark, scoring.attrition_new_staff_scoring, tmp_path)["not_scored"]
-    reasons = ("incomplete", "unseen_level")
-    assert_same_rows(left_out.values, [(why, (status == why).sum()) for why in reasons])
+    assert_same_rows(left_out.values, [(why, (status == why).sum()) for why in causes])

@@ -145,7 +145,8 @@ def test_hundreds_of_makes_are_all_candidates(spark, large, tmp_path):
     cars = """SELECT * REPLACE (md5((car_id % 300)::TEXT)[:14] || ' gt' AS car_name,
         price + 150 * (car_id % 300) AS price) FROM cars"""
     prices = car_price_model(spark, large.variant(tmp_path / "data", cars=cars).dir, str(tmp_path))
-    effects = published(spark, car_price_model, tmp_path)["model_levels"].query("column_name == 'make'")
+    levels = published(spark, car_price_model, tmp_path)["model_levels"]
+    effects = levels.query("column_name == 'make'")
     assert len(effects) == 300 and (effects.effect != 0).sum() > 250
     assert prices.first().test_r2 >= 0.9
 
@@ -167,13 +168,13 @@ def test_adding_terms_back_matches_direct_fits_with_a_column_per_make(spark, rou
     used = named[["car_id", "price", "make", *features.MEASURES]].dropna()
     train, test = used[used.car_id % 10 < 7], used[used.car_id % 10 >= 7]
     flags = pd.get_dummies(train.make, dtype=float)
-    test_flags = pd.get_dummies(test.make, dtype=float).reindex(columns=flags.columns, fill_value=0.0)
+    test_flags = pd.DataFrame({make: test.make == make for make in flags}, dtype=float)
     test_flags[~test.make.isin(train.make)] += flags.mean()
 
     def fitted(terms: list[str]) -> tuple[brute_force.Regression, float]:
         fit = brute_force.least_squares(train[terms].join(flags.iloc[:, 1:]), train.price)
-        predicted = brute_force.with_intercept(test[terms].join(test_flags.iloc[:, 1:])) @ fit.estimates
-        return fit, np.corrcoef(test.price, predicted)[0, 1] ** 2
+        held_out = brute_force.with_intercept(test[terms].join(test_flags.iloc[:, 1:]))
+        return fit, np.corrcoef(test.price, held_out @ fit.estimates)[0, 1] ** 2
 
     terms = list(features.MEASURES)
     while True:
@@ -185,7 +186,8 @@ def test_adding_terms_back_matches_direct_fits_with_a_column_per_make(spark, rou
     expected = [("none", None, None, fit.adjusted_r_squared, test_r2)]
     for term in set(features.MEASURES) - set(terms):
         fit, test_r2 = fitted([term, *terms])
-        expected.append((term, fit.statistics[1], fit.inflation[0], fit.adjusted_r_squared, test_r2))
+        figures = fit.statistics[1], fit.inflation[0], fit.adjusted_r_squared
+        expected.append((term, *figures, test_r2))
     assert_same_rows(regression.car_price_add_back(spark, rough.dir, str(tmp_path)), expected)
     listed = published(spark, regression.car_price_add_back, tmp_path)["coefficients"].term
     assert set(listed) & set(features.MEASURES) == set(terms)

@@ -85,6 +85,7 @@ def test_job_uses_the_winner_of_a_repeatable_grid_search(spark, rough, tmp_path)
 
     tables = published(spark, digit_recognition, tmp_path)
     grid = tables["grid_search"].sort_values("setting_no")
+    assert grid.pop("converged").all()
     assert_same_rows(classifiers.digits_grid_search(spark, rough.dir), grid.values)
     best = grid.loc[grid.accuracy.idxmax()]
     assert best.is_best and grid.is_best.sum() == 1 and best.accuracy >= 0.8
@@ -117,5 +118,6 @@ def test_class_report_follows_from_its_own_matrices(spark, rough):
         assert dict(zip(rows.label, rows.predicted_as.map(sum))) == label_counts(rough)
         shares = np.stack(rows.predicted_as) / rows.label_images.sum()
         by_chance = shares.sum(axis=0) @ shares.sum(axis=1)
-        assert rows.kappa.unique() == pytest.approx([(shares.trace() - by_chance) / (1 - by_chance)])
+        kappa = (shares.trace() - by_chance) / (1 - by_chance)
+        assert rows.kappa.unique() == pytest.approx([kappa])
         assert rows.accuracy.unique() == pytest.approx([shares.trace()]) and shares.trace() >= 0.85

@@ -100,7 +100,8 @@ def test_a_stream_without_files_has_an_empty_table(spark, tmp_path):
 
 def test_a_late_line_writes_its_month_alone_and_lost_progress_is_refused(spark, rough, tmp_path):
     inbox, folder = tmp_path / "store_orders.parquet", tmp_path / "out" / "segment_monthly_stream"
-    late = "SELECT * REPLACE (-1::BIGINT AS row_id) FROM store_orders WHERE order_date = '15-03-2017'"
+    late = """SELECT * REPLACE (-1::BIGINT AS row_id) FROM store_orders
+        WHERE order_date = '15-03-2017'"""
     rough.variant(inbox, first="FROM store_orders")
     months = segment_monthly_stream(spark, str(tmp_path), str(folder.parent)).count()
     rough.variant(inbox, second=f"{late} UNION ALL FROM store_orders")
@@ -117,7 +118,8 @@ def test_a_late_line_writes_its_month_alone_and_lost_progress_is_refused(spark,
 def test_every_arriving_image_is_labelled_or_set_aside_once(spark, rough, tmp_path):
     early = "source_file = 'train' OR image_id % 2 = 0"
     for name, which in (("early", early), ("late", f"NOT ({early})")):
-        rough.variant(tmp_path / "digit_images.parquet", **{name: f"FROM digit_images WHERE {which}"})
+        delivery = {name: f"FROM digit_images WHERE {which}"}
+        rough.variant(tmp_path / "digit_images.parquet", **delivery)
         labels = digit_labelling_stream(spark, str(tmp_path), str(tmp_path / "out"))
     assert len(list(tmp_path.glob("out/*/models/v*"))) == 1
 

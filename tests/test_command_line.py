@@ -20,7 +20,8 @@ def test_a_job_runs_in_its_own_process_and_scans_its_input_sparingly(data_root,
     command = ["-m", "tallyforge", "loans", data_root / "sf0.001", tmp_path, "--master", "local[*]"]
     log = {"enabled": "true", "dir": tmp_path, "compress": "false", "rolling.enabled": "false"}
     options = [f"--conf spark.eventLog.{name}={value}" for name, value in log.items()]
-    options += ["--conf spark.sql.shuffle.partitions=4 --conf spark.sql.maxMetadataStringLength=999"]
+    options.append("--conf spark.sql.shuffle.partitions=4")
+    options.append("--conf spark.sql.maxMetadataStringLength=999")
     run = subprocess.run(
         [sys.executable, *command],
         cwd=Path(__file__).parents[1],
