@@ -86,7 +86,8 @@ class ClassModel:
         """Per document: `doc_id`, `n_tokens`, `n_known`, `score`, `perplexity`, `unigram_score`.
 
         Scores are log10 probabilities; the last is that under add-one word counts alone, which
-        shows what the classes gain. An empty text is its end token.
+        shows what the classes gain. An empty or null text is its end token. Every row is scored on
+        its own, whatever its id.
         """
         steps = self.log_steps()
         rough = materialize(
@@ -159,7 +160,8 @@ def fit_class_model(docs: DataFrame, training: Training = Training()) -> ClassMo
 
     width = FIXED + training.classes
     streams = materialize(_streams(docs, words))
-    clustering = exchange_clustering(streams, counts, width, training.max_sweeps, training.tolerance)
+    limits = training.max_sweeps, training.tolerance
+    clustering = exchange_clustering(streams, counts, width, *limits)
     if not clustering.converged:
         log.warning("Word classes still moved when the sweeps ended: %s", clustering.moved_shares)
     pairs = class_pairs(streams, clustering.classes, width)

@@ -52,7 +52,8 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
 
     A notice has the `word` (from 0) where its `phrase` starts, and its own families and
     restriction. All notices of a document apply, so the strictest gives its restriction; without
-    any, as in an empty text, that is 0. A family with no listed restriction counts as the strictest.
+    any, as in an empty or null text, that is 0. A family with no listed restriction counts as the
+    strictest. Every row is scanned on its own, whatever its id.
     """
     scanner = _Scanner(phrases)
     found = map_texts(docs, scanner.scan, f"n_words long, notices array<{_NOTICE}>")

@@ -49,7 +49,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """Per document: `doc_id` and its `spans`, of which an empty or null text has none.
 
     A span has a `kind`, and a `start` and `end` in code points. Spans are sorted by start and then
-    as in KINDS; those of different kinds may overlap.
+    as in KINDS; those of different kinds may overlap. Repeated rows each get their spans.
     """
     keys = docs.select(document_key().alias("doc"))
     found = lookup_join(keys, _spans(docs, bootstrap), ["doc"], "left")
@@ -69,14 +69,13 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
 
     A seed is certain. Any other value is as sure as its best pattern, times the share of its
     mentions that this pattern covers. Confidences never fall, so they settle; scoring ends when a
-    pass has brought no new pattern and hardly any more confidence. Copies of a value add no support.
+    pass has brought no new pattern and hardly any more confidence. Copies add no support.
     """
     seen = mentions.select("value", F.explode(_patterns()).alias("pattern"))
     totals = mentions.groupBy("value").agg(F.count("*").alias("total"))
     graph = materialize(seen.groupBy("pattern", "value").count())
-    links = materialize(
-        lookup_join(graph, totals, ["value"]).selectExpr("pattern", "value", "count / total AS share")
-    )
+    weighed = lookup_join(graph, totals, ["value"])
+    links = materialize(weighed.selectExpr("pattern", "value", "count / total AS share"))
     sizes = links.groupBy("pattern").agg((F.count("*") + bootstrap.doubt).alias("size"))
     certain = seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
 

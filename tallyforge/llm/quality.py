@@ -61,6 +61,7 @@ def judge_quality(
     """Per document: `doc_id`, the measures named in `report`, `kept` and `rejected_by`.
 
     Of several rules that reject a document, `rejected_by` names whichever came first in this run.
+    Every row is judged on its own, whatever its id.
     """
     order = [estimate.rule for estimate in plan_cascade(docs, rules)]
 

@@ -2,7 +2,7 @@
 
 A task takes one shard and one block of queries, both of bounded size, and searches the shard's ball
 tree. Shards are visited in growing waves. After each wave every query's kth best score so far is
-shared with all tasks of the next, which can then skip most of their trees and return next to nothing.
+shared with all tasks of the next, which use it to prune their trees and their results.
 """
 
 import math

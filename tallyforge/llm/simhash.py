@@ -52,7 +52,7 @@ def near_duplicate_groups(
     """Per document: `doc_id`, `fingerprint` and `group_id`.
 
     That is the least id reachable in steps of at most `max_bits` bits, null if the group has none.
-    Texts without words are linked like any others.
+    Null texts, texts without words and repeated rows are linked like any others.
     """
     return _with_leaders(docs, shingle_words, max_bits).select(
         "doc.doc_id", "fingerprint", F.col("leader.doc_id").alias("group_id")
@@ -62,7 +62,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """One row of each group, with the least id. Of rows that agree in id and text, any one stays."""
+    """One row of each group, with the least id. Of rows equal in id and text, any one stays."""
     grouped = _with_leaders(docs, shingle_words, max_bits)
     leaders = materialize(grouped.where("doc = leader").select("doc").distinct())
     return keyed_rows(docs).dropDuplicates(["doc"]).join(leaders, "doc", "semi").select("row.*")

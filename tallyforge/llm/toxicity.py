@@ -50,7 +50,10 @@ class ToxicityModel:
     risk: float | None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`doc_id` and a `score` from 0 to 1. Texts without features, as empty ones, score least."""
+        """`doc_id` and a `score` from 0 to 1. Every row gets one, whatever its id.
+
+        Texts without features, such as empty and null ones, score least.
+        """
         features, weights = _featuriser(docs.sparkSession, self.words), self.weights
 
         def probability(text: bytes) -> tuple[float]:
@@ -79,8 +82,8 @@ def fit_toxicity(
         return ToxicityModel([], np.log([prior / (1 - prior)]), None)
 
     features = _featuriser(docs.sparkSession, words)
-    known = per_worker(docs.sparkSession, _examples, map_texts(toxic, features, _FEATURES).toArrow())
-    width = len(words)
+    examples = map_texts(toxic, features, _FEATURES).toArrow()
+    known, width = per_worker(docs.sparkSession, _examples, examples), len(words)
     release(toxic)
 
     def train_shard(shard: pa.Table) -> pa.Table:

@@ -51,7 +51,8 @@ def test_counts_and_unigram_scores_match_plain_counting(spark, corpus, documents
     total, expected = counts.total(), []
     for doc_id, held_out, tokens in rows:
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
-        expected.append((doc_id, held_out, len(tokens), sum(t in counts for t in tokens), total, base))
+        known = sum(token in counts for token in tokens)
+        expected.append((doc_id, held_out, len(tokens), known, total, base))
     scores = language_model_scores(spark, corpus.dir).collect()
     assert_same_rows([row[:6] for row in scores], expected)
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
@@ -90,7 +91,8 @@ def test_scores_follow_from_recounted_transitions_and_emissions(spark, model, cl
         (n, sum(math.log10(weights[a, b] * (counts[token] + 1)) for a, b, token in steps(text)))
         for n, text in enumerate(texts)
     ]
-    assert_same_rows(model.score(as_docs(spark, enumerate(texts))).select("doc_id", "score"), expected)
+    scores = model.score(as_docs(spark, enumerate(texts)))
+    assert_same_rows(scores.select("doc_id", "score"), expected)
 
 
 def test_word_order_matters_to_the_classes_but_not_to_the_counts(spark, model):

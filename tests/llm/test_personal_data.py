@@ -80,7 +80,7 @@ def test_wording_learnt_in_one_pass_teaches_more_in_the_next(spark):
 
 def test_given_seeds_teach_a_new_kind_but_copies_and_common_wording_do_not(spark):
     staff = [f"Badge no. EMP-{number}" for number in range(7000, 7007)]
-    common = ["the EMP-7000", "the EMP-7001", "the EMP-7002", *(f"the ISO-900{n}" for n in range(5))]
+    common = [f"the EMP-700{n}" for n in range(3)] + [f"the ISO-900{n}" for n in range(5)]
     copies = ["host 10.0.0.1"] * 50 + ["host 20240131"]
     known = [("staff", text.split()[-1]) for text in staff[:-1]]
     bootstrap = Bootstrap(seeds=small_table(spark, known, "kind string, value string"))

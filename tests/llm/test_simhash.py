@@ -64,8 +64,8 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, crowd, as_on_a
     table = small_table(spark, zip(codes), "fingerprint long")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         links = hamming_links(table, max_bits=3, bucket_size=8).collect()
-    found, expected = (brute_force.components(codes, some) for some in (links, near_pairs(codes, 3)))
-    assert all(set(found[code]) == set(expected[code]) for code in codes)
+    expected = brute_force.components(codes, near_pairs(codes, 3))
+    assert brute_force.components(codes, links) == expected
 
 
 def test_one_whole_row_of_each_group_stays(spark):
