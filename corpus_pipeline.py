@@ -2,7 +2,8 @@
 
 Every stage is stored as Parquet in the cluster's shared folder before the next one reads it. All
 but the last return the columns that they were given, extra ones too, with `n_chars` following any
-change of the text. A null text counts as empty, other nulls are passed on, and no rows give no rows.
+change of the text. A null text counts as empty, other nulls are passed on, and an empty table stays
+empty.
 """
 
 import argparse
