@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.models.additive import Inputs
+from tallyforge.models.additive import AdditiveModel, Inputs
 from tallyforge.models.logistic import Fitting, logistic_regression, probability
 from tallyforge.operators.encoding import two_level_flag
 from tallyforge.operators.evaluation import gain_and_lift, roc_curve, separation
@@ -32,25 +32,35 @@ def loan_default_model(
     Closed loans are split into 'train' and 'test'; the others are only scored. Every training
     level has a term, and a missing measure stands at its training mean.
     """
-    loans = materialize(model_inputs(read_loans(spark, data_dir)))
+    loans = materialize(_model_inputs(read_loans(spark, data_dir)))
     train = loans.where(F.col("split") == "train")
     inputs = Inputs.of(train, MEASURES, CATEGORIES)
     with logistic_regression(train, inputs.terms, F.col("actual"), inputs.levels, fitting) as fits:
         fit = fits.fit()
-    model, risk = inputs.model(spark, fit), probability(F.col("score")).alias("probability")
+    model = inputs.model(spark, fit)
 
     with publish_report(spark, "loan_default_model", output_dir) as report:
         report.add("coefficients", fitting.coefficients, spark, fit)
         model.store(report)
-        scored = model.score(loans).select("loan_id", "actual", "split", risk)
-        scores = report.write("scores", scored)
+        scores = report.write("scores", _scored(loans, model))
         test = scores.where(F.col("split") == "test")
         report.add("test_ks", lambda: separation(roc_curve(test)))
         report.add("test_gain_and_lift", gain_and_lift, test, "loan_id")
     return scores
 
 
-def model_inputs(lines: DataFrame) -> DataFrame:
+def score_loans(lines: DataFrame, model_path: str) -> DataFrame:
+    """The `probability` of default of any loans, by the model stored in a report of that job."""
+    model = AdditiveModel.load(lines.sparkSession, model_path)
+    return _scored(_model_inputs(lines), model).select("loan_id", "probability")
+
+
+def _scored(loans: DataFrame, model: AdditiveModel) -> DataFrame:
+    risk = probability(F.col("score")).alias("probability")
+    return model.score(loans).select("loan_id", "actual", "split", risk)
+
+
+def _model_inputs(lines: DataFrame) -> DataFrame:
     """The latest line of each loan, as the model sees it."""
     fields = typed_fields()
     actual = two_level_flag(F.col("loan_status"), one=DEFAULTED, zero=REPAID)

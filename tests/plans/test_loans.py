@@ -5,7 +5,7 @@ import pytest
 
 from tallyforge.plans.loans import attributes, cleaning, distributions, plain_sql
 from tallyforge.plans.loans.job import loan_default_drivers
-from tallyforge.plans.loans.risk import loan_default_model
+from tallyforge.plans.loans.risk import loan_default_model, score_loans
 from tallyforge.sources.reports import report_folder
 from tests import brute_force
 from tests.support import assert_same_rows, name_of, published
@@ -127,6 +127,10 @@ def test_default_model_scores_the_latest_line_of_every_loan(spark, rough, tmp_pa
     facts = scores.selectExpr("loan_id", "actual", "split = 'score'", "probability BETWEEN 0 AND 1")
     assert_same_rows(facts, expected)
 
+    stored = report_folder(spark, "loan_default_model", str(tmp_path)).current_path()
+    again = score_loans(cleaning.read_loans(spark, rough.dir), stored)
+    assert_same_rows(again, scores.select(again.columns).collect())
+
 
 def test_a_rare_bad_grade_has_its_own_term(spark, rough, tmp_path):
     rare = """loan_id IN (SELECT loan_id FROM loans GROUP BY loan_id
