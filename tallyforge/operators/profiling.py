@@ -13,22 +13,22 @@ from tallyforge.operators.reshape import stack_tables, unpivot_text
 from tallyforge.sources.tables import small_table
 from tallyforge.sources.workspace import materialize
 
-ALL_COLUMNS = "*"
-
 _GLIMPSE_ROWS = 100
 
 
-def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Cells and null cells per group and column, and under '*' for all columns."""
+def null_counts(df: DataFrame, by: Sequence[str] = (), total_name: str = "*") -> DataFrame:
+    """Cells and null cells per group and column, and under `total_name` for all columns."""
     per_column = ", ".join(f"count(*) - count({quoted(name)})" for name in df.columns)
     counted = df.groupBy(*by).agg(
         F.count("*").alias("_rows"), F.expr(f"array({per_column})").alias("_nulls")
     )
-    return _null_table(counted, df.columns, by)
+    return _null_table(counted, df.columns, by, total_name)
 
 
-def _null_table(counted: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    names = constant_array([*columns, ALL_COLUMNS], "string")
+def _null_table(
+    counted: DataFrame, columns: Sequence[str], by: Sequence[str] = (), total_name: str = "*"
+) -> DataFrame:
+    names = constant_array([*columns, total_name], "string")
     column = F.posexplode(names).alias("_index", "column_name")
     is_total = F.col("_index") == len(columns)
     cells = F.col("_rows") * F.when(is_total, len(columns)).otherwise(1)
