@@ -64,12 +64,13 @@ SEED_FORMS = (
         r"|\b(?=\w{8})(?<=(?i:password|secret|token|api_key)\"? ?[=:] ?[\"']?)[A-Za-z]*+[0-9]\w*+",
     ),
 )
-# Six or more digits in groups, and tokens of six or more characters with a digit or an @.
+# Tokens of six or more characters that mix letters with a digit or an @, and six or more digits in
+# groups.
 _CANDIDATES = Form(
     None,
     "[0-9@]",
-    r"(?<![\w@./-])(?:\(?[0-9](?:[\x20().-]{0,2}+[0-9]){5,}+(?![\w@])"
-    r"|(?=[A-Za-z_./-]*+[0-9@])[\w@](?:[./-]?+[\w@]){5,}+)",
+    r"(?<![\w@./-])(?:(?=[A-Za-z_./-]*+[0-9@])(?=[0-9./-]*+[A-Za-z_@])[\w@](?:[./-]?+[\w@]){5,}+"
+    r"|\(?(?=(?:[0-9][\x20()./-]{0,2}+){6})[0-9]++(?:[\x20()./-]{1,2}+[0-9]++(?![\w@]))*+)",
 )
 
 

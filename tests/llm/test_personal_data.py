@@ -95,7 +95,7 @@ def test_overlaps_credentials_and_endless_runs_are_redacted_in_one_piece(spark):
         f'Token = "abcdef0123", AKIA{"Q" * 16}': 'Token = "[SECRET]", [SECRET]',
         "Password: forgotten": "Password: forgotten",
         "a@b" + ".c" * 50_000: "[EMAIL]",
-        "7 " * 50_000 + "z" * 200_000 + "@": "7 " * 50_000 + "z" * 200_000 + "@",
+        " 7" * 200_000 + "z" * 200_000 + "@": " 7" * 200_000 + "z" * 200_000 + "@",
         "é 1.1.1.1;" * 20_000: "é [IP];" * 20_000,
         "": "",
         None: None,
