@@ -69,7 +69,8 @@ def fit_toxicity(
     """Learn from the documents, of which those with a `doc_id` in `confirmed` are known toxic.
 
     `prior` is the share of all documents that is toxic. With no confirmed document, or no word
-    that sets them apart, every text scores the prior.
+    that sets them apart, every text scores the prior. Rows equal in id and text are trained on
+    once, so that no flood of them can swell a shard.
     """
     if not 0 < prior < 1:
         raise ValueError(f"The prior must lie between 0 and 1, not at {prior}")
@@ -95,6 +96,7 @@ def fit_toxicity(
 
     averaged = (
         map_texts(docs, lambda t: (xxh32_intdigest(t), *features(t)), f"draw long, {_FEATURES}")
+        .distinct()
         .groupBy(F.pmod(F.xxhash64("doc_id", "draw"), math.ceil(rows / training.shard_rows)))
         .applyInArrow(train_shard, "place long, value double")
         .groupBy("place")
