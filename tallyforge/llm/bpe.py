@@ -42,13 +42,13 @@ class BytePairCodec:
         _check_supported(json.loads(definition))
         self._model = per_worker(spark, _Model, definition, piece_splitter(_PIECES))
 
-    def encode_text(self, text: bytes) -> bytes:
-        """The packed ids of one UTF-8 text."""
-        return self._model().encode(text)
+    def encode_texts(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of each UTF-8 text; this is an encoder that packing can use."""
+        return list(map(self._model().encode, texts))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and the packed `token_ids` of every document; an empty text has none."""
-        return map_texts(docs, lambda text: (self.encode_text(text),), "token_ids binary")
+        return map_texts(docs, lambda text: (self._model().encode(text),), "token_ids binary")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """`doc_id` and the `text` of packed `token_ids`.
@@ -68,7 +68,7 @@ class BytePairCodec:
         """`doc_id`, `token_ids` and the text `decoded` from them, in one pass."""
 
         def there_and_back(text: bytes) -> tuple[bytes, str]:
-            ids = self.encode_text(text)
+            ids = self._model().encode(text)
             return ids, self._model().decode(ids)
 
         return map_texts(docs, there_and_back, "token_ids binary, decoded string")

@@ -26,6 +26,7 @@ _COLUMNS = """doc_id long, start long, doc_tokens long, token_ids binary,
 # A merging task takes the leftovers of at most this many earlier tasks.
 _FAN_IN = 64
 _BATCH_ROWS = 1024
+_ENCODED_AT_ONCE = 4 << 20
 # A sequence's id is made of the round, the task and a number within the task.
 _TASK_BITS, _NUMBER_BITS = 22, 28
 
@@ -61,10 +62,9 @@ def pack_documents(
     ending = pack_ids([separator])
 
     def documents(batches: Batches) -> Iterator[_Piece]:
-        for doc_ids, block in text_blocks(batches):
-            for doc_id, text in zip(doc_ids.to_pylist(), block):
-                ids = encode(text) + ending
-                yield _Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
+        for doc_ids, block in text_blocks(batches, _ENCODED_AT_ONCE):
+            for doc_id, ids in zip(doc_ids.to_pylist(), encode(block)):
+                yield _Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + ending)
 
     rounds = [_pack_round(raw_texts(docs), documents, layout, number=0, last=False)]
     while tokens := _leftovers(rounds[-1]).agg(F.sum("length")).first()[0]:

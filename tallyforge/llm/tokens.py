@@ -29,8 +29,8 @@ LETTER_OF_BYTE = {byte: byte for byte in _PRINTABLE} | {
 _LAST_BASIC_CHARACTER = 0xFFFF
 _LONGEST_REMEMBERED = 64
 
-# Turns a UTF-8 text into packed ids, inside a task.
-Encoder = Callable[[bytes], bytes]
+# Turns UTF-8 texts into the packed ids of each, inside a task.
+Encoder = Callable[[list[bytes]], list[bytes]]
 Splitter = Callable[[str], list[str]]
 
 
@@ -51,7 +51,7 @@ def unpack_ids(packed: bytes) -> tuple[int, ...]:
 
 def piece_encoder(
     special: Mapping[str, int], split: Splitter, piece_ids: Callable[[str], bytes]
-) -> Encoder:
+) -> Callable[[bytes], bytes]:
     """Gives the `special` tokens in a text their ids, and encodes the pieces between them."""
     longest_first = sorted(special, key=len, reverse=True)
     specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")

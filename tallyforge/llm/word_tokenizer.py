@@ -1,17 +1,21 @@
 """Fast encoding with a `tokenizers` BPE that lowers case, drops white space and marks word ends.
 
-Nearly every word of a corpus has been met before, so the library merges each only once per worker.
-Its own normalising and splitting track offsets, which makes them ten times slower than Python's.
+A text's ids are those of its words, so only the different words of a block of texts are normalised
+and split. Nearly all their pieces have been met before; the library merges each once per worker.
 """
 
 import json
 import unicodedata
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tallyforge.llm.tokens import (
+    ID_BYTES,
     LETTER_OF_BYTE,
     Encoder,
     Splitter,
@@ -30,6 +34,8 @@ _STEPS = [
     ("Split", {"Regex": _PIECES.format(letter=r"\p{L}", digit=r"\p{N}", space=r"\s")}),
     ("ByteLevel", None),
 ]
+# Words are encoded in one go with a space after each, which gets this stand-in for an id.
+_WORD_END = 2**32 - 1
 
 
 def word_encoder(spark: SparkSession, path: str | Path) -> Encoder:
@@ -43,24 +49,41 @@ def word_encoder(spark: SparkSession, path: str | Path) -> Encoder:
     steps += (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
     if [(step["type"], step.get("pattern")) for step in steps] != _STEPS:
         raise ValueError(f"{path} is not a lower-case byte-level tokenizer of words")
-    encoder = per_worker(spark, _encoder, source, piece_splitter(_PIECES))
-    return lambda text: encoder()(text)
+    encoder = per_worker(spark, _encoder, source, piece_splitter(f" |{_PIECES}"))
+    return lambda texts: encoder()(texts)
 
 
 def _encoder(source: str, split: Splitter) -> Encoder:
     tokenizer = Tokenizer.from_str(source)
-    normalise, merge = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
+    normaliser = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
     special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
+    merge = tokenizer.model.tokenize
 
     def pieces(text: str) -> list[str]:
-        # Python agrees with the library except on a final sigma and on characters new to it.
-        plain = "Σ" not in text and text.replace("\n", " ").isprintable()
-        if plain and unicodedata.is_normalized("NFC", text):
+        # Python is far faster, and agrees except on a final sigma and on characters new to it.
+        if "Σ" not in text and text.isprintable() and unicodedata.is_normalized("NFC", text):
             return split(text.lower())
-        return split(normalise(text))
+        return split(normaliser.normalize_str(text))
 
     def piece_ids(piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(LETTER_OF_BYTE)
-        return pack_ids([token.id for token in merge(letters)])
+        return pack_ids([_WORD_END] if piece == " " else [token.id for token in merge(letters)])
 
-    return piece_encoder(special, pieces, piece_ids)
+    encode_words = piece_encoder(special, pieces, piece_ids)
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False)
+        per_word = _cut_at_word_ends(encode_words(b" ".join([*different, b""]))).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"").to_pylist()
+
+    return encode
+
+
+def _cut_at_word_ends(packed: bytes) -> pa.BinaryArray:
+    ids = np.frombuffer(packed, "<u4")
+    ends = np.flatnonzero(ids == _WORD_END)
+    offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * ID_BYTES
+    buffers = None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))
+    return pa.Array.from_buffers(pa.binary(), len(ends), buffers)

@@ -32,10 +32,12 @@ def raw_texts(docs: DataFrame, key: Column | str = "doc_id") -> DataFrame:
     return texts(docs).select(key, F.col("text").cast("binary"))
 
 
-def text_blocks(batches: Batches) -> Iterator[tuple[pa.Array, list[bytes]]]:
+def text_blocks(
+    batches: Batches, block_bytes: int = BLOCK_BYTES
+) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """The keys and texts in a task's `raw_texts`, about a block's worth of text at a time."""
     for batch in batches:
-        blocks = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // BLOCK_BYTES
+        blocks = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // block_bytes
         _, starts, sizes = np.unique(blocks, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes):
             block = batch.slice(start, size)

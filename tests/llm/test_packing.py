@@ -12,6 +12,10 @@ from tallyforge.llm.tokens import pack_ids, tokenizer_file, unpack_ids
 from tests.llm.samples import as_docs
 
 
+def id_per_byte(texts: list[bytes]) -> list[bytes]:
+    return [pack_ids(text) for text in texts]
+
+
 def sequence_lengths(pieces: list) -> list[int]:
     """The tokens in each sequence, after asserting that its pieces leave no gap."""
     sequences = defaultdict(list)
@@ -44,7 +48,7 @@ def test_pieces_go_to_the_tightest_window_and_the_fullest_is_closed(spark):
     assert [[piece.length for piece in window] for window in closed] == [[7, 2], [10], [10]]
     assert [[piece.length for piece in window] for window in packer.drain()] == [[5, 4], [6, 3]]
 
-    uncut = pack_documents(docs, pack_ids, 1, Layout(capacity=10, open_windows=2, max_padding=10))
+    uncut = pack_documents(docs, id_per_byte, 1, Layout(capacity=10, open_windows=2, max_padding=10))
     assert sorted(piece.length for piece in uncut.collect()) == [2, 3, 4, 5, 6, 7, 10, 10]
 
 
@@ -53,7 +57,7 @@ def test_leftovers_of_many_tasks_merge_and_assemble_into_the_texts(spark, monkey
     monkeypatch.setattr("tallyforge.llm.corpus.spread", lambda docs: docs.repartition(12))
     chance, layout = random.Random(4), Layout(capacity=16, open_windows=3, max_padding=0)
     texts = {n: "".join(chance.choices("abc", k=chance.randint(0, 40))) for n in range(200)}
-    table = pack_documents(as_docs(spark, texts.items()), pack_ids, ord("."), layout)
+    table = pack_documents(as_docs(spark, texts.items()), id_per_byte, ord("."), layout)
     pieces = table.orderBy("start").collect()
     assert sum(length < 16 for length in sequence_lengths(pieces)) <= 1
     assert len({piece.sequence_id >> 50 for piece in pieces}) > 2

@@ -31,8 +31,8 @@ def codec(spark):
 def agrees(request, spark, codec):
     """Whether one of our encoders gives a text the ids that the library gives it."""
     theirs, path = library(request.param), tokenizer_file(request.param)
-    ours = codec.encode_text if request.param == BYTE_TOKENIZER else word_encoder(spark, path)
-    return lambda text: ours(text.encode()) == pack_ids(theirs.encode(text).ids)
+    ours = codec.encode_texts if request.param == BYTE_TOKENIZER else word_encoder(spark, path)
+    return lambda text: ours([text.encode(), b""]) == [pack_ids(theirs.encode(text).ids), b""]
 
 
 @given(text=TEXTS)
