@@ -27,7 +27,7 @@ _COLUMNS = """doc_id long, start long, doc_tokens long, token_ids binary,
 _FAN_IN = 64
 _BATCH_ROWS = 1024
 _ENCODED_AT_ONCE = 4 << 20
-# A sequence's id is made of the round, the task and a number within the task.
+# A sequence's id is made of the level of merging, the task and a number within the task.
 _TASK_BITS, _NUMBER_BITS = 22, 28
 
 
@@ -54,10 +54,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
-    A document is its ids and then the `separator`, so an empty one has one token. A piece has the
-    `length` ids of document `doc_id` from `start` on, out of `doc_tokens`, as packed `token_ids`.
-    It lies in sequence `sequence_id` at `offset`. Sequence ids leave gaps, and which pieces share
-    a sequence depends on how the input is partitioned.
+    A document is its ids and then the `separator`, so an empty or null text has one token. Every
+    row is packed, whatever its id. A piece has the `length` ids of document `doc_id` from `start`
+    on, out of `doc_tokens`, as packed `token_ids`. It lies in sequence `sequence_id` at `offset`.
+    Sequence ids leave gaps, and which pieces share a sequence depends on the input's partitions.
     """
     ending = pack_ids([separator])
 
@@ -66,17 +66,17 @@ def pack_documents(
             for doc_id, ids in zip(doc_ids.to_pylist(), encode(block)):
                 yield _Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + ending)
 
-    rounds = [_pack_round(raw_texts(docs), documents, layout, number=0, last=False)]
-    while tokens := _leftovers(rounds[-1]).agg(F.sum("length")).first()[0]:
+    levels = [_pack_level(raw_texts(docs), documents, layout, number=0, last=False)]
+    while tokens := _leftovers(levels[-1]).agg(F.sum("length")).first()[0]:
         tasks = math.ceil(tokens / (_FAN_IN * layout.open_windows * layout.capacity))
-        dealt = _leftovers(rounds[-1]).repartition(tasks)
+        dealt = _leftovers(levels[-1]).repartition(tasks)
         longest_first = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "start")
-        rounds.append(_pack_round(longest_first, _stored, layout, len(rounds), last=tasks == 1))
-    return reduce(DataFrame.union, rounds).where("sequence_id IS NOT NULL")
+        levels.append(_pack_level(longest_first, _stored, layout, len(levels), last=tasks == 1))
+    return reduce(DataFrame.union, levels).where("sequence_id IS NOT NULL")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, layout: Layout = Layout()) -> DataFrame:
-    """Per `sequence_id`: its `token_ids`, padded to capacity, and its pieces' `lengths` in order."""
+    """Per `sequence_id`: its `token_ids`, padded to capacity, and its pieces' `lengths`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, layout.capacity * ID_BYTES, F.lit(pack_ids([pad_id])))
@@ -150,7 +150,7 @@ class _Packer:
             yield window.pieces
 
 
-def _pack_round(
+def _pack_level(
     rows: DataFrame,
     read: Callable[[Batches], Iterator[_Piece]],
     layout: Layout,

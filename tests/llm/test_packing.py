@@ -26,7 +26,7 @@ def sequence_lengths(pieces: list) -> list[int]:
     return [own[-1].offset + own[-1].length for own in sequences.values()]
 
 
-def test_every_id_of_the_corpus_lies_in_one_piece_of_a_nearly_full_sequence(spark, corpus, documents):
+def test_every_id_lies_in_one_piece_of_a_nearly_full_sequence(spark, corpus, documents):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
     encoded = [(doc_id, [*tokenizer.encode(text or "").ids, 1]) for doc_id, text in documents]
     ids_of = {(doc_id, len(ids)): ids for doc_id, ids in encoded}
@@ -41,14 +41,14 @@ def test_every_id_of_the_corpus_lies_in_one_piece_of_a_nearly_full_sequence(spar
 
 
 def test_pieces_go_to_the_tightest_window_and_the_fullest_is_closed(spark):
-    sizes = [5, 7, 2, 4, 6, 23]
+    sizes, layout = [5, 7, 2, 4, 6, 23], Layout(capacity=10, open_windows=2, max_padding=10)
     docs = as_docs(spark, [(size, "x" * (size - 1)) for size in sizes]).coalesce(1)
-    packer = packing._Packer(Layout(capacity=10, open_windows=2, max_padding=10))
+    packer = packing._Packer(layout)
     closed = packer.add(packing._Piece(size, 0, size, pack_ids([0] * size)) for size in sizes)
     assert [[piece.length for piece in window] for window in closed] == [[7, 2], [10], [10]]
     assert [[piece.length for piece in window] for window in packer.drain()] == [[5, 4], [6, 3]]
 
-    uncut = pack_documents(docs, id_per_byte, 1, Layout(capacity=10, open_windows=2, max_padding=10))
+    uncut = pack_documents(docs, id_per_byte, 1, layout)
     assert sorted(piece.length for piece in uncut.collect()) == [2, 3, 4, 5, 6, 7, 10, 10]
 
 
@@ -62,7 +62,8 @@ def test_leftovers_of_many_tasks_merge_and_assemble_into_the_texts(spark, monkey
     assert sum(length < 16 for length in sequence_lengths(pieces)) <= 1
     assert len({piece.sequence_id >> 50 for piece in pieces}) > 2
 
-    sequences = {row[0]: unpack_ids(row[1]) for row in assemble_sequences(table, 0, layout).collect()}
+    assembled = assemble_sequences(table, 0, layout).collect()
+    sequences = {row.sequence_id: unpack_ids(row.token_ids) for row in assembled}
     restored = defaultdict(str)
     for piece in pieces:
         ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]

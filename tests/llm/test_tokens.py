@@ -15,7 +15,7 @@ from tests.llm.samples import ODD_ROWS, as_docs
 from tests.support import assert_same_rows
 
 AWKWARD = ["'s", "'LL", " ", "  ", "\n", "\x85", "aaa", "Σ", "é", "1", "<|endoftext|>"]
-TEXTS = strategies.lists(strategies.sampled_from(AWKWARD) | strategies.text(max_size=4)).map("".join)
+PARTS = strategies.sampled_from(AWKWARD) | strategies.text(max_size=4)
 
 
 def library(name: str) -> Tokenizer:
@@ -35,7 +35,7 @@ def agrees(request, spark, codec):
     return lambda text: ours([text.encode(), b""]) == [pack_ids(theirs.encode(text).ids), b""]
 
 
-@given(text=TEXTS)
+@given(text=strategies.lists(PARTS).map("".join))
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 def test_any_text_gets_the_ids_of_the_library(agrees, text):
     assert agrees(text)
@@ -69,9 +69,9 @@ def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, codec
 
 def test_a_full_memory_forgets_the_latest_pieces_only(monkeypatch):
     monkeypatch.setattr(tokens, "WORKER_WORDS", 4)
-    worked_out = []
-    encode = tokens.piece_encoder({}, list, lambda piece: worked_out.append(piece) or piece.encode())
-    assert encode(b"abcdeabd") == b"abcdeabd" and worked_out == list("abcded")
+    computed = []
+    encode = tokens.piece_encoder({}, list, lambda piece: computed.append(piece) or piece.encode())
+    assert encode(b"abcdeabd") == b"abcdeabd" and computed == list("abcded")
 
 
 def test_a_tokenizer_of_the_other_kind_is_refused(spark):
