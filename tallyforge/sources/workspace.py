@@ -3,7 +3,9 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import closing
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,14 +89,31 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives the optimizer a measured size instead of a guessed one.
     """
-    path = scratch_path(df.sparkSession, "table")
+    path = f"{_step_folder.get() or scratch_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
     table = store(df, path, **_NO_SUCCESS_MARKER)
     _scratch_tables[table] = path
     return table
 
 
+def materialize_step(step: Callable[..., DataFrame], df: DataFrame, *arguments) -> DataFrame:
+    """Materialize `step(df, *arguments)`, and free every table that it materialized on the way."""
+    folder = scratch_path(df.sparkSession, "step")
+    entered = _step_folder.set(folder)
+    try:
+        rows = step(df, *arguments)
+    finally:
+        _step_folder.reset(entered)
+    result = materialize(rows)
+    _remove(df.sparkSession, folder)
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned and that nothing will read again."""
     for table in tables:
-        file_system, location = locate(table.sparkSession, _scratch_tables.pop(table))
-        file_system.delete(location, True)
+        _remove(table.sparkSession, _scratch_tables.pop(table))
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = locate(spark, own_path)
+    file_system.delete(location, True)

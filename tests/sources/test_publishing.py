@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyforge.sources import layers
 from tallyforge.sources.reports import publish_report, report_folder
 from tallyforge.sources.versions import VersionedFolder
-from tallyforge.sources.workspace import materialize, release, shared_folder
+from tallyforge.sources.workspace import materialize, materialize_step, release, shared_folder
 from tests.support import assert_same_rows
 
 
@@ -66,6 +66,18 @@ def test_only_scratch_tables_can_be_released(spark, rough):
         release(spark.read.parquet(f"{rough.dir}/films.parquet"))
 
 
+def test_a_step_leaves_only_its_result_behind(spark):
+    files = []
+
+    def doubled(numbers, times):
+        inner = materialize_step(doubled, numbers, times - 1) if times > 1 else materialize(numbers)
+        files.extend(Path(file.removeprefix("file:")) for file in inner.inputFiles())
+        return inner.selectExpr("2 * id AS id")
+
+    assert_same_rows(materialize_step(doubled, spark.range(2), 2), [(0,), (4,)])
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_failed_background_step_keeps_the_previous_report(spark, tmp_path):
     with publish_report(spark, "job", str(tmp_path)) as report:
         report.add("rows", spark.range, 1)
