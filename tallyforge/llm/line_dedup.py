@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.corpus import WORD, document_key, edit_texts, let, whole_text
 from tallyforge.llm.suffix_array import SuffixArray
 from tallyforge.operators.joins import lookup_join
-from tallyforge.sources.workspace import materialize, release
+from tallyforge.sources.workspace import materialize, materialize_step
 
 # Shorter runs, such as a lone "Yes.", recur by chance.
 MIN_WORDS = 5
@@ -23,8 +23,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     The first occurrence of a line always stays. So does every row: a document that is a copy
     throughout is left with an empty text, and a null text stays null.
     """
-    runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines")))
-    edits = materialize(_later_copies(docs).groupBy("doc").agg(runs.alias("edits")))
+    edits = materialize_step(_runs_per_document, docs)
     return edit_texts(docs, edits, lambda text, found: _without_runs(text, found, min_words))
 
 
@@ -42,9 +41,14 @@ def repeated_line_runs(docs: DataFrame) -> DataFrame:
     )
 
 
+def _runs_per_document(docs: DataFrame) -> DataFrame:
+    runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines")))
+    return _later_copies(docs).groupBy("doc").agg(runs.alias("edits"))
+
+
 def _later_copies(docs: DataFrame) -> DataFrame:
     """Equal stretches have equal suffixes, so only the first of each enters the suffix array."""
-    stretches = _recurring_stretches(docs)
+    stretches = materialize_step(_recurring_stretches, docs)
     firsts = materialize(stretches.groupBy("lines").agg(F.min("place").alias("source")))
     whole = (
         lookup_join(stretches, firsts, ["lines"])
@@ -71,7 +75,7 @@ def _recurring_stretches(docs: DataFrame) -> DataFrame:
         )
     )
     recurring = materialize(lines.groupBy("line").count().where("count > 1").select("line"))
-    stretches = materialize(
+    return (
         lookup_join(lines, recurring, ["line"])
         .groupBy("sequence")
         .agg(F.sort_array(F.collect_set(F.struct("position", "line"))).alias("found"))
@@ -83,8 +87,6 @@ def _recurring_stretches(docs: DataFrame) -> DataFrame:
         )
         .select(F.struct("sequence", "position").alias("place"), "lines")
     )
-    release(lines, recurring)
-    return stretches
 
 
 def _without_runs(text: Column, runs: Column, min_words: int) -> Column:

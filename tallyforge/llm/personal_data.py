@@ -16,7 +16,7 @@ from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.llm.corpus import document_key, edit_texts, let
 from tallyforge.llm.mentions import SEED_FORMS, find_mentions
 from tallyforge.operators.joins import lookup_join
-from tallyforge.sources.workspace import materialize, release
+from tallyforge.sources.workspace import materialize, materialize_step
 
 DISCOVERED = "identifier"
 KINDS = [*(form.kind for form in SEED_FORMS), DISCOVERED]
@@ -52,7 +52,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     as in KINDS; those of different kinds may overlap. Repeated rows each get their spans.
     """
     keys = docs.select(document_key().alias("doc"))
-    found = lookup_join(keys, _spans(docs, bootstrap), ["doc"], "left")
+    found = lookup_join(keys, materialize_step(_spans, docs, bootstrap), ["doc"], "left")
     return found.select("doc.doc_id", F.coalesce("edits", F.array()).alias("spans"))
 
 
@@ -61,7 +61,7 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
     Spans that overlap are replaced together, by the kind of the first.
     """
-    return edit_texts(docs, _spans(docs, bootstrap), _redacted)
+    return edit_texts(docs, materialize_step(_spans, docs, bootstrap), _redacted)
 
 
 def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -90,13 +90,11 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
         )
         patterns, total = trusted.agg(F.count("*"), sum_or_zero("confidence")).first()
         if patterns == patterns_before and total - total_before <= _SETTLED * patterns:
-            release(graph, links)
             return trusted
         implied = lookup_join(links, trusted, ["pattern"])
         both = certain.union(implied.selectExpr("value", "kind", "confidence * share"))
         best = both.groupBy("value", "kind").agg(F.max("confidence").alias("confidence"))
         values, patterns_before, total_before = materialize(best), patterns, total
-        release(trusted)
 
 
 def _patterns() -> Column:
@@ -134,14 +132,12 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     order = F.array_position(F.lit(KINDS), F.col("kind")).alias("order")
     ordered = F.sort_array(F.collect_set(F.struct("start", order, "kind", "end")))
     edits = F.transform(ordered, lambda span: span.dropFields("order"))
-    spans = materialize(
+    return (
         recognised.select(*where, "kind")
         .union(discovered.withColumn("kind", F.lit(DISCOVERED)))
         .groupBy("doc")
         .agg(edits.alias("edits"))
     )
-    release(mentions, seeds, trusted)
-    return spans
 
 
 def _redacted(text: Column, spans: Column) -> Column:

@@ -20,7 +20,7 @@ from tallyforge.llm.gray_index import GrayIndex, gray_rank
 from tallyforge.llm.workers import Batches, map_texts
 from tallyforge.operators.components import connected_components
 from tallyforge.operators.joins import lookup_join
-from tallyforge.sources.workspace import materialize
+from tallyforge.sources.workspace import materialize, materialize_step
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -111,6 +111,10 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFra
         key=document_key().alias("doc"),
     )
     hashed = materialize(hashed)
+    return lookup_join(hashed, materialize_step(_leaders, hashed, max_bits), ["fingerprint"])
+
+
+def _leaders(hashed: DataFrame, max_bits: int) -> DataFrame:
     codes = materialize(hashed.groupBy("fingerprint").agg(F.min("doc").alias("first")))
     roots = connected_components(hamming_links(codes, max_bits)).toDF("fingerprint", "root")
     rooted = materialize(
@@ -119,8 +123,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFra
         )
     )
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    led = materialize(lookup_join(rooted, leaders, ["root"]).select("fingerprint", "leader"))
-    return lookup_join(hashed, led, ["fingerprint"])
+    return lookup_join(rooted, leaders, ["root"]).select("fingerprint", "leader")
 
 
 def _finer_masks(varying: Column, parts: int) -> Column:
