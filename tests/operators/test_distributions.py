@@ -1,3 +1,5 @@
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -27,7 +29,8 @@ def test_summaries_are_exact_across_slices(spark, as_on_a_cluster):
 
 
 def test_a_quantile_that_falls_on_a_value_is_exactly_that_value(spark):
-    edges = quantiles.quantile_edges(spark.range(91).selectExpr("id / 7 AS x"), "x", 10)
+    tenths = [Fraction(k, 10) for k in range(11)]
+    edges = quantiles.exact_quantiles(spark.range(91).selectExpr("id / 7 AS x"), "x", tenths)
     assert edges == [9 * k / 7 for k in range(11)]
 
 
