@@ -11,10 +11,14 @@ from weakref import WeakKeyDictionary
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.operators.sizing import input_splits
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Nobody looks for a scratch table before its write has returned.
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# A table made from less than this per task would be mostly the overhead of its files.
+_LEAST_TASK_BYTES = 1 << 18
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
@@ -95,6 +99,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_compact(df: DataFrame) -> DataFrame:
+    """Materialize rows no larger than their inputs, with as many tasks as those are worth.
+
+    This suits loops, whose tables may shrink far below what the session's partitions are sized for.
+    """
+    return materialize(df.coalesce(input_splits(df, _LEAST_TASK_BYTES)))
+
+
 def materialize_step(step: Callable[..., DataFrame], df: DataFrame, *arguments) -> DataFrame:
     """Materialize `step(df, *arguments)`, and free every table that it materialized on the way."""
     folder = scratch_path(df.sparkSession, "step")
