@@ -12,11 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup_join
-from tallyforge.operators.sizing import input_splits
-from tallyforge.sources.workspace import materialize, release
-
-# A table made from less than this per task would be mostly the overhead of its files.
-_LEAST_TASK_BYTES = 1 << 18
+from tallyforge.sources.workspace import materialize_compact, release
 
 
 @dataclass(frozen=True)
@@ -68,11 +64,6 @@ class SuffixArray:
         return maximal.where("maximal").drop("maximal")
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Levels shrink fast, so each is written by as many tasks as its own size is worth."""
-    return materialize(df.coalesce(input_splits(df, _LEAST_TASK_BYTES)))
-
-
 def _place() -> Column:
     return F.struct("sequence", "position").alias("place")
 
@@ -83,7 +74,7 @@ def _rank_and_pair(suffixes: DataFrame, span: int) -> DataFrame:
     A key is `complete` if all those symbols exist and may recur. Only distinct keys are sorted.
     """
     keys = suffixes.groupBy("key").count().orderBy("key")
-    ranks = _stored(keys.withColumn("rank", F.monotonically_increasing_id()))
+    ranks = materialize_compact(keys.withColumn("rank", F.monotonically_increasing_id()))
     ranked = lookup_join(suffixes, ranks, ["key"]).selectExpr(
         "sequence", "position", "rank", "complete AND count > 1 AS tied"
     )
@@ -91,7 +82,7 @@ def _rank_and_pair(suffixes: DataFrame, span: int) -> DataFrame:
     along = Window.partitionBy("sequence").orderBy("position")
     ahead, behind = along.rangeBetween(span, span), along.rangeBetween(-span, -span)
     tied, no = F.col("tied"), F.lit(False)
-    level = _stored(
+    level = materialize_compact(
         ranked.select(
             "*",
             F.struct("rank", F.when(tied, F.max("rank").over(ahead)).alias("next")).alias("key"),
@@ -118,12 +109,12 @@ def _extend(matches: DataFrame, blocks: DataFrame, span: int) -> DataFrame:
     )
     begun = members.join(blocks, ["sequence", "position"], "left")
     fresh = blocks.select(_place(), F.lit(0).alias("length"), "rank")
-    probes = _stored(
+    probes = materialize_compact(
         begun.unionByName(fresh, allowMissingColumns=True).select(
             "place", F.struct("length", "source", "rank").alias("interval")
         )
     )
-    earliest = _stored(probes.groupBy("interval").agg(F.min("place").alias("earliest")))
+    earliest = materialize_compact(probes.groupBy("interval").agg(F.min("place").alias("earliest")))
 
     longer = F.col("interval.rank").isNotNull() & (F.col("earliest") < F.col("place"))
     length = F.col("interval.length") + F.when(longer, span).otherwise(0)
