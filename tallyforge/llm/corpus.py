@@ -29,13 +29,11 @@ def texts(docs: DataFrame) -> DataFrame:
 def document_key() -> Column:
     """What identifies and orders documents: their id, null last, and then a hash of their text.
 
-    Unlike a row number it is the same in every pass over the table.
+    Unlike a row number it is the same in every pass over the table. It has the type that it keeps
+    when stored, for a cast in a join would hide that rows are already partitioned by it.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnumbered"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("digest"),
-    )
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<unnumbered: boolean, doc_id: long, digest: long>")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

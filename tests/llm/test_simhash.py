@@ -68,10 +68,13 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, crowd, as_on_a
     assert brute_force.components(codes, links) == expected
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_after_one_shuffle(spark, as_on_a_cluster, capsys):
     text, other = prose(4000, seed=1), prose(100, seed=2)
     rows = [(3, text), (2, text.upper() + " more"), (None, text), (5, other), (5, other)]
     rows += [(8, " "), (7, None), (None, "alone"), (5, "the same id")]
     docs = as_docs(spark, rows)
     everything = docs.collect()
-    assert_same_rows(drop_near_duplicates(docs), [everything[at] for at in (1, 3, 6, 7, 8)])
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert_same_rows(kept, [everything[at] for at in (1, 3, 6, 7, 8)])
