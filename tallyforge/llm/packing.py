@@ -24,7 +24,7 @@ from tallyforge.sources.workspace import materialize
 _COLUMNS = """doc_id long, start long, doc_tokens long, token_ids binary,
     length long, sequence_id long, offset long"""
 # A merging task takes the leftovers of at most this many earlier tasks.
-_FAN_IN = 64
+_FAN_IN = 8
 _BATCH_ROWS = 1024
 _ENCODED_AT_ONCE = 4 << 20
 # A sequence's id is made of the level of merging, the task and a number within the task.
