@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are numbers or text. Roots themselves are not listed.
     """
-    links = _links(edges, *map(F.col, edges.columns))
+    # Sorted, so that a task that runs again forms the same batches and so gives the same links.
+    links = _links(edges, *map(F.col, edges.columns)).sortWithinPartitions("root", "node")
     links = materialize(links.mapInArrow(_stars_within_batches, links.schema).distinct())
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     while True:
