@@ -4,7 +4,9 @@ Repeats are possessive and runs are only entered at their start, so that every p
 time and constant stack on texts of any length.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +16,15 @@ from tallyforge.llm.corpus import document_key, let, texts
 
 # How many characters on either side of a mention are its context.
 _CONTEXT = 48
+# The one clue that is not a literal.
+_DIGIT = "[0-9]"
 
 
 class Form(NamedTuple):
-    """A `pattern`, a cheap `clue` that all its matches hold, and a check of the matched value."""
+    """A `pattern`, cheap `clues` of which every match has one, and a check of the match."""
 
     kind: str | None
-    clue: str
+    clues: list[str]
     pattern: str
     valid: Callable[[Column], Column] = lambda _: F.lit(True)
 
@@ -50,16 +54,16 @@ def _is_phone(value: Column) -> Column:
 SEED_FORMS = (
     Form(
         "email",
-        "@",
+        ["@"],
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     ),
-    Form("ip", "[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
-    Form("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    Form("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
+    Form("ip", [_DIGIT], r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
+    Form("card", [_DIGIT], r"[0-9](?:[\x20-]?[0-9])++", _is_card),
+    Form("phone", ["+"], r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
     # Published formats of access keys, and values with a digit that are assigned to such a name.
     Form(
         "secret",
-        "[=:_K]",
+        [_DIGIT, "AKIA", "_"],
         r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})\b"
         r"|\b(?=\w{8})(?<=(?i:password|secret|token|api_key)\"? ?[=:] ?[\"']?)[A-Za-z]*+[0-9]\w*+",
     ),
@@ -68,12 +72,18 @@ SEED_FORMS = (
 # groups.
 _CANDIDATES = Form(
     None,
-    "[0-9@]",
+    [_DIGIT, "@"],
     r"(?<![\w@./-])(?:(?=[A-Za-z_./-]*+[0-9@])(?=[0-9./-]*+[A-Za-z_@])[\w@](?:[./-]?+[\w@]){5,}+"
     r"|\(?(?=(?:[0-9][\x20()./-]{0,2}+){6})[0-9]++(?:[\x20()./-]{1,2}+[0-9]++(?![\w@]))*+)",
 )
 
 
+def may_mention(text: Column) -> Column:
+    """A cheap test that no text with a mention fails."""
+    clues = {clue for form in (*SEED_FORMS, _CANDIDATES) for clue in form.clues}
+    return _has_clue(text, sorted(clues))
+
+
 def find_mentions(docs: DataFrame) -> DataFrame:
     """Every mention's `doc`, `kind`, `value`, `start`, `end`, and the text `before` and `after`.
 
@@ -103,6 +113,12 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     )
 
 
+def _has_clue(text: Column, clues: Iterable[str]) -> Column:
+    """Searching for a literal is many times faster than trying a pattern at every character."""
+    found = (text.rlike(one) if one == _DIGIT else text.contains(one) for one in clues)
+    return reduce(or_, found)
+
+
 def _matches(text: Column, form: Form) -> Column:
     """A form's matches in `turn`, each with the `advance` from the end of the one before."""
 
@@ -124,5 +140,5 @@ def _matches(text: Column, form: Form) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, form.pattern))
         return let(gaps, lambda between: described(values, between))
 
-    searched = F.when(text.rlike(form.clue), text).otherwise("")
+    searched = F.when(_has_clue(text, form.clues), text).otherwise("")
     return let(F.regexp_extract_all(searched, F.lit(form.pattern), 0), located)

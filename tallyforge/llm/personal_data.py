@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.statistics import sum_or_zero
-from tallyforge.llm.corpus import document_key, edit_texts, let
-from tallyforge.llm.mentions import SEED_FORMS, find_mentions
+from tallyforge.llm.corpus import document_key, edit_texts, let, whole_text
+from tallyforge.llm.mentions import SEED_FORMS, find_mentions, may_mention
 from tallyforge.operators.joins import lookup_join
 from tallyforge.sources.workspace import materialize, materialize_step
 
@@ -59,9 +59,11 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The documents with each span replaced by its kind, as in "[EMAIL]"; null texts stay null.
 
-    Spans that overlap are replaced together, by the kind of the first.
+    Spans that overlap are replaced together, by the kind of the first. Texts that cannot have a
+    span, having no digit or the like, are passed on without a shuffle.
     """
-    return edit_texts(docs, materialize_step(_spans, docs, bootstrap), _redacted)
+    spans, suspect = materialize_step(_spans, docs, bootstrap), may_mention(whole_text())
+    return docs.where(~suspect).union(edit_texts(docs.where(suspect), spans, _redacted))
 
 
 def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
