@@ -23,6 +23,8 @@ _PIECES = (
     "|[{space}]+(?![^{space}])|[{space}]+"
 )
 
+_REMEMBERED_PIECES = 650_000
+
 # Two numbers share one integer, as a pair of ids or as a rank and a position.
 _SHIFT = 32
 _LOWER = (1 << _SHIFT) - 1
@@ -87,7 +89,7 @@ class _Model:
         byte_of = {letter: byte for byte, letter in LETTER_OF_BYTE.items()}
         self._strings = {i: text.translate(byte_of).encode("latin-1") for text, i in ids.items()}
         self._strings |= {i: text.encode() for text, i in special.items()}
-        self.encode = piece_encoder(special, split, self._merge)
+        self.encode = piece_encoder(special, split, self._merge, _REMEMBERED_PIECES)
 
     def decode(self, packed: bytes) -> str:
         strings = filter(None, map(self._strings.get, unpack_ids(packed)))

@@ -16,8 +16,6 @@ import numpy as np
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
-from tallyforge.llm.workers import WORKER_WORDS
-
 ID_BYTES = 4
 
 # Vocabulary files write these bytes as themselves, and the others as characters from U+0100 on.
@@ -50,12 +48,15 @@ def unpack_ids(packed: bytes) -> tuple[int, ...]:
 
 
 def piece_encoder(
-    special: Mapping[str, int], split: Splitter, piece_ids: Callable[[str], bytes]
+    special: Mapping[str, int], split: Splitter, piece_ids: Callable[[str], bytes], memory: int
 ) -> Callable[[bytes], bytes]:
-    """Gives the `special` tokens in a text their ids, and encodes the pieces between them."""
+    """Gives the `special` tokens in a text their ids, and encodes the pieces between them.
+
+    The ids of up to `memory` pieces are remembered, at about 200 bytes each.
+    """
     longest_first = sorted(special, key=len, reverse=True)
     specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-    known = _KnownPieces(piece_ids)
+    known = _KnownPieces(piece_ids, memory)
 
     def encode(text: bytes) -> bytes:
         parts = specials.split(text.decode(errors="replace"))
@@ -91,12 +92,12 @@ class _KnownPieces(dict[str, bytes]):
     When full it forgets the half that it met last; the common pieces are among those met first.
     """
 
-    def __init__(self, piece_ids: Callable[[str], bytes]):
-        self._piece_ids = piece_ids
+    def __init__(self, piece_ids: Callable[[str], bytes], capacity: int):
+        self._piece_ids, self._capacity = piece_ids, capacity
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= WORKER_WORDS:
-            for _ in range(WORKER_WORDS // 2):
+        if len(self) >= self._capacity:
+            for _ in range(self._capacity // 2):
                 self.popitem()
         ids = self._piece_ids(piece)
         if len(piece) <= _LONGEST_REMEMBERED:

@@ -36,6 +36,7 @@ _STEPS = [
 ]
 # Words are encoded in one go with a space after each, which gets this stand-in for an id.
 _WORD_END = 2**32 - 1
+_REMEMBERED_PIECES = 330_000
 
 
 def word_encoder(spark: SparkSession, path: str | Path) -> Encoder:
@@ -69,7 +70,7 @@ def _encoder(source: str, split: Splitter) -> Encoder:
         letters = piece.encode().decode("latin-1").translate(LETTER_OF_BYTE)
         return pack_ids([_WORD_END] if piece == " " else [token.id for token in merge(letters)])
 
-    encode_words = piece_encoder(special, pieces, piece_ids)
+    encode_words = piece_encoder(special, pieces, piece_ids, _REMEMBERED_PIECES)
 
     def encode(texts: list[bytes]) -> list[bytes]:
         words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))

@@ -17,8 +17,8 @@ from tallyforge.llm.corpus import texts
 
 # How much text is turned into Python objects at a time. A longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
-# How many different words a worker counts or remembers before it starts afresh.
-WORKER_WORDS = 650_000
+# How many different words a task counts before it passes the counts on.
+_COUNTED_WORDS = 650_000
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 # For bytes.translate: lowers A to Z, and blanks all ASCII other than letters and digits.
@@ -42,6 +42,7 @@ def text_blocks(
         for start, size in zip(starts, sizes):
             block = batch.slice(start, size)
             yield block[0], block["text"].to_pylist()
+        pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -75,7 +76,7 @@ def count_words(docs: DataFrame, words_of: Callable[[bytes], Iterable[bytes]]) -
     def tallies(batches: Batches) -> Batches:
         counts: Counter[bytes] = Counter()
         for _, block in text_blocks(batches):
-            if len(counts) > WORKER_WORDS:
+            if len(counts) > _COUNTED_WORDS:
                 yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
                 counts.clear()
             for text in block:

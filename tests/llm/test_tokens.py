@@ -67,10 +67,9 @@ def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, codec
     assert_same_rows(codec.decode(rows), [(1, expected), (2, "")])
 
 
-def test_a_full_memory_forgets_the_latest_pieces_only(monkeypatch):
-    monkeypatch.setattr(tokens, "WORKER_WORDS", 4)
+def test_a_full_memory_forgets_the_latest_pieces_only():
     computed = []
-    encode = tokens.piece_encoder({}, list, lambda piece: computed.append(piece) or piece.encode())
+    encode = tokens.piece_encoder({}, list, lambda one: computed.append(one) or one.encode(), 4)
     assert encode(b"abcdeabd") == b"abcdeabd" and computed == list("abcded")
 
 
