@@ -45,7 +45,7 @@ class Training:
     classes: int = 32
     min_share: float = 1e-6
     min_count: int = 10
-    max_sweeps: int = 4
+    max_sweeps: int = 5
     tolerance: float = 0.05
 
 

@@ -21,6 +21,7 @@ FIXED = 2
 
 # Were all words to move at once, each would fit itself to classes that no longer exist.
 _TURNS = 2
+# Slices are cut by rank. The commonest words must see each other's moves, or they never settle.
 _SLICE_WORDS = 2048
 _CONTEXTS = "slice long, cells binary, counts binary, pairs binary"
 
