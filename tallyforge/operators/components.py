@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup_join
-from tallyforge.sources.workspace import materialize, release
+from tallyforge.sources.workspace import materialize_compact, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     # Sorted, so that a task that runs again forms the same batches and so gives the same links.
     links = _links(edges, *map(F.col, edges.columns)).sortWithinPartitions("root", "node")
-    links = materialize(links.mapInArrow(_stars_within_batches, links.schema).distinct())
+    links = materialize_compact(links.mapInArrow(_stars_within_batches, links.schema).distinct())
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     while True:
         both_ways = links.unionByName(links.select(root.alias("node"), node.alias("root")))
@@ -36,15 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links
 
         # Each unsettled node hands its greater neighbours over to its least one ...
-        handovers = materialize(unsettled.select(node.alias("root"), least))
+        handovers = materialize_compact(unsettled.select(node.alias("root"), least))
         handed = lookup_join(links, handovers, ["root"], "left")
-        shortened = materialize(_links(handed, node, F.coalesce(least, root)))
+        shortened = materialize_compact(_links(handed, node, F.coalesce(least, root)))
         release(links, handovers)
 
         # ... and every node then ties its lesser neighbours to the least of them.
         lessers = shortened.groupBy("node").agg(F.min("root").alias("least"))
         tied = lookup_join(shortened, lessers, ["node"])
-        links = materialize(_links(tied, F.when(root == least, node).otherwise(root), least))
+        other_end = F.when(root == least, node).otherwise(root)
+        links = materialize_compact(_links(tied, other_end, least))
         release(shortened)
 
 
