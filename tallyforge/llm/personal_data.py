@@ -16,7 +16,7 @@ from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.llm.corpus import document_key, edit_texts, let, whole_text
 from tallyforge.llm.mentions import SEED_FORMS, find_mentions, may_mention
 from tallyforge.operators.joins import lookup_join
-from tallyforge.sources.workspace import materialize, materialize_step
+from tallyforge.sources.workspace import materialize, materialize_compact, materialize_step
 
 DISCOVERED = "identifier"
 KINDS = [*(form.kind for form in SEED_FORMS), DISCOVERED]
@@ -75,16 +75,16 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
     """
     seen = mentions.select("value", F.explode(_patterns()).alias("pattern"))
     totals = mentions.groupBy("value").agg(F.count("*").alias("total"))
-    graph = materialize(seen.groupBy("pattern", "value").count())
+    graph = materialize_compact(seen.groupBy("pattern", "value").count())
     weighed = lookup_join(graph, totals, ["value"])
-    links = materialize(weighed.selectExpr("pattern", "value", "count / total AS share"))
+    links = materialize_compact(weighed.selectExpr("pattern", "value", "count / total AS share"))
     sizes = links.groupBy("pattern").agg((F.count("*") + bootstrap.doubt).alias("size"))
     certain = seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
 
     values, patterns_before, total_before = certain, 0, 0.0
     while True:
         support = lookup_join(links, values, ["value"]).groupBy("pattern", "kind")
-        trusted = materialize(
+        trusted = materialize_compact(
             support.agg(F.sum("confidence").alias("support"))
             .join(sizes, "pattern")
             .selectExpr("pattern", "kind", "round(support / size, 9) AS confidence")
@@ -96,7 +96,7 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
         implied = lookup_join(links, trusted, ["pattern"])
         both = certain.union(implied.selectExpr("value", "kind", "confidence * share"))
         best = both.groupBy("value", "kind").agg(F.max("confidence").alias("confidence"))
-        values, patterns_before, total_before = materialize(best), patterns, total
+        values, patterns_before, total_before = materialize_compact(best), patterns, total
 
 
 def _patterns() -> Column:
@@ -122,7 +122,7 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     seeds = recognised.select("kind", "value")
     if bootstrap.seeds is not None:
         seeds = seeds.union(bootstrap.seeds.select("kind", "value").dropna())
-    seeds = materialize(seeds.distinct())
+    seeds = materialize_compact(seeds.distinct())
     trusted = trusted_patterns(mentions, seeds, bootstrap)
 
     where = ["doc", "start", "end"]
