@@ -198,12 +198,12 @@ def _tokens(text: bytes) -> list[bytes]:
 
 def _numbered(batches: Batches, index: Callable[[], dict]) -> Iterator[tuple[pa.Array, _Block]]:
     for doc_ids, block in text_blocks(batches):
-        tokens: list[bytes] = []
-        for text in block:
-            tokens += _tokens(text)
-        numbers = np.fromiter(map(index().get, tokens, repeat(RARE)), np.int32, len(tokens))
-        others = [tokens[place] for place in np.flatnonzero(numbers == RARE).tolist()]
-        yield doc_ids, _Block(numbers, pa.array(others, pa.binary()))
+        number_of, numbers, others = index().get, [], []
+        # One text at a time, so that its words are still in the processor's cache.
+        for tokens in map(_tokens, block):
+            numbers.append(np.fromiter(map(number_of, tokens, repeat(RARE)), np.int32, len(tokens)))
+            others += map(tokens.__getitem__, (numbers[-1] == RARE).nonzero()[0].tolist())
+        yield doc_ids, _Block(np.concatenate(numbers), pa.array(others, pa.binary()))
 
 
 def _streams(docs: DataFrame, words: list[bytes]) -> DataFrame:
