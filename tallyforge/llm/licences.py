@@ -15,6 +15,7 @@ from tallyforge.llm.licence_expressions import RESTRICTION, UNKNOWN, evaluate
 from tallyforge.llm.workers import ONLY_WORDS, map_texts
 
 TAG = "spdx license identifier"
+RESERVATION = "all rights reserved"
 
 # The wording of common notices, and the family of licences that each stands for.
 PHRASES = {
@@ -41,7 +42,7 @@ PHRASES = {
     "creative commons attribution noderivatives": "cc-by-nd",
     "creative commons attribution noncommercial": "cc-by-nc",
     "released into the public domain": "public-domain",
-    "all rights reserved": "proprietary",
+    RESERVATION: "proprietary",
 }
 
 _NOTICE = "struct<word: long, phrase: string, families: array<string>, restriction: double>"
@@ -52,15 +53,18 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
 
     A notice has the `word` (from 0) where its `phrase` starts, and its own families and
     restriction. All notices of a document apply, so the strictest gives its restriction; without
-    any, as in an empty or null text, that is 0. A family with no listed restriction counts as the
-    strictest. Every row is scanned on its own, whatever its id.
+    any, as in an empty or null text, that is 0. "All rights reserved" also heads many open
+    licences, so it binds only where it is the sole kind of notice. A family with no listed
+    restriction counts as the strictest. Every row is scanned on its own, whatever its id.
     """
     scanner = _Scanner(phrases)
     found = map_texts(docs, scanner.scan, f"n_words long, notices array<{_NOTICE}>")
+    grants = F.filter("notices", lambda notice: notice["phrase"] != RESERVATION)
+    strictest = F.array_max(grants["restriction"]), F.array_max("notices.restriction")
     return found.select(
         "*",
         F.sort_array(F.array_distinct(F.flatten("notices.families"))).alias("families"),
-        F.coalesce(F.array_max("notices.restriction"), F.lit(0.0)).alias("restriction"),
+        F.coalesce(*strictest, F.lit(0.0)).alias("restriction"),
     )
 
 

@@ -60,3 +60,15 @@ def test_notices_are_whole_words_and_may_overlap(spark):
 )
 def test_expressions_follow_precedence_and_brackets(expression, families, restriction):
     assert evaluate(expression.encode()) == (set(families.split()), restriction)
+
+
+def test_reserved_rights_bind_only_where_no_licence_is_granted(spark):
+    # A made-up copyright line, alone and at the head of licences.
+    header = "Copyright 2020 Example Works. All rights reserved.\n"
+    grants = ["", "Redistribution and use in source and binary forms", "MIT License; CC BY-NC"]
+    docs = as_docs(spark, enumerate(header + grant for grant in grants))
+    assert sorted(scan_licences(docs).select("doc_id", "families", "restriction").collect()) == [
+        (0, ["proprietary"], 1.0),
+        (1, ["bsd", "proprietary"], 0.1),
+        (2, ["cc-by", "cc-by-nc", "mit", "proprietary"], 0.9),
+    ]
