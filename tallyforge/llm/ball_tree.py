@@ -20,7 +20,7 @@ _EXACT_IN_A_DOUBLE = 2.0**52
 class Hits(NamedTuple):
     """Matches as parallel arrays, and how many inner products it took to find them."""
 
-    query_ids: np.ndarray
+    queries: np.ndarray  # positions among the queries that were asked
     vector_ids: np.ndarray
     scores: np.ndarray
     products: int
@@ -94,7 +94,7 @@ class BallTree:
                     heapq.heappush(waiting, (-limits.max(), child, rows, limits))
 
         hit = places != nobody
-        return Hits(ids[np.nonzero(hit)[0]], self._ids[places[hit]], scores[hit], products)
+        return Hits(np.nonzero(hit)[0], self._ids[places[hit]], scores[hit], products)
 
 
 def _inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:

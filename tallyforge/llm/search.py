@@ -21,7 +21,7 @@ SHARD_ROWS = 8192
 BLOCK_ROWS = 8192
 
 _WAVE_GROWTH = 8
-_HITS = "query_id long, vec_id long, score long"
+_HITS = "row long, query_id long, vec_id long, score long"
 
 
 def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -47,22 +47,23 @@ def top_inner_products(
     """For two tables from `quantise`: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
     A query never finds its own id, and gets fewer than `k` rows only if there are no more. Ties go
-    to the smaller id. Rows with one id count once, with the least of their vectors. Shorter vectors
-    are padded with zeros, and scores beyond 64 bits stop at the end of that range.
+    to the smaller id. Rows that share an id all take part: as candidates each may fill a rank, and
+    as queries each gets its own ranking. Shorter vectors are padded with zeros, and scores beyond
+    64 bits stop at the end of that range.
     """
-    queries, candidates = _one_per_id(queries), _one_per_id(candidates)
+    queries, candidates = _numbered(queries), _numbered(candidates)
     shards = max(1, math.ceil(candidates.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / block_rows))
-    sharded = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards).cast("int"))
-    blocked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
+    sharded = candidates.withColumn("shard", F.pmod(F.xxhash64("row"), shards).cast("int"))
+    blocked = queries.withColumn("block", F.pmod(F.xxhash64("row"), blocks).cast("int"))
 
     no_floor = F.lit(None).cast("long")
     best = _best(_search(blocked.withColumn("floor", no_floor), sharded, range(1), blocks, k), k)
     searched = 1
     while searched < shards:
         wave = range(searched, min(shards, searched * _WAVE_GROWTH))
-        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-        hits = _search(blocked.join(floors, "vec_id", "left"), sharded, wave, blocks, k)
+        floors = best.where(F.col("rank") == k).selectExpr("row", "score AS floor")
+        hits = _search(blocked.join(floors, "row", "left"), sharded, wave, blocks, k)
         earlier, best = best, _best(hits.unionByName(best.drop("rank")), k)
         release(earlier)
         searched = wave.stop
@@ -70,13 +71,15 @@ def top_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return materialize(vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """Stored with a `row` number, by which even a flood of copies is dealt out evenly."""
+    number = F.monotonically_increasing_id().alias("row")
+    return materialize(vectors.select(number, "vec_id", "vector"))
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
     order = [F.desc("score"), "vec_id"]
-    return materialize(top_rows_per_group(hits, ["query_id"], order, k, "rank"))
+    return materialize(top_rows_per_group(hits, ["row"], order, k, "rank"))
 
 
 def _search(queries: DataFrame, vectors: DataFrame, wave: range, blocks: int, k: int) -> DataFrame:
@@ -90,7 +93,8 @@ def _search(queries: DataFrame, vectors: DataFrame, wave: range, blocks: int, k:
         tree = BallTree(shard["vec_id"].to_numpy(), both[block.num_rows :])
         floors = block["floor"].fill_null(LOWEST_SCORE).to_numpy()
         hits = tree.search(block["vec_id"].to_numpy(), both[: block.num_rows], floors, k)
-        return pa.table([hits.query_ids, hits.vector_ids, hits.scores], schema=schema)
+        askers = block.select(["row", "vec_id"]).take(hits.queries)
+        return pa.table([*askers.columns, hits.vector_ids, hits.scores], schema=schema)
 
     each_shard = F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1])))
     each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))

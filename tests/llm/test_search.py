@@ -29,7 +29,20 @@ def test_odd_vectors_have_defined_scores(spark):
     vectors = quantise(small_table(spark, rows, "vec_id int, embedding array<float>"), scale=1)
     found = top_inner_products(vectors.where("vec_id = 1"), vectors, k=10, shard_rows=2)
     expected = [(1, 5, HIGHEST_SCORE), (2, 4, 3 * 2**60 + 1), (3, 2, 6), (4, 3, 0), (5, 6, -4)]
-    assert sorted(found.drop("query_id").collect()) == expected
+    assert sorted(found.drop("query_id").collect()) == sorted(2 * expected)
+
+
+def test_every_row_takes_part_when_ids_repeat(spark, as_on_a_cluster):
+    vectors = np.random.default_rng(3).integers(-9, 10, size=(120, 4)).tolist()
+    rows = [(number % 40, vector) for number, vector in enumerate(vectors)]
+    rows += [(7, [5, 5, 5, 5])] * 60
+    expected = []
+    for query, vector in (row for row in rows if row[0] % 10 == 0):
+        best = sorted((-np.dot(vector, other), at) for at, other in rows if at != query)[:5]
+        expected += [(query, rank, at, -loss) for rank, (loss, at) in enumerate(best, start=1)]
+    table = small_table(spark, rows, "vec_id long, vector array<long>")
+    found = top_inner_products(table.where("vec_id % 10 = 0"), table, 5, 30, block_rows=6)
+    assert_same_rows(found, expected)
 
 
 def test_bounds_skip_most_of_clustered_vectors_and_a_shared_floor_the_rest():
