@@ -1,7 +1,7 @@
 """SPDX licence expressions, such as "MIT OR (GPL-2.0+ WITH Classpath-exception-2.0)"."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
@@ -52,10 +52,15 @@ class Terms(NamedTuple):
 
 
 def evaluate(text: bytes, start: int = 0) -> Terms:
-    """The terms of the expression that begins at `start`, by the shunting-yard algorithm.
+    """The terms of the expression that begins at `start` and ends with its line at the latest."""
+    return evaluate_tokens(_tokens(text, start))
 
-    WITH binds tighter than AND, and AND tighter than OR. The expression ends with its line, or at
-    the first token that cannot continue it. One that is left incomplete has unknown terms.
+
+def evaluate_tokens(tokens: Iterable[Terms | str]) -> Terms:
+    """The terms of licences, operators and brackets, by the shunting-yard algorithm.
+
+    WITH binds tighter than AND, and AND tighter than OR. The expression ends at the first token
+    that cannot continue it. One that is left incomplete has unknown terms.
     """
     operands: list[Terms] = []
     operators: list[str] = []
@@ -66,11 +71,11 @@ def evaluate(text: bytes, start: int = 0) -> Terms:
             operands.append(_combine(operators.pop(), left, right))
 
     wants_operand = True
-    for token in _tokens(text, start):
+    for token in tokens:
         if wants_operand and token == "(":
             operators.append(token)
-        elif wants_operand and token != ")" and token not in _PRECEDENCE:
-            operands.append(Terms.of(token))
+        elif wants_operand and isinstance(token, Terms):
+            operands.append(token)
             wants_operand = False
         elif not wants_operand and token in _PRECEDENCE:
             apply_down_to(_PRECEDENCE[token])
@@ -87,9 +92,10 @@ def evaluate(text: bytes, start: int = 0) -> Terms:
     return operands[0]
 
 
-def _tokens(text: bytes, start: int) -> Iterator[str]:
+def _tokens(text: bytes, start: int) -> Iterator[Terms | str]:
     while token := _TOKEN.match(text, start):
-        yield token[1].decode().lower()
+        spelt = token[1].decode().lower()
+        yield spelt if spelt in ("(", ")", *_PRECEDENCE) else Terms.of(spelt)
         start = token.end()
 
 

@@ -1,17 +1,26 @@
 """Finding licence notices and SPDX tags, all in one Aho-Corasick pass over each text.
 
 Phrases match whole words, whatever their case and whatever ASCII punctuation or white space stands
-between them, so a notice is found across line breaks and comment marks.
+between them, so a notice is found across line breaks and comment marks. Notices that a sentence
+joins, as in "the Apache License, Version 2.0, or the MIT License", are evaluated as one expression.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.licence_expressions import RESTRICTION, UNKNOWN, evaluate
+from tallyforge.llm.licence_expressions import (
+    RESTRICTION,
+    UNKNOWN,
+    Terms,
+    evaluate,
+    evaluate_tokens,
+)
 from tallyforge.llm.workers import ONLY_WORDS, map_texts
 
 TAG = "spdx license identifier"
@@ -45,6 +54,11 @@ PHRASES = {
     RESERVATION: "proprietary",
 }
 
+# What may stand between two notices of one expression: "and" or "or", amid a few idle words.
+_IDLE = rb"(?:(?:at|your|option|under|the|terms|of|licen[cs]e|version|v?[0-9]+) )*"
+_JOINT = re.compile(_IDLE + rb"(and|or) " + _IDLE)
+_JOINT_WORDS = 16
+
 _NOTICE = "struct<word: long, phrase: string, families: array<string>, restriction: double>"
 
 
@@ -52,22 +66,26 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
     """Per document: `doc_id`, `n_words`, `notices`, `families` and `restriction`.
 
     A notice has the `word` (from 0) where its `phrase` starts, and its own families and
-    restriction. All notices of a document apply, so the strictest gives its restriction; without
-    any, as in an empty or null text, that is 0. "All rights reserved" also heads many open
+    restriction. All expressions of a document apply, so the strictest gives its restriction;
+    without any, as in an empty or null text, that is 0. "All rights reserved" also heads many open
     licences, so it binds only where it is the sole kind of notice. A family with no listed
     restriction counts as the strictest. Every row is scanned on its own, whatever its id.
     """
-    scanner = _Scanner(phrases)
-    found = map_texts(docs, scanner.scan, f"n_words long, notices array<{_NOTICE}>")
-    grants = F.filter("notices", lambda notice: notice["phrase"] != RESERVATION)
-    strictest = F.array_max(grants["restriction"]), F.array_max("notices.restriction")
-    return found.select(
-        "*",
-        F.sort_array(F.array_distinct(F.flatten("notices.families"))).alias("families"),
-        F.coalesce(*strictest, F.lit(0.0)).alias("restriction"),
+    columns = f"n_words long, notices array<{_NOTICE}>, restriction double"
+    families = F.sort_array(F.array_distinct(F.flatten("notices.families")))
+    return map_texts(docs, _Scanner(phrases).scan, columns).select(
+        "doc_id", "n_words", "notices", families.alias("families"), "restriction"
     )
 
 
+class _Match(NamedTuple):
+    """A phrase, and the words from `start` up to `stop` in which it stands."""
+
+    start: int
+    stop: int
+    phrase: str
+
+
 class _Scanner:
     def __init__(self, phrases: Mapping[str, str]):
         self._families = dict(phrases)
@@ -77,29 +95,52 @@ class _Scanner:
             self._automaton.add_word(_spaced(words), (phrase, len(words)))
         self._automaton.make_automaton()
 
-    def scan(self, text: bytes) -> tuple[int, list[tuple]]:
+    def scan(self, text: bytes) -> tuple[int, list[tuple], float]:
         masked = text.translate(ONLY_WORDS)
         words = masked.split()
-        spaced = _spaced(words)
-        notices, tags, words_passed, counted_to = [], [], 0, 0
+        matches = sorted(self._matches(words))
+        worded = [match for match in matches if match.phrase != TAG]
+        tagged = _tag_terms(text, masked, [match for match in matches if match.phrase == TAG])
+        notices = tagged | {match: self._terms(match) for match in worded}
+
+        grants = [match for match in worded if match.phrase != RESERVATION]
+        binding = [*tagged.values(), *map(evaluate_tokens, self._expressions(words, grants))]
+        restriction = max((terms.restriction for terms in binding or notices.values()), default=0.0)
+        rows = (
+            (match.start, match.phrase, sorted(terms.families), terms.restriction)
+            for match, terms in notices.items()
+        )
+        return len(words), sorted(rows), restriction
+
+    def _matches(self, words: list[bytes]) -> Iterator[_Match]:
+        spaced, words_passed, counted_to = _spaced(words), 0, 0
         for end, (phrase, length) in self._automaton.iter(spaced):
             words_passed += spaced.count(" ", counted_to, end)
             counted_to = end
-            if phrase == TAG:
-                tags.append((words_passed - length, words_passed - 1))
+            yield _Match(words_passed - length, words_passed, phrase)
+
+    def _terms(self, match: _Match) -> Terms:
+        family = self._families[match.phrase]
+        return Terms(frozenset([family]), RESTRICTION.get(family, RESTRICTION[UNKNOWN]))
+
+    def _expressions(self, words: list[bytes], grants: list[_Match]) -> list[list[Terms | str]]:
+        """Sorted notices as runs of terms and operators. At one word the longest counts."""
+        expressions, stop = [], 0
+        for match in {match.start: match for match in grants}.values():
+            near = expressions and match.start - stop <= _JOINT_WORDS
+            if near and (joint := _JOINT.fullmatch(b" ".join([*words[stop : match.start], b""]))):
+                expressions[-1] += joint[1].decode(), self._terms(match)
             else:
-                family = self._families[phrase]
-                restriction = RESTRICTION.get(family, RESTRICTION[UNKNOWN])
-                notices.append((words_passed - length, phrase, [family], restriction))
-
-        word_ends = _word_ends(masked) if tags else []
-        for first_word, last_word in tags:
-            after = word_ends[last_word]
-            # Without its colon the tag is only being talked about.
-            if text.startswith(b":", after):
-                families, restriction = evaluate(text, after + 1)
-                notices.append((first_word, TAG, sorted(families), restriction))
-        return len(words), sorted(notices)
+                expressions.append([self._terms(match)])
+            stop = match.stop
+        return expressions
+
+
+def _tag_terms(text: bytes, masked: bytes, tags: list[_Match]) -> dict[_Match, Terms]:
+    """The expression after each tag. Without its colon a tag is only being talked about."""
+    word_ends = _word_ends(masked) if tags else []
+    ends = {tag: word_ends[tag.stop - 1] for tag in tags}
+    return {tag: evaluate(text, end + 1) for tag, end in ends.items() if text.startswith(b":", end)}
 
 
 def _spaced(words: list[bytes]) -> str:

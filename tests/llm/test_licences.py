@@ -72,3 +72,17 @@ def test_reserved_rights_bind_only_where_no_licence_is_granted(spark):
         (1, ["bsd", "proprietary"], 0.1),
         (2, ["cc-by", "cc-by-nc", "mit", "proprietary"], 0.9),
     ]
+
+
+def test_notices_that_a_sentence_joins_are_one_expression(spark):
+    expected = {
+        "Under the Apache License, Version 2.0, or (at your option) the MIT license": 0.1,
+        "CC BY-NC 4.0 or CC BY-SA 4.0": 0.5,
+        "MIT License or Apache License and GNU General Public License": 0.1,
+        "MIT License or Apache License. The fonts are CC BY-ND.": 0.8,
+        "GNU General Public License version 2 or later; MIT License": 0.6,
+        "MIT License or CC BY\nSPDX-License-Identifier: MPL-2.0": 0.4,
+        "or CC BY or": 0.2,
+    }
+    scanned = scan_licences(as_docs(spark, enumerate(expected)))
+    assert_same_rows(scanned.select("doc_id", "restriction"), enumerate(expected.values()))
