@@ -17,6 +17,7 @@ from tallyforge.llm.quality import keep_quality
 from tallyforge.llm.queries import training_pieces
 from tallyforge.llm.simhash import drop_near_duplicates
 from tallyforge.session import build_session
+from tallyforge.sources.versions import VersionedFolder
 from tallyforge.sources.workspace import materialize, release
 
 
@@ -64,9 +65,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, stage_dir: str) -> DataFrame:
+    """Like `run`, but every stage's table stays in `stage_dir`, and finished ones are not redone.
+
+    A stage that stopped half-way is never read. Each lies inside the version of the stage that it
+    was made from, so it cannot outlive that. Use a new folder for other documents.
+    """
+    docs, parent = read_corpus_table(spark, sf_dir), stage_dir
+    for name, stage in STAGES:
+        folder = VersionedFolder(spark, f"{parent}/{name}")
+        if folder.current() is None:
+            with folder.publish() as version:
+                stage(spark, docs, sf_dir).write.parquet(f"{version}/rows")
+        docs, parent = folder.read("rows"), folder.current_path()
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition(":")[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the new Parquet table of packed pieces")
+    parser.add_argument("--stages", help="keep the stages in this folder, and resume from them")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    if options.stages:
+        pieces = run_resumable(build_session(), options.data_dir, options.stages)
+    else:
+        pieces = run(build_session(), options.data_dir)
+    pieces.write.parquet(options.output)

@@ -1,13 +1,14 @@
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tallyforge.llm import queries
 from tallyforge.sources.workspace import materialize
 from tests.llm.samples import ODD_ROWS, as_docs, prose
-from tests.support import name_of
+from tests.support import assert_same_rows, name_of
 
 NATIVE_STAGES = ("quality_rules", "line_dedup", "pii")
 QUERIES = [
@@ -63,3 +64,24 @@ def test_the_whole_run_packs_most_of_the_sample_corpus(spark, corpus, documents)
     firsts = pieces[pieces.start == 0]
     assert 0.6 * len(documents) < len(firsts) < len(documents)
     assert pieces.length.sum() == firsts.doc_tokens.sum() == pieces.token_ids.map(len).sum() / 4
+
+
+def test_a_failed_run_resumes_at_the_stage_that_failed(spark, corpus, tmp_path, monkeypatch):
+    started = []
+
+    def resume(**conditions: str):
+        def keeping(name: str):
+            def stage(spark, docs, sf_dir):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(keeping, conditions)))
+        return corpus_pipeline.run_resumable(spark, corpus.dir, str(tmp_path))
+
+    with pytest.raises(PySparkException, match="broken"):
+        resume(first="doc_id > 5", second="raise_error('broken') IS NULL")
+    kept = resume(first="doc_id > 5", second="doc_id < 9")
+    assert started == ["first", "second", "second"]
+    assert_same_rows(kept.select("doc_id"), zip([6, 7, 8]))
