@@ -2,9 +2,11 @@
 
 In each pass all tasks count which classes stand left and right of half the words. Slices of those
 words are then exchanged side by side, each against its own copy of the class counts (Uszkoreit and
-Brants, "Distributed Word Clustering for Large Scale Class-Based Language Modeling", 2008).
+Brants, "Distributed Word Clustering for Large Scale Class-Based Language Modeling", 2008). The
+tasks' counts are added up in a tree, so a slice's work does not grow with the corpus.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.workers import Batches, arrow_schema, as_batch
+from tallyforge.llm.workers import Batches
+from tallyforge.operators.sizing import input_splits
 
 # The first two word numbers, each alone in the class of the same number.
 END, RARE = 0, 1
@@ -24,6 +27,8 @@ _TURNS = 2
 # Slices are cut by rank. The commonest words must see each other's moves, or they never settle.
 _SLICE_WORDS = 2048
 _CONTEXTS = "slice long, cells binary, counts binary, pairs binary"
+# A task adds up the counts of about this many earlier tasks at most.
+FAN_IN = 256
 
 
 class Clustering(NamedTuple):
@@ -126,22 +131,56 @@ def _moves(streams: DataFrame, classes: np.ndarray, width: int, turn: int) -> pa
             np.add.at(contexts, first_cells + width + sequence[places + 1], np.uint32(1))
         size = _SLICE_WORDS * 2 * width
         for number, start in enumerate(range(0, len(contexts), size)):
-            cells = np.flatnonzero(contexts[start : start + size]).astype(np.int32)
-            row = number, cells.tobytes(), contexts[start + cells].tobytes(), pairs.tobytes()
-            yield as_batch([row], schema)
+            yield _sparse_row(number, contexts[start : start + size], pairs)
 
     def exchange_slice(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         words = movers[key[0].as_py() * _SLICE_WORDS :][:_SLICE_WORDS]
-        contexts, pairs = np.zeros(len(words) * 2 * width), np.zeros(width * width)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            cells = np.frombuffer(row["cells"], np.int32)
-            contexts[cells] += np.frombuffer(row["counts"], np.uint32)
-            pairs += np.frombuffer(row["pairs"], np.int64)
-        moved = exchange(contexts.reshape(len(words), -1), classes[words], pairs.reshape(width, -1))
+        contexts, pairs = _summed(batches, width)
+        contexts = contexts.reshape(_SLICE_WORDS, -1)[: len(words)].astype(float)
+        moved = exchange(contexts, classes[words], pairs.reshape(width, -1))
         yield pa.record_batch([words, moved], ["word", "target"])
 
-    schema = arrow_schema(_CONTEXTS)
-    slices = streams.select("numbers").mapInArrow(count_contexts, _CONTEXTS).groupBy("slice")
+    partial = streams.select("numbers").mapInArrow(count_contexts, _CONTEXTS)
+    tasks = max(input_splits(streams), streams.sparkSession.sparkContext.defaultParallelism)
+    slices = _merged(partial, tasks, width).groupBy("slice")
     return slices.applyInArrow(exchange_slice, "word long, target long").toArrow()
+
+
+def _merged(partial: DataFrame, rows: int, width: int) -> DataFrame:
+    """Add up the `rows` that each slice has, level by level, until at most FAN_IN are left."""
+
+    def merge(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        row = _sparse_row(key[0].as_py(), *_summed(batches, width))
+        yield row.append_column("branch", pa.repeat(key[1], 1))
+
+    partial = partial.withColumn("branch", F.spark_partition_id())
+    while rows > FAN_IN:
+        rows = math.ceil(rows / FAN_IN)
+        branches = partial.withColumn("branch", F.col("branch") % rows).groupBy("slice", "branch")
+        partial = branches.applyInArrow(merge, partial.schema.toNullable())
+    return partial.drop("branch")
+
+
+def _sparse_row(number: int, contexts: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+    """A slice's counts as one row, without the empty cells and in as few bytes as they need."""
+    cells = np.flatnonzero(contexts).astype(np.int32)
+    counts = contexts[cells].astype(np.min_scalar_type(contexts.max()))
+    packed = ([part.tobytes()] for part in (cells, counts, pairs))
+    return pa.record_batch([[number], *packed], ["slice", "cells", "counts", "pairs"])
+
+
+def _summed(batches: Batches, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The context and class pair counts of all the given rows of one slice."""
+    contexts, pairs = np.zeros(_SLICE_WORDS * 2 * width, np.int64), np.zeros(width**2, np.int64)
+    for batch in batches:
+        for cells, counts, more_pairs in zip(batch["cells"], batch["counts"], batch["pairs"]):
+            places = np.frombuffer(cells.as_buffer(), np.int32)
+            if len(places):
+                kind = f"u{counts.as_buffer().size // len(places)}"
+                contexts[places] += np.frombuffer(counts.as_buffer(), kind).astype(np.int64)
+            pairs += np.frombuffer(more_pairs.as_buffer(), np.int64)
+    return contexts, pairs

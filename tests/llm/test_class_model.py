@@ -6,11 +6,14 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from tallyforge.llm import exchange
 from tallyforge.llm.class_model import Training, fit_class_model
 from tallyforge.llm.exchange import END, RARE
 from tallyforge.llm.queries import language_model_scores
+from tallyforge.sources.tables import small_table
+from tallyforge.sources.workspace import materialize
 from tests.llm.samples import as_docs, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 KINDS = ("article", "noun", "verb")
 
@@ -106,3 +109,18 @@ def test_word_order_matters_to_the_classes_but_not_to_the_counts(spark, model):
 def test_a_search_that_is_cut_short_says_so(spark, train, caplog):
     model = fit_class_model(as_docs(spark, enumerate(train)), Training(classes=3, max_sweeps=1))
     assert not model.clustering.converged and "still moved" in caplog.text
+
+
+def test_adding_up_counts_in_a_tree_gives_the_same_classes(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    blocks = [np.append(chance.integers(2, 40, 300), END).astype(np.int32) for _ in range(5)]
+    table = small_table(spark, [(block.tobytes(),) for block in blocks], "numbers binary")
+    streams, counts = materialize(table.repartition(5)), np.bincount(np.concatenate(blocks))
+
+    def after_one_sweep() -> exchange.Clustering:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+            return exchange.exchange_clustering(streams, counts, 6, max_sweeps=1, tolerance=0.0)
+
+    flat = after_one_sweep()
+    monkeypatch.setattr(exchange, "FAN_IN", 2)
+    assert flat.moved_shares[0] > 0 and (after_one_sweep().classes == flat.classes).all()
