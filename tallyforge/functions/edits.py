@@ -1,4 +1,4 @@
-"""Signatures by which words that are few edits apart can be found with an equi-join."""
+"""Edit distances, and signatures by which words few edits apart are found with an equi-join."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 # Up to this length a word is known by what remains after deletions, which is very selective.
 # Longer words would have too many such remains, and are known by their pieces instead.
 SHORT_WORD = 16
+# Beyond this length, work that grows with its square is too much.
+VERY_LONG = 500
+# So many edits between very long words are looked for before all their prefixes are compared.
+_LIKELY_EDITS = 8
+_CHARACTER_BYTES = 4
 
 
 def without_character(word: Column, position: Column) -> Column:
@@ -13,24 +18,62 @@ def without_character(word: Column, position: Column) -> Column:
     return F.overlay(word, F.lit(""), position, F.lit(1))
 
 
-def within_one_edit(a: Column, b: Column) -> Column:
-    """Whether two words are at most one edit apart, in nearly linear time.
+def edit_distance(a: Column, b: Column, limit: int | None = None) -> Column:
+    """Like `levenshtein`, -1 beyond the `limit`, but quick for very long words that are alike."""
+    plain = F.levenshtein(a, b, limit)
+    if limit is None:
+        long = F.coalesce(few_edits(a, b, _LIKELY_EDITS), plain)
+    else:
+        long = F.coalesce(few_edits(a, b, limit), F.lit(-1))
+    return F.when((F.length(a) > VERY_LONG) & (F.length(b) > VERY_LONG), long).otherwise(plain)
 
-    They are if they agree again right after their common prefix, whose length bisection finds.
+
+def few_edits(a: Column, b: Column, limit: int) -> Column:
+    """The edit distance if it is within the `limit`, else null, in nearly linear time.
+
+    For each shift of `b` against `a`, it keeps how far into `a` the edits so far can reach
+    (Ukkonen, "Algorithms for Approximate String Matching", 1985). Bisection finds how long the
+    words then go on alike. They are held as UTF-32, where a position is found without a walk.
     """
-    shorter = F.least(F.length(a), F.length(b))
+    words = F.struct(F.encode(a, "UTF-32").alias("a"), F.encode(b, "UTF-32").alias("b"))
+    return F.transform(F.array(words), lambda once: _few_edits(once["a"], once["b"], limit))[0]
+
+
+def _few_edits(a: Column, b: Column, limit: int) -> Column:
+    size_a, size_b = ((F.length(word) / _CHARACTER_BYTES).cast("int") for word in (a, b))
+    powers = F.sequence(F.ceil(F.log2(size_a + 1)), F.lit(0))
+    steps = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+
+    def part(word: Column, start: Column, size: Column) -> Column:
+        return word.substr(start * _CHARACTER_BYTES + 1, size * _CHARACTER_BYTES)
+
+    def after(state: Column, edits: Column) -> Column:
+        def farthest(before: Column, place: Column) -> Column:
+            shift = place - limit
+            end = F.least(size_a, size_b - shift)
+
+            def slide(at: Column, step: Column) -> Column:
+                alike = part(a, at, step) == part(b, at + shift, step)
+                return F.when((at + step <= end) & alike, at + step).otherwise(at)
+
+            inserted, deleted = F.get(state["reach"], place - 1), F.get(state["reach"], place + 1)
+            start = F.least(F.greatest(before + 1, inserted, deleted + 1, F.lit(0)), end)
+            possible = (F.abs(shift) <= edits) & shift.between(-size_a, size_b)
+            return F.when(possible, F.aggregate(steps, start, slide))
 
-    def longer_prefix(known: Column, power: Column) -> Column:
-        tried = known + F.pow(2, power).cast("int")
-        shared = (tried <= shorter) & (F.left(a, tried) == F.left(b, tried))
-        return F.when(shared, tried).otherwise(known)
+        reach = F.transform(state["reach"], farthest).alias("reach")
+        return F.when(arrived(state), state).otherwise(F.struct(edits.alias("edits"), reach))
 
-    def rests_agree(prefix: Column) -> Column:
-        rest = F.greatest(F.length(a), F.length(b)) - prefix - 1
-        return (prefix + rest <= shorter) & (F.right(a, rest) == F.right(b, rest))
+    def arrived(state: Column) -> Column:
+        return F.get(state["reach"], size_b - size_a + limit) == size_a
 
-    powers = F.sequence(F.ceil(F.log2(shorter + 1)), F.lit(0))
-    return F.aggregate(powers, F.lit(0), longer_prefix, rests_agree)
+    nowhere = F.array_repeat(F.lit(None).cast("int"), 2 * limit + 1)
+    return F.aggregate(
+        F.sequence(F.lit(0), F.lit(limit)),
+        F.struct(F.lit(0).alias("edits"), nowhere.alias("reach")),
+        after,
+        lambda state: F.when(arrived(state), state["edits"]),
+    )
 
 
 def edit_signatures(word: Column, edits: int, own_edits: Column) -> Column:

@@ -10,15 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.edits import edit_signatures, within_one_edit, without_character
+from tallyforge.functions.edits import VERY_LONG, edit_distance, edit_signatures, without_character
 from tallyforge.operators.components import connected_components
 from tallyforge.operators.joins import join_groups, lookup_join, with_group_totals
 from tallyforge.operators.sizing import spread
 from tallyforge.sources.workspace import materialize
 
-# Filing a spelling once per character takes the square of its length, too much beyond this.
-_VERY_LONG = 500
-
 
 class Closeness(NamedTuple):
     """When two spellings count as one word.
@@ -39,9 +36,7 @@ class Closeness(NamedTuple):
         """Whether the spellings in two columns are close."""
         a, b = F.col(first), F.col(second)
         allowed = self.allowance(F.greatest(F.length(a), F.length(b)))
-        if self.max_edits == 1:
-            return (a == b) | ((allowed > 0) & within_one_edit(a, b))
-        return (a == b) | F.levenshtein(a, b, self.max_edits).between(0, allowed)
+        return (a == b) | edit_distance(a, b, self.max_edits).between(0, allowed)
 
 
 def vocabulary(df: DataFrame, spelling: Column) -> DataFrame:
@@ -66,7 +61,7 @@ def similar_pairs(words: DataFrame, closeness: Closeness) -> DataFrame:
         "if(shorter.spelling < longer.spelling, longer, shorter) AS b",
     )
 
-    distance = F.levenshtein("a.spelling", "b.spelling", closeness.max_edits)
+    distance = edit_distance(F.col("a.spelling"), F.col("b.spelling"), closeness.max_edits)
     return (
         pairs.distinct()
         .where(distance >= 0)
@@ -128,8 +123,8 @@ def filed_words(words: DataFrame, closeness: Closeness) -> DataFrame:
 def one_slip_links(words: DataFrame) -> DataFrame:
     """Links for `spelling_groups` that connect all spellings one edit apart."""
     length = F.length("spelling")
-    links = _links_by_gap(words.where(length <= _VERY_LONG))
-    very_long = words.where(length >= _VERY_LONG)
+    links = _links_by_gap(words.where(length <= VERY_LONG))
+    very_long = words.where(length >= VERY_LONG)
     if very_long.isEmpty():
         return links
     return links.unionByName(close_links(very_long, Closeness(max_edits=1, share=Fraction(1))))
@@ -188,12 +183,12 @@ def with_diameter(groups: DataFrame) -> DataFrame:
     spelling add up to more than that bound, so only such members are compared.
     """
     spelling, radius, bound = F.col("spelling"), F.col("radius"), F.col("bound")
-    members = materialize(groups.withColumn("radius", F.levenshtein(spelling, "canonical")))
+    members = materialize(groups.withColumn("radius", edit_distance(spelling, F.col("canonical"))))
     outermost = F.max_by(spelling, F.struct(radius, spelling)).alias("outermost")
     bounds = materialize(
         with_group_totals(members, ["canonical"], outermost)
         .groupBy("canonical")
-        .agg(F.max(F.levenshtein(spelling, "outermost")).alias("bound"))
+        .agg(F.max(edit_distance(spelling, F.col("outermost"))).alias("bound"))
     )
 
     partner_radius = F.explode(F.sequence(bound - radius + 1, radius)).alias("radius")
@@ -203,7 +198,7 @@ def with_diameter(groups: DataFrame) -> DataFrame:
         .select("canonical", spelling.alias("outer"), partner_radius)
     )
     compared = lookup_join(outer, members, ["canonical", "radius"]).select(
-        "canonical", F.levenshtein("outer", spelling).alias("bound")
+        "canonical", edit_distance(F.col("outer"), spelling).alias("bound")
     )
     widest = bounds.unionByName(compared).groupBy("canonical").agg(F.max(bound).alias("diameter"))
     return join_groups(members, widest, ["canonical"]).select(*groups.columns, "diameter")

@@ -5,7 +5,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from tallyforge.functions.edits import within_one_edit
+from tallyforge.functions.edits import few_edits
 from tallyforge.operators import spelling
 from tallyforge.operators.components import connected_components
 from tallyforge.sources.tables import small_table
@@ -59,11 +59,25 @@ def test_very_long_spellings_are_linked_too(spark):
     assert sizes == dict.fromkeys(range(498, 503), 5) | {199_999: 2, 200_000: 2, 200_002: 1}
 
 
-def test_one_edit_is_told_from_more_in_all_short_words(spark):
+def test_very_long_spellings_with_scattered_slips_are_measured(spark):
+    text = "".join(random.Random(3).choices(ascii_lowercase, k=100_000))
+    spellings = [text, f"1{text[:50_000]}2{text[50_001:]}3", text[::-1] + "4"]
+    words = small_table(spark, [(s, 1) for s in spellings], "spelling string, frequency bigint")
+    links = spelling.close_links(words, spelling.Closeness(3, Fraction(2, 5)))
+    groups = spelling.with_diameter(spelling.spelling_groups(words, links))
+    assert_same_rows(
+        groups.selectExpr("length(spelling)", "group_size", "diameter"),
+        [(100_000, 2, 3), (100_001, 1, 0), (100_002, 2, 3)],
+    )
+
+
+@pytest.mark.parametrize("limit", [1, 3])
+def test_few_edits_are_counted_and_told_from_more_in_all_short_words(spark, limit):
     words = ["".join(letters) for size in range(6) for letters in product("a😀", repeat=size)]
     pairs = small_table(spark, product(words, words), "a string, b string")
-    expected = [pair for pair in product(words, words) if edit_distance(*pair) <= 1]
-    assert_same_rows(pairs.where(within_one_edit(pairs.a, pairs.b)), expected)
+    distances = ((a, b, edit_distance(a, b)) for a, b in product(words, words))
+    counted = pairs.withColumn("edits", few_edits(pairs.a, pairs.b, limit)).dropna()
+    assert_same_rows(counted, [pair for pair in distances if pair[2] <= limit])
 
 
 def test_short_words_do_not_all_meet_each_other(spark):
