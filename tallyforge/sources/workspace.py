@@ -88,13 +88,13 @@ def store(df: DataFrame, path: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once, into shared scratch space.
+def materialize(df: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once, into shared scratch space, with these options of the Parquet writer.
 
     This cuts the lineage, and it gives the optimizer a measured size instead of a guessed one.
     """
     path = f"{_step_folder.get() or scratch_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    table = store(df, path, **_NO_SUCCESS_MARKER)
+    table = store(df, path, **_NO_SUCCESS_MARKER, **options)
     _scratch_tables[table] = path
     return table
 
