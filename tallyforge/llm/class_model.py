@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.sql import constant_array
 from tallyforge.llm.exchange import END, FIXED, RARE, Clustering, class_pairs, exchange_clustering
-from tallyforge.llm.workers import Batches, count_words, raw_texts, text_blocks, word_index
+from tallyforge.llm.workers import (
+    LARGE_ROWS,
+    Batches,
+    count_words,
+    raw_texts,
+    small_batches,
+    text_blocks,
+    word_index,
+)
 from tallyforge.operators.joins import lookup_join
 from tallyforge.sources.workspace import materialize, release
 
@@ -90,9 +98,9 @@ class ClassModel:
         its own, whatever its id.
         """
         steps = self.log_steps()
-        rough = materialize(
-            self._score_as_unknown(docs, steps).withColumn("row", F.monotonically_increasing_id())
-        )
+        sums, row = self._score_as_unknown(docs, steps), F.monotonically_increasing_id()
+        with small_batches(docs.sparkSession):
+            rough = materialize(sums.withColumn("row", row), **LARGE_ROWS)
         gains = constant_array((steps - steps[:, [RARE]]).ravel(), "double")
         corrections = (
             lookup_join(rough.select("row", F.inline("others")), self.others, ["word"])
@@ -148,6 +156,11 @@ class ClassModel:
 
 def fit_class_model(docs: DataFrame, training: Training = Training()) -> ClassModel:
     """Fit the model on all the given documents. Without any, every text has probability 1."""
+    with small_batches(docs.sparkSession):
+        return _fit(docs, training)
+
+
+def _fit(docs: DataFrame, training: Training) -> ClassModel:
     vocabulary = materialize(count_words(docs, _tokens))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     is_frequent = (F.col("count") >= max(training.min_count, training.min_share * total)) | (
@@ -159,7 +172,7 @@ def fit_class_model(docs: DataFrame, training: Training = Training()) -> ClassMo
     words, counts = [*_SPELLING.values(), *ranked], np.array([ends, 0, *map(found.get, ranked)])
 
     width = FIXED + training.classes
-    streams = materialize(_streams(docs, words))
+    streams = materialize(_streams(docs, words), **LARGE_ROWS)
     limits = training.max_sweeps, training.tolerance
     clustering = exchange_clustering(streams, counts, width, *limits)
     if not clustering.converged:

@@ -3,6 +3,7 @@
 import string
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,16 @@ from pyspark.sql.types import StructType
 
 from tallyforge.llm.corpus import texts
 
-# How much text is turned into Python objects at a time. A longer text is a block of its own.
+# How much text is turned into Python objects at a time. The text that passes it ends the block.
 BLOCK_BYTES = 1 << 20
 # How many different words a task counts before it passes the counts on.
 _COUNTED_WORDS = 650_000
 
+# Parquet options for tables of large rows. By default a page has at least 100 rows, and a reader
+# takes 4096 at once unless their row group ends sooner.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(4 * BLOCK_BYTES)}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 # For bytes.translate: lowers A to Z, and blanks all ASCII other than letters and digits.
 ONLY_WORDS = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
@@ -27,6 +33,20 @@ ONLY_WORDS = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(2
 Batches = Iterable[pa.RecordBatch]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run within hand their rows to Python about a block at a time.
+
+    Batches lie outside the heap, and the allocator seldom returns the room that large ones took.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def raw_texts(docs: DataFrame, key: Column | str = "doc_id") -> DataFrame:
     """The key, and the `text` as UTF-8 bytes, on which `lower` and `split` know only ASCII."""
     return texts(docs).select(key, F.col("text").cast("binary"))
@@ -37,7 +57,8 @@ def text_blocks(
 ) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """The keys and texts in a task's `raw_texts`, about a block's worth of text at a time."""
     for batch in batches:
-        blocks = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // block_bytes
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        blocks = (np.cumsum(lengths) - lengths) // block_bytes
         _, starts, sizes = np.unique(blocks, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes):
             block = batch.slice(start, size)
