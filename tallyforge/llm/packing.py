@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.tokens import ID_BYTES, Encoder, pack_ids
-from tallyforge.llm.workers import Batches, arrow_schema, as_batch, raw_texts, text_blocks
+from tallyforge.llm.workers import (
+    Batches,
+    arrow_schema,
+    as_batch,
+    raw_texts,
+    small_batches,
+    text_blocks,
+)
 from tallyforge.sources.workspace import materialize
 
 _COLUMNS = """doc_id long, start long, doc_tokens long, token_ids binary,
@@ -179,7 +186,8 @@ def _pack_level(
     def packed(batches: Batches) -> Batches:
         return (as_batch(some, schema) for some in batched(placed(batches), _BATCH_ROWS))
 
-    return materialize(rows.mapInArrow(packed, _COLUMNS))
+    with small_batches(rows.sparkSession, _ENCODED_AT_ONCE):
+        return materialize(rows.mapInArrow(packed, _COLUMNS))
 
 
 def _leftovers(pieces: DataFrame) -> DataFrame:

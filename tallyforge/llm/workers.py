@@ -34,13 +34,13 @@ Batches = Iterable[pa.RecordBatch]
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
+def small_batches(spark: SparkSession, block_bytes: int = BLOCK_BYTES) -> Iterator[None]:
     """Jobs that run within hand their rows to Python about a block at a time.
 
     Batches lie outside the heap, and the allocator seldom returns the room that large ones took.
     """
     before = spark.conf.get(_BATCH_BYTES_SETTING)
-    spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+    spark.conf.set(_BATCH_BYTES_SETTING, block_bytes)
     try:
         yield
     finally:
