@@ -13,15 +13,16 @@ from tallyforge.llm.suffix_array import SuffixArray
 from tallyforge.operators.joins import lookup_join
 from tallyforge.sources.workspace import materialize, materialize_step
 
-# Shorter runs, such as a lone "Yes.", recur by chance.
-MIN_WORDS = 5
+# Any text counts. A run of blank lines alone has none, and only sets paragraphs apart.
+MIN_WORDS = 1
 
 
 def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents without the later copies of line runs that have at least `min_words` words.
+    """The documents without the later copies of line runs, however short or rare those are.
 
     The first occurrence of a line always stays. So does every row: a document that is a copy
-    throughout is left with an empty text, and a null text stays null.
+    throughout is left with an empty text, and a null text stays null. Runs of fewer than
+    `min_words` words are spared, which by default are only those that are blank throughout.
     """
     edits = materialize_step(_runs_per_document, docs)
     return edit_texts(docs, edits, lambda text, found: _without_runs(text, found, min_words))

@@ -63,6 +63,16 @@ def test_runs_of_short_and_blank_lines_count_by_their_words(spark):
     assert_same_rows(result, without_later_copies(rows, 6))
 
 
+def test_copies_are_deleted_however_short_or_rare_and_paragraph_breaks_stay(spark):
+    # Made-up documents: a common footer, a passage without spaces, and a word that recurs once.
+    footer, unspaced = "All rights reserved.", "今日は晴れです。\n明日は雨でしょう。"
+    bodies = [(n, f"Title {n}\n\nBody {n}") for n in range(300)]
+    rows = [(n, f"{body}\n{footer}") for n, body in bodies]
+    rows += [(300, f"{unspaced}\nYes."), (301, f"前\n{unspaced}\n後"), (302, "Well?\nYes.")]
+    expected = [rows[0], *bodies[1:], rows[300], (301, "前\n後"), (302, "Well?")]
+    assert_same_rows(delete_repeated_lines(as_docs(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_runs_are_reported_whole_with_their_source(spark):
     rows = [(2, "x\na\nb\nc\ny"), (1, "a\nb\nc\nd"), (3, "b\nc\ny\nz")]
     assert_same_rows(repeated_line_runs(as_docs(spark, rows)), [(2, 1, 3, 1, 0), (3, 0, 3, 2, 2)])
