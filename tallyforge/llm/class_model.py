@@ -8,8 +8,10 @@ Every training word has its exact count and a class, by rules that hold at any s
 - Frequent words, with at least `min_share` of the tokens, are exchanged between the classes until
   they settle. There are at most 1 / `min_share` of them, so tasks can hold them in memory.
 - The other words stay in a table and are joined. Each that has `min_count` tokens makes one move,
-  to the class that best explains what precedes it. As a predecessor it counts as a rare word.
+  to the class that best explains what precedes and follows it.
 - Words with less evidence than that share the rare class with the unknown word.
+
+The transitions into and out of every word are counted and scored with that word's own class.
 """
 
 import logging
@@ -20,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.sql import constant_array
@@ -41,7 +43,7 @@ log = logging.getLogger(__name__)
 
 # White space cannot be a word, so it can spell the end token and the stand-in for rare words.
 _SPELLING = {END: b"\n", RARE: b" "}
-_OTHERS = "others array<struct<word: binary, history: int>>"
+_OTHERS = "others array<struct<word: binary, history: int, follower: int>>"
 # Transitions are smoothed as if each class had been followed by this many average tokens more.
 _PRIOR_TOKENS = 200
 
@@ -101,14 +103,19 @@ class ClassModel:
         sums, row = self._score_as_unknown(docs, steps), F.monotonically_increasing_id()
         with small_batches(docs.sparkSession):
             rough = materialize(sums.withColumn("row", row), **LARGE_ROWS)
-        gains = constant_array((steps - steps[:, [RARE]]).ravel(), "double")
+        gains_in = constant_array((steps - steps[:, [RARE]]).ravel(), "double")
+        gains_out = constant_array((steps - steps[RARE]).ravel(), "double")
+        gain = (
+            gains_in[F.col("history") * len(steps) + F.col("class")]
+            + gains_out[F.col("class") * len(steps) + F.col("follower")]
+        )
         corrections = (
-            lookup_join(rough.select("row", F.inline("others")), self.others, ["word"])
+            _in_own_classes(rough, self.others)
             .groupBy("row")
             .agg(
                 F.count("*").alias("more_known"),
                 F.sum(F.log10(F.col("count") + 1)).alias("more_counts"),
-                F.sum(gains[F.col("history") * len(steps) + F.col("class")]).alias("more_steps"),
+                F.sum(gain).alias("more_steps"),
             )
         )
         summed = rough.drop("others").join(corrections, "row", "left")
@@ -134,11 +141,7 @@ class ClassModel:
             for doc_ids, block in _numbered(batches, index):
                 sequence = classes[block.numbers]
                 histories = np.roll(sequence, 1).astype(np.int32)
-                is_other = block.numbers == RARE
-                others = pa.StructArray.from_arrays(
-                    [block.others, histories[is_other]], ["word", "history"]
-                )
-                offsets = np.cumulative_sum(block.sums(is_other), include_initial=True)
+                offsets = np.cumulative_sum(block.sums(block.numbers == RARE), include_initial=True)
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids,
@@ -146,7 +149,7 @@ class ClassModel:
                         "n_known": block.sums(counts[block.numbers] > 0),
                         "log_counts": block.sums(log_counts[block.numbers]),
                         "log_steps": block.sums(steps[histories, sequence]),
-                        "others": pa.ListArray.from_arrays(offsets, others),
+                        "others": pa.ListArray.from_arrays(offsets, block.others_in(sequence)),
                     }
                 )
 
@@ -172,24 +175,29 @@ def _fit(docs: DataFrame, training: Training) -> ClassModel:
     words, counts = [*_SPELLING.values(), *ranked], np.array([ends, 0, *map(found.get, ranked)])
 
     width = FIXED + training.classes
-    streams = materialize(_streams(docs, words), **LARGE_ROWS)
+    row = F.monotonically_increasing_id()
+    streams = materialize(_streams(docs, words).withColumn("row", row), **LARGE_ROWS)
     limits = training.max_sweeps, training.tolerance
     clustering = exchange_clustering(streams, counts, width, *limits)
     if not clustering.converged:
         log.warning("Word classes still moved when the sweeps ended: %s", clustering.moved_shares)
     pairs = class_pairs(streams, clustering.classes, width)
     placed = materialize(_place_others(streams, clustering.classes, pairs, training.min_count))
-    release(vocabulary, streams)
+    release(vocabulary)
 
     sizes = np.bincount(clustering.classes[counts > 0], minlength=width)
-    moved = placed.where(F.col("class") != RARE)
+    moved = materialize(placed.where(F.col("class") != RARE).select("word", "class"))
     for target, members in moved.groupBy("class").count().collect():
         sizes[target] += members
     sizes[RARE] = distinct - sizes.sum()
-    arrivals = moved.select("class", F.inline("histories")).groupBy("history", "class").sum("count")
-    for history, target, tokens in arrivals.collect():
-        pairs[history, [RARE, target]] += -tokens, tokens
-    return ClassModel(words, counts, clustering, placed.drop("histories"), pairs, sizes)
+    moves = _in_own_classes(streams, moved, clustering.classes)
+    counted = moves.groupBy("history", "class", "follower").count().toArrow()
+    history, target, follower, tokens = (column.to_numpy() for column in counted.columns)
+    for own, change in ((RARE, -tokens), (target, tokens)):
+        np.add.at(pairs, (history, own), change)
+        np.add.at(pairs, (own, follower), change)
+    release(streams, moved)
+    return ClassModel(words, counts, clustering, placed, pairs, sizes)
 
 
 class _Block(NamedTuple):
@@ -202,6 +210,12 @@ class _Block(NamedTuple):
         """The sum over each document."""
         return np.add.reduceat(per_token, np.flatnonzero(np.roll(self.numbers, 1) == END))
 
+    def others_in(self, per_token: np.ndarray) -> pa.StructArray:
+        """Each `word` numbered RARE, between the values `history` and `follower`."""
+        places = np.flatnonzero(self.numbers == RARE)
+        around = (per_token[places + step].astype(np.int32) for step in (-1, 1))
+        return pa.StructArray.from_arrays([self.others, *around], ["word", "history", "follower"])
+
 
 def _tokens(text: bytes) -> list[bytes]:
     tokens = text.lower().split()
@@ -220,47 +234,72 @@ def _numbered(batches: Batches, index: Callable[[], dict]) -> Iterator[tuple[pa.
 
 
 def _streams(docs: DataFrame, words: list[bytes]) -> DataFrame:
-    """One row per block: its word `numbers`, and its `others`, each after the word `history`."""
+    """One row per block: its word `numbers`, and its `others` with their neighbours' numbers."""
     index = word_index(docs.sparkSession, words)
 
     def encoded(batches: Batches) -> Batches:
         for _, block in _numbered(batches, index):
-            previous = np.roll(block.numbers, 1)[block.numbers == RARE]
-            others = pa.StructArray.from_arrays([block.others, previous], ["word", "history"])
+            others = block.others_in(block.numbers)
             in_one_row = pa.ListArray.from_arrays([0, len(others)], others)
             yield pa.record_batch({"numbers": [block.numbers.tobytes()], "others": in_one_row})
 
     return raw_texts(docs).mapInArrow(encoded, f"numbers binary, {_OTHERS}")
 
 
+def _occurrences(rows: DataFrame, classes: np.ndarray | None) -> DataFrame:
+    """Each row's `others` in `turn`. Neighbours given as word numbers need their `classes`."""
+    each = rows.select("row", F.posexplode("others").alias("turn", "other"))
+    each = each.select("row", "turn", "other.*")
+    if classes is None:
+        return each
+    class_of = constant_array(classes.tolist(), "int")
+    return each.withColumns({side: class_of[F.col(side)] for side in ("history", "follower")})
+
+
+def _in_own_classes(
+    rows: DataFrame, placed: DataFrame, classes: np.ndarray | None = None
+) -> DataFrame:
+    """The occurrences of the `placed` words, as they leave the rare class from left to right.
+
+    So `history` is the predecessor's own class, while an infrequent `follower` is still rare. The
+    transition between two such words is thereby corrected first at one end and then at the other.
+    """
+    in_order = Window.partitionBy("row").orderBy("turn")
+    adjacent = (F.col("history") == RARE) & (F.lag("turn").over(in_order) == F.col("turn") - 1)
+    history = F.when(adjacent, F.lag("class").over(in_order)).otherwise(F.col("history"))
+    return lookup_join(_occurrences(rows, classes), placed, ["word"]).withColumn("history", history)
+
+
 def _place_others(
     streams: DataFrame, classes: np.ndarray, pairs: np.ndarray, min_count: int
 ) -> DataFrame:
-    """The `word`, `count`, `histories` and `class` of every word that is not frequent.
+    """The `word`, `count` and `class` of every word that is not frequent.
 
     Such a word is too small to change a class, so its best move is simply to the class under which
-    its predecessors are likeliest. None can be a hot key, or it would be frequent.
+    its neighbours are likeliest. None can be a hot key, or it would be frequent.
     """
-    likelihoods = np.log((pairs + 1) / (pairs + 1).sum(axis=0))
+    likelihoods = [np.log((side + 1) / (side + 1).sum(axis=0)) for side in (pairs, pairs.T)]
 
     def placed(batches: Batches) -> Batches:
         for batch in batches:
-            histories = batch["histories"]
-            contexts = np.zeros((batch.num_rows, len(pairs)))
-            history, count = (field.to_numpy() for field in histories.flatten().flatten())
-            contexts[histories.value_parent_indices().to_numpy(), history] = count
-            best = RARE + (contexts @ likelihoods[:, RARE:]).argmax(axis=1)
-            yield batch.append_column("class", pa.array(best, pa.int32()))
-
-    class_of = constant_array(classes.tolist(), "int")
-    evidence = F.when(F.sum("count") >= min_count, F.collect_list(F.struct("history", "count")))
+            *sides, count = (field.to_numpy() for field in batch["contexts"].flatten().flatten())
+            owners, fits = batch["contexts"].value_parent_indices().to_numpy(), 0
+            for neighbours, likelihood in zip(sides, likelihoods):
+                contexts = np.zeros((batch.num_rows, len(pairs)))
+                np.add.at(contexts, (owners, neighbours), count.astype(float))
+                fits += contexts @ likelihood[:, RARE:]
+            best = pa.array(RARE + fits.argmax(axis=1), pa.int32())
+            yield batch.drop_columns("contexts").append_column("class", best)
+
+    contexts = F.collect_list(F.struct("history", "follower", "count"))
+    evidence = F.when(F.sum("count") >= min_count, contexts)
     words = (
-        streams.select(F.inline("others"))
-        .select("word", class_of[F.col("history")].alias("history"))
+        _occurrences(streams, classes)
+        .select("word", "history", "follower")
         .repartition("word")
-        .groupBy("word", "history")
+        .groupBy("word", "history", "follower")
         .count()
         .groupBy("word")
-        .agg(F.sum("count").alias("count"), evidence.alias("histories"))
+        .agg(F.sum("count").alias("count"), evidence.alias("contexts"))
     )
-    return words.mapInArrow(placed, words.withColumn("class", F.lit(RARE)).schema)
+    return words.mapInArrow(placed, "word binary, count long, class int")

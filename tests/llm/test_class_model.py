@@ -72,11 +72,11 @@ def test_exchanging_finds_the_kinds_of_words(model, classes, train):
 
 
 def test_scores_follow_from_recounted_transitions_and_emissions(spark, model, classes, train):
-    frequent, everything = classes
+    _, everything = classes
 
     def steps(text: str) -> list[tuple[int, int, str]]:
         tokens = [*text.split(), "\n"]
-        histories = [END, *(frequent.get(token, RARE) for token in tokens)]
+        histories = [END, *(everything.get(token, RARE) for token in tokens)]
         return [(before, everything.get(t, RARE), t) for before, t in zip(histories, tokens)]
 
     pairs, counts = np.zeros((5, 5)), Counter()
@@ -98,6 +98,16 @@ def test_scores_follow_from_recounted_transitions_and_emissions(spark, model, cl
     assert_same_rows(scores.select("doc_id", "score"), expected)
 
 
+def test_an_infrequent_word_predicts_the_next_from_its_own_class(spark, model, classes):
+    frequent, everything = classes
+    placed = [word for word in everything.keys() - frequent.keys() if everything[word] != RARE]
+    unusual = [min(word for word in placed if word.startswith(kind)) for kind in KINDS]
+    texts = ["article0 noun0 verb0", f"article0 {unusual[1]} verb0", " ".join(unusual)]
+    scores = model.score(as_docs(spark, enumerate(texts))).collect()
+    gains = [row.score - row.unigram_score for row in scores]
+    assert gains == pytest.approx([gains[0]] * len(texts))
+
+
 def test_word_order_matters_to_the_classes_but_not_to_the_counts(spark, model):
     [text] = sentences(1, seed=3)
     docs = as_docs(spark, [(0, text), (1, " ".join(reversed(text.split())))])
