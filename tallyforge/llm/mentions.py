@@ -13,11 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.llm.corpus import document_key, let, texts
+from tallyforge.operators.joins import lookup_join
+from tallyforge.sources.workspace import materialize
 
+_COLUMNS = ["doc", "kind", "value", "start", "end", "before", "after"]
 # How many characters on either side of a mention are its context.
 _CONTEXT = 48
 # The one clue that is not a literal.
 _DIGIT = "[0-9]"
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
+# Words of any length and script, and the marks that join them. It reads the same backwards.
+TOKEN = r"[\p{L}\p{M}\p{N}_@]++(?:[./+%!#$&*?^~-]++[\p{L}\p{M}\p{N}_@]++)*+"
 
 
 class Form(NamedTuple):
@@ -25,7 +31,7 @@ class Form(NamedTuple):
 
     kind: str | None
     clues: list[str]
-    pattern: str
+    pattern: str | Column
     valid: Callable[[Column], Column] = lambda _: F.lit(True)
 
 
@@ -78,12 +84,6 @@ _CANDIDATES = Form(
 )
 
 
-def may_mention(text: Column) -> Column:
-    """A cheap test that no text with a mention fails."""
-    clues = {clue for form in (*SEED_FORMS, _CANDIDATES) for clue in form.clues}
-    return _has_clue(text, sorted(clues))
-
-
 def find_mentions(docs: DataFrame) -> DataFrame:
     """Every mention's `doc`, `kind`, `value`, `start`, `end`, and the text `before` and `after`.
 
@@ -93,15 +93,9 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """
     forms = (*SEED_FORMS, _CANDIDATES)
     matches = F.concat(*(_matches(F.col("text"), form) for form in forms))
-    found = texts(docs).select(document_key().alias("doc"), F.inline(matches)).distinct()
+    placed = _placed(keyed_texts(docs), matches, "kind")
 
     so_far = Window.partitionBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        found.repartition("doc")
-        .withColumn("end", F.sum("advance").over(so_far.partitionBy("doc", "kind").orderBy("turn")))
-        .withColumn("start", F.col("end") - F.length("value"))
-        .where("valid")
-    )
     sure = F.col("kind").isNotNull()
     last_end = F.max(F.when(sure, F.col("end"))).over(so_far.orderBy("start", sure.desc()))
     next_start = F.min(F.when(sure, F.col("start"))).over(so_far.orderBy(F.desc("start")))
@@ -109,7 +103,57 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return (
         placed.withColumn("listed", sure | ~touches.eqNullSafe(True))
         .where("listed")
-        .select("doc", "kind", "value", "start", "end", "before", "after")
+        .select(_COLUMNS)
+    )
+
+
+def find_values(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Like `find_mentions`, but of each given `value` wherever it is not part of a longer word.
+
+    A value may have any shape. It is sought only in the texts that have its longest word.
+    """
+
+    def words(text: str) -> Column:
+        return F.array_union(F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}++"), 0), no_word)
+
+    def matches(value: Column) -> Column:
+        literal = F.regexp_replace(value, r"\p{Punct}", r"\\$0")
+        alone = F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, F.lit(f"(?!{_WORD_CHARACTER})"))
+        return _matches(F.col("text"), Form(None, [""], alone))
+
+    no_word, rows = F.array(F.lit("")), keyed_texts(docs)
+    by_length = F.transform(words("value"), lambda one: F.struct(F.length(one), one.alias("word")))
+    sought = values.where("value != ''").select("value", F.array_max(by_length).word.alias("word"))
+    each_word = rows.select("doc", F.explode(words("text")).alias("word"))
+    present = lookup_join(each_word, sought, ["word"])
+    per_doc = materialize(present.groupBy("doc").agg(F.collect_set("value").alias("values")))
+    found = F.flatten(F.transform("values", matches))
+    return _placed(lookup_join(rows, per_doc, ["doc"]), found, "value").select(_COLUMNS)
+
+
+def locate_tokens(docs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The `doc`, `start` and `end` of the matches of TOKEN that are named by `doc` and `turn`."""
+    rows = lookup_join(keyed_texts(docs), tokens.select("doc").distinct(), ["doc"])
+    placed = _placed(rows, _matches(F.col("text"), Form(None, [""], TOKEN)), "kind")
+    return placed.join(tokens, ["doc", "turn"], "semi").select("doc", "start", "end")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` with the `doc` that its mentions have."""
+    return texts(docs).select(document_key().alias("doc"), "text")
+
+
+def _placed(rows: DataFrame, matches: Column, search: str) -> DataFrame:
+    """The valid matches with `start` and `end`. Those of one pattern agree in column `search`."""
+    in_turn = Window.partitionBy("doc", search).orderBy("turn")
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.select("doc", F.inline(matches))
+        .distinct()
+        .repartition("doc")
+        .withColumn("end", F.sum("advance").over(so_far))
+        .withColumn("start", F.col("end") - F.length("value"))
+        .where("valid")
     )
 
 

@@ -4,9 +4,11 @@ Seeds are e-mail and IP addresses, card and phone numbers and credentials in the
 and any identifiers that the caller knows. The words around a mention, with the sort of characters
 in it, make patterns. Patterns and values then score each other over the graph of which pattern was
 seen with which value, and trusted patterns reveal identifiers of forms that no rule describes.
+Patterns are learnt from seeds and look-alikes, and then tried on every token, whatever its shape.
 Everything here is a DataFrame operation.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,14 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.llm.corpus import document_key, edit_texts, let, whole_text
-from tallyforge.llm.mentions import SEED_FORMS, find_mentions, may_mention
+from tallyforge.llm.mentions import (
+    SEED_FORMS,
+    TOKEN,
+    find_mentions,
+    find_values,
+    keyed_texts,
+    locate_tokens,
+)
 from tallyforge.operators.joins import lookup_join
 from tallyforge.sources.workspace import materialize, materialize_compact, materialize_step
 
@@ -22,11 +31,11 @@ DISCOVERED = "identifier"
 KINDS = [*(form.kind for form in SEED_FORMS), DISCOVERED]
 
 # The wording that makes a pattern: the last word before a mention, the last two, and the first
-# after it, each with the punctuation that lies between.
+# after it, each with the punctuation that lies between. Cues are read away from the mention.
 _CUES = (
-    ("before", r"(\p{L}+\P{L}{0,4})\z"),
-    ("before", r"(\p{L}+\P{L}{1,3}\p{L}+\P{L}{0,4})\z"),
-    ("after", r"\A(\P{L}{0,4}\p{L}+)"),
+    ("before", r"\P{L}{0,4}+\p{L}++"),
+    ("before", r"\P{L}{0,4}+\p{L}++\P{L}{1,3}+\p{L}++"),
+    ("after", r"\P{L}{0,4}+\p{L}++"),
 )
 # Confidences have settled when a pass raises them by no more than this on average.
 _SETTLED = 0.02
@@ -59,15 +68,13 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The documents with each span replaced by its kind, as in "[EMAIL]"; null texts stay null.
 
-    Spans that overlap are replaced together, by the kind of the first. Texts that cannot have a
-    span, having no digit or the like, are passed on without a shuffle.
+    Spans that overlap are replaced together, by the kind of the first.
     """
-    spans, suspect = materialize_step(_spans, docs, bootstrap), may_mention(whole_text())
-    return docs.where(~suspect).union(edit_texts(docs.where(suspect), spans, _redacted))
+    return edit_texts(docs, materialize_step(_spans, docs, bootstrap), _redacted)
 
 
 def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The `pattern`, `kind` and `confidence` of what the seeds teach, directly or in steps.
+    """The `pattern`, `kind`, `confidence` and `size` of what the seeds teach, directly or in steps.
 
     A seed is certain. Any other value is as sure as its best pattern, times the share of its
     mentions that this pattern covers. Confidences never fall, so they settle; scoring ends when a
@@ -87,7 +94,7 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
         trusted = materialize_compact(
             support.agg(F.sum("confidence").alias("support"))
             .join(sizes, "pattern")
-            .selectExpr("pattern", "kind", "round(support / size, 9) AS confidence")
+            .selectExpr("pattern", "kind", "round(support / size, 9) AS confidence", "size")
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
         patterns, total = trusted.agg(F.count("*"), sum_or_zero("confidence")).first()
@@ -101,35 +108,101 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
 
 def _patterns() -> Column:
     """The patterns of a mention, such as "call <number>"."""
+    cues = (F.regexp_extract(_outwards(side, side), rf"\A{cue}", 0) for side, cue in _CUES)
+    return _worded(_slot(), cues)
+
+
+def _slot() -> Column:
     value = F.col("value")
-    slot = (
+    return (
         F.when(value.contains("@"), "<address>")
-        .when(value.rlike("[A-Za-z]"), "<code>")
+        .when(value.rlike(r"\p{L}"), "<code>")
         .otherwise("<number>")
     )
 
-    def pattern(side: str, cue: str) -> Column:
-        wording = F.regexp_extract(F.lower(F.regexp_replace(side, r"\s+", " ")), cue, 1)
-        return F.concat(wording, slot) if side == "before" else F.concat(slot, wording)
 
-    return F.array_remove(F.array(*(pattern(*cue) for cue in _CUES)), slot)
+def _outwards(text: str, side: str) -> Column:
+    """A text with single spaces, in the direction in which the cues of that side are read."""
+    spaced = F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
+    return F.reverse(spaced) if side == "before" else spaced
+
+
+def _worded(slot: Column, cues: Iterable[Column]) -> Column:
+    """The patterns that a slot makes with what each of _CUES found beside it."""
+    patterns = (
+        F.concat(slot, F.lower(cue)) if side == "after" else F.concat(F.lower(F.reverse(cue)), slot)
+        for (side, _), cue in zip(_CUES, cues)
+    )
+    return F.array_remove(F.array(*patterns), slot)
+
+
+def _worded_tokens(docs: DataFrame) -> DataFrame:
+    """The `doc`, `turn` and `value` of every token, once with each `pattern` that it stands in."""
+
+    def beside_each(side: str, cue: str) -> Column:
+        found = F.regexp_extract_all(side, F.lit(f"{TOKEN}(?=((?:{cue})?))"), 1)
+        return F.reverse(found) if side == "before" else found
+
+    cues = {f"cue{number}": beside_each(*cue) for number, cue in enumerate(_CUES)}
+    tokens = F.arrays_zip(_tokens("text").alias("value"), *(cues[one].alias(one) for one in cues))
+    patterns = _worded(F.col("slot"), map(F.col, cues))
+    return (
+        keyed_texts(docs)
+        .withColumns({side: _outwards("text", side) for side, _ in _CUES})
+        .select("doc", F.posexplode(tokens).alias("turn", "token"))
+        .select("doc", "turn", "token.*")
+        .withColumn("slot", _slot())
+        .select("doc", "turn", "value", F.explode(patterns).alias("pattern"))
+    )
+
+
+def _tokens(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+
+
+def _slot_fillers(
+    docs: DataFrame, mentions: DataFrame, trusted: DataFrame, bootstrap: Bootstrap
+) -> DataFrame:
+    """The `doc`, `start` and `end` of the tokens that are no mention but fill a trusted pattern.
+
+    The pattern must keep its confidence with these among its values. Wording such as "the <code>"
+    is sure of look-alikes only, and would otherwise give away every word that follows "the".
+    """
+    patterns = trusted.select("pattern").distinct()
+    fillers = materialize(lookup_join(_worded_tokens(docs), patterns, ["pattern"]))
+    seen = mentions.select("value", F.explode(_patterns()).alias("pattern"))
+    counted = seen.select("pattern", F.explode(_tokens("value")).alias("value"))
+    different = fillers.select("pattern", "value").distinct()
+    new = different.exceptAll(counted).groupBy("pattern").count()
+    confidence = F.expr("round(confidence * size / (size + coalesce(count, 0)), 8)")
+    sure = trusted.join(new, "pattern", "left").where(confidence >= bootstrap.min_confidence)
+    chosen = lookup_join(fillers, materialize(sure.select("pattern")), ["pattern"])
+    return (
+        locate_tokens(docs, materialize(chosen.select("doc", "turn")))
+        .join(mentions, ["doc", "start"], "anti")
+        .join(mentions, ["doc", "end"], "anti")
+    )
 
 
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Per `doc` that has any, as `edits`: mentions of a seed, and those in a trusted pattern."""
+    """Per `doc` that has any, as `edits`: mentions of a seed, and what fills a trusted pattern."""
+    where = ["doc", "start", "end"]
     mentions = materialize(find_mentions(docs))
-    recognised, unsure = mentions.where("kind IS NOT NULL"), mentions.where("kind IS NULL")
+    recognised = mentions.where("kind IS NOT NULL")
     seeds = recognised.select("kind", "value")
     if bootstrap.seeds is not None:
-        seeds = seeds.union(bootstrap.seeds.select("kind", "value").dropna())
+        given = bootstrap.seeds.select("kind", F.col("value").cast("string")).dropna()
+        further = find_values(docs, given).join(mentions, where, "anti")
+        mentions, seeds = materialize(mentions.unionByName(further)), seeds.union(given)
     seeds = materialize_compact(seeds.distinct())
     trusted = trusted_patterns(mentions, seeds, bootstrap)
 
-    where = ["doc", "start", "end"]
+    unsure = mentions.where("kind IS NULL")
     by_value = lookup_join(unsure, seeds.select("value"), ["value"])
     worded = unsure.select(*where, F.explode(_patterns()).alias("pattern"))
     by_pattern = lookup_join(worded, trusted.select("pattern"), ["pattern"])
-    discovered = by_value.select(where).union(by_pattern.select(where))
+    by_slot = _slot_fillers(docs, mentions, trusted, bootstrap)
+    discovered = by_value.select(where).union(by_pattern.select(where)).union(by_slot.select(where))
 
     order = F.array_position(F.lit(KINDS), F.col("kind")).alias("order")
     ordered = F.sort_array(F.collect_set(F.struct("start", order, "kind", "end")))

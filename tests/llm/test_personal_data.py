@@ -89,6 +89,30 @@ def test_given_seeds_teach_a_new_kind_but_copies_and_common_wording_do_not(spark
     assert texts[10:] == [*common[3:], *["host [IP]"] * 50, "host 20240131"]
 
 
+def test_sure_wording_gives_away_tokens_of_any_shape_but_common_wording_does_not(spark):
+    # Made-up credentials, and made-up keys that happen to follow "the".
+    expected = {f"Password: madeup{n:03} ok": "Password: [SECRET] ok" for n in range(20)}
+    for value in ("swordfish", "E1234", "пароль", "pass!word"):
+        expected[f"😀 İ  PASSWORD:\n {value}."] = "😀 İ  PASSWORD:\n [IDENTIFIER]."
+    expected["Is hunter ok?"] = "Is [IDENTIFIER] ok?"
+    expected |= {f"the AKIA{n:016}": "the [SECRET]" for n in range(8)}
+    expected |= {f"the {word}": f"the {word}" for word in "cat dog hen fox owl elk".split()}
+    assert redacted(spark, list(expected)) == list(expected.values())
+
+
+def test_given_seeds_of_any_shape_are_found_and_teach_their_wording(spark, as_on_a_cluster):
+    # Made-up staff numbers, names and a password.
+    known = [*(f"E123{n}" for n in range(6)), "jdoe", "Zoë Roe", "a(b\\E*", "§§", ""]
+    expected = {f"Badge E123{n}": "Badge [IDENTIFIER]" for n in range(7)} | {
+        "é /home/jdoe, jdoes, jdoe": "é /home/[IDENTIFIER], jdoes, [IDENTIFIER]",
+        "Ask Zoë Roe, not Zoë Poe": "Ask [IDENTIFIER], not Zoë Poe",
+        "Type a(b\\E* or §§": "Type [IDENTIFIER] or [IDENTIFIER]",
+        "jdoe@example.org": "[EMAIL]",
+    }
+    seeds = small_table(spark, [("staff", value) for value in known], "kind string, value string")
+    assert redacted(spark, list(expected), Bootstrap(seeds=seeds)) == list(expected.values())
+
+
 def test_overlaps_credentials_and_endless_runs_are_redacted_in_one_piece(spark):
     expected = {
         "😀 a.1.2.3.4@x.org, é +4 111.1.1.1 1111é": "😀 [EMAIL], é [PHONE]é",
