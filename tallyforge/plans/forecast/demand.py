@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.plans.forecast.monthly import HORIZON
 from tallyforge.plans.forecast.outlook import on_one_calendar
-from tallyforge.series.arima import MODEL_COLUMNS, auto_arima
+from tallyforge.series.arima import MAX_ORDER, MODEL_COLUMNS, auto_arima
 from tallyforge.series.periods import in_time_order
 from tallyforge.series.trend import TREND_TERMS, SeasonalTrend, decompose
 from tallyforge.sources.reports import publish_report
@@ -18,13 +18,13 @@ MIN_MONTHS = 24
 
 
 def product_forecast_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_order: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_order: int = MAX_ORDER
 ) -> DataFrame:
     """Let seasonal trend and ARIMA compete on each product's last six months; the winner forecasts.
 
-    The winner is refitted on all months. Sparse demand supports only small ARIMA models, so their
-    two orders add up to `max_order` at most. Publishes the `arima_orders` of both fits and the
-    `forecasts` by month. Returns each series' errors, winner and forecasts.
+    The winner is refitted on all months. Every ARIMA model whose two orders add up to `max_order`
+    at most is tried. Publishes the `arima_orders` of both fits and the `forecasts` by month.
+    Returns each series' errors, winner and forecasts.
     """
     monthly, start, months = on_one_calendar(
         read_table(spark, data_dir, "store_orders"), KEYS, "quantity"

@@ -19,6 +19,7 @@ from tallyforge.series.stationarity import kpss_test
 from tallyforge.sources.workspace import materialize
 
 MAX_DIFFERENCES = 2
+MAX_ORDER = 5
 # A series is differenced while the KPSS test rejects stationarity at this level.
 SIGNIFICANCE = 0.05
 
@@ -36,7 +37,7 @@ def auto_arima(
     value: str,
     length: int,
     horizon: int,
-    max_order: int = 5,
+    max_order: int = MAX_ORDER,
     max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Fit periods 1 to `length`, which every series must have, and continue by `horizon`.

@@ -200,3 +200,4 @@ def test_every_product_is_forecast_by_the_model_that_won_its_trial(spark, rough,
     refitted = sum(row.best_model == "arima" for row in chosen)
     assert len(tables["arima_orders"]) == len(chosen) + refitted and 0 < refitted < len(chosen)
     assert len(tables["forecasts"]) == 6 * len(chosen)
+    assert (tables["arima_orders"].ar_order + tables["arima_orders"].ma_order).max() > 2
