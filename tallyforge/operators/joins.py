@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tallyforge.sources.workspace import materialize
 _PROBED_SHARE = 0.01
 # A key that the probe meets no more often than this is too small to hold up a task.
 _CHANCE_SIGHTINGS = 3
+# A Bloom filter has at most so many words of 64 bits, which is ample for ten million keys.
+_FILTER_WORDS = 1 << 20
 
 
 def lookup_join(
@@ -54,6 +57,22 @@ def salted_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that agree with one of `keys`, and by chance a few others, without moving any.
+
+    It goes before an exact join or count, to spare the shuffle the rows that cannot match. Only a
+    Bloom filter of bounded size is broadcast; with very many keys it just lets more rows through.
+    The columns `on` must have the same types on both sides.
+    """
+    digest, one = F.xxhash64(*on), F.lit(1).cast("long")
+    places = (F.pmod(F.shiftright(digest, skipped), 64).cast("int") for skipped in (32, 40, 48))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    word = F.pmod(digest, _FILTER_WORDS)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach one row of `per_group` to each row of its group; null is a group like any other."""
     if not fits_broadcast(per_group):

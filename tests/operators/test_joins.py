@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.operators.joins import lookup_join, salted_join, with_group_totals
+from tallyforge.operators.joins import lookup_join, possible_matches, salted_join, with_group_totals
 from tests.support import assert_same_rows
 
 
@@ -45,3 +45,10 @@ def test_null_is_a_group_with_totals_of_its_own(skewed, as_on_a_cluster):
     totalled = with_group_totals(skewed, ["key"], F.count("*").alias("size"))
     sizes = totalled.where("key = 7 OR key IS NULL").groupBy("key", "size").count()
     assert_same_rows(sizes, [(None, 20_000, 20_000), (7, 20_020, 20_020)])
+
+
+def test_possible_matches_keep_every_match_and_hardly_anything_else(spark):
+    rows = spark.range(200_000).selectExpr("id", "string(nullif(id % 50000, 7)) AS key")
+    keys = rows.where("id < 50000 AND id % 100 = 7").select("key")
+    passed = possible_matches(rows, keys, ["key"])
+    assert passed.where("id % 100 = 7").count() == 2000 and passed.count() < 2010
