@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.bpe import BytePairCodec
 from tallyforge.llm.class_model import fit_class_model
+from tallyforge.llm.collocations import find_collocations, strongest
 from tallyforge.llm.corpus import in_fold, read_corpus_table
+from tallyforge.llm.jaccard import similar_groups
 from tallyforge.llm.licences import scan_licences
 from tallyforge.llm.line_dedup import delete_repeated_lines
 from tallyforge.llm.packing import pack_documents
@@ -171,3 +173,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.col("group_id").alias("component_id"),
     )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles, and the least id that links of 80% lead to."""
+    groups = similar_groups(read_corpus_table(spark, data_dir))
+    return groups.toDF("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases, with the counts that their scores come from."""
+    phrases = strongest(find_collocations(read_corpus_table(spark, data_dir)), per_language=2000)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n"
+    return phrases.selectExpr("lang", "rank", "phrase", *counts, "score")

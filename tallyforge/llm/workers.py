@@ -2,8 +2,10 @@
 
 import string
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from tallyforge.llm.corpus import texts
 BLOCK_BYTES = 1 << 20
 # How many different words a task counts before it passes the counts on.
 _COUNTED_WORDS = 650_000
+# How many rows of a stream are Python objects at a time.
+_STREAMED_ROWS = 512
 
 # Parquet options for tables of large rows. By default a page has at least 100 rows, and a reader
 # takes 4096 at once unless their row group ends sooner.
@@ -90,6 +94,36 @@ def map_texts(
     return rows.mapInArrow(computed, output)
 
 
+def map_sorted_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    compute: Callable[[Iterator[dict]], Iterable[tuple]],
+    columns: str,
+) -> DataFrame:
+    """The key and the `columns` of whatever `compute` makes of the rows of each group.
+
+    The rows must already be partitioned and sorted by group. They arrive one by one, so a group
+    need not fit into memory.
+    """
+    output = StructType([*(rows.schema[name] for name in by), *StructType.fromDDL(columns)])
+    schema, key_of = to_arrow_schema(output), itemgetter(*by)
+
+    def streamed(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _STREAMED_ROWS):
+                yield from batch.slice(start, _STREAMED_ROWS).to_pylist()
+
+    def results(batches: Batches) -> Iterator[tuple]:
+        for key, group in groupby(streamed(batches), key_of):
+            names = key if len(by) > 1 else (key,)
+            yield from (names + result for result in compute(group))
+
+    def computed(batches: Batches) -> Batches:
+        return (as_batch(part, schema) for part in batched(results(batches), _STREAMED_ROWS))
+
+    return rows.mapInArrow(computed, output)
+
+
 def count_words(docs: DataFrame, words_of: Callable[[bytes], Iterable[bytes]]) -> DataFrame:
     """Every `word` that `words_of` finds in the texts with its `count`, summed per task first."""
     schema = arrow_schema("word binary, count long")

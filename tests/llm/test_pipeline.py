@@ -22,6 +22,8 @@ QUERIES = [
     queries.toxicity_scores,
     queries.personal_data_spans,
     queries.simhash_groups,
+    queries.jaccard_groups,
+    queries.top_collocations,
     corpus_pipeline.run,
 ]
 
