@@ -34,6 +34,8 @@ RESTRICTION = {
 _WITH_EXCEPTION = 0.75
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(rb"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+# How SPDX names exceptions, as in Classpath-exception-2.0, Linux-syscall-note and AdditionRef-Own.
+_EXCEPTION_NAME = re.compile(rb"(?i)[ \t]+(?:[a-z0-9.:-]*-(?:exception|note)|additionref)\b")
 
 
 class Terms(NamedTuple):
@@ -51,9 +53,13 @@ class Terms(NamedTuple):
         return cls(frozenset([family]), RESTRICTION[family])
 
 
-def evaluate(text: bytes, start: int = 0) -> Terms:
-    """The terms of the expression that begins at `start` and ends with its line at the latest."""
-    return evaluate_tokens(_tokens(text, start))
+# What follows "with". It is no licence of its own.
+EXCEPTION = Terms(frozenset(), 0.0)
+
+
+def evaluate(text: bytes) -> Terms:
+    """The terms of the expression that begins the text and ends with its line at the latest."""
+    return evaluate_tokens(_tokens(text))
 
 
 def evaluate_tokens(tokens: Iterable[Terms | str]) -> Terms:
@@ -92,11 +98,14 @@ def evaluate_tokens(tokens: Iterable[Terms | str]) -> Terms:
     return operands[0]
 
 
-def _tokens(text: bytes, start: int) -> Iterator[Terms | str]:
+def _tokens(text: bytes) -> Iterator[Terms | str]:
+    """A "with" that names no exception, as in "with no warranty", is prose and ends the tokens."""
+    start = 0
     while token := _TOKEN.match(text, start):
-        spelt = token[1].decode().lower()
+        spelt, start = token[1].decode().lower(), token.end()
+        if spelt == "with" and not _EXCEPTION_NAME.match(text, start):
+            return
         yield spelt if spelt in ("(", ")", *_PRECEDENCE) else Terms.of(spelt)
-        start = token.end()
 
 
 def _combine(operator: str, left: Terms, right: Terms) -> Terms:

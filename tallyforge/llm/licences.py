@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.licence_expressions import (
+    EXCEPTION,
     RESTRICTION,
     UNKNOWN,
     Terms,
@@ -55,9 +56,14 @@ PHRASES = {
 }
 
 # What may stand between two notices of one expression: "and" or "or", amid a few idle words.
-_IDLE = rb"(?:(?:at|your|option|under|the|terms|of|licen[cs]e|version|v?[0-9]+) )*"
+_IDLE = rb"(?:(?:at|your|option|under|the|terms|of|licen[cs]e|version|v?[0-9]+) )*+"
 _JOINT = re.compile(_IDLE + rb"(and|or) " + _IDLE)
-_JOINT_WORDS = 16
+# The common exceptions, as a sentence adds them to a notice.
+_EXCEPTED = re.compile(
+    _IDLE + rb"(?:or (?:any )?later (?:version )?)?with (?:the |an? )?(?:gnu )?"
+    rb"(?:autoconf|bison|classpath|font|gcc runtime library|libtool|linking|llvm|openssl) "
+    rb"exceptions? "
+)
 
 _NOTICE = "struct<word: long, phrase: string, families: array<string>, restriction: double>"
 
@@ -125,22 +131,27 @@ class _Scanner:
 
     def _expressions(self, words: list[bytes], grants: list[_Match]) -> list[list[Terms | str]]:
         """Sorted notices as runs of terms and operators. At one word the longest counts."""
-        expressions, stop = [], 0
-        for match in {match.start: match for match in grants}.values():
-            near = expressions and match.start - stop <= _JOINT_WORDS
-            if near and (joint := _JOINT.fullmatch(b" ".join([*words[stop : match.start], b""]))):
-                expressions[-1] += joint[1].decode(), self._terms(match)
-            else:
-                expressions.append([self._terms(match)])
-            stop = match.stop
+        longest = list({match.start: match for match in grants}.values())
+        expressions, joined = [], False
+        for match, stop in zip(longest, [*(one.start for one in longest[1:]), len(words)]):
+            if not joined:
+                expressions.append([])
+            expressions[-1].append(self._terms(match))
+            following = b" ".join([*words[match.stop : stop], b""])
+            if excepted := _EXCEPTED.match(following):
+                expressions[-1] += "with", EXCEPTION
+            joint = _JOINT.fullmatch(following, excepted.end() if excepted else 0)
+            if joined := bool(joint and stop < len(words)):
+                expressions[-1].append(joint[1].decode())
         return expressions
 
 
 def _tag_terms(text: bytes, masked: bytes, tags: list[_Match]) -> dict[_Match, Terms]:
-    """The expression after each tag. Without its colon a tag is only being talked about."""
-    word_ends = _word_ends(masked) if tags else []
-    ends = {tag: word_ends[tag.stop - 1] for tag in tags}
-    return {tag: evaluate(text, end + 1) for tag, end in ends.items() if text.startswith(b":", end)}
+    """The expression from each tag up to the next. Without its colon a tag is only talked about."""
+    ends = _word_ends(masked) if tags else []
+    starts = [ends[tag.start] - TAG.index(" ") for tag in tags]
+    rests = {tag: text[ends[tag.stop - 1] : stop] for tag, stop in zip(tags, [*starts[1:], None])}
+    return {tag: evaluate(rest[1:]) for tag, rest in rests.items() if rest.startswith(b":")}
 
 
 def _spaced(words: list[bytes]) -> str:

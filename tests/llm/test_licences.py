@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -54,6 +55,9 @@ def test_notices_are_whole_words_and_may_overlap(spark):
         ("CC-BY-NC-SA-4.0 OR LicenseRef-Own", "cc-by-nc unknown", 0.9),
         ("BSD-3-Clause) see the file OR MIT", "bsd", 0.1),
         ("LGPL-2.1\nOR MIT", "lgpl", 0.4),
+        ("GPL-2.0 with no warranty", "gpl", 0.6),
+        ("Proprietary with care OR MIT", "proprietary", 1.0),
+        ("CC-BY-SA-4.0 WITH Linux-syscall-note", "cc-by-sa", 0.375),
         pytest.param("(" * 5000 + "MIT" + ")" * 5000, "mit", 0.1, id="deeply nested"),
         *((broken, "unknown", 1.0) for broken in ("", "MIT OR", "(MIT", "AND MIT", "()")),
     ],
@@ -83,6 +87,17 @@ def test_notices_that_a_sentence_joins_are_one_expression(spark):
         "GNU General Public License version 2 or later; MIT License": 0.6,
         "MIT License or CC BY\nSPDX-License-Identifier: MPL-2.0": 0.4,
         "or CC BY or": 0.2,
+        "CC BY-NC" + " 1" * 40 + " or the MIT License": 0.1,
+        "GNU General Public License, version 2, with the Classpath Exception": 0.45,
+        "GNU General Public License with the linking exception, or CC BY-SA": 0.45,
+        "GNU General Public License, with no exception": 0.6,
     }
     scanned = scan_licences(as_docs(spark, enumerate(expected)))
     assert_same_rows(scanned.select("doc_id", "restriction"), enumerate(expected.values()))
+
+
+def test_a_line_of_many_tags_takes_linear_time(spark):
+    docs = as_docs(spark, [(1, "SPDX-License-Identifier:MIT OR " * 20_000 + "ISC")])
+    began = time.monotonic()
+    assert len(scan_licences(docs).first().notices) == 20_000
+    assert time.monotonic() - began < 20
