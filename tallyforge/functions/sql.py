@@ -25,3 +25,9 @@ def double(value: float) -> str:
 def constant_array(values: Iterable[str | float], kind: str) -> Column:
     """An array literal of the given element type, passed to the JVM in a single call."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
+def weighted_sum(values: Column | str, weights: Iterable[float]) -> Column:
+    """The sum of an array's values, each times its weight. Other weights need no new code."""
+    products = F.zip_with(values, constant_array(weights, "double"), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, one: total + one)

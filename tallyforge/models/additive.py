@@ -14,16 +14,18 @@ from tallyforge.functions.statistics import varies
 from tallyforge.models.design import Levels, level_term
 from tallyforge.models.fit import Fit
 from tallyforge.operators.joins import lookup_join
+from tallyforge.operators.ordering import top_rows_per_group
 from tallyforge.operators.reshape import unpivot_text
 from tallyforge.sources.reports import Report
 from tallyforge.sources.tables import small_table
+from tallyforge.sources.workspace import materialize_compact
 
 _MODEL = """intercept double, cutoff double, weights array<double>,
     measures array<struct<name: string, fill: double, centre: double, scale: double>>,
     categories array<struct<name: string, levels: bigint, fill: double>>"""
 _EFFECTS = "column_name string, level string, training_rows bigint, effect double"
-# So few levels are looked up in place; the effects of more are joined.
-_FEW_LEVELS = 50
+# A category with more levels than this is wide: its levels are never fetched, but joined.
+FEW_LEVELS = 64
 
 
 class Measure(NamedTuple):
@@ -40,7 +42,7 @@ class Measure(NamedTuple):
 
 
 class Category(NamedTuple):
-    """A categorical input. A missing or new level gets `fill`, the training rows' mean effect."""
+    """A categorical input. A missing or new level gets the effect `fill`."""
 
     name: str
     levels: int
@@ -84,7 +86,7 @@ class AdditiveModel:
         """Add the `score`, never null, and whether all the row's levels are `familiar`."""
         score = sum((m.term() * w for m, w in zip(self.measures, self.weights) if w), F.lit(0.0))
         scored, familiar = df, F.lit(True)
-        narrow = [one.name for one in self.categories if one.levels <= _FEW_LEVELS]
+        narrow = [one.name for one in self.categories if one.levels <= FEW_LEVELS]
         few = self.effects.where(F.col("column_name").isin(narrow)).collect()
         for number, (name, _, fill) in enumerate(self.categories):
             level = F.col(name).cast("string")
@@ -104,14 +106,14 @@ class AdditiveModel:
 
 @dataclass(frozen=True)
 class Inputs:
-    """What the training rows say about a model's inputs: scales, and the rows of every level.
+    """What the training rows say about a model's inputs: their scales and their commonest levels.
 
-    Every level gets a term, however rare it is and however many there are, so a model is as large
-    as its categories have levels.
+    Every level gets an effect, however rare it is and however many there are.
     """
 
     measures: list[Measure]
-    level_rows: dict[str, dict[str, int]]
+    levels: Levels
+    level_rows: dict[str, dict[str, int]]  # of the commonest levels, which are all unless wide
 
     @classmethod
     def of(
@@ -120,42 +122,64 @@ class Inputs:
         measures: Sequence[str],
         categories: Sequence[str],
         standardise: bool = True,
+        baselines: bool = True,
+        few_levels: int = FEW_LEVELS,
     ) -> "Inputs":
-        """Learn them from training rows whose categories are never null."""
+        """Learn them from training rows whose categories are never null.
+
+        With `baselines`, each category's commonest level is its baseline. Categories with more than
+        `few_levels` levels are wide, which changes how a fit is computed but not what it predicts.
+        """
         with background(train.sparkSession) as start:
-            counted = start(_level_rows, train, categories)
-            return cls(_measures(train, measures, standardise), counted.result())
+            counting = start(_commonest_levels, train, categories, few_levels + 1)
+            scales = _measures(train, measures, standardise)
+        counts, listed, wide = counting.result(), {}, {}
+        for name, rows in counts.items():
+            in_order = list(rows) if baselines else [None, *rows]
+            if len(rows) > few_levels:
+                wide[name] = in_order[0]
+            else:
+                listed[name] = in_order
+        return cls(scales, Levels(listed, wide), counts)
 
     @property
     def terms(self) -> dict[str, Column]:
         """The terms of the measures."""
         return {measure.name: measure.term() for measure in self.measures}
 
-    @property
-    def levels(self) -> Levels:
-        """The levels of each category, commonest first, which makes that one the baseline."""
-        return {
-            name: sorted(rows, key=lambda level: (-rows[level], level))
-            for name, rows in self.level_rows.items()
-        }
-
     def model(self, spark: SparkSession, fit: Fit) -> AdditiveModel:
-        """The model of a fit over these inputs. Terms that the fit left out have no effect."""
+        """The model of a fit over these inputs. Terms that the fit left out have no effect.
+
+        A new level gets the training rows' mean effect. Without baselines it gets none, as the
+        penalty would give a level without rows.
+        """
         intercept, *slopes = fit.estimates.tolist()
         estimates = defaultdict(float, zip(fit.terms, slopes))
-        categories, effects = [], []
-        for name, rows in self.level_rows.items():
-            own = [(name, one, rows[one], estimates[level_term(name, one)]) for one in sorted(rows)]
-            total = sum(count * effect for *_, count, effect in own)
-            categories.append(Category(name, len(own), total / max(sum(rows.values()), 1)))
-            effects += own
+        named = [
+            (name, level, rows, estimates[level_term(name, level)])
+            for name in (*self.levels.listed, *self.levels.wide)
+            for level, rows in self.level_rows[name].items()
+        ]
+        effects = small_table(spark, named, _EFFECTS)
+        totals = {
+            name: (len(rows), sum(n * estimates[level_term(name, one)] for one, n in rows.items()))
+            for name, rows in self.level_rows.items()
+            if name in self.levels.listed
+        }
+        if fit.effects is not None:
+            merged = effects.union(fit.effects).groupBy("column_name", "level")
+            merged = merged.agg(F.max("training_rows"), F.sum("effect")).toDF(*effects.columns)
+            effects = materialize_compact(merged)
+            sums = F.struct(F.count("*"), F.sum(F.col("training_rows") * F.col("effect")))
+            totals = dict(sorted(effects.groupBy("column_name").agg(sums).collect()))
+        per_row = self.levels.has_baselines / max(fit.rows, 1)
         return AdditiveModel(
             intercept=intercept if fit.rows else 0.0,
             cutoff=None,
             weights=[estimates[measure.name] for measure in self.measures],
             measures=self.measures,
-            categories=categories,
-            effects=small_table(spark, effects, _EFFECTS),
+            categories=[Category(name, n, total * per_row) for name, (n, total) in totals.items()],
+            effects=effects,
         )
 
 
@@ -169,10 +193,14 @@ def _measures(train: DataFrame, names: Sequence[str], standardise: bool) -> list
     return [Measure(name, *numbers) for name, numbers in zip(names, figures)]
 
 
-def _level_rows(train: DataFrame, names: Sequence[str]) -> dict[str, dict[str, int]]:
+def _commonest_levels(
+    train: DataFrame, names: Sequence[str], most: int
+) -> dict[str, dict[str, int]]:
+    """The rows of each category's `most` frequent levels, in that order."""
     counts: dict[str, dict[str, int]] = {name: {} for name in names}
     if names:
         seen = unpivot_text(train, names, name="column").dropna().groupBy("column", "value").count()
-        for name, level, rows in zip(*seen.toArrow().to_pydict().values()):
+        first = top_rows_per_group(seen, ["column"], [F.desc("count"), "value"], most, "place")
+        for name, level, rows, _ in sorted(first.collect(), key=lambda row: row.place):
             counts[name][level] = rows
     return counts

@@ -1,20 +1,23 @@
 """The rows of a regression whose terms include the levels of categories.
 
-A category travels as one column, however many levels it has, and becomes numbers inside the task.
+A category travels as one column, however many levels it has. If they are few, they become 0/1
+columns where the arithmetic happens. A wide category never does: its levels are only keys to group
+and join by.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.sql import all_present, constant_array
 from tallyforge.operators.blocks import Arrays, Blocks
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.moments import numeric_row
-
-# Per column, its levels as text. The first is the baseline, and each of the others has a term.
-Levels = Mapping[str, Sequence[str]]
+from tallyforge.sources.workspace import materialize_compact
 
 
 def level_term(column: str, level: str) -> str:
@@ -22,27 +25,103 @@ def level_term(column: str, level: str) -> str:
     return f"{column}={level}"
 
 
-def level_terms(levels: Levels) -> tuple[str, ...]:
-    """The terms of all levels but the baselines."""
-    return tuple(level_term(name, one) for name, values in levels.items() for one in values[1:])
+@dataclass(frozen=True)
+class Levels:
+    """The categories of a regression, with their levels as text.
+
+    Those `listed` name all their levels, the baseline first, and each other level has a term. The
+    `wide` ones name only their baseline. A baseline has no effect of its own. Where it is None,
+    every level has one, and it takes a penalty to tell them apart from the intercept.
+    """
+
+    listed: Mapping[str, Sequence[str | None]] = field(default_factory=dict)
+    wide: Mapping[str, str | None] = field(default_factory=dict)
+
+    @property
+    def terms(self) -> tuple[str, ...]:
+        """The terms of the listed levels."""
+        listed = self.listed.items()
+        return tuple(level_term(name, one) for name, values in listed for one in values[1:])
+
+    @property
+    def has_baselines(self) -> bool:
+        """Whether each category has a level without an effect."""
+        return all(None not in values for values in (*self.listed.values(), self.wide.values()))
+
+    def without(self, wide_category: str) -> "Levels":
+        """The same, less one wide category."""
+        return replace(self, wide={k: v for k, v in self.wide.items() if k != wide_category})
+
+    def spelt_out(self, values: np.ndarray, *codes: np.ndarray) -> Arrays:
+        """A coded block as one matrix, with a 0/1 column per term put before its last column."""
+        sizes = map(len, self.listed.values())
+        flags = (code[:, None] == np.arange(1, size) for code, size in zip(codes, sizes))
+        return (np.hstack([values[:, :-1], *flags, values[:, -1:]]),)
 
 
 def coded_blocks(df: DataFrame, numbers: Iterable[Column], levels: Levels) -> Blocks:
-    """A matrix of the `numbers`, then each category's level numbers, for the rows having all."""
-    indexes = [pd.Index(values, dtype=object) for values in levels.values()]
+    """A matrix of the `numbers`, then each listed category's level numbers, for complete rows."""
+    indexes = [pd.Index(values, dtype=object) for values in levels.listed.values()]
 
     def coded(values: np.ndarray, *texts: np.ndarray) -> Arrays:
         codes = [index.get_indexer(text).astype(np.int32) for index, text in zip(indexes, texts)]
         complete = np.all([~np.isnan(values).any(axis=1), *(code >= 0 for code in codes)], axis=0)
         return tuple(part[complete] for part in (values, *codes))
 
-    categories = (F.col(name).cast("string") for name in levels)
-    return Blocks.of(df.select(numeric_row(numbers), *categories)).map(coded)
+    categories = (F.col(name).cast("string") for name in levels.listed)
+    rows = df.where(all_present([*levels.listed, *levels.wide]))
+    return Blocks.of(rows.select(numeric_row(numbers), *categories)).map(coded)
+
+
+@dataclass(frozen=True)
+class SparseDesign:
+    """The same complete `rows`, stored with one field per number and category.
+
+    `columns` holds the SQL of each column of the spelt-out matrix, the target last. The wide
+    `categories` are in the fields `keys`, as "number of the category:level", null for a baseline.
+    """
+
+    rows: DataFrame
+    columns: list[str]
+    categories: list[str]
+
+    @classmethod
+    def of(cls, df: DataFrame, numbers: Iterable[Column], levels: Levels) -> "SparseDesign":
+        """The design of some terms and a target, which comes last among the `numbers`."""
+        fields = {f"number{i}": number.cast("double") for i, number in enumerate(numbers)}
+        *columns, target = fields
+        for i, (name, values) in enumerate(levels.listed.items()):
+            place = F.array_position(constant_array(values, "string"), F.col(name).cast("string"))
+            fields[f"code{i}"] = F.nullif(place, F.lit(0)) - 1
+            columns += (f"double(code{i} = {code})" for code in range(1, len(values)))
+        required = list(fields)
+        for i, (name, baseline) in enumerate(levels.wide.items()):
+            level = F.nullif(F.col(name).cast("string"), F.lit(baseline))
+            fields[f"level{i}"] = F.concat(F.lit(f"{i}:"), level)
+        named = (value.alias(name) for name, value in fields.items())
+        rows = df.where(all_present(levels.wide)).select(*named).dropna(subset=required)
+        return cls(materialize_compact(rows), [*columns, target], list(levels.wide))
+
+    @property
+    def keys(self) -> list[str]:
+        return [f"level{i}" for i in range(len(self.categories))]
 
+    def with_effects(self, effects: DataFrame | None = None) -> DataFrame:
+        """The rows with each key's effect from a table of `level` and `effect`, by default 0."""
+        rows, names = self.rows, [f"{key}_effect" for key in self.keys]
+        if effects is None:
+            return rows.withColumns(dict.fromkeys(names, F.lit(0.0)))
+        for key, name in zip(self.keys, names):
+            own = effects.select("level", "effect").toDF(key, name)
+            rows = lookup_join(rows, own, [key], "left")
+        return rows.fillna(0.0, names)
 
-def with_indicators(
-    values: np.ndarray, codes: Sequence[np.ndarray], sizes: Sequence[int]
-) -> np.ndarray:
-    """The matrix with a 0/1 column for every level's term put before its last column."""
-    flags = (code[:, None] == np.arange(1, size) for code, size in zip(codes, sizes))
-    return np.hstack([values[:, :-1], *flags, values[:, -1:]])
+    def named(self, effects: DataFrame) -> DataFrame:
+        """A table of `level`, `rows` and `effect` in the terms of the original columns."""
+        number, level = (F.split("level", ":", 2)[part] for part in (0, 1))
+        return effects.select(
+            constant_array(self.categories, "string")[number.cast("int")].alias("column_name"),
+            level.alias("level"),
+            F.col("rows").alias("training_rows"),
+            "effect",
+        )

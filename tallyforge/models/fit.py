@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 import numpy as np
@@ -31,6 +31,8 @@ class Fit:
     rows: int
     degrees_of_freedom: float  # of the test statistics; infinite if they are normal
     converged: bool  # false if the search ran out of passes before it reached the optimum
+    # Of any wide categories: each level's `column_name`, `level`, `training_rows` and `effect`.
+    effects: DataFrame | None = field(default=None, kw_only=True)
 
     @property
     def std_errors(self) -> np.ndarray:

@@ -3,14 +3,13 @@
 The means and cross products of the terms and the target determine the fit of every choice of
 terms, so selecting among thousands of models reads the data no more often than fitting one.
 
-The category with the most levels never becomes columns. Giving a level a term is the same as
-measuring its rows from their own mean, so the levels' sums are all it takes, and memory and the
-time of a fit grow only in proportion to their number.
+Wide categories never become columns. They are absorbed first, which leaves the cross products of
+what they cannot explain, and their effects follow from the slopes in a table.
 """
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
 from typing import NamedTuple
 
@@ -18,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.models.design import Levels, coded_blocks, level_terms, with_indicators
+from tallyforge.functions.sql import double, weighted_sum
+from tallyforge.models.design import Levels, SparseDesign, coded_blocks
 from tallyforge.models.fit import (
     REDUNDANT_BELOW,
     Fit,
@@ -26,8 +26,9 @@ from tallyforge.models.fit import (
     correlation_form,
     independent_columns,
 )
-from tallyforge.operators.blocks import Arrays
-from tallyforge.operators.moments import grouped_moments
+from tallyforge.models.projections import Precision, absorb
+from tallyforge.operators.moments import moments_of
+from tallyforge.sources.workspace import release
 
 # An unexplained share of the target's variance below this is rounding noise: the fit is exact.
 _EXACT_BELOW = 1e-14
@@ -50,55 +51,44 @@ class LinearFit(Fit):
 
 
 class _Solution(NamedTuple):
-    """A fit in units in which every variable has mean 0 and a sum of squares of 1.
+    """A fit in units in which every variable has mean 0 and a sum of squares of 1."""
 
-    The groups without a term form the pool, whose level is the intercept.
-    """
-
-    used: np.ndarray  # per column and then per group but the baseline: whether it has a term
-    columns: np.ndarray
+    used: np.ndarray  # per candidate: whether it has a term
     inverse: np.ndarray
     slopes: np.ndarray
     residuals: np.ndarray  # cross products of what the terms leave of all variables
-    pool_rows: float
-    pool_mean: np.ndarray
-    effects: np.ndarray  # per group: how far its target lies above the pool's line
-    leverages: np.ndarray  # per group: the variance that the slopes add to its effect
 
 
 class LinearRegression:
-    """The least-squares fits of `target` on any of `terms` and `levels`, over rows having all."""
+    """The least-squares fits of `target` on any of `terms` and `levels`, over rows having all.
+
+    Wide categories are part of every fit, with effects that average 0 over the rows. Their degrees
+    of freedom are counted as if rows connected all levels, which can only overstate the errors.
+    """
 
     def __init__(
         self,
         df: DataFrame,
         terms: Mapping[str, Column],
         target: Column,
-        levels: Levels | None = None,
+        levels: Levels = Levels(),
+        precision: Precision = Precision(),
     ):
-        narrow = dict(levels or {})
-        widest = sorted(narrow, key=lambda name: -len(narrow[name]))[:1]
-        grouping = {name: narrow.pop(name) for name in widest}
-        sizes = [len(values) for values in narrow.values()]
-
-        def matrix_and_groups(values: np.ndarray, *codes: np.ndarray) -> Arrays:
-            groups = codes[-1] if codes else np.zeros(len(values), int)
-            return with_indicators(values, codes, sizes), groups
-
-        columns, groups = (*terms, *level_terms(narrow)), level_terms(grouping)
-        blocks = coded_blocks(df, [*terms.values(), target], narrow | grouping)
-        moments, self._sizes, sums = grouped_moments(
-            blocks.map(matrix_and_groups), len(columns) + 1, len(groups) + 1
-        )
-        self.rows, self._width = int(moments.count[0, 0]), len(columns)
-        self._positions = {name: position for position, name in enumerate(columns + groups)}
-        self._means = moments.mean.diagonal()
-        self._correlations, self._scales = correlation_form(moments.products)
-        shifts = sums / np.maximum(self._sizes, 1)[:, None] - sums.sum(axis=0) / max(self.rows, 1)
-        self._group_means = shifts / self._scales * (self._correlations.diagonal() > 0)
-        self._usable = self._solve(np.ones(len(self._positions), bool)).used
-        self.terms = tuple(compress(self._positions, self._usable))
-        self.redundant = tuple(compress(self._positions, ~self._usable))
+        names, numbers = (*terms, *levels.terms), [*terms.values(), target]
+        blocks = coded_blocks(df, numbers, levels).map(levels.spelt_out)
+        moments = moments_of(blocks, len(names) + 1)
+        self.rows, self._means = int(moments.count[0, 0]), moments.mean.diagonal()
+        self._positions = {name: position for position, name in enumerate(names)}
+        self._within, self._scales = correlation_form(moments.products)
+        self._varies = self._within.diagonal() > 0
+
+        self._design, self._absorbed, self._wide_degrees = None, None, 0
+        if levels.wide and self.rows:
+            every_level = replace(levels, wide=dict.fromkeys(levels.wide))
+            self._absorb(SparseDesign.of(df, numbers, every_level), precision)
+        self._usable = self._solve(np.ones(len(names), bool)).used
+        self.terms = tuple(compress(names, self._usable))
+        self.redundant = tuple(compress(names, ~self._usable))
 
     def fit(self, terms: Terms | None = None) -> LinearFit:
         """The fit with the given terms, or with all; redundant ones are left out."""
@@ -107,14 +97,11 @@ class LinearRegression:
     def best_neighbour(self, terms: Terms) -> LinearFit:
         """The fit of lowest AIC that has one term more or less; of equal ones the first."""
         now = self._solve(self._mask(terms))
-        sizes, effects, leverages = self._sizes[1:], now.effects[1:], now.leverages[1:]
 
         # A term's presence lowers the residual sum of squares by its signal squared over its noise.
         signal, noise = now.residuals[:-1, -1].copy(), now.residuals.diagonal()[:-1].copy()
-        signal[now.columns], noise[now.columns] = now.slopes, now.inverse.diagonal()
-        sign = np.where(now.used, 1, -1)
-        group_noise = 1 / sizes + sign[self._width :] * (1 / now.pool_rows + leverages)
-        worth = np.append(signal, effects) ** 2 / np.append(noise, group_noise).clip(1e-100)
+        signal[now.used], noise[now.used] = now.slopes, now.inverse.diagonal()
+        sign, worth = np.where(now.used, 1, -1), signal**2 / noise.clip(1e-100)
 
         aics = self._aic(now.residuals[-1, -1] + sign * worth, now.used.sum() - sign)
         best = np.where(self._usable, aics, np.inf).argmin()
@@ -132,59 +119,62 @@ class LinearRegression:
         wanted[[self._positions[term] for term in terms]] = True
         return wanted
 
+    def _absorb(self, design: SparseDesign, precision: Precision) -> None:
+        factors = self._varies / self._scales
+        in_units = [
+            f"({column} - {double(mean)}) * {double(factor)}"
+            for column, mean, factor in zip(design.columns, self._means, factors)
+        ]
+        rows = design.with_effects().withColumn("weight", F.lit(1.0))
+        absorbed = absorb(rows, design.keys, in_units, np.ones(len(in_units)), precision=precision)
+        release(design.rows)
+        self._design, self._absorbed = design, absorbed
+        self._within = self._within - absorbed.explained
+        self._wide_degrees = round(absorbed.degrees) - len(design.keys)
+
     def _solve(self, wanted: np.ndarray) -> _Solution:
-        """Fit the wanted terms, less the columns that the groups and earlier columns determine."""
-        own = np.append(False, wanted[self._width :])
-        means, pool_rows = self._group_means, max(self._sizes[~own].sum(), 1)
-        pool_mean = (self._sizes * ~own) @ means / pool_rows
-        between = means[own].T * self._sizes[own] @ means[own]
-        within = self._correlations - between - pool_rows * np.outer(pool_mean, pool_mean)
-
-        columns = np.flatnonzero(wanted[: self._width])
-        columns = columns[independent_columns(within[np.ix_(columns, columns)])]
-        square = within[np.ix_(columns, columns)]
-        inverse, on_columns = np.linalg.inv(square), np.linalg.solve(square, within[columns])
-        gaps = means[:, columns] - pool_mean[columns]
+        """Fit the wanted terms, less those that wide categories and earlier terms determine."""
+        columns = np.flatnonzero(wanted)
+        columns = columns[independent_columns(self._within[np.ix_(columns, columns)])]
+        square = self._within[np.ix_(columns, columns)]
+        on_columns = np.linalg.solve(square, self._within[columns])
         return _Solution(
-            used=np.append(np.isin(np.arange(self._width), columns), own[1:]),
-            columns=columns,
-            inverse=inverse,
+            used=np.isin(np.arange(len(wanted)), columns),
+            inverse=np.linalg.inv(square),
             slopes=on_columns[:, -1],
-            residuals=within - within[:, columns] @ on_columns,
-            pool_rows=pool_rows,
-            pool_mean=pool_mean,
-            effects=means[:, -1] - pool_mean[-1] - gaps @ on_columns[:, -1],
-            leverages=np.vecdot(gaps @ inverse, gaps),
+            residuals=self._within - self._within[:, columns] @ on_columns,
         )
 
     def _summary(self, found: _Solution) -> LinearFit:
-        scales, unit = self._scales[found.columns], self._scales[-1]
-        pool = self._means / self._scales + found.pool_mean
-        origin = pool[found.columns]
-        intercept = pool[-1] - origin @ found.slopes if self.rows else math.nan
-
-        own = np.append(False, found.used[self._width :])
-        sizes = self._sizes[own]
-        of_groups = 1 / sizes + 1 / found.pool_rows + found.leverages[own]
-        of_intercept = 1 / found.pool_rows + origin @ found.inverse @ origin
-        spreads = np.hstack([of_intercept, found.inverse.diagonal() / scales**2, of_groups])
+        scales, unit = self._scales[:-1][found.used], self._scales[-1]
+        origin = self._means[:-1][found.used] / scales
+        intercept = self._means[-1] / unit - origin @ found.slopes if self.rows else math.nan
+        of_intercept = 1 / max(self.rows, 1) + origin @ found.inverse @ origin
+        spreads = np.append(of_intercept, found.inverse.diagonal() / scales**2)
 
         unexplained = found.residuals[-1, -1] if found.residuals[-1, -1] >= _EXACT_BELOW else 0.0
-        degrees = self.rows - int(found.used.sum()) - 1
-        group_squares = sizes * (1 - sizes / max(self.rows, 1))
+        degrees = self.rows - int(found.used.sum()) - self._wide_degrees - 1
         return LinearFit(
             terms=tuple(compress(self._positions, found.used.tolist())),
-            estimates=unit * np.hstack([intercept, found.slopes / scales, found.effects[own]]),
+            estimates=unit * np.append(intercept, found.slopes / scales),
             variances=spreads * (unexplained * unit**2 / degrees if degrees > 0 else math.nan),
-            inflation=np.append(found.inverse.diagonal(), of_groups * group_squares),
+            inflation=found.inverse.diagonal(),
             aic=float(self._aic(unexplained, found.used.sum())),
             rows=self.rows,
             degrees_of_freedom=degrees,
-            converged=True,
-            r_squared=float(1 - unexplained) if self._correlations[-1, -1] else math.nan,
+            converged=self._absorbed is None or self._absorbed.converged,
+            effects=self._absorbed and self._effects(found),
+            r_squared=float(1 - unexplained) if self._varies[-1] else math.nan,
         )
 
+    def _effects(self, found: _Solution) -> DataFrame:
+        """A level's effect is its fit to what the terms leave of the target."""
+        weights = np.append(np.zeros(len(found.used)), 1.0)
+        weights[:-1][found.used] = -found.slopes
+        effect = weighted_sum("fits", (self._scales[-1] * weights).tolist())
+        return self._design.named(self._absorbed.levels.withColumn("effect", effect))
+
     def _aic(self, unexplained: np.ndarray | float, terms: np.ndarray | int) -> np.ndarray:
         variance = np.maximum(unexplained, _EXACT_BELOW) * self._scales[-1] ** 2 / max(self.rows, 1)
-        aic = self.rows * np.log(variance) + 2 * (terms + 1)
+        aic = self.rows * np.log(variance) + 2 * (terms + self._wide_degrees + 1)
         return np.where(unexplained >= _EXACT_BELOW, aic, -np.inf)

@@ -15,16 +15,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.models.design import Levels, coded_blocks, level_terms, with_indicators
-from tallyforge.models.fit import (
-    ConvergenceWarning,
-    Fit,
-    Terms,
-    correlation_form,
-    independent_columns,
-)
+from tallyforge.models.approximation import Approximation, Outset, toggled
+from tallyforge.models.design import Levels, SparseDesign, coded_blocks
+from tallyforge.models.fit import ConvergenceWarning, Fit, Terms
+from tallyforge.models.wide_logistic import WideLogisticRegression
 from tallyforge.operators.blocks import Arrays, Blocks
-from tallyforge.operators.moments import moments_of
+from tallyforge.sources.workspace import release
 
 # Newton's method has converged when it expects to lower the deviance by less than this per row.
 # Comparing AICs needs less: that expected gain is deducted, which leaves a far smaller error.
@@ -34,9 +30,6 @@ _FOR_AIC = 1e-8
 # A model stays in the comparison while this many times its expected gain could make it the best.
 _SAFETY = 10.0
 
-# Keeps the first step short when one class is rare.
-_LEAST_FIRST_WEIGHT = 0.1
-
 
 def probability(log_odds: Column) -> Column:
     """The logistic function."""
@@ -47,9 +40,10 @@ def probability(log_odds: Column) -> Column:
 class Fitting:
     """How a model is fitted.
 
-    A small ridge `penalty` on the standardised slopes keeps the fit finite when a rare level holds
-    only one class; p-values and AIC are then those of the penalised likelihood. A fit that is not
-    done after `max_passes`, as when classes can be separated perfectly, is marked and warned of.
+    A ridge `penalty` times the squares of the measures' standardised slopes and of the levels'
+    effects is added to the deviance. That keeps the fit finite when a rare level holds only one
+    class; p-values and AIC are then those of the penalised likelihood. A fit that is not done after
+    `max_passes`, as when classes can be separated perfectly, is marked and warned of.
     """
 
     penalty: float = 0.0
@@ -66,90 +60,26 @@ def logistic_regression(
     df: DataFrame,
     terms: Mapping[str, Column],
     outcome: Column,
-    levels: Levels | None = None,
+    levels: Levels = Levels(),
     fitting: Fitting = Fitting(),
-) -> Iterator["LogisticRegression"]:
+) -> Iterator["LogisticRegression | WideLogisticRegression"]:
     """The fits of a 0/1 `outcome` on any of `terms` and `levels`, over the rows that have them all.
 
-    The rows stay cached, with one number per category, until the block ends.
+    The rows stay at hand, with one field per category, until the block ends. Wide categories are
+    part of every fit.
     """
-    levels = levels or {}
-    sizes = [len(values) for values in levels.values()]
-    with coded_blocks(df, [*terms.values(), outcome], levels).cached() as coded:
-        blocks = coded.map(lambda values, *codes: (with_indicators(values, codes, sizes),))
-        yield LogisticRegression(blocks, (*terms, *level_terms(levels)), fitting)
-
-
-@dataclass(frozen=True)
-class Approximation:
-    """The likelihood to second order around one `point`, in standardised coordinates.
-
-    It is itself a regression whose fits cost no pass over the rows (Lawless and Singhal, 1978).
-    They are close for models that differ from the point by weak terms only.
-    """
-
-    terms: Terms
-    rows: int
-    to_raw_scale: np.ndarray
-    point: np.ndarray
-    deviance: float
-    slope: np.ndarray
-    curvature: np.ndarray
-
-    def optimum(self, terms: Terms) -> np.ndarray:
-        """The best point that uses only the intercept and these terms."""
-        at = self._at(terms)
-        point = np.zeros_like(self.point)
-        point[at] = self.point[at]
-        slope = self.slope - self.curvature @ (point - self.point)
-        point[at] += np.linalg.solve(self._damped(at), slope[at])
-        return point
-
-    def gain(self, terms: Terms) -> float:
-        """How much lower the deviance is at that optimum."""
-        move = self.optimum(terms) - self.point
-        return float(move @ (2 * self.slope - self.curvature @ move))
-
-    def aic(self, terms: Terms) -> float:
-        """The AIC at that optimum."""
-        return self.deviance - self.gain(terms) + 2 * (len(terms) + 1)
-
-    def fit(self, terms: Terms | None = None) -> Fit:
-        """The fit with the given terms, or with all."""
-        terms = self.terms if terms is None else terms
-        at = self._at(terms)
-        covariance = np.linalg.pinv(self.curvature[np.ix_(at, at)], hermitian=True)
-        precision = np.linalg.pinv(covariance[1:, 1:], hermitian=True)
-        to_raw_scale = self.to_raw_scale[np.ix_(at, at)]
-        return Fit(
-            terms=terms,
-            estimates=to_raw_scale @ self.optimum(terms)[at],
-            variances=np.vecdot(to_raw_scale @ covariance, to_raw_scale),
-            inflation=covariance.diagonal()[1:] * precision.diagonal(),
-            aic=self.aic(terms),
-            rows=self.rows,
-            degrees_of_freedom=math.inf,
-            converged=True,
-        )
-
-    def best_neighbour(self, terms: Terms) -> Fit:
-        """The fit of lowest AIC that has one term more or less; of equal ones the first."""
-        at, point = self._at(terms), self.optimum(terms)
-        inverse, shared = np.linalg.inv(self._damped(at)), self.curvature[:, at]
-        slope = self.slope - self.curvature @ (point - self.point)
-        unshared = self.curvature.diagonal() - np.vecdot(shared @ inverse, shared)
-        changes = 2 - slope**2 / unshared.clip(1e-100)
-        changes[at] = point[at] ** 2 / inverse.diagonal() - 2
-        return self.fit(_toggled(self.terms, terms, self.terms[changes[1:].argmin()]))
-
-    def _at(self, terms: Terms) -> list[int]:
-        positions = {term: position for position, term in enumerate(self.terms, start=1)}
-        return [0, *(positions[term] for term in terms)]
-
-    def _damped(self, at: list[int]) -> np.ndarray:
-        """Part of the curvature, raised slightly so that steps stay finite where it is flat."""
-        damping = 1e-13 * self.curvature.trace() + 1e-100
-        return self.curvature[np.ix_(at, at)] + damping * np.eye(len(at))
+    numbers = [*terms.values(), outcome]
+    coded = coded_blocks(df, numbers, levels)
+    if levels.wide:
+        outset = Outset.of(coded.map(levels.spelt_out), tuple(terms), levels, fitting.penalty)
+        design = SparseDesign.of(df, numbers, levels)
+        yield WideLogisticRegression(design, outset, fitting.penalty, fitting.max_passes)
+        release(design.rows)
+    else:
+        with coded.cached() as cached:
+            blocks = cached.map(levels.spelt_out)
+            outset = Outset.of(blocks, tuple(terms), levels, fitting.penalty)
+            yield LogisticRegression(blocks, outset, fitting.max_passes)
 
 
 @dataclass(eq=False)
@@ -175,34 +105,10 @@ class _Trial:
 class LogisticRegression:
     """See `logistic_regression`. `nearby` approximates the models around the latest fit."""
 
-    def __init__(self, blocks: Blocks, terms: Terms, fitting: Fitting):
-        self._max_passes = fitting.max_passes
-        moments = moments_of(blocks, len(terms) + 1)
-        correlations, scales = correlation_form(moments.products)
-        kept = independent_columns(correlations[:-1, :-1])
-        self.terms = tuple(terms[i] for i in kept)
-
-        rows = int(moments.count[0, 0])
-        means, deviations = moments.mean.diagonal()[kept], scales[kept] / math.sqrt(max(rows, 1))
-        self._blocks = blocks.map(lambda values: _standardised(values, kept, means, deviations))
-        self._penalties = np.array([0.0] + [fitting.penalty] * len(kept))
-        to_raw_scale = np.diag([1.0, *(1 / deviations)])
-        to_raw_scale[0, 1:] = -means / deviations
-
-        # The moments already describe the likelihood around the model with only an intercept.
-        positives = moments.mean[-1, -1] * rows
-        rate = (positives + 0.5) / (rows + 1)
-        curvature = np.eye(len(kept) + 1)
-        curvature[1:, 1:] = correlations[np.ix_(kept, kept)]
-        self.nearby = self._baseline = Approximation(
-            self.terms,
-            rows,
-            to_raw_scale,
-            point=np.array([math.log(rate / (1 - rate))] + [0.0] * len(kept)),
-            deviance=-2 * (positives * math.log(rate) + (rows - positives) * math.log1p(-rate)),
-            slope=np.array([positives - rate * rows, *(moments.products[kept, -1] / deviations)]),
-            curvature=curvature * rows * max(rate * (1 - rate), _LEAST_FIRST_WEIGHT),
-        )
+    def __init__(self, blocks: Blocks, outset: Outset, max_passes: int):
+        self._blocks, self._max_passes = blocks.map(outset.standardised), max_passes
+        self._penalties, self.terms = outset.penalties, outset.approximation.terms
+        self.nearby = self._baseline = outset.approximation
 
     def fit(self, terms: Terms | None = None) -> Fit:
         """The fit with the given terms, or with all."""
@@ -210,7 +116,7 @@ class LogisticRegression:
 
     def best_neighbour(self, terms: Terms) -> Fit:
         """The fit of lowest AIC that has one term more or less; of equal ones the first."""
-        return self._race([_toggled(self.terms, terms, term) for term in self.terms], _FOR_AIC)
+        return self._race([toggled(self.terms, terms, term) for term in self.terms], _FOR_AIC)
 
     def _race(self, choices: Sequence[Terms], tolerance: float) -> Fit:
         """Improve all choices together, letting go of those that can no longer win."""
@@ -256,19 +162,6 @@ class LogisticRegression:
             trial.gain = max(trial.reached.gain(trial.terms), 0.0)
 
 
-def _toggled(candidates: Terms, terms: Terms, one: str) -> Terms:
-    chosen = set(terms) ^ {one}
-    return tuple(term for term in candidates if term in chosen)
-
-
-def _standardised(
-    values: np.ndarray, kept: list[int], means: np.ndarray, deviations: np.ndarray
-) -> Arrays:
-    design = np.ones((len(values), len(kept) + 1))
-    design[:, 1:] = (values[:, kept] - means) / deviations
-    return design, values[:, -1]
-
-
 def _likelihood_sums(x: np.ndarray, y: np.ndarray, points: np.ndarray, curved: list[int]) -> Arrays:
     """Deviance and score at every point, and the information matrix at the `curved` ones."""
     log_odds = x @ points

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.models.design import Levels
 from tallyforge.models.fit import Fit, Regression, Terms, first_highest
 from tallyforge.sources.tables import small_table
 
@@ -52,6 +53,18 @@ def stepwise_aic(regression: Regression, terms: Terms | None = None) -> tuple[Fi
     return fit, steps
 
 
+def worthwhile_levels(levels: Levels, aic_with: Callable[[Levels], float]) -> Levels:
+    """The levels less each wide category whose removal lowers the AIC of the full model.
+
+    Such a category stays or goes as a whole, for it has too many levels to judge them one by one.
+    """
+    lowest = aic_with(levels) if levels.wide else None
+    for name in levels.wide:
+        if (aic := aic_with(levels.without(name))) < lowest:
+            levels, lowest = levels.without(name), aic
+    return levels
+
+
 def steps_table(spark: SparkSession, steps: list[Step]) -> DataFrame:
     """One row per step, with the number of terms and the AIC after it."""
     return small_table(

@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.models.additive import AdditiveModel, Inputs
+from tallyforge.models.design import Levels
 from tallyforge.models.logistic import Fitting, logistic_regression, probability
-from tallyforge.models.selection import Rule, inflated_first, prune, steps_table, stepwise_aic
+from tallyforge.models.selection import (
+    Rule,
+    inflated_first,
+    prune,
+    steps_table,
+    stepwise_aic,
+    worthwhile_levels,
+)
 from tallyforge.operators import evaluation
 from tallyforge.operators.profiling import varying_columns
 from tallyforge.operators.sizing import spread
@@ -64,13 +72,19 @@ def _select_model(report: Report, train: DataFrame, rule: Rule, fitting: Fitting
     """Choose terms by AIC, then prune them by variance inflation and p-value.
 
     Each search first runs on the approximation around the latest fit, which reads no rows, and
-    then goes on with exact fits until these agree that it is done.
+    then goes on with exact fits until these agree that it is done. Wide categories come first.
     """
     spark, kinds = train.sparkSession, dict(train.drop("actual").dtypes)
     categories = [name for name in kinds if name in staff.CATEGORIES or kinds[name] == "string"]
     inputs = Inputs.of(train, [name for name in kinds if name not in categories], categories)
-    design = spread(train), inputs.terms, F.col("actual"), inputs.levels
-    with logistic_regression(*design, fitting) as regression:
+    design = spread(train), inputs.terms, F.col("actual")
+
+    def full_aic(levels: Levels) -> float:
+        with logistic_regression(*design, levels, fitting) as fits:
+            return fits.fit().aic
+
+    inputs = replace(inputs, levels=worthwhile_levels(inputs.levels, full_aic))
+    with logistic_regression(*design, inputs.levels, fitting) as regression:
         regression.fit()
         screened, screening = stepwise_aic(regression.nearby)
         chosen, steps = stepwise_aic(regression, screened.terms)

@@ -1,5 +1,7 @@
 """The whole pricing job, and quotes from the model that it stores."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tallyforge.functions.sql import all_present
 from tallyforge.functions.statistics import pearson
 from tallyforge.models.additive import AdditiveModel, Inputs
 from tallyforge.models.linear import LinearRegression
-from tallyforge.models.selection import prune, steps_table, stepwise_aic
+from tallyforge.models.selection import prune, steps_table, stepwise_aic, worthwhile_levels
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.profiling import repeated_rows
 from tallyforge.operators.sampling import train_or_test
@@ -101,10 +103,14 @@ def _select_model(report: Report, train: DataFrame) -> AdditiveModel:
     spark = train.sparkSession
     measures, categories = [*MEASURES, *two_level_flags()], ["make", *CATEGORIES]
     inputs = Inputs.of(train, measures, categories, standardise=False)
-    regression = LinearRegression(train, inputs.terms, F.col("price"), inputs.levels)
+    design = train, inputs.terms, F.col("price")
+    levels = worthwhile_levels(
+        inputs.levels, lambda some: LinearRegression(*design, some).fit().aic
+    )
+    regression = LinearRegression(*design, levels)
     report.add("redundant_terms", small_table, spark, zip(regression.redundant), "term string")
     chosen, steps = stepwise_aic(regression)
     fit = prune(regression, PRUNING_RULE, chosen.terms)
     report.add("aic_steps", steps_table, spark, steps)
     report.add("coefficients", lambda: fit.coefficients(spark).withColumns(fit.quality()))
-    return inputs.model(spark, fit)
+    return replace(inputs, levels=levels).model(spark, fit)

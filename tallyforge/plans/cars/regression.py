@@ -103,7 +103,7 @@ def car_price_add_back(
 ) -> DataFrame:
     """Whether any measure that pruning dropped would have helped on held-out cars.
 
-    Every make has an intercept of its own throughout. Publishes the pruned model's coefficients.
+    Every make has an intercept of its own throughout. Publishes the pruned model and its terms.
     Returns one row for that model, with `added_term` 'none', and one per measure added back alone.
     """
     make = approved_make(written_make()).alias("make")
@@ -117,8 +117,10 @@ def car_price_add_back(
 
     with publish_report(spark, "car_price_add_back", output_dir) as report:
         report.add("coefficients", selected.coefficients, spark)
-        for term, fit in fits.items():
-            scored = inputs.model(spark, fit).score(test).drop("familiar")
+        models = {term: report.start(inputs.model, spark, fit) for term, fit in fits.items()}
+        models["none"].result().store(report)
+        for term, model in models.items():
+            scored = model.result().score(test).drop("familiar")
             test = scored.withColumnRenamed("score", f"with_{term}")
         squares = test.agg(*(pearson(F.col("price"), F.col(f"with_{term}")) ** 2 for term in fits))
         rows = [

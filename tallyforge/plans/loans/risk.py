@@ -1,6 +1,6 @@
 """Estimating default risk from closed loans, and scoring the open ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.models.additive import AdditiveModel, Inputs
@@ -55,6 +55,16 @@ def score_loans(lines: DataFrame, model_path: str) -> DataFrame:
     return _scored(_model_inputs(lines), model).select("loan_id", "probability")
 
 
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """The line that lists each loan last."""
+    return top_rows_per_group(lines, ["loan_id"], [F.desc("line_no")], 1, "recency").drop("recency")
+
+
+def has_defaulted() -> Column:
+    """1 for a loan that was charged off, 0 for one repaid, and null while it is open."""
+    return two_level_flag(F.col("loan_status"), one=DEFAULTED, zero=REPAID)
+
+
 def _scored(loans: DataFrame, model: AdditiveModel) -> DataFrame:
     risk = probability(F.col("score")).alias("probability")
     return model.score(loans).select("loan_id", "actual", "split", risk)
@@ -63,7 +73,7 @@ def _scored(loans: DataFrame, model: AdditiveModel) -> DataFrame:
 def _model_inputs(lines: DataFrame) -> DataFrame:
     """The latest line of each loan, as the model sees it."""
     fields = typed_fields()
-    actual = two_level_flag(F.col("loan_status"), one=DEFAULTED, zero=REPAID)
+    actual = has_defaulted()
     split = F.when(actual.isNull(), "score").otherwise(train_or_test("loan_id", TRAIN_SHARE, SEED))
     derived = {
         "actual": actual,
@@ -74,5 +84,5 @@ def _model_inputs(lines: DataFrame) -> DataFrame:
         "log_income": F.log1p("annual_inc"),
         **{name: F.coalesce(name, F.lit(NO_LEVEL)) for name in CATEGORIES},
     }
-    latest = top_rows_per_group(lines, ["loan_id"], [F.desc("line_no")], 1, "recency")
-    return latest.withColumns(derived).select("loan_id", "actual", "split", *MEASURES, *CATEGORIES)
+    loans = latest_lines(lines).withColumns(derived)
+    return loans.select("loan_id", "actual", "split", *MEASURES, *CATEGORIES)

@@ -67,6 +67,17 @@ def logistic(x: pd.DataFrame, y: pd.Series) -> Regression:
     )
 
 
+def ridge_logistic(x: pd.DataFrame, y: pd.Series, penalty: float) -> np.ndarray:
+    """The estimates that minimise the deviance plus `penalty` times the squared slopes."""
+    design, y = with_intercept(x), np.asarray(y, float)
+    estimates, ridge = np.zeros(design.shape[1]), np.diag([0] + [penalty] * x.shape[1])
+    for _ in range(15):
+        chance = 1 / (1 + np.exp(-design @ estimates))
+        curvature = design.T * (chance * (1 - chance)) @ design + ridge
+        estimates += np.linalg.solve(curvature, design.T @ (y - chance) - ridge @ estimates)
+    return estimates
+
+
 def stepwise(fit: Callable, x: pd.DataFrame, y: pd.Series) -> list[tuple]:
     """Rows of step number, action, term, term count and AIC, refitting every neighbour."""
     current = list(x)
@@ -173,8 +184,24 @@ def components(nodes: Sequence, links: Sequence[tuple]) -> dict[object, frozense
 
 def spelling_groups(frequencies: Mapping[str, int], linked: Callable[[str, str], bool]) -> list:
     """Rows of spelling, frequency, canonical spelling, group size and group diameter."""
+    links = [pair for pair in combinations(sorted(frequencies), 2) if linked(*pair)]
+    return _described(frequencies, components(list(frequencies), links))
+
+
+def tight_groups(frequencies: Mapping[str, int], max_edits: int) -> list:
+    """The same rows for complete linkage, by searching the whole distance matrix for each merge."""
     words = sorted(frequencies)
-    group_of = components(words, [pair for pair in combinations(words, 2) if linked(*pair)])
+    distances = np.array([[edit_distance(a, b) or np.inf for b in words] for a in words])
+    links = []
+    while distances.min() <= max_edits:
+        kept, merged = np.unravel_index(distances.argmin(), distances.shape)
+        links.append((words[kept], words[merged]))
+        distances[kept] = distances[:, kept] = np.maximum(distances[kept], distances[merged])
+        distances[merged] = distances[:, merged] = np.inf
+    return _described(frequencies, components(words, links))
+
+
+def _described(frequencies: Mapping[str, int], group_of: dict) -> list:
     facts = {
         group: (
             Counter({word: frequencies[word] for word in sorted(group)}).most_common(1)[0][0],
@@ -183,7 +210,7 @@ def spelling_groups(frequencies: Mapping[str, int], linked: Callable[[str, str],
         )
         for group in set(group_of.values())
     }
-    return [(word, frequencies[word], *facts[group_of[word]]) for word in words]
+    return [(word, frequencies[word], *facts[group_of[word]]) for word in sorted(frequencies)]
 
 
 def area_under_roc(actual: pd.Series, score: pd.Series) -> float:

@@ -178,17 +178,17 @@ def test_levels_fit_and_are_selected_as_if_they_were_columns(spark, categorised)
 
 
 def test_a_stored_model_scores_gaps_and_new_levels_at_the_training_means(spark, tmp_path):
-    table = spark.range(1200).selectExpr("id % 7 AS x", "id % 60 AS wide", "id div 600 AS narrow")
+    table = spark.range(1200).selectExpr("id % 7 AS x", "id % 100 AS wide", "id div 600 AS narrow")
     inputs = Inputs.of(table, ["x"], ["wide", "narrow"])
     target = F.expr("2 * x + wide - narrow")
     fit = LinearRegression(table, inputs.terms, target, inputs.levels).fit()
     with publish_report(spark, "model", str(tmp_path)) as report:
         inputs.model(spark, fit).store(report)
 
-    new = spark.sql("VALUES (1, 59, 1), (NULL, 3, 0), (0, 60, NULL)").toDF(*table.columns)
+    new = spark.sql("VALUES (1, 59, 1), (NULL, 3, 0), (0, 100, NULL)").toDF(*table.columns)
     scored = AdditiveModel.load(spark, report.path).score(new).select("score", "familiar")
     mean_x = np.mean(np.arange(1200) % 7)
-    assert_same_rows(scored, [(60, True), (2 * mean_x + 3, True), (29.5 - 0.5, False)])
+    assert_same_rows(scored, [(60, True), (2 * mean_x + 3, True), (49.5 - 0.5, False)])
 
 
 @pytest.mark.parametrize("successes, trials", [(0, 9), (3, 10), (10, 10), (700, 1000)])

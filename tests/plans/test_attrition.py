@@ -166,6 +166,19 @@ def test_a_small_staff_is_pruned_alike_and_test_outcomes_do_not_shape_the_model(
     assert_same_rows(refitted, scores[refitted.columns].values)
 
 
+def test_hundreds_of_job_roles_are_kept_as_one_wide_category(spark, large, tmp_path):
+    # Made-up roles, of which the first hundred hold most of the leavers.
+    role = "hash(employee_id) % if(attrition = 'Yes' AND employee_id % 3 > 0, 100, 400)"
+    employees = f"SELECT * REPLACE ('role ' || {role} AS job_role) FROM employees"
+    varied = large.variant(tmp_path / "data", employees=employees, attendance="FROM attendance")
+    test = attrition_model(spark, varied.dir, str(tmp_path)).where("split = 'test'").toPandas()
+    tables = published(spark, attrition_model, tmp_path)
+    assert len(tables["model_levels"].query("column_name == 'job_role'")) == 400
+    terms = tables["coefficients"].query("term != 'intercept'")
+    assert terms.converged.all() and (terms.p_value < 0.001).all() and len(terms) < 40
+    assert brute_force.area_under_roc(test.actual, test.probability) > 0.88
+
+
 def test_new_staff_get_the_probabilities_of_a_direct_fit(spark, large, tmp_path):
     train = large.frame("FROM employees").replace(["", "NA"], None).dropna()
     new = large.frame("""

@@ -1,9 +1,11 @@
 import math
 from bisect import bisect_left, bisect_right
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from tallyforge.plans.loans import attributes, cleaning, distributions, plain_sql
+from tallyforge.plans.loans import attributes, cleaning, distributions, employers, plain_sql
 from tallyforge.plans.loans.job import loan_default_drivers
 from tallyforge.plans.loans.risk import loan_default_model, score_loans
 from tallyforge.sources.reports import report_folder
@@ -139,3 +141,37 @@ def test_a_rare_bad_grade_has_its_own_term(spark, rough, tmp_path):
     loan_default_model(spark, rough.variant(tmp_path / "data", loans=loans).dir, str(tmp_path))
     terms = published(spark, loan_default_model, tmp_path)["coefficients"].set_index("term")
     assert terms.estimate["grade=Z"] > 1 and terms.converged.all() and (terms.penalty == 1).all()
+
+
+def test_employer_effects_match_a_direct_fit_with_a_column_per_level(spark, rough, tmp_path):
+    loans = rough.frame("SELECT DISTINCT ON (loan_id) * FROM loans ORDER BY line_no DESC")
+    levels = loans[list(employers.CATEGORIES)].replace(["", "NA"], None).fillna("NotGiven")
+    actual = loans.loan_status.map({"Charged Off": 1, "Fully Paid": 0})
+    x, closed = pd.get_dummies(levels), actual.notna()
+    estimates = brute_force.ridge_logistic(x[closed], actual[closed], penalty=10)
+    odds_ratios = pd.Series(np.exp(estimates[1:]), x.columns)["emp_title_" + levels.emp_title]
+    chances = 1 / (1 + np.exp(-brute_force.with_intercept(x) @ estimates))
+    counts = closed.groupby(levels.emp_title).transform("sum")
+    outcomes = actual.astype(object).where(closed, None)
+
+    scores = employers.loan_employer_risk(spark, rough.dir, str(tmp_path))
+    expected = zip(loans.loan_id, outcomes, levels.emp_title, counts, odds_ratios, chances)
+    assert_same_rows(scores, expected)
+    tables = published(spark, employers.loan_employer_risk, tmp_path)
+    assert tables["fit"].converged.item()
+    assert len(tables["effects"]) == 1 + x[closed].any().sum() > 500
+    stored = report_folder(spark, "loan_employer_risk", str(tmp_path)).current_path()
+    again = employers.score_by_employer(cleaning.read_loans(spark, rough.dir), stored)
+    assert_same_rows(again, scores.select(again.columns).collect())
+
+
+def test_a_book_without_defaults_has_employer_counts_but_no_estimates(spark, rough, tmp_path):
+    sound = rough.variant(tmp_path, loans="FROM loans WHERE loan_status != 'Charged Off'")
+    assert sound.check(
+        employers.loan_employer_risk(spark, sound.dir),
+        """SELECT loan_id, if(loan_status = 'Fully Paid', 0, NULL) AS actual,
+               if(emp_title NOT IN ('', 'NA'), emp_title, 'NotGiven') AS employer,
+               count(actual) OVER (PARTITION BY employer) AS employer_loans,
+               NULL AS employer_odds_ratio, NULL AS probability
+           FROM (SELECT DISTINCT ON (loan_id) * FROM loans ORDER BY line_no DESC)""",
+    )

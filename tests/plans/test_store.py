@@ -1,8 +1,11 @@
+import numpy as np
+import pandas as pd
 import pytest
 
 from tallyforge.plans.store import audit, plain_sql, sales
 from tallyforge.plans.store.job import store_star_report
 from tallyforge.plans.store.load import load_orders
+from tallyforge.plans.store.profit import store_profit_effects
 from tallyforge.plans.store.wholesale import star_region_type_revenue
 from tallyforge.sources.delimited import write_delimited
 from tallyforge.sources.tables import read_table
@@ -81,3 +84,27 @@ def test_loading_keeps_all_text_and_sets_bad_dates_aside(spark, rough, tmp_path)
         zip(rejected.row_id, (dates["order_date"] for dates in rejected.written_dates)),
         rough.rows(f"SELECT row_id, nullif(order_date, 'NA') FROM ({dated}) WHERE NOT {real}"),
     )
+
+
+def test_profit_effects_match_a_direct_fit_with_a_column_per_customer(spark, rough, tmp_path):
+    columns = "row_id, cust_id, prod_id, sales_amount, discount, profit"
+    lines = rough.frame(f"SELECT DISTINCT {columns} FROM store_orders ORDER BY row_id").dropna()
+    wide = lines.drop(columns=["row_id", "prod_id"])
+    wide = pd.get_dummies(wide, columns=["cust_id"], dtype=float)
+    x = wide - wide.groupby(lines.prod_id).transform("mean")
+    y = x.pop("profit")
+    slopes = np.linalg.lstsq(x, y)[0]
+    residuals = y - x @ slopes
+
+    fitted = store_profit_effects(spark, rough.dir, str(tmp_path)).orderBy("row_id").toPandas()
+    assert_same_rows(fitted.iloc[:, :4].values, lines[fitted.columns[:4]].values)
+    assert np.abs(fitted.expected_profit.values - (lines.profit - residuals).values).max() < 1e-4
+    assert fitted.r_squared.unique() == pytest.approx([1 - residuals.var() / lines.profit.var()])
+
+    tables = published(spark, store_profit_effects, tmp_path)
+    terms = tables["slopes"].set_index("term").loc[["sales_amount", "discount"]]
+    assert terms.estimate.values == pytest.approx(slopes[:2]) and terms.converged.all()
+    parts = lines.merge(tables["customer_effects"]).merge(tables["product_effects"], on="prod_id")
+    of_measures = parts[terms.index] @ terms.estimate
+    rest = fitted.expected_profit - of_measures - parts.effect_x - parts.effect_y
+    assert len(parts) == len(lines) and rest.std() < 1e-9
