@@ -200,3 +200,17 @@ FROM (SELECT decile, count(*) AS headcount, count(*) FILTER (has_left) AS leaver
       FROM (SELECT *, ntile(10) OVER (ORDER BY points DESC, employee_id) AS decile FROM ({_SCORED}))
       GROUP BY decile)
 """
+
+STAFF_WAREHOUSE_REPORT = f"""
+WITH hours AS (
+    SELECT employee_id, avg(hours_worked) AS average_hours
+    FROM ({ATTENDANCE_DAILY_HOURS}) GROUP BY employee_id)
+SELECT site, nullif(nullif(department, ''), 'NA') AS department, count(*) AS staff,
+       count(*) FILTER (attrition = 'Yes') AS leavers, avg(job_satisfaction) AS mean_satisfaction,
+       avg(job_involvement) AS mean_involvement, avg(average_hours) AS mean_hours
+FROM (SELECT 1 AS site, * FROM employees LEFT JOIN hours USING (employee_id)
+      UNION ALL BY NAME
+      SELECT DISTINCT 2 AS site, * FROM personnel LEFT JOIN employee_survey USING (employee_id)
+                                                  LEFT JOIN manager_survey USING (employee_id))
+GROUP BY 1, 2
+"""

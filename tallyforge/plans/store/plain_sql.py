@@ -86,3 +86,23 @@ JOIN nation ON n_nationkey = c_nationkey
 JOIN region ON r_regionkey = n_regionkey
 GROUP BY r_name, p_type
 """
+
+_COMMONEST = """(
+    SELECT {1} FROM lines AS other WHERE other.{0} = keys.{0} AND {1} IS NOT NULL
+    GROUP BY {1} ORDER BY count(*) DESC, {1} LIMIT 1) AS {1}"""
+STORE_STAR_SCHEMA_LOAD = f"""
+WITH lines AS (SELECT DISTINCT * FROM store_orders),
+products AS (
+    SELECT prod_id, {_COMMONEST.format("prod_id", "sub_category")}
+    FROM (SELECT DISTINCT prod_id FROM lines) AS keys),
+shipped AS (
+    SELECT order_id, {_COMMONEST.format("order_id", "order_priority")},
+           {_COMMONEST.format("order_id", "ship_mode")}
+    FROM (SELECT DISTINCT order_id FROM lines) AS keys)
+SELECT customer_region, products.sub_category, shipped.order_priority, shipped.ship_mode,
+       count(*) AS order_lines, count(DISTINCT order_id) AS shipments,
+       coalesce(sum(sales_amount), 0) AS sales_amount, coalesce(sum(profit), 0) AS profit
+FROM lines JOIN store_customers USING (cust_id) JOIN products USING (prod_id)
+           JOIN shipped USING (order_id)
+GROUP BY ALL
+"""

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyforge.functions.sql import quoted
 from tallyforge.operators.reshape import stack_tables
+from tallyforge.operators.sizing import input_splits
 
 DIALECT = {
     "header": True,
@@ -81,6 +83,61 @@ def read_delimited(
     return strict_reader(spark, line_breaks).csv(path, schema, sep=separator)
 
 
+def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
+    """The names in the first record of the files, as written; none if there is no record."""
+    first = spark.read.options(**DIALECT).csv(path, header=False, multiLine=True, sep=separator)
+    return [name or "" for name in first.first() or ()]
+
+
+def read_as_text(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read files without a schema: each record's `fields` as text, or else how it is `broken`.
+
+    Empty and NA fields are null. A record is broken if it has more or fewer fields than the header,
+    and then comes with its `file` and its `text`. Blank and repeated names get the column's number.
+    If none needs it, a file with another header stops the read.
+    """
+    if not (header := read_header(spark, path, separator)):
+        raise ValueError(f"{path} has no header")
+    *names, text = _distinct_names([*header, "broken"])
+    schema = StructType([StructField(name, StringType()) for name in (*names, text)])
+    records = strict_reader(spark, _must_be_read_whole(spark, path)).load(
+        path,
+        schema=schema,
+        sep=separator,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord=text,
+        columnPruning=False,
+        enforceSchema=names != header,
+    )
+    written = F.btrim(quoted(text), F.lit("\r\n")).alias("text")
+    broken = F.struct(F.col("_metadata.file_path").alias("file"), written)
+    return records.select(
+        F.when(F.isnull(quoted(text)), F.struct(*map(quoted, names))).alias("fields"),
+        F.when(F.isnotnull(quoted(text)), broken).alias("broken"),
+    )
+
+
+def _distinct_names(header: list[str]) -> list[str]:
+    names: dict[str, str] = {}
+    for number, name in enumerate(header, start=1):
+        while not name or name.lower() in names:
+            name = f"{name or 'column'}_{number}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def _must_be_read_whole(spark: SparkSession, path: str) -> bool:
+    """Files larger than a split are worth a look at whether each of their lines is a record.
+
+    A line with an odd number of quotes is not, and one of only spaces would be passed over unseen.
+    """
+    lines = spark.read.text(path)
+    if input_splits(lines) <= len(lines.inputFiles()):
+        return True
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not lines.where((quotes % 2 == 1) | F.col("value").rlike(r"\A[\x00- ]++\z")).isEmpty()
+
+
 def read_named(reader: DataFrameReader, schema: str, files: NamedFiles, column: str) -> DataFrame:
     """Files of one schema stacked, with the name of each in `column`."""
     if isinstance(files, str):

@@ -1,4 +1,7 @@
-"""Input tables: one file or folder per table, named after it, in one data folder."""
+"""Input tables: one file or folder per table, named after it, in one data folder.
+
+In place of a folder, "catalog:sales" stands for the tables of those names in the database `sales`.
+"""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -11,11 +14,16 @@ from pyspark.sql.types import StructType
 from tallyforge.functions.sql import quoted
 from tallyforge.functions.text import MISSING_MARKERS
 from tallyforge.sources.badge_sheets import ARRIVALS, DEPARTURES, read_badge_sheets
-from tallyforge.sources.delimited import read_delimited
+from tallyforge.sources.catalog import named_table
+from tallyforge.sources.delimited import read_delimited, read_header
+from tallyforge.sources.file_order import in_file_order
 from tallyforge.sources.schemas import ATTENDANCE_KEY, SCHEMAS, WITH_FREE_TEXT, attendance_schema
 from tallyforge.sources.workspace import exists
 
 SEPARATORS = {".csv": ",", ".tsv": "\t"}
+CATALOG = "catalog:"
+# The column that holds the order of a table's source file.
+LINE_NO = "line_no"
 
 # By default a stream ignores a new file whose modification time is over a week behind the others.
 _ANY_FILE_AGE = "36500d"
@@ -26,19 +34,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Text is parsed anew by every pass over it, so large tables are better kept as Parquet.
     """
+    if (table := _from_catalog(spark, data_dir, name)) is not None:
+        return _as_declared(table, SCHEMAS[name])
     stem, line_breaks = f"{data_dir}/{name}", name in WITH_FREE_TEXT
     if not exists(spark, f"{stem}.parquet"):
         for suffix, separator in SEPARATORS.items():
             if exists(spark, stem + suffix):
-                return read_delimited(spark, stem + suffix, SCHEMAS[name], separator, line_breaks)
+                return read_export(spark, stem + suffix, name, separator, line_breaks)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
 
 
+def read_export(
+    spark: SparkSession, path: str, name: str, separator: str = ",", line_breaks: bool = True
+) -> DataFrame:
+    """Delimited files of a table. If they lack its line_no, their own order gives it."""
+    first, *others = schema = StructType.fromDDL(SCHEMAS[name])
+    if first.name != LINE_NO or LINE_NO in read_header(spark, path, separator):
+        return read_delimited(spark, path, schema, separator, line_breaks)
+    records = read_delimited(spark, path, StructType(others), separator, line_breaks)
+    return in_file_order(records, LINE_NO)
+
+
 def read_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked badge sheets, from attendance.parquet or else attendance_in.csv and _out.csv.
 
     The files name the days; the types are declared.
     """
+    if (table := _from_catalog(spark, data_dir, "attendance")) is not None:
+        return _as_declared(table, attendance_schema(table.drop(*ATTENDANCE_KEY).columns))
     path = f"{data_dir}/attendance.parquet"
     if not exists(spark, path):
         files = {sheet: f"{data_dir}/attendance_{sheet}.csv" for sheet in (ARRIVALS, DEPARTURES)}
@@ -47,6 +70,16 @@ def read_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(attendance_schema(days)).parquet(path)
 
 
+def _from_catalog(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    database = str(data_dir).removeprefix(CATALOG)
+    return None if database == str(data_dir) else named_table(spark, database, name)
+
+
+def _as_declared(table: DataFrame, schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    return table.select(*(table[quoted(field.name)].cast(field.dataType) for field in fields))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scratch space in the cluster's shared folder, so that losing an executor loses no results."""
 
 import functools
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -48,6 +49,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files and folders below `folder` that match a glob pattern, in order."""
+    file_system, location = locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -2,9 +2,8 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyforge.sources import layers
+from tallyforge.sources.partitions import add_partition, last_partition
 from tallyforge.sources.reports import publish_report, report_folder
 from tallyforge.sources.versions import VersionedFolder
 from tallyforge.sources.workspace import materialize, materialize_step, release, shared_folder
@@ -46,15 +45,18 @@ def test_only_versions_of_this_run_are_retired_and_a_torn_pointer_is_survived(sp
     assert folder.current() == (11, path)
 
 
-def test_layers_stay_few_and_always_add_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layers, "MERGED_AT_ONCE", 2)
-    combine = {"sums": lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount"))}
-    table = layers.LayeredTables(spark, str(tmp_path), combine)
-    for number in range(7):
-        table.update({"sums": spark.sql(f"SELECT {number % 3} key, {number}L amount")}, last=number)
-    assert list(table.manifest().layers.values()) == [4, 2, 1]
-    assert table.manifest().notes == {"last": 6} and len(list(tmp_path.glob("layer-*"))) == 3
-    assert_same_rows(table.read("sums"), [(0, 9), (1, 5), (2, 7)])
+def test_a_partition_appears_whole_or_not_at_all_and_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert last_partition(spark, path, "day") == -1
+    add_partition(spark.range(2), path, "day", 9)
+    add_partition(spark.range(0), path, "day", 10)
+    with pytest.raises(FileExistsError):
+        add_partition(spark.range(5), path, "day", 9)
+    failing = spark.range(80).selectExpr("if(id < 79, id, raise_error('a made-up stop')) AS id")
+    with pytest.raises(Exception, match="made-up"):
+        add_partition(failing, path, "day", 11)
+    assert last_partition(spark, path, "day") == 10
+    assert_same_rows(spark.read.parquet(path), [(0, 9), (1, 9)])
 
 
 def test_only_scratch_tables_can_be_released(spark, rough):
