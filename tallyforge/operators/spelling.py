@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.edits import VERY_LONG, edit_distance, edit_signatures, without_character
 from tallyforge.operators.components import connected_components
 from tallyforge.operators.joins import join_groups, lookup_join, with_group_totals
+from tallyforge.operators.linkage import BLOCK_PAIRS, complete_linkage
 from tallyforge.operators.sizing import spread
 from tallyforge.sources.workspace import materialize
 
@@ -175,6 +176,25 @@ def spelling_groups(words: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def tight_groups(words: DataFrame, max_edits: int, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
+    """The vocabulary in groups that cannot drift: no two of a group are over `max_edits` apart.
+
+    The closest groups merge first, as `complete_linkage` describes. Adds the `canonical` spelling
+    and the `group_size` as `spelling_groups` does, and the group's `diameter`.
+    """
+    pairs = similar_pairs(words, Closeness(max_edits, share=Fraction(1)))
+    pairs = pairs.select("spelling_a", "spelling_b", "edit_distance")
+    members = complete_linkage(pairs, block_pairs)
+    grouped = words.join(members.withColumnRenamed("node", "spelling"), "spelling", "left")
+    return with_group_totals(
+        materialize(grouped.withColumn("root", F.coalesce("root", "spelling"))),
+        ["root"],
+        F.min(_commonest_first())["spelling"].alias("canonical"),
+        F.count("*").alias("group_size"),
+        F.zeroifnull(F.max("height")).alias("diameter"),
+    ).drop("root", "height")
+
+
 def with_diameter(groups: DataFrame) -> DataFrame:
     """Add the largest distance within each group, which shows where a chain has strayed.
 

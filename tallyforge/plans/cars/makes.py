@@ -51,3 +51,10 @@ def car_make_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     links = spelling.close_links(makes, SAME_MAKE)
     groups = spelling.with_diameter(spelling.spelling_groups(makes, links))
     return groups.toDF("make", "car_count", "canonical_make", "group_spellings", "group_diameter")
+
+
+def car_make_complete_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each make with the commonest of a group in which no two makes are over three edits apart."""
+    makes = make_vocabulary(read_table(spark, data_dir, "cars"))
+    groups = spelling.tight_groups(makes, SAME_MAKE.max_edits)
+    return groups.toDF("make", "car_count", "canonical_make", "group_spellings", "group_diameter")

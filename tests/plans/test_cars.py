@@ -63,6 +63,11 @@ def test_make_groups_match_a_comparison_of_all_pairs(spark, rough, make_counts):
     assert_same_rows(makes.car_make_spelling_groups(spark, rough.dir), expected)
 
 
+def test_tight_make_groups_match_complete_linkage_on_all_distances(spark, rough, make_counts):
+    expected = brute_force.tight_groups(make_counts, max_edits=3)
+    assert_same_rows(makes.car_make_complete_linkage(spark, rough.dir), expected)
+
+
 def test_regression_summary_matches_a_direct_fit(spark, rough, design):
     x, y = design
     fit = brute_force.least_squares(x, y)
