@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.ordering import with_position
+from tallyforge.operators.word_sets import resolve_names, word_set
 from tallyforge.plans.investments import markets
 from tallyforge.sources.lookups import listed_countries
 from tallyforge.sources.reports import publish_report
@@ -38,3 +39,18 @@ def eligible_countries_from_list(
             rank.isin(chosen).eqNullSafe(True).alias("is_chosen"),
         )
         return report.write("entries", result)
+
+
+def country_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the codes of printed names that differ from the lookup, as "Korea, Republic of" does.
+
+    Entries are separated by line breaks or several spaces. Each is given with its `mentions` and
+    the codes of the names that share most of their words with it, at least half. An entry with
+    several such codes is marked as ambiguous, for a person to decide.
+    """
+    lists = read_table(spark, data_dir, "country_lists")
+    pieces = lists.select(F.explode(F.split("page_text", r"[\r\n]| {2,}")).alias("piece"))
+    worded = pieces.where(F.size(word_set("piece")) > 0)
+    entries = worded.groupBy(F.trim(F.lower("piece"))).count().toDF("entry", "mentions")
+    resolved = resolve_names(entries, lists.select("country_name", "country_code"))
+    return resolved.withColumnRenamed("code", "country_code")

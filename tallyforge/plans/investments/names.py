@@ -1,10 +1,11 @@
-"""Grouping company names that differ by a slip of the pen."""
+"""Company names and keys that differ from the right one by a slip of the pen or a word."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.spelling import one_slip_links, spelling_groups, vocabulary
-from tallyforge.plans.investments.master import read_companies
+from tallyforge.operators.word_sets import resolve_names
+from tallyforge.plans.investments.master import KEY, read_companies, read_funding
 
 
 def company_name_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,3 +13,16 @@ def company_name_spelling_groups(spark: SparkSession, data_dir: str) -> DataFram
     names = vocabulary(read_companies(spark, data_dir), F.trim(F.lower("company_name")))
     groups = spelling_groups(names, one_slip_links(names))
     return groups.toDF("spelling", "company_count", "canonical_name", "group_spellings")
+
+
+def unknown_company_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each key of the funding table that no company has, the permalinks most like it in words.
+
+    The funding of such a key drops out of every analysis by country or sector. A similarity of 1
+    shows that only spaces or punctuation are in the way.
+    """
+    companies = read_companies(spark, data_dir)
+    keys = read_funding(spark, data_dir).dropna(subset=KEY).groupBy(KEY).count()
+    unknown = keys.join(companies, KEY, "anti").toDF("entry", "mentions")
+    resolved = resolve_names(unknown, companies.select(KEY, "permalink"))
+    return resolved.toDF(KEY, "rounds", "similarity", "candidates", "status", "permalink")

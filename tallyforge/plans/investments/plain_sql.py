@@ -149,3 +149,39 @@ SELECT entry, country_code, mentions, total_usd, country_rank,
            AS is_chosen
 FROM entries LEFT JOIN codes USING (entry) LEFT JOIN ranked USING (country_code)
 """
+
+_WORDS = r"list_distinct(regexp_extract_all(lower(text), '[\pL\p{Nd}]+'))"
+# Compares every row of `entries` (text, mentions) with every row of `names` (text, code).
+_RESOLVED = f"""
+WITH sought AS (SELECT *, {_WORDS} AS words FROM entries),
+known AS (SELECT code, {_WORDS} AS theirs FROM names WHERE code IS NOT NULL AND len(theirs) > 0),
+best AS (
+    SELECT text, code,
+           len(list_intersect(words, theirs)) / len(list_distinct(words || theirs)) AS similarity
+    FROM sought, known WHERE similarity >= 0.5
+    QUALIFY similarity = max(similarity) OVER (PARTITION BY text))
+SELECT text, mentions, similarity,
+       coalesce(list(DISTINCT code ORDER BY code) FILTER (code IS NOT NULL), []) AS codes,
+       ['unmatched', 'matched', 'ambiguous'][least(len(codes), 2) + 1] AS status,
+       if(len(codes) = 1, codes[1], NULL) AS only_code
+FROM sought LEFT JOIN best USING (text) GROUP BY text, mentions, similarity
+"""
+
+COUNTRY_NAME_RESOLUTION = rf"""
+WITH pieces AS (
+    SELECT trim(lower(unnest(regexp_split_to_array(page_text, '[\r\n]|  +'))), ' ') AS text
+    FROM country_lists),
+entries AS (SELECT text, count(*) AS mentions FROM pieces WHERE len({_WORDS}) > 0 GROUP BY text),
+names AS (SELECT country_name AS text, country_code AS code FROM country_lists)
+FROM ({_RESOLVED}) AS resolved(entry, mentions, similarity, candidate_codes, status, country_code)
+"""
+
+UNKNOWN_COMPANY_KEY_MATCHES = f"""
+WITH names AS (
+    SELECT lower(permalink) AS text, permalink AS code FROM companies
+    WHERE permalink NOT IN ('', 'NA')),
+entries AS (
+    SELECT lower(company_permalink) AS text, count(*) AS mentions FROM funding_rounds
+    WHERE company_permalink NOT IN ('', 'NA') AND text NOT IN (SELECT text FROM names) GROUP BY ALL)
+FROM ({_RESOLVED}) AS resolved(company_permalink, rounds, similarity, candidates, status, permalink)
+"""

@@ -6,12 +6,17 @@ import pytest
 
 from tallyforge.plans.investments import countries, markets, master, plain_sql, sectors
 from tallyforge.plans.investments.job import investment_sector_report
-from tallyforge.plans.investments.names import company_name_spelling_groups
+from tallyforge.plans.investments.names import (
+    company_name_spelling_groups,
+    unknown_company_key_matches,
+)
 from tallyforge.sources.reports import report_folder
 from tests import brute_force
 from tests.support import assert_same_rows, name_of, published
 
 QUERIES = [
+    (countries.country_name_resolution, plain_sql.COUNTRY_NAME_RESOLUTION),
+    (unknown_company_key_matches, plain_sql.UNKNOWN_COMPANY_KEY_MATCHES),
     (master.company_candidate_keys, plain_sql.COMPANY_CANDIDATE_KEYS),
     (master.company_key_reconciliation, plain_sql.COMPANY_KEY_RECONCILIATION),
     (markets.funding_type_choice, plain_sql.FUNDING_TYPE_CHOICE),
