@@ -27,7 +27,7 @@ MODEL_COLUMNS = "ar_order differences ma_order has_constant log_likelihood aicc
 
 # Series are dealt into batches of about this size, whose fits of one order share each array
 # operation. The orders of a batch are dealt out in turn to a few tasks, which so get equal work.
-_BATCH = 128
+_BATCH = 512
 _TASKS_PER_BATCH = 8
 
 

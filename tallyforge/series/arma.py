@@ -1,7 +1,8 @@
 """The exact Gaussian likelihood of one ARMA order, for a batch of equally long series.
 
 Parameters are unbounded numbers whose tanh gives partial autocorrelations, so every model tried is
-stationary and invertible (Jones, 1980). Arrays have one series per row.
+stationary and invertible (Jones, 1980). Arrays have one series per row. Time and memory are linear
+in the length of the series, as no covariance matrix is ever formed.
 """
 
 import numpy as np
@@ -29,9 +30,7 @@ def fit_arma(
         lambda trial, at: _evened_innovations(trial, x[at], p, constant), count, p + q, max_steps
     )
 
-    factor = np.linalg.cholesky(_covariance(parameters, p, length + horizon))
-    shocks, steps, mean = _whiten(parameters, x, p, constant)
-    forecasts = mean + (factor[:, length:, :length] @ shocks[:, :, None])[:, :, 0]
+    shocks, steps, forecasts = innovations(parameters, x, p, constant, horizon)
     predictions = np.hstack([x - steps * shocks, forecasts]) * scale
 
     variance = (shocks**2).mean(axis=1).clip(1e-24) * scale[:, 0] ** 2
@@ -56,8 +55,8 @@ def _autoregression(parameters: np.ndarray, lags: int) -> tuple[np.ndarray, np.n
     return weights, correlations
 
 
-def _covariance(parameters: np.ndarray, p: int, size: int) -> np.ndarray:
-    """The covariance matrix of `size` consecutive periods, up to a factor."""
+def autocovariances(parameters: np.ndarray, p: int, size: int) -> np.ndarray:
+    """Those of the first `size` lags, from 0 and up to a factor."""
     q = parameters.shape[1] - p
     correlations = _autoregression(parameters[:, :p], size + q)[1]
     moving = np.column_stack([np.ones(len(parameters)), -_autoregression(parameters[:, p:], 0)[0]])
@@ -67,55 +66,83 @@ def _covariance(parameters: np.ndarray, p: int, size: int) -> np.ndarray:
         * correlations[:, np.abs(lags + k)]
         for k in range(-q, q + 1)
     )
-    covariances[:, 0] += 1e-11  # keeps the matrix positive definite despite rounding
-    return covariances[:, np.abs(lags[:, None] - lags)]
+    covariances[:, 0] += 1e-11  # keeps every variance positive despite rounding
+    return covariances
 
 
-def _whiten(parameters: np.ndarray, x: np.ndarray, p: int, constant: bool):
-    """Standardised one-step errors, their relative deviations, and the best-fitting mean.
+def innovations(
+    parameters: np.ndarray, x: np.ndarray, p: int, constant: bool, horizon: int = 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Standardised one-step errors, their relative deviations and the forecasts, at the best mean.
 
-    Factoring the covariance bordered by the series and by ones whitens both in the same call.
+    Each error corrects the predictions of the coming periods by its covariances with them. Beyond
+    the order of the model, predictions follow from the autoregression, so a short window is all
+    that is carried along (Morf, Sidhu and Kailath, 1974). Three series are predicted side by side:
+    the given one, one of ones that yields the mean, and one whose errors update the covariances.
     """
-    length = x.shape[1]
-    bordered = _covariance(parameters, p, length + 2)
-    bordered[:, length, :length], bordered[:, length + 1, :length] = x, 1.0
-    bordered[:, length:, length:] = 1e30 * np.eye(2)
-    factor = np.linalg.cholesky(bordered)
-    series, ones = factor[:, length, :length], factor[:, length + 1, :length]
-    mean = constant * ((series * ones).sum(axis=1) / (ones * ones).sum(axis=1))[:, None]
-    return series - mean * ones, np.einsum("ijj->ij", factor)[:, :length], mean
+    (count, length), window = x.shape, max(p, parameters.shape[1] - p) + 1
+    weights = _autoregression(parameters[:, :p], 0)[0].T[::-1].copy()
+    lagged = autocovariances(parameters, p, window + 1).T
+    observed = np.zeros((length, 3, count))
+    expected = np.zeros((length + horizon + window, 3, count))
+    observed[:, 0], observed[:, 1], expected[:window, 2] = x.T, 1.0, lagged[1:]
+
+    covariances, variances = lagged[:-1].copy(), np.empty((length, count))
+    for t in range(length + horizon):
+        coming = expected[t : t + window]
+        if t < length:
+            observed[t] -= coming[0]
+            shares = observed[t] / np.maximum(covariances[0], 1e-12, out=variances[t])
+            corrections = shares * covariances[:, None]
+            covariances += shares[2] * coming[:, 2]
+            coming += corrections
+        if p:
+            np.einsum("ln,lsn->sn", weights, coming[-p:], out=expected[t + window])
+
+    steps, ahead = np.sqrt(variances), expected[length : length + horizon]
+    series, ones = observed[:, 0] / steps, observed[:, 1] / steps
+    mean = constant * (series * ones).sum(axis=0) / (ones * ones).sum(axis=0)
+    return (series - mean * ones).T, steps.T, (ahead[:, 0] + mean * (1 - ahead[:, 1])).T
 
 
 def _evened_innovations(parameters: np.ndarray, x: np.ndarray, p: int, constant: bool):
     """Residuals whose sum of squares is least where the likelihood is highest (Ansley, 1979)."""
-    shocks, steps, _ = _whiten(parameters, x, p, constant)
+    shocks, steps, _ = innovations(parameters, x, p, constant)
     return shocks * np.exp(np.log(steps).mean(axis=1, keepdims=True))
 
 
 def _minimise_squares(residuals, count: int, size: int, max_steps: int) -> tuple[np.ndarray, ...]:
     """Levenberg-Marquardt from white noise; `residuals(parameters, rows)` is evaluated in bulk."""
     parameters, damping = np.zeros((count, size)), np.full(count, 0.1)
-    rows = np.arange(count if size else 0)
-    nudges = np.vstack([np.zeros(size), _NUDGE * np.eye(size)])
+    if not size:
+        return parameters, np.ones(count, bool)
+    rows, nudges = np.arange(count), np.vstack([np.zeros(size), _NUDGE * np.eye(size)])
+
+    def around(points: np.ndarray) -> np.ndarray:
+        probes = (points[:, None] + nudges).reshape(-1, size)
+        return residuals(probes, rows.repeat(size + 1)).reshape(len(rows), size + 1, -1)
+
+    errors = around(parameters)
     for _ in range(max_steps):
-        if not len(rows):
-            break
-        probes = (parameters[rows, None] + nudges).reshape(-1, size)
-        errors = residuals(probes, rows.repeat(size + 1)).reshape(len(rows), size + 1, -1)
         here, slopes = errors[:, 0], (errors[:, 1:] - errors[:, :1]) / _NUDGE
         squares = (here**2).sum(axis=1) + 1e-24
         ridge = (damping[rows] * squares)[:, None, None] * np.eye(size)
         step = np.linalg.solve(slopes @ slopes.swapaxes(1, 2) + ridge, slopes @ here[:, :, None])
         trial = (parameters[rows] - step[:, :, 0]).clip(-_PARAMETER_LIMIT, _PARAMETER_LIMIT)
 
-        gain = 1 - ((residuals(trial, rows) ** 2).sum(axis=1) + 1e-24) / squares
-        parameters[rows[gain > 0]] = trial[gain > 0]
+        tried = around(trial)
+        gain = 1 - ((tried[:, 0] ** 2).sum(axis=1) + 1e-24) / squares
+        parameters[rows[gain > 0]], errors[gain > 0] = trial[gain > 0], tried[gain > 0]
         damping[rows] = (damping[rows] * np.where(gain > 0, 0.4, 6.0)).clip(1e-8)
-        rows = rows[np.abs(gain) > 1e-5]
+        moving = np.abs(gain) > 1e-5
+        rows, errors = rows[moving], errors[moving]
+        if not len(rows):
+            break
     return parameters, ~np.isin(np.arange(count), rows)
 
 
 def _clear_of_unit_circle(parameters: np.ndarray) -> np.ndarray:
-    weights = _autoregression(parameters, 0)[0]
-    largest = [np.abs(np.roots([1.0, *-row])).max(initial=0.0) for row in weights]
-    return np.array(largest) * _ROOT_MARGIN < 1
+    count, order = parameters.shape
+    companions = np.tile(np.eye(order, k=-1), (count, 1, 1))
+    companions[:, :1] = _autoregression(parameters, 0)[0][:, None]
+    return np.abs(np.linalg.eigvals(companions)).max(axis=1, initial=0.0) * _ROOT_MARGIN < 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tallyforge.series import arima
 from tallyforge.series.accuracy import error_measures
 from tallyforge.series.arima import auto_arima
-from tallyforge.series.arma import fit_arma
+from tallyforge.series.arma import autocovariances, fit_arma, innovations
 from tallyforge.series.autoregression import with_autoregression
 from tallyforge.series.correlation import autocorrelations, ljung_box
 from tallyforge.series.periods import exactly
@@ -110,6 +110,20 @@ def test_arma_fit_reaches_the_likelihood_of_a_grid_search():
     assert predictions[-1] == pytest.approx(best[1], abs=0.05)
 
 
+@pytest.mark.parametrize("p, q", [(p, q) for p in range(6) for q in range(6 - p)])
+def test_the_recursion_gives_what_factoring_the_whole_covariance_does(p, q):
+    random, lags = np.random.default_rng(10 * p + q), np.arange(45)
+    parameters, x = random.normal(size=(4, p + q)), random.normal(3, size=(4, 40))
+    results = zip(autocovariances(parameters, p, 45), x, *innovations(parameters, x, p, True, 5))
+    for covariances, series, shocks, steps, forecasts in results:
+        factor = np.linalg.cholesky(covariances[np.abs(lags[:, None] - lags)])
+        whitened, ones = np.linalg.solve(factor[:40, :40], np.c_[series, np.ones(40)]).T
+        mean = whitened @ ones / (ones @ ones)
+        assert steps == pytest.approx(factor.diagonal()[:40])
+        assert shocks == pytest.approx(whitened - mean * ones, rel=1e-5, abs=1e-6)
+        assert forecasts == pytest.approx(mean + factor[40:, :40] @ shocks, rel=1e-5)
+
+
 def test_arima_recovers_differencing_and_orders(spark):
     shocks = np.random.default_rng(11).normal(size=(3, 121))
     series = as_series(
@@ -141,5 +155,5 @@ def test_arima_tasks_grow_with_the_series_and_get_like_shares(spark):
         rows = arima._candidates(spark.range(series).withColumn("differences", F.lit(0)), ["id"], 5)
         return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
-    few, many = task_sizes(100), task_sizes(1000)
+    few, many = task_sizes(400), task_sizes(4000)
     assert len(many) == 8 * len(few) and max(many) < 2 * min(many)
