@@ -3,46 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.sources.layers import LayeredTables
+from tallyforge.sources.partitions import add_partition, last_partition
 from tallyforge.sources.tables import read_table, with_missing_as_null
 from tallyforge.sources.workspace import materialize, release
 
-_HISTORY = ("first_line", "versions")
+DELIVERY = "delivery"
 
 
 class LoanBook:
     """The book in `folder`: each loan's line with the highest line_no, whenever that arrived.
 
-    A merge writes only the loans that it changes. Beside the book lie all line numbers merged so
-    far, and both change in one step. A line that comes again is therefore ignored, a repeated
-    delivery writes nothing, and a merge that stopped can be repeated.
+    The folder is a Parquet table with the new lines of each delivery as one partition. So a merge
+    writes only the loans that it changes, a line that comes again is ignored, a repeated delivery
+    writes nothing, and a merge that stopped can be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        combine = {"book": _one_row_per_loan, "lines": lambda lines: lines}
-        self._tables = LayeredTables(spark, folder, combine)
+        self._spark, self._folder = spark, folder
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new loans and update the known ones of a delivery of different lines."""
-        rows = _as_book_rows(delivery)
-        if not self._tables.manifest().layers:
-            self._add(rows)
+        lines = with_missing_as_null(delivery)
+        if not (number := last_partition(self._spark, self._folder, DELIVERY) + 1):
+            add_partition(lines, self._folder, DELIVERY, number)
             return
 
         # The range lets the scan pass over the files of deliveries that cannot overlap this one.
         lowest, highest = delivery.agg(F.min("line_no"), F.max("line_no")).first()
-        known = self._tables.read("lines").where(F.col("line_no").between(lowest, highest))
-        fresh = materialize(rows.join(known, "line_no", "anti").select(rows.columns))
+        known = self._lines().where(F.col("line_no").between(lowest, highest))
+        fresh = materialize(lines.join(known, "line_no", "anti").select(lines.columns))
         if not fresh.isEmpty():
-            self._add(fresh)
+            add_partition(fresh, self._folder, DELIVERY, number)
         release(fresh)
 
     def read(self) -> DataFrame:
         """The current line of every loan, with the loan's first_line and its number of versions."""
-        return self._tables.read("book")
+        lines = self._lines()
+        loans = lines.groupBy("loan_id").agg(
+            F.max_by(F.struct(*lines.drop("loan_id").columns), "line_no").alias("latest"),
+            F.min("line_no").alias("first_line"),
+            F.count("*").alias("versions"),
+        )
+        return loans.select("loan_id", "latest.*", "first_line", "versions")
 
-    def _add(self, rows: DataFrame) -> None:
-        self._tables.update({"lines": rows.select("line_no"), "book": _one_row_per_loan(rows)})
+    def compacted(self, folder: str) -> "LoanBook":
+        """The same book rewritten into a new folder, as if all its lines had come at once."""
+        book = LoanBook(self._spark, folder)
+        book.merge(self._lines().orderBy("line_no"))
+        return book
+
+    def _lines(self) -> DataFrame:
+        return self._spark.read.parquet(self._folder).drop(DELIVERY)
 
 
 def merge_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
@@ -50,18 +61,3 @@ def merge_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> D
     book = LoanBook(spark, f"{output_dir}/loan_book")
     book.merge(read_table(spark, delivery_dir, "loans"))
     return book.read()
-
-
-def _as_book_rows(lines: DataFrame) -> DataFrame:
-    history = {"first_line": F.col("line_no"), "versions": F.lit(1).cast("long")}
-    return with_missing_as_null(lines).withColumns(history)
-
-
-def _one_row_per_loan(rows: DataFrame) -> DataFrame:
-    line = F.struct(*rows.drop("loan_id", *_HISTORY).columns)
-    loans = rows.groupBy("loan_id").agg(
-        F.max_by(line, "line_no").alias("latest"),
-        F.min("first_line").alias("first_line"),
-        F.sum("versions").alias("versions"),
-    )
-    return loans.select("loan_id", "latest.*", *_HISTORY)

@@ -2,8 +2,9 @@
 
 The stream remembers every row it has seen. There is no watermark, so no row is ever too late; the
 state grows with the rows, is spread evenly, and lives on disk in RocksDB. Each batch of new rows is
-summed, and only the keys it changes are written, under the batch's number. That makes replaying a
-batch harmless, and its cost independent of the batches before it.
+summed, and only the keys it changes are written, as one partition of a Parquet table. That makes
+replaying a batch harmless, and its cost independent of the batches before it. Any tool gets the
+totals by summing that table per key.
 """
 
 import json
@@ -14,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyforge.sources.layers import LayeredTables
+from tallyforge.sources.partitions import add_partition, last_partition
 from tallyforge.sources.tables import small_table
-from tallyforge.sources.workspace import read_text, scratch_path
+from tallyforge.sources.workspace import exists, read_text, scratch_path, write_text
+
+BATCH = "batch"
+# The file in a table that names the stream whose batches it holds.
+_OWNER = "_STREAM"
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,7 +51,7 @@ class RunningTotals:
         self._summarise = summarise
         self._keys = list(keys)
         self._checkpoint = f"{folder}/checkpoint"
-        self._table = LayeredTables(self._spark, f"{folder}/table", {"totals": self._added_up})
+        self._table = f"{folder}/table"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Carry on from the last stop: until caught up, or at an interval such as '1 minute'."""
@@ -56,24 +61,37 @@ class RunningTotals:
 
     def read(self) -> DataFrame:
         """The totals after the latest complete batch."""
-        if not self._table.manifest().layers:
+        if last_partition(self._spark, self._table, BATCH) < 0:
             return self._summarise(small_table(self._spark, [], self._new_rows.schema.toDDL()))
-        return self._table.read("totals")
+        return self._added_up(self._spark.read.parquet(self._table).drop(BATCH))
+
+    def write_compacted(self, path: str) -> None:
+        """While the stream is stopped, rewrite its table as a new one that can take its place."""
+        add_partition(self.read(), path, BATCH, last_partition(self._spark, self._table, BATCH))
+        write_text(self._spark, f"{path}/{_OWNER}", self._stream_id())
 
     def _merge(self, batch: DataFrame, batch_number: int) -> None:
-        stream = json.loads(read_text(self._spark, f"{self._checkpoint}/metadata"))["id"]
-        merged = {"stream": stream, "batch": -1} | self._table.manifest().notes
-        if merged["stream"] != stream or batch_number - merged["batch"] not in (0, 1):
+        def is_stored(number: int) -> bool:
+            return exists(self._spark, f"{self._table}/{BATCH}={number}")
+
+        owner, replayed = f"{self._table}/{_OWNER}", is_stored(batch_number)
+        is_first = batch_number == 0 and last_partition(self._spark, self._table, BATCH) < 0
+        if is_first:
+            write_text(self._spark, owner, self._stream_id())
+        in_step = not is_stored(batch_number + 1) if replayed else is_stored(batch_number - 1)
+        if not (is_first or in_step and read_text(self._spark, owner) == self._stream_id()):
             raise RuntimeError(
                 f"The totals do not match the progress in {self._checkpoint}; one of them was lost."
                 " Restore it, or start afresh in a new folder."
             )
-        if batch_number == merged["batch"]:
+        if replayed:
             # Merged before a stop. It must still run, so that the state learns its rows.
             batch.write.format("noop").mode("append").save()
         else:
-            changes = {"totals": self._added_up(self._summarise(batch))}
-            self._table.update(changes, stream=stream, batch=batch_number)
+            add_partition(self._added_up(self._summarise(batch)), self._table, BATCH, batch_number)
+
+    def _stream_id(self) -> str:
+        return json.loads(read_text(self._spark, f"{self._checkpoint}/metadata"))["id"]
 
     def _added_up(self, rows: DataFrame) -> DataFrame:
         amounts = (F.sum(name).alias(name) for name in rows.columns if name not in self._keys)

@@ -35,15 +35,15 @@ def test_a_merge_that_stopped_half_way_can_be_repeated(spark, tmp_path, monkeypa
     book.merge(delivery(spark, EARLY))
     before = book.read().collect()
 
-    def write_only_the_lines(writer, path, **options):
-        if path.endswith("/book"):
-            raise InterruptedError("a made-up stop")
+    def stop_at_the_last_line(writer, path, **options):
+        if path == str(tmp_path):
+            rows = writer._df.where("line_no < 8 OR raise_error('a made-up stop')")
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
         write(writer, path, **options)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DataFrameWriter, "parquet", write_only_the_lines)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up"):
+        patch.setattr(DataFrameWriter, "parquet", stop_at_the_last_line)
         book.merge(delivery(spark, LATE))
-    assert len(list(tmp_path.glob("*/lines"))) == 2
     assert_same_rows(book.read(), before)
 
     book.merge(delivery(spark, LATE))
@@ -61,6 +61,16 @@ def test_a_delivery_writes_only_the_loans_that_it_changes(spark, tmp_path):
     assert files() == first
 
     book.merge(delivery(spark, [(9, 11, "Late")]))
-    added = [str(path) for path, _ in files() - first if path.parent.name == "book"]
+    added = [str(path) for path, _ in files() - first]
     assert files() > first and spark.read.parquet(*added).count() == 1
     assert_same_rows(book.read(), [(10, 3, "Late", 1, 2), (11, 9, "Late", 2, 2)])
+
+
+def test_a_compacted_book_has_one_partition_and_still_knows_every_line(spark, tmp_path):
+    book = LoanBook(spark, str(tmp_path / "old"))
+    for lines in (EARLY, LATE):
+        book.merge(delivery(spark, lines))
+    compacted = book.compacted(str(tmp_path / "new"))
+    compacted.merge(delivery(spark, EARLY))
+    assert [path.name for path in tmp_path.glob("new/*=*")] == ["delivery=0"]
+    assert_same_rows(compacted.read(), BOOK)

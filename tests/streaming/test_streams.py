@@ -85,6 +85,23 @@ def test_a_stream_can_run_at_intervals_and_be_stopped_at_any_time(spark, rough,
     rough.check(totals.read(), plain_sql.SEGMENT_MONTHLY_STREAM)
 
 
+def test_a_stream_goes_on_with_its_compacted_table_which_is_plain_parquet(spark, rough, tmp_path):
+    def totals(folder: str) -> RunningTotals:
+        orders = stream_table(spark, str(tmp_path), "store_orders", files_per_batch=1)
+        return monthly_totals(orders, str(tmp_path / folder))
+
+    arrivals = deliveries(rough, "store_orders", tmp_path)
+    next(arrivals), next(arrivals)
+    totals("old").start().awaitTermination()
+    totals("old").write_compacted(str(tmp_path / "new" / "table"))
+    copytree(tmp_path / "old" / "checkpoint", tmp_path / "new" / "checkpoint")
+    next(arrivals)
+    totals("new").start().awaitTermination()
+    rough.check(totals("new").read(), plain_sql.SEGMENT_MONTHLY_STREAM)
+    batches = spark.read.parquet(str(tmp_path / "new" / "table")).select("batch").distinct()
+    assert_same_rows(batches, [(1,), (2,)])
+
+
 def test_unreadable_requests_are_kept_apart(spark, rough, tmp_path):
     taxi_gap_stream(spark, rough.dir, str(tmp_path))
     unreadable = spark.read.parquet(str(tmp_path / "taxi_gap_stream" / "unreadable"))
@@ -106,7 +123,7 @@ def test_a_late_line_writes_its_month_alone_and_lost_progress_is_refused(spark,
     months = segment_monthly_stream(spark, str(tmp_path), str(folder.parent)).count()
     rough.variant(inbox, second=f"{late} UNION ALL FROM store_orders")
     segment_monthly_stream(spark, str(tmp_path), str(folder.parent))
-    assert sorted(len(pq.read_table(path)) for path in folder.glob("table/*/totals")) == [1, months]
+    assert sorted(len(pq.read_table(path)) for path in folder.glob("table/batch=*")) == [1, months]
 
     rough.variant(inbox, third=late)
     for survivor in ("table", "checkpoint"):
