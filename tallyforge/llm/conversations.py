@@ -31,11 +31,9 @@ from tallyforge.llm.turn_edits import (
     STATES,
     TRUNCATED,
     Costs,
+    Editor,
     Shape,
     awaited,
-    cheapest_edits,
-    cheapest_until,
-    turn_moves,
 )
 from tallyforge.llm.workers import map_sorted_groups
 from tallyforge.operators.joins import lookup_join
@@ -76,17 +74,17 @@ def repair_conversations(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    key = F.struct("conv_id").alias("key")
+    editor, key = Editor(costs), F.struct("conv_id").alias("key")
     long = materialize(rows.groupBy(key).count().where(F.col("count") > segment_turns))
 
     def repaired(segments: DataFrame) -> DataFrame:
-        return map_sorted_groups(segments, _SEGMENT, partial(_edited, costs=costs), _EDITS)
+        return map_sorted_groups(segments, _SEGMENT, partial(_edited, editor=editor), _EDITS)
 
     if long.isEmpty():
         return repaired(_whole_conversations(rows))
     marked = lookup_join(rows.select("*", key), long, ["key"], "left")
     whole = _whole_conversations(marked.where("count IS NULL").select(rows.columns))
-    cut_up = _cut_up(marked.where("count IS NOT NULL").select(rows.columns), costs, segment_turns)
+    cut_up = _cut_up(marked.where("count IS NOT NULL").select(rows.columns), editor, segment_turns)
     return repaired(whole).union(repaired(cut_up))
 
 
@@ -118,10 +116,11 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     copy_number = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
     zero, unknown = F.lit(0).cast("long"), F.lit(None).cast("long")
     known = {"fault": _fault(copy_number > 1), "segment": zero, "start": unknown, "end": unknown}
-    return rows.repartition("conv_id").withColumns(known).sortWithinPartitions("conv_id", *_ORDER)
+    judged = rows.repartition("conv_id").withColumns(known)
+    return judged.sortWithinPartitions("conv_id", *_ORDER, F.col("fault").eqNullSafe(DUPLICATE))
 
 
-def _cut_up(rows: DataFrame, costs: Costs, size: int) -> DataFrame:
+def _cut_up(rows: DataFrame, editor: Editor, size: int) -> DataFrame:
     """Long conversations in segments, each with the states at its `start` and `end`."""
     said = F.sha2(F.to_json(F.struct("conv_id", "role", "text")), 256).alias("said")
     placed = with_position(rows, ["conv_id", *_ORDER], "position").select("*", said)
@@ -129,19 +128,19 @@ def _cut_up(rows: DataFrame, costs: Costs, size: int) -> DataFrame:
     fault = _fault(F.col("first") < F.col("position")).alias("fault")
     judged = lookup_join(placed, firsts, ["said"]).select(*rows.columns, "position", fault)
     turns = materialize(judged)
-    bounds = _segment_bounds(turns.drop("text"), turns.count(), costs, size)
+    bounds = _segment_bounds(turns.drop("text"), turns.count(), editor, size)
     return _in_segments(turns, size, bounds).drop("position")
 
 
-def _segment_bounds(steps: DataFrame, last: int, costs: Costs, size: int) -> DataFrame:
+def _segment_bounds(steps: DataFrame, last: int, editor: Editor, size: int) -> DataFrame:
     """The states between the segments of steps numbered up to `last`; the final `end` is null.
 
     If a conversation may have too many segments for one task, these are condensed in turn.
     """
-    condense, cross = partial(_condensed, costs=costs), partial(_crossings, costs=costs)
+    condense, cross = partial(_condensed, editor=editor), partial(_crossings, editor=editor)
     condensed = map_sorted_groups(_in_segments(steps, size), _SEGMENT, condense, _MOVES)
     condensed = materialize(condensed.withColumnRenamed("segment", "position"))
-    outer = _segment_bounds(condensed, last // size, costs, size) if last >= size**2 else None
+    outer = _segment_bounds(condensed, last // size, editor, size) if last >= size**2 else None
     bounds = map_sorted_groups(_in_segments(condensed, size, outer), _SEGMENT, cross, _BOUNDS)
     return materialize(bounds.selectExpr("conv_id", "position AS segment", "start", "end"))
 
@@ -158,33 +157,33 @@ def _shape(turn: dict) -> Shape:
     return Shape(turn["role"][:1], turn["fault"])
 
 
-def _moves(step: dict, costs: Costs) -> Sequence[Move]:
+def _moves(step: dict, editor: Editor) -> Sequence[Move]:
     """The moves of a condensed segment, or of a single turn."""
     if "moves" in step:
         return [Move(*move) for move in step["moves"]]
-    return turn_moves(_shape(step), costs)
+    return editor.moves(_shape(step))
 
 
 def _bounds(step: dict) -> tuple[int, int | None]:
     return step.get("start") or OPENING, step.get("end")
 
 
-def _condensed(rows: Iterable[dict], costs: Costs) -> Iterator[tuple]:
-    steps = [_moves(step, costs) for step in rows]
+def _condensed(rows: Iterable[dict], editor: Editor) -> Iterator[tuple]:
+    steps = [_moves(step, editor) for step in rows]
     yield ([move for state in STATES for move in shortcuts(steps, state)],)
 
 
-def _crossings(rows: Iterable[dict], costs: Costs) -> Iterator[tuple]:
+def _crossings(rows: Iterable[dict], editor: Editor) -> Iterator[tuple]:
     steps = list(rows)
     start, end = _bounds(steps[0])
-    moves = cheapest_until([_moves(step, costs) for step in steps], start, end, costs)
+    moves = editor.cheapest([_moves(step, editor) for step in steps], start, end)
     for step, move in zip(steps, moves):
         yield step["position"], move.source, end if step is steps[-1] else move.target
 
 
-def _edited(rows: Iterable[dict], costs: Costs) -> Iterator[tuple]:
-    turns, steps = list(rows), count()
-    moves = cheapest_edits(tuple(map(_shape, turns)), *_bounds(turns[0]), costs)
+def _edited(rows: Iterable[dict], editor: Editor) -> Iterator[tuple]:
+    turns, steps, costs = list(rows), count(), editor.costs
+    moves = editor.repair(tuple(map(_shape, turns)), *_bounds(turns[0]))
     for turn, move in zip_longest(turns, moves):
         state = move.source
         for edit in move.label:

@@ -6,15 +6,18 @@ of a user and an assistant turn. Roles are told apart by their first letter.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
 from typing import NamedTuple
 
-from tallyforge.llm.hirschberg import Move, cheapest_moves
+from tallyforge.llm.hirschberg import Move, Steps, cheapest_moves
 
 STATES = OPENING, INSTRUCTED, ASKED, ANSWERED = range(4)
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 
+# How many turns a conversation that stops in each state still lacks.
+_MISSING_TURNS = {OPENING: 0, INSTRUCTED: 2, ASKED: 1, ANSWERED: 0}
+_REMEMBERED_REPAIRS = 512
+
 
 class Shape(NamedTuple):
     """All that matters of a turn for choosing its edit."""
@@ -25,7 +28,7 @@ class Shape(NamedTuple):
 
 @dataclass(frozen=True)
 class Costs:
-    """The price of each edit. Keeping a turn is free, but a `truncated` one that stays adds this."""
+    """The price of each edit. Keeping a turn is free, but a `truncated` one that stays is not."""
 
     rerole: int = 3
     delete: int = 4
@@ -47,42 +50,55 @@ def awaited(state: int) -> tuple[str, int]:
     return ("assistant", ANSWERED) if state == ASKED else ("user", ASKED)
 
 
-@cache
-def turn_moves(shape: Shape, costs: Costs) -> tuple[Move, ...]:
-    """Every way to deal with a turn, labelled with the initials of its edits.
-
-    Two insertions in a row never help before a turn, as they leave the same role awaited.
-    """
-
-    def edits(state: int) -> Iterator[tuple[str, int]]:
-        yield DELETE, state
-        if shape.fault not in (BLANK, DUPLICATE):
-            role, after = awaited(state)
-            yield (KEEP if shape.initial == role[0] else REROLE), after
-            if (state, shape.initial) == (OPENING, "s"):
-                yield KEEP, INSTRUCTED
-
-    return tuple(
-        Move(state, target, extra + costs.of(edit, shape.fault), inserted + edit)
-        for state in STATES
-        for inserted, extra, before in (("", 0, state), (INSERT, costs.insert, awaited(state)[1]))
-        for edit, target in edits(before)
-    )
-
-
-@lru_cache(maxsize=256)
-def cheapest_edits(
-    shapes: tuple[Shape, ...], start: int, end: int | None, costs: Costs
-) -> list[Move]:
-    """One move per turn. With no `end` state given, one more then closes the conversation."""
-    steps = [turn_moves(shape, costs) for shape in shapes]
-    return cheapest_until(steps, start, end, costs)
-
-
-def cheapest_until(steps: list, start: int, end: int | None, costs: Costs) -> list[Move]:
-    """Like `cheapest_edits`, for steps that may each stand for many turns."""
-    if end is not None:
-        return cheapest_moves(steps, start, end)
-    missing = {OPENING: 0, INSTRUCTED: 2, ASKED: 1, ANSWERED: 0}
-    closing = [Move(state, ANSWERED, n * costs.insert, n * INSERT) for state, n in missing.items()]
-    return cheapest_moves([*steps, closing], start, ANSWERED)
+class Editor:
+    """Chooses edits at given costs. Most conversations have one of a few shapes, which it keeps."""
+
+    def __init__(self, costs: Costs):
+        self.costs = costs
+        self._moves: dict[Shape, list[Move]] = {}
+        self._repairs: dict[tuple, list[Move]] = {}
+
+    def moves(self, shape: Shape) -> list[Move]:
+        """Every way to deal with a turn, labelled with the initials of its edits.
+
+        Two insertions in a row never help before a turn, as they leave the same role awaited.
+        """
+        if shape not in self._moves:
+            self._moves[shape] = [
+                Move(state, target, self._price(inserted + edit, shape), inserted + edit)
+                for state in STATES
+                for inserted, before in (("", state), (INSERT, awaited(state)[1]))
+                for edit, target in _edits(shape, before)
+            ]
+        return self._moves[shape]
+
+    def repair(self, shapes: tuple[Shape, ...], start: int, end: int | None) -> list[Move]:
+        """One move per turn. With no `end` state given, one more then closes the conversation."""
+        if (case := (shapes, start, end)) not in self._repairs:
+            if len(self._repairs) == _REMEMBERED_REPAIRS:
+                self._repairs.clear()
+            self._repairs[case] = self.cheapest([self.moves(one) for one in shapes], start, end)
+        return self._repairs[case]
+
+    def cheapest(self, steps: Steps, start: int, end: int | None) -> list[Move]:
+        """Like `repair`, for steps that may each stand for many turns."""
+        if end is not None:
+            return cheapest_moves(steps, start, end)
+        closing = [
+            Move(state, ANSWERED, turns * self.costs.insert, turns * INSERT)
+            for state, turns in _MISSING_TURNS.items()
+        ]
+        return cheapest_moves([*steps, closing], start, ANSWERED)
+
+    def _price(self, edits: str, shape: Shape) -> int:
+        return sum(map(self.costs.of, edits[:-1])) + self.costs.of(edits[-1], shape.fault)
+
+
+def _edits(shape: Shape, state: int) -> Iterator[tuple[str, int]]:
+    """The edits open to a turn in this state, each with the state that it leads to."""
+    yield DELETE, state
+    if shape.fault not in (BLANK, DUPLICATE):
+        role, after = awaited(state)
+        yield (KEEP if shape.initial == role[0] else REROLE), after
+        if (state, shape.initial) == (OPENING, "s"):
+            yield KEEP, INSTRUCTED

@@ -56,7 +56,8 @@ def cheapest_repair(said: list[tuple], faults: list) -> tuple[int, str, tuple]:
         if done < len(said) and faults[done] in (None, "truncated"):
             extra = 3 * (faults[done] == "truncated")
             options.append((extra, "K", 1, (said[done],)))
-            options += [(3 + extra, "R", 1, ((one, said[done][1]),)) for one in ("user", "assistant")]
+            text = said[done][1]
+            options += [(3 + extra, "R", 1, ((role, text),)) for role in ("user", "assistant")]
         for price, edit, used, added in options:
             heapq.heappush(queue, (cost + price, audit + edit, done + used, repaired + added))
     return min(complete)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.llm.conversations import repair_conversations, repair_report, repaired_turns
-from tallyforge.llm.turn_edits import OPENING, Costs, Shape, cheapest_edits
+from tallyforge.llm.turn_edits import OPENING, Costs, Editor, Shape
 from tallyforge.sources.tables import small_table
 from tests.llm.plain_repair import cheapest_repair, plain_reports
 from tests.support import assert_same_rows
@@ -24,15 +24,16 @@ def as_log(spark, rows: list[tuple]):
 
 def chatter(conv_id: int | None, turns: int, chance: random.Random) -> list[tuple]:
     numbers = [None, *range(-2, 2 * turns)]
-    texts = (chance.choice([f"Turn {n}.", f"Turn {n}.", chance.choice(TEXTS)]) for n in range(turns))
+    texts = (f"Turn {n}." if chance.random() < 0.7 else chance.choice(TEXTS) for n in range(turns))
     return [(conv_id, chance.choice(numbers), chance.choice(ROLES), text) for text in texts]
 
 
 def test_every_short_conversation_gets_the_first_of_its_cheapest_repairs():
     kinds = [*(Shape(initial, None) for initial in "suat"), Shape("u", "blank")]
     kinds += [Shape("a", "truncated"), Shape("s", "truncated")]
+    editor = Editor(Costs())
     for shapes in (one for length in range(5) for one in product(kinds, repeat=length)):
-        moves = cheapest_edits(shapes, OPENING, None, Costs())
+        moves = editor.repair(shapes, OPENING, None)
         found = sum(move.cost for move in moves), "".join(move.label for move in moves)
         said = [(shape.initial, "") for shape in shapes]
         assert found == cheapest_repair(said, [shape.fault for shape in shapes])[:2]
