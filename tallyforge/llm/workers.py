@@ -1,7 +1,8 @@
 """Running Python over texts inside tasks, in bounded memory."""
 
 import string
-from collections import Counter
+import threading
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched, groupby
@@ -29,6 +30,9 @@ _STREAMED_ROWS = 512
 # takes 4096 at once unless their row group ends sooner.
 LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(4 * BLOCK_BYTES)}
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Per session: its own value of that setting, and then those that running jobs have asked for.
+_batch_bytes: dict[SparkSession, list] = defaultdict(list)
+_batch_bytes_lock = threading.Lock()
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 # For bytes.translate: lowers A to Z, and blanks all ASCII other than letters and digits.
@@ -42,13 +46,18 @@ def small_batches(spark: SparkSession, block_bytes: int = BLOCK_BYTES) -> Iterat
     """Jobs that run within hand their rows to Python about a block at a time.
 
     Batches lie outside the heap, and the allocator seldom returns the room that large ones took.
+    The setting is the session's, so while such blocks overlap, the smallest size holds for all.
     """
-    before = spark.conf.get(_BATCH_BYTES_SETTING)
-    spark.conf.set(_BATCH_BYTES_SETTING, block_bytes)
+    with _batch_bytes_lock:
+        sizes = _batch_bytes[spark]
+        sizes += [block_bytes] if sizes else [spark.conf.get(_BATCH_BYTES_SETTING), block_bytes]
+        spark.conf.set(_BATCH_BYTES_SETTING, min(sizes[1:]))
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_BYTES_SETTING, before)
+        with _batch_bytes_lock:
+            sizes.remove(block_bytes)
+            spark.conf.set(_BATCH_BYTES_SETTING, min(sizes[1:]) if sizes[1:] else sizes.pop())
 
 
 def raw_texts(docs: DataFrame, key: Column | str = "doc_id") -> DataFrame:

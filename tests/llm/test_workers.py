@@ -1,5 +1,6 @@
 """Texts reach Python, and large rows reach storage, in portions of bounded size."""
 
+from contextlib import ExitStack
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -45,6 +46,17 @@ def test_small_batches_restore_the_session_after_a_failure(spark):
     assert spark.conf.get(setting) == before
 
 
+def test_overlapping_jobs_restore_the_session_whichever_ends_first(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, first = spark.conf.get(setting), ExitStack()
+    first.enter_context(small_batches(spark, 1000))
+    with small_batches(spark, 2000):
+        assert spark.conf.get(setting) == "1000"
+        first.close()
+        assert spark.conf.get(setting) == "2000"
+    assert spark.conf.get(setting) == before
+
+
 def test_large_rows_are_stored_in_small_row_groups(large_rows):
     (file,) = materialize(large_rows, **LARGE_ROWS).inputFiles()
     layout = pq.read_metadata(urlparse(file).path)
