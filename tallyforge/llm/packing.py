@@ -44,7 +44,8 @@ class Layout:
 
     A window about to be closed with room for more than `max_padding` tokens is topped up with the
     start of the document that did not fit. With `max_padding` at the capacity, only documents
-    longer than a sequence are ever cut.
+    longer than a sequence are ever cut. Of equally full windows, the one that has been so for
+    longest takes the next piece, or is closed.
     """
 
     capacity: int = 2048

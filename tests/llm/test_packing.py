@@ -52,6 +52,15 @@ def test_pieces_go_to_the_tightest_window_and_the_fullest_is_closed(spark):
     assert sorted(piece.length for piece in uncut.collect()) == [2, 3, 4, 5, 6, 7, 10, 10]
 
 
+def test_of_equally_full_windows_the_older_is_filled_and_closed_first():
+    def closed(*lengths: int) -> list[list[int]]:
+        packer = packing._Packer(Layout(capacity=10, open_windows=2, max_padding=10))
+        pieces = (packing._Piece(at, 0, n, pack_ids([0] * n)) for at, n in enumerate(lengths))
+        return [[piece.doc_id for piece in window] for window in packer.add(pieces)]
+
+    assert closed(7, 7, 3) == [[0, 2]] and closed(7, 7, 6) == [[0]]
+
+
 def test_leftovers_of_many_tasks_merge_and_assemble_into_the_texts(spark, monkeypatch):
     monkeypatch.setattr(packing, "_FAN_IN", 2)
     monkeypatch.setattr("tallyforge.llm.corpus.spread", lambda docs: docs.repartition(12))
