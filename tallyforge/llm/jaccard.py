@@ -138,7 +138,7 @@ def _screened(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     classes = materialize(members.where("size > 0").groupBy("digest", "size").agg(*firsts))
 
     holders = rows.select("set", F.explode("low").alias("shingle")).groupBy("shingle")
-    sole = holders.agg(F.min("set").alias("set"), F.count("*").alias("holders")).where("holders = 1")
+    sole = holders.agg(F.min("set").alias("set"), F.count("*").alias("sets")).where("sets = 1")
     rest = F.col("size") - F.coalesce("count", F.lit(0))
     counted = classes.join(sole.groupBy("set").count(), "set", "left")
     hopeful = counted.where(similarity.suffices(rest, F.col("size"), rest))
@@ -148,7 +148,7 @@ def _screened(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
 
 def _shared_shingles(docs: DataFrame, chosen: DataFrame, similarity: Similarity) -> DataFrame:
-    """The chosen sets that share enough: their shared `shingles`, rarest first, and how `typical`."""
+    """The chosen sets that share enough: the `shingles` shared, rarest first, and how `typical`."""
     columns = "set long, shingles array<long>"
     schema = arrow_schema(columns)
 
@@ -221,7 +221,8 @@ def _roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     roots = connected_components(_search(alone, sets, similarity).select("a", "b"))
     if not crowded.isEmpty():
-        known = lookup_join(groups, crowded, ["hub"]).join(roots.toDF("set", "label"), "set", "left")
+        labels = roots.toDF("set", "label")
+        known = lookup_join(groups, crowded, ["hub"]).join(labels, "set", "left")
         known = lookup_join(materialize(known), roots.toDF("hub", "hub_label"), ["hub"], "left")
         known = materialize(known.withColumn("label", F.coalesce("label", "set")))
         apart = F.col("label") != F.coalesce("hub_label", "hub")
@@ -236,7 +237,7 @@ def _block_count(counted: Column, similarity: Similarity) -> Column:
 
 
 def _block_pairs(groups: DataFrame, is_query: Column, similarity: Similarity) -> DataFrame:
-    """Each set with its `block`, once for each pair of `queries` and `indexed` blocks that it is in.
+    """Each set with its `block`, once for each pair of `queries` and `indexed` blocks it is in.
 
     A group's blocks of queries are numbered first, and each meets itself and all later blocks.
     """

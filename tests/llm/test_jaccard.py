@@ -95,7 +95,7 @@ def test_pairs_hold_every_link_between_different_sets_once(spark):
     rows = [*drifting_copies(120, seed=2), (500, None), (501, " ")]
     similarity = Similarity(shingle_words=3, percent=65, block_shingles=3000)
     sets = [shingles_of(text, 3) for _, text in rows]
-    leaders = {one: least_id(r[0] for r, own in zip(rows, sets) if own == one) for one in sets if one}
+    leaders = {own: row[0] for row, own in sorted(zip(rows, sets), reverse=True) if own}
     different = sorted(leaders, key=leaders.get)
     pairs, members = similar_pairs(as_docs(spark, rows), similarity)
     links = [(different[a], different[b], shared) for a, b, shared in all_links(different, 65)]
