@@ -200,3 +200,23 @@ def test_new_staff_get_the_probabilities_of_a_direct_fit(spark, large, tmp_path)
     assert_same_rows(scoring.attrition_new_staff_scoring(spark, large.dir, str(tmp_path)), expected)
     left_out = published(spark, scoring.attrition_new_staff_scoring, tmp_path)["not_scored"]
     assert_same_rows(left_out.values, [(why, (status == why).sum()) for why in causes])
+
+
+def test_confusion_report_follows_from_the_plain_counts(spark, rough):
+    def at_least(correct: int, total: int, rate: float) -> float:
+        outcomes = range(correct, total + 1)
+        return sum(math.comb(total, k) * rate**k * (1 - rate) ** (total - k) for k in outcomes)
+
+    report = sorted(scorecard.attrition_confusion_report(spark, rough.dir).collect())
+    counts = sorted(rough.rows(plain_sql.ATTRITION_CONFUSION_METRICS))
+    for row, (cutoff, tp, fp, tn, fn, accuracy, *rates) in zip(report, counts, strict=True):
+        total, correct = tp + fp + tn + fn, tp + tn
+        by_chance = ((tp + fp) * (tp + fn) + (tn + fn) * (tn + fp)) / total**2
+        kappa, commonest = (accuracy - by_chance) / (1 - by_chance), max(tp + fn, tn + fp) / total
+        expected = cutoff, kappa, tp / (tp + fp), tn / (tn + fn), np.mean(rates), commonest
+        assert row[:6] == pytest.approx(expected)
+        assert at_least(correct, total, row.accuracy_lower) == pytest.approx(0.025)
+        assert at_least(correct + 1, total, row.accuracy_upper) == pytest.approx(0.975)
+        mcnemar = brute_force.chi_squared_tail((abs(fp - fn) - 1) ** 2 / (fp + fn), 1)
+        p_values = np.maximum([at_least(correct, total, commonest), mcnemar], 2e-16)
+        assert row[-2:] == pytest.approx(p_values, rel=1e-6, abs=0)
