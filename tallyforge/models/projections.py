@@ -45,7 +45,7 @@ class Precision:
 
 
 class Absorbed(NamedTuple):
-    """The fit of some columns on the levels."""
+    """The fit of some columns on the levels, which are in a scratch table of their own."""
 
     levels: DataFrame  # per `level`: its `rows`, its `effect` so far, and its `fits` to the columns
     explained: np.ndarray  # the part of the columns' cross products that the levels account for
@@ -71,7 +71,7 @@ def absorb(
     """
     each_key = ", ".join(f"struct({key} AS level, {key}_effect AS effect)" for key in keys)
     sums = ", ".join(f"sum({amount})" for amount in amounts)
-    levels = summed = materialize_compact(
+    summed = (
         rows.selectExpr("*", f"inline(array({each_key}))")
         .where("level IS NOT NULL")
         .groupBy("level")
@@ -83,8 +83,9 @@ def absorb(
         )
     )
     if len(keys) == 1:
-        levels, converged = levels.withColumn("fits", _mean("sums")), True
+        levels, converged = materialize_compact(summed.withColumn("fits", _mean("sums"))), True
     else:
+        summed = materialize_compact(summed)
         crossing = _Crossing(rows, keys, summed, len(amounts))
         levels, converged = crossing.solve(_NOISE * squares, precision)
         release(summed)

@@ -78,8 +78,12 @@ class WideLogisticRegression:
             point = (1 - share) * here.nearby.point + share * here.nearby.optimum(terms)
             there = self._evaluate(point, here.effects_at(point, share))
             if there.objective > here.objective * (1 + 1e-12):
+                release(there.absorbed.levels)
                 share /= 2
                 continue
+            # The position that the search set out from still holds the effects of an earlier fit.
+            if here.absorbed is not self._latest.absorbed:
+                release(here.absorbed.levels)
             here, share = there, 1.0
             if converged := bool(here.gain(terms) <= _LEAST_GAIN * here.nearby.rows):
                 break
