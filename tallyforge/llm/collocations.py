@@ -1,12 +1,13 @@
 """Phrases whose words stand together far more often than their parts would by chance."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.corpus import whole_text
 from tallyforge.llm.stripes import count_stripes, extensions
 from tallyforge.operators.joins import lookup_join
-from tallyforge.operators.sizing import spread, task_count
+from tallyforge.operators.ordering import with_rank
+from tallyforge.operators.sizing import spread
 from tallyforge.sources.workspace import materialize
 
 NO_LANGUAGE = "und"
@@ -68,7 +69,7 @@ def score_phrases(stripes: DataFrame, subsumed_percent: int = 100) -> DataFrame:
         f"(count::decimal(19) * lang_words * {_SCALE}) div (left_count::decimal(19) * right_count)"
     )
     weakest = F.min(F.struct(score.alias("score"), "cut", "left_count", "right_count"))
-    return (
+    return materialize(
         lookup_join(cuts, sizes, ["lang"])
         .groupBy("lang", "phrase", "count", "lang_words")
         .agg(weakest.alias("weakest"))
@@ -77,18 +78,9 @@ def score_phrases(stripes: DataFrame, subsumed_percent: int = 100) -> DataFrame:
 
 
 def strongest(collocations: DataFrame, per_language: int) -> DataFrame:
-    """Each language's first phrases with their `rank`: by score, then count, then as bytes sort.
-
-    The best of each task's share are chosen first, so no task sorts a whole language.
-    """
-
-    def leading(rows: DataFrame, *within: Column) -> DataFrame:
-        order = F.desc("score"), F.desc("count"), "phrase"
-        rank = F.row_number().over(Window.partitionBy("lang", *within).orderBy(*order))
-        return rows.withColumn("rank", rank.cast("long")).where(F.col("rank") <= per_language)
-
-    share = F.pmod(F.xxhash64("phrase"), task_count(collocations.sparkSession))
-    return leading(leading(collocations, share))
+    """Each language's first phrases with their `rank`: by score, then count, then as bytes sort."""
+    order = F.desc("score"), F.desc("count"), "phrase"
+    return with_rank(collocations, order, "rank", by=["lang"]).where(F.col("rank") <= per_language)
 
 
 def _words(count: Column) -> Column:

@@ -6,7 +6,10 @@ Prefixes grow by a word per pass, for only frequent phrases can be part of a lon
 The stripe of a common prefix is cut into slices by the next word, so no task gets all of it.
 """
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +18,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyforge.llm.workers import BLOCK_BYTES, Batches, arrow_schema, text_blocks
-from tallyforge.operators.sizing import task_count
+from tallyforge.llm.workers import BLOCK_BYTES, Batches, arrow_schema, small_batches, text_blocks
+from tallyforge.operators.sizing import input_splits, task_count
 from tallyforge.sources.workspace import materialize
 
 # No phrase reaches across one of these marks.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-# The most bytes that are broadcast to tell tasks which prefixes may be frequent.
+# The most bytes per length of phrase that are broadcast to tell tasks which may be frequent.
 SKETCH_CELLS = 1 << 24
 
 # A stripe counts under this key whatever cannot extend the prefix to a frequent phrase.
 _STOP = b"\n"
 _PLAIN = bytes.maketrans(PIECE_ENDS + b"\t", _STOP * len(PIECE_ENDS) + b" ").lower()
-_STRIPES = "lang binary, prefix binary, slice long, next map<binary, long>"
-_SLICE_KEY = ("lang", "prefix", "slice")
-# A slice holds about this part of one task's share of all words.
-_SLICES_PER_TASK = 4
-_CELLS_PER_PHRASE = 16
+_KEY = ["lang", "prefix", "slice"]
+_PACKED = "lang binary, prefix binary, slice long, words binary, counts binary"
+_MERGED = "lang binary, prefix binary, slice long, total long, next map<binary, long>"
+# A stripe that is cut into n slices numbers them from n, so this one is not cut.
+_WHOLE = 1
+# A slice counts at most about the words of so much input, and a quarter of one task's share.
+_SLICE_BYTES, _SLICES_PER_TASK = 16 * BLOCK_BYTES, 4
+_TEXT_BYTES = 4 * BLOCK_BYTES
+_CELLS_PER_PHRASE = 64
 # A phrase's hash takes in one word's XXH64 after another, with Spark's seed, shifting in between.
 _SEED, _SHIFT = 42, 5
 
@@ -45,15 +52,16 @@ def count_stripes(
     prefix, or of all words for the empty one; `next` keeps the words that follow `min_count` times.
     Every prefix that frequent and shorter than `max_words` is there, and a few rarer ones may be.
     """
-    slices = _SLICES_PER_TASK * task_count(texts.sparkSession)
-    levels = [_merged(texts, 0, np.array([slices.bit_length()], np.uint8), min_count)]
-    (words,) = levels[0].agg(F.sum("total")).first()
-    for length in range(1, max_words):
-        frequent = extensions(levels[-1])
-        if not (phrases := frequent.count()):
-            break
-        sketch = _sketch(frequent, min(_CELLS_PER_PHRASE * phrases, sketch_cells), words / slices)
-        levels.append(_merged(texts, length, sketch, min_count))
+    spark = texts.sparkSession
+    slices = max(_SLICES_PER_TASK * task_count(spark), input_splits(texts, _SLICE_BYTES))
+    sketches = [np.array([slices.bit_length()], np.uint8)]
+    with small_batches(spark, _TEXT_BYTES):
+        levels = [_merged(texts, sketches, min_count)]
+        (words,) = levels[0].agg(F.sum("total")).first()
+        while len(levels) < max_words and (phrases := extensions(levels[-1]).count()):
+            cells = min(_CELLS_PER_PHRASE * phrases, sketch_cells)
+            sketches.append(_sketch(extensions(levels[-1]), cells, words / slices))
+            levels.append(_merged(texts, sketches, min_count))
     return reduce(DataFrame.union, levels)
 
 
@@ -64,28 +72,28 @@ def extensions(stripes: DataFrame) -> DataFrame:
     return entries.select("lang", phrase.alias("phrase"), "count")
 
 
-def _merged(texts: DataFrame, length: int, sketch: np.ndarray, min_count: int) -> DataFrame:
-    """Stripes travel whole. They are added where they arrive, by an aggregate that can spill."""
-    shared, schema = texts.sparkSession.sparkContext.broadcast(sketch), arrow_schema(_STRIPES)
-
-    def stripes(batches: Batches) -> Batches:
-        for langs, block in text_blocks(batches, 4 * BLOCK_BYTES):
-            yield pa.record_batch(_Block(langs, block).stripes(length, shared.value), schema=schema)
-
-    word, count = F.col("word"), F.col("count")
-    frequent = F.when((count >= min_count) & (word != _STOP), F.struct(word.cast("string"), count))
-    merged = materialize(
-        texts.mapInArrow(stripes, _STRIPES)
-        .repartition(*_SLICE_KEY)
-        .select(*_SLICE_KEY, F.explode("next").alias("word", "count"))
-        .groupBy(*_SLICE_KEY, "word")
-        .agg(F.sum(count).alias("count"))
-        .groupBy(*_SLICE_KEY)
-        .agg(F.sum(count).alias("total"), F.map_from_entries(F.collect_list(frequent)).alias("next"))
-        .withColumns({name: F.col(name).cast("string") for name in ("lang", "prefix")})
-    )
+def _merged(texts: DataFrame, sketches: list[np.ndarray], min_count: int) -> DataFrame:
+    """One pass, for the prefixes as long as the phrases of the last sketch."""
+    shared = texts.sparkSession.sparkContext.broadcast(sketches)
+    packed, merged = arrow_schema(_PACKED), arrow_schema(_MERGED)
+
+    def built(batches: Batches) -> Batches:
+        for langs, block in text_blocks(batches, _TEXT_BYTES):
+            yield _Block(langs, block).stripes(shared.value).packed().cast(packed)
+
+    def added(batches: Batches) -> Batches:
+        unfinished = []
+        for batch in batches:
+            rows = pa.concat_batches([*(one.packed() for one in unfinished), batch])
+            finished, *unfinished = _Stripes.summed(rows).without_last()
+            yield finished.trimmed(min_count).cast(merged)
+        yield from (one.trimmed(min_count).cast(merged) for one in unfinished)
+
+    in_order = texts.mapInArrow(built, _PACKED).repartition(*_KEY).sortWithinPartitions(_KEY)
+    as_text = {name: F.col(name).cast("string") for name in ("lang", "prefix")}
+    stripes = materialize(in_order.mapInArrow(added, _MERGED).withColumns(as_text))
     shared.destroy()
-    return merged
+    return stripes
 
 
 def _sketch(frequent: DataFrame, cells: int, slice_words: float) -> np.ndarray:
@@ -105,6 +113,59 @@ def _sketch(frequent: DataFrame, cells: int, slice_words: float) -> np.ndarray:
     return sketch
 
 
+class _Stripes(NamedTuple):
+    """Many stripes side by side. Each row of `keys` owns the entries between two `bounds`."""
+
+    keys: pa.RecordBatch
+    bounds: np.ndarray
+    words: pa.Array
+    counts: np.ndarray
+
+    @classmethod
+    def summed(cls, rows: pa.RecordBatch) -> "_Stripes":
+        """Packed stripes, sorted by key, with those of one key added elementwise."""
+        changes = (pc.not_equal(rows[name][1:], rows[name][:-1]) for name in _KEY)
+        opens = np.append(True, reduce(pc.or_, changes).to_numpy(zero_copy_only=False))
+        lists = pc.split_pattern(rows["words"], b" ")
+        words = lists.values.dictionary_encode()
+        owners = (np.cumsum(opens) - 1)[lists.value_parent_indices().to_numpy()]
+        entries = owners * len(words.dictionary) + words.indices.to_numpy()
+
+        entries, places = np.unique(entries, return_inverse=True)
+        (parts,) = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows["counts"]), b"")
+        counts = np.zeros(len(entries), np.int64)
+        np.add.at(counts, places, np.frombuffer(parts.as_buffer(), np.int64))
+        owners, numbers = np.divmod(entries, len(words.dictionary))
+        bounds = owners.searchsorted(np.arange(opens.sum() + 1))
+        return cls(rows.select(_KEY).filter(opens), bounds, words.dictionary.take(numbers), counts)
+
+    def packed(self) -> pa.RecordBatch:
+        """One row per stripe, whose words and counts are each a single value to the shuffle."""
+        bounds = self.bounds.astype(np.int32)
+        words = pc.binary_join(pa.ListArray.from_arrays(bounds, self.words), b" ")
+        buffers = None, pa.py_buffer(bounds * self.counts.itemsize), pa.py_buffer(self.counts)
+        counts = pa.Array.from_buffers(pa.binary(), len(self.keys), buffers)
+        return self.keys.append_column("words", words).append_column("counts", counts)
+
+    def without_last(self) -> tuple["_Stripes", "_Stripes"]:
+        """All stripes but the last, and the last."""
+        cut = self.bounds[-2]
+        return (
+            _Stripes(self.keys[:-1], self.bounds[:-1], self.words[:cut], self.counts[:cut]),
+            _Stripes(self.keys[-1:], self.bounds[-2:] - cut, self.words[cut:], self.counts[cut:]),
+        )
+
+    def trimmed(self, min_count: int) -> pa.RecordBatch:
+        """The `total` and the frequent entries of each stripe that may be of a frequent prefix."""
+        totals = np.diff(np.cumulative_sum(self.counts, include_initial=True)[self.bounds])
+        is_word = pc.not_equal(self.words, _STOP).to_numpy(zero_copy_only=False)
+        kept = np.flatnonzero(is_word & (self.counts >= min_count))
+        bounds = kept.searchsorted(self.bounds).astype(np.int32)
+        frequent = pa.MapArray.from_arrays(bounds, self.words.take(kept), self.counts[kept])
+        rows = self.keys.append_column("total", pa.array(totals)).append_column("next", frequent)
+        return rows.filter((totals >= min_count) | (self.keys["slice"].to_numpy() != _WHOLE))
+
+
 class _Block:
     """Some texts as one sequence of word numbers, with a stop after every piece."""
 
@@ -112,56 +173,62 @@ class _Block:
         spaced = [(text + _STOP).translate(_PLAIN).replace(_STOP, b" \n ") for text in texts]
         lists = pc.split_pattern(pa.array(spaced, pa.binary()), b" ")
         is_word = pc.greater(pc.binary_length(lists.values), 0)
-        words, langs = lists.values.filter(is_word).dictionary_encode(), langs.dictionary_encode()
+        words, langs = lists.values.dictionary_encode().filter(is_word), langs.dictionary_encode()
         self._vocabulary, self._words = words.dictionary, words.indices.to_numpy()
         self._names = langs.dictionary
         self._langs = langs.indices.take(lists.value_parent_indices().filter(is_word)).to_numpy()
         self._hashes, self._stop = _hashes(self._vocabulary), self._words[-1]
 
-    def stripes(self, length: int, sketch: np.ndarray) -> list[pa.Array]:
-        """The columns of the stripes of the prefixes of this length that may be frequent."""
-        marks = self._marks(length, sketch)
-        # A phrase is frequent only if it also is without its first word.
-        following = np.where(np.roll(marks, -1) > 0, self._words, self._stop)
-        places = np.flatnonzero(marks if length else following != self._stop)
+    def stripes(self, sketches: Sequence[np.ndarray]) -> _Stripes:
+        """The stripes of the prefixes that pass the sketches of 0, 1, 2 and more words."""
+        length = len(sketches) - 1
+        places, marks = self._after_prefixes(sketches)
+        following = np.where(self._can_grow(places), self._words[places], self._stop)
+        if not length:
+            is_word = following != self._stop
+            places, marks, following = places[is_word], marks[is_word], following[is_word]
 
         prefixes = self._langs[places].astype(np.int64)
         for back in range(1, length + 1):
-            longer = prefixes * len(self._vocabulary) + self._words[places - back]
-            prefixes = pa.array(longer).dictionary_encode().indices.to_numpy().astype(np.int64)
-        entries = prefixes * len(self._vocabulary) + following[places]
-        _, firsts, counts = np.unique(entries, return_index=True, return_counts=True)
-        places, prefixes = places[firsts], prefixes[firsts]
-
-        slices = self._hashes[following[places]] % (1 << marks[places].astype(np.int64) - 1)
-        order = np.lexsort((slices, prefixes))
-        places, prefixes, slices = places[order], prefixes[order], slices[order]
-        starts = np.flatnonzero(np.diff(prefixes, prepend=-1) | np.diff(slices, prepend=-1))
-        return [
-            self._names.take(self._langs[places[starts]]),
-            self._phrases_before(places[starts], length),
-            pa.array(slices[starts]),
-            pa.MapArray.from_arrays(
-                np.append(starts, len(places)).astype(np.int32),
-                self._vocabulary.take(following[places]),
-                counts[order],
-            ),
-        ]
-
-    def _marks(self, length: int, sketch: np.ndarray) -> np.ndarray:
-        """For each place, the sketch's mark of the words before it; 0 if they span two pieces."""
-        digests, whole = _hashes(self._names)[self._langs], True
-        for back in range(length, 0, -1):
-            earlier = np.roll(self._words, back)
-            digests = digests >> _SHIFT ^ self._hashes[earlier]
-            whole = whole & (earlier != self._stop)
-        return sketch[digests % len(sketch)] * whole
+            prefixes = _numbered(prefixes * len(self._vocabulary) + self._words[places - back])
+        parts = 1 << marks.astype(np.int64) - 1
+        slices = parts + (self._hashes[following] & parts - 1)
+        owners = _numbered(slices * len(places) + prefixes)
+        entries, counts = np.unique(owners * len(self._vocabulary) + following, return_counts=True)
+
+        examples = np.empty(owners.max(initial=-1) + 1, np.int64)
+        examples[owners] = np.arange(len(places))
+        langs = self._names.take(self._langs[places[examples]])
+        keys = [langs, self._phrases_before(places[examples], length), pa.array(slices[examples])]
+        owners, numbers = np.divmod(entries, len(self._vocabulary))
+        bounds = owners.searchsorted(np.arange(len(examples) + 1))
+        return _Stripes(pa.record_batch(keys, _KEY), bounds, self._vocabulary.take(numbers), counts)
+
+    def _after_prefixes(self, sketches: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The places that follow a prefix of which every part may be frequent, and its mark."""
+        places, digests = np.arange(len(self._words)), _hashes(self._names)[self._langs]
+        marks = sketches[0].repeat(len(places))
+        for sketch in sketches[1:]:
+            growing = self._can_grow(places)
+            places = places[growing] + 1
+            digests = digests[growing] >> _SHIFT ^ self._hashes[self._words[places - 1]]
+            marks = sketch[digests % len(sketch)]
+            places, digests, marks = (one[marks > 0] for one in (places, digests, marks))
+        return places, marks
+
+    def _can_grow(self, places: np.ndarray) -> np.ndarray:
+        """A prefix and its next word can be frequent only if they also are without the first."""
+        return (np.diff(places, append=-1) == 1) & (self._words[places] != self._stop)
 
     def _phrases_before(self, places: np.ndarray, length: int) -> pa.Array:
         words = [self._vocabulary.take(self._words[places - back]) for back in range(length, 0, -1)]
         return pc.binary_join_element_wise(*words, b" ") if words else pa.repeat(b"", len(places))
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
-    digests = (xxh64_intdigest(word, _SEED) for word in words.to_numpy(zero_copy_only=False))
+    digests = map(xxh64_intdigest, words.to_numpy(zero_copy_only=False), repeat(_SEED))
     return np.fromiter(digests, np.uint64).view(np.int64)

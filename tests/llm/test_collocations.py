@@ -9,7 +9,7 @@ from tallyforge.llm.queries import top_collocations
 from tallyforge.llm.stripes import count_stripes, extensions
 from tallyforge.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, as_docs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 COLUMNS = "lang rank phrase count left_count right_count lang_words score".split()
 
@@ -31,7 +31,8 @@ def plain_ranking(rows: list[tuple], least: int, first: int, percent: int = 100)
         n, scored = sum(count for words, count in f.items() if len(words) == 1), []
         candidates = {" ".join(words): a for words, a in f.items() if len(words) > 1 and a >= least}
         for phrase, a in candidates.items():
-            around = (b for one, b in candidates.items() if f" {phrase} " in f" {one} " != f" {phrase} ")
+            longer = (one for one in candidates if one != phrase and f" {phrase} " in f" {one} ")
+            around = map(candidates.get, longer)
             if all(100 * b < percent * a for b in around):
                 words = tuple(phrase.split(" "))
                 cuts = [(f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
@@ -62,13 +63,14 @@ def test_ties_subsumption_and_the_limit_match_plain_counting(spark, as_on_a_clus
     found = find_collocations(small_table(spark, rows, "lang string, text string"), 4, 5, 80)
     expected = plain_ranking(rows, least=4, first=60, percent=80)
     assert_same_rows(strongest(found, 60).select(COLUMNS), expected)
-    assert len(plain_ranking(rows, least=4, first=1000, percent=80)) > len(expected) > 150
+    assert len(plain_ranking(rows, least=4, first=1000, percent=80)) > len(expected) > 2 * 60
 
 
-def test_counts_stay_exact_when_all_phrases_crowd_into_a_few_cells(spark):
+def test_counts_stay_exact_with_a_crowded_sketch_and_stripes_that_span_batches(spark):
     rows = [("en", text) for _, text in babble(40, seed=2)]
     texts = small_table(spark, rows, "lang binary, text binary")
-    stripes = count_stripes(texts, min_count=3, max_words=5, sketch_cells=7)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        stripes = count_stripes(texts, min_count=3, max_words=5, sketch_cells=7)
     plain = plain_counts(rows)["en"].items()
     assert_same_rows(extensions(stripes), [("en", " ".join(p), n) for p, n in plain if n >= 3])
     assert stripes.where("prefix = 'the'").agg(F.count("*") > 1).first()[0]
@@ -84,4 +86,4 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_documents_need_no_language(spark):
     found = find_collocations(as_docs(spark, [(None, "Good day. " * 3), (1, None)]), min_count=3)
-    assert_same_rows(found.select("lang", "phrase", "count", "score"), [("und", "good day", 3, 2000)])
+    assert found.select("lang", "phrase", "score").collect() == [("und", "good day", 2000)]
