@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tallyforge.sources.workspace import materialize_compact
 _MODEL = """intercept double, cutoff double, weights array<double>,
     measures array<struct<name: string, fill: double, centre: double, scale: double>>,
     categories array<struct<name: string, levels: bigint, fill: double>>"""
-_EFFECTS = "column_name string, level string, training_rows bigint, effect double"
+_EFFECTS = "column_name string, level string, training_rows bigint, effect double, std_error double"
 # A category with more levels than this is wide: its levels are never fetched, but joined.
 FEW_LEVELS = 64
 
@@ -154,35 +155,43 @@ class Inputs:
         penalty would give a level without rows.
         """
         intercept, *slopes = fit.estimates.tolist()
-        estimates = defaultdict(float, zip(fit.terms, slopes))
-        named = [
-            (name, level, rows, estimates[level_term(name, level)])
+        figures = zip(slopes, fit.std_errors[1:].tolist())
+        estimates = defaultdict(lambda: (0.0, None), zip(fit.terms, figures))
+        named = {
+            name: [
+                (name, level, rows, *estimates[level_term(name, level)])
+                for level, rows in self.level_rows[name].items()
+            ]
             for name in (*self.levels.listed, *self.levels.wide)
-            for level, rows in self.level_rows[name].items()
-        ]
-        effects = small_table(spark, named, _EFFECTS)
-        totals = {
-            name: (len(rows), sum(n * estimates[level_term(name, one)] for one, n in rows.items()))
-            for name, rows in self.level_rows.items()
-            if name in self.levels.listed
         }
-        if fit.effects is not None:
-            merged = effects.union(fit.effects).groupBy("column_name", "level")
-            merged = merged.agg(F.max("training_rows"), F.sum("effect")).toDF(*effects.columns)
-            effects = materialize_compact(merged)
-            sums = F.struct(F.count("*"), F.sum(F.col("training_rows") * F.col("effect")))
-            totals = dict(sorted(effects.groupBy("column_name").agg(sums).collect()))
+        effects = small_table(spark, chain(*named.values()), _EFFECTS)
+        if fit.effects is None:
+            totals = {
+                name: (len(own), sum(rows * effect for *_, rows, effect, _ in own))
+                for name, own in named.items()
+            }
+        else:
+            effects, totals = _with_wide_levels(effects, fit.effects)
         per_row = self.levels.has_baselines / max(fit.rows, 1)
         return AdditiveModel(
             intercept=intercept if fit.rows else 0.0,
             cutoff=None,
-            weights=[estimates[measure.name] for measure in self.measures],
+            weights=[estimates[measure.name][0] for measure in self.measures],
             measures=self.measures,
             categories=[Category(name, n, total * per_row) for name, (n, total) in totals.items()],
             effects=effects,
         )
 
 
+def _with_wide_levels(named: DataFrame, wide: DataFrame) -> tuple[DataFrame, dict[str, tuple]]:
+    """Every level once, and per category its number of levels and the sum of its rows' effects."""
+    levels = named.union(wide).groupBy("column_name", "level")
+    merged = levels.agg(F.max("training_rows"), F.sum("effect"), F.max("std_error"))
+    effects = materialize_compact(merged.toDF(*named.columns))
+    totals = F.struct(F.count("*"), F.sum(F.col("training_rows") * F.col("effect")))
+    return effects, dict(sorted(effects.groupBy("column_name").agg(totals).collect()))
+
+
 def _measures(train: DataFrame, names: Sequence[str], standardise: bool) -> list[Measure]:
     def described(value: Column) -> Column:
         mean = F.coalesce(F.avg(value), F.lit(0.0))

@@ -48,11 +48,17 @@ class Approximation:
         """The AIC at that optimum."""
         return self.deviance - self.gain(terms) + 2 * (len(terms) + 1)
 
+    def covariance(self, terms: Terms) -> np.ndarray:
+        """That of the point at that optimum; 0 for the other terms."""
+        among, covariance = np.ix_(*[self._at(terms)] * 2), np.zeros_like(self.curvature)
+        covariance[among] = np.linalg.pinv(self.curvature[among], hermitian=True)
+        return covariance
+
     def fit(self, terms: Terms | None = None) -> Fit:
         """The fit with the given terms, or with all."""
         terms = self.terms if terms is None else terms
         at = self._at(terms)
-        covariance = np.linalg.pinv(self.curvature[np.ix_(at, at)], hermitian=True)
+        covariance = self.covariance(terms)[np.ix_(at, at)]
         precision = np.linalg.pinv(covariance[1:, 1:], hermitian=True)
         to_raw_scale = self.to_raw_scale[np.ix_(at, at)]
         return Fit(

@@ -116,12 +116,16 @@ class SparseDesign:
             rows = lookup_join(rows, own, [key], "left")
         return rows.fillna(0.0, names)
 
-    def named(self, effects: DataFrame) -> DataFrame:
-        """A table of `level`, `rows` and `effect` in the terms of the original columns."""
+    def named(self, effects: DataFrame, variance: Column) -> DataFrame:
+        """A table of `level`, `rows` and `effect` as a fit gives it.
+
+        The variance holds for a single wide category. Those of several are not known.
+        """
         number, level = (F.split("level", ":", 2)[part] for part in (0, 1))
         return effects.select(
             constant_array(self.categories, "string")[number.cast("int")].alias("column_name"),
             level.alias("level"),
             F.col("rows").alias("training_rows"),
             "effect",
+            F.when(F.lit(len(self.categories) == 1), F.sqrt(variance)).alias("std_error"),
         )

@@ -31,7 +31,7 @@ class Fit:
     rows: int
     degrees_of_freedom: float  # of the test statistics; infinite if they are normal
     converged: bool  # false if the search ran out of passes before it reached the optimum
-    # Of any wide categories: each level's `column_name`, `level`, `training_rows` and `effect`.
+    # Of any wide categories: `column_name`, `level`, `training_rows`, `effect` and `std_error`.
     effects: DataFrame | None = field(default=None, kw_only=True)
 
     @property

@@ -26,7 +26,7 @@ from tallyforge.models.fit import (
     correlation_form,
     independent_columns,
 )
-from tallyforge.models.projections import Precision, absorb
+from tallyforge.models.projections import Precision, absorb, effect_variance
 from tallyforge.operators.moments import moments_of
 from tallyforge.sources.workspace import release
 
@@ -154,25 +154,29 @@ class LinearRegression:
 
         unexplained = found.residuals[-1, -1] if found.residuals[-1, -1] >= _EXACT_BELOW else 0.0
         degrees = self.rows - int(found.used.sum()) - self._wide_degrees - 1
+        noise = unexplained * unit**2 / degrees if degrees > 0 else math.nan
         return LinearFit(
             terms=tuple(compress(self._positions, found.used.tolist())),
             estimates=unit * np.append(intercept, found.slopes / scales),
-            variances=spreads * (unexplained * unit**2 / degrees if degrees > 0 else math.nan),
+            variances=spreads * noise,
             inflation=found.inverse.diagonal(),
             aic=float(self._aic(unexplained, found.used.sum())),
             rows=self.rows,
             degrees_of_freedom=degrees,
             converged=self._absorbed is None or self._absorbed.converged,
-            effects=self._absorbed and self._effects(found),
+            effects=self._absorbed and self._effects(found, noise),
             r_squared=float(1 - unexplained) if self._varies[-1] else math.nan,
         )
 
-    def _effects(self, found: _Solution) -> DataFrame:
+    def _effects(self, found: _Solution, noise: float) -> DataFrame:
         """A level's effect is its fit to what the terms leave of the target."""
         weights = np.append(np.zeros(len(found.used)), 1.0)
         weights[:-1][found.used] = -found.slopes
         effect = weighted_sum("fits", (self._scales[-1] * weights).tolist())
-        return self._design.named(self._absorbed.levels.withColumn("effect", effect))
+        covariance = np.zeros((len(found.used), len(found.used)))
+        covariance[np.ix_(found.used, found.used)] = found.inverse
+        variance = F.nanvl(noise * (effect_variance(covariance) - 1 / self.rows), F.lit(None))
+        return self._design.named(self._absorbed.levels.withColumn("effect", effect), variance)
 
     def _aic(self, unexplained: np.ndarray | float, terms: np.ndarray | int) -> np.ndarray:
         variance = np.maximum(unexplained, _EXACT_BELOW) * self._scales[-1] ** 2 / max(self.rows, 1)

@@ -17,13 +17,15 @@ from itertools import permutations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyforge.functions.sql import constant_array, double
 from tallyforge.models.fit import ConvergenceWarning
-from tallyforge.operators.blocks import Arrays, Blocks
-from tallyforge.operators.joins import lookup_join
+from tallyforge.operators.blocks import Arrays, Blocks, as_numpy
+from tallyforge.operators.joins import lookup_join, salted_join
+from tallyforge.operators.sizing import fits_broadcast
 from tallyforge.sources.workspace import materialize_compact, release
 
 # This share of a column's sum of squares is rounding noise, which no further turn can remove.
@@ -99,6 +101,21 @@ def absorb(
     return Absorbed(levels, (explained + explained.T) / 2, degrees, squared_effects, converged)
 
 
+def effect_variance(covariance: np.ndarray) -> Column:
+    """That of an absorbed level's effect, in units of the noise, if its category is the only one.
+
+    A level is unsure by its own few rows, and by as much as the slopes can move it. `covariance` is
+    that of the slopes of all columns but the last.
+    """
+
+    @F.arrow_udf("double")
+    def through_slopes(fits: pa.Array) -> pa.Array:
+        means = as_numpy(fits)[:, :-1]
+        return pa.array(np.vecdot(means @ covariance, means))
+
+    return 1 / F.col("weight") + through_slopes("fits")
+
+
 class _Crossing:
     """The equations of several categories, with those of the widest solved for its levels.
 
@@ -107,6 +124,8 @@ class _Crossing:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], levels: DataFrame, width: int):
         self._levels, self._width = levels, width
+        # No vector is larger than the stored levels, so their size stands for that of all.
+        self._are_few = fits_broadcast(levels)
         sizes = levels.groupBy(F.substring_index("level", ":", 1)).count().collect()
         widest, _ = max(sorted(sizes), key=lambda size: size[1])
         self._is_widest = F.col("level").startswith(f"{widest}:")
@@ -153,8 +172,8 @@ class _Crossing:
         what the equations make of p and of the level means of r. Each column has its own steps.
         """
         zeros = dict.fromkeys("xps", self._zeros())
-        state = self._with_w(start.selectExpr("level", "weight", "values AS r").withColumns(zeros))
-        unmet, curvature = self._products(state)
+        first = start.selectExpr("level", "weight", "values AS r").withColumns(zeros)
+        state, unmet, curvature = self._turn(first)
         enough, carried = np.maximum(precision.tolerance**2 * unmet, noise), np.zeros(self._width)
         for _ in range(precision.max_turns):
             if not (going := (unmet > enough) & (curvature > 0)).any():
@@ -162,10 +181,9 @@ class _Crossing:
             step = np.divide(unmet, curvature, out=np.zeros(self._width), where=going)
             directions = {"p": _plus(_mean("r"), carried, "p"), "s": _plus("w", carried, "s")}
             moves = {"x": _plus("x", step, "p"), "r": _plus("r", -step, "s")}
-            earlier, state = state, self._with_w(state.withColumns(directions).withColumns(moves))
+            earlier, moved = state, state.withColumns(directions).withColumns(moves)
+            state, remaining, of_means = self._turn(moved)
             release(earlier)
-
-            remaining, of_means = self._products(state)
             carried = np.divide(remaining, unmet, out=np.zeros(self._width), where=going)
             unmet, curvature = remaining, of_means - carried**2 * curvature
         if not (converged := bool((unmet <= enough).all())):
@@ -173,24 +191,29 @@ class _Crossing:
             warnings.warn(unfinished, ConvergenceWarning)
         return state, converged
 
-    def _with_w(self, state: DataFrame) -> DataFrame:
-        """One turn: the other levels move by their means, and the widest answer with theirs."""
+    def _turn(self, state: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        """The state with its w, and the products of the level means of r with r and with w.
+
+        The other levels move by those means, and the widest answer with their own.
+        """
         means = state.select("level", _mean("r"))
-        answer = materialize_compact(self._added(self._passed(self._inward, means)))
+        answer = self._added(self._passed(self._inward, means))
         from_others = self._passed(self._outward, means.union(answer))
-        felt = self._added(state.select("level", "r"), from_others)
-        state = materialize_compact(state.drop("w").join(felt.toDF("level", "w"), "level"))
-        release(answer)
-        return state
+        felt = self._added(state.select("level", "r"), from_others).toDF("level", "w")
+        joined = state.drop("w").join(F.broadcast(felt) if self._are_few else felt, "level")
 
-    def _products(self, state: DataFrame) -> np.ndarray:
-        """The products of the level means of r with r and with w."""
-        sums = (f"sum(r[{i}] * {v}[{i}] / weight)" for v in "rw" for i in range(self._width))
-        return np.reshape(state.selectExpr(*sums).first(), (2, -1))
+        seen, columns = Observation(), range(self._width)
+        sums = ", ".join(f"sum(r[{i}] * {other}[{i}] / weight)" for other in "rw" for i in columns)
+        state = materialize_compact(joined.observe(seen, F.expr(f"array({sums}) AS products")))
+        return state, *np.reshape(seen.get["products"], (2, -1))
 
     def _passed(self, links: DataFrame, vector: DataFrame) -> DataFrame:
         """What each link carries from its source to its level."""
-        reached = lookup_join(links, vector.toDF("source", "values"), ["source"])
+        vector = vector.toDF("source", "values")
+        if self._are_few:
+            reached = links.join(F.broadcast(vector), "source")
+        else:
+            reached = salted_join(links, vector, ["source"])
         return reached.select("level", _times("values", F.col("strength")))
 
     def _added(self, first: DataFrame, second: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyforge.functions.sql import weighted_sum
 from tallyforge.models.approximation import Approximation, Outset
 from tallyforge.models.design import SparseDesign
 from tallyforge.models.fit import ConvergenceWarning, Fit, Terms
-from tallyforge.models.projections import Absorbed, Precision, absorb
+from tallyforge.models.projections import Absorbed, Precision, absorb, effect_variance
 from tallyforge.operators.blocks import Arrays, Blocks
 from tallyforge.sources.workspace import materialize_compact, release
 
@@ -49,7 +49,7 @@ class _Position(NamedTuple):
         held = F.greatest(F.least(own, F.lit(_LONGEST_STEP)), F.lit(-_LONGEST_STEP))
         moves = self.nearby.to_raw_scale @ (point - self.nearby.point)
         effect = F.col("effect") + held - weighted_sum("fits", [*moves.tolist(), 0.0])
-        return self.absorbed.levels.select("level", "rows", effect.alias("effect"))
+        return self.absorbed.levels.withColumn("effect", effect)
 
 
 class WideLogisticRegression:
@@ -90,15 +90,18 @@ class WideLogisticRegression:
         if not converged:
             unfinished = f"A logistic fit is unfinished after {self._max_passes} passes"
             warnings.warn(unfinished, ConvergenceWarning)
-        self._latest, effects = here, here.effects_at(here.nearby.optimum(terms))
-        converged &= here.absorbed.converged
-        effects = self._design.named(effects)
-        return replace(self.nearby.fit(terms), converged=converged, effects=effects)
+        self._latest, converged = here, converged and here.absorbed.converged
+        return replace(self.nearby.fit(terms), converged=converged, effects=self._effects(terms))
 
     def best_neighbour(self, terms: Terms) -> Fit:
         """The fit that has one term more or less and the lowest AIC by the latest approximation."""
         return self.fit(self.nearby.best_neighbour(terms).terms)
 
+    def _effects(self, terms: Terms) -> DataFrame:
+        to_raw_scale = self.nearby.to_raw_scale
+        variance = effect_variance(to_raw_scale @ self.nearby.covariance(terms) @ to_raw_scale.T)
+        return self._design.named(self._latest.effects_at(self.nearby.optimum(terms)), variance)
+
     def _evaluate(self, point: np.ndarray, effects: DataFrame | None) -> _Position:
         """One pass: the likelihood to second order around a point and these effects."""
         start, penalties = self._outset.approximation, self._outset.penalties

@@ -17,6 +17,8 @@ CATEGORIES = (EMPLOYER, "addr_state", "sub_grade", "purpose", "term", "home_owne
 # Most employers have a loan or two. This is a prior belief that effects lie within about 0.3 of 0
 # in log odds, so that it takes some dozens of loans to move one far.
 FITTING = Fitting(penalty=10.0)
+# An odds ratio and its 95% interval, as standard errors away from the estimate.
+_INTERVAL = {"odds_ratio": 0.0, "odds_ratio_lower": -1.959964, "odds_ratio_upper": 1.959964}
 
 
 def loan_employer_risk(
@@ -24,10 +26,10 @@ def loan_employer_risk(
 ) -> DataFrame:
     """Estimate every employer's effect on default from the closed loans, and score all loans.
 
-    No level is dropped or pooled. Publishes the `effects` with the intercept, the `fit` with
-    whether it converged, and the model. Returns each loan's probability of default with its
-    employer's closed loans and odds ratio; without both outcomes in the book there is no model,
-    and the two estimates are null.
+    No level is dropped or pooled. Publishes the intercept and all `effects` with their 95%
+    intervals, the `fit` with whether it converged, and the model. Returns each loan's probability
+    of default with its employer's closed loans and odds ratio; without both outcomes in the book
+    there is no model, and the two estimates are null.
     """
     loans = materialize(_model_inputs(read_loans(spark, data_dir)))
     closed = loans.where("actual IS NOT NULL")
@@ -61,9 +63,10 @@ def _fitted(report: Report, closed: DataFrame, fitting: Fitting) -> AdditiveMode
         fit = regression.fit()
     model = inputs.model(report.spark, fit)
     model.store(report)
-    first = [("intercept", None, fit.rows, model.intercept)]
+    first = [("intercept", None, fit.rows, model.intercept, fit.std_errors[0])]
     effects = small_table(report.spark, first, model.effects.schema.toDDL()).union(model.effects)
-    report.add("effects", effects.withColumn, "odds_ratio", F.exp("effect"))
+    ends = {name: F.exp(F.col("effect") + z * F.col("std_error")) for name, z in _INTERVAL.items()}
+    report.add("effects", effects.withColumns, ends)
     report.add("fit", _fit_table, report.spark, fit.rows, fitting, fit.converged)
     return model
 

@@ -16,6 +16,7 @@ from tallyforge.models.projections import Precision
 from tallyforge.models.selection import stepwise_aic, worthwhile_levels
 from tallyforge.sources.workspace import materialize
 from tests import brute_force
+from tests.support import assert_same_rows
 
 CATEGORIES = ["shop", "item", "kind"]
 
@@ -128,6 +129,24 @@ def test_terms_beside_a_wide_category_have_the_errors_of_the_full_logistic_fit(t
     assert [step.term for step in steps] == [None, "idle"]
     assert (fit.statistics[1], fit.aic) == pytest.approx((expected.statistics[1], expected.aic))
 
+    baseline = f"item_{inputs.levels.wide['item']}"
+    x = pd.get_dummies(frame[["x", "item"]], columns=["item"]).drop(columns=baseline)
+    expected = brute_force.logistic(x, frame.hit)
+    levels = zip(x.columns[1:], expected.estimates[2:], expected.std_errors[2:])
+    found = fit.effects.selectExpr("'item_' || level", "effect", "std_error")
+    assert_same_rows(found, levels, tolerance=1e-5)
+
+
+def test_least_squares_effects_have_the_errors_of_deviations_from_their_mean(table, frame):
+    inputs = Inputs.of(table, ["x", "idle"], ["shop"], few_levels=3)
+    fit = LinearRegression(table, inputs.terms, F.col("amount"), inputs.levels).fit(("x",))
+    flags = pd.get_dummies(frame.shop, dtype=float)
+    # In these columns, the effects of all rows add up to 0.
+    contrasts = flags.iloc[:, 1:] - np.outer(flags[""], flags.sum()[1:] / flags[""].sum())
+    expected = brute_force.least_squares(frame[["x"]].join(contrasts), frame.amount)
+    levels = zip(contrasts, expected.estimates[2:], expected.std_errors[2:])
+    assert_same_rows(fit.effects.where("level != ''")["level", "effect", "std_error"], levels)
+
 
 def test_fifty_thousand_levels_reach_the_logistic_optimum_in_a_table(spark, fetched_rows):
     table = spark.range(225_000).selectExpr("id", "if(id < 75000, 0, id % 50000) AS firm")
