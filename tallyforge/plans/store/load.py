@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyforge.functions.dates import parse_day_first_date
-from tallyforge.sources.delimited import read_delimited
+from tallyforge.sources.delimited import read_tolerantly
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.schemas import SCHEMAS
 
@@ -14,10 +15,12 @@ DATES = ("order_date", "ship_date")
 def load_orders(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
     """Publish the export as the typed table `orders`, and return that table.
 
-    Lines without a real order date cannot be placed in time. The same pass sets them aside in the
-    table `rejected`, where `written_dates` keeps their dates as written.
+    The same pass sets two kinds of lines aside in the table `rejected`. Those without a real order
+    date cannot be placed in time, and `written_dates` keeps their dates as written. Those with a
+    mistyped, missing or extra field are `broken`, which keeps their file and text.
     """
-    lines = read_delimited(spark, csv_path, SCHEMAS["store_orders"])
+    schema = StructType.fromDDL(SCHEMAS["store_orders"])
+    lines = read_tolerantly(spark, csv_path, schema).select("fields.*", "broken")
     typed = lines.withColumn("written_dates", F.struct(*DATES)).withColumns(
         {name: parse_day_first_date(F.col(name)) for name in DATES}
     )
@@ -26,4 +29,4 @@ def load_orders(spark: SparkSession, csv_path: str, output_dir: str | None = Non
     target = F.when(undated, "rejected").otherwise("orders")
     with publish_report(spark, "load_orders", output_dir) as report:
         orders, _ = report.split(marked, target, ["orders", "rejected"])
-    return orders.select(*lines.columns)
+    return orders.select(schema.names)

@@ -89,34 +89,50 @@ def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[st
     return [name or "" for name in first.first() or ()]
 
 
-def read_as_text(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Read files without a schema: each record's `fields` as text, or else how it is `broken`.
+def read_tolerantly(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    separator: str = ",",
+    line_breaks: bool = True,
+    check_header: bool = True,
+) -> DataFrame:
+    """Like `read_delimited`, but giving each record's `fields` or else that it is `broken`.
 
-    Empty and NA fields are null. A record is broken if it has more or fewer fields than the header,
-    and then comes with its `file` and its `text`. Blank and repeated names get the column's number.
-    If none needs it, a file with another header stops the read.
+    A broken record has a mistyped field, or too many or too few, and comes with its `file` and its
+    `text`. A foreign header still stops the read, for then no record of the file can be trusted.
+    Spark checks only the fields that are used, so store the result before picking from it.
     """
-    if not (header := read_header(spark, path, separator)):
-        raise ValueError(f"{path} has no header")
-    *names, text = _distinct_names([*header, "broken"])
-    schema = StructType([StructField(name, StringType()) for name in (*names, text)])
-    records = strict_reader(spark, _must_be_read_whole(spark, path)).load(
+    text = _distinct_names([*schema.names, "broken"])[-1]
+    records = strict_reader(spark, line_breaks).load(
         path,
-        schema=schema,
+        schema=StructType([*schema, StructField(text, StringType())]),
         sep=separator,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=text,
         columnPruning=False,
-        enforceSchema=names != header,
+        enforceSchema=not check_header,
     )
     written = F.btrim(quoted(text), F.lit("\r\n")).alias("text")
     broken = F.struct(F.col("_metadata.file_path").alias("file"), written)
     return records.select(
-        F.when(F.isnull(quoted(text)), F.struct(*map(quoted, names))).alias("fields"),
+        F.when(F.isnull(quoted(text)), F.struct(*map(quoted, schema.names))).alias("fields"),
         F.when(F.isnotnull(quoted(text)), broken).alias("broken"),
     )
 
 
+def read_as_text(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """`read_tolerantly` without a schema: the header names the fields, and all are text.
+
+    Blank and repeated names get the column's number; the files' headers then go uncompared.
+    """
+    if not (header := read_header(spark, path, separator)):
+        raise ValueError(f"{path} has no header")
+    names, line_breaks = _distinct_names(header), _must_be_read_whole(spark, path)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return read_tolerantly(spark, path, schema, separator, line_breaks, names == header)
+
+
 def _distinct_names(header: list[str]) -> list[str]:
     names: dict[str, str] = {}
     for number, name in enumerate(header, start=1):

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyforge.plans.store import audit, plain_sql, sales
 from tallyforge.plans.store.job import store_star_report
@@ -8,6 +9,7 @@ from tallyforge.plans.store.load import load_orders
 from tallyforge.plans.store.profit import store_profit_effects
 from tallyforge.plans.store.wholesale import star_region_type_revenue
 from tallyforge.sources.delimited import write_delimited
+from tallyforge.sources.schemas import SCHEMAS
 from tallyforge.sources.tables import read_table
 from tests.support import assert_same_rows, name_of, published
 
@@ -86,6 +88,17 @@ def test_loading_keeps_all_text_and_sets_bad_dates_aside(spark, rough, tmp_path)
     )
 
 
+def test_mistyped_and_ragged_order_lines_are_set_aside_without_stopping_the_load(spark, tmp_path):
+    # Made-up lines: a sound one, one whose id is a word, and one that is cut short.
+    names = StructType.fromDDL(SCHEMAS["store_orders"]).names
+    lines = [f"{row_id},A,01-02-2015" + "," * (len(names) - 3) for row_id in ("1", "two")] + ["3,A"]
+    (tmp_path / "orders.csv").write_text("\n".join([",".join(names), *lines]))
+    orders = load_orders(spark, str(tmp_path / "orders.csv"), str(tmp_path))
+    assert_same_rows(orders.select("row_id", "order_id"), [(1, "A")])
+    rejected = published(spark, load_orders, tmp_path)["rejected"]
+    assert {broken["text"] for broken in rejected.broken} == set(lines[1:])
+
+
 def test_profit_effects_match_a_direct_fit_with_a_column_per_customer(spark, rough, tmp_path):
     columns = "row_id, cust_id, prod_id, sales_amount, discount, profit"
     lines = rough.frame(f"SELECT DISTINCT {columns} FROM store_orders ORDER BY row_id").dropna()
