@@ -64,13 +64,30 @@ def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
     Bloom filter of bounded size is broadcast; with very many keys it just lets more rows through.
     The columns `on` must have the same types on both sides.
     """
+    return _sifted(rows, keys, on, "semi")
+
+
+def certain_misses(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that `possible_matches` leaves out, which may go around a join."""
+    return _sifted(rows, keys, on, "anti")
+
+
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left `lookup_join` for large rows of which few match: it reads twice, to shuffle little."""
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, on, "left")
+    joined = salted_join(possible_matches(rows, lookup, on), lookup, on, "left")
+    return joined.unionByName(certain_misses(rows, lookup, on), allowMissingColumns=True)
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     digest, one = F.xxhash64(*on), F.lit(1).cast("long")
     places = (F.pmod(F.shiftright(digest, skipped), 64).cast("int") for skipped in (32, 40, 48))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
     word = F.pmod(digest, _FILTER_WORDS)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:

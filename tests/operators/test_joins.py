@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.operators.joins import lookup_join, possible_matches, salted_join, with_group_totals
+from tallyforge.operators.joins import (
+    lookup_join,
+    possible_matches,
+    salted_join,
+    sparse_left_join,
+    with_group_totals,
+)
 from tests.support import assert_same_rows
 
 
@@ -52,3 +58,12 @@ def test_possible_matches_keep_every_match_and_hardly_anything_else(spark):
     keys = rows.where("id < 50000 AND id % 100 = 7").select("key")
     passed = possible_matches(rows, keys, ["key"])
     assert passed.where("id % 100 = 7").count() == 2000 and passed.count() < 2010
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_sparse_join_is_exact_even_with_a_full_filter(spark, as_on_a_cluster, monkeypatch, words):
+    monkeypatch.setattr("tallyforge.operators.joins._FILTER_WORDS", words)
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS key", "id AS `a.b`")
+    lookup = spark.range(0, 1000, 40).selectExpr("nullif(id, 0) AS key", "array(id) AS found")
+    expected = rows.join(lookup, "key", "left").collect()
+    assert_same_rows(sparse_left_join(rows, lookup, ["key"]), expected)
