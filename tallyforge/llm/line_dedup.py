@@ -15,6 +15,8 @@ from tallyforge.sources.workspace import materialize, materialize_step
 
 # Any text counts. A run of blank lines alone has none, and only sets paragraphs apart.
 MIN_WORDS = 1
+# Less than half of a document is no text in its own right unless it has so many words.
+STUB_WORDS = 50
 
 
 def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -28,6 +30,20 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     return edit_texts(docs, edits, lambda text, found: _without_runs(text, found, min_words))
 
 
+def keep_original_text(docs: DataFrame, stub_words: int = STUB_WORDS) -> DataFrame:
+    """`delete_repeated_lines`, without the rows of which only the remains of a copy are left.
+
+    Those keep under a fifth of their text, or under half of it and fewer than `stub_words` words.
+    No later search could tell that they were near copies, as just the differing lines remain. Rows
+    that lose nothing stay, also empty and null ones.
+    """
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    edited = delete_repeated_lines(docs.withColumn(unused_name, F.octet_length(whole_text())))
+    left, given = F.octet_length(whole_text()), F.col(unused_name)
+    is_short = F.regexp_count(whole_text(), F.lit(WORD)) < stub_words
+    return edited.where(~((left < given / 5) | (left < given / 2) & is_short)).drop(unused_name)
+
+
 def repeated_line_runs(docs: DataFrame) -> DataFrame:
     """Every maximal run of lines that has occurred before, however short, and one earlier copy.
 

@@ -1,10 +1,15 @@
 import random
 
-from tallyforge.llm.line_dedup import MIN_WORDS, delete_repeated_lines, repeated_line_runs
+from tallyforge.llm.line_dedup import (
+    MIN_WORDS,
+    delete_repeated_lines,
+    keep_original_text,
+    repeated_line_runs,
+)
 from tallyforge.llm.queries import deduplicated_lines
 from tallyforge.llm.suffix_array import SuffixArray
 from tallyforge.sources.tables import small_table
-from tests.llm.samples import CLASHING, as_docs, words_of
+from tests.llm.samples import CLASHING, as_docs, prose, words_of
 from tests.support import assert_same_rows
 
 
@@ -76,3 +81,13 @@ def test_copies_are_deleted_however_short_or_rare_and_paragraph_breaks_stay(spar
 def test_runs_are_reported_whole_with_their_source(spark):
     rows = [(2, "x\na\nb\nc\ny"), (1, "a\nb\nc\nd"), (3, "b\nc\ny\nz")]
     assert_same_rows(repeated_line_runs(as_docs(spark, rows)), [(2, 1, 3, 1, 0), (3, 0, 3, 2, 2)])
+
+
+def test_only_the_remains_of_copies_are_dropped(spark, as_on_a_cluster):
+    article, note, short, long = prose(600, 1), prose(70, 2), prose(20, 3), prose(60, 4)
+    kept = [(1, article), (2, note), (3, None), (None, ""), (4, "Hi")]
+    copies = [(5, article), (6, f"{article}\n{prose(100, 5)}"), (7, f"{note}\n{short}")]
+    docs = as_docs(spark, [*kept, *copies, (8, f"{note}\n{long}"), (9, "Hi\nand more")])
+    result = keep_original_text(docs)
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(result.select("doc_id", "text"), [*kept, (8, long), (9, "and more")])

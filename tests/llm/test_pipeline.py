@@ -39,6 +39,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, monkeypatch):
     rows = [(1, f"{prose(60, 22)}\n{footer}"), (2, f"{prose(60, 23)}\n{footer}"), (3, article)]
     rows += [(4, article.replace("\n", " ")), (5, prose(60, 24).upper())]
     rows += [(6, f"{prose(60, 25)} jo@example.org"), *ODD_ROWS]
+    # An exact copy, and near copies with one and with three changed lines.
+    rows += [(7, article), (8, f"Now {article}"), (9, article.replace("\n", " too\n", 3))]
 
     plans, write = [], DataFrameWriter.parquet
 
@@ -53,18 +55,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, monkeypatch):
         given, docs = docs, materialize(stage(spark, docs, ""))
         assert name == "packing" or docs.dtypes == given.dtypes
         assert (name in NATIVE_STAGES) != bool(re.search("Python|Pandas|Arrow", "".join(plans)))
-        after[name] = {row[0]: row[1] for row in docs.where("doc_id BETWEEN 1 AND 6").collect()}
+        after[name] = {row[0]: row[1] for row in docs.where("doc_id BETWEEN 1 AND 9").collect()}
 
-    assert set(after["quality_rules"]) == set(after["line_dedup"]) == {1, 2, 3, 4, 6}
+    assert set(after["quality_rules"]) == {1, 2, 3, 4, 6, 7, 8, 9}
+    assert set(after["line_dedup"]) == {1, 2, 3, 4, 6}
     assert (after["line_dedup"][1], after["line_dedup"][2]) == (rows[0][1], prose(60, 23))
     assert set(after["simhash_near_dedup"]) == set(after["packing"]) == {1, 2, 3, 6}
     assert after["pii"] == after["simhash_near_dedup"] | {6: f"{prose(60, 25)} [EMAIL]"}
 
 
-def test_the_whole_run_packs_most_of_the_sample_corpus(spark, corpus, documents):
+def test_the_whole_run_packs_most_of_the_sample_corpus(spark, corpus, documents, tmp_path):
     pieces = corpus_pipeline.run(spark, corpus.dir).toPandas()
     firsts = pieces[pieces.start == 0]
-    assert 0.6 * len(documents) < len(firsts) < len(documents)
+    assert 0.6 * len(documents) < len(firsts) < len(documents) and firsts.doc_tokens.min() > 25
+    kept = corpus_pipeline.run_resumable(spark, corpus.dir, str(tmp_path)).toPandas()
+    assert sorted(kept[kept.start == 0].doc_tokens) == sorted(firsts.doc_tokens)
     assert pieces.length.sum() == firsts.doc_tokens.sum() == pieces.token_ids.map(len).sum() / 4
 
 
