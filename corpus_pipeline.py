@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.llm.corpus import read_corpus_table
-from tallyforge.llm.line_dedup import delete_repeated_lines
+from tallyforge.llm.line_dedup import keep_original_text
 from tallyforge.llm.personal_data import redact_personal_data
 from tallyforge.llm.quality import keep_quality
 from tallyforge.llm.queries import training_pieces
@@ -27,8 +27,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of repeated runs of lines. Every row stays, if only with no text."""
-    return delete_repeated_lines(docs)
+    """Delete the later copies of repeated runs of lines, and the rows that were little else."""
+    return keep_original_text(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
