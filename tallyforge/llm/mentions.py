@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.llm.corpus import document_key, let, texts
-from tallyforge.operators.joins import lookup_join
+from tallyforge.operators.joins import lookup_join, possible_matches
 from tallyforge.sources.workspace import materialize
 
 _COLUMNS = ["doc", "kind", "value", "start", "end", "before", "after"]
-# How many characters on either side of a mention are its context.
-_CONTEXT = 48
+# A mention's context on one side, read outwards: two words and the few marks that lead to each.
+_CONTEXT = r"\A(?:\P{L}{0,4}+\p{L}++){0,2}"
 # The one clue that is not a literal.
 _DIGIT = "[0-9]"
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
@@ -76,7 +76,7 @@ SEED_FORMS = (
 )
 # Tokens of six or more characters that mix letters with a digit or an @, and six or more digits in
 # groups.
-_CANDIDATES = Form(
+LOOK_ALIKES = Form(
     None,
     [_DIGIT, "@"],
     r"(?<![\w@./-])(?:(?=[A-Za-z_./-]*+[0-9@])(?=[0-9./-]*+[A-Za-z_@])[\w@](?:[./-]?+[\w@]){5,}+"
@@ -85,13 +85,13 @@ _CANDIDATES = Form(
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Every mention's `doc`, `kind`, `value`, `start`, `end`, and the text `before` and `after`.
+    """Every mention's `doc`, `kind`, `value`, `start`, `end`, and the words `before` and `after`.
 
     Each form is matched on its own, leftmost and without overlap; a match that fails its check is
     dropped. A look-alike has no kind, and is listed only where it touches no recognised mention.
-    Offsets count code points, the end excluded.
+    Offsets count code points, the end excluded, and the words are given as `outwards` reads them.
     """
-    forms = (*SEED_FORMS, _CANDIDATES)
+    forms = (*SEED_FORMS, LOOK_ALIKES)
     matches = F.concat(*(_matches(F.col("text"), form) for form in forms))
     placed = _placed(keyed_texts(docs), matches, "kind")
 
@@ -133,7 +133,8 @@ def find_values(docs: DataFrame, values: DataFrame) -> DataFrame:
 
 def locate_tokens(docs: DataFrame, tokens: DataFrame) -> DataFrame:
     """The `doc`, `start` and `end` of the matches of TOKEN that are named by `doc` and `turn`."""
-    rows = lookup_join(keyed_texts(docs), tokens.select("doc").distinct(), ["doc"])
+    named = tokens.select("doc").distinct()
+    rows = lookup_join(possible_matches(keyed_texts(docs), named, ["doc"]), named, ["doc"])
     placed = _placed(rows, _matches(F.col("text"), Form(None, [""], TOKEN)), "kind")
     return placed.join(tokens, ["doc", "turn"], "semi").select("doc", "start", "end")
 
@@ -143,6 +144,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts(docs).select(document_key().alias("doc"), "text")
 
 
+def outwards(text: Column | str, side: str) -> Column:
+    """A text with single spaces, read away from a mention that it lies "before" or "after"."""
+    spaced = F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
+    return F.reverse(spaced) if side == "before" else spaced
+
+
 def _placed(rows: DataFrame, matches: Column, search: str) -> DataFrame:
     """The valid matches with `start` and `end`. Those of one pattern agree in column `search`."""
     in_turn = Window.partitionBy("doc", search).orderBy("turn")
@@ -168,14 +175,20 @@ def _matches(text: Column, form: Form) -> Column:
 
     def described(values: Column, gaps: Column) -> Column:
         def mention(value: Column, turn: Column) -> Column:
+            return let(form.valid(value), lambda valid: checked(value, turn, valid))
+
+        def checked(value: Column, turn: Column, valid: Column) -> Column:
+            context = (
+                F.when(valid, F.regexp_extract(outwards(gap, side), _CONTEXT, 0)).alias(side)
+                for side, gap in (("before", gaps[turn]), ("after", gaps[turn + 1]))
+            )
             return F.struct(
                 F.lit(form.kind).cast("string").alias("kind"),
                 turn.alias("turn"),
                 value.alias("value"),
-                form.valid(value).alias("valid"),
+                valid.alias("valid"),
                 (F.length(gaps[turn]) + F.length(value)).alias("advance"),
-                F.right(gaps[turn], F.lit(_CONTEXT)).alias("before"),
-                F.left(gaps[turn + 1], F.lit(_CONTEXT)).alias("after"),
+                *context,
             )
 
         return F.transform(values, mention)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.statistics import sum_or_zero
-from tallyforge.llm.corpus import document_key, edit_texts, let, whole_text
+from tallyforge.llm.corpus import document_key, edit_texts, let
 from tallyforge.llm.mentions import (
     SEED_FORMS,
     TOKEN,
@@ -23,8 +23,9 @@ from tallyforge.llm.mentions import (
     find_values,
     keyed_texts,
     locate_tokens,
+    outwards,
 )
-from tallyforge.operators.joins import lookup_join
+from tallyforge.operators.joins import lookup_join, possible_matches
 from tallyforge.sources.workspace import materialize, materialize_compact, materialize_step
 
 DISCOVERED = "identifier"
@@ -39,6 +40,8 @@ _CUES = (
 )
 # Confidences have settled when a pass raises them by no more than this on average.
 _SETTLED = 0.02
+# One in so many documents is read first, to rule out common wording before any token is stored.
+_FIRST_LOOK = 16
 
 
 @dataclass(frozen=True)
@@ -74,18 +77,22 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
 
 def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The `pattern`, `kind`, `confidence` and `size` of what the seeds teach, directly or in steps.
+    """Each `pattern` that the seeds teach, directly or in steps, with its `kind` and `confidence`.
 
     A seed is certain. Any other value is as sure as its best pattern, times the share of its
     mentions that this pattern covers. Confidences never fall, so they settle; scoring ends when a
-    pass has brought no new pattern and hardly any more confidence. Copies add no support.
+    pass has brought no new pattern and hardly any more confidence. Copies add no support. A
+    pattern's `size` and `uses` count its different values and its mentions, with the doubt.
     """
     seen = mentions.select("value", F.explode(_patterns()).alias("pattern"))
     totals = mentions.groupBy("value").agg(F.count("*").alias("total"))
     graph = materialize_compact(seen.groupBy("pattern", "value").count())
     weighed = lookup_join(graph, totals, ["value"])
     links = materialize_compact(weighed.selectExpr("pattern", "value", "count / total AS share"))
-    sizes = links.groupBy("pattern").agg((F.count("*") + bootstrap.doubt).alias("size"))
+    sizes = graph.groupBy("pattern").agg(
+        (F.count("*") + bootstrap.doubt).alias("size"),
+        (F.sum("count") + bootstrap.doubt).alias("uses"),
+    )
     certain = seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
 
     values, patterns_before, total_before = certain, 0, 0.0
@@ -94,7 +101,7 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
         trusted = materialize_compact(
             support.agg(F.sum("confidence").alias("support"))
             .join(sizes, "pattern")
-            .selectExpr("pattern", "kind", "round(support / size, 9) AS confidence", "size")
+            .selectExpr("pattern", "kind", "round(support / size, 9) AS confidence", "size", "uses")
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
         patterns, total = trusted.agg(F.count("*"), sum_or_zero("confidence")).first()
@@ -108,7 +115,7 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
 
 def _patterns() -> Column:
     """The patterns of a mention, such as "call <number>"."""
-    cues = (F.regexp_extract(_outwards(side, side), rf"\A{cue}", 0) for side, cue in _CUES)
+    cues = (F.regexp_extract(side, rf"\A{cue}", 0) for side, cue in _CUES)
     return _worded(_slot(), cues)
 
 
@@ -121,12 +128,6 @@ def _slot() -> Column:
     )
 
 
-def _outwards(text: str, side: str) -> Column:
-    """A text with single spaces, in the direction in which the cues of that side are read."""
-    spaced = F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
-    return F.reverse(spaced) if side == "before" else spaced
-
-
 def _worded(slot: Column, cues: Iterable[Column]) -> Column:
     """The patterns that a slot makes with what each of _CUES found beside it."""
     patterns = (
@@ -148,7 +149,7 @@ def _worded_tokens(docs: DataFrame) -> DataFrame:
     patterns = _worded(F.col("slot"), map(F.col, cues))
     return (
         keyed_texts(docs)
-        .withColumns({side: _outwards("text", side) for side, _ in _CUES})
+        .withColumns({side: outwards("text", side) for side, _ in _CUES})
         .select("doc", F.posexplode(tokens).alias("turn", "token"))
         .select("doc", "turn", "token.*")
         .withColumn("slot", _slot())
@@ -163,27 +164,56 @@ def _tokens(text: str) -> Column:
 def _slot_fillers(
     docs: DataFrame, mentions: DataFrame, trusted: DataFrame, bootstrap: Bootstrap
 ) -> DataFrame:
-    """The `doc`, `start` and `end` of the tokens that are no mention but fill a trusted pattern.
+    """The `doc`, `start` and `end` of the tokens, part of no mention, that patterns give away.
 
-    The pattern must keep its confidence with these among its values. Wording such as "the <code>"
-    is sure of look-alikes only, and would otherwise give away every word that follows "the".
+    A pattern must keep its confidence with all such fillers counted. Wording such as "the <code>"
+    is sure of look-alikes only, and a small part of the corpus already proves that: further
+    fillers could only lower it more. Like any value, a filler is then as sure as its pattern times
+    the share of its occurrences that stand there, so a word in common use is never taken.
     """
-    patterns = trusted.select("pattern").distinct()
-    fillers = materialize(lookup_join(_worded_tokens(docs), patterns, ["pattern"]))
-    seen = mentions.select("value", F.explode(_patterns()).alias("pattern"))
-    counted = seen.select("pattern", F.explode(_tokens("value")).alias("value"))
-    different = fillers.select("pattern", "value").distinct()
-    new = different.exceptAll(counted).groupBy("pattern").count()
-    confidence = F.expr("round(confidence * size / (size + coalesce(count, 0)), 8)")
-    sure = trusted.join(new, "pattern", "left").where(confidence >= bootstrap.min_confidence)
-    chosen = lookup_join(fillers, materialize(sure.select("pattern")), ["pattern"])
+    known = materialize_compact(mentions.select(_each_token("value")).distinct())
+
+    def tallied(tokens: DataFrame) -> DataFrame:
+        return tokens.groupBy("pattern", "value").count().join(known, "value", "anti")
+
+    part = docs.where(F.pmod(F.xxhash64(document_key()), _FIRST_LOOK) == 0)
+    glimpsed = possible_matches(_worded_tokens(part), trusted, ["pattern"])
+    hopeful = _still_sure(trusted, tallied(glimpsed), bootstrap)
+
+    found = materialize(possible_matches(_worded_tokens(docs), hopeful, ["pattern"]))
+    tallies = materialize_compact(tallied(found))
+    sure = _still_sure(hopeful, tallies, bootstrap).select("pattern", "remaining")
+    fillers = materialize_compact(lookup_join(tallies, sure, ["pattern"]))
+
+    anywhere = possible_matches(keyed_texts(docs).select(_each_token("text")), fillers, ["value"])
+    weighed = fillers.join(anywhere.groupBy("value").agg(F.count("*").alias("total")), "value")
+    confidence = F.expr("round(remaining * count / total, 8)")
+    chosen = materialize(weighed.where(confidence >= bootstrap.min_confidence))
+    tokens = materialize(lookup_join(found, chosen, ["pattern", "value"]).select("doc", "turn"))
     return (
-        locate_tokens(docs, materialize(chosen.select("doc", "turn")))
+        locate_tokens(docs, tokens)
         .join(mentions, ["doc", "start"], "anti")
         .join(mentions, ["doc", "end"], "anti")
     )
 
 
+def _each_token(text: str) -> Column:
+    return F.explode(_tokens(text)).alias("value")
+
+
+def _still_sure(trusted: DataFrame, tallies: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The patterns with enough confidence `remaining`, by both their values and their uses."""
+    fillers = tallies.groupBy("pattern").agg(
+        F.count("*").alias("new_values"), F.sum("count").alias("new_uses")
+    )
+    share = "least(1, size / (size + new_values), uses / (uses + new_uses))"
+    weighed = trusted.join(fillers, "pattern", "left").withColumn(
+        "remaining", F.expr(f"round(confidence * {share}, 8)")
+    )
+    sure = weighed.where(F.col("remaining") >= bootstrap.min_confidence)
+    return materialize(sure.drop("new_values", "new_uses"))
+
+
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Per `doc` that has any, as `edits`: mentions of a seed, and what fills a trusted pattern."""
     where = ["doc", "start", "end"]

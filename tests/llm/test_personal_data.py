@@ -1,42 +1,18 @@
 """All addresses, numbers and credentials here are made up."""
 
 import random
-import re
 from hashlib import sha256
 
 from tallyforge.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tallyforge.llm.queries import BASE_KINDS, personal_data_spans
 from tallyforge.sources.tables import small_table
-from tests.llm.samples import as_docs
+from tests.llm.plain_bootstrap import all_spans, plain_spans
+from tests.llm.samples import as_docs, prose
 from tests.support import assert_same_rows
 
 
-def digits(value: str) -> list[int]:
-    return [int(digit) for digit in re.findall("[0-9]", value)][::-1]
-
-
-def is_card(value: str) -> bool:
-    terms = (sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)))
-    return 12 <= len(digits(value)) <= 19 and sum(terms) % 10 == 0
-
-
-PLAIN_FORMS = [
-    (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(float, value.split("."))) <= 255),
-    (r"[0-9]([ -]?[0-9])+", is_card),
-    (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-]
-
-
-def plain_spans(text: str | None) -> list[tuple[int, str, int]]:
-    searched = text if re.search("[0-9@]", text or "") else ""
-    spans = [
-        (match.start(), kind, match.end())
-        for kind, (pattern, valid) in zip(BASE_KINDS, PLAIN_FORMS)
-        for match in re.finditer(pattern, searched)
-        if valid(match[0])
-    ]
-    return sorted(spans, key=lambda span: span[0])
+def listed(spans: list[tuple]) -> str:
+    return ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
 
 
 def redacted(spark, texts: list, bootstrap: Bootstrap = Bootstrap()) -> list:
@@ -46,12 +22,12 @@ def redacted(spark, texts: list, bootstrap: Bootstrap = Bootstrap()) -> list:
 
 def test_corpus_digests_match_plain_regular_expressions(spark, corpus, documents):
     expected = []
-    for doc_id, text in documents:
+    for (doc_id, text), found in zip(documents, all_spans(documents)):
         spans = plain_spans(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
         counts = (sum(span[1] == kind for span in spans) for kind in BASE_KINDS)
-        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest()))
-    assert_same_rows(personal_data_spans(spark, corpus.dir).drop("spans"), expected)
+        digest = sha256(listed(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, listed(found)))
+    assert_same_rows(personal_data_spans(spark, corpus.dir), expected)
 
 
 def test_jumbles_of_fragments_match_plain_regular_expressions(spark, as_on_a_cluster):
@@ -65,6 +41,36 @@ def test_jumbles_of_fragments_match_plain_regular_expressions(spark, as_on_a_clu
     assert {span.kind for _, spans in standard for span in spans} == set(BASE_KINDS)
 
 
+def test_all_spans_match_a_plain_bootstrap(spark):
+    chance = random.Random(8)
+    wording = ["Call {} now", "my login:  {}", "the {} ok", "Konto" + " " * 70 + "{}.", "of {}"]
+    values = [
+        lambda: f"+49 30 {chance.randrange(10**6, 10**7)}",
+        lambda: f"AKIA{chance.randrange(10**16):016}",
+        lambda: f"0171-{chance.randrange(10**6, 10**7)}",
+        lambda: prose(1, chance.randrange(10**6)),
+        lambda: chance.choice(["me", "cat", "42"]),
+    ]
+    odds = [(30, 0, 5, 0, 1), (0, 30, 0, 3, 1), (1, 1, 1, 9, 9), (0, 30, 0, 4, 0), (0, 0, 1, 1, 9)]
+    picks = (chance.randrange(len(wording)) for _ in range(600))
+    rows = list(enumerate(wording[k].format(chance.choices(values, odds[k])[0]()) for k in picks))
+    expected = all_spans(rows)
+    assert_same_rows(find_personal_data(as_docs(spark, rows)), enumerate(expected))
+    found = [(text, *span) for (_, text), spans in zip(rows, expected) for span in spans]
+    added = [(text, text[start:end]) for text, start, kind, end in found if kind == "identifier"]
+    discovered = {(text[:4], value.isalpha()) for text, value in added}
+    assert discovered >= {("Call", False), ("my l", True), ("Kont", True)}
+
+
+def test_everyday_wording_beside_many_seeds_harms_no_clean_sentence(spark):
+    clean = ["The sky is blue today.", "This is a test.", "Lunch is served at noon sharp."] * 250
+    seeds = [f"my key is AKIA{n:016}" for n in range(30)]
+    seeds += [f"server at 10.0.0.{n}" for n in range(30)]
+    marked = ["my key is [SECRET]"] * 30 + ["server at [IP]"] * 30
+    texts = redacted(spark, [*clean, *seeds, "my key is swordfish"])
+    assert texts == [*clean, *marked, "my key is [IDENTIFIER]"]
+
+
 def test_wording_learnt_in_one_pass_teaches_more_in_the_next(spark):
     seeds = [f"Please call +49 30 90182{n:02}" for n in range(30)]
     first = [f"Please call 0171-55500{n:02}" for n in range(6)]
@@ -94,7 +100,7 @@ def test_sure_wording_gives_away_tokens_of_any_shape_but_common_wording_does_not
     expected = {f"Password: madeup{n:03} ok": "Password: [SECRET] ok" for n in range(20)}
     for value in ("swordfish", "E1234", "пароль", "pass!word"):
         expected[f"😀 İ  PASSWORD:\n {value}."] = "😀 İ  PASSWORD:\n [IDENTIFIER]."
-    expected["Is hunter ok?"] = "Is [IDENTIFIER] ok?"
+    expected |= {text: text for text in ("Is lunch ok?", "Password: lunch", "Time for lunch")}
     expected |= {f"the AKIA{n:016}": "the [SECRET]" for n in range(8)}
     expected |= {f"the {word}": f"the {word}" for word in "cat dog hen fox owl elk".split()}
     assert redacted(spark, list(expected)) == list(expected.values())
