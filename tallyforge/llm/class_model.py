@@ -17,32 +17,36 @@ The transitions into and out of every word are counted and scored with that word
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import batched, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.sql import constant_array
-from tallyforge.llm.exchange import END, FIXED, RARE, Clustering, class_pairs, exchange_clustering
+from tallyforge.llm.exchange import END, FIXED, RARE, Clustering, exchange_clustering
 from tallyforge.llm.workers import (
     LARGE_ROWS,
     Batches,
-    count_words,
     raw_texts,
     small_batches,
     text_blocks,
     word_index,
 )
-from tallyforge.operators.joins import lookup_join
+from tallyforge.operators.joins import lookup_join, possible_matches
 from tallyforge.sources.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
 # White space cannot be a word, so it can spell the end token and the stand-in for rare words.
 _SPELLING = {END: b"\n", RARE: b" "}
+# For bytes.translate: lowers A to Z, and turns all white space into spaces.
+_PLAIN = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ").lower()
+# A task adds up the word counts of so many blocks before it passes them on.
+_COUNTED_BLOCKS = 24
 _OTHERS = "others array<struct<word: binary, history: int, follower: int>>"
 # Transitions are smoothed as if each class had been followed by this many average tokens more.
 _PRIOR_TOKENS = 200
@@ -50,13 +54,16 @@ _PRIOR_TOKENS = 200
 
 @dataclass(frozen=True)
 class Training:
-    """The number of learned classes, which words count as frequent, and when exchanging stops."""
+    """The number of learned classes, which words count as frequent, and when exchanging stops.
+
+    It goes on while a sweep lowers the training perplexity by about the share `tolerance`.
+    """
 
     classes: int = 32
     min_share: float = 1e-6
     min_count: int = 10
-    max_sweeps: int = 5
-    tolerance: float = 0.05
+    max_sweeps: int | None = None
+    tolerance: float = 0.005
 
 
 @dataclass(frozen=True)
@@ -110,7 +117,7 @@ class ClassModel:
             + gains_out[F.col("class") * len(steps) + F.col("follower")]
         )
         corrections = (
-            _in_own_classes(rough, self.others)
+            _in_own_classes(_occurrences(rough), self.others)
             .groupBy("row")
             .agg(
                 F.count("*").alias("more_known"),
@@ -164,7 +171,7 @@ def fit_class_model(docs: DataFrame, training: Training = Training()) -> ClassMo
 
 
 def _fit(docs: DataFrame, training: Training) -> ClassModel:
-    vocabulary = materialize(count_words(docs, _tokens))
+    vocabulary = materialize(_vocabulary(docs))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     is_frequent = (F.col("count") >= max(training.min_count, training.min_share * total)) | (
         F.col("word") == _SPELLING[END]
@@ -178,25 +185,34 @@ def _fit(docs: DataFrame, training: Training) -> ClassModel:
     row = F.monotonically_increasing_id()
     streams = materialize(_streams(docs, words).withColumn("row", row), **LARGE_ROWS)
     limits = training.max_sweeps, training.tolerance
-    clustering = exchange_clustering(streams, counts, width, *limits)
+    clustering = exchange_clustering(streams, len(words), width, *limits)
     if not clustering.converged:
-        log.warning("Word classes still moved when the sweeps ended: %s", clustering.moved_shares)
-    pairs = class_pairs(streams, clustering.classes, width)
-    placed = materialize(_place_others(streams, clustering.classes, pairs, training.min_count))
+        log.warning("Word classes still moved when the sweeps ended; gains: %s", clustering.gains)
+
+    infrequent, pairs = vocabulary.where(~is_frequent), clustering.pairs.copy()
+    movable = infrequent.where(F.col("count") >= training.min_count)
+    class_of = constant_array(clustering.classes.tolist(), "int")
+    occurrences = materialize(
+        possible_matches(_occurrences(streams), movable, ["word"]).withColumns(
+            {side: class_of[F.col(side)] for side in ("history", "follower")}
+        )
+    )
+    release(streams)
+    moved = materialize(_moved_words(occurrences, pairs, training.min_count))
+    placed = materialize(infrequent.join(moved, "word", "left").fillna({"class": RARE}))
     release(vocabulary)
 
     sizes = np.bincount(clustering.classes[counts > 0], minlength=width)
-    moved = materialize(placed.where(F.col("class") != RARE).select("word", "class"))
     for target, members in moved.groupBy("class").count().collect():
         sizes[target] += members
     sizes[RARE] = distinct - sizes.sum()
-    moves = _in_own_classes(streams, moved, clustering.classes)
+    moves = _in_own_classes(occurrences, moved)
     counted = moves.groupBy("history", "class", "follower").count().toArrow()
     history, target, follower, tokens = (column.to_numpy() for column in counted.columns)
     for own, change in ((RARE, -tokens), (target, tokens)):
         np.add.at(pairs, (history, own), change)
         np.add.at(pairs, (own, follower), change)
-    release(streams, moved)
+    release(occurrences, moved)
     return ClassModel(words, counts, clustering, placed, pairs, sizes)
 
 
@@ -217,20 +233,37 @@ class _Block(NamedTuple):
         return pa.StructArray.from_arrays([self.others, *around], ["word", "history", "follower"])
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    tokens = text.lower().split()
-    tokens.append(_SPELLING[END])
-    return tokens
+def _tokens(texts: list[bytes]) -> pa.DictionaryArray:
+    """The tokens of some texts in one sequence. Only their different spellings meet Python."""
+    ending = b" %b " % _SPELLING[END]
+    spaced = pa.array([text.translate(_PLAIN) + ending for text in texts], pa.binary())
+    pieces = pc.split_pattern(spaced, b" ").values
+    return pieces.filter(pc.not_equal(pieces, b"")).dictionary_encode()
+
+
+def _vocabulary(docs: DataFrame) -> DataFrame:
+    """Every token as a `word` with its `count`."""
+
+    def tally(texts: list[bytes]) -> pa.Table:
+        tokens = _tokens(texts)
+        return pa.table({"word": tokens.dictionary, "count": np.bincount(tokens.indices)})
+
+    def summed(batches: Batches) -> Batches:
+        for some in batched((tally(block) for _, block in text_blocks(batches)), _COUNTED_BLOCKS):
+            words = pa.concat_tables(some).group_by("word", use_threads=False)
+            yield from words.aggregate([("count", "sum")]).to_batches()
+
+    partial = raw_texts(docs).mapInArrow(summed, "word binary, count_sum long")
+    return partial.groupBy("word").agg(F.sum("count_sum").alias("count"))
 
 
 def _numbered(batches: Batches, index: Callable[[], dict]) -> Iterator[tuple[pa.Array, _Block]]:
     for doc_ids, block in text_blocks(batches):
-        number_of, numbers, others = index().get, [], []
-        # One text at a time, so that its words are still in the processor's cache.
-        for tokens in map(_tokens, block):
-            numbers.append(np.fromiter(map(number_of, tokens, repeat(RARE)), np.int32, len(tokens)))
-            others += map(tokens.__getitem__, (numbers[-1] == RARE).nonzero()[0].tolist())
-        yield doc_ids, _Block(np.concatenate(numbers), pa.array(others, pa.binary()))
+        tokens = _tokens(block)
+        spellings, places = tokens.dictionary, tokens.indices.to_numpy()
+        known = map(index().get, spellings.to_numpy(zero_copy_only=False), repeat(RARE))
+        numbers = np.fromiter(known, np.int32)[places]
+        yield doc_ids, _Block(numbers, spellings.take(places[numbers == RARE]))
 
 
 def _streams(docs: DataFrame, words: list[bytes]) -> DataFrame:
@@ -246,19 +279,13 @@ def _streams(docs: DataFrame, words: list[bytes]) -> DataFrame:
     return raw_texts(docs).mapInArrow(encoded, f"numbers binary, {_OTHERS}")
 
 
-def _occurrences(rows: DataFrame, classes: np.ndarray | None) -> DataFrame:
-    """Each row's `others` in `turn`. Neighbours given as word numbers need their `classes`."""
+def _occurrences(rows: DataFrame) -> DataFrame:
+    """Each row's `others` in `turn`."""
     each = rows.select("row", F.posexplode("others").alias("turn", "other"))
-    each = each.select("row", "turn", "other.*")
-    if classes is None:
-        return each
-    class_of = constant_array(classes.tolist(), "int")
-    return each.withColumns({side: class_of[F.col(side)] for side in ("history", "follower")})
+    return each.select("row", "turn", "other.*")
 
 
-def _in_own_classes(
-    rows: DataFrame, placed: DataFrame, classes: np.ndarray | None = None
-) -> DataFrame:
+def _in_own_classes(occurrences: DataFrame, placed: DataFrame) -> DataFrame:
     """The occurrences of the `placed` words, as they leave the rare class from left to right.
 
     So `history` is the predecessor's own class, while an infrequent `follower` is still rare. The
@@ -267,13 +294,11 @@ def _in_own_classes(
     in_order = Window.partitionBy("row").orderBy("turn")
     adjacent = (F.col("history") == RARE) & (F.lag("turn").over(in_order) == F.col("turn") - 1)
     history = F.when(adjacent, F.lag("class").over(in_order)).otherwise(F.col("history"))
-    return lookup_join(_occurrences(rows, classes), placed, ["word"]).withColumn("history", history)
+    return lookup_join(occurrences, placed, ["word"]).withColumn("history", history)
 
 
-def _place_others(
-    streams: DataFrame, classes: np.ndarray, pairs: np.ndarray, min_count: int
-) -> DataFrame:
-    """The `word`, `count` and `class` of every word that is not frequent.
+def _moved_words(occurrences: DataFrame, pairs: np.ndarray, min_count: int) -> DataFrame:
+    """The `class` of every infrequent `word` that leaves the rare one.
 
     Such a word is too small to change a class, so its best move is simply to the class under which
     its neighbours are likeliest. None can be a hot key, or it would be frequent.
@@ -292,14 +317,14 @@ def _place_others(
             yield batch.drop_columns("contexts").append_column("class", best)
 
     contexts = F.collect_list(F.struct("history", "follower", "count"))
-    evidence = F.when(F.sum("count") >= min_count, contexts)
     words = (
-        _occurrences(streams, classes)
-        .select("word", "history", "follower")
+        occurrences.select("word", "history", "follower")
         .repartition("word")
         .groupBy("word", "history", "follower")
         .count()
         .groupBy("word")
-        .agg(F.sum("count").alias("count"), evidence.alias("contexts"))
+        .agg(F.sum("count").alias("count"), contexts.alias("contexts"))
+        .where(F.col("count") >= min_count)
     )
-    return words.mapInArrow(placed, "word binary, count long, class int")
+    classes = words.drop("count").mapInArrow(placed, "word binary, class int")
+    return classes.where(F.col("class") != RARE)

@@ -32,33 +32,46 @@ FAN_IN = 256
 
 
 class Clustering(NamedTuple):
-    """The class of every word number, and the share of the tokens that each sweep moved."""
+    """The class of every word number, their transitions, and each sweep's gain in likelihood."""
 
     classes: np.ndarray
-    moved_shares: list[float]
+    pairs: np.ndarray
+    gains: list[float]
     converged: bool
 
 
 def exchange_clustering(
-    streams: DataFrame, counts: np.ndarray, width: int, max_sweeps: int, tolerance: float
+    streams: DataFrame, words: int, width: int, max_sweeps: int | None, tolerance: float
 ) -> Clustering:
-    """Cluster words, numbered by falling `counts` after the fixed ones, into `width` classes.
+    """Cluster so many words, numbered by falling count after the fixed ones, into `width` classes.
 
     The binary column `numbers` holds whole documents as 32-bit word numbers, each closed by END.
     The commonest words begin in classes of their own, and all others in the last. The search has
-    converged when the words that move in a sweep make up no more than `tolerance` of the tokens.
+    converged when a sweep gains no more than `tolerance` in log likelihood per token, which must
+    happen, as the likelihood is bounded. A sweep whose simultaneous moves lose is undone.
     """
-    classes = np.minimum(np.arange(len(counts)), width - 1)
-    moved_shares: list[float] = []
-    for _ in range(max_sweeps):
-        before = classes.copy()
+    classes = np.minimum(np.arange(words), width - 1)
+    pairs, gains = class_pairs(streams, classes, width), []
+    while len(gains) != max_sweeps:
+        tried = classes.copy()
         for turn in range(_TURNS):
-            moves = _moves(streams, classes, width, turn)
-            classes[moves["word"].to_numpy()] = moves["target"].to_numpy()
-        moved_shares.append(float(counts[classes != before].sum() / max(counts.sum(), 1)))
-        if moved_shares[-1] <= tolerance:
-            return Clustering(classes, moved_shares, True)
-    return Clustering(classes, moved_shares, False)
+            moves = _moves(streams, tried, width, turn)
+            tried[moves["word"].to_numpy()] = moves["target"].to_numpy()
+        tried_pairs = class_pairs(streams, tried, width)
+        gains.append(mutual_information(tried_pairs) - mutual_information(pairs))
+        if gains[-1] > 0:
+            classes, pairs = tried, tried_pairs
+        if gains[-1] <= tolerance:
+            return Clustering(classes, pairs, gains, True)
+    return Clustering(classes, pairs, gains, False)
+
+
+def mutual_information(pairs: np.ndarray) -> float:
+    """How far the classes raise the log likelihood per token above that of word counts alone."""
+    left, right = np.nonzero(pairs)
+    shares = pairs / max(pairs.sum(), 1)
+    chance = shares.sum(axis=1)[left] * shares.sum(axis=0)[right]
+    return float(shares[left, right] @ np.log(shares[left, right] / chance))
 
 
 def class_pairs(streams: DataFrame, classes: np.ndarray, width: int) -> np.ndarray:

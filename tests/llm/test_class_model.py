@@ -59,6 +59,7 @@ def test_counts_and_unigram_scores_match_plain_counting(spark, corpus, documents
     scores = language_model_scores(spark, corpus.dir).collect()
     assert_same_rows([row[:6] for row in scores], expected)
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
+    assert all(row.converged for row in scores)
 
 
 def test_exchanging_finds_the_kinds_of_words(model, classes, train):
@@ -125,12 +126,34 @@ def test_adding_up_counts_in_a_tree_gives_the_same_classes(spark, monkeypatch):
     chance = np.random.default_rng(4)
     blocks = [np.append(chance.integers(2, 40, 300), END).astype(np.int32) for _ in range(5)]
     table = small_table(spark, [(block.tobytes(),) for block in blocks], "numbers binary")
-    streams, counts = materialize(table.repartition(5)), np.bincount(np.concatenate(blocks))
+    streams = materialize(table.repartition(5))
 
     def after_one_sweep() -> exchange.Clustering:
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-            return exchange.exchange_clustering(streams, counts, 6, max_sweeps=1, tolerance=0.0)
+            return exchange.exchange_clustering(streams, 40, 6, max_sweeps=1, tolerance=0.0)
 
     flat = after_one_sweep()
     monkeypatch.setattr(exchange, "FAN_IN", 2)
-    assert flat.moved_shares[0] > 0 and (after_one_sweep().classes == flat.classes).all()
+    assert flat.gains[0] > 0 and (after_one_sweep().classes == flat.classes).all()
+
+
+def test_each_move_is_to_the_class_of_highest_recomputed_likelihood():
+    chance, width = np.random.default_rng(5), 7
+    tokens = np.append(2 + np.cumsum(chance.integers(1, 9, 4000)) % 60, END)
+    classes = np.append([END, RARE], chance.integers(2, width, 60))
+    sides = classes[np.roll(tokens, 1)], width + classes[np.roll(tokens, -1)]
+
+    def likelihood(own: np.ndarray) -> float:
+        """That of all tokens' neighbouring classes, given the tokens' `own` classes."""
+        seen = Counter(pair for side in sides for pair in zip(own, side))
+        sizes = Counter(own)
+        return sum(count * math.log(count / sizes[one]) for (one, _), count in seen.items())
+
+    pairs = np.zeros((width, width), int)
+    np.add.at(pairs, (sides[0], classes[tokens]), 1)
+    for word in range(2, 62):
+        context = np.bincount(np.hstack([side[tokens == word] for side in sides]), None, 2 * width)
+        [moved] = exchange.exchange(context[None].astype(float), classes[[word]], pairs)
+        own = classes[tokens]
+        tried = [likelihood(np.where(tokens == word, target, own)) for target in range(2, width)]
+        assert moved == 2 + np.argmax(tried)
