@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_FIRST_RATE = 1.0
+_FIRST_RATE, _LAST_RATE = 1.0, 1 / 128
+# The rate is halved after a stage of so many steps that lowered the loss by less than this share.
+_STAGE_STEPS, _LEAST_GAIN = 25, 1e-3
 _MOMENTUM, _SCALE_MEMORY = 0.8, 0.99
 
 
@@ -65,25 +67,41 @@ def estimate_risk(
     )
 
 
+class Trained(NamedTuple):
+    """The weights of a classifier, their risk, and whether it had stopped falling."""
+
+    weights: np.ndarray
+    risk: float
+    converged: bool
+
+
 def train(
-    positives: Examples, unlabelled: Examples, prior: float, penalties: np.ndarray, steps: int
-) -> tuple[np.ndarray, float]:
-    """The weights after `steps` Adam steps of shrinking length, and their risk.
+    positives: Examples, unlabelled: Examples, prior: float, penalties: np.ndarray, max_steps: int
+) -> Trained:
+    """Take Adam steps, shorter ones whenever the loss levels off, until even short ones are idle.
 
     While the negatives' risk is below zero, a step does nothing but raise it again. Features can
     only count towards the positive class, and each pays its penalty per unit of weight.
     """
     weights = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
     direction, scale = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(steps):
+    rate, loss, earlier_loss = _FIRST_RATE, 0.0, np.inf
+    for step in range(1, max_steps + 1):
         risk = estimate_risk(weights, positives, unlabelled, prior)
+        loss += risk.total + penalties @ weights[:-1]
         descent = risk.positive_gradient + risk.negative_gradient
         gradient = np.append(penalties, 0) + (
             descent if risk.negative >= 0 else -risk.negative_gradient
         )
         direction += (1 - _MOMENTUM) * (gradient - direction)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
-        spread = np.sqrt(scale / (1 - _SCALE_MEMORY ** (step + 1)))
-        weights -= _FIRST_RATE * (1 - step / steps) * direction / (spread + 1e-12)
+        spread = np.sqrt(scale / (1 - _SCALE_MEMORY**step))
+        weights -= rate * direction / (spread + 1e-12)
         weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights, estimate_risk(weights, positives, unlabelled, prior).total
+        if step % _STAGE_STEPS == 0:
+            rate /= 1 if loss < (1 - _LEAST_GAIN) * earlier_loss else 2
+            loss, earlier_loss = 0.0, loss
+            if rate < _LAST_RATE:
+                break
+    total = estimate_risk(weights, positives, unlabelled, prior).total
+    return Trained(weights, total, converged=rate < _LAST_RATE)

@@ -57,6 +57,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         "score",
         "perplexity",
+        F.lit(model.clustering.converged).alias("converged"),
     )
 
 
@@ -142,9 +143,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     is_toxic = F.col("toxic") == 1
     (prior,) = labels.agg((F.count_if(is_toxic) + 0.5) / (F.count("toxic") + 2)).first()
     model = fit_toxicity(docs.where(~held_out), labels.where(is_toxic), prior)
-    predicted = (F.col("score") >= 0.5).cast("int")
     return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.lit(model.converged).alias("converged"),
     )
 
 

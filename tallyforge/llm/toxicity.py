@@ -1,25 +1,31 @@
 """A toxicity classifier that needs confirmed toxic examples, but no examples of clean text.
 
 Features are the words that are markedly more common in the confirmed documents than in the corpus.
-The corpus, unlabelled, is dealt into shards of bounded size. Each shard trains a classifier against
-the confirmed examples, and their weights are averaged. Nothing but the text enters a score.
+They are known by their hash cells, so a model has a bounded size however many there are. The
+corpus, unlabelled, is dealt into shards of bounded size. Each shard trains a classifier against the
+confirmed examples, and their weights are averaged. Nothing but the text enters a score.
 """
 
+import logging
 import math
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from tallyforge.llm.positive_unlabelled import Examples, sigmoid, train
-from tallyforge.llm.workers import ONLY_WORDS, count_words, map_texts, per_worker, word_index
+from tallyforge.llm.workers import ONLY_WORDS, count_words, map_texts, per_worker
 from tallyforge.sources.workspace import materialize, release
 
+log = logging.getLogger(__name__)
+
+# Words are hashed into so many cells, by XXH64 with Spark's seed. A cell's words are one feature.
+CELLS, _SEED = 1 << 22, 42
 # A feature is at least this many times as common among the confirmed documents, and its
 # likelihood-ratio statistic is significant at 0.1 %.
 _MIN_LIFT, _MIN_STATISTIC = 2, 10.83
@@ -30,31 +36,35 @@ _FEATURES = "features array<int>, values array<float>"
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of a fit: on confirmed examples, on features, and on the rows of one shard.
+    """The bounds of a fit: on confirmed examples, on the rows of one shard, and on its steps.
 
     Confirmed examples beyond the bound still count as unlabelled text, all of which is used.
     """
 
     max_confirmed: int = 20_000
-    max_features: int = 16_384
     shard_rows: int = 25_000
-    steps: int = 300
+    max_steps: int = 5000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`weights` for the `words` and then the intercept, and the shards' mean training `risk`."""
+    """`weights` for the ascending `cells` and then the intercept, and how the training ended."""
 
-    words: list[bytes]
+    cells: np.ndarray
     weights: np.ndarray
     risk: float | None
+    converged: bool
+
+    def weight_of(self, word: str) -> float:
+        """How strongly a word speaks for toxicity; 0 if it is no feature."""
+        return float(self.weights[:-1][np.isin(self.cells, _cells(word.encode()))].sum())
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and a `score` from 0 to 1. Every row gets one, whatever its id.
 
         Texts without features, such as empty and null ones, score least.
         """
-        features, weights = _featuriser(docs.sparkSession, self.words), self.weights
+        features, weights = _featuriser(docs.sparkSession, self.cells), self.weights
 
         def probability(text: bytes) -> tuple[float]:
             numbers, values = features(text)
@@ -78,21 +88,21 @@ def fit_toxicity(
     chosen = F.broadcast(chosen.limit(training.max_confirmed))
     toxic = materialize(docs.select("doc_id", "text").join(chosen, "doc_id", "semi").distinct())
     rows = docs.count()
-    words = _telling_words(docs, toxic, toxic.count() / max(rows, 1), training.max_features)
-    if not words:
-        return ToxicityModel([], np.log([prior / (1 - prior)]), None)
+    cells = _telling_cells(docs, toxic, toxic.count() / max(rows, 1))
+    if not len(cells):
+        return ToxicityModel(cells, np.log([prior / (1 - prior)]), None, converged=True)
 
-    features = _featuriser(docs.sparkSession, words)
+    features = _featuriser(docs.sparkSession, cells)
     examples = map_texts(toxic, features, _FEATURES).toArrow()
-    known, width = per_worker(docs.sparkSession, _examples, examples), len(words)
+    known, width = per_worker(docs.sparkSession, _examples, examples), len(cells)
     release(toxic)
 
     def train_shard(shard: pa.Table) -> pa.Table:
         positives, unlabelled = known(), _examples(shard.sort_by("draw"))
         squares = np.bincount(unlabelled.features, unlabelled.values**2, width) / unlabelled.size
         penalties = _CAUTION * prior * np.sqrt(squares / positives.size)
-        weights, risk = train(positives, unlabelled, prior, penalties, training.steps)
-        return pa.table({"place": np.arange(width + 2), "value": np.append(weights, risk)})
+        values = np.hstack(train(positives, unlabelled, prior, penalties, training.max_steps))
+        return pa.table({"place": np.arange(len(values)), "value": values})
 
     averaged = (
         map_texts(docs, lambda t: (xxh32_intdigest(t), *features(t)), f"draw long, {_FEATURES}")
@@ -103,15 +113,21 @@ def fit_toxicity(
         .agg(F.avg("value").alias("value"))
     )
     values = averaged.toArrow().sort_by("place")["value"].to_numpy()
-    return ToxicityModel(words, values[:-1], float(values[-1]))
+    if values[-1] < 1:
+        log.warning("A shard's risk was still falling after %d steps", training.max_steps)
+    return ToxicityModel(cells, values[:-2], float(values[-2]), converged=bool(values[-1] == 1))
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(ONLY_WORDS).split()
 
 
-def _telling_words(docs: DataFrame, toxic: DataFrame, share: float, most: int) -> list[bytes]:
-    """The words in more toxic documents than those documents' `share` of the corpus explains."""
+def _cells(text: bytes) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, _words(text), repeat(_SEED)), np.uint64) % CELLS
+
+
+def _telling_cells(docs: DataFrame, toxic: DataFrame, share: float) -> np.ndarray:
+    """The cells of the words in more toxic documents than their `share` of the corpus explains."""
     overall = count_words(docs, lambda text: set(_words(text)))
     observed = count_words(toxic, lambda text: set(_words(text))).toDF("word", "seen")
     seen, expected = F.col("seen"), F.col("count") * share
@@ -119,22 +135,28 @@ def _telling_words(docs: DataFrame, toxic: DataFrame, share: float, most: int) -
     telling = observed.join(overall, "word").where(
         (seen >= _MIN_LIFT * expected) & (statistic >= _MIN_STATISTIC)
     )
-    return sorted(telling.orderBy(statistic.desc(), "word").limit(most).toArrow()[0].to_pylist())
+    cells = telling.select(F.pmod(F.xxhash64("word"), CELLS).cast("int")).distinct()
+    return np.sort(cells.toArrow()[0].to_numpy())
 
 
-def _featuriser(spark: SparkSession, words: list[bytes]) -> Callable[[bytes], tuple]:
+def _featuriser(spark: SparkSession, cells: np.ndarray) -> Callable[[bytes], tuple]:
     """A feature is the square root of how often its word occurs in a hundred words of the text."""
-    index = word_index(spark, words)
+    index = per_worker(spark, _feature_numbers, cells)
 
-    def features(text: bytes) -> tuple[list[int], list[float]]:
-        numbers, found = index(), _words(text)
-        counts = Counter(filter(numbers.__contains__, found))
-        values = [math.sqrt(100 * count / len(found)) for count in counts.values()]
-        return [numbers[word] for word in counts], values
+    def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        found = index()[_cells(text)]
+        numbers, counts = np.unique(found[found >= 0], return_counts=True)
+        return numbers, np.sqrt(100 * counts / len(found), dtype=np.float32)
 
     return features
 
 
+def _feature_numbers(cells: np.ndarray) -> np.ndarray:
+    numbers = np.full(CELLS, -1, np.int32)
+    numbers[cells] = np.arange(len(cells))
+    return numbers
+
+
 def _examples(table: pa.Table) -> Examples:
     features, values = table["features"].combine_chunks(), table["values"].combine_chunks()
     columns = features.value_parent_indices(), features.flatten(), values.flatten()

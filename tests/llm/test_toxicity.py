@@ -1,3 +1,4 @@
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -42,11 +43,40 @@ def test_a_few_confirmed_examples_reveal_the_unconfirmed_ones(spark):
     docs = as_docs(spark, rows)
     confirmed = docs.where("doc_id % 5 = 0 AND doc_id < 300")
     model = fit_toxicity(docs, confirmed, 0.2, Training(max_confirmed=40, shard_rows=300))
-    assert b"grobnak" in model.words
+    assert model.weight_of("Grobnak") > 0 and model.converged
     flagged = model.score(docs).where("score >= 0.5").select("doc_id")
     assert_same_rows(flagged, zip(range(0, 900, 5)))
 
 
+def test_scores_match_a_plain_trainer(spark):
+    # Made-up insults, which clean texts use too, only less often.
+    chance, insults, prior = np.random.default_rng(1), ["grobnak", "vurp", "zilth"], 0.25
+    toxic = np.arange(800) < 200
+    uses = chance.poisson(np.where(toxic[:, None], [1.2, 0.8, 0.5], 0.12))
+    texts = [" ".join([prose(20, n), *np.repeat(insults, row)]) for n, row in enumerate(uses)]
+    counts = [Counter(text.split()) for text in texts]
+    x = np.sqrt([[*(100 * one[word] / one.total() for word in insults), 1] for one in counts])
+
+    penalties = 0.05 * prior * np.sqrt((x**2).mean(axis=0) / toxic.sum()) * [1, 1, 1, 0]
+    weights = np.zeros(4)
+    for _ in range(5000):
+        slope = x.T @ (1 / (1 + np.exp(-x @ weights))) / len(x) - prior * x[toxic].mean(axis=0)
+        weights = np.maximum(weights - (slope + penalties), [0, 0, 0, -np.inf])
+
+    docs = as_docs(spark, enumerate(texts))
+    scores = fit_toxicity(docs, docs.where("doc_id < 200"), prior).score(docs).orderBy("doc_id")
+    expected = 1 / (1 + np.exp(-x @ weights))
+    assert [row.score for row in scores.collect()] == pytest.approx(expected, abs=1e-3)
+
+
+def test_every_telling_word_is_a_feature_however_many_there_are(spark):
+    jargon = " ".join(f"slur{n}" for n in range(20_000))
+    docs = as_docs(spark, [(n, f"{n} {jargon}" if n < 8 else prose(20, n)) for n in range(200)])
+    model = fit_toxicity(docs, docs.where("doc_id < 8"), 0.04, Training(max_steps=1))
+    assert len(model.cells) > 19_900 and not model.converged
+    assert all(model.weight_of(f"slur{n}") > 0 for n in range(0, 20_000, 50))
+
+
 def test_without_confirmed_examples_every_text_scores_the_prior(spark):
     docs = as_docs(spark, [(1, "some words"), (2, None)])
     assert_same_rows(fit_toxicity(docs, docs.limit(0), 0.1).score(docs), [(1, 0.1), (2, 0.1)])
@@ -67,5 +97,7 @@ def test_the_estimated_risk_and_its_slope_are_those_of_fully_labelled_data():
 
 def test_memorising_the_positives_cannot_drive_the_risk_below_zero():
     positives, unlabelled = as_examples(np.eye(20)), as_examples(np.zeros((100, 20)))
-    weights, _ = train(positives, unlabelled, 0.3, np.zeros(20), steps=300)
+    assert not train(positives, unlabelled, 0.3, np.zeros(20), max_steps=30).converged
+    weights, _, converged = train(positives, unlabelled, 0.3, np.zeros(20), max_steps=5000)
+    assert converged
     assert estimate_risk(weights, positives, unlabelled, 0.3).negative == pytest.approx(0, abs=0.01)
