@@ -9,10 +9,8 @@ single step, the same search over those steps fixes the states in which segments
 then all segments are repaired side by side.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from hashlib import sha256
 from itertools import count, zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +22,6 @@ from tallyforge.llm.turn_edits import (
     BLANK,
     DELETE,
     DUPLICATE,
-    FAULTS,
     INSERT,
     OPENING,
     REROLE,
@@ -45,15 +42,10 @@ SEGMENT_TURNS = 1024
 _ORDER = ("turn", "role", "text")
 _SEGMENT = ("conv_id", "segment")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_LEGAL_NEIGHBOURS = ("su", "ua", "au")
-# Only the gaps between wild turn numbers can reach the largest long.
-_LARGEST = 2**63 - 1
 _MOVES = "moves array<array<long>>"
 _BOUNDS = "position long, start long, end long"
 _EDITS = """step long, edit string, cost long, turn long, role string, fault string,
     new_role string, text string"""
-_REPORT = """gaps long, blank long, duplicate long, truncated long, illegal long, cost long,
-    audit string, repaired_sha256 string"""
 
 
 def repair_conversations(
@@ -94,17 +86,6 @@ def repaired_turns(edits: DataFrame) -> DataFrame:
     return kept.select(*_SEGMENT, "step", F.col("new_role").alias("role"), "text")
 
 
-def repair_report(edits: DataFrame) -> DataFrame:
-    """Per conversation: what was wrong, the repair's `cost` and `audit` trail, and a digest.
-
-    `gaps` counts missing turn numbers, and `illegal` the neighbours that may not follow each other.
-    The SHA-256 covers the lines "role:text" of the repaired turns. It cannot be computed in parts,
-    so a conversation streams through one task, which keeps only the audit's letter of each turn.
-    """
-    in_order = edits.repartition("conv_id").sortWithinPartitions(*_SEGMENT, "step")
-    return map_sorted_groups(in_order, ["conv_id"], _reported, _REPORT)
-
-
 def _fault(seen_before: Column) -> Column:
     last = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     unfinished = ~last.isin(".", "!", "?")
@@ -195,24 +176,3 @@ def _edited(rows: Iterable[dict], editor: Editor) -> Iterator[tuple]:
                 given = turn["turn"], turn["role"], turn["fault"]
                 cost = costs.of(edit, turn["fault"])
                 yield next(steps), edit, cost, *given, new_role, turn["text"]
-
-
-def _reported(edits: Iterable[dict]) -> Iterator[tuple]:
-    tally, audit, digest = Counter(), bytearray(), sha256()
-    separator, previous = "", None
-    for row in edits:
-        audit += row["edit"].encode()
-        tally["cost"] += row["cost"]
-        if row["edit"] != DELETE:
-            digest.update(f"{separator}{row['new_role']}:{row['text']}".encode())
-            separator = "\n"
-        if row["edit"] == INSERT:
-            continue
-        tally[row["fault"]] += 1
-        if previous:
-            tally["illegal"] += previous["role"][:1] + row["role"][:1] not in _LEGAL_NEIGHBOURS
-            if previous["turn"] is not None:
-                tally["gaps"] += max(row["turn"] - previous["turn"] - 1, 0)
-        previous = row
-    figures = (min(tally[name], _LARGEST) for name in ("gaps", *FAULTS, "illegal", "cost"))
-    yield *figures, audit.decode(), digest.hexdigest()

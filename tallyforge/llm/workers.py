@@ -24,7 +24,7 @@ BLOCK_BYTES = 1 << 20
 # How many different words a task counts before it passes the counts on.
 _COUNTED_WORDS = 650_000
 # How many rows of a stream are Python objects at a time.
-_STREAMED_ROWS = 512
+_STREAMED_ROWS = 128
 
 # Parquet options for tables of large rows. By default a page has at least 100 rows, and a reader
 # takes 4096 at once unless their row group ends sooner.
@@ -111,8 +111,8 @@ def map_sorted_groups(
 ) -> DataFrame:
     """The key and the `columns` of whatever `compute` makes of the rows of each group.
 
-    The rows must already be partitioned and sorted by group. They arrive one by one, so a group
-    need not fit into memory.
+    A group is a run of neighbouring rows with one key, so partition and sort them first. They
+    arrive one by one, so a group need not fit into memory.
     """
     output = StructType([*(rows.schema[name] for name in by), *StructType.fromDDL(columns)])
     schema, key_of = to_arrow_schema(output), itemgetter(*by)

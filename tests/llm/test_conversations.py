@@ -6,9 +6,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.llm.conversations import repair_conversations, repair_report, repaired_turns
+from tallyforge.llm.conversations import repair_conversations, repaired_turns
+from tallyforge.llm.repair_report import repair_report
 from tallyforge.llm.turn_edits import OPENING, Costs, Editor, Shape
 from tallyforge.sources.tables import small_table
+from tallyforge.sources.workspace import materialize
 from tests.llm.plain_repair import cheapest_repair, plain_reports
 from tests.support import assert_same_rows
 
@@ -47,8 +49,10 @@ def test_reports_match_a_plain_search_however_conversations_are_cut(
     rows = [row for conv_id in range(150) for row in chatter(conv_id, 1 + conv_id % 10, chance)]
     rows += [*chatter(-1, 400, chance), *chatter(None, 30, chance), *rows[:40]]
     rows += [(900, 0, "user", "la " * 200_000 + "?"), *[(901, None, None, None)] * 20]
-    edits = repair_conversations(as_log(spark, rows), segment_turns=segment_turns)
-    assert_same_rows(repair_report(edits), plain_reports(rows))
+    edits = materialize(repair_conversations(as_log(spark, rows), segment_turns=segment_turns))
+    expected = plain_reports(rows)
+    for laid_out in (edits, edits.repartition(3)):
+        assert_same_rows(repair_report(laid_out), expected)
     sizes = edits.where("edit != 'I'").groupBy("conv_id", "segment").count()
     assert sizes.agg(F.max("count")).first()[0] == min(segment_turns, 400)
 
