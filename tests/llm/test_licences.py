@@ -2,6 +2,8 @@ import re
 import time
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallyforge.llm.licence_expressions import evaluate
 from tallyforge.llm.licences import PHRASES, TAG, scan_licences
@@ -66,6 +68,23 @@ def test_expressions_follow_precedence_and_brackets(expression, families, restri
     assert evaluate(expression.encode()) == (set(families.split()), restriction)
 
 
+def joined(left: tuple, operator: str, right: tuple) -> tuple[str, float]:
+    """Two expressions with their restrictions as one, with brackets only around choices."""
+    texts, restrictions = zip(left, right)
+    sides = (f"({text})" if operator == "AND" and " OR " in text else text for text in texts)
+    return f" {operator} ".join(sides), (max if operator == "AND" else min)(restrictions)
+
+
+LICENCES = [("MIT", 0.1), ("MPL-2.0", 0.4), ("AGPL-3.0", 0.7), ("GPL WITH Font-exception", 0.45)]
+OPERATORS = st.sampled_from(["AND", "OR"])
+
+
+@given(st.recursive(st.sampled_from(LICENCES), lambda one: st.builds(joined, one, OPERATORS, one)))
+def test_an_expression_has_the_restriction_of_the_tree_that_it_was_written_from(written):
+    text, restriction = written
+    assert evaluate(text.encode()).restriction == pytest.approx(restriction)
+
+
 def test_reserved_rights_bind_only_where_no_licence_is_granted(spark):
     # A made-up copyright line, alone and at the head of licences.
     header = "Copyright 2020 Example Works. All rights reserved.\n"

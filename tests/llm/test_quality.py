@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import regex
 from pyspark.sql import functions as F
 
 from tallyforge.llm import quality
@@ -26,10 +27,21 @@ def measured(text: str | None) -> tuple:
     )
 
 
+def is_prose(text: str | None) -> bool:
+    words, characters, symbols, repeated_lines, _, base_failed = measured(text)
+    return not base_failed and (
+        symbols <= words / 10
+        and repeated_lines <= max(0.3 * sum(map(bool, map(words_of, text.split("\n")))), 2)
+        and 2 <= characters / words <= 12
+        and len(regex.findall(r"\p{Lu}", text)) <= characters / 2
+        and len(regex.findall(r"[\pL\pM]", text)) >= characters / 2
+    )
+
+
 def test_measures_match_plain_counting(spark, corpus, documents):
     verdicts = quality_verdicts(spark, corpus.dir).collect()
-    expected = [(doc_id, *measured(text)) for doc_id, text in documents]
-    assert_same_rows([row[:-1] for row in verdicts], expected)
+    expected = [(doc_id, *measured(text), is_prose(text)) for doc_id, text in documents]
+    assert_same_rows(verdicts, expected)
     assert not any(row.kept for row in verdicts if row.base_failed)
 
 
