@@ -8,7 +8,7 @@ from tallyforge.llm.stripes import count_stripes, extensions
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import with_rank
 from tallyforge.operators.sizing import spread
-from tallyforge.sources.workspace import materialize
+from tallyforge.sources.workspace import materialize_compact
 
 NO_LANGUAGE = "und"
 MIN_COUNT = 100
@@ -47,7 +47,7 @@ def score_phrases(stripes: DataFrame, subsumed_percent: int = 100) -> DataFrame:
     """
     commonest = F.max(F.array_max(F.map_values("next"))).alias("longer")
     merged = stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("total"), commonest)
-    prefixes = materialize(merged)
+    prefixes = materialize_compact(merged)
     totals = prefixes.select("lang", "prefix", "total")
 
     # A longer phrase is never commoner than the one on the way to it that adds a single word.
@@ -57,19 +57,21 @@ def score_phrases(stripes: DataFrame, subsumed_percent: int = 100) -> DataFrame:
     by_first_word = phrases.select("lang", _words(1 - n_words), "count")
     longer = by_last_word.union(by_first_word).groupBy("lang", "phrase")
     kept = phrases.join(longer.agg(F.max("longer").alias("longer")), ["lang", "phrase"], "left")
-    kept = materialize(kept.where(f"100 * coalesce(longer, 0) < {subsumed_percent} * count"))
+    is_subsumed = 100 * F.zeroifnull("longer") >= subsumed_percent * F.col("count")
+    kept = materialize_compact(kept.where(~is_subsumed))
 
     cut = F.col("cut")
     cuts = kept.withColumn("cut", F.explode(F.sequence(F.lit(1), n_words - 1)))
     for name, part in ("left_count", _words(cut)), ("right_count", _words(cut - n_words)):
         counts = totals.withColumnRenamed("total", name)
-        cuts = materialize(lookup_join(cuts.withColumn("prefix", part), counts, ["lang", "prefix"]))
-    sizes = materialize(totals.where("prefix = ''").selectExpr("lang", "total AS lang_words"))
+        counted = lookup_join(cuts.withColumn("prefix", part), counts, ["lang", "prefix"])
+        cuts = materialize_compact(counted)
+    sizes = materialize_compact(totals.where("prefix = ''").selectExpr("lang", "total lang_words"))
     score = F.expr(
         f"(count::decimal(19) * lang_words * {_SCALE}) div (left_count::decimal(19) * right_count)"
     )
     weakest = F.min(F.struct(score.alias("score"), "cut", "left_count", "right_count"))
-    return materialize(
+    return materialize_compact(
         lookup_join(cuts, sizes, ["lang"])
         .groupBy("lang", "phrase", "count", "lang_words")
         .agg(weakest.alias("weakest"))

@@ -6,9 +6,8 @@ Prefixes grow by a word per pass, for only frequent phrases can be part of a lon
 The stripe of a common prefix is cut into slices by the next word, so no task gets all of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
+from tallyforge.llm.bundles import bucket_count, bundled, numbers_in, runs, word_hashes, words_in
 from tallyforge.llm.workers import BLOCK_BYTES, Batches, arrow_schema, small_batches, text_blocks
-from tallyforge.operators.sizing import input_splits, task_count
+from tallyforge.operators.sizing import input_splits
 from tallyforge.sources.workspace import materialize
 
 # No phrase reaches across one of these marks.
@@ -30,17 +29,16 @@ SKETCH_CELLS = 1 << 24
 # A stripe counts under this key whatever cannot extend the prefix to a frequent phrase.
 _STOP = b"\n"
 _PLAIN = bytes.maketrans(PIECE_ENDS + b"\t", _STOP * len(PIECE_ENDS) + b" ").lower()
-_KEY = ["lang", "prefix", "slice"]
-_PACKED = "lang binary, prefix binary, slice long, words binary, counts binary"
-_MERGED = "lang binary, prefix binary, slice long, total long, next map<binary, long>"
-# A stripe that is cut into n slices numbers them from n, so this one is not cut.
-_WHOLE = 1
-# A slice counts at most about the words of so much input, and a quarter of one task's share.
-_SLICE_BYTES, _SLICES_PER_TASK = 16 * BLOCK_BYTES, 4
+# A stripe's key is its slice, its language in hexadecimal and its prefix, with tabs between. The n
+# slices of a stripe are numbered from n, so a key that begins like this is of an uncut stripe.
+_WHOLE = b"1\t"
+_BUNDLE = "bucket long, keys binary, sizes binary, words binary, counts binary"
+_MERGED = "key binary, total long, next map<binary, long>"
+_SLICES_PER_BUCKET = 4
 _TEXT_BYTES = 4 * BLOCK_BYTES
 _CELLS_PER_PHRASE = 64
-# A phrase's hash takes in one word's XXH64 after another, with Spark's seed, shifting in between.
-_SEED, _SHIFT = 42, 5
+# A phrase's hash takes in one word's hash after another, shifting by so many bits in between.
+_SHIFT = 5
 
 
 def count_stripes(
@@ -48,20 +46,21 @@ def count_stripes(
 ) -> DataFrame:
     """The merged stripes of a table of `lang` and `text`, both as bytes and never null.
 
-    One row per `lang`, `prefix` and `slice`. The slices' `total`s add up to the occurrences of the
+    One row per `lang`, `prefix` and slice. The slices' `total`s add up to the occurrences of the
     prefix, or of all words for the empty one; `next` keeps the words that follow `min_count` times.
     Every prefix that frequent and shorter than `max_words` is there, and a few rarer ones may be.
     """
     spark = texts.sparkSession
-    slices = max(_SLICES_PER_TASK * task_count(spark), input_splits(texts, _SLICE_BYTES))
+    buckets = bucket_count(texts)
+    slices = buckets * _SLICES_PER_BUCKET
     sketches = [np.array([slices.bit_length()], np.uint8)]
     with small_batches(spark, _TEXT_BYTES):
-        levels = [_merged(texts, sketches, min_count)]
+        levels = [_merged(texts, sketches, buckets, min_count)]
         (words,) = levels[0].agg(F.sum("total")).first()
         while len(levels) < max_words and (phrases := extensions(levels[-1]).count()):
             cells = min(_CELLS_PER_PHRASE * phrases, sketch_cells)
             sketches.append(_sketch(extensions(levels[-1]), cells, words / slices))
-            levels.append(_merged(texts, sketches, min_count))
+            levels.append(_merged(texts, sketches, buckets, min_count))
     return reduce(DataFrame.union, levels)
 
 
@@ -72,26 +71,28 @@ def extensions(stripes: DataFrame) -> DataFrame:
     return entries.select("lang", phrase.alias("phrase"), "count")
 
 
-def _merged(texts: DataFrame, sketches: list[np.ndarray], min_count: int) -> DataFrame:
+def _merged(texts: DataFrame, sketches: list, buckets: int, min_count: int) -> DataFrame:
     """One pass, for the prefixes as long as the phrases of the last sketch."""
     shared = texts.sparkSession.sparkContext.broadcast(sketches)
-    packed, merged = arrow_schema(_PACKED), arrow_schema(_MERGED)
+    bundle, merged = arrow_schema(_BUNDLE), arrow_schema(_MERGED)
 
     def built(batches: Batches) -> Batches:
         for langs, block in text_blocks(batches, _TEXT_BYTES):
-            yield _Block(langs, block).stripes(shared.value).packed().cast(packed)
+            stripes, homes = _Block(langs, block).stripes(shared.value, buckets)
+            yield pa.record_batch(stripes.in_bundles(homes), schema=bundle)
 
-    def added(batches: Batches) -> Batches:
-        unfinished = []
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         for batch in batches:
-            rows = pa.concat_batches([*(one.packed() for one in unfinished), batch])
-            finished, *unfinished = _Stripes.summed(rows).without_last()
-            yield finished.trimmed(min_count).cast(merged)
-        yield from (one.trimmed(min_count).cast(merged) for one in unfinished)
-
-    in_order = texts.mapInArrow(built, _PACKED).repartition(*_KEY).sortWithinPartitions(_KEY)
-    as_text = {name: F.col(name).cast("string") for name in ("lang", "prefix")}
-    stripes = materialize(in_order.mapInArrow(added, _MERGED).withColumns(as_text))
+            parts.append(_Stripes.unbundled(batch))
+            if sum(len(part.counts) for part in parts) > 3 * len(parts[0].counts):
+                parts = [_Stripes.summed(parts)]
+        yield _Stripes.summed(parts).trimmed(min_count).cast(merged)
+
+    summed = texts.mapInArrow(built, _BUNDLE).groupBy("bucket").applyInArrow(added, _MERGED)
+    lang, prefix = (F.expr(f"split_part(string(key), char(9), {part})") for part in (2, 3))
+    named = F.unhex(lang).cast("string").alias("lang"), prefix.alias("prefix")
+    stripes = materialize(summed.select(*named, "total", "next"))
     shared.destroy()
     return stripes
 
@@ -107,63 +108,59 @@ def _sketch(frequent: DataFrame, cells: int, slice_words: float) -> np.ndarray:
 
     cell = F.pmod(F.aggregate(F.split("phrase", " "), F.xxhash64("lang"), with_word), cells)
     mark = 1 + F.ceil(F.log2(F.ceil(F.max("count") / slice_words)))
-    marked = frequent.groupBy(cell.cast("int")).agg(mark.cast("byte")).toArrow()
+    marked = frequent.groupBy(cell.cast("int")).agg(mark.cast("byte"))
+    marked = marked.coalesce(input_splits(frequent)).toArrow()
     sketch = np.zeros(cells, np.uint8)
     sketch[marked[0].to_numpy()] = marked[1].to_numpy()
     return sketch
 
 
 class _Stripes(NamedTuple):
-    """Many stripes side by side. Each row of `keys` owns the entries between two `bounds`."""
+    """Many stripes side by side: each of the `keys` has as many entries as its size says."""
 
-    keys: pa.RecordBatch
-    bounds: np.ndarray
+    keys: pa.Array
+    sizes: np.ndarray
     words: pa.Array
     counts: np.ndarray
 
     @classmethod
-    def summed(cls, rows: pa.RecordBatch) -> "_Stripes":
-        """Packed stripes, sorted by key, with those of one key added elementwise."""
-        changes = (pc.not_equal(rows[name][1:], rows[name][:-1]) for name in _KEY)
-        opens = np.append(True, reduce(pc.or_, changes).to_numpy(zero_copy_only=False))
-        lists = pc.split_pattern(rows["words"], b" ")
-        words = lists.values.dictionary_encode()
-        owners = (np.cumsum(opens) - 1)[lists.value_parent_indices().to_numpy()]
+    def summed(cls, parts: Sequence["_Stripes"]) -> "_Stripes":
+        """All these stripes, with those of one key added elementwise."""
+        keys, sizes, words, counts = zip(*parts)
+        keys, words = (pa.concat_arrays(one).dictionary_encode() for one in (keys, words))
+        owners = keys.indices.to_numpy().astype(np.int64).repeat(np.concatenate(sizes))
         entries = owners * len(words.dictionary) + words.indices.to_numpy()
-
         entries, places = np.unique(entries, return_inverse=True)
-        (parts,) = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows["counts"]), b"")
-        counts = np.zeros(len(entries), np.int64)
-        np.add.at(counts, places, np.frombuffer(parts.as_buffer(), np.int64))
+        sums = np.zeros(len(entries), np.int64)
+        np.add.at(sums, places, np.concatenate(counts))
         owners, numbers = np.divmod(entries, len(words.dictionary))
-        bounds = owners.searchsorted(np.arange(opens.sum() + 1))
-        return cls(rows.select(_KEY).filter(opens), bounds, words.dictionary.take(numbers), counts)
-
-    def packed(self) -> pa.RecordBatch:
-        """One row per stripe, whose words and counts are each a single value to the shuffle."""
-        bounds = self.bounds.astype(np.int32)
-        words = pc.binary_join(pa.ListArray.from_arrays(bounds, self.words), b" ")
-        buffers = None, pa.py_buffer(bounds * self.counts.itemsize), pa.py_buffer(self.counts)
-        counts = pa.Array.from_buffers(pa.binary(), len(self.keys), buffers)
-        return self.keys.append_column("words", words).append_column("counts", counts)
-
-    def without_last(self) -> tuple["_Stripes", "_Stripes"]:
-        """All stripes but the last, and the last."""
-        cut = self.bounds[-2]
-        return (
-            _Stripes(self.keys[:-1], self.bounds[:-1], self.words[:cut], self.counts[:cut]),
-            _Stripes(self.keys[-1:], self.bounds[-2:] - cut, self.words[cut:], self.counts[cut:]),
-        )
+        return cls(keys.dictionary, np.bincount(owners), words.dictionary.take(numbers), sums)
+
+    @classmethod
+    def unbundled(cls, rows: pa.RecordBatch) -> "_Stripes":
+        """The stripes in these bundles."""
+        sizes, counts = (numbers_in(rows[name], np.int64) for name in ("sizes", "counts"))
+        return cls(words_in(rows["keys"]), sizes, words_in(rows["words"]), counts)
+
+    def in_bundles(self, homes: np.ndarray) -> list:
+        """One row for the stripes of each ascending bucket; most are too short to go alone."""
+        buckets, stripes = runs(homes)
+        entries = self._bounds()[stripes]
+        return [buckets, *map(bundled, self, (stripes, stripes, entries, entries))]
 
     def trimmed(self, min_count: int) -> pa.RecordBatch:
-        """The `total` and the frequent entries of each stripe that may be of a frequent prefix."""
-        totals = np.diff(np.cumulative_sum(self.counts, include_initial=True)[self.bounds])
+        """The total and the frequent entries of each stripe that may be of a frequent prefix."""
+        totals = np.add.reduceat(self.counts, self._bounds()[:-1])
         is_word = pc.not_equal(self.words, _STOP).to_numpy(zero_copy_only=False)
         kept = np.flatnonzero(is_word & (self.counts >= min_count))
-        bounds = kept.searchsorted(self.bounds).astype(np.int32)
+        bounds = kept.searchsorted(self._bounds()).astype(np.int32)
         frequent = pa.MapArray.from_arrays(bounds, self.words.take(kept), self.counts[kept])
-        rows = self.keys.append_column("total", pa.array(totals)).append_column("next", frequent)
-        return rows.filter((totals >= min_count) | (self.keys["slice"].to_numpy() != _WHOLE))
+        is_rare = pc.and_(pc.starts_with(self.keys, _WHOLE), totals < min_count)
+        rows = pa.record_batch({"key": self.keys, "total": totals, "next": frequent})
+        return rows.filter(pc.invert(is_rare))
+
+    def _bounds(self) -> np.ndarray:
+        return np.cumulative_sum(self.sizes, include_initial=True)
 
 
 class _Block:
@@ -177,36 +174,39 @@ class _Block:
         self._vocabulary, self._words = words.dictionary, words.indices.to_numpy()
         self._names = langs.dictionary
         self._langs = langs.indices.take(lists.value_parent_indices().filter(is_word)).to_numpy()
-        self._hashes, self._stop = _hashes(self._vocabulary), self._words[-1]
+        self._hashes, self._stop = word_hashes(self._vocabulary), self._words[-1]
 
-    def stripes(self, sketches: Sequence[np.ndarray]) -> _Stripes:
-        """The stripes of the prefixes that pass the sketches of 0, 1, 2 and more words."""
+    def stripes(self, sketches: Sequence[np.ndarray], buckets: int) -> tuple[_Stripes, np.ndarray]:
+        """Those of the prefixes that pass the sketches of 0, 1 and more words, by bucket."""
         length = len(sketches) - 1
-        places, marks = self._after_prefixes(sketches)
-        following = np.where(self._can_grow(places), self._words[places], self._stop)
-        if not length:
-            is_word = following != self._stop
-            places, marks, following = places[is_word], marks[is_word], following[is_word]
-
-        prefixes = self._langs[places].astype(np.int64)
-        for back in range(1, length + 1):
-            prefixes = _numbered(prefixes * len(self._vocabulary) + self._words[places - back])
+        places, digests, marks = self._after_prefixes(sketches)
+        following = self._words[places]
+        if length:
+            following[~self._can_grow(places)] = self._stop
         parts = 1 << marks.astype(np.int64) - 1
         slices = parts + (self._hashes[following] & parts - 1)
-        owners = _numbered(slices * len(places) + prefixes)
-        entries, counts = np.unique(owners * len(self._vocabulary) + following, return_counts=True)
 
+        owners = _numbered(slices * len(self._names) + self._langs[places])
+        for back in range(1, length + 1):
+            owners = _numbered(owners * len(self._vocabulary) + self._words[places - back])
         examples = np.empty(owners.max(initial=-1) + 1, np.int64)
         examples[owners] = np.arange(len(places))
-        langs = self._names.take(self._langs[places[examples]])
-        keys = [langs, self._phrases_before(places[examples], length), pa.array(slices[examples])]
-        owners, numbers = np.divmod(entries, len(self._vocabulary))
-        bounds = owners.searchsorted(np.arange(len(examples) + 1))
-        return _Stripes(pa.record_batch(keys, _KEY), bounds, self._vocabulary.take(numbers), counts)
+        homes = (digests[examples] % buckets + slices[examples]) % buckets
+        order = homes.argsort(kind="stable")
+        keys = self._keys(places[examples[order]], slices[examples[order]], length)
 
-    def _after_prefixes(self, sketches: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The places that follow a prefix of which every part may be frequent, and its mark."""
-        places, digests = np.arange(len(self._words)), _hashes(self._names)[self._langs]
+        entries = order.argsort()[owners] * len(self._vocabulary) + following
+        entries, counts = np.unique(entries, return_counts=True)
+        owners, numbers = np.divmod(entries, len(self._vocabulary))
+        stripes = _Stripes(keys, np.bincount(owners), self._vocabulary.take(numbers), counts)
+        return stripes, homes[order]
+
+    def _after_prefixes(self, sketches: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Where each prefix whose parts may all be frequent ends, with its hash and its mark."""
+        places = np.arange(len(self._words))
+        if len(sketches) == 1:
+            places = places[self._words != self._stop]
+        digests = word_hashes(self._names)[self._langs[places]]
         marks = sketches[0].repeat(len(places))
         for sketch in sketches[1:]:
             growing = self._can_grow(places)
@@ -214,21 +214,20 @@ class _Block:
             digests = digests[growing] >> _SHIFT ^ self._hashes[self._words[places - 1]]
             marks = sketch[digests % len(sketch)]
             places, digests, marks = (one[marks > 0] for one in (places, digests, marks))
-        return places, marks
+        return places, digests, marks
 
     def _can_grow(self, places: np.ndarray) -> np.ndarray:
         """A prefix and its next word can be frequent only if they also are without the first."""
         return (np.diff(places, append=-1) == 1) & (self._words[places] != self._stop)
 
-    def _phrases_before(self, places: np.ndarray, length: int) -> pa.Array:
+    def _keys(self, places: np.ndarray, slices: np.ndarray, length: int) -> pa.Array:
         words = [self._vocabulary.take(self._words[places - back]) for back in range(length, 0, -1)]
-        return pc.binary_join_element_wise(*words, b" ") if words else pa.repeat(b"", len(places))
+        prefixes = pc.binary_join_element_wise(*words, b" ") if words else b""
+        names = pa.array([name.hex() for name in self._names.to_pylist()], pa.binary())
+        numbers = pa.array(slices).cast(pa.string()).cast(pa.binary())
+        langs = names.take(self._langs[places])
+        return pc.binary_join_element_wise(numbers, langs, prefixes, b"\t")
 
 
 def _numbered(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    digests = map(xxh64_intdigest, words.to_numpy(zero_copy_only=False), repeat(_SEED))
-    return np.fromiter(digests, np.uint64).view(np.int64)
