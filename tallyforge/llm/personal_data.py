@@ -188,10 +188,10 @@ def _slot_fillers(
     anywhere = possible_matches(keyed_texts(docs).select(_each_token("text")), fillers, ["value"])
     weighed = fillers.join(anywhere.groupBy("value").agg(F.count("*").alias("total")), "value")
     confidence = F.expr("round(remaining * count / total, 8)")
-    chosen = materialize(weighed.where(confidence >= bootstrap.min_confidence))
-    tokens = materialize(lookup_join(found, chosen, ["pattern", "value"]).select("doc", "turn"))
+    chosen = materialize_compact(weighed.where(confidence >= bootstrap.min_confidence))
+    tokens = lookup_join(found, chosen, ["pattern", "value"]).select("doc", "turn")
     return (
-        locate_tokens(docs, tokens)
+        locate_tokens(docs, materialize_compact(tokens))
         .join(mentions, ["doc", "start"], "anti")
         .join(mentions, ["doc", "end"], "anti")
     )
@@ -211,7 +211,7 @@ def _still_sure(trusted: DataFrame, tallies: DataFrame, bootstrap: Bootstrap) ->
         "remaining", F.expr(f"round(confidence * {share}, 8)")
     )
     sure = weighed.where(F.col("remaining") >= bootstrap.min_confidence)
-    return materialize(sure.drop("new_values", "new_uses"))
+    return materialize_compact(sure.drop("new_values", "new_uses"))
 
 
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
