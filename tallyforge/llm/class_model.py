@@ -23,11 +23,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.sql import constant_array
+from tallyforge.llm.bundles import bucket_count, bundled, numbers_in, words_in
 from tallyforge.llm.exchange import END, FIXED, RARE, Clustering, exchange_clustering
+from tallyforge.llm.lexicon import ANSWER, DEALT, dealt, each_row, look_up
 from tallyforge.llm.workers import (
     LARGE_ROWS,
     Batches,
@@ -36,7 +37,6 @@ from tallyforge.llm.workers import (
     text_blocks,
     word_index,
 )
-from tallyforge.operators.joins import lookup_join, possible_matches
 from tallyforge.sources.workspace import materialize, release
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,11 @@ _SPELLING = {END: b"\n", RARE: b" "}
 _PLAIN = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ").lower()
 # A task adds up the word counts of so many blocks before it passes them on.
 _COUNTED_BLOCKS = 24
-_OTHERS = "others array<struct<word: binary, history: int, follower: int>>"
+# The classes around a token, and an infrequent token with its place among its block's such words.
+_CONTEXT = np.dtype([("history", "i2"), ("follower", "i2")])
+_OCCURRENCE = np.dtype([("word", "i4"), ("context", _CONTEXT)])
+_OTHERS = "words binary, occurrences binary"
+_SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
 # Transitions are smoothed as if each class had been followed by this many average tokens more.
 _PRIOR_TOKENS = 200
 
@@ -107,61 +111,59 @@ class ClassModel:
         its own, whatever its id.
         """
         steps = self.log_steps()
-        sums, row = self._score_as_unknown(docs, steps), F.monotonically_increasing_id()
         with small_batches(docs.sparkSession):
-            rough = materialize(sums.withColumn("row", row), **LARGE_ROWS)
-        gains_in = constant_array((steps - steps[:, [RARE]]).ravel(), "double")
-        gains_out = constant_array((steps - steps[RARE]).ravel(), "double")
-        gain = (
-            gains_in[F.col("history") * len(steps) + F.col("class")]
-            + gains_out[F.col("class") * len(steps) + F.col("follower")]
-        )
-        corrections = (
-            _in_own_classes(_occurrences(rough), self.others)
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("more_known"),
-                F.sum(F.log10(F.col("count") + 1)).alias("more_counts"),
-                F.sum(gain).alias("more_steps"),
-            )
-        )
-        summed = rough.drop("others").join(corrections, "row", "left")
-        log_counts = F.col("log_counts") + F.zeroifnull("more_counts")
-        score = log_counts + F.col("log_steps") + F.zeroifnull("more_steps")
+            blocks = _stored(self._sums_of_frequent_words(docs, steps))
+
+        def completed(row: pa.Table, answers: np.ndarray) -> pa.Table:
+            sums = pa.Table.from_struct_array(row["documents"][0].values)
+            tokens = _Resolved.of(row, answers)
+            owners = np.arange(len(sums)).repeat(sums["n_others"])
+            onward = steps[tokens.own, tokens.follower] * (tokens.follower != RARE)
+            more = {
+                "n_known": tokens.counts > 0,
+                "log_counts": np.log10(tokens.counts + 1),
+                "log_steps": steps[tokens.history, tokens.own] + onward,
+            }
+            totals = {name: sums[name].to_numpy().copy() for name in more}
+            for name, amounts in more.items():
+                np.add.at(totals[name], owners, amounts.astype(totals[name].dtype))
+            return pa.table({"doc_id": sums["doc_id"], "n_tokens": sums["n_tokens"], **totals})
+
+        log_counts = F.col("log_counts")
+        score = log_counts + F.col("log_steps")
         log_total = float(np.log10(self.train_tokens + self.sizes.sum() + 1))
-        return summed.select(
+        return look_up(blocks, self.others, completed, _SUMS).select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
+            "n_known",
             score.alias("score"),
             F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
             (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
         )
 
-    def _score_as_unknown(self, docs: DataFrame, steps: np.ndarray) -> DataFrame:
-        """Each document's sums as if only the frequent words were known, and its other words."""
+    def _sums_of_frequent_words(self, docs: DataFrame, steps: np.ndarray) -> DataFrame:
+        """Per block: its other words, and its `documents`' sums over what needs none of them."""
         index = word_index(docs.sparkSession, self.words)
-        counts, classes = self.counts, self.clustering.classes
+        counts, classes, steps = self.counts, self.clustering.classes, _without_rare(steps)
 
         def scored(batches: Batches) -> Batches:
             log_counts = np.log10(counts + 1)
             for doc_ids, block in _numbered(batches, index):
                 sequence = classes[block.numbers]
-                histories = np.roll(sequence, 1).astype(np.int32)
-                offsets = np.cumulative_sum(block.sums(block.numbers == RARE), include_initial=True)
-                yield pa.record_batch(
-                    {
-                        "doc_id": doc_ids,
-                        "n_tokens": block.sums(np.ones(len(sequence), np.int64)),
-                        "n_known": block.sums(counts[block.numbers] > 0),
-                        "log_counts": block.sums(log_counts[block.numbers]),
-                        "log_steps": block.sums(steps[histories, sequence]),
-                        "others": pa.ListArray.from_arrays(offsets, block.others_in(sequence)),
-                    }
-                )
-
-        columns = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
-        return raw_texts(docs).mapInArrow(scored, f"{columns}, {_OTHERS}")
+                sums = {
+                    "doc_id": doc_ids,
+                    "n_tokens": block.sums(np.ones(len(sequence), np.int64)),
+                    "n_known": block.sums(counts[block.numbers] > 0),
+                    "log_counts": block.sums(log_counts[block.numbers]),
+                    "log_steps": block.sums(steps[np.roll(sequence, 1), sequence]),
+                    "n_others": block.sums(block.numbers == RARE),
+                }
+                documents = pa.record_batch(sums).to_struct_array()
+                in_one_row = pa.ListArray.from_arrays([0, len(documents)], documents)
+                yield block.others(classes).append_column("documents", in_one_row)
+
+        columns = f"{_OTHERS}, documents array<struct<{_SUMS}, n_others long>>"
+        return raw_texts(docs).mapInArrow(scored, columns)
 
 
 def fit_class_model(docs: DataFrame, training: Training = Training()) -> ClassModel:
@@ -172,7 +174,7 @@ def fit_class_model(docs: DataFrame, training: Training = Training()) -> ClassMo
 
 def _fit(docs: DataFrame, training: Training) -> ClassModel:
     vocabulary = materialize(_vocabulary(docs))
-    total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    (total,) = vocabulary.agg(F.zeroifnull(F.sum("count"))).first()
     is_frequent = (F.col("count") >= max(training.min_count, training.min_share * total)) | (
         F.col("word") == _SPELLING[END]
     )
@@ -180,57 +182,88 @@ def _fit(docs: DataFrame, training: Training) -> ClassModel:
     ends = found.pop(_SPELLING[END], 0)
     ranked = sorted(found, key=lambda word: (-found[word], word))
     words, counts = [*_SPELLING.values(), *ranked], np.array([ends, 0, *map(found.get, ranked)])
+    release(vocabulary)
 
     width = FIXED + training.classes
-    row = F.monotonically_increasing_id()
-    streams = materialize(_streams(docs, words).withColumn("row", row), **LARGE_ROWS)
+    streams = materialize(_streams(docs, words), **LARGE_ROWS)
     limits = training.max_sweeps, training.tolerance
     clustering = exchange_clustering(streams, len(words), width, *limits)
     if not clustering.converged:
         log.warning("Word classes still moved when the sweeps ended; gains: %s", clustering.gains)
 
-    infrequent, pairs = vocabulary.where(~is_frequent), clustering.pairs.copy()
-    movable = infrequent.where(F.col("count") >= training.min_count)
-    class_of = constant_array(clustering.classes.tolist(), "int")
-    occurrences = materialize(
-        possible_matches(_occurrences(streams), movable, ["word"]).withColumns(
-            {side: class_of[F.col(side)] for side in ("history", "follower")}
-        )
-    )
+    def others(batches: Batches) -> Batches:
+        return (_Block.of(row).others(clustering.classes) for row in each_row(batches))
+
+    blocks = _stored(streams.mapInArrow(others, _OTHERS))
     release(streams)
-    moved = materialize(_moved_words(occurrences, pairs, training.min_count))
-    placed = materialize(infrequent.join(moved, "word", "left").fillna({"class": RARE}))
-    release(vocabulary)
+    placed = materialize(_place_others(blocks, clustering.pairs, training.min_count))
+    pairs = _without_rare(clustering.pairs) + _pairs_of_others(blocks, placed, width)
+    release(blocks)
 
     sizes = np.bincount(clustering.classes[counts > 0], minlength=width)
-    for target, members in moved.groupBy("class").count().collect():
+    for target, members in placed.groupBy("class").count().collect():
         sizes[target] += members
-    sizes[RARE] = distinct - sizes.sum()
-    moves = _in_own_classes(occurrences, moved)
-    counted = moves.groupBy("history", "class", "follower").count().toArrow()
-    history, target, follower, tokens = (column.to_numpy() for column in counted.columns)
-    for own, change in ((RARE, -tokens), (target, tokens)):
-        np.add.at(pairs, (history, own), change)
-        np.add.at(pairs, (own, follower), change)
-    release(occurrences, moved)
     return ClassModel(words, counts, clustering, placed, pairs, sizes)
 
 
 class _Block(NamedTuple):
-    """The tokens of some documents as word numbers, and the spelling of those numbered RARE."""
+    """The tokens of some documents as word numbers. Those numbered RARE are `picks` of `words`."""
 
     numbers: np.ndarray
-    others: pa.Array
+    words: pa.Array
+    picks: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.RecordBatch) -> "_Block":
+        """The block in a row of the streams."""
+        numbers, picks = (numbers_in(row[name], np.int32) for name in ("numbers", "picks"))
+        return cls(numbers, words_in(row["words"]), picks)
 
     def sums(self, per_token: np.ndarray) -> np.ndarray:
         """The sum over each document."""
         return np.add.reduceat(per_token, np.flatnonzero(np.roll(self.numbers, 1) == END))
 
-    def others_in(self, per_token: np.ndarray) -> pa.StructArray:
-        """Each `word` numbered RARE, between the values `history` and `follower`."""
+    def others(self, classes: np.ndarray) -> pa.RecordBatch:
+        """One row with the infrequent `words` and their `occurrences`."""
         places = np.flatnonzero(self.numbers == RARE)
-        around = (per_token[places + step].astype(np.int32) for step in (-1, 1))
-        return pa.StructArray.from_arrays([self.others, *around], ["word", "history", "follower"])
+        occurrences = np.empty(len(places), _OCCURRENCE)
+        occurrences["word"] = self.picks
+        for side, step in ("history", -1), ("follower", 1):
+            occurrences["context"][side] = classes[self.numbers[places + step]]
+        return pa.record_batch({"words": bundled(self.words), "occurrences": bundled(occurrences)})
+
+
+class _Resolved(NamedTuple):
+    """A block's infrequent tokens with their words' `counts` and `own` classes.
+
+    `history` is the predecessor's own class too. An infrequent `follower` is still RARE, as the
+    transition to it is already that token's history.
+    """
+
+    counts: np.ndarray
+    history: np.ndarray
+    own: np.ndarray
+    follower: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.Table, answers: np.ndarray) -> "_Resolved":
+        """Words without an answer are unknown, and so rare."""
+        occurrences = numbers_in(row["occurrences"], _OCCURRENCE)
+        words = np.full(len(occurrences), np.array((0, RARE, 0), ANSWER))
+        words[answers["word"]] = answers
+        found, context = words[occurrences["word"]], occurrences["context"]
+        own = found["class"]
+        history = np.where(context["history"] == RARE, np.roll(own, 1), context["history"])
+        return cls(found["count"], history, own, context["follower"])
+
+
+def _stored(blocks: DataFrame) -> DataFrame:
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
+
+
+def _without_rare(by_classes: np.ndarray) -> np.ndarray:
+    is_frequent = np.arange(len(by_classes)) != RARE
+    return by_classes * np.outer(is_frequent, is_frequent)
 
 
 def _tokens(texts: list[bytes]) -> pa.DictionaryArray:
@@ -262,69 +295,79 @@ def _numbered(batches: Batches, index: Callable[[], dict]) -> Iterator[tuple[pa.
         tokens = _tokens(block)
         spellings, places = tokens.dictionary, tokens.indices.to_numpy()
         known = map(index().get, spellings.to_numpy(zero_copy_only=False), repeat(RARE))
-        numbers = np.fromiter(known, np.int32)[places]
-        yield doc_ids, _Block(numbers, spellings.take(places[numbers == RARE]))
+        numbers = np.fromiter(known, np.int32)
+        is_rare = numbers == RARE
+        picks = (np.cumsum(is_rare, dtype=np.int32) - 1)[places[is_rare[places]]]
+        yield doc_ids, _Block(numbers[places], spellings.filter(is_rare), picks)
 
 
 def _streams(docs: DataFrame, words: list[bytes]) -> DataFrame:
-    """One row per block: its word `numbers`, and its `others` with their neighbours' numbers."""
+    """One row per block, with a bundle for each of its fields."""
     index = word_index(docs.sparkSession, words)
 
     def encoded(batches: Batches) -> Batches:
         for _, block in _numbered(batches, index):
-            others = block.others_in(block.numbers)
-            in_one_row = pa.ListArray.from_arrays([0, len(others)], others)
-            yield pa.record_batch({"numbers": [block.numbers.tobytes()], "others": in_one_row})
-
-    return raw_texts(docs).mapInArrow(encoded, f"numbers binary, {_OTHERS}")
-
+            yield pa.record_batch(list(map(bundled, block)), _Block._fields)
 
-def _occurrences(rows: DataFrame) -> DataFrame:
-    """Each row's `others` in `turn`."""
-    each = rows.select("row", F.posexplode("others").alias("turn", "other"))
-    return each.select("row", "turn", "other.*")
+    return raw_texts(docs).mapInArrow(encoded, "numbers binary, words binary, picks binary")
 
 
-def _in_own_classes(occurrences: DataFrame, placed: DataFrame) -> DataFrame:
-    """The occurrences of the `placed` words, as they leave the rare class from left to right.
-
-    So `history` is the predecessor's own class, while an infrequent `follower` is still rare. The
-    transition between two such words is thereby corrected first at one end and then at the other.
-    """
-    in_order = Window.partitionBy("row").orderBy("turn")
-    adjacent = (F.col("history") == RARE) & (F.lag("turn").over(in_order) == F.col("turn") - 1)
-    history = F.when(adjacent, F.lag("class").over(in_order)).otherwise(F.col("history"))
-    return lookup_join(occurrences, placed, ["word"]).withColumn("history", history)
-
-
-def _moved_words(occurrences: DataFrame, pairs: np.ndarray, min_count: int) -> DataFrame:
-    """The `class` of every infrequent `word` that leaves the rare one.
+def _place_others(blocks: DataFrame, pairs: np.ndarray, min_count: int) -> DataFrame:
+    """The `word`, `count` and `class` of every word that is not frequent.
 
     Such a word is too small to change a class, so its best move is simply to the class under which
     its neighbours are likeliest. None can be a hot key, or it would be frequent.
     """
     likelihoods = [np.log((side + 1) / (side + 1).sum(axis=0)) for side in (pairs, pairs.T)]
+    buckets, sides = bucket_count(blocks), list(_CONTEXT.names)
+
+    def with_contexts(batches: Batches) -> Batches:
+        for row in each_row(batches):
+            tokens = numbers_in(row["occurrences"], _OCCURRENCE)
+            yield dealt(words_in(row["words"]).take(tokens["word"]), tokens["context"], buckets)
 
-    def placed(batches: Batches) -> Batches:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = []
         for batch in batches:
-            *sides, count = (field.to_numpy() for field in batch["contexts"].flatten().flatten())
-            owners, fits = batch["contexts"].value_parent_indices().to_numpy(), 0
-            for neighbours, likelihood in zip(sides, likelihoods):
-                contexts = np.zeros((batch.num_rows, len(pairs)))
-                np.add.at(contexts, (owners, neighbours), count.astype(float))
-                fits += contexts @ likelihood[:, RARE:]
-            best = pa.array(RARE + fits.argmax(axis=1), pa.int32())
-            yield batch.drop_columns("contexts").append_column("class", best)
-
-    contexts = F.collect_list(F.struct("history", "follower", "count"))
-    words = (
-        occurrences.select("word", "history", "follower")
-        .repartition("word")
-        .groupBy("word", "history", "follower")
-        .count()
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"), contexts.alias("contexts"))
-        .where(F.col("count") >= min_count)
-    )
-    classes = words.drop("count").mapInArrow(placed, "word binary, class int")
-    return classes.where(F.col("class") != RARE)
+            contexts = numbers_in(batch["notes"], _CONTEXT)
+            ones = np.ones(len(contexts), np.int64)
+            columns = [words_in(batch["words"]), *(contexts[side] for side in sides), ones]
+            more = pa.table(columns, ["word", *sides, "count"])
+            alike = pa.concat_tables([*seen, more]).group_by(["word", *sides], use_threads=False)
+            seen = [alike.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})]
+        yield _best_classes(seen[0], likelihoods, min_count)
+
+    rows = blocks.mapInArrow(with_contexts, DEALT).groupBy("bucket")
+    return rows.applyInArrow(placed, "word binary, count long, class int")
+
+
+def _best_classes(seen: pa.Table, likelihoods: list[np.ndarray], min_count: int) -> pa.RecordBatch:
+    words, sightings = seen["word"].combine_chunks().dictionary_encode(), seen["count"].to_numpy()
+    owners = words.indices.to_numpy()
+    counts = np.bincount(owners, sightings).astype(np.int64)
+    movable = counts >= min_count
+    used, fits = np.flatnonzero(movable[owners]), 0
+    rows = (np.cumsum(movable) - 1)[owners[used]]
+    for side, likelihood in zip(_CONTEXT.names, likelihoods):
+        contexts = np.zeros((movable.sum(), len(likelihood)), np.int64)
+        np.add.at(contexts, (rows, seen[side].to_numpy()[used]), sightings[used])
+        fits += contexts @ likelihood[:, RARE:]
+    classes = np.full(len(counts), RARE, np.int32)
+    classes[movable] = RARE + fits.argmax(axis=1)
+    return pa.record_batch({"word": words.dictionary, "count": counts, "class": classes})
+
+
+def _pairs_of_others(blocks: DataFrame, placed: DataFrame, width: int) -> np.ndarray:
+    """The transitions into and out of infrequent words, counted by those words' own classes."""
+
+    def counted(row: pa.Table, answers: np.ndarray) -> pa.Table:
+        _, history, own, follower = (part.astype(int) for part in _Resolved.of(row, answers))
+        cells = np.append(history * width + own, (own * width + follower)[follower != RARE])
+        return pa.table(np.unique(cells, return_counts=True), ["cell", "count"])
+
+    moved = placed.where(F.col("class") != RARE)
+    partial = look_up(blocks, moved, counted, "cell long, count long")
+    cells, counts = partial.groupBy("cell").sum("count").toArrow()
+    pairs = np.zeros(width * width, np.int64)
+    pairs[cells.to_numpy()] = counts.to_numpy()
+    return pairs.reshape(width, width)
