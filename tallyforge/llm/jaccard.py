@@ -23,7 +23,7 @@ from tallyforge.llm.divide_skip import InvertedIndex
 from tallyforge.llm.workers import Batches, arrow_schema, as_batch, map_texts, text_blocks
 from tallyforge.operators.components import connected_components
 from tallyforge.operators.joins import lookup_join, possible_matches
-from tallyforge.sources.workspace import materialize, materialize_step, release
+from tallyforge.sources.workspace import materialize, materialize_compact, materialize_step, release
 
 # Odd, so that every word of a shingle keeps its full effect on the hash.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -38,7 +38,7 @@ _LINKS = "a long, b long, shared long, similarity double"
 class Similarity:
     """Documents link if they share `percent` of all their shingles of `shingle_words` words.
 
-    `block_shingles` sets how much a task indexes at once, and has no effect on the results.
+    `block_shingles` limits how much a task indexes at once, and has no effect on the results.
     """
 
     shingle_words: int = 5
@@ -78,10 +78,10 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     members, classes, sets = _screened(docs, similarity)
     roots = materialize_step(_roots, sets, similarity)
     rooted = classes.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    rooted = materialize(rooted.select("digest", "root", "doc.doc_id", "rows"))
+    rooted = materialize_compact(rooted.select("digest", "root", "doc.doc_id", "rows"))
     totals = F.min("doc_id").alias("group_id"), F.sum("rows").alias("group_size")
-    groups = materialize(rooted.groupBy("root").agg(*totals))
-    grouped = materialize(lookup_join(rooted.select("digest", "root"), groups, ["root"]))
+    groups = materialize_compact(rooted.groupBy("root").agg(*totals))
+    grouped = materialize_compact(lookup_join(rooted.select("digest", "root"), groups, ["root"]))
     return lookup_join(members, grouped, ["digest"], "left").select(
         "doc.doc_id",
         F.col("size").alias("n_shingles"),
@@ -135,14 +135,14 @@ def _screened(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     rows = materialize(rows.withColumn("set", F.monotonically_increasing_id()))
     members = materialize(rows.drop("low"))
     firsts = F.min("set").alias("set"), F.min("doc").alias("doc"), F.count("*").alias("rows")
-    classes = materialize(members.where("size > 0").groupBy("digest", "size").agg(*firsts))
+    classes = materialize_compact(members.where("size > 0").groupBy("digest", "size").agg(*firsts))
 
     holders = rows.select("set", F.explode("low").alias("shingle")).groupBy("shingle")
     sole = holders.agg(F.min("set").alias("set"), F.count("*").alias("sets")).where("sets = 1")
     rest = F.col("size") - F.coalesce("count", F.lit(0))
     counted = classes.join(sole.groupBy("set").count(), "set", "left")
     hopeful = counted.where(similarity.suffices(rest, F.col("size"), rest))
-    hopeful = materialize(hopeful.select("doc", "set"))
+    hopeful = materialize_compact(hopeful.select("doc", "set"))
     release(rows)
     return members, classes, materialize_step(_shared_shingles, docs, hopeful, similarity)
 
@@ -161,7 +161,7 @@ def _shared_shingles(docs: DataFrame, chosen: DataFrame, similarity: Similarity)
     whole = materialize(picked.select("set", "text").mapInArrow(shingled, columns))
     sized = whole.withColumn("size", F.size("shingles").cast("long"))
     postings = sized.select("set", "size", F.explode("shingles").alias("shingle"))
-    counts = materialize(postings.groupBy("shingle").count().where("count > 1"))
+    counts = materialize_compact(postings.groupBy("shingle").count().where("count > 1"))
     shared = F.size("shingles").cast("long")
     return (
         lookup_join(postings, counts, ["shingle"])
@@ -194,8 +194,8 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("holders"),
     )
     within_reach = similarity.suffices(left, size, F.col("least_size"))
-    return materialize(
-        lookup_join(postings, materialize(hubs.where("holders > 1")), ["shingle"])
+    return materialize_compact(
+        lookup_join(postings, materialize_compact(hubs.where("holders > 1")), ["shingle"])
         .where(within_reach | (F.col("set") == F.col("hub")))
         .select("hub", "set", F.greatest(size, F.lit(_LEAST_WEIGHT)).alias("weight"))
         .distinct()
@@ -210,7 +210,7 @@ def _roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     groups = _groups(sets, similarity)
     counts = groups.groupBy("hub").agg(_block_count(F.lit(True), similarity).alias("blocks"))
-    crowded = materialize(counts.where("blocks > 1"))
+    crowded = materialize_compact(counts.where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.array(F.pmod(F.xxhash64("set"), blocks))
     homes = F.when(F.col("set") == F.col("hub"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
@@ -221,10 +221,10 @@ def _roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     roots = connected_components(_search(alone, sets, similarity).select("a", "b"))
     if not crowded.isEmpty():
-        labels = roots.toDF("set", "label")
+        labels, hub_labels = roots.toDF("set", "label"), roots.toDF("hub", "hub_label")
         known = lookup_join(groups, crowded, ["hub"]).join(labels, "set", "left")
-        known = lookup_join(materialize(known), roots.toDF("hub", "hub_label"), ["hub"], "left")
-        known = materialize(known.withColumn("label", F.coalesce("label", "set")))
+        known = lookup_join(materialize_compact(known), hub_labels, ["hub"], "left")
+        known = materialize_compact(known.withColumn("label", F.coalesce("label", "set")))
         apart = F.col("label") != F.coalesce("hub_label", "hub")
         further = _search(_block_pairs(known, apart, similarity), sets, similarity)
         roots = connected_components(further.select("a", "b").union(roots))
@@ -249,7 +249,7 @@ def _block_pairs(groups: DataFrame, is_query: Column, similarity: Similarity) ->
     block = F.when(is_query, F.pmod(digest, asking)).otherwise(asking + F.pmod(digest, silent))
     partners = F.when(is_query, asking + silent).otherwise(asking)
     return (
-        lookup_join(groups, materialize(counts.where(asking > 0)), ["hub"])
+        lookup_join(groups, materialize_compact(counts.where(asking > 0)), ["hub"])
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
         .withColumn("queries", F.least("block", "partner"))
         .withColumn("indexed", F.greatest("block", "partner"))
