@@ -25,9 +25,11 @@ SIGNIFICANCE = 0.05
 
 MODEL_COLUMNS = "ar_order differences ma_order has_constant log_likelihood aicc converged".split()
 
-# Series are dealt into batches of about this size, whose fits of one order share each array
-# operation. The orders of a batch are dealt out in turn to a few tasks, which so get equal work.
-_BATCH = 512
+# Series are dealt into batches, whose fits of one order share each array operation. The orders of
+# a batch are dealt out in turn to a few tasks, which so get equal work. Every batch waits for its
+# slowest searches, so batches grow from small to large once there are enough for all cores.
+_SMALL_BATCH, _LARGE_BATCH = 512, 4096
+_FEW_BATCHES = 8
 _TASKS_PER_BATCH = 8
 
 
@@ -77,23 +79,33 @@ def auto_arima(
 
 
 def _candidates(stationary: DataFrame, keys: Sequence[str], max_order: int) -> DataFrame:
-    """Every series with every order, in a number of tasks that grows with that of the series."""
+    """Every series with every order, in a number of tasks that grows with that of the series.
+
+    A task's rows reach Python in several parts, so those that are fitted together lie together.
+    """
     orders = ", ".join(
         f"struct({p} AS ar_order, {size - p} AS ma_order, {constant} AS has_constant)"
         for size in range(max_order + 1)
         for constant in (False, True)
         for p in range(size + 1)
     )
-    batches = max(math.ceil(stationary.count() / _BATCH), 1)
+    batches = _batch_count(stationary)
     task = F.pmod(F.hash(*keys), batches) * _TASKS_PER_BATCH + F.col("pos") % _TASKS_PER_BATCH
     return (
         stationary.selectExpr("*", f"posexplode(array({orders}))")
         .where("NOT col.has_constant OR differences < 2")
         .repartitionById(batches * _TASKS_PER_BATCH, task)
+        .sortWithinPartitions("pos", "differences")
         .select(*stationary.columns, "col.*")
     )
 
 
+def _batch_count(stationary: DataFrame) -> int:
+    series = stationary.count()
+    enough = max(stationary.sparkSession.sparkContext.defaultParallelism, _FEW_BATCHES)
+    return max(min(math.ceil(series / _SMALL_BATCH), enough), math.ceil(series / _LARGE_BATCH), 1)
+
+
 def _made_stationary(series: DataFrame, keys: Sequence[str], value: str, length: int) -> DataFrame:
     """Per series: its `values`, the fewest `differences` that pass KPSS, and those as `x`."""
     now, before, earlier = (F.lag(value, lag).over(in_time(keys)) for lag in range(3))

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.series import arima
+from tallyforge.series import arima, arma
 from tallyforge.series.accuracy import error_measures
 from tallyforge.series.arima import auto_arima
 from tallyforge.series.arma import autocovariances, fit_arma, innovations
@@ -157,3 +157,33 @@ def test_arima_tasks_grow_with_the_series_and_get_like_shares(spark):
 
     few, many = task_sizes(400), task_sizes(4000)
     assert len(many) == 8 * len(few) and max(many) < 2 * min(many)
+
+
+def test_many_series_are_fitted_in_long_but_bounded_runs_of_one_model(spark):
+    series = 3000 * max(spark.sparkContext.defaultParallelism, 8)
+    stationary = spark.range(series).withColumn("differences", F.col("id") % 2)
+    rows = arima._candidates(stationary, ["id"], 2).withColumn("id", F.spark_partition_id())
+    models = rows.toArrow().to_pandas()
+    runs = models.ne(models.shift()).any(axis=1).cumsum().value_counts()
+    assert runs.sum() == 12 * series and runs.min() > 1000
+    assert 100 * series / arima._batch_count(spark.range(100 * series)) <= 4096
+
+
+def test_arma_slopes_are_taken_only_where_a_search_goes_on():
+    targets, evaluated = np.random.default_rng(5).uniform(-2, 2, size=(1000, 3)), []
+
+    def residuals(parameters, rows):
+        evaluated.append(len(rows))
+        return np.column_stack([parameters - targets[rows], np.full(len(rows), 1e4)])
+
+    # The last residual dwarfs any gain, so every search ends with its first step.
+    _, converged = arma._minimise_squares(residuals, 1000, 3, max_steps=10)
+    assert converged.all() and sum(evaluated) == 1000 * (1 + 3 + 1)
+
+
+@pytest.mark.parametrize("order", [(1, 0, True), (0, 2, False), (2, 1, True)])
+def test_an_arma_fit_is_the_same_in_a_large_batch_as_in_a_small_one(order):
+    values = np.random.default_rng(6).poisson(2, size=(2500, 30)).astype(float)
+    together, apart = fit_arma(values, *order, 3), fit_arma(values[::100], *order, 3)
+    for among_many, among_few in zip(together, apart):
+        np.testing.assert_allclose(among_many[::100], among_few, rtol=1e-6, atol=1e-6)
