@@ -40,6 +40,11 @@ def line_bytes(df: DataFrame) -> float:
     return sum(lengths.to_pylist()) / max(len(lengths), 1) + 2 * len(df.columns)
 
 
+def rows_per_file(row_bytes: float) -> int:
+    """How many rows of this length make a file that one task may read whole."""
+    return max(int(FILE_BYTES / row_bytes), 1)
+
+
 def write_delimited(
     df: DataFrame,
     path: str,
@@ -51,9 +56,9 @@ def write_delimited(
 
     Pass `row_bytes` if it is known, or if computing the first rows twice would be costly.
     """
-    rows_per_file = max(int(FILE_BYTES / (row_bytes or line_bytes(df))), 1)
+    most_rows = rows_per_file(row_bytes or line_bytes(df))
     writer = df.write.partitionBy(folder_per) if folder_per else df.write
-    writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file, sep=separator)
+    writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=most_rows, sep=separator)
     writer.csv(path)
 
 
