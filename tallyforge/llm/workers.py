@@ -1,10 +1,9 @@
 """Running Python over texts inside tasks, in bounded memory."""
 
 import string
-import threading
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -18,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyforge.llm.corpus import texts
+from tallyforge.operators.batches import batches_of
 
 # How much text is turned into Python objects at a time. The text that passes it ends the block.
 BLOCK_BYTES = 1 << 20
@@ -29,10 +29,6 @@ _STREAMED_ROWS = 128
 # Parquet options for tables of large rows. By default a page has at least 100 rows, and a reader
 # takes 4096 at once unless their row group ends sooner.
 LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(4 * BLOCK_BYTES)}
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# Per session: its own value of that setting, and then those that running jobs have asked for.
-_batch_bytes: dict[SparkSession, list] = defaultdict(list)
-_batch_bytes_lock = threading.Lock()
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 # For bytes.translate: lowers A to Z, and blanks all ASCII other than letters and digits.
@@ -41,23 +37,9 @@ ONLY_WORDS = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(2
 Batches = Iterable[pa.RecordBatch]
 
 
-@contextmanager
-def small_batches(spark: SparkSession, block_bytes: int = BLOCK_BYTES) -> Iterator[None]:
-    """Jobs that run within hand their rows to Python about a block at a time.
-
-    Batches lie outside the heap, and the allocator seldom returns the room that large ones took.
-    The setting is the session's, so while such blocks overlap, the smallest size holds for all.
-    """
-    with _batch_bytes_lock:
-        sizes = _batch_bytes[spark]
-        sizes += [block_bytes] if sizes else [spark.conf.get(_BATCH_BYTES_SETTING), block_bytes]
-        spark.conf.set(_BATCH_BYTES_SETTING, min(sizes[1:]))
-    try:
-        yield
-    finally:
-        with _batch_bytes_lock:
-            sizes.remove(block_bytes)
-            spark.conf.set(_BATCH_BYTES_SETTING, min(sizes[1:]) if sizes[1:] else sizes.pop())
+def small_batches(spark: SparkSession, block_bytes: int = BLOCK_BYTES) -> AbstractContextManager:
+    """Jobs that run within hand their rows to Python about a block at a time."""
+    return batches_of(spark, block_bytes)
 
 
 def raw_texts(docs: DataFrame, key: Column | str = "doc_id") -> DataFrame:

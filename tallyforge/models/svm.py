@@ -24,6 +24,8 @@ from tallyforge.operators.sampling import lot
 
 # Roughly the share of rows that end up inside the margin; it only steers the preconditioner.
 _SUPPORT_SHARE = 0.1
+# Features take several times the room of their inputs, so only this many rows have them at once.
+_SCORED_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,8 @@ class Classifier:
 
         @F.arrow_udf("int")
         def best_class(rows: pa.Array) -> pa.Array:
-            scores = features(as_numpy(rows)) @ weights[:-1] + weights[-1]
+            parts = np.split(as_numpy(rows), range(_SCORED_ROWS, len(rows), _SCORED_ROWS))
+            scores = np.vstack([features(part) @ weights[:-1] + weights[-1] for part in parts])
             return pa.array(scores.argmax(axis=1), pa.int32())
 
         return best_class(inputs)

@@ -14,9 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyforge.operators.batches import batches_of
 from tallyforge.operators.sizing import input_splits, task_count
 
 BLOCK_ROWS = 4096
+# Wide rows and packed blocks reach Python so many bytes at a time, however many a task has.
+BATCH_BYTES = 4 << 20
 # No task, and no collect, receives many more summaries than this.
 FAN_IN = 64
 
@@ -65,7 +68,8 @@ class Blocks:
         packed = self._df.mapInArrow(lambda rows: map(_pack, read(rows)), _PACKED).persist()
         try:
             # Knowing that there are few blocks spares every pass its merging stage.
-            tasks = min(self._tasks, packed.count()) if self._tasks > FAN_IN else self._tasks
+            with batches_of(packed.sparkSession, BATCH_BYTES):
+                tasks = min(self._tasks, packed.count()) if self._tasks > FAN_IN else self._tasks
             yield Blocks(packed, _unpack, tasks)
         finally:
             packed.unpersist()
@@ -79,7 +83,8 @@ class Blocks:
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             summaries = Blocks(summaries.repartition(tasks), _unpack, tasks)._merged_per_task(merge)
-        parts = list(_unpack(summaries.toArrow().to_batches()))
+        with batches_of(summaries.sparkSession, BATCH_BYTES):
+            parts = list(_unpack(summaries.toArrow().to_batches()))
         return functools.reduce(merge, parts) if parts else None
 
     def _merged_per_task(self, merge: Callable[[Arrays, Arrays], Arrays]) -> DataFrame:

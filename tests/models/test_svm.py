@@ -95,3 +95,14 @@ def test_an_unfinished_classifier_says_so_also_after_being_stored(spark, rings):
     restored = svm.Classifier.from_table(classifier.as_table(spark))
     assert (restored.converged, restored.rows, restored.cost) == (False, 450, 1.0)
     assert table.where(restored.predict("point") != classifier.predict("point")).isEmpty()
+
+
+def test_features_are_made_for_a_bounded_number_of_rows_at_a_time(spark):
+    def features(rows: np.ndarray) -> np.ndarray:
+        assert len(rows) <= 1024
+        return rows
+
+    classifier = svm.Classifier(features, np.eye(3, 2), 1.0, 1, np.nan, True)
+    table = spark.range(0, 5000, 1, 1).selectExpr("id", "array(double(id % 3), 0.5d) AS point")
+    found = table.select("id", classifier.predict("point")).collect()
+    assert found == [(number, int(number % 3 == 0)) for number in range(5000)]
