@@ -64,13 +64,29 @@ def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
     Bloom filter of bounded size is broadcast; with very many keys it just lets more rows through.
     The columns `on` must have the same types on both sides.
     """
+    return _filter_by_keys(rows, keys, on, "semi")
+
+
+def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are sure to be alone with their key, and all others. Only keys are shuffled.
+
+    It goes before a step that compares the rows of a key, which the first part can then skip. Rows
+    of one key, null included, are always in the same part. Each part reads `rows` anew.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    repeated = materialize(counts.where("_rows > 1").select(key))
+    return _filter_by_keys(rows, repeated, [key], "anti"), possible_matches(rows, repeated, [key])
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """The rows that pass a Bloom filter of the keys ("semi"), or those that do not ("anti")."""
     digest, one = F.xxhash64(*on), F.lit(1).cast("long")
     places = (F.pmod(F.shiftright(digest, skipped), 64).cast("int") for skipped in (32, 40, 48))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
     word = F.pmod(digest, _FILTER_WORDS)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.statistics import sum_or_zero
 from tallyforge.operators.dimensions import commonest_values
-from tallyforge.operators.joins import lookup_join
+from tallyforge.operators.joins import lookup_join, split_off_repeats
 from tallyforge.sources.catalog import attach_tables, bucket_count, named_table, write_bucketed
 from tallyforge.sources.reports import publish_report
 from tallyforge.sources.tables import read_table
-from tallyforge.sources.workspace import materialize, release
+from tallyforge.sources.workspace import materialize, materialize_step, release
 
 FACTS = "star_order_lines"
 MEASURES = ("sales_amount", "quantity", "discount", "profit", "shipping_cost")
@@ -51,10 +51,14 @@ def load_star_schema(
 
     Repeated lines count once. Where the lines of a product or an order disagree, the commonest
     value wins, and the table `disputed` lists the key. Names change only after all is written.
+    Each table reads its own columns of the export, so a large one is best kept as Parquet.
     """
     spark, buckets = export.sparkSession, bucket_count(export)
     facts = "row_id", "order_id", "cust_id", "prod_id", *MEASURES
-    lines = materialize(export.select(*facts, *PRODUCT, *ORDER, *SHIPMENT).distinct())
+    # Copies share their id, so only lines with a repeated id are shuffled to be compared.
+    single, others = split_off_repeats(export.select(*facts, *PRODUCT, *ORDER, *SHIPMENT), "row_id")
+    compared = materialize(others.distinct())
+    lines = single.unionByName(compared)
     with publish_report(spark, "load_star_schema", output_dir) as report:
 
         def store(name: str, rows: DataFrame, key: str) -> None:
@@ -62,15 +66,15 @@ def load_star_schema(
 
         store(FACTS, lines.select(*facts), "order_id")
         store("star_customers", customers, "cust_id")
-        choosing = report.start(materialize, commonest_values(lines, "prod_id", PRODUCT))
-        orders = materialize(commonest_values(lines, "order_id", ORDER + SHIPMENT))
+        choosing = report.start(materialize_step, commonest_values, lines, "prod_id", PRODUCT)
+        orders = materialize_step(commonest_values, lines, "order_id", ORDER + SHIPMENT)
         products = choosing.result()
         store("star_orders", orders.select("order_id", *ORDER), "order_id")
         store("star_shipments", orders.select("order_id", *SHIPMENT), "order_id")
         store("star_products", products.select("prod_id", *PRODUCT), "prod_id")
         disputed = orders.unionByName(products, allowMissingColumns=True).where("is_disputed")
         report.add("disputed", disputed.select, "order_id", "prod_id")
-    release(lines, orders, products)
+    release(compared, orders, products)
     attach_tables(spark, report.path, database)
     return report.path
 

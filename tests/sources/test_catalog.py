@@ -8,7 +8,7 @@ from tallyforge.plans.store import plain_sql, warehouse
 from tallyforge.plans.store.sales import region_customer_counts
 from tallyforge.sources.catalog import attach_tables, write_bucketed
 from tallyforge.sources.reports import report_folder
-from tallyforge.sources.tables import read_table
+from tallyforge.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, published
 
 
@@ -47,6 +47,20 @@ def test_the_star_schema_matches_plain_sql_and_moves_no_order(
     assert report_folder(spark, "load_star_schema", str(tmp_path)).read("disputed").count() > 0
 
 
+def test_copies_count_once_but_different_lines_of_one_id_all_stay(spark, rough, database):
+    lines = [(1, "o", "Air"), (2, "o", "Sea"), (2, "o", None), (3, "o", "Sea"), (None, None, "Air")]
+    given = "row_id long, order_id string, ship_mode string"
+    export = small_table(spark, [*lines, lines[0], lines[0], lines[-1]], given).unionByName(
+        read_table(spark, rough.dir, "store_orders").limit(0), allowMissingColumns=True
+    )
+    customers = read_table(spark, rough.dir, "store_customers")
+    warehouse.load_star_schema(export, customers, database=database)
+    facts = spark.table(f"{database}.star_order_lines").select("row_id", "order_id")
+    assert_same_rows(facts, [line[:2] for line in lines])
+    assert_same_rows(spark.table(f"{database}.star_shipments"), [("o", None, "Sea")])
+    assert spark.table(f"{database}.star_products").isEmpty()
+
+
 def test_jobs_read_named_tables_and_renaming_removes_no_file(spark, rough, database, tmp_path):
     customers = read_table(spark, rough.dir, "store_customers")
     whole, nobody = f"{tmp_path}/it's whole", f"{tmp_path}/nobody"
