@@ -10,6 +10,7 @@ Everything here is a DataFrame operation.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ _CUES = (
 )
 # Confidences have settled when a pass raises them by no more than this on average.
 _SETTLED = 0.02
-# One in so many documents is read first, to rule out common wording before any token is stored.
-_FIRST_LOOK = 16
+# Documents are dealt into lots, which are searched in stages between these bounds. Each stage rules
+# out common wording before the next, which brings the part searched to sixteen times the size.
+_LOT_BOUNDS = (0, 1, 16, 256)
 
 
 @dataclass(frozen=True)
@@ -87,12 +89,16 @@ def trusted_patterns(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
     seen = mentions.select("value", F.explode(_patterns()).alias("pattern"))
     totals = mentions.groupBy("value").agg(F.count("*").alias("total"))
     graph = materialize_compact(seen.groupBy("pattern", "value").count())
-    weighed = lookup_join(graph, totals, ["value"])
-    links = materialize_compact(weighed.selectExpr("pattern", "value", "count / total AS share"))
-    sizes = graph.groupBy("pattern").agg(
+    counted = graph.groupBy("pattern").agg(
+        F.count("*").alias("most_support"),
         (F.count("*") + bootstrap.doubt).alias("size"),
         (F.sum("count") + bootstrap.doubt).alias("uses"),
     )
+    # Most patterns have too few values to be trusted even if all of those were certain.
+    at_best = F.expr("round(most_support / size, 9)")
+    sizes = materialize_compact(counted.where(at_best >= bootstrap.min_confidence))
+    weighed = lookup_join(possible_matches(graph, sizes, ["pattern"]), totals, ["value"])
+    links = materialize_compact(weighed.selectExpr("pattern", "value", "count / total AS share"))
     certain = seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
 
     values, patterns_before, total_before = certain, 0, 0.0
@@ -176,13 +182,15 @@ def _slot_fillers(
     def tallied(tokens: DataFrame) -> DataFrame:
         return tokens.groupBy("pattern", "value").count().join(known, "value", "anti")
 
-    part = docs.where(F.pmod(F.xxhash64(document_key()), _FIRST_LOOK) == 0)
-    glimpsed = possible_matches(_worded_tokens(part), trusted, ["pattern"])
-    hopeful = _still_sure(trusted, tallied(glimpsed), bootstrap)
-
-    found = materialize(possible_matches(_worded_tokens(docs), hopeful, ["pattern"]))
-    tallies = materialize_compact(tallied(found))
-    sure = _still_sure(hopeful, tallies, bootstrap).select("pattern", "remaining")
+    lot = F.pmod(F.xxhash64(document_key()), _LOT_BOUNDS[-1])
+    hopeful, found = trusted, None
+    for first, end in pairwise(_LOT_BOUNDS):
+        added = _worded_tokens(docs.where(lot.between(first, end - 1)))
+        so_far = added if found is None else added.union(found)
+        found = materialize(possible_matches(so_far, hopeful, ["pattern"]))
+        tallies = materialize_compact(tallied(found))
+        hopeful = _still_sure(hopeful, tallies, bootstrap)
+    sure = hopeful.select("pattern", "remaining")
     fillers = materialize_compact(lookup_join(tallies, sure, ["pattern"]))
 
     anywhere = possible_matches(keyed_texts(docs).select(_each_token("text")), fillers, ["value"])

@@ -2,10 +2,14 @@
 
 import random
 from hashlib import sha256
+from unittest.mock import patch
 
+from tallyforge.llm import personal_data
+from tallyforge.llm.mentions import find_mentions
 from tallyforge.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tallyforge.llm.queries import BASE_KINDS, personal_data_spans
 from tallyforge.sources.tables import small_table
+from tallyforge.sources.workspace import materialize
 from tests.llm.plain_bootstrap import all_spans, plain_spans
 from tests.llm.samples import as_docs, prose
 from tests.support import assert_same_rows
@@ -71,6 +75,34 @@ def test_everyday_wording_beside_many_seeds_harms_no_clean_sentence(spark):
     assert texts == [*clean, *marked, "my key is [IDENTIFIER]"]
 
 
+def test_common_wording_goes_early_yet_every_odd_row_is_searched(spark, monkeypatch):
+    tallied, still_sure = [], personal_data._still_sure
+
+    def counting(trusted, tallies, bootstrap):
+        tallied.append(tallies.where("pattern = 'the <code>'").count())
+        return still_sure(trusted, tallies, bootstrap)
+
+    monkeypatch.setattr(personal_data, "_still_sure", counting)
+    cases = [(n, f"the w{n}", []) for n in range(4000)]
+    cases += [(n, f"the AKIA{n:Q>16}", [(4, "secret", 24)]) for n in range(5)]
+    cases += [(n, f"key AKIA{n:Q>16}", [(4, "secret", 24)]) for n in range(3000)]
+    cases += [(n, f"key k{n:04}", [(4, "identifier", 9)]) for n in range(1500)]
+    cases += [cases[-1], (None, "key other", [(4, "identifier", 9)]), (1, None, []), (2, "", [])]
+    found = find_personal_data(as_docs(spark, [case[:2] for case in cases]))
+    assert_same_rows(found, [(doc_id, spans) for doc_id, _, spans in cases])
+    assert 0 < sum(tallied) < 4000 / 100
+
+
+def test_patterns_with_too_few_values_to_be_trusted_are_not_scored(spark):
+    texts = [f"{word} 10.0.0.{n}" for n, word in enumerate("host host host node node box".split())]
+    mentions = materialize(find_mentions(as_docs(spark, enumerate(texts))))
+    with patch.object(personal_data, "lookup_join", wraps=personal_data.lookup_join) as join:
+        trusted = personal_data.trusted_patterns(mentions, mentions, Bootstrap())
+    assert_same_rows(trusted, [("host <number>", "ip", 0.6, 5.0, 5.0)])
+    scored = {row.pattern for call in join.call_args_list for row in call.args[0].collect()}
+    assert scored == {"host <number>"}
+
+
 def test_wording_learnt_in_one_pass_teaches_more_in_the_next(spark):
     seeds = [f"Please call +49 30 90182{n:02}" for n in range(30)]
     first = [f"Please call 0171-55500{n:02}" for n in range(6)]
