@@ -106,6 +106,15 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     return table
 
 
+def materialize_partitioned(df: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, with a folder per value of `column`: a filter on it reads only those."""
+    path = f"{_step_folder.get() or scratch_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.options(**_NO_SUCCESS_MARKER).parquet(path, partitionBy=column)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
 def materialize_compact(df: DataFrame) -> DataFrame:
     """Materialize rows no larger than their inputs, with as many tasks as those are worth.
 

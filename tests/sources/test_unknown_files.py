@@ -1,5 +1,6 @@
 """Files without a schema or line numbers. All their content is made up."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from tallyforge.plans.intake import load_folder, load_unknown_files
 from tallyforge.sources.delimited import read_as_text, read_delimited
 from tallyforge.sources.file_order import in_file_order
 from tallyforge.sources.inference import ALL_TYPES, gather_evidence, inferred_type, merge_evidence
-from tallyforge.sources.reports import report_folder
+from tallyforge.sources.reports import Report, report_folder
 from tallyforge.sources.tables import small_table
 from tests.support import assert_same_rows, settings
 
@@ -74,6 +75,32 @@ def test_an_unknown_folder_is_typed_and_broken_records_are_kept_with_their_text(
     assert_same_rows(rejected, [(True, records[1]), (True, records[3])])
 
 
+def test_broken_and_accepted_records_are_each_read_without_the_others(spark, tmp_path, monkeypatch):
+    plans, write = {}, Report.write
+
+    def noting(report, name, table):
+        plans[name] = table._jdf.queryExecution().executedPlan().toString()
+        return write(report, name, table)
+
+    monkeypatch.setattr(Report, "write", noting)
+    (tmp_path / "mixed.csv").write_text("a,b\n1,2\n3\n")
+    load_folder(spark, str(tmp_path))
+    for name in ("rejected/mixed", "tables/mixed.parquet"):
+        assert re.search(r"PartitionFilters: \[[^]]*is_broken", plans[name])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("accepted, rejected", [(0, 2), (2, 0), (3, 2)])
+def test_copies_and_null_records_count_on_either_side(spark, tmp_path, accepted, rejected):
+    (tmp_path / "gaps.csv").write_text("a,b\n" + "NA,\n" * accepted + ",,\n" * rejected)
+    columns = load_folder(spark, str(tmp_path), str(tmp_path / "out"))
+    counts = columns.select("accepted_rows", "rejected_rows", "null_values")
+    assert_same_rows(counts, [(accepted, rejected, accepted)] * 2)
+    report = report_folder(spark, "load_unknown_files", str(tmp_path / "out"))
+    assert_same_rows(report.read("tables/gaps.parquet"), [(None, None)] * accepted)
+    assert_same_rows(report.read("rejected/gaps").drop("file"), [(",,",)] * rejected)
+
+
 @pytest.mark.parametrize("last, is_split", [("0.5,z", True), ('0.5,"y\nz"', False)])
 def test_the_last_value_counts_and_a_file_is_split_if_it_can_be(spark, tmp_path, last, is_split):
     path = tmp_path / "long.csv"
